@@ -1,0 +1,18 @@
+"""Safe spelling of names and texts inside SQL expressions."""
+
+from collections.abc import Iterable
+
+
+def quoted(column: str) -> str:
+    """A column name as a SQL identifier, whatever characters it holds."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """A text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """Texts as the inside of a SQL `IN (...)` list."""
+    return ", ".join(map(literal, texts))

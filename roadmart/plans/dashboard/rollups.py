@@ -1,0 +1,98 @@
+"""Headline figures for many scopes at once: saved selections, and every level of place and time.
+
+Distinct accidents cannot be added up, since one may have rows in two states or years. The exact figures count each
+scope's accidents anew; the estimates merge sketches instead.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadmart.functions.ratios import lethality_pct
+from roadmart.operators.counting import overlapping_accident_counts
+from roadmart.sources.layers import publish_tables
+
+SKETCH_TABLE = "accident_sketches"
+NO_REGION = "sem_regiao"
+
+# A sketch keeps about 2**14 hashes: it is exact up to that many accidents and has a standard error of 0.8 % beyond.
+_SKETCH_BITS = 14
+
+
+def resolve_selections(selections: DataFrame, state_regions: DataFrame) -> DataFrame:
+    """The saved selections that name a year, with their distinct `anos` and the `ufs` they stand for; empty means all.
+
+    Chosen states win over regions, as in `Scope`.
+    """
+    from_regions = (
+        selections.select("selection_id", F.explode("regioes").alias("regiao"))
+        .join(state_regions, "regiao")
+        .groupBy("selection_id")
+        .agg(F.collect_set("uf").alias("region_ufs"))
+    )
+    return (
+        selections.join(from_regions, "selection_id", "left")
+        .selectExpr(
+            "selection_id",
+            "array_distinct(array_compact(anos)) AS anos",
+            "if(size(array_compact(ufs)) > 0, array_compact(ufs), coalesce(region_ufs, array())) AS ufs",
+        )
+        .where("size(anos) > 0")
+    )
+
+
+def selection_kpis(persons: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The exact headline figures of each resolved selection, from one scan however many selections there are."""
+    counts = overlapping_accident_counts(
+        persons, ["ano", "uf"], lambda cells: _in_selections(cells, resolved), ["selection_id"]
+    )
+    return _for_every_selection(counts, resolved).withColumn("lethality_pct", lethality_pct())
+
+
+def store_sketches(persons: DataFrame, output_dir: str) -> DataFrame:
+    """Store, per year and state, the rows `involved` and theta sketches of all and of fatal accidents; return them."""
+    sketches = persons.groupBy("ano", "uf").agg(
+        F.count("*").alias("involved"),
+        F.theta_sketch_agg("id", _SKETCH_BITS).alias("accidents"),
+        F.theta_sketch_agg(F.expr("if(fatal, id, NULL)"), _SKETCH_BITS).alias("fatal_accidents"),
+    )
+    return publish_tables(persons.sparkSession, output_dir, {SKETCH_TABLE: sketches}).read(SKETCH_TABLE)
+
+
+def selection_estimates(sketches: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Estimate each resolved selection's accidents from the stored sketches alone.
+
+    A union of theta sketches does not depend on their order, so equal scopes get equal estimates.
+    """
+    estimates = (
+        F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(f"{name}_estimate")
+        for name in ("accidents", "fatal_accidents")
+    )
+    merged = _in_selections(sketches, resolved).groupBy("selection_id").agg(F.sum("involved").alias("involved"), *estimates)
+    return _for_every_selection(merged, resolved)
+
+
+def kpi_cube(persons: DataFrame, state_regions: DataFrame) -> DataFrame:
+    """The exact headline figures for each `period` (all, year, quarter) and `area` (country, region, state)."""
+
+    def in_cube(cells: DataFrame) -> DataFrame:
+        periods = "array('all', format_string('%04d', ano), format_string('%04d-Q%d', ano, quarter))"
+        areas = f"map('country', 'all', 'region', coalesce(regiao, '{NO_REGION}'), 'state', uf)"
+        return (
+            cells.join(state_regions, "uf", "left")
+            .selectExpr("*", f"explode({periods}) AS period")
+            .selectExpr("*", f"explode({areas}) AS (area_level, area)")
+        )
+
+    quarterly = persons.withColumn("quarter", F.quarter("data_inversa"))
+    counts = overlapping_accident_counts(quarterly, ["ano", "quarter", "uf"], in_cube, ["period", "area_level", "area"])
+    return counts.withColumn("lethality_pct", lethality_pct())
+
+
+def _in_selections(cells: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Each row, which has `ano` and `uf`, once per selection that covers it."""
+    by_year = resolved.select("selection_id", "ufs", F.explode("anos").alias("ano"))
+    return cells.join(by_year, "ano").where("size(ufs) = 0 OR array_contains(ufs, uf)")
+
+
+def _for_every_selection(figures: DataFrame, resolved: DataFrame) -> DataFrame:
+    return resolved.select("selection_id").join(figures, "selection_id", "left").fillna(0)
