@@ -15,6 +15,7 @@ from roadmart.plans.mart.refresh import refresh_mart
 from roadmart.plans.mart.star import Mart, build_mart, state_totals
 from roadmart.plans.persons import read_persons
 from roadmart.plans.trusted.feed import GatedFeed, current_reports
+from roadmart.plans.trusted.load import ContractViolation
 from roadmart.session import run_together
 from roadmart.sources.scratch import scratch_folder
 from roadmart.sources.tables import read_table, table_path

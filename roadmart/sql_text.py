@@ -14,3 +14,8 @@ def sql_for(name: str) -> str:
     """The statement `name.sql`, complete with its subqueries, over the input tables under their own names."""
     text = _STATEMENTS[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)}}", lambda included: f"(\n{sql_for(included[1])})", text)
+
+
+def has_sql(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return name in _STATEMENTS

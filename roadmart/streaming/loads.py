@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.functions.parsing import parse_date
+from roadmart.layouts import TRUSTED_COLUMNS
 from roadmart.operators.profiling import parse_distinct
 from roadmart.plans.trusted.feed import FEED_QUARANTINE_TABLE, FEED_TRUSTED_TABLE, TRUSTED, route_records
 from roadmart.plans.trusted.storage import YEAR, with_year
@@ -47,3 +48,10 @@ def load_feed(feed: DataFrame, folder: str, every: str | None = None) -> Layer:
         )
 
     return run_stream(route_records(first_sightings(feed, ["record_id"])), folder, write, every=every)
+
+
+def routed_records(layer: Layer) -> DataFrame:
+    """The records that `load_feed` has stored, trusted and quarantined together, each with its `route`."""
+    columns = ["record_id", "route", *TRUSTED_COLUMNS]
+    trusted = layer.read(FEED_TRUSTED_TABLE).withColumn("route", F.lit(TRUSTED))
+    return trusted.select(columns).union(layer.read(FEED_QUARANTINE_TABLE).select(columns))

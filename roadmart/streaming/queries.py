@@ -1,10 +1,7 @@
 """The streaming jobs over the input tables of a data folder. Each runs until it has caught up and returns its table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadmart.layouts import TRUSTED_COLUMNS
-from roadmart.plans.trusted.feed import FEED_QUARANTINE_TABLE, FEED_TRUSTED_TABLE, TRUSTED
 from roadmart.sources.scratch import scratch_folder
 from roadmart.sources.tables import stream_table
 from roadmart.streaming import loads, monitors
@@ -18,10 +15,7 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trusted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and route the feed's records; returns the trusted and the quarantined ones together."""
-    layer = loads.load_feed(_feed(spark, data_dir), scratch_folder(spark, "stream"))
-    columns = ["record_id", "route", *TRUSTED_COLUMNS]
-    trusted = layer.read(FEED_TRUSTED_TABLE).withColumn("route", F.lit(TRUSTED))
-    return trusted.select(columns).union(layer.read(FEED_QUARANTINE_TABLE).select(columns))
+    return loads.routed_records(loads.load_feed(_feed(spark, data_dir), scratch_folder(spark, "stream")))
 
 
 def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
