@@ -11,47 +11,68 @@ from roadmart.domain import MISSING_TOKENS, UNKNOWN_CATEGORY, UNKNOWN_ID
 from roadmart.functions.quoting import literal, literals, quoted
 
 # Trimming strips spaces and no-break spaces; tabs are data.
-PADDING = " \u00a0"
+_NO_BREAK_SPACE = "\u00a0"
+PADDING = f" {_NO_BREAK_SPACE}"
 
 _MISSING = literals(MISSING_TOKENS)
-_NUMBER = literal(r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z")
-_MINUTE = "[0-5]?[0-9]"
+
+
+def _whole_text(pattern: str, padded: bool = True) -> str:
+    padding = f"[{PADDING}]*+" if padded else ""
+    return literal(rf"^{padding}(?:{pattern}){padding}\z")
+
+
 _HOUR = "(?:2[0-3]|[01]?[0-9])"
 _YEAR = "(?!0000)[0-9]{4}"
-_DAY_OR_MONTH = "[0-9]{1,2}"
-_ISO_DATE = literal(rf"^{_YEAR}-{_DAY_OR_MONTH}-{_DAY_OR_MONTH}(?: {_HOUR}:{_MINUTE}:{_MINUTE})?\z")
-_YEAR_FIRST = literal(rf"^{_YEAR}/{_DAY_OR_MONTH}/{_DAY_OR_MONTH}\z")
-_DAY_FIRST = literal(rf"^({_DAY_OR_MONTH})/({_DAY_OR_MONTH})/({_YEAR})\z")
-_CLOCK_TIME = literal(rf"^{_HOUR}:[0-5][0-9]:[0-5][0-9]\z")
+_DAY = _MONTH = "[0-9]{1,2}"
+_ISO = f"{_YEAR}-{_MONTH}-{_DAY}(?: {_HOUR}:[0-5]?[0-9]:[0-5]?[0-9])?"
+
+_NUMBER = _whole_text(r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?")
+_YEAR_FIRST = _whole_text(f"{_ISO}|{_YEAR}/{_MONTH}/{_DAY}")
+_DAY_FIRST = _whole_text(f"({_DAY})/({_MONTH})/({_YEAR})")
+_CLOCK_TIME = _whole_text(f"{_HOUR}:[0-5][0-9]:[0-5][0-9]")
 
 # The usual spellings. They need no trimming and cannot overflow, so they skip the general path.
-_PLAIN_DECIMAL = literal(r"^-?[0-9]{1,18}+(?:\.[0-9]++)?\z")
-_PLAIN_INTEGER = {"int": literal(r"^[0-9]{1,9}\z"), "bigint": literal(r"^[0-9]{1,18}\z")}
+_PLAIN_DECIMAL = _whole_text(r"-?[0-9]{1,18}+(?:\.[0-9]++)?", padded=False)
+_PLAIN_INTEGER = _whole_text("[0-9]{1,18}", padded=False)
+_PLAIN_DATE = _whole_text(_ISO, padded=False)
 
 
 def _trim(text: str) -> str:
     return f"btrim({text}, '{PADDING}')"
 
 
+def _quick_trim(text: str) -> str:
+    """The same result for paths that every row takes: trimming plain spaces is several times cheaper."""
+    return f"if(contains({text}, '{_NO_BREAK_SPACE}'), {_trim(text)}, trim({text}))"
+
+
 def _number(text: str) -> str:
     value = f"try_cast({_trim(text)} AS double)"
     return f"""CASE WHEN {text} RLIKE {_PLAIN_DECIMAL} THEN try_cast({text} AS double)
-                    WHEN {_trim(text)} RLIKE {_NUMBER} AND abs({value}) < double('inf') THEN {value} END"""
+                    WHEN {text} RLIKE {_NUMBER} AND abs({value}) < double('inf') THEN {value} END"""
 
 
-def _integer(text: str, kind: str) -> str:
+def _integer(text: str) -> str:
     # The double only screens out extreme exponents; the value itself goes through an exact decimal.
     size = f"abs(try_cast({_trim(text)} AS double))"
-    return f"""CASE WHEN {text} RLIKE {_PLAIN_INTEGER[kind]} THEN try_cast({text} AS {kind})
-                    WHEN {_trim(text)} RLIKE {_NUMBER} THEN
-                        CASE WHEN {size} < 0.25d THEN 0
-                             WHEN {size} < 1e19d THEN try_cast(try_cast({_trim(text)} AS decimal(20, 0)) AS {kind}) END
-               END"""
+    exact = f"try_cast(try_cast({_trim(text)} AS decimal(20, 0)) AS bigint)"
+    return f"""CASE WHEN {text} = '0' THEN 0
+                    WHEN {text} IN ({_MISSING}) THEN NULL
+                    WHEN {text} RLIKE {_PLAIN_INTEGER} THEN bigint({text})
+                    WHEN {text} RLIKE {_NUMBER}
+                    THEN CASE WHEN {size} < 0.25d THEN 0 WHEN {size} < 1e19d THEN {exact} END END"""
+
+
+def _within_32_bits(value: Column) -> Column:
+    # The test names the value twice, so Spark computes it once in a Java method of its own. That keeps the method of
+    # the wide cleaning projection under the size that the JVM still compiles, which makes it three times as fast.
+    return F.when(value.between(-(2**31), 2**31 - 1), value)
 
 
 def trimmed(column: str) -> Column:
     """The text without leading and trailing spaces and no-break spaces."""
-    return F.expr(_trim(quoted(column)))
+    return F.expr(_quick_trim(quoted(column)))
 
 
 def is_missing(column: str) -> Column:
@@ -66,12 +87,12 @@ def parse_number(column: str) -> Column:
 
 def parse_id(column: str) -> Column:
     """A number rounded half away from zero to 64 bits ('1e+05' is 100000), else null."""
-    return F.expr(_integer(quoted(column), "bigint"))
+    return F.expr(_integer(quoted(column)))
 
 
 def parse_count(column: str, default: int = 0) -> Column:
     """A number rounded half away from zero to 32 bits ('2.5' is 3), else `default`. Widened so that sums are safe."""
-    return F.expr(f"bigint(coalesce({_integer(quoted(column), 'int')}, {default:d}))")
+    return F.coalesce(_within_32_bits(parse_id(column)), F.lit(default))
 
 
 def is_whole_number(column: str) -> Column:
@@ -82,45 +103,46 @@ def is_whole_number(column: str) -> Column:
     before_point = f"length(regexp_extract({text}, '^[+-]?([0-9]*)', 1))"
     exponent = f"coalesce(double(nullif(regexp_extract({text}, '[eE](.+)', 1), '')), 0)"
     return F.expr(
-        f"""CASE WHEN ({_integer(quoted(column), "bigint")}) IS NULL THEN false
-                 WHEN {text} RLIKE {_PLAIN_INTEGER["bigint"]} THEN true
+        f"""CASE WHEN ({_integer(quoted(column))}) IS NULL THEN false
+                 WHEN {text} RLIKE {_PLAIN_INTEGER} THEN true
                  ELSE {significant} = '' OR length({significant}) <= {before_point} + {exponent} END"""
     )
 
 
 def parse_date(column: str) -> Column:
     """A real day written yyyy-M-d, yyyy-M-d H:m:s, d/M/yyyy or yyyy/M/d, else null."""
-    text = _trim(quoted(column))
+    text = quoted(column)
     return F.expr(
-        f"""try_cast(CASE WHEN {text} RLIKE {_ISO_DATE} THEN {text}
+        f"""try_cast(CASE WHEN {text} RLIKE {_PLAIN_DATE} THEN {text}
                           WHEN {text} RLIKE {_DAY_FIRST} THEN regexp_replace({text}, {_DAY_FIRST}, '$3-$2-$1')
-                          WHEN {text} RLIKE {_YEAR_FIRST} THEN replace({text}, '/', '-') END AS date)"""
+                          WHEN {text} RLIKE {_YEAR_FIRST} THEN replace({_trim(text)}, '/', '-') END AS date)"""
     )
 
 
 def parse_hour(column: str) -> Column:
     """The hour of a valid H:mm:ss time of day, else null."""
-    text = _trim(quoted(column))
-    return F.expr(f"CASE WHEN {text} RLIKE {_CLOCK_TIME} THEN try_cast(substring_index({text}, ':', 1) AS int) END")
+    text = quoted(column)
+    return F.expr(f"CASE WHEN {text} RLIKE {_CLOCK_TIME} THEN int(substring_index({_trim(text)}, ':', 1)) END")
 
 
 def clean_identifier(column: str, default: str = UNKNOWN_ID) -> Column:
     """The trimmed identifier, or `default` if nothing or 'NA' is left."""
-    text = _trim(quoted(column))
+    text = _quick_trim(quoted(column))
     return F.expr(f"CASE WHEN {text} NOT IN ({_MISSING}) THEN {text} ELSE {literal(default)} END")
 
 
 def clean_code(column: str) -> Column:
     """The trimmed, lower-case code; null stays null."""
-    return F.expr(f"lower({_trim(quoted(column))})")
+    return F.expr(f"lower({_quick_trim(quoted(column))})")
 
 
 def clean_numeric_code(column: str, default: str = UNKNOWN_ID) -> Column:
     """A code exported as a number, in canonical text: '040' and '40.0' are '40'. Halves go to the even side."""
-    return F.expr(f"coalesce(string(try_cast(rint({_number(quoted(column))}) AS int)), {literal(default)})")
+    code = _within_32_bits(F.expr(f"rint({_number(quoted(column))})"))
+    return F.coalesce(code.cast("int").cast("string"), F.lit(default))
 
 
 def clean_category(column: str, default: str = UNKNOWN_CATEGORY) -> Column:
     """`default` for a missing value, otherwise the trimmed lower-case text. Accents stay, and ' NA ' becomes 'na'."""
     text = quoted(column)
-    return F.expr(f"CASE WHEN {text} NOT IN ({_MISSING}) THEN lower({_trim(text)}) ELSE {literal(default)} END")
+    return F.expr(f"CASE WHEN {text} NOT IN ({_MISSING}) THEN lower({_quick_trim(text)}) ELSE {literal(default)} END")

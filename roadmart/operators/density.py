@@ -23,8 +23,7 @@ EARTH_RADIUS_METRES = 6_371_000
 # Cells per radius. Anything above the square root of 2 keeps a cell's diagonal within the radius.
 _CELLS_PER_RADIUS = 1.5
 
-# An undecided box with this many spots or fewer falls apart into them; a larger one is cut this many times per side.
-_LEAF_SPOTS = 32
+# A box is cut into parts, this many per side. One known to hold no more spots than parts falls apart into its spots.
 _CUTS = 4
 
 _AXES = ("x", "y", "z")
@@ -52,13 +51,20 @@ class _Geometry:
         return grid.tile_of(cell, (2 * self.reach - 1).bit_length())
 
     def blocks_in_reach(self) -> Column:
-        corners = [grid.step(rows, columns) for rows in (-self.reach, self.reach) for columns in (-self.reach, self.reach)]
+        ends = (-self.reach, self.reach)
+        corners = [grid.step(rows, columns) for rows in ends for columns in ends]
         return F.array_distinct(F.array(*(self.block_of(F.col("cell") + corner) for corner in corners)))
 
-    def within_radius(self, difference: str) -> Column:
-        """Whether a straight line through the unit sphere, whose extent along axis {0} is `difference`, is short enough."""
+    def square(self, depth: int) -> Column:
+        """Which part of its box a position lies in, when cells have been cut `depth` times."""
+        per_degree = self.cells_per_degree * _CUTS**depth
+        row, column = (F.pmod(F.floor(F.col(name) * per_degree), _CUTS) for name in ("latitude", "longitude"))
+        return row * _CUTS + column
+
+    def within_radius(self, difference: str) -> str:
+        """A SQL test that the chord of the unit sphere whose extent along axis {0} is `difference` is short enough."""
         squares = (f"({difference}) * ({difference})".format(axis) for axis in _AXES)
-        return F.expr(" + ".join(squares)) <= (2 * math.sin(self.angle / 2)) ** 2
+        return f"{' + '.join(squares)} <= {(2 * math.sin(self.angle / 2)) ** 2}d"
 
 
 def density_clusters(points: DataFrame, radius_metres: float, min_points: int, box: Box) -> DataFrame:
@@ -76,9 +82,10 @@ def density_clusters(points: DataFrame, radius_metres: float, min_points: int, b
     outer = materialize(_outer_spots(spots, min_points, geometry, hot))
     core = spots.join(outer.select("spot"), "spot", "left_anti")
 
-    boxes = materialize(_bounding_boxes(_whole_cells(core)))
-    cells = boxes.select("block", "cell", F.col("spot").alias("label"))
-    links = _links(core, boxes, geometry, hot)
+    members = core.withColumns({"box": F.col("cell"), "part": geometry.square(depth=1)})
+    boxes = materialize(_boxes(members))
+    cells = boxes.selectExpr("block", "box AS cell", "spot AS label")
+    links = _links(members, boxes, geometry, hot)
     clusters = grid.connect_cells(cells, links, grid.cells_across(box, geometry.cells_per_degree))
 
     reached = _neighbours(outer, core, geometry, hot).select("probe.latitude", "probe.longitude", "cell").distinct()
@@ -93,7 +100,7 @@ def density_clusters(points: DataFrame, radius_metres: float, min_points: int, b
 
 
 def _spots(points: DataFrame) -> DataFrame:
-    """Distinct positions, each named by its smallest id, with its `weight` in points and its place on the unit sphere."""
+    """Distinct positions, each named by its smallest id, with its `weight` in points and its unit vector."""
     return (
         points.groupBy("block", "cell", "latitude", "longitude")
         .agg(F.expr("min(id) AS spot"), F.expr("count(*) AS weight"))
@@ -121,56 +128,62 @@ def _neighbours(probes: DataFrame, spots: DataFrame, geometry: _Geometry, hot: H
     return hot.join(spots, visitors, ["block"]).where(geometry.within_radius("{0} - probe.{0}"))
 
 
-def _whole_cells(core: DataFrame) -> DataFrame:
-    return core.selectExpr("*", "'' AS parent", "string(cell) AS box")
-
+def _boxes(members: DataFrame) -> DataFrame:
+    """Per `box` its first `spot` and its few `parts`.
 
-def _bounding_boxes(members: DataFrame) -> DataFrame:
-    """Per `box` the number of its spots, their extent along each axis, and the position of the first as a witness."""
+    A part has its number of `spots`, their extent along each axis, and the position of the first as a witness.
+    """
     measures = ("min({0}) AS low_{0}", "max({0}) AS high_{0}", "min_by({0}, spot) AS {0}")
-    return members.groupBy("block", "cell", "parent", "box").agg(
+    parts = members.groupBy("block", "box", "part").agg(
         F.expr("count(*) AS spots"),
         F.expr("min(spot) AS spot"),
         *(F.expr(measure.format(axis)) for axis in _AXES for measure in measures),
     )
+    return parts.groupBy("block", "box").agg(F.expr("min(spot) AS spot"), F.expr("collect_list(struct(*)) AS parts"))
 
 
-def _links(core: DataFrame, boxes: DataFrame, geometry: _Geometry, hot: HotKeys) -> DataFrame:
+def _links(members: DataFrame, cells: DataFrame, geometry: _Geometry, hot: HotKeys) -> DataFrame:
     """The pairs of cells in which some core spot of one is a neighbour of some core spot of the other.
 
-    Two boxes settle the matter if their witnesses are neighbours, and drop out if the gap between them exceeds the
-    radius. Boxes of pairs that are still open are split, until at the latest single spots decide.
+    Two parts settle the matter if their witnesses are neighbours, and drop out if the gap between them exceeds the
+    radius. The parts of pairs that are still open become the next boxes, until at the latest single spots decide.
     """
-    members = _whole_cells(core)
-    whole = F.struct(*boxes.columns)
     pairs = (
-        boxes.select(whole.alias("a"), grid.later_neighbours("cell", geometry.reach).alias("other_cell"))
-        .join(boxes.select(whole.alias("b"), F.col("cell").alias("other_cell")), "other_cell")
-        .selectExpr("struct(a.cell AS cell, a.spot AS label, other_cell, b.spot AS other_label) AS link", "a", "b")
+        cells.withColumn("other_cell", grid.later_neighbours("box", geometry.reach))
+        .join(cells.selectExpr("box AS other_cell", "spot AS other_label", "parts AS b_parts"), "other_cell")
+        .selectExpr("(box AS cell, spot AS label, other_cell, other_label) AS link", "parts AS a_parts", "b_parts")
     )
-    may_touch = geometry.within_radius("greatest(a.low_{0} - b.high_{0}, b.low_{0} - a.high_{0}, 0)")
-    touches = geometry.within_radius("a.{0} - b.{0}").alias("touches")
-    ends = [F.expr(f"struct({end}.block, {end}.box, {end}.spots) AS {end}") for end in "ab"]
     found = []
-    for depth in count(1):
-        judged = materialize(pairs.where(may_touch).select("link", touches, *ends))
+    for depth in count(2):
+        judged = materialize(_compare(pairs, geometry))
         found.append(judged.where("touches").select("link"))
         undecided = judged.where("NOT touches").join(found[-1], "link", "left_anti")
         if undecided.isEmpty():
             return reduce(DataFrame.union, found).select("link.*")
-        parents = undecided.select(F.inline(F.array("a", "b"))).distinct()
-        members = materialize(_split(hot.join(members, parents, ["block", "box"]), geometry, depth))
-        parts = _bounding_boxes(members)
+        open_parts = undecided.select(F.inline(F.array("a", "b"))).distinct()
+        part = F.when(F.col("spots") <= _CUTS**2, F.col("spot")).otherwise(geometry.square(depth))
+        members = materialize(
+            hot.join(members, open_parts, ["block", "box", "part"])
+            .withColumns({"box": F.col("next_box"), "part": part})
+            .select(members.columns)
+        )
+        boxes = _boxes(members)
         pairs = (
-            undecided.selectExpr("link", "a.box AS a_parent", "b.box AS b_parent")
-            .join(parts.select(whole.alias("a"), F.col("parent").alias("a_parent")), "a_parent")
-            .join(parts.select(whole.alias("b"), F.col("parent").alias("b_parent")), "b_parent")
+            undecided.selectExpr("link", "a.next_box AS a_box", "b.next_box AS b_box")
+            .join(boxes.selectExpr("box AS a_box", "parts AS a_parts"), "a_box")
+            .join(boxes.selectExpr("box AS b_box", "parts AS b_parts"), "b_box")
         )
 
 
-def _split(members: DataFrame, geometry: _Geometry, depth: int) -> DataFrame:
-    """Move each spot from its box, whose size is in `spots`, into a smaller box of that `parent`."""
-    per_degree = geometry.cells_per_degree * _CUTS**depth
-    square = F.concat_ws(":", *(F.floor(F.col(name) * per_degree) % _CUTS for name in ("latitude", "longitude")))
-    part = F.when(F.col("spots") <= _LEAF_SPOTS, F.col("spot").cast("string")).otherwise(square)
-    return members.withColumns({"parent": F.col("box"), "box": F.concat_ws("/", "box", part)}).drop("spots")
+def _compare(pairs: DataFrame, geometry: _Geometry) -> DataFrame:
+    """One row for a pair of boxes whose `link` is proven (`touches`), else one per pair of parts `a`, `b` in doubt."""
+    witnesses_meet = geometry.within_radius("a.{0} - b.{0}")
+    may_meet = geometry.within_radius("greatest(a.low_{0} - b.high_{0}, b.low_{0} - a.high_{0}, 0)")
+    ends = (f"({end}.block, {end}.box, {end}.part, {end}.spots, {end}.spot AS next_box) AS {end}" for end in "ab")
+    return (
+        pairs.selectExpr("*", f"exists(a_parts, a -> exists(b_parts, b -> {witnesses_meet})) AS touches")
+        .selectExpr("link", "touches", "b_parts", "explode_outer(if(touches, NULL, a_parts)) AS a")
+        .selectExpr("link", "touches", "a", "explode_outer(if(touches, NULL, b_parts)) AS b")
+        .where(f"touches OR {may_meet}")
+        .selectExpr("link", "touches", *ends)
+    )

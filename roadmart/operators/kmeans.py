@@ -47,9 +47,9 @@ def _starting_centres(numbered: DataFrame, group: str, k: int) -> DataFrame:
         F.expr("count(*) AS weight"), F.expr("avg(latitude) AS latitude"), F.expr("avg(longitude) AS longitude")
     )
 
-    def fit(patches_of_group: pd.DataFrame) -> pd.DataFrame:
+    def fit(key: tuple, patches_of_group: pd.DataFrame) -> pd.DataFrame:
         centres = _fit_patches(patches_of_group.sort_values(["band", "cell"]), k)
-        return pd.DataFrame({group: patches_of_group[group].iloc[0], "latitude": centres[:, 0], "longitude": centres[:, 1]})
+        return pd.DataFrame(centres, columns=["latitude", "longitude"]).assign(**{group: key[0]})
 
     fitted = patches.groupBy(group).applyInPandas(fit, patches.select(group, "latitude", "longitude").schema)
     return fitted.groupBy(group).agg(F.expr("sort_array(collect_list(struct(latitude, longitude))) AS centres"))
@@ -93,10 +93,11 @@ def _clusters(points: DataFrame, group: str, k: int) -> DataFrame:
         f"to_{i}": F.expr(" + ".join(f"{offset} * {offset}".format(axis, i) for axis in ("latitude", "longitude")))
         for i in range(k)
     }
+    nearest = (F.expr(f"if(to_{i} = distance, get(centres, {i}), NULL)") for i in range(k))
     return (
         points.withColumns(squares)
         .withColumn("distance", F.least(*squares, F.lit(None)))
-        .withColumn("centre", F.coalesce(*(F.expr(f"if(to_{i} = distance, get(centres, {i}), NULL)") for i in range(k))))
+        .withColumn("centre", F.coalesce(*nearest))
         .groupBy(group, F.expr("centre.latitude AS centre_y"), F.expr("centre.longitude AS centre_x"))
         .agg(
             F.expr("count(*) AS points"),

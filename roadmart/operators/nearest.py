@@ -21,10 +21,11 @@ def nearest_join(rows: DataFrame, donors: DataFrame, line: Sequence[str], positi
     length = _SECTION_GAPS * max(max_gap, 1)
     at = F.col(position)
     payload = [name for name in donors.columns if name not in (*line, position)]
+    sections_in_reach = F.sequence(F.floor((at - max_gap) / length), F.floor((at + max_gap) / length))
     offers = (
         donors.groupBy(*line, position)
         .agg(F.min(F.struct(position, *payload)).alias("donor"))
-        .withColumn("_section", F.explode(F.sequence(F.floor((at - max_gap) / length), F.floor((at + max_gap) / length))))
+        .withColumn("_section", F.explode(sections_in_reach))
     )
     asks = rows.select(*line, position).distinct().withColumn("_section", F.floor(at / length))
     is_ask = F.col("donor").isNull()

@@ -22,7 +22,8 @@ def parse_distinct(rows: DataFrame, texts: Sequence[Column | str], parsed: Mappi
 
     Raw text repeats heavily and grouping is far cheaper than parsing, so each spelling is parsed only once.
     """
-    counted = rows.groupBy(*texts).agg(F.expr("count(*) AS row_count"))
     # Always true. Depending on the count keeps a later filter, and the parsing inside it, from being pushed below it.
-    after_grouping = F.expr("row_count > 0")
-    return counted.withColumns({name: F.when(after_grouping, value) for name, value in parsed.items()})
+    after_grouping = F.expr("count(*) > 0")
+    values = (F.when(after_grouping, value).alias(f"_{name}") for name, value in parsed.items())
+    counted = rows.groupBy(*texts).agg(F.expr("count(*) AS row_count"), *values)
+    return counted.drop(*parsed).withColumnsRenamed({f"_{name}": name for name in parsed})

@@ -15,7 +15,8 @@ from roadmart.operators.profiling import aggregate_rows
 def missing_profile(raw: DataFrame) -> DataFrame:
     """Every column with its number and share of `missing` values, ranked from most to fewest."""
     findings = (
-        {"column_name": name, "missing": F.count_if(is_missing(name)), "row_count": F.count("*")} for name in raw.columns
+        {"column_name": name, "missing": F.count_if(is_missing(name)), "row_count": F.count("*")}
+        for name in raw.columns
     )
     return aggregate_rows(raw, findings).select(
         F.expr("row_number() OVER (ORDER BY missing DESC, column_name) AS place"),

@@ -59,7 +59,8 @@ def rule_violations(
 def _rule_inputs(raw: DataFrame, box: Box) -> DataFrame:
     """The few distinct combinations of what the rules look at, each with its `row_count`."""
     numbers = (*COUNTERS, *_TOTALS)
-    located = with_raw_columns(raw).withColumns({name: parsing.parse_number(name) for name in ("latitude", "longitude")})
+    coordinates = {name: parsing.parse_number(name) for name in ("latitude", "longitude")}
+    located = with_raw_columns(raw).withColumns(coordinates)
     misplaced = F.expr(
         f"""latitude = 0 OR latitude NOT BETWEEN {box.south} AND {box.north}
             OR longitude = 0 OR longitude NOT BETWEEN {box.west} AND {box.east} AS misplaced"""
@@ -114,7 +115,9 @@ def attribute_conflicts(trusted: DataFrame) -> DataFrame:
     """
     variants = trusted.groupBy("id", *_ACCIDENT_ATTRIBUTES, "latitude", "longitude").agg(F.expr("count(*) AS votes"))
     divided = (
-        variants.groupBy("id").agg(F.expr("count(*) AS variants"), F.expr("sum(votes) AS row_count")).where("variants > 1")
+        variants.groupBy("id")
+        .agg(F.expr("count(*) AS variants"), F.expr("sum(votes) AS row_count"))
+        .where("variants > 1")
     )
     values = [F.expr(f"string({name}) AS {name}") for name in _ACCIDENT_ATTRIBUTES]
     position = F.expr("format_string('%s %s', latitude, longitude) AS position")

@@ -24,26 +24,26 @@ _QUANTILE_ACCURACY = 2_000
 
 def distinct_estimates(raw: DataFrame) -> DataFrame:
     """Per column the exact number of `non_null` values and an estimate of the distinct ones."""
+    # Sketches skip empty texts, so they are fed hashes. A projection of its own computes those in generated code.
+    hashes = raw.selectExpr(*(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in map(quoted, raw.columns)))
 
     def finding(name: str) -> dict:
-        # Sketches skip empty texts, so they are fed hashes.
-        hashed = f"nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL)"
-        estimate = F.expr(f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_REGISTER_BITS}))")
+        estimate = F.expr(f"hll_sketch_estimate(hll_sketch_agg({quoted(name)}, {_REGISTER_BITS}))")
         return {"column_name": name, "non_null": F.count(quoted(name)), "distinct_estimate": estimate}
 
-    return aggregate_rows(raw, map(finding, raw.columns))
+    return aggregate_rows(hashes, map(finding, raw.columns))
 
 
 def quantile_estimates(raw: DataFrame, levels_pct: Sequence[int] = LEVELS_PCT) -> DataFrame:
     """Estimated quantiles of people and vehicles per accident, and of the numeric columns per row."""
     fractions = [level / 100 for level in levels_pct]
 
+    def finding(name: str) -> dict:
+        estimates = F.percentile_approx(name, fractions, _QUANTILE_ACCURACY)
+        return {"metric": name, "value_count": F.count(name), "estimates": estimates}
+
     def summarise(rows: DataFrame) -> DataFrame:
-        findings = (
-            {"metric": name, "value_count": F.count(name), "estimates": F.percentile_approx(name, fractions, _QUANTILE_ACCURACY)}
-            for name in rows.columns
-        )
-        return aggregate_rows(rows, findings)
+        return aggregate_rows(rows, map(finding, rows.columns))
 
     sizes = accident_rollup(raw).selectExpr("double(people) AS people", "double(vehicles) AS vehicles")
     numbers = with_raw_columns(raw).select(*(parse_number(name).alias(name) for name in NUMERIC_COLUMNS))

@@ -3,7 +3,8 @@ WITH unclean AS (
     SELECT DISTINCT value AS as_written, value AS id, value AS km, value AS data_inversa
     FROM {{raw_values}} WHERE NOT is_missing
 ), fits AS (
-    SELECT column_name, count(*) AS n, count(*) FILTER (id = km) AS whole, count(km) AS numbers, count(data_inversa) AS dates
+    SELECT column_name, count(*) AS n, count(*) FILTER (id = km) AS whole, count(km) AS numbers,
+           count(data_inversa) AS dates
     FROM {{raw_values}} JOIN {{cleaned_rows}} ON value = as_written
     GROUP BY column_name
 )

@@ -18,7 +18,8 @@ def describe_schema(rows: DataFrame) -> DataFrame:
     """Each `column_name` with its `position` from 1 and its declared `column_type`."""
     names, types = zip(*rows.dtypes, strict=True)
     positions = pa.array(range(1, len(names) + 1), pa.int32())
-    return rows.sparkSession.createDataFrame(pa.table({"column_name": names, "position": positions, "column_type": types}))
+    columns = pa.table({"column_name": names, "position": positions, "column_type": types})
+    return rows.sparkSession.createDataFrame(columns)
 
 
 def inferred_types(raw: DataFrame, min_fit_pct: int = 99) -> DataFrame:
@@ -32,10 +33,11 @@ def inferred_types(raw: DataFrame, min_fit_pct: int = 99) -> DataFrame:
         "double": parsing.parse_number("value").isNotNull(),
         "date": parsing.parse_date("value").isNotNull(),
     }
+    misfits = (F.expr(f"sum(if({kind}, 0, row_count)) AS not_{kind}") for kind in fits)
     counted = (
         parse_distinct(values.where(~parsing.is_missing("value")), ["index", "value"], fits)
         .groupBy(F.expr("index + 1 AS position"))
-        .agg(F.expr("sum(row_count) AS present"), *(F.expr(f"sum(if({kind}, 0, row_count)) AS not_{kind}") for kind in fits))
+        .agg(F.expr("sum(row_count) AS present"), *misfits)
     )
     candidates = " ".join(
         f"WHEN 100 * (present - not_{kind}) >= {min_fit_pct:d} * present THEN ('{kind}' AS kind, not_{kind} AS misfits)"
@@ -64,17 +66,18 @@ def key_cardinality(raw: DataFrame) -> DataFrame:
 
 
 def key_repetition(raw: DataFrame) -> DataFrame:
-    """Per identifier its number of values and the mean and greatest rows per value, which reveal grain and placeholders.
+    """Per identifier its values and the mean and greatest rows per value, which reveal the grain and placeholders.
 
     Rows without a vehicle are left out of the vehicle's figures.
     """
     no_vehicle = f"key_name = 'id_veiculo' AND (key_value IS NULL OR key_value = '{UNKNOWN_ID}')"
     measures = {"key_values": "count(*)", "avg_rows": "avg(row_count)", "max_rows": "max(row_count)"}
-    findings = (
-        {"key_name": key, **{name: F.expr(f"{sql} FILTER (WHERE key_name = '{key}')") for name, sql in measures.items()}}
-        for key in KEY_COLUMNS
-    )
-    return aggregate_rows(_key_groups(raw, KEY_COLUMNS).where(f"NOT ({no_vehicle})"), findings)
+
+    def finding(key: str) -> dict:
+        own = f"FILTER (WHERE key_name = '{key}')"
+        return {"key_name": key, **{name: F.expr(f"{measure} {own}") for name, measure in measures.items()}}
+
+    return aggregate_rows(_key_groups(raw, KEY_COLUMNS).where(f"NOT ({no_vehicle})"), map(finding, KEY_COLUMNS))
 
 
 def shared_ids(raw: DataFrame) -> DataFrame:

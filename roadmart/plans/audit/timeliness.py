@@ -43,4 +43,5 @@ def date_gaps(spellings: DataFrame) -> DataFrame:
 def monthly_volume(spellings: DataFrame) -> DataFrame:
     """The rows of each month that has any."""
     readable = spellings.where("parsed_date IS NOT NULL")
-    return readable.groupBy(dates.year_month("parsed_date").alias("year_month")).agg(F.expr("sum(row_count) AS row_count"))
+    month = dates.year_month("parsed_date").alias("year_month")
+    return readable.groupBy(month).agg(F.expr("sum(row_count) AS row_count"))

@@ -1,12 +1,12 @@
 """The nine dashboard panels. Each takes the person rows in scope, from the mart or from the trusted layer.
 
-`accidents` are distinct accident ids, `involved` are rows, and `fatal_rows` are rows of people who died. Windows without
-a partition run only over the one row per state that an aggregation has left.
+`accidents` are distinct accident ids, `involved` are rows, and `fatal_rows` are rows of people who died. Windows
+without a partition run only over the one row per state that an aggregation has left.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.domain import FATAL_SEVERITY, MONTH_NAMES, NON_FATAL_SEVERITY, REGIONS, UNKNOWN_CATEGORY
@@ -75,12 +75,13 @@ def role_counts(persons: DataFrame) -> DataFrame:
 
 def severity_by_role(persons: DataFrame) -> DataFrame:
     """The people of each known role split into fatal and non-fatal, with the shares inside the role."""
-    split = F.create_map(F.lit(FATAL_SEVERITY), "fatal_rows", F.lit(NON_FATAL_SEVERITY), F.expr("involved - fatal_rows"))
+    survivors = F.expr("involved - fatal_rows")
+    split = F.create_map(F.lit(FATAL_SEVERITY), "fatal_rows", F.lit(NON_FATAL_SEVERITY), survivors)
     return (
         role_counts(persons.where(has_role(excluded=[UNKNOWN_CATEGORY])))
-        .select("role_name", F.expr("involved AS in_role"), F.explode(split).alias("severity", "people"))
-        .where("people > 0")
-        .select("role_name", "severity", F.expr("people AS involved"), percent("people", "in_role", 1).alias("role_pct"))
+        .select("role_name", F.expr("involved AS in_role"), F.explode(split).alias("severity", "involved"))
+        .where("involved > 0")
+        .select("role_name", "severity", "involved", percent("involved", "in_role", digits=1).alias("role_pct"))
     )
 
 
@@ -106,7 +107,8 @@ def lethality_by_state(persons: DataFrame) -> DataFrame:
     )
     return (
         states.selectExpr("*", "sum(fatal_rows) OVER () AS all_fatal", "sum(involved) OVER () AS everyone")
-        .withColumns({"fatal_pct": percent("fatal_rows", "involved"), "overall_fatal_pct": percent("all_fatal", "everyone")})
+        .withColumn("fatal_pct", percent("fatal_rows", "involved"))
+        .withColumn("overall_fatal_pct", percent("all_fatal", "everyone"))
         .selectExpr("row_number() OVER (ORDER BY fatal_pct DESC, uf) AS place", "*")
         .drop("all_fatal", "everyone")
     )

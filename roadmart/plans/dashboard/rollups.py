@@ -67,8 +67,8 @@ def selection_estimates(sketches: DataFrame, resolved: DataFrame) -> DataFrame:
         F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(f"{name}_estimate")
         for name in ("accidents", "fatal_accidents")
     )
-    merged = _in_selections(sketches, resolved).groupBy("selection_id").agg(F.sum("involved").alias("involved"), *estimates)
-    return _for_every_selection(merged, resolved)
+    covered = _in_selections(sketches, resolved).groupBy("selection_id")
+    return _for_every_selection(covered.agg(F.expr("sum(involved) AS involved"), *estimates), resolved)
 
 
 def kpi_cube(persons: DataFrame, state_regions: DataFrame) -> DataFrame:

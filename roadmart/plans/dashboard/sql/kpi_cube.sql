@@ -3,7 +3,9 @@ WITH placed AS (
            unnest(['all', coalesce(regiao, 'sem_regiao'), uf]) AS area
     FROM {{person_rows}} LEFT JOIN state_regions USING (uf)
 ), timed AS (
-    SELECT *, unnest(['all', strftime(data_inversa, '%Y'), strftime(data_inversa, '%Y-Q') || quarter(data_inversa)]) AS period
+    SELECT *,
+           unnest(['all', strftime(data_inversa, '%Y'),
+                   strftime(data_inversa, '%Y-Q') || quarter(data_inversa)]) AS period
     FROM placed
 )
 SELECT period, area_level, area, count(DISTINCT id) AS accidents, count(DISTINCT id) FILTER (fatal) AS fatal_accidents,

@@ -57,5 +57,6 @@ def locate_by_kilometre(raw: DataFrame, max_gap_metres: int = 5_000, box: Box =
 
 def _on_highways(raw: DataFrame, **cleaners: Callable[[str], Column]) -> DataFrame:
     """Accident facts with a state, a known highway and a plausible kilometre."""
-    facts = accident_facts(raw, uf=parsing.clean_code, br=parsing.clean_numeric_code, km=parsing.parse_number, **cleaners)
+    place = {"uf": parsing.clean_code, "br": parsing.clean_numeric_code, "km": parsing.parse_number}
+    facts = accident_facts(raw, **place, **cleaners)
     return facts.where(has_highway()).where(f"uf IS NOT NULL AND km >= 0 AND km < {KM_LIMIT}")

@@ -5,7 +5,8 @@ WITH RECURSIVE visits AS (
 ), reachable AS (
     SELECT y, x, [y, x] AS origin FROM dense
     UNION
-    SELECT d.y, d.x, origin FROM reachable r JOIN dense d ON d.y BETWEEN r.y - 1 AND r.y + 1 AND d.x BETWEEN r.x - 1 AND r.x + 1
+    SELECT d.y, d.x, origin
+    FROM reachable r JOIN dense d ON d.y BETWEEN r.y - 1 AND r.y + 1 AND d.x BETWEEN r.x - 1 AND r.x + 1
 ), corridors AS (
     SELECT y, x, min(origin) AS name FROM reachable GROUP BY y, x
 )

@@ -43,19 +43,22 @@ def records_per_year(archives: DataFrame) -> DataFrame:
 
 
 def header_drift(archives: DataFrame) -> DataFrame:
-    """Per year and column name, how many usable archives have and lack it, and between which positions it moves."""
+    """Per year and column name, how many usable archives have and lack it, and between which positions it moves.
+
+    Of two equal names in one header the first counts, as it does when records are read.
+    """
     usable = inspect_archives(archives, count_records=False).where(F.col("status") == OK)
     headers = materialize(usable.groupBy("extract_year", "header").agg(F.expr("count(*) AS archives")))
     yearly = headers.groupBy("extract_year").agg(F.sum("archives").alias("usable"))
     names = F.array_remove(F.array_union("header", F.lit(list(RAW_COLUMNS))), "")
     return (
         headers.withColumn("column_name", F.explode(names))
-        .withColumn("positions", F.expr("array_compact(transform(header, (name, i) -> if(name = column_name, i + 1, NULL)))"))
+        .withColumn("position", F.expr("int(nullif(array_position(header, column_name), 0))"))
         .groupBy("extract_year", "column_name")
         .agg(
-            F.expr("sum(if(size(positions) > 0, archives, 0)) AS archives_with"),
-            F.expr("min(array_min(positions)) AS first_position"),
-            F.expr("max(array_max(positions)) AS last_position"),
+            F.expr("sum(if(position IS NULL, 0, archives)) AS archives_with"),
+            F.expr("min(position) AS first_position"),
+            F.expr("max(position) AS last_position"),
         )
         .join(yearly, "extract_year")
         .select(

@@ -1,8 +1,8 @@
-"""Split trusted rows, which repeat a person for every cause and accident type, into tables that hold each thing once."""
+"""Split trusted rows, which repeat a person per cause and accident type, into tables that hold each thing once."""
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.domain import UNKNOWN_CATEGORY, UNKNOWN_ID
@@ -16,12 +16,14 @@ _VOTED = ("data_inversa", "uf", "br")
 def normalize(persons: DataFrame, output_dir: str) -> Layer:
     """Store one row per accident, and per accident and identified person, identified vehicle and known cause."""
     people = persons.where(F.col("pesid") != UNKNOWN_ID).groupBy("id", "pesid")
+    vehicles = persons.where(F.col("id_veiculo") != UNKNOWN_ID).select("id", "id_veiculo")
+    causes = persons.where(F.col("causa_acidente") != UNKNOWN_CATEGORY).select("id", "causa_acidente")
     layer = Layer(persons.sparkSession, output_dir)
     layer.replace_all(
         {
             PERSONS: people.agg(F.expr("max(idade) AS idade"), F.expr("max(fatal) AS died")),
-            VEHICLES: persons.where(F.col("id_veiculo") != UNKNOWN_ID).select("id", "id_veiculo").distinct(),
-            CAUSES: persons.where(F.col("causa_acidente") != UNKNOWN_CATEGORY).select("id", "causa_acidente").distinct(),
+            VEHICLES: vehicles.distinct(),
+            CAUSES: causes.distinct(),
         }
     )
     layer.replace(ACCIDENTS, _accidents(persons, layer))
@@ -50,10 +52,15 @@ def _accidents(persons: DataFrame, parts: Layer) -> DataFrame:
         ],
     )
     return stacked.groupBy("id").agg(
-        *(F.expr(f"(min(struct(-votes, {name})) FILTER (WHERE {name} IS NOT NULL)).{name} AS {name}") for name in _VOTED),
+        *map(_most_voted, _VOTED),
         F.expr("count(died) AS people"),
         F.expr("count(vehicle) AS vehicles"),
         F.expr("count_if(died) AS deaths"),
         F.expr("count(cause) AS causes"),
         F.expr(f"sum(votes) div {len(_VOTED)} AS source_rows"),
     )
+
+
+def _most_voted(column: str) -> Column:
+    """An aggregate: the value with most `votes`, and the smallest of those on a tie."""
+    return F.expr(f"min_by({column}, struct(-votes, {column})) FILTER (WHERE {column} IS NOT NULL) AS {column}")

@@ -3,16 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadmart.domain import SNAPSHOT_DAY
-from roadmart.functions.ratios import percent
 from roadmart.layouts import KEY_COLUMNS
 from roadmart.plans.folders import Folders
-from roadmart.plans.mart import normalize, tables
+from roadmart.plans.mart import normalize, summaries, tables
 from roadmart.plans.mart.end_to_end import run_all_stages
 from roadmart.plans.mart.refresh import refresh_mart
-from roadmart.plans.mart.star import Mart, build_mart, state_totals
+from roadmart.plans.mart.star import Mart, build_mart
 from roadmart.plans.persons import read_persons
 from roadmart.plans.trusted.feed import GatedFeed, current_reports
 from roadmart.plans.trusted.load import ContractViolation
@@ -59,7 +57,7 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's standing view: accidents and people involved per state."""
-    return state_totals(read_persons(spark, data_dir))
+    return summaries.state_totals(read_persons(spark, data_dir))
 
 
 def build_star_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +68,10 @@ def build_star_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def archives_to_mart(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
     """Run all stages from the archives and give each state's lethality; no rows if the data contract fails."""
     try:
-        persons = run_all_stages(read_table(spark, data_dir, "extract_archives"), Folders.scratch(spark), day).person_rows()
+        mart = run_all_stages(read_table(spark, data_dir, "extract_archives"), Folders.scratch(spark), day)
     except ContractViolation:
-        persons = spark.createDataFrame([], "id bigint, uf string, fatal boolean")
-    states = persons.groupBy("uf").agg(
-        F.expr("count(DISTINCT id) AS accidents"), F.expr("count(*) AS involved"), F.expr("count_if(fatal) AS fatal_rows")
-    )
-    return states.withColumn("fatal_pct", percent("fatal_rows", "involved"))
+        return summaries.state_lethality(spark.createDataFrame([], "id bigint, uf string, fatal boolean"))
+    return summaries.state_lethality(mart.person_rows())
 
 
 def refresh_mart_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,18 +82,7 @@ def refresh_mart_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: Mart.of(read_table(spark, data_dir, "trusted_persons")).store(mart_dir),
         lambda: current_reports(GatedFeed.of(read_table(spark, data_dir, "report_feed")).published_records()),
     )
-    places = refresh_mart(revised, mart_dir).person_rows().groupBy("ano", "uf", "id", "latitude", "longitude")
-    return (
-        places.agg(F.expr("count(*) AS n"), F.expr("count_if(fatal) AS fatal"), F.expr("sum(vehicles) AS vehicles"))
-        .groupBy("ano", "uf")
-        .agg(
-            F.expr("count(DISTINCT id) AS accidents"),
-            F.expr("sum(n) AS involved"),
-            F.expr("sum(fatal) AS fatal_rows"),
-            F.expr("count(DISTINCT struct(latitude, longitude)) AS locations"),
-            F.expr("sum(vehicles) AS vehicle_total"),
-        )
-    )
+    return summaries.control_totals(refresh_mart(revised, mart_dir).person_rows())
 
 
 def normalize_accidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT id AS id_acidente_original, id_veiculo AS id_veiculo_original, br, br AS rodovia_original, p.latitude, p.longitude,
+SELECT id AS id_acidente_original, id_veiculo AS id_veiculo_original, br, br AS rodovia_original, p.latitude,
+       p.longitude,
        data_inversa AS id_data, id_localidade, id_envolvido, 1 AS qtd_registros_envolvidos, fatal::INTEGER AS is_fatal,
        vehicles AS total_veiculos_no_acidente
 FROM {{person_rows}} p

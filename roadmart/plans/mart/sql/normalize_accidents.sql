@@ -1,5 +1,6 @@
 WITH voted AS (
-    SELECT *, count(*) OVER (PARTITION BY id, data_inversa) AS date_votes, count(*) OVER (PARTITION BY id, uf) AS uf_votes,
+    SELECT *, count(*) OVER (PARTITION BY id, data_inversa) AS date_votes,
+           count(*) OVER (PARTITION BY id, uf) AS uf_votes,
            count(*) OVER (PARTITION BY id, br) AS br_votes
     FROM {{person_rows}}
 )

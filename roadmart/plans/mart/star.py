@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.operators.counting import accident_counts
 from roadmart.operators.joins import salted_join
 from roadmart.plans.mart import tables
+from roadmart.plans.mart.summaries import state_totals
 from roadmart.plans.trusted.storage import YEAR, read_trusted
 from roadmart.session import run_together
 from roadmart.sources.layers import Layer
@@ -102,13 +102,6 @@ class Mart:
         )
 
 
-def state_totals(persons: DataFrame) -> DataFrame:
-    """Accidents and people involved per state. An accident whose rows name two states counts in both."""
-    return accident_counts(persons, ["uf"]).selectExpr(
-        "uf", "accidents AS total_acidentes", "involved AS total_envolvidos_afetados"
-    )
-
-
 def build_mart(spark: SparkSession, trusted_dir: str, mart_dir: str, cyclic_dates: bool = False) -> Mart:
     """Rebuild the stored mart from the stored trusted layer and register its views.
 

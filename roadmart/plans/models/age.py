@@ -27,9 +27,9 @@ def impute_ages(persons: DataFrame, first_held_out_year: int = LAST_YEAR) -> Dat
             F.expr("coalesce(sum(known_age) FILTER (WHERE NOT held_out), 0) AS years"),
         )
     )
-    return everyone.join(broadcast_if_small(_group_estimates(groups)), list(PREDICTORS)).selectExpr(
-        "id", "pesid", "known_age", "held_out", "estimated_age", "coalesce(double(known_age), estimated_age) AS filled_age"
-    )
+    estimated = everyone.join(broadcast_if_small(_group_estimates(groups)), list(PREDICTORS))
+    filled = "coalesce(double(known_age), estimated_age) AS filled_age"
+    return estimated.selectExpr("id", "pesid", "known_age", "held_out", "estimated_age", filled)
 
 
 def _group_estimates(groups: DataFrame) -> DataFrame:

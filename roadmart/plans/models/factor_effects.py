@@ -49,7 +49,9 @@ def odds_ratios(persons: DataFrame, factors: Sequence[str] = FACTORS, penalty: f
 def _fit(combinations: DataFrame, penalty: float) -> pd.DataFrame:
     """The model's coefficients as odds ratios, one row per `term`."""
     encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_EVERY_TERM).fit(combinations)
-    regression = LogisticRegression(weightCol="count", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=1000)
+    regression = LogisticRegression(
+        weightCol="count", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=1000
+    )
     model = regression.fit(encoder.transform(combinations))
     effects = pd.DataFrame({"term": [*encoder.vocabulary, f"{INTERCEPT}={INTERCEPT}"]})
     effects[["factor", "factor_value"]] = effects["term"].str.split("=", n=1, expand=True)

@@ -67,11 +67,12 @@ def quality(scored: DataFrame, death_rate: float) -> DataFrame:
         F.expr("count_if(NOT died) AS survivors"),
         F.expr("-sum(ln(if(died, risk, 1 - risk))) AS loss"),
     )
+    baseline = f"-sum(deaths * ln({death_rate}d) + survivors * ln(1 - {death_rate}d))"
     return steps.selectExpr("*", "sum(survivors) OVER (ORDER BY step) - survivors / 2 AS outranked").selectExpr(
         "sum(deaths + survivors) AS people",
         "try_divide(sum(deaths * outranked), double(sum(deaths)) * sum(survivors)) AS area_under_roc",
         "sum(loss) / sum(deaths + survivors) AS log_loss",
-        f"-sum(deaths * ln({death_rate}) + survivors * ln(1 - {death_rate})) / sum(deaths + survivors) AS baseline_log_loss",
+        f"{baseline} / sum(deaths + survivors) AS baseline_log_loss",
     )
 
 
@@ -87,7 +88,7 @@ def _fit(training: DataFrame) -> tuple[PipelineModel, float]:
     profiles = materialize(observed.unionByName(prior, allowMissingColumns=True))
     size, deaths = profiles.selectExpr("sum(count)", "sum(count * label)").first()
     hasher = FeatureHasher(
-        inputCols=list(_PREDICTORS), categoricalCols=list(_CATEGORIES), outputCol="features", numFeatures=_HASHED_FEATURES
+        inputCols=_PREDICTORS, categoricalCols=_CATEGORIES, outputCol="features", numFeatures=_HASHED_FEATURES
     )
     regression = LogisticRegression(
         weightCol="count", regParam=1 / (size * _PRIOR_SPREAD**2), standardization=False, maxIter=_MAX_ITERATIONS

@@ -1,6 +1,7 @@
 -- Every upper-cased state with its rows, its fatal rows, its share of all rows and its place by volume.
 WITH states AS (
-    SELECT upper(uf) AS uf, count(*) AS involved, count(*) FILTER (fatal) AS fatal_rows, sum(count(*)) OVER () AS everyone
+    SELECT upper(uf) AS uf, count(*) AS involved, count(*) FILTER (fatal) AS fatal_rows,
+           sum(count(*)) OVER () AS everyone
     FROM {{person_rows}}
     GROUP BY 1
 )

@@ -5,7 +5,8 @@ WITH outcomes AS (
     FROM trusted_persons UNPIVOT (factor_value FOR factor IN (condicao_meteorologica, fase_dia, causa_acidente))
 ), cells AS (
     SELECT factor, factor_value, count(*) FILTER (fatal)::DOUBLE AS a, count(*) FILTER (NOT fatal)::DOUBLE AS b,
-           (SELECT count(*) FROM outcomes WHERE fatal) - a AS c, (SELECT count(*) FROM outcomes WHERE NOT fatal) - b AS d
+           (SELECT count(*) FROM outcomes WHERE fatal) - a AS c,
+           (SELECT count(*) FROM outcomes WHERE NOT fatal) - b AS d
     FROM exposures JOIN outcomes USING (id)
     GROUP BY factor, factor_value
 )

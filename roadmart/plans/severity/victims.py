@@ -30,7 +30,8 @@ def victim_inflation(persons: DataFrame) -> DataFrame:
             F.expr("sum(fatal_copies) AS fatal_rows"),
             F.expr(f"count_if({identified} AND fatal_copies > 0) AS deaths"),
         )
-        .selectExpr("*", "try_divide(fatal_rows, deaths) AS inflation", "try_divide(deaths, persons) AS person_fatal_rate")
+        .withColumn("inflation", F.try_divide("fatal_rows", "deaths"))
+        .withColumn("person_fatal_rate", F.try_divide("deaths", "persons"))
     )
 
 

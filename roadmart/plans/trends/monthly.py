@@ -13,9 +13,6 @@ from roadmart.operators.counting import accident_counts
 _STATE = "PARTITION BY uf"
 _IN_ORDER = f"{_STATE} ORDER BY ano, mes"
 
-# A state's own trend or season counts only as far as it explains more than this many times what noise would.
-_EVIDENCE = 2
-
 
 def monthly_accidents(persons: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """`uf`, `ano`, `mes` and `accidents` for every month of the period, zeros included, in each state that has any."""
@@ -55,56 +52,3 @@ def decompose(series: DataFrame) -> DataFrame:
         .selectExpr("*", f"try_divide(factor, avg(factor) OVER ({_STATE})) AS seasonal")
         .selectExpr(*series.columns, "trend", "seasonal", "try_divide(ratio, seasonal) AS remainder")
     )
-
-
-def forecast(series: DataFrame, year: int = LAST_YEAR) -> DataFrame:
-    """Forecast the months of `year` from the earlier years of the series, beside the `actual` and the `prior_year`.
-
-    A state's months are too noisy to stand alone, so it starts from its share of the country's trend and season. Its
-    own trend and season are added as far as they stand out from its noise. States without history are left out.
-    """
-    history = (
-        series.where(F.col("ano") <= year)
-        .selectExpr("*", f"if(ano < {year:d}, accidents, NULL) AS known")
-        .selectExpr("*", f"avg(known) OVER ({_STATE}) AS level", f"lag(accidents, 12) OVER ({_IN_ORDER}) AS prior_year")
-        .where("level > 0")
-    )
-
-    def explained(part: str) -> str:
-        return f"sum(nvl2(known, pow({part}, 2), NULL)) OVER ({_STATE})"
-
-    def credible(part: str, parameters: int) -> str:
-        return f"{part} * greatest(1 - try_divide({_EVIDENCE * parameters} * noise, {explained(part)}), 0)"
-
-    return (
-        history.join(F.broadcast(_national_shape(history)), ["ano", "mes"])
-        .selectExpr("*", "known - level * shape AS residual")
-        .selectExpr(
-            "*",
-            f"avg(residual) OVER ({_STATE}, mes) AS own_season",
-            f"""coalesce(regr_slope(residual, ano) OVER ({_STATE}), 0)
-                * (ano - regr_avgx(residual, ano) OVER ({_STATE})) AS own_trend""",
-        )
-        .selectExpr(
-            "*", f"{explained('residual - own_season - own_trend')} / greatest(count(known) OVER ({_STATE}) - 13, 1) AS noise"
-        )
-        .selectExpr("*", f"level * shape + {credible('own_season', 11)} + {credible('own_trend', 1)} AS expected")
-        .where(F.col("ano") == year)
-        .selectExpr("uf", "mes", "accidents AS actual", "prior_year", "greatest(expected, 0) AS forecast")
-    )
-
-
-def _national_shape(history: DataFrame) -> DataFrame:
-    """One row per month: the country's straight yearly trend times its season, relative to its average known month."""
-    return (
-        history.groupBy("ano", "mes")
-        .agg(F.expr("sum(known) AS known"))
-        .selectExpr(
-            "ano",
-            "mes",
-            "avg(known) OVER () AS level",
-            "coalesce(regr_slope(known, ano) OVER (), 0) * (ano - regr_avgx(known, ano) OVER ()) AS growth",
-            "avg(known) OVER (PARTITION BY mes) AS usual",
-        )
-        .selectExpr("ano", "mes", "greatest(1 + growth / level, 0) * usual / level AS shape")
-    )

@@ -17,7 +17,8 @@ def hour_weekday_profile(raw: DataFrame) -> DataFrame:
         .withColumn("dia_da_semana", dates.weekday("data_inversa"))
         .withColumnRenamed("horario", "hora")
     )
-    week = raw.sparkSession.range(7 * 24, numPartitions=1).selectExpr("int(id div 24) AS dia_da_semana", "int(id % 24) AS hora")
+    hours = raw.sparkSession.range(7 * 24, numPartitions=1)
+    week = hours.selectExpr("int(id div 24) AS dia_da_semana", "int(id % 24) AS hora")
     counts = accident_counts(timed, week.columns).drop("involved")
     return week.join(counts, week.columns, "left").fillna(0).withColumn("lethality_pct", lethality_pct())
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadmart.plans.persons import read_persons
 from roadmart.plans.trends import monthly, peaks
+from roadmart.plans.trends.forecast import forecast
 from roadmart.sources.scratch import materialize
 from roadmart.sources.tables import read_table
 
@@ -20,7 +21,7 @@ def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_accident_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's last year forecast from the years before it, next to what happened."""
-    return monthly.forecast(materialize(_series(spark, data_dir)))
+    return forecast(materialize(_series(spark, data_dir)))
 
 
 def hour_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:

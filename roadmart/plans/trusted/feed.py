@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadmart.operators.joins import salted_join
 from roadmart.plans.folders import Folders
 from roadmart.plans.trusted.cleaning import TRUSTED_CONTRACT, clean, is_accepted, rejects, row_accounting
-from roadmart.plans.trusted.storage import QUARANTINE_TABLE, TRUSTED_TABLE, YEAR, with_year
+from roadmart.plans.trusted.storage import FEED_QUARANTINE_TABLE, FEED_TRUSTED_TABLE, TRUSTED_TABLE, YEAR, with_year
 from roadmart.session import run_together
 from roadmart.sources.layers import Layer
 from roadmart.sources.scratch import materialize
@@ -16,10 +16,6 @@ from roadmart.sources.scratch import materialize
 # Where a record belongs: its id or date is unreadable, it breaks the data contract, or it is sound.
 UNREADABLE, VIOLATION, TRUSTED = "unreadable", "violation", "trusted"
 
-# Records from the feed are kept apart from the tables that a full load replaces.
-FEED_TRUSTED_TABLE = f"feed_{TRUSTED_TABLE}"
-FEED_QUARANTINE_TABLE = f"feed_{QUARANTINE_TABLE}"
-
 # An accident's reports are ordered by these columns, never by arrival.
 REPORT_ORDER = ("sent_at", "batch_id")
 
@@ -44,7 +40,7 @@ class GatedFeed:
 
     @classmethod
     def of(cls, feed: DataFrame) -> "GatedFeed":
-        """Clean the feed once and judge each batch: it is `published` if none of its accepted records is a violation."""
+        """Clean the feed once and judge each batch: it is `published` if none of its records is a violation."""
         records = materialize(route_records(drop_redeliveries(feed)))
         violations = F.count_if(F.col("route") == VIOLATION).alias("violations")
         verdicts = records.groupBy("batch_id").agg(*row_accounting(), violations)

@@ -76,7 +76,7 @@ def load_trusted(
 
 
 def load_latest_snapshot(spark: SparkSession, folders: Folders) -> LoadReport:
-    """Load the trusted layer from the snapshot modified last. Raises `NoSnapshotError`, writing nothing, without one."""
+    """Load the snapshot modified last. Without one, writes nothing and raises `NoSnapshotError`."""
     snapshot = latest_snapshot(spark, folders.raw)
     return load_trusted(read_snapshot(spark, snapshot), folders, snapshot, files.size_bytes(spark, snapshot))
 

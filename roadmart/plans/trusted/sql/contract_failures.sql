@@ -1,9 +1,12 @@
 WITH records AS (
-    FROM {{cleaned_feed}} WHERE accepted
+    SELECT record_id, id, id_veiculo, pesid, data_inversa, uf, br, causa_acidente, classificacao_acidente,
+           condicao_meteorologica, fase_dia, sexo, estado_fisico, tipo_envolvido, idade, mortos, feridos_leves,
+           feridos_graves, ilesos, ignorados
+    FROM {{cleaned_feed}}
+    WHERE accepted
 ), verdicts AS (
     SELECT record_id,
-           (COLUMNS('^(id|pesid|data|uf|br|causa|class|condicao|fase|sexo|estado|tipo_env|mortos|feridos_|ilesos|ignor).*')
-               IS NULL) AS "\0 not_null",
+           (COLUMNS(* EXCLUDE (record_id)) IS NULL) AS "\0 not_null",
            coalesce(uf NOT IN {{state_codes}}, false) AS "uf in_domain",
            (COLUMNS('^(idade|mortos|feridos_.*|ilesos|ignorados)$') < 0) AS "\0 at_least_zero"
     FROM records

@@ -11,6 +11,10 @@ from roadmart.sources.layers import Layer, publish_tables
 TRUSTED_TABLE = "trusted_persons"
 QUARANTINE_TABLE = "quarantine"
 
+# Records from the feed are kept apart from the tables that a full load replaces.
+FEED_TRUSTED_TABLE = f"feed_{TRUSTED_TABLE}"
+FEED_QUARANTINE_TABLE = f"feed_{QUARANTINE_TABLE}"
+
 # Large tables are partitioned by the year of the accident, which is what readers filter on and revisions cluster in.
 YEAR = "ano"
 
@@ -38,9 +42,9 @@ def read_trusted(spark: SparkSession, trusted_dir: str) -> DataFrame:
 
     Raises `MissingTableError` if there is neither.
     """
-    layer = Layer(spark, trusted_dir)
-    if TRUSTED_TABLE not in layer and any(entry.name.endswith(".parquet") for entry in files.entries(spark, trusted_dir)):
+    names = {entry.name for entry in files.entries(spark, trusted_dir)}
+    if names and names.isdisjoint({TRUSTED_TABLE, FEED_TRUSTED_TABLE}):
         stored = spark.read.parquet(trusted_dir).withColumn("data_inversa", F.to_date("data_inversa"))
     else:
-        stored = layer.read(TRUSTED_TABLE)
+        stored = Layer(spark, trusted_dir).read(TRUSTED_TABLE)
     return TRUSTED_CONTRACT.conform(stored).select(*TRUSTED_COLUMNS)

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # Tuning only: every job gives the same results in a session without these settings.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task writes to a handful of year partitions; keeping their files open spares it a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the call site of every column expression costs more than planning the wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

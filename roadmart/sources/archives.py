@@ -1,4 +1,4 @@
-"""Downloaded ZIP archives, each holding one CSV extract. They are unpacked inside tasks, and a bad one stops nothing."""
+"""Downloaded ZIP archives, each holding a CSV extract. They are unpacked inside tasks, and a bad one stops nothing."""
 
 import io
 import lzma

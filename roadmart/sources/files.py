@@ -25,11 +25,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def entries(spark: SparkSession, path: str) -> list[Entry]:
-    """What a folder holds, without the names that Spark treats as hidden. A file lists itself; an absent path nothing."""
+    """What a folder holds, without the names that Spark hides. A file lists itself, and an absent path nothing."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return []
-    listing = (Entry(status.getPath().getName(), status.getModificationTime()) for status in system.listStatus(location))
+    statuses = system.listStatus(location) if system.exists(location) else []
+    listing = (Entry(status.getPath().getName(), status.getModificationTime()) for status in statuses)
     return sorted(entry for entry in listing if not entry.name.startswith(("_", ".")))
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from roadmart.functions.parsing import parse_date
 from roadmart.layouts import TRUSTED_COLUMNS
 from roadmart.operators.profiling import parse_distinct
-from roadmart.plans.trusted.feed import FEED_QUARANTINE_TABLE, FEED_TRUSTED_TABLE, TRUSTED, route_records
-from roadmart.plans.trusted.storage import YEAR, with_year
+from roadmart.plans.trusted.feed import TRUSTED, route_records
+from roadmart.plans.trusted.storage import FEED_QUARANTINE_TABLE, FEED_TRUSTED_TABLE, YEAR, with_year
 from roadmart.session import run_together
 from roadmart.sources.archives import archive_records, inspect_archives
 from roadmart.sources.layers import Layer

@@ -1,7 +1,7 @@
 """Streams that keep figures about the report feed current. Nothing is dropped for being late.
 
-Streaming aggregation cannot count distinct values. So each record is unfolded into the things it is evidence of (itself,
-its accident, its report), and only first sightings of those are counted.
+Streaming aggregation cannot count distinct values. So each record is unfolded into the things it is evidence of
+(itself, its accident, its report), and only first sightings of those are counted.
 """
 
 from pyspark.sql import DataFrame
@@ -80,11 +80,12 @@ def accident_status(feed: DataFrame, folder: str, every: str | None = None) -> L
         .where("id IS NOT NULL")
         .select("id", *REPORT_ORDER, is_fatal().alias("fatal"), F.expr("explode(array(record_id, NULL)) AS record_id"))
     )
-    return run_stream(first_sightings(sightings, ["id", *REPORT_ORDER, "record_id"]), folder, _merge_statuses, every=every)
+    unseen = first_sightings(sightings, ["id", *REPORT_ORDER, "record_id"])
+    return run_stream(unseen, folder, _merge_statuses, every=every)
 
 
 def current_statuses(layer: Layer) -> DataFrame:
-    """Each accident's latest report, and whether it `turned_fatal`: that report has a death and the earliest has none."""
+    """Each accident's latest report. It `turned_fatal` if that report has a death and the earliest has none."""
     return layer.read(STATUS_TABLE).selectExpr(
         "id",
         "reports",
@@ -97,7 +98,10 @@ def current_statuses(layer: Layer) -> DataFrame:
 
 
 def _merge_statuses(sightings: DataFrame, layer: Layer) -> None:
-    """Add new sightings to the stored tallies of their accidents. A report in between can never become first or last."""
+    """Add new sightings to the stored tallies of their accidents.
+
+    Only the earliest and the latest report are kept, since one in between can never become either.
+    """
     tallies = materialize(
         sightings.groupBy("id", *REPORT_ORDER).agg(
             F.expr("count_if(record_id IS NULL) AS reports"),

@@ -1,5 +1,6 @@
 WITH delivered AS (
-    SELECT record_id, count(*) AS copies, bool_or(coalesce(idade, '') IN ('', 'NA')) AS no_age FROM report_feed GROUP BY 1
+    SELECT record_id, count(*) AS copies, bool_or(coalesce(idade, '') IN ('', 'NA')) AS no_age
+    FROM report_feed GROUP BY 1
 )
 SELECT date_trunc('week', sent_at)::DATE AS week_start, sum(copies)::BIGINT AS deliveries, count(*) AS records,
        count(*) FILTER (NOT accepted) AS unreadable, count(*) FILTER (bad_state) AS bad_states,

@@ -49,8 +49,9 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
 
 def raw_row(**changes) -> dict:
     """A raw row that breaks no rule, with some changes."""
-    texts = "1;11;2023-03-04;08:30:00;MA;135;12,5;Sono;Batida;Sem Vítimas;Dia;Chuva;Simples;Reta;21;Condutor;Ileso;40;Feminino"
-    return dict(zip(RAW_COLUMNS, f"{texts};1;0;0;0;0;0;1;-2,53;-44,3".split(";"), strict=True)) | changes
+    accident = "1;11;2023-03-04;08:30:00;MA;135;12,5;Sono;Batida;Sem Vítimas;Dia;Chuva;Simples;Reta"
+    person = "21;Condutor;Ileso;40;Feminino;1;0;0;0;0;0;1;-2,53;-44,3"
+    return dict(zip(RAW_COLUMNS, f"{accident};{person}".split(";"), strict=True)) | changes
 
 
 def trusted_row(**changes) -> dict:
@@ -111,9 +112,16 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "raw_persons": raw + raw[:1] * 400 + [{}, {}],
         "trusted_persons": trusted + trusted[:1] * 400,
         "report_feed": _awkward_feed(rng),
-        "state_regions": [{"uf": uf, "regiao": name} for name, states in REGIONS.items() for uf in states if uf != "ap"],
+        "state_regions": [
+            {"uf": uf, "regiao": name} for name, states in REGIONS.items() for uf in states if uf != "ap"
+        ],
         "holiday_periods": [
-            {"holiday_id": n, "holiday_name": "Festa", "first_date": date.fromisoformat(a), "last_date": date.fromisoformat(b)}
+            {
+                "holiday_id": n,
+                "holiday_name": "Festa",
+                "first_date": date.fromisoformat(a),
+                "last_date": date.fromisoformat(b),
+            }
             for n, (a, b) in enumerate(periods)
         ],
         "dashboard_selections": [
@@ -143,10 +151,14 @@ def _awkward_trusted(rng: random.Random) -> dict:
         longitude=longitude,
         condicao_meteorologica=facts.choice(["chuva", "sol", "nao_informado", ""]),
         fase_dia=facts.choice(["dia", "noite", "na"]),
-        causa_acidente=rng.choice(["sono", "Sono", "nao_informado", "", "a=b", "texto\nlongo " * 300 + rng.choice("ab")]),
+        causa_acidente=rng.choice(
+            ["sono", "Sono", "nao_informado", "", "a=b", "texto\nlongo " * 300 + rng.choice("ab")]
+        ),
         id_veiculo=rng.choice(["0", "10", "9", "é", "Z", str(rng.randrange(40))]),
         pesid=rng.choice(["0", "1", "😀", "Ａ", str(rng.randrange(400))]),
-        tipo_envolvido=rng.choice(["condutor", "CONDUTOR", "pedestre", "pedestre", "testemunha", "nao_informado", "", "é o tal"]),
+        tipo_envolvido=rng.choice(
+            ["condutor", "CONDUTOR", "pedestre", "pedestre", "testemunha", "nao_informado", "", "é o tal"]
+        ),
         estado_fisico=rng.choice(["ileso"] * 9 + ["óbito", "ÓBITO", "Morto", "obito", " morto", "mortos"]),
         sexo=rng.choice(["feminino", "masculino", ""]),
         idade=rng.choice([0, 1, 30, 70, 110, 111, 1990]),
@@ -157,7 +169,9 @@ def _awkward_trusted(rng: random.Random) -> dict:
 def _awkward_raw(rng: random.Random) -> dict:
     accident, facts = _accident(rng)
     day = date(2025, 9, 1) + timedelta(days=facts.randrange(150))
-    spellings = [f"{day}"] * 12 + [f"{day:%d/%m/%Y}", f" {day.day}/{day.month}/{day.year} ", f"{day:%Y/%m/%d}", f"{day} 7:5:9"]
+    spellings = [f"{day}"] * 12 + [
+        f"{day:%d/%m/%Y}", f"\xa0{day.day}/{day.month}/{day.year} ", f"{day:%Y/%m/%d}", f"{day} 7:5:9"
+    ]
     counts = ["0"] * 12 + ["1"] * 6 + ["2.5", " 1 ", "1e1", "x", "1,0", "99999999999", *_GAPS]
     accident_text = rng.choice([str(accident)] * 30 + [f" {accident}.0", f"{accident}e0", "x1", "1e30", "1.5", *_GAPS])
     garbled = accident_text in ("x1", *_GAPS)
@@ -165,18 +179,24 @@ def _awkward_raw(rng: random.Random) -> dict:
         id=accident_text,
         data_inversa=facts.choice([*spellings * 2, "31/02/2023", "2023", "0000-01-01", f"{day}\t", "04/03/23", *_GAPS]),
         horario=facts.choice(["08:30:00", "8:30:00", " 23:59:59 ", "00:00:00", "24:00:00", "8:3:0", "10:60:00", None]),
-        uf=rng.choice(["XX", "M A", *_GAPS]) if garbled else facts.choice(["MA", "MA", " ma ", "Rs", "AP"]),
+        uf=rng.choice(["XX", "M A", *_GAPS]) if garbled else facts.choice(["MA", "MA", " ma\xa0", "Rs", "AP"]),
         br=facts.choice(["040", "40", "40.0", "4e1", "6.5", "7.5", "40,0", "0", "1e12", "s/n", None]),
-        km=facts.choice([f"{facts.randrange(90)},5"] * 12 + ["0", "9.9995", "39,9996", "-1", "10000", "9999,9", "1e400", None]),
-        latitude=facts.choice([f"-{facts.randrange(1, 30)},25"] * 9 + ["-34", "6.1", "0", "-0,0", "1.234,5", "NaN", None]),
+        km=facts.choice(
+            [f"{facts.randrange(90)},5"] * 12 + ["0", "9.9995", "39,9996", "-1", "10000", "9999,9", "1e400", None]
+        ),
+        latitude=facts.choice(
+            [f"-{facts.randrange(1, 30)},25"] * 9 + ["-34", "6.1", "0", "-0,0", "1.234,5", "NaN", None]
+        ),
         longitude=facts.choice(["-44,3"] * 8 + ["-74", "-80", " -50.5 ", "NA"]),
         causa_acidente=rng.choice(["Sono", " SONO", 'diz "parou"; e\r\nseguiu\n', "€ 😀", "#", "\\", *_GAPS]),
-        classificacao_acidente=facts.choice(["Sem Vítimas", "SEM VITIMAS", "Com Vítimas Mortas", "Com Vítimas Feridas", None]),
+        classificacao_acidente=facts.choice(
+            ["Sem Vítimas", "SEM VITIMAS", "Com Vítimas Mortas", "Com Vítimas Feridas", None]
+        ),
         tipo_pista=facts.choice(["Simples", " simples ", "Dupla", *_GAPS]),
         tracado_via=facts.choice(["Reta", "Curva;Reta", " reta ; RETA;;", ";", "NA;Ponte", *_GAPS]),
         id_veiculo=rng.choice([f"{accident}{rng.randrange(3)}"] * 20 + ["0", " 0", *_GAPS]),
         pesid=rng.choice([f"{accident}{rng.randrange(50)}"] * 20 + ["0", " 5 ", "5", *_GAPS]),
-        estado_fisico=rng.choice(["Ileso"] * 12 + [" ÓBITO ", "Morto", "obito", "morto\t", *_GAPS]),
+        estado_fisico=rng.choice(["Ileso"] * 12 + [" ÓBITO\xa0", "Morto", "obito", "morto\t", *_GAPS]),
         idade=rng.choice(["-3" if garbled else "3", "40", "40 anos", *_GAPS]),
         mortos=rng.choice(["-1" if garbled else "-0.4", *counts]),
         **{name: rng.choice(counts) for name in (*COUNTERS[1:], "feridos", "pessoas")},

@@ -31,8 +31,9 @@ def close_enough(estimate: int, exact: int) -> bool:
 
 def test_every_stored_finding_equals_its_sql(spark, awkward_dir, tmp_path):
     stored = report.audit(read_table(spark, awkward_dir, "raw_persons"), str(tmp_path), date(2026, 1, 1))
+    statements = {finding: finding for finding in FINDINGS} | {"column_types": "infer_raw_schema"}
     with duckdb_over(awkward_dir) as tables:
-        for finding, statement in {**dict(zip(FINDINGS, FINDINGS, strict=True)), "column_types": "infer_raw_schema"}.items():
+        for finding, statement in statements.items():
             assert_same_rows(stored.read(finding), tables.sql(sql_for(statement)).fetchall(), finding)
 
 
@@ -43,12 +44,15 @@ def test_rules_that_need_an_absent_total_are_skipped(spark):
 
 
 def test_the_other_name_of_the_person_id_is_accepted(spark):
-    raw = frame(spark, "raw_persons", [raw_row(), raw_row(), raw_row(pesid=None)]).withColumnRenamed("pesid", "id_envolvido")
+    raw = frame(spark, "raw_persons", [raw_row(), raw_row(), raw_row(pesid=None)]).withColumnRenamed(
+        "pesid", "id_envolvido"
+    )
     assert_same_rows(structure.key_repetition(raw).where("key_name = 'pesid'"), [("pesid", 2, 1.5, 2)])
 
 
-def test_dates_are_parsed_after_grouping_and_not_per_row(spark, sample_dir):
-    after, _, before = plan_of(queries.monthly_raw_volume(spark, sample_dir)).rpartition("Exchange")
+def test_dates_are_parsed_after_grouping_and_not_per_row(spark, sample_dir, capsys):
+    queries.monthly_raw_volume(spark, sample_dir).explain("formatted")
+    before, _, after = capsys.readouterr().out.partition(") Exchange")
     assert "RLIKE" in after
     assert "RLIKE" not in before
 
@@ -66,8 +70,8 @@ def test_estimated_quantiles_are_values_of_about_the_right_rank(spark, data_dir)
     with duckdb_over(data_dir) as tables:
         exact = tables.sql(sql_for("accident_rollup")).df()[["people", "vehicles"]].to_dict("series")
         for name in ("idade", "km", "latitude", "longitude"):
-            as_number = f"WITH unclean AS (SELECT {name} AS km FROM raw_persons) SELECT km FROM ({sql_for('cleaned_rows')})"
-            exact[name] = tables.sql(as_number).df()["km"].dropna()
+            as_kilometres = f"WITH unclean AS (SELECT {name} AS km FROM raw_persons) FROM ({sql_for('cleaned_rows')})"
+            exact[name] = tables.sql(as_kilometres).select("km").df()["km"].dropna()
     estimates = queries.approx_quantiles(spark, data_dir).collect()
     assert len(estimates) == 5 * sum(len(values) > 0 for values in exact.values())
     for metric, level_pct, value_count, estimate in estimates:

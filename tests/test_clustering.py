@@ -70,7 +70,9 @@ def test_hotspots_equal_clustering_by_all_pairs(spark, request, folder):
 
 
 def test_a_black_spot_too_large_for_all_pairs_is_one_cluster(spark):
-    crowd = spark.range(300_000).selectExpr("id", "-15 + id % 547 * 1e-5 AS latitude", "-47 + id div 547 * 1e-5 AS longitude")
+    crowd = spark.range(300_000).selectExpr(
+        "id", "-15 + id % 547 * 1e-5 AS latitude", "-47 + id div 547 * 1e-5 AS longitude"
+    )
     assert_same_rows(maps.hotspots(crowd).groupBy("kind", "cluster_id").count(), [("core", 0, 300_000)])
 
 

@@ -64,7 +64,7 @@ def archives(spark):
     stored = zip_bytes({"a.csv": sound}, zipfile.ZIP_STORED)
     contents = [
         zip_bytes({"leia.txt": b"id\n9\n", "dados/B.CSV": sound, "a.csv": b"id\n9\n"}),
-        zip_bytes({"a.csv": b'\n"uf";posto;;id_envolvido;uf\n'}),
+        zip_bytes({"a.csv": b'\n"uf";posto;;id_envolvido;uf;posto\n'}),
         zip_bytes({"a.csv": b""}),
         zip_bytes({"a.txt": sound, "b.csv/": b""}),
         stored.replace(b"linhas", b"LINHAS"),
@@ -72,7 +72,9 @@ def archives(spark):
         b"<html>503</html>",
         None,
     ]
-    return frame(spark, "extract_archives", [archive_row(n, content, 2021 + n // 4) for n, content in enumerate(contents)])
+    return frame(
+        spark, "extract_archives", [archive_row(n, content, 2021 + n // 4) for n, content in enumerate(contents)]
+    )
 
 
 def test_inventory_names_the_first_csv_member_and_survives_bad_archives(archives):
@@ -82,7 +84,9 @@ def test_inventory_names_the_first_csv_member_and_survives_bad_archives(archives
 
 
 def test_a_member_that_fails_its_checksum_gives_no_records_at_all(archives):
-    assert_same_rows(archive_records(archives).select("archive_id", "causa_acidente"), [(0, "Sono"), (0, "duas\nlinhas")])
+    assert_same_rows(
+        archive_records(archives).select("archive_id", "causa_acidente"), [(0, "Sono"), (0, "duas\nlinhas")]
+    )
 
 
 def test_yearly_report_always_has_a_total(archives):
@@ -164,16 +168,25 @@ def test_the_folder_modified_last_is_read_under_each_file_s_header(spark, tmp_pa
 
 
 def test_latest_listed_snapshot_breaks_ties_by_name_and_reads_all_its_files(spark, tmp_path):
-    listed = [("snapshot_a", 5), ("snapshot_b", 5), ("snapshot_b", 1), ("snapshot_c", 4), ("Snapshot_d", 9), ("snapshotXe", 9)]
+    listed = [
+        ("snapshot_a", 5), ("snapshot_b", 5), ("snapshot_b", 1), ("snapshot_c", 4), ("Snapshot_d", 9), ("snapshotXe", 9)
+    ]
     rows = [file_row(n, folder, hour, b"id\n%d\n" % n) for n, (folder, hour) in enumerate(listed)]
     records = queries.read_latest_snapshot(spark, write_tables(tmp_path, snapshot_files=rows))
     assert_same_rows(records.select("file_id", "id"), [(1, "1"), (2, "2")])
 
 
 def test_sample_snapshot_equals_a_plain_reading(spark, sample_dir):
-    listed = [row for row in pq.read_table(f"{sample_dir}/snapshot_files.parquet").to_pylist() if row["folder"][0] == "s"]
+    listed = [
+        row for row in pq.read_table(f"{sample_dir}/snapshot_files.parquet").to_pylist() if row["folder"][0] == "s"
+    ]
     newest = max(listed, key=lambda row: row["modified_at"])["folder"]
-    expected = [(row["file_id"], *record) for row in listed if row["folder"] == newest for record in plain_records(row["content"])]
+    expected = [
+        (row["file_id"], *record)
+        for row in listed
+        if row["folder"] == newest
+        for record in plain_records(row["content"])
+    ]
     assert_same_rows(queries.read_latest_snapshot(spark, sample_dir), expected)
 
 

@@ -1,4 +1,4 @@
-"""The models on held-out data, against leaks from it, and on inputs with nothing to learn. Built records are made up."""
+"""The models on held-out data, against leaks from it, and with nothing to learn from. Built records are made up."""
 
 from datetime import date
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from roadmart.plans.models import age, factor_effects, fatality_risk, queries
 from roadmart.plans.persons import person_rows, read_persons
-from roadmart.plans.trends import monthly
+from roadmart.plans.trends.forecast import forecast
+from roadmart.plans.trends.monthly import monthly_accidents
 from roadmart.plans.trends.queries import monthly_accident_forecast
 from roadmart.sources.layers import Layer
 from roadmart.sql_text import sql_for
@@ -49,17 +50,22 @@ def test_fatality_risk_ranks_and_calibrates_held_out_people(spark, large_dir, tm
 
 
 def test_outcomes_of_scored_people_do_not_change_their_risk(spark, awkward_dir, tmp_path):
-    tampered = tamper_with_held_out(read_persons(spark, awkward_dir), fatal="true", mortos="9", classificacao_acidente="'x'")
+    tampered = tamper_with_held_out(
+        read_persons(spark, awkward_dir), fatal="true", mortos="9", classificacao_acidente="'x'"
+    )
     risks = [
         scored.orderBy("id", "pesid").toPandas().risk.to_numpy()
-        for scored in (queries.fatality_risk_model(spark, awkward_dir), fatality_risk.train_and_score(tampered, str(tmp_path)))
+        for scored in (
+            queries.fatality_risk_model(spark, awkward_dir), fatality_risk.train_and_score(tampered, str(tmp_path))
+        )
     ]
     assert len(risks[0]) and risks[0] == pytest.approx(risks[1], rel=1e-7)
 
 
 def test_risk_is_a_probability_even_with_nothing_to_learn_from(spark, tmp_path):
     stranger = trusted_row(data_inversa=date(2025, 1, 1), idade=0, latitude=None, tipo_envolvido="")
-    [person] = fatality_risk.train_and_score(person_rows(frame(spark, "trusted_persons", [stranger])), str(tmp_path)).collect()
+    persons = person_rows(frame(spark, "trusted_persons", [stranger]))
+    [person] = fatality_risk.train_and_score(persons, str(tmp_path)).collect()
     assert 0 < person.risk < 1
 
 
@@ -68,13 +74,19 @@ def test_odds_ratios_equal_those_of_newton_s_method(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     with duckdb_over(data_dir) as tables:
         rows = tables.sql(sql_for("person_rows")).filter("tipo_envolvido NOT IN ('nao_informado', 'testemunha')").df()
-    design = pd.get_dummies(rows[list(factor_effects.FACTORS)].assign(intercept="intercept"), prefix_sep="=", dtype=float)
+    design = pd.get_dummies(
+        rows[list(factor_effects.FACTORS)].assign(intercept="intercept"), prefix_sep="=", dtype=float
+    )
     x, y = design.to_numpy(), rows.fatal.to_numpy()
     ridge, weights = np.where(design.columns == "intercept=intercept", 0, 0.0001), np.zeros(x.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-x @ weights))
-        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x / len(y) + np.diag(ridge), x.T @ (p - y) / len(y) + ridge * weights)
-    fitted = {f"{row.factor}={row.factor_value}": row for row in queries.fatality_factor_effects(spark, data_dir).collect()}
+        weights -= np.linalg.solve(
+            x.T * (p * (1 - p)) @ x / len(y) + np.diag(ridge), x.T @ (p - y) / len(y) + ridge * weights
+        )
+    fitted = {
+        f"{row.factor}={row.factor_value}": row for row in queries.fatality_factor_effects(spark, data_dir).collect()
+    }
     assert {term: row.row_count for term, row in fitted.items()} == design.sum().to_dict()
     assert [fitted[term].odds_ratio for term in design.columns] == pytest.approx(np.exp(weights), rel=0.005)
 
@@ -101,7 +113,8 @@ def test_everyone_gets_an_age_and_held_out_ages_change_no_estimate(spark, awkwar
 
 
 def test_an_age_is_estimated_even_if_none_is_known(spark):
-    assert 1 <= age.impute_ages(person_rows(frame(spark, "trusted_persons", [trusted_row(idade=0)]))).first().filled_age <= 110
+    persons = person_rows(frame(spark, "trusted_persons", [trusted_row(idade=0)]))
+    assert 1 <= age.impute_ages(persons).first().filled_age <= 110
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
@@ -117,13 +130,18 @@ def test_the_forecast_covers_states_with_history_and_ignores_the_year_it_predict
         QUALIFY ano = 2025 AND sum(accidents) FILTER (ano < 2025) OVER (PARTITION BY uf) > 0
     """
     assert_same_rows(months.withColumn("forecast", F.col("forecast").between(0, 1e6)), exact(awkward_dir, expected))
-    blind = monthly.forecast(monthly.monthly_accidents(read_persons(spark, awkward_dir).where("ano < 2025")))
+    blind = forecast(monthly_accidents(read_persons(spark, awkward_dir).where("ano < 2025")))
     assert_same_rows(blind.drop("actual"), months.drop("actual"))
 
 
-def test_a_state_s_own_trend_is_followed_when_it_is_clear(spark):
+@pytest.mark.parametrize(
+    ("accidents", "error"),
+    [("500 + if(uf = 'ma', 100, -100) * (ano - 2021)", 0.002), ("if(id = 25, 1000000, 500)", 1.1)],
+    ids=["opposite trends are followed", "a one-off spike is cut"],
+)
+def test_the_forecast_of_a_made_up_series(spark, accidents, error):
     series = spark.range(120).selectExpr(
-        "if(id < 60, 'up', 'down') AS uf", "2021 + int(id % 60 div 12) AS ano", "int(id % 12) + 1 AS mes"
+        "id", "if(id < 60, 'ma', 'pi') AS uf", "2021 + int(id % 60 div 12) AS ano", "int(id % 12) + 1 AS mes"
     )
-    months = monthly.forecast(series.withColumn("accidents", F.expr("500 + if(uf = 'up', 100, -100) * (ano - 2021)")))
-    assert months.where("abs(forecast - actual) < 1").count() == 24
+    months = forecast(series.withColumn("accidents", F.expr(accidents)))
+    assert months.where(f"abs(forecast / actual - 1) < {error}").count() == 24

@@ -1,6 +1,7 @@
 """The shared operators against plain versions of themselves, on inputs in which one key dominates."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -27,9 +28,9 @@ def skewed(spark):
     )
 
 
-def largest_share(rows, piece) -> float:
-    sizes = [size for _, size in rows.select(piece.alias("piece"), "*").groupBy("piece").agg(F.count(rows.columns[-1])).collect()]
-    return max(sizes) / sum(sizes)
+def largest_task_share(rows) -> float:
+    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -45,13 +46,14 @@ def test_only_heavy_keys_are_hot(spark, skewed):
 
 def test_copies_of_a_hot_key_are_joined_in_many_tasks(spark, skewed):
     with settings(spark, SHUFFLE_EVERY_JOIN):
-        assert largest_share(with_distinct_count(skewed, "key", "value", "values"), F.spark_partition_id()) < 0.3
+        assert largest_task_share(skewed.join(skewed.groupBy("key").count(), "key")) > 0.5
+        assert largest_task_share(with_distinct_count(skewed, "key", "value", "values")) < 0.3
 
 
 def test_copies_of_a_hot_key_are_numbered_in_many_tasks(spark, skewed):
     with settings(spark, SHUFFLE_EVERY_JOIN):
         numbered = number_rows(skewed, [F.desc("key"), "value"])
-        assert largest_share(numbered, F.spark_partition_id()) < 0.3
+        assert largest_task_share(numbered) < 0.3
     assert_same_rows(numbered, skewed.selectExpr("*", "row_number() OVER (ORDER BY key DESC, value)", "8000"))
 
 
@@ -62,7 +64,9 @@ def test_groups_are_numbered_and_summed_on_their_own(spark):
         numbered = number_rows(rows, ["id"], ["team"]).select("id", "row_no", "group_total")
         summed = running_total(rows, ["id"], "weight", ["team"]).select("id", "running_total")
     assert_same_rows(numbered, [(n, place, len(team)) for team in teams for place, n in enumerate(team, start=1)])
-    assert_same_rows(summed, [pair for team in teams for pair in zip(team, accumulate(n % 5 for n in team), strict=True)])
+    assert_same_rows(
+        summed, [pair for team in teams for pair in zip(team, accumulate(n % 5 for n in team), strict=True)]
+    )
 
 
 def test_quartiles_are_interpolated_and_a_value_on_the_fence_is_no_outlier(spark):
@@ -72,7 +76,9 @@ def test_quartiles_are_interpolated_and_a_value_on_the_fence_is_no_outlier(spark
     )
     spread = Distribution.of(rows, rows.columns)
     assert_same_rows(
-        spread.outlier_counts(3), [("a", 4, 1.75, 5.5, 16.75, 0), ("b", 5, 1.0, 2.0, 5.0, 0), ("single", 1, 5.0, 5.0, 5.0, 0)]
+        spread.outlier_counts(3), [
+            ("a", 4, 1.75, 5.5, 16.75, 0), ("b", 5, 1.0, 2.0, 5.0, 0), ("single", 1, 5.0, 5.0, 5.0, 0)
+        ]
     )
     assert_same_rows(spread.box_plots(1.5).where("metric = 'b'"), [("b", 0.0, 1.0, 1.0, 2.0, 2.0, 1)])
 

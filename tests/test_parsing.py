@@ -16,7 +16,7 @@ CASES = {
     parsing.parse_id: {
         "42": 42,
         "1e+05": 100_000,
-        " -12.5 ": -13,
+        "\xa0-12.5 ": -13,
         "9007199254740993.0": 2**53 + 1,
         "9223372036854775807.4": 2**63 - 1,
         "9223372036854775807.5": None,
@@ -40,19 +40,23 @@ CASES = {
         **dict.fromkeys(["2.5", "1e-400", "1." + "0" * 50 + "1", "105e-2", "1e19", "1,0", None], False),
     },
     parsing.parse_date: {
-        **dict.fromkeys(["2023-03-04", "2023-3-4", "2023/3/04", "04/03/2023", " 4/3/2023 "], date(2023, 3, 4)),
+        **dict.fromkeys(["2023-03-04", "2023-3-4", "2023/3/04", "04/03/2023", " 4/3/2023\xa0"], date(2023, 3, 4)),
         "2023-10-01 0:30:0": date(2023, 10, 1),
         "0001-01-01": date.min,
         "31/12/9999": date.max,
         "1582-10-10": date(1582, 10, 10),
         "29/02/2024": date(2024, 2, 29),
         **dict.fromkeys(["29/02/1900", "31/02/2023", "2023", "2023-03", "04/03/23", "0000-01-01", "12023-01-01", None]),
-        **dict.fromkeys(["2023-03-04T10:00:00", "2023-03-04 24:00:00", "2023-03-04\n", "2023/03/04 1:1:1", "2023-13-1"]),
+        **dict.fromkeys(
+            ["2023-03-04T10:00:00", "2023-03-04 24:00:00", "2023-03-04\n", "2023/03/04 1:1:1", "2023-13-1"]
+        ),
     },
     parsing.parse_hour: {"08:30:00": 8, " 0:00:59": 0, "23:59:59": 23, "24:00:00": None, "8:3:0": None, "8h30": None},
     parsing.clean_identifier: {" 7 ": "7", " NA ": "0", "  ": "0", None: "0", "na": "na", "\t7": "\t7"},
-    parsing.clean_code: {"AP ": "ap", "NA": "na", "": "", None: None},
-    parsing.clean_numeric_code: {"040": "40", "116.0": "116", "7.6": "8", "6.5": "6", "-0.4": "0", "3e9": "0", "4,0": "0"},
+    parsing.clean_code: {"AP\xa0": "ap", "NA": "na", "": "", None: None},
+    parsing.clean_numeric_code: {
+        "040": "40", "116.0": "116", "7.6": "8", "6.5": "6", "-0.4": "0", "3e9": "0", "4,0": "0"
+    },
     parsing.clean_category: {" ÓBITO ": "óbito", "NA": "nao_informado", None: "nao_informado", " NA ": "na", "  ": ""},
     parsing.is_missing: {None: True, "": True, "NA": True, " NA": False, "na": False, " ": False},
 }
@@ -60,7 +64,9 @@ CASES = {
 
 def apply(spark, texts, *parsers) -> dict:
     rows = spark.createDataFrame(pa.table({"odd `name`": pa.array(texts, pa.string())}))
-    return {text: tuple(read) for text, *read in rows.select("*", *(parse("odd `name`") for parse in parsers)).collect()}
+    return {
+        text: tuple(read) for text, *read in rows.select("*", *(parse("odd `name`") for parse in parsers)).collect()
+    }
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

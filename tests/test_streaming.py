@@ -60,8 +60,9 @@ def test_feed_jobs_survive_splits_and_stops(spark, monkeypatch, awkward_dir, tmp
 
 def test_archives_are_loaded_exactly_once(spark, monkeypatch, sample_dir, tmp_path):
     records, day = stack_yearly_extracts(spark, sample_dir), parse_date("data_inversa")
-    contents = records.groupBy("archive_id").agg(F.count("*"), F.min(day), F.max(day)).toDF("archive_id", "n", "first", "last")
-    ledger = archive_inventory(spark, sample_dir).select("archive_id", "status").join(contents, "archive_id", "left").fillna(0)
+    contents = records.groupBy("archive_id").agg(F.count("*"), F.min(day).alias("first"), F.max(day).alias("last"))
+    statuses = archive_inventory(spark, sample_dir).select("archive_id", "status")
+    ledger = statuses.join(contents, "archive_id", "left").fillna(0)
     assert_same_rows(queries.stream_archive_ingest(spark, sample_dir), ledger)
     layer = run_with_stops(spark, monkeypatch, loads.ingest_archives, sample_dir, "extract_archives", tmp_path)
     assert_same_rows(layer.read(loads.RAW_TABLE), records)

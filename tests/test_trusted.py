@@ -1,6 +1,7 @@
 """Loading and revising the trusted layer. All records are made up."""
 
 import json
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -33,6 +34,12 @@ def test_cleaning_absorbs_layout_drift(spark):
     assert clean(renamed.drop("idade", "ilesos")).first().asDict() == trusted_row(idade=0, ilesos=0)
 
 
+def test_cleaning_is_one_stage_of_code_small_enough_for_the_jvm_to_compile(spark, sample_dir, capsys):
+    queries.clean_records(spark, sample_dir).explain("codegen")
+    [method_bytes] = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert int(method_bytes) <= 8000
+
+
 def test_the_contract_widens_numbers_and_refuses_other_layouts(spark):
     trusted = frame(spark, "trusted_persons", [])
     assert TRUSTED_CONTRACT.conform(trusted.withColumn("idade", F.lit(1))).dtypes == trusted.dtypes
@@ -93,11 +100,15 @@ def test_only_sound_batches_are_stored_and_a_second_run_doubles_nothing(spark, f
         feed.publish_batches(frame(spark, "report_feed", deliveries), folders)
     stored = Layer(spark, folders.trusted).read(feed.FEED_TRUSTED_TABLE).select("record_id", *TRUSTED_COLUMNS)
     assert_same_rows(stored, [(record_id, *trusted_row().values()) for record_id in (1, 6)])
-    assert_same_rows(Layer(spark, folders.quarantine).read(feed.FEED_QUARANTINE_TABLE).select("record_id"), [(2,), (5,)])
+    assert_same_rows(
+        Layer(spark, folders.quarantine).read(feed.FEED_QUARANTINE_TABLE).select("record_id"), [(2,), (5,)]
+    )
 
 
 def test_an_older_report_that_arrives_later_does_not_win(spark, folders):
-    store_trusted(frame(spark, "trusted_persons", [trusted_row(), trusted_row(pesid="12"), trusted_row(id=2)]), folders.trusted)
+    store_trusted(
+        frame(spark, "trusted_persons", [trusted_row(), trusted_row(pesid="12"), trusted_row(id=2)]), folders.trusted
+    )
     newer = [feed_row(1, 9, pesid="new", data_inversa="2024-01-01")]
     older = [feed_row(2, 3, pesid="old"), feed_row(3, 3, id=3)]
     for deliveries in (newer, older, newer):
