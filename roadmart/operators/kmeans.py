@@ -15,7 +15,8 @@ from roadmart.operators import grid
 from roadmart.operators.ordering import number_rows
 from roadmart.sources.scratch import broadcast_if_small
 
-_PATCHES_PER_DEGREE = 16
+# Fine enough that centres fitted on patches rarely have to move again.
+_PATCHES_PER_DEGREE = 64
 _RANDOM_STARTS = 4
 _MAX_ITERATIONS = 200
 
@@ -65,7 +66,7 @@ def _fit_patches(patches: pd.DataFrame, k: int) -> np.ndarray:
 
 
 def _squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((places[:, None] - centres) ** 2).sum(axis=2)
+    return (places[:, :1] - centres[:, 0]) ** 2 + (places[:, 1:] - centres[:, 1]) ** 2
 
 
 def _draw_clusters(places: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
