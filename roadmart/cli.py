@@ -1,151 +1,36 @@
 """Run the accident-data jobs. Paths may lie on any file system that Spark can reach."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-
+from roadmart import commands
 from roadmart.catalog import QUERIES
-from roadmart.domain import LAST_YEAR, REGIONS
-from roadmart.plans.audit.report import HEADLINE_TABLE, audit_snapshot
-from roadmart.plans.dashboard.panels import panel_totals, refresh_dashboard
-from roadmart.plans.dashboard.scope import Scope, region_states
-from roadmart.plans.folders import Folders
-from roadmart.plans.ingest.extracts import ingest_archives, records_per_year
-from roadmart.plans.mart.end_to_end import run_all_stages
-from roadmart.plans.mart.refresh import refresh_mart
-from roadmart.plans.mart.star import Mart, build_mart
-from roadmart.plans.models import fatality_risk
-from roadmart.plans.persons import person_rows
-from roadmart.plans.reports import sections
-from roadmart.plans.trusted.feed import publish_batches, revise_trusted
-from roadmart.plans.trusted.load import ContractViolation, load_latest_snapshot
-from roadmart.plans.trusted.storage import read_trusted
+from roadmart.domain import LAST_YEAR
+from roadmart.operators.checks import LayoutError
+from roadmart.plans.dashboard.scope import Scope
+from roadmart.plans.trusted.load import ContractViolation
 from roadmart.session import session_builder
-from roadmart.sources.archives import read_archive_folder
-from roadmart.sources.layers import Layer, publish_tables
-from roadmart.sources.snapshots import latest_snapshot
-from roadmart.sources.tables import read_table, stream_table
-from roadmart.streaming import loads, monitors
 
 log = logging.getLogger("roadmart")
 
-type Arguments = argparse.Namespace
-
-# Each streaming job with the input table that it follows.
-STREAMS = {
-    "archive-ingest": (loads.ingest_archives, "extract_archives"),
-    "trusted-load": (loads.load_feed, "report_feed"),
-    "monthly-kpis": (monitors.monthly_kpis, "report_feed"),
-    "quality-monitor": (monitors.weekly_quality, "report_feed"),
-    "accident-status": (monitors.accident_status, "report_feed"),
-}
-
 _ROWS_SHOWN = 50
 
-
-def ingest(spark: SparkSession, args: Arguments) -> DataFrame | None:
-    """Stack the downloaded archives into a dated raw snapshot, unless one exists."""
-    archives = read_archive_folder(spark, args.archives)
-    return records_per_year(archives) if ingest_archives(archives, _folders(args).raw, args.date) else None
-
-
-def transform(spark: SparkSession, args: Arguments) -> None:
-    """Turn the newest raw snapshot into the trusted and quarantine tables."""
-    load_latest_snapshot(spark, _folders(args))
-
-
-def mart(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Rebuild the star schema from the trusted layer."""
-    folders = _folders(args)
-    return build_mart(spark, folders.trusted, folders.mart, args.cyclic_dates).table_sizes()
-
-
-def run(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run ingest, transform and mart in order; safe to start again after a stop."""
-    return run_all_stages(read_archive_folder(spark, args.archives), _folders(args), args.date).table_sizes()
-
-
-def audit(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Audit a raw snapshot and store the findings in <reports>/audit."""
-    folders = _folders(args)
-    snapshot = args.snapshot or latest_snapshot(spark, folders.raw)
-    return audit_snapshot(spark, snapshot, f"{folders.reports}/audit", args.date).read(HEADLINE_TABLE)
-
-
-def dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Store the nine panels for a choice of years, regions and states in <reports>/dashboard."""
-    folders, scope = _folders(args), Scope(args.years, args.regions, args.states)
-    regions = region_states(spark.read.parquet(args.region_table)) if args.region_table else REGIONS
-    return panel_totals(refresh_dashboard(spark, folders.mart, f"{folders.reports}/dashboard", scope, regions))
-
-
-def reports(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Store the modelling report and the executive report in <reports>/mart."""
-    folders = _folders(args)
-    persons = Mart.load(spark, folders.mart).person_rows()
-    answers = {
-        "modelling_report": sections.modelling_report(persons),
-        "executive_report": sections.executive_report(persons, *args.state),
-    }
-    return publish_tables(spark, f"{folders.reports}/mart", answers).read("executive_report")
-
-
-def gate(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Store the sound batches of the report feed, and show those held back."""
-    return publish_batches(read_table(spark, args.data_dir, "report_feed"), _folders(args)).where("NOT published")
-
-
-def revise(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Merge the report feed into the trusted table, then bring the mart up to date."""
-    folders = _folders(args)
-    revised = revise_trusted(read_table(spark, args.data_dir, "report_feed"), folders)
-    return refresh_mart(revised, folders.mart).table_sizes()
-
-
-def train(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Fit and store the fatality risk model on the trusted layer, and show its held-out quality."""
-    persons = person_rows(read_trusted(spark, _folders(args).trusted))
-    fatality_risk.train_and_score(persons, args.model, args.held_out_from)
-    return Layer(spark, args.model).read(fatality_risk.QUALITY_TABLE)
-
-
-def score(spark: SparkSession, args: Arguments) -> None:
-    """Store the fatality risk of everyone in the trusted layer, by a stored model, in <reports>/risk."""
-    folders = _folders(args)
-    risks = fatality_risk.score(person_rows(read_trusted(spark, folders.trusted)), args.model)
-    publish_tables(spark, f"{folders.reports}/risk", {"fatality_risk": risks})
-
-
-def stream(spark: SparkSession, args: Arguments) -> None:
-    """Run a streaming job; it resumes where an earlier run into the same folder stopped."""
-    job, table = STREAMS[args.job]
-    job(stream_table(spark, args.data_dir, table), args.output, args.every)
-
-
-def query(spark: SparkSession, args: Arguments) -> DataFrame | None:
-    """Run a ready-made query over a folder of input tables."""
-    result = QUERIES[args.name](spark, args.data_dir)
-    return result.write.parquet(args.output) if args.output else result
-
-
-def unused(spark: SparkSession, args: Arguments) -> None:
-    """List the folders of a layer that its current tables no longer use."""
-    print(*Layer(spark, args.layer).unused_loads(), sep="\n")
+# Adds a command from its function and the layers that it uses, and returns the parser for its further arguments.
+type AddCommand = Callable[..., ArgumentParser]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if an input is absent or the data contract fails."""
+    """Run one command. The exit code is 1 if an input is absent or breaks the data contract."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    spark = session_builder(f"roadmart {args.command}").getOrCreate()
     try:
-        summary = args.action(session_builder(f"roadmart {args.command}").getOrCreate(), args)
-    except (FileNotFoundError, ContractViolation) as error:
+        summary = args.action(spark, args)
+    except (FileNotFoundError, ContractViolation, LayoutError) as error:
         log.error("%s", error)
         return 1
     if summary is not None:
@@ -153,64 +38,89 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _folders(args: Arguments) -> Folders:
-    chosen = {field.name: path for field in fields(Folders) if (path := getattr(args, field.name, None))}
-    return replace(Folders.under(args.root), **chosen)
-
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="roadmart", description=__doc__)
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="roadmart", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(action: Callable, *layers: str, **options) -> argparse.ArgumentParser:
-        added = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__, **options)
-        added.set_defaults(action=action)
+    def add(action: Callable, *layers: str, **options) -> ArgumentParser:
+        command = subparsers.add_parser(action.__name__, help=action.__doc__, description=action.__doc__, **options)
+        command.set_defaults(action=action)
         if layers:
-            added.add_argument("--root", default="data", help="folder that holds the layers (default: data)")
+            command.add_argument("--root", default="data", help="folder that holds the layers (default: data)")
         for layer in layers:
-            added.add_argument(f"--{layer}", help=f"default: <root>/{layer}")
-        return added
+            command.add_argument(f"--{layer}", help=f"default: <root>/{layer}")
+        return command
+
+    _add_stages(add)
+    _add_reports(add)
+    _add_feed_jobs(add)
+    _add_models(add)
+    _add_tools(add)
+    return parser
 
-    for loader in (command(ingest, "raw"), command(run, "raw", "trusted", "quarantine", "mart", "reports")):
-        loader.add_argument("archives", help="folder of ZIP files with the year in their names")
-        loader.add_argument("--date", type=date.fromisoformat, default=date.today(), help="date of the snapshot")
-    command(transform, "raw", "trusted", "quarantine", "reports")
 
-    option = command(mart, "trusted", "mart").add_argument
-    option("--cyclic-dates", action="store_true", help="deal rows out over the calendar instead of using their dates")
+def _add_stages(add: AddCommand) -> None:
+    run = add(commands.run, "raw", "trusted", "quarantine", "mart", "reports")
+    ingest = add(commands.ingest, "raw")
+    for command in (run, ingest):
+        command.add_argument("archives", help="folder of ZIP files with the year in their names")
+        command.add_argument("--date", type=date.fromisoformat, default=date.today(), help="date of the snapshot")
 
-    option = command(audit, "raw", "reports").add_argument
-    option("--snapshot", help="CSV file or folder (default: the newest snapshot)")
-    option("--date", type=date.fromisoformat, default=date.today(), help="later dates count as future")
+    add(commands.transform, "raw", "trusted", "quarantine", "reports")
 
-    option = command(dashboard, "mart", "reports").add_argument
-    option("--years", type=int, nargs="+", default=Scope.years)
-    option("--regions", nargs="*")
-    option("--states", nargs="*", default=(), help="lower-case codes; they win over --regions")
-    option("--region-table", help="Parquet table of uf and regiao (default: the official regions)")
+    mart = add(commands.mart, "trusted", "mart")
+    mart.add_argument("--cyclic-dates", action="store_true", help="deal rows out over the calendar, ignoring dates")
 
-    option = command(reports, "mart", "reports").add_argument
-    option("--state", nargs=2, default=(), metavar=("CODE", "LABEL"), help="state to compare with the country")
 
-    for merger in (command(gate, "trusted", "quarantine"), command(revise, "trusted", "quarantine", "mart")):
-        merger.add_argument("data_dir", help="folder that holds report_feed.parquet")
+def _add_reports(add: AddCommand) -> None:
+    audit = add(commands.audit, "raw", "reports")
+    audit.add_argument("--snapshot", help="CSV file or folder (default: the newest snapshot)")
+    audit.add_argument("--date", type=date.fromisoformat, default=date.today(), help="later dates count as future")
 
-    option = command(train, "trusted").add_argument
-    option("model", help="folder for the model")
-    option("--held-out-from", type=int, default=LAST_YEAR, help="first year that is not learnt from")
-    command(score, "trusted", "reports").add_argument("model", help="folder of the model")
+    add(commands.integrity, "mart")
 
-    option = command(stream).add_argument
-    option("job", choices=STREAMS)
-    option("data_dir", help="folder of input tables")
-    option("output", help="folder for the job's tables and checkpoint")
-    option("--every", help="keep running at this interval, such as '1 minute' (default: stop when caught up)")
+    dashboard = add(commands.dashboard, "mart", "reports")
+    dashboard.add_argument("--years", type=int, nargs="+", default=Scope.years)
+    dashboard.add_argument("--regions", nargs="*")
+    dashboard.add_argument("--states", nargs="*", default=(), help="lower-case codes; they win over --regions")
+    dashboard.add_argument("--region-table", help="Parquet table of uf and regiao (default: the official regions)")
 
-    listing = "\n".join(f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in QUERIES.items())
-    option = command(query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawTextHelpFormatter).add_argument
-    option("name", choices=QUERIES, metavar="name")
-    option("data_dir", help="folder of input tables")
-    option("--output", help="new folder for the result as Parquet (default: show the first rows)")
+    reports = add(commands.reports, "mart", "reports")
+    reports.add_argument("--state", nargs=2, default=(), metavar=("CODE", "LABEL"), help="state to compare")
 
-    command(unused).add_argument("layer", help="folder of the layer")
-    return parser
+
+def _add_feed_jobs(add: AddCommand) -> None:
+    gate = add(commands.gate, "trusted", "quarantine")
+    revise = add(commands.revise, "trusted", "quarantine", "mart")
+    for command in (gate, revise):
+        command.add_argument("data_dir", help="folder that holds report_feed.parquet")
+
+    stream = add(commands.stream)
+    stream.add_argument("job", choices=commands.STREAMS)
+    stream.add_argument("data_dir", help="folder of input tables")
+    stream.add_argument("output", help="folder for the job's tables and checkpoint")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute' (default: until caught up)")
+
+
+def _add_models(add: AddCommand) -> None:
+    train = add(commands.train, "trusted")
+    train.add_argument("model", help="folder for the model")
+    train.add_argument("--held-out-from", type=int, default=LAST_YEAR, help="first year that is not learnt from")
+
+    score = add(commands.score, "trusted", "reports")
+    score.add_argument("model", help="folder of the model")
+
+
+def _add_tools(add: AddCommand) -> None:
+    listing = "\n".join(f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in QUERIES.items())
+    query = add(commands.query, epilog=f"queries:\n{listing}", formatter_class=RawTextHelpFormatter)
+    query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument("data_dir", help="folder of input tables")
+    query.add_argument("--output", help="new folder for the result as Parquet (default: show the first rows)")
+
+    export, compact, unused = add(commands.export), add(commands.compact), add(commands.unused)
+    for command in (export, compact, unused):
+        command.add_argument("layer", help="folder of the layer")
+    for command in (export, compact):
+        command.add_argument("table", help="name of the table")
+    export.add_argument("output", help="new folder for the copy")

@@ -1,4 +1,4 @@
 """Column expressions. All are made of Spark built-ins, so they run in generated JVM code.
 
-They take column names and do not depend on the session's time zone or ANSI mode.
+They take columns or column names, and depend neither on the session's time zone nor on its ANSI mode.
 """

@@ -3,28 +3,46 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadmart.functions.columns import ColumnOrName
 
-def weekday(day: Column | str) -> Column:
+
+def weekday(day: ColumnOrName) -> Column:
     """0 for Sunday to 6 for Saturday."""
     return F.dayofweek(day) - 1
 
 
-def week_start(day: Column | str) -> Column:
+def week_start(day: ColumnOrName) -> Column:
     """The Monday of the day's week."""
     return F.date_sub(day, F.weekday(day))
 
 
-def year_month(day: Column | str) -> Column:
+def year_start(year: ColumnOrName) -> Column:
+    """1 January of the year."""
+    return F.make_date(year, F.lit(1), F.lit(1))
+
+
+def year_end(year: ColumnOrName) -> Column:
+    """31 December of the year."""
+    return F.make_date(year, F.lit(12), F.lit(31))
+
+
+def year_text(year: ColumnOrName) -> Column:
+    """The year as four digits."""
+    return F.format_string("%04d", year)
+
+
+def year_month(day: ColumnOrName) -> Column:
     """The day's month as 'yyyy-MM'."""
     return F.format_string("%04d-%02d", F.year(day), F.month(day))
 
 
-def month_year(day: Column | str) -> Column:
-    """The day's month as 'MM/yyyy'."""
-    return F.format_string("%02d/%04d", F.month(day), F.year(day))
+def month_year(month: ColumnOrName, year: ColumnOrName) -> Column:
+    """A month of a year as 'MM/yyyy'."""
+    return F.format_string("%02d/%04d", month, year)
 
 
-def each_day(first: Column | str, last: Column | str) -> Column:
+def each_day(first: ColumnOrName, last: ColumnOrName) -> Column:
     """A generator of one row per day from `first` to `last`, both included; none if they are null or reversed."""
     start, end = F.unix_date(first), F.unix_date(last)
-    return F.explode(F.transform(F.when(start <= end, F.sequence(start, end)), F.date_from_unix_date))
+    day_numbers = F.when(start <= end, F.sequence(start, end))
+    return F.explode(F.transform(day_numbers, F.date_from_unix_date))

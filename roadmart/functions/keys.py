@@ -10,13 +10,15 @@ _NULL_COORDINATE = "0"
 
 def location_key() -> Column:
     """MD5 of `uf`, `latitude` and `longitude`. A zero coordinate is spelt '0.0', so it differs from a null one."""
-    # Adding 0.0 turns -0.0 into 0.0, which grouping treats as the same value.
-    coordinates = [
-        F.coalesce((F.col(name) + 0.0).cast("string"), F.lit(_NULL_COORDINATE)) for name in ("latitude", "longitude")
-    ]
-    return F.md5(F.concat_ws("_", F.coalesce("uf", F.lit(_NULL_TEXT)), *coordinates))
+    state = F.coalesce("uf", F.lit(_NULL_TEXT))
+    return F.md5(F.concat_ws("_", state, _coordinate_text("latitude"), _coordinate_text("longitude")))
 
 
 def role_key() -> Column:
     """MD5 of `tipo_envolvido`."""
     return F.md5(F.coalesce("tipo_envolvido", F.lit(_NULL_TEXT)))
+
+
+def _coordinate_text(name: str) -> Column:
+    # Adding 0.0 turns -0.0 into 0.0, which grouping treats as the same value.
+    return F.coalesce((F.col(name) + 0.0).cast("string"), F.lit(_NULL_COORDINATE))

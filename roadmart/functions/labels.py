@@ -5,22 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadmart.functions.columns import ColumnOrName, as_column
 
-def capitalized(column: str) -> Column:
+
+def capitalized(text: ColumnOrName) -> Column:
     """The first character in upper case and all others in lower case, also in later words."""
-    return F.concat(F.upper(F.substring(column, 1, 1)), F.lower(F.substr(column, F.lit(2))))
+    return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
 
 
-def highway_label(column: str = "br") -> Column:
+def highway_label(number: ColumnOrName = "br") -> Column:
     """'BR-' and the highway number padded or cut to three characters: '40' reads 'BR-040'."""
-    return F.concat(F.lit("BR-"), F.lpad(column, 3, "0"))
+    return F.concat(F.lit("BR-"), F.lpad(number, 3, "0"))
 
 
-def thousands(column: str) -> Column:
+def thousands(count: ColumnOrName) -> Column:
     """A count in Brazilian notation: 1234567 reads '1.234.567'."""
-    return F.translate(F.format_number(column, 0), ",", ".")
+    return F.translate(F.format_number(count, 0), ",", ".")
 
 
-def code_label(code: Column, labels: Sequence[str], first_code: int = 0) -> Column:
+def code_label(code: ColumnOrName, labels: Sequence[str], first_code: int = 0) -> Column:
     """The label of a consecutive integer code; null for a code without one."""
-    return F.get(F.array(*map(F.lit, labels)), code - first_code)
+    return F.get(F.lit(list(labels)), as_column(code) - first_code)

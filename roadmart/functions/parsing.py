@@ -4,145 +4,134 @@ Every cast sits behind a pattern, because Spark's casts accept more than the ext
 and a cast that fails costs an exception per row.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadmart.domain import MISSING_TOKENS, UNKNOWN_CATEGORY, UNKNOWN_ID
-from roadmart.functions.quoting import literal, literals, quoted
+from roadmart.functions.columns import ColumnOrName, as_column
 
 # Trimming strips spaces and no-break spaces; tabs are data.
-_NO_BREAK_SPACE = "\u00a0"
-PADDING = f" {_NO_BREAK_SPACE}"
-
-_MISSING = literals(MISSING_TOKENS)
-
+_NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
+_PADDING = f" {_NO_BREAK_SPACE}"
 
-def _whole_text(pattern: str, padded: bool = True) -> str:
-    padding = f"[{PADDING}]*+" if padded else ""
-    return literal(rf"^{padding}(?:{pattern}){padding}\z")
-
-
-_HOUR = "(?:2[0-3]|[01]?[0-9])"
+_START = f"^[{_PADDING}]*+"
+_END = rf"[{_PADDING}]*+\z"
 _YEAR = "(?!0000)[0-9]{4}"
-_DAY = _MONTH = "[0-9]{1,2}"
-_ISO = f"{_YEAR}-{_MONTH}-{_DAY}(?: {_HOUR}:[0-5]?[0-9]:[0-5]?[0-9])?"
+_MONTH = "[0-9]{1,2}"
+_DAY = "[0-9]{1,2}"
+_HOUR = "(?:2[0-3]|[01]?[0-9])"
+_ISO_DATE = f"{_YEAR}-{_MONTH}-{_DAY}(?: {_HOUR}:[0-5]?[0-9]:[0-5]?[0-9])?"
 
-_NUMBER = _whole_text(r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?")
-_YEAR_FIRST = _whole_text(f"{_ISO}|{_YEAR}/{_MONTH}/{_DAY}")
-_DAY_FIRST = _whole_text(f"({_DAY})/({_MONTH})/({_YEAR})")
-_CLOCK_TIME = _whole_text(f"{_HOUR}:[0-5][0-9]:[0-5][0-9]")
+_NUMBER = rf"{_START}[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{_END}"
+_YEAR_FIRST = f"{_START}(?:{_ISO_DATE}|{_YEAR}/{_MONTH}/{_DAY}){_END}"
+_DAY_FIRST = f"{_START}({_DAY})/({_MONTH})/({_YEAR}){_END}"
+_CLOCK_TIME = f"{_START}({_HOUR}):[0-5][0-9]:[0-5][0-9]{_END}"
 
 # The usual spellings. They need no trimming and cannot overflow, so they skip the general path.
-_PLAIN_DECIMAL = _whole_text(r"-?[0-9]{1,18}+(?:\.[0-9]++)?", padded=False)
-_PLAIN_INTEGER = _whole_text("[0-9]{1,18}", padded=False)
-_PLAIN_DATE = _whole_text(_ISO, padded=False)
-
-
-def _trim(text: str) -> str:
-    return f"btrim({text}, '{PADDING}')"
-
-
-def _quick_trim(text: str) -> str:
-    """The same result for paths that every row takes: trimming plain spaces is several times cheaper."""
-    return f"if(contains({text}, '{_NO_BREAK_SPACE}'), {_trim(text)}, trim({text}))"
-
+_PLAIN_INTEGER = r"^[0-9]{1,18}\z"
+_PLAIN_DECIMAL = r"^-?[0-9]{1,18}+(?:\.[0-9]++)?\z"
+_PLAIN_DATE = rf"^{_ISO_DATE}\z"
 
-def _number(text: str) -> str:
-    value = f"try_cast({_trim(text)} AS double)"
-    return f"""CASE WHEN {text} RLIKE {_PLAIN_DECIMAL} THEN try_cast({text} AS double)
-                    WHEN {text} RLIKE {_NUMBER} AND abs({value}) < double('inf') THEN {value} END"""
 
-
-def _integer(text: str) -> str:
-    # The double only screens out extreme exponents; the value itself goes through an exact decimal.
-    size = f"abs(try_cast({_trim(text)} AS double))"
-    exact = f"try_cast(try_cast({_trim(text)} AS decimal(20, 0)) AS bigint)"
-    return f"""CASE WHEN {text} = '0' THEN 0
-                    WHEN {text} IN ({_MISSING}) THEN NULL
-                    WHEN {text} RLIKE {_PLAIN_INTEGER} THEN bigint({text})
-                    WHEN {text} RLIKE {_NUMBER}
-                    THEN CASE WHEN {size} < 0.25d THEN 0 WHEN {size} < 1e19d THEN {exact} END END"""
-
-
-def _within_32_bits(value: Column) -> Column:
-    # The test names the value twice, so Spark computes it once in a Java method of its own. That keeps the method of
-    # the wide cleaning projection under the size that the JVM still compiles, which makes it three times as fast.
-    return F.when(value.between(-(2**31), 2**31 - 1), value)
-
-
-def trimmed(column: str) -> Column:
+def trimmed(column: ColumnOrName) -> Column:
     """The text without leading and trailing spaces and no-break spaces."""
-    return F.expr(_quick_trim(quoted(column)))
+    text = as_column(column)
+    # Trimming plain spaces is several times cheaper, and few texts hold a no-break space.
+    return F.when(text.contains(_NO_BREAK_SPACE), _unpadded(text)).otherwise(F.trim(text))
 
 
-def is_missing(column: str) -> Column:
+def is_missing(column: ColumnOrName) -> Column:
     """True for null, '' and exactly 'NA'. Nothing is trimmed."""
-    return F.expr(f"{quoted(column)} IS NULL OR string({quoted(column)}) IN ({_MISSING})")
+    value = as_column(column)
+    return F.isnull(value) | value.cast("string").isin(*MISSING_TOKENS)
 
 
-def parse_number(column: str) -> Column:
+def parse_number(column: ColumnOrName) -> Column:
     """A finite double written with a decimal point or comma and an optional exponent, else null."""
-    return F.expr(_number(f"replace({quoted(column)}, ',', '.')"))
+    return _to_double(F.replace(as_column(column), F.lit(","), F.lit(".")))
 
 
-def parse_id(column: str) -> Column:
+def parse_id(column: ColumnOrName) -> Column:
     """A number rounded half away from zero to 64 bits ('1e+05' is 100000), else null."""
-    return F.expr(_integer(quoted(column)))
+    text = as_column(column)
+    unpadded = _unpadded(text)
+    # The double only screens out extreme exponents; the value itself goes through an exact decimal.
+    size = F.abs(unpadded.try_cast("double"))
+    rounded = F.when(size < 0.25, 0).when(size < 1e19, unpadded.try_cast("decimal(20, 0)").try_cast("bigint"))
+    return (
+        F.when(text == "0", 0)  # Most counters are, and a comparison is cheaper than a pattern.
+        .when(text.rlike(_PLAIN_INTEGER), text.cast("bigint"))
+        .when(text.rlike(_NUMBER), rounded)
+    )
 
 
-def parse_count(column: str, default: int = 0) -> Column:
-    """A number rounded half away from zero to 32 bits ('2.5' is 3), else `default`. Widened so that sums are safe."""
-    return F.coalesce(_within_32_bits(parse_id(column)), F.lit(default))
+def parse_count(column: ColumnOrName, default: int = 0) -> Column:
+    """A number rounded half away from zero to 32 bits ('2.5' is 3), else `default`. A bigint, so that sums are safe."""
+    return F.coalesce(parse_id(column).try_cast("int"), F.lit(default)).cast("bigint")
 
 
-def is_whole_number(column: str) -> Column:
+def is_whole_number(column: ColumnOrName) -> Column:
     """True if the text is a number whose exact value is whole and fits 64 bits: '040', '1.0' and '2.5e1' are."""
-    text = _trim(quoted(column))
-    digits = f"replace(regexp_extract({text}, '[0-9.]+', 0), '.', '')"
-    significant = f"trim(TRAILING '0' FROM {digits})"
-    before_point = f"length(regexp_extract({text}, '^[+-]?([0-9]*)', 1))"
-    exponent = f"coalesce(double(nullif(regexp_extract({text}, '[eE](.+)', 1), '')), 0)"
-    return F.expr(
-        f"""CASE WHEN ({_integer(quoted(column))}) IS NULL THEN false
-                 WHEN {text} RLIKE {_PLAIN_INTEGER} THEN true
-                 ELSE {significant} = '' OR length({significant}) <= {before_point} + {exponent} END"""
+    text = as_column(column)
+    # Judged on the digits, since no numeric type holds every value exactly.
+    digits = F.replace(F.regexp_extract(text, "[0-9.]+", 0), F.lit("."))
+    significant_digits = F.length(F.rtrim(digits, F.lit("0")))
+    exponent = F.coalesce(F.regexp_substr(text, F.lit("(?<=[eE])[+-]?[0-9]+")).cast("double"), F.lit(0))
+    whole_digits = F.length(F.regexp_extract(text, f"{_START}[+-]?([0-9]*)", 1)) + exponent
+    return (
+        F.when(text.rlike(_PLAIN_INTEGER), True)
+        .when(parse_id(text).isNull(), False)
+        .otherwise(significant_digits <= F.greatest(whole_digits, F.lit(0)))
     )
 
 
-def parse_date(column: str) -> Column:
+def parse_date(column: ColumnOrName) -> Column:
     """A real day written yyyy-M-d, yyyy-M-d H:m:s, d/M/yyyy or yyyy/M/d, else null."""
-    text = quoted(column)
-    return F.expr(
-        f"""try_cast(CASE WHEN {text} RLIKE {_PLAIN_DATE} THEN {text}
-                          WHEN {text} RLIKE {_DAY_FIRST} THEN regexp_replace({text}, {_DAY_FIRST}, '$3-$2-$1')
-                          WHEN {text} RLIKE {_YEAR_FIRST} THEN replace({_trim(text)}, '/', '-') END AS date)"""
+    text = as_column(column)
+    iso_text = (
+        F.when(text.rlike(_PLAIN_DATE), text)
+        .when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1"))
+        .when(text.rlike(_YEAR_FIRST), F.replace(_unpadded(text), F.lit("/"), F.lit("-")))
     )
+    return iso_text.try_cast("date")
 
 
-def parse_hour(column: str) -> Column:
+def parse_hour(column: ColumnOrName) -> Column:
     """The hour of a valid H:mm:ss time of day, else null."""
-    text = quoted(column)
-    return F.expr(f"CASE WHEN {text} RLIKE {_CLOCK_TIME} THEN int(substring_index({_trim(text)}, ':', 1)) END")
+    text = as_column(column)
+    return F.when(text.rlike(_CLOCK_TIME), F.regexp_extract(text, _CLOCK_TIME, 1).cast("int"))
 
 
-def clean_identifier(column: str, default: str = UNKNOWN_ID) -> Column:
+def clean_identifier(column: ColumnOrName, default: str = UNKNOWN_ID) -> Column:
     """The trimmed identifier, or `default` if nothing or 'NA' is left."""
-    text = _quick_trim(quoted(column))
-    return F.expr(f"CASE WHEN {text} NOT IN ({_MISSING}) THEN {text} ELSE {literal(default)} END")
+    text = trimmed(column)
+    return F.coalesce(F.when(~text.isin(*MISSING_TOKENS), text), F.lit(default))
 
 
-def clean_code(column: str) -> Column:
+def clean_code(column: ColumnOrName) -> Column:
     """The trimmed, lower-case code; null stays null."""
-    return F.expr(f"lower({_quick_trim(quoted(column))})")
+    return F.lower(trimmed(column))
 
 
-def clean_numeric_code(column: str, default: str = UNKNOWN_ID) -> Column:
+def clean_numeric_code(column: ColumnOrName, default: str = UNKNOWN_ID) -> Column:
     """A code exported as a number, in canonical text: '040' and '40.0' are '40'. Halves go to the even side."""
-    code = _within_32_bits(F.expr(f"rint({_number(quoted(column))})"))
-    return F.coalesce(code.cast("int").cast("string"), F.lit(default))
+    code = F.rint(_to_double(as_column(column))).try_cast("int")
+    return F.coalesce(code.cast("string"), F.lit(default))
 
 
-def clean_category(column: str, default: str = UNKNOWN_CATEGORY) -> Column:
+def clean_category(column: ColumnOrName, default: str = UNKNOWN_CATEGORY) -> Column:
     """`default` for a missing value, otherwise the trimmed lower-case text. Accents stay, and ' NA ' becomes 'na'."""
-    text = quoted(column)
-    return F.expr(f"CASE WHEN {text} NOT IN ({_MISSING}) THEN lower({_quick_trim(text)}) ELSE {literal(default)} END")
+    text = as_column(column)
+    return F.coalesce(F.when(~text.isin(*MISSING_TOKENS), clean_code(text)), F.lit(default))
+
+
+def _unpadded(text: Column) -> Column:
+    return F.trim(text, F.lit(_PADDING))
+
+
+def _to_double(text: Column) -> Column:
+    value = _unpadded(text).try_cast("double")
+    is_finite_number = text.rlike(_NUMBER) & (F.abs(value) < math.inf)
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.cast("double")).when(is_finite_number, value)

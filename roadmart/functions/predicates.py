@@ -6,17 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadmart.domain import BRAZIL, FATAL_OUTCOMES, UNKNOWN_CATEGORY, UNKNOWN_ID, WITNESS, Box
-from roadmart.functions.quoting import literals, quoted
+from roadmart.functions import dates
+from roadmart.functions.columns import ColumnOrName, as_column
 
 
-def is_fatal(outcome: str = "estado_fisico", labels: Sequence[str] = FATAL_OUTCOMES) -> Column:
-    """True if the outcome, in any case, says that the person died. Never null.
-
-    The `mortos` counter has no say. The length test spares longer texts the costly Unicode case mapping.
-    """
-    text = quoted(outcome)
-    longest = max(map(len, labels))
-    return F.expr(f"CASE WHEN length({text}) <= {longest} THEN lower({text}) IN ({literals(labels)}) ELSE false END")
+def is_fatal(outcome: ColumnOrName = "estado_fisico", labels: Sequence[str] = FATAL_OUTCOMES) -> Column:
+    """True if the outcome, in any case, says that the person died. Never null; the `mortos` counter has no say."""
+    # The length test spares longer texts the costly Unicode case mapping.
+    could_match = F.length(outcome) <= max(len(label) for label in labels)
+    return F.when(could_match, F.lower(outcome).isin(*labels)).otherwise(False)
 
 
 def in_box(box: Box = BRAZIL) -> Column:
@@ -26,9 +24,10 @@ def in_box(box: Box = BRAZIL) -> Column:
 
 def has_coordinates(drop_zero: bool = True) -> Column:
     """True if both coordinates are present. A zero usually stands for "not recorded" and by default does not count."""
+    latitude, longitude = F.col("latitude"), F.col("longitude")
     if drop_zero:
-        return F.expr("latitude != 0 AND longitude != 0")
-    return F.expr("latitude IS NOT NULL AND longitude IS NOT NULL")
+        return (latitude != 0) & (longitude != 0)
+    return latitude.isNotNull() & longitude.isNotNull()
 
 
 def has_highway() -> Column:
@@ -41,6 +40,11 @@ def has_role(excluded: Sequence[str] = (UNKNOWN_CATEGORY, WITNESS)) -> Column:
     return ~F.col("tipo_envolvido").isin(*excluded)
 
 
-def in_years(first_year: int, last_year: int, day: str = "data_inversa") -> Column:
+def is_identified(identifier: ColumnOrName = "pesid") -> Column:
+    """True unless a cleaned person or vehicle id is the placeholder."""
+    return as_column(identifier) != UNKNOWN_ID
+
+
+def in_years(first_year: int, last_year: int, day: ColumnOrName = "data_inversa") -> Column:
     """True for days of the given years. A range of dates, unlike `year(day)`, is pushed down to Parquet."""
-    return F.expr(f"{quoted(day)} BETWEEN make_date({first_year:d}, 1, 1) AND make_date({last_year:d}, 12, 31)")
+    return as_column(day).between(dates.year_start(F.lit(first_year)), dates.year_end(F.lit(last_year)))

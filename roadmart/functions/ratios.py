@@ -6,21 +6,31 @@ Rounding a double can fall on the wrong side of a half (0.285 is stored just bel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadmart.functions.quoting import quoted
+from roadmart.functions.columns import ColumnOrName, as_column, whole_quotient
 
+# Wide enough for a 64-bit count times the scale of a percentage.
+_WIDE_INTEGER = "decimal(28, 0)"
 
-def rounded_ratio(numerator: str, denominator: str, digits: int, factor: int = 1) -> Column:
+
+def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, digits: int, factor: int = 1) -> Column:
     """`factor * numerator / denominator` of two non-negative counts, rounded half up; null for a zero denominator."""
     scale = 10**digits
-    top, bottom = (f"CAST({quoted(name)} AS decimal(28, 0))" for name in (numerator, denominator))
-    return F.expr(f"(({2 * factor * scale} * {top} + {bottom}) div nullif(2 * {bottom}, 0)) / {scale}d")
+    top = as_column(numerator).cast(_WIDE_INTEGER)
+    bottom = as_column(denominator).cast(_WIDE_INTEGER)
+    # For whole numbers, a / b rounded half up is (2a + b) / 2b rounded down.
+    return whole_quotient(2 * factor * scale * top + bottom, 2 * bottom) / float(scale)
 
 
-def percent(part: str, whole: str, digits: int = 2) -> Column:
+def percent(part: ColumnOrName, whole: ColumnOrName, digits: int = 2) -> Column:
     """`part` as a percentage of `whole`, rounded half up; null if `whole` is 0."""
     return rounded_ratio(part, whole, digits, factor=100)
 
 
 def lethality_pct() -> Column:
-    """`fatal_accidents` as a percentage of `accidents` to one decimal; 0 without accidents."""
+    """Lethality per accident: `fatal_accidents` as a percentage of `accidents` to one decimal; 0 without accidents."""
     return F.coalesce(percent("fatal_accidents", "accidents", digits=1), F.lit(0.0))
+
+
+def fatal_pct() -> Column:
+    """Lethality per person: `fatal_rows` as a percentage of `involved` to two decimals; null without rows."""
+    return percent("fatal_rows", "involved")

@@ -1,6 +1,6 @@
 """Column layouts of the raw layer, the trusted layer and the other input tables.
 
-Stored data keeps the Portuguese column names of the public extracts; the README has a glossary.
+Stored data keeps the Portuguese column names of the public extracts; docs/data_dictionary.md explains them.
 """
 
 # Columns of an extract, in order. All are text.
@@ -32,6 +32,9 @@ CATEGORIES = (
 # A person's outcome as five 0/1 counters: dead, slightly injured, seriously injured, unhurt, unknown.
 COUNTERS = ("mortos", "feridos_leves", "feridos_graves", "ilesos", "ignorados")
 
+# The injured and the people of the whole accident, as stated on each of its raw rows.
+TOTALS = ("feridos", "pessoas")
+
 TRUSTED_TYPES = {
     "id": "bigint",
     "id_veiculo": "string",

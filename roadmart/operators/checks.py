@@ -1,16 +1,18 @@
 """Data contracts: the layout that a table must have and the conditions that each of its rows must meet."""
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.functions.quoting import literals, quoted
+from roadmart.functions.columns import as_column
 from roadmart.operators.profiling import aggregate_rows
 
-# Types that are widened to the required type without loss.
-_NARROWER = {"bigint": ("int", "smallint", "tinyint"), "double": ("float", "int", "smallint", "tinyint")}
+# For a required type, the types that can be widened to it without loss.
+_NARROWER_TYPES = {"bigint": ("int", "smallint", "tinyint"), "double": ("float", "int", "smallint", "tinyint")}
 
 
 class LayoutError(ValueError):
@@ -19,26 +21,30 @@ class LayoutError(ValueError):
 
 @dataclass(frozen=True)
 class Check:
-    """A named condition on one column. `violation` is a SQL predicate that is true for the rows that fail it."""
+    """A named condition on one column. `rejects` maps the column to a predicate that is true for failing values."""
 
     column: str
     name: str
-    violation: str
+    rejects: Callable[[Column], Column]
+
+    def fails(self) -> Column:
+        """True for the rows that fail this check."""
+        return self.rejects(as_column(self.column))
 
 
 def not_null(column: str) -> Check:
     """The column always has a value."""
-    return Check(column, "not_null", f"{quoted(column)} IS NULL")
+    return Check(column, "not_null", F.isnull)
 
 
 def in_domain(column: str, allowed: Sequence[str]) -> Check:
     """Every non-null value of the column is one of `allowed`."""
-    return Check(column, "in_domain", f"{quoted(column)} NOT IN ({literals(allowed)})")
+    return Check(column, "in_domain", lambda value: ~value.isin(*allowed))
 
 
 def at_least_zero(column: str) -> Check:
     """The column is never negative."""
-    return Check(column, "at_least_zero", f"{quoted(column)} < 0")
+    return Check(column, "at_least_zero", lambda value: value < 0)
 
 
 @dataclass(frozen=True)
@@ -50,31 +56,38 @@ class DataContract:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Return the rows with narrower numbers widened, or raise `LayoutError` naming every unfit column."""
-        actual = dict(rows.dtypes)
-        differing = {name: kind for name, kind in self.types.items() if actual.get(name) != kind}
-        unfit = [
-            f"{name} must be {kind} but is {actual.get(name, 'absent')}"
-            for name, kind in differing.items()
-            if actual.get(name) not in _NARROWER.get(kind, ())
-        ]
-        if unfit:
-            raise LayoutError("; ".join(unfit))
-        return rows.withColumns({name: F.col(name).cast(kind) for name, kind in differing.items()})
+        actual_types = dict(rows.dtypes)
+        widened, problems = {}, []
+        for name, required in self.types.items():
+            actual = actual_types.get(name, "absent")
+            if actual in _NARROWER_TYPES.get(required, ()):
+                widened[name] = as_column(name).cast(required)
+            elif actual != required:
+                problems.append(f"{name} must be {required} but is {actual}")
+        if problems:
+            raise LayoutError("; ".join(problems))
+        return rows.withColumns(widened)
 
     def is_violated(self) -> Column:
-        """True for rows that fail any check. Never null."""
-        return F.expr(f"({' OR '.join(f'({check.violation})' for check in self.checks)}) IS TRUE")
+        """True for rows that fail any check; false or null for the others."""
+        return reduce(operator.or_, (check.fails() for check in self.checks))
 
     def evaluate(self, rows: DataFrame, row_id: str | None = None) -> DataFrame:
-        """One row per check: `column_name`, `check_name` and the number of `failures`.
+        """Run all checks in one scan. Returns per check its `column_name`, `check_name` and number of `failures`.
 
         If a column `row_id` is given, `first_<row_id>` is its smallest value among the failing rows.
         """
-
-        def outcome(check: Check) -> dict:
-            failing = f"FILTER (WHERE {check.violation})"
-            example = {f"first_{row_id}": F.expr(f"min({quoted(row_id)}) {failing}")} if row_id else {}
-            failures = F.expr(f"count(*) {failing}")
-            return {"column_name": check.column, "check_name": check.name, "failures": failures, **example}
-
-        return aggregate_rows(self.conform(rows), map(outcome, self.checks))
+        outcomes = []
+        for check in self.checks:
+            fails = check.fails()
+            outcome = {"column_name": check.column, "check_name": check.name, "failures": F.count_if(fails)}
+            if row_id:
+                outcome[f"first_{row_id}"] = F.min(F.when(fails, as_column(row_id)))
+            outcomes.append(outcome)
+        return aggregate_rows(self.conform(rows), outcomes)
+
+    def failures(self, rows: DataFrame) -> dict[str, int]:
+        """The number of failing rows of each failed check, under 'column: check'. Empty if the contract holds."""
+        # Filtering first lets Parquet skip every row group whose statistics rule out a failure.
+        outcomes = self.evaluate(self.conform(rows).where(self.is_violated())).collect()
+        return {f"{row.column_name}: {row.check_name}": row.failures for row in outcomes if row.failures}

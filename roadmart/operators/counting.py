@@ -4,55 +4,61 @@ The input has one row per person record, with the accident's `id` and a boolean
 `accidents` (distinct ids), `fatal_accidents` (those with a fatal row in the group) and `involved` (rows).
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadmart.functions.columns import ColumnOrName, sum_if, sum_or_zero
+
+
+def row_counts(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Count rows per group: all of them as `involved` and the fatal ones as `fatal_rows`."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("involved"), F.count_if("fatal").alias("fatal_rows"))
+
 
 def accident_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count accidents per value of `keys`. The first shuffle includes the id, so a dominant group is spread out."""
-    return _per_accident(rows, keys).groupBy(*keys).agg(
-        F.expr("count(id) AS accidents"),
-        F.expr("count(id) FILTER (WHERE fatal) AS fatal_accidents"),
-        F.expr("coalesce(sum(involved), 0) AS involved"),
+    accidents = _per_accident(rows, keys)
+    return accidents.groupBy(*keys).agg(
+        F.count("*").alias("accidents"),
+        F.count_if("fatal").alias("fatal_accidents"),
+        sum_or_zero("involved").alias("involved"),
     )
 
 
-def overlapping_accident_counts(
-    rows: DataFrame, cell: Sequence[str], assign: Callable[[DataFrame], DataFrame], keys: Sequence[str]
-) -> DataFrame:
-    """Count accidents in groups that overlap, without copying every accident into each of its groups.
+def accident_footprints(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Summarise accidents so that overlapping groups can count them without a copy of each accident per group.
 
-    `cell` names coarse columns, such as year and state, that decide which groups a row is in. `assign` gets a frame
-    with these columns and returns each of its rows once per group, with the group's `keys`. Accidents that look the
-    same in every cell are counted together first, so `assign` sees a summary and not the accidents.
+    `cell` names coarse columns, such as year and state, that decide which groups a row is in. Accidents with the same
+    rows in the same cells share a `footprint`. Returns one row per footprint and cell, with the footprint's number of
+    `accidents`. Repeat each row for the groups that cover its cell, then call `count_footprints`.
     """
-    footprints = (
+    cells = F.sort_array(F.collect_list(F.struct(*cell, "fatal", "involved")))
+    return (
         _per_accident(rows, cell)
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct(*cell, "fatal", "involved"))).alias("cells"))
+        .agg(cells.alias("cells"))
         .groupBy("cells")
-        .agg(F.expr("min(id) AS footprint"), F.expr("count(*) AS accidents"))
+        .agg(F.min("id").alias("footprint"), F.count("*").alias("accidents"))
         .select("footprint", "accidents", F.inline("cells"))
     )
+
+
+def count_footprints(footprints: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What `accident_counts` gives, from rows of `accident_footprints` that carry the `keys` of a group."""
+    accidents = F.col("accidents")
     return (
-        assign(footprints)
-        .groupBy(*keys, "footprint", "accidents")
-        .agg(F.expr("max(fatal) AS fatal"), F.expr("sum(involved) AS involved"))
+        footprints.groupBy(*keys, "footprint", "accidents")
+        .agg(F.bool_or("fatal").alias("fatal"), F.sum("involved").alias("involved"))
         .groupBy(*keys)
         .agg(
-            F.expr("sum(accidents) AS accidents"),
-            F.expr("sum(if(fatal, accidents, 0)) AS fatal_accidents"),
-            F.expr("sum(accidents * involved) AS involved"),
+            F.sum(accidents).alias("accidents"),
+            sum_if(F.col("fatal"), accidents).alias("fatal_accidents"),
+            F.sum(accidents * F.col("involved")).alias("involved"),
         )
     )
 
 
-def row_counts(rows: DataFrame, *keys) -> DataFrame:
-    """Count rows per group: all of them as `involved` and the fatal ones as `fatal_rows`."""
-    return rows.groupBy(*keys).agg(F.expr("count(*) AS involved"), F.expr("count_if(fatal) AS fatal_rows"))
-
-
 def _per_accident(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys, "id").agg(F.expr("max(fatal) AS fatal"), F.expr("count(*) AS involved"))
+    return rows.groupBy(*keys, "id").agg(F.bool_or("fatal").alias("fatal"), F.count("*").alias("involved"))

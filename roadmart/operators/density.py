@@ -1,70 +1,27 @@
 """Exact density-based clustering (DBSCAN) of points on the globe, after Gan and Tao's grid method (SIGMOD 2015).
 
-Cells are so small that all points of a cell are neighbours. A crowded cell is therefore core as a whole, and distances
-are measured only from the few points of sparse cells. Two core cells are linked by comparing ever smaller bounding
-boxes. The points of a black spot are never paired with each other, so its cost grows with its size, not its square.
+Points at one position are merged into a *spot*. Cells are so small that all spots of a cell are neighbours. A crowded
+cell is therefore core as a whole, and distances are measured only from the few spots of sparse cells. Clusters are
+chains of linked core cells. The points of a black spot are never paired with each other, so its cost grows with its
+size, not its square.
 """
 
-import math
-from dataclasses import dataclass
-from functools import reduce
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.domain import Box
 from roadmart.operators import grid
+from roadmart.operators.cell_links import linked_cells
+from roadmart.operators.components import connect_cells
 from roadmart.operators.joins import HotKeys
+from roadmart.operators.sphere import AXES, RadiusSearch, unit_vector
 from roadmart.sources.scratch import materialize
 
-EARTH_RADIUS_METRES = 6_371_000
-
-# Cells per radius. Anything above the square root of 2 keeps a cell's diagonal within the radius.
-_CELLS_PER_RADIUS = 1.5
-
-# A box is cut into parts, this many per side. One known to hold no more spots than parts falls apart into its spots.
-_CUTS = 4
-
-_AXES = ("x", "y", "z")
-
-
-@dataclass(frozen=True)
-class _Geometry:
-    """The grid that fits a radius, given as an angle in radians, inside a box."""
-
-    angle: float
-    box: Box
+CORE = "core"
+BORDER = "border"
+NOISE = "noise"
 
-    @property
-    def cells_per_degree(self) -> float:
-        return _CELLS_PER_RADIUS / math.degrees(self.angle)
-
-    @property
-    def reach(self) -> int:
-        """How many cells apart two neighbours can be. Cells are narrowest at the latitude farthest from the equator."""
-        narrowing = math.cos(math.radians(max(abs(self.box.south), abs(self.box.north))))
-        return math.ceil(math.degrees(2 * math.asin(math.sin(self.angle / 2) / narrowing)) * self.cells_per_degree)
-
-    def block_of(self, cell: Column) -> Column:
-        """A tile so wide that the cells in reach of any cell lie in at most two by two of them."""
-        return grid.tile_of(cell, (2 * self.reach - 1).bit_length())
-
-    def blocks_in_reach(self) -> Column:
-        ends = (-self.reach, self.reach)
-        corners = [grid.step(rows, columns) for rows in ends for columns in ends]
-        return F.array_distinct(F.array(*(self.block_of(F.col("cell") + corner) for corner in corners)))
-
-    def square(self, depth: int) -> Column:
-        """Which part of its box a position lies in, when cells have been cut `depth` times."""
-        per_degree = self.cells_per_degree * _CUTS**depth
-        row, column = (F.pmod(F.floor(F.col(name) * per_degree), _CUTS) for name in ("latitude", "longitude"))
-        return row * _CUTS + column
-
-    def within_radius(self, difference: str) -> str:
-        """A SQL test that the chord of the unit sphere whose extent along axis {0} is `difference` is short enough."""
-        squares = (f"({difference}) * ({difference})".format(axis) for axis in _AXES)
-        return f"{' + '.join(squares)} <= {(2 * math.sin(self.angle / 2)) ** 2}d"
+_POSITION = ["latitude", "longitude"]
 
 
 def density_clusters(points: DataFrame, radius_metres: float, min_points: int, box: Box) -> DataFrame:
@@ -74,116 +31,58 @@ def density_clusters(points: DataFrame, radius_metres: float, min_points: int, b
     Chains of neighbouring core points form a cluster, named by its smallest core id. A 'border' point joins the cluster
     with the smallest name among its core neighbours, and the rest is 'noise'.
     """
-    geometry = _Geometry(radius_metres / EARTH_RADIUS_METRES, box)
-    cell = grid.cell_of(geometry.cells_per_degree)
-    points = materialize(points.withColumns({"cell": cell, "block": geometry.block_of(cell)}))
-    hot = HotKeys.find(points, ["block"])
+    search = RadiusSearch(radius_metres, box)
+    cell = grid.cell_of(search.cells_per_degree)
+    points = materialize(points.withColumns({"cell": cell, "block": search.block_of(cell)}))
+    # Every join of points or spots includes the block, so the crowded blocks are found once.
+    crowded = HotKeys.find(points, ["block"])
+
     spots = materialize(_spots(points))
-    outer = materialize(_outer_spots(spots, min_points, geometry, hot))
+    outer = materialize(_outer_spots(spots, min_points, search, crowded))
     core = spots.join(outer.select("spot"), "spot", "left_anti")
-
-    members = core.withColumns({"box": F.col("cell"), "part": geometry.square(depth=1)})
-    boxes = materialize(_boxes(members))
-    cells = boxes.selectExpr("block", "box AS cell", "spot AS label")
-    links = _links(members, boxes, geometry, hot)
-    clusters = grid.connect_cells(cells, links, grid.cells_across(box, geometry.cells_per_degree))
-
-    reached = _neighbours(outer, core, geometry, hot).select("probe.latitude", "probe.longitude", "cell").distinct()
-    borders = reached.join(clusters, "cell").groupBy("latitude", "longitude").agg(F.min("label").alias("joined"))
-    verdicts = outer.join(borders, ["latitude", "longitude"], "left").selectExpr(
-        "block", "latitude", "longitude", "if(joined IS NULL, 'noise', 'border') AS kind", "joined"
-    )
-    in_cells = hot.join(points, clusters, ["block", "cell"], "left")
-    return hot.join(in_cells, verdicts, ["block", "latitude", "longitude"], "left").selectExpr(
-        "id", "coalesce(kind, 'core') AS kind", "if(kind IS NULL, label, joined) AS cluster_id"
+    cells, links = linked_cells(core, search, crowded)
+    clusters = connect_cells(cells, links, grid.cells_across(box, search.cells_per_degree))
+    verdicts = _border_or_noise(outer, _neighbours(outer, core, search, crowded), clusters)
+
+    in_cells = crowded.join(points, clusters, ["block", "cell"], "left")
+    is_core = F.col("kind").isNull()
+    return crowded.join(in_cells, verdicts, ["block", *_POSITION], "left").select(
+        "id",
+        F.when(is_core, CORE).otherwise(F.col("kind")).alias("kind"),
+        F.when(is_core, F.col("label")).otherwise(F.col("joined")).alias("cluster_id"),
     )
 
 
 def _spots(points: DataFrame) -> DataFrame:
-    """Distinct positions, each named by its smallest id, with its `weight` in points and its unit vector."""
+    """Distinct positions, each named by its smallest id as `spot`, with its `weight` in points and its unit vector."""
     return (
-        points.groupBy("block", "cell", "latitude", "longitude")
-        .agg(F.expr("min(id) AS spot"), F.expr("count(*) AS weight"))
-        .selectExpr(
-            "*",
-            "cos(radians(latitude)) * cos(radians(longitude)) AS x",
-            "cos(radians(latitude)) * sin(radians(longitude)) AS y",
-            "sin(radians(latitude)) AS z",
-        )
+        points.groupBy("block", "cell", *_POSITION)
+        .agg(F.min("id").alias("spot"), F.count("*").alias("weight"))
+        .withColumns(unit_vector())
     )
 
 
-def _outer_spots(spots: DataFrame, min_points: int, geometry: _Geometry, hot: HotKeys) -> DataFrame:
+def _outer_spots(spots: DataFrame, min_points: int, search: RadiusSearch, crowded: HotKeys) -> DataFrame:
     """The spots with too few neighbours to be core. Only spots of sparse cells can be among them."""
-    too_few = F.col("neighbours") < min_points
-    sparse_cells = spots.groupBy("block", "cell").agg(F.sum("weight").alias("neighbours")).where(too_few)
-    doubtful = hot.join(spots, sparse_cells, ["block", "cell"], "left_semi")
-    counted = _neighbours(doubtful, spots, geometry, hot).groupBy("probe").agg(F.sum("weight").alias("neighbours"))
+    points_nearby = F.sum("weight").alias("points_nearby")
+    too_few = F.col("points_nearby") < min_points
+    sparse_cells = spots.groupBy("block", "cell").agg(points_nearby).where(too_few)
+    doubtful = crowded.join(spots, sparse_cells, ["block", "cell"], "left_semi")
+    counted = _neighbours(doubtful, spots, search, crowded).groupBy("probe").agg(points_nearby)
     return counted.where(too_few).select("probe.*")
 
 
-def _neighbours(probes: DataFrame, spots: DataFrame, geometry: _Geometry, hot: HotKeys) -> DataFrame:
+def _neighbours(probes: DataFrame, spots: DataFrame, search: RadiusSearch, crowded: HotKeys) -> DataFrame:
     """Each spot with every `probe` in its radius. Probes come from sparse cells, so a spot meets a bounded number."""
-    visitors = probes.select(F.struct("*").alias("probe"), F.explode(geometry.blocks_in_reach()).alias("block"))
-    return hot.join(spots, visitors, ["block"]).where(geometry.within_radius("{0} - probe.{0}"))
-
-
-def _boxes(members: DataFrame) -> DataFrame:
-    """Per `box` its first `spot` and its few `parts`.
-
-    A part has its number of `spots`, their extent along each axis, and the position of the first as a witness.
-    """
-    measures = ("min({0}) AS low_{0}", "max({0}) AS high_{0}", "min_by({0}, spot) AS {0}")
-    parts = members.groupBy("block", "box", "part").agg(
-        F.expr("count(*) AS spots"),
-        F.expr("min(spot) AS spot"),
-        *(F.expr(measure.format(axis)) for axis in _AXES for measure in measures),
-    )
-    return parts.groupBy("block", "box").agg(F.expr("min(spot) AS spot"), F.expr("collect_list(struct(*)) AS parts"))
-
-
-def _links(members: DataFrame, cells: DataFrame, geometry: _Geometry, hot: HotKeys) -> DataFrame:
-    """The pairs of cells in which some core spot of one is a neighbour of some core spot of the other.
-
-    Two parts settle the matter if their witnesses are neighbours, and drop out if the gap between them exceeds the
-    radius. The parts of pairs that are still open become the next boxes, until at the latest single spots decide.
-    """
-    pairs = (
-        cells.withColumn("other_cell", grid.later_neighbours("box", geometry.reach))
-        .join(cells.selectExpr("box AS other_cell", "spot AS other_label", "parts AS b_parts"), "other_cell")
-        .selectExpr("(box AS cell, spot AS label, other_cell, other_label) AS link", "parts AS a_parts", "b_parts")
-    )
-    found = []
-    for depth in count(2):
-        judged = materialize(_compare(pairs, geometry))
-        found.append(judged.where("touches").select("link"))
-        undecided = judged.where("NOT touches").join(found[-1], "link", "left_anti")
-        if undecided.isEmpty():
-            return reduce(DataFrame.union, found).select("link.*")
-        open_parts = undecided.select(F.inline(F.array("a", "b"))).distinct()
-        part = F.when(F.col("spots") <= _CUTS**2, F.col("spot")).otherwise(geometry.square(depth))
-        members = materialize(
-            hot.join(members, open_parts, ["block", "box", "part"])
-            .withColumns({"box": F.col("next_box"), "part": part})
-            .select(members.columns)
-        )
-        boxes = _boxes(members)
-        pairs = (
-            undecided.selectExpr("link", "a.next_box AS a_box", "b.next_box AS b_box")
-            .join(boxes.selectExpr("box AS a_box", "parts AS a_parts"), "a_box")
-            .join(boxes.selectExpr("box AS b_box", "parts AS b_parts"), "b_box")
-        )
-
-
-def _compare(pairs: DataFrame, geometry: _Geometry) -> DataFrame:
-    """One row for a pair of boxes whose `link` is proven (`touches`), else one per pair of parts `a`, `b` in doubt."""
-    witnesses_meet = geometry.within_radius("a.{0} - b.{0}")
-    may_meet = geometry.within_radius("greatest(a.low_{0} - b.high_{0}, b.low_{0} - a.high_{0}, 0)")
-    ends = (f"({end}.block, {end}.box, {end}.part, {end}.spots, {end}.spot AS next_box) AS {end}" for end in "ab")
-    return (
-        pairs.selectExpr("*", f"exists(a_parts, a -> exists(b_parts, b -> {witnesses_meet})) AS touches")
-        .selectExpr("link", "touches", "b_parts", "explode_outer(if(touches, NULL, a_parts)) AS a")
-        .selectExpr("link", "touches", "a", "explode_outer(if(touches, NULL, b_parts)) AS b")
-        .where(f"touches OR {may_meet}")
-        .selectExpr("link", "touches", *ends)
-    )
+    blocks = F.explode(search.blocks_in_reach(F.col("cell")))
+    visitors = probes.select(F.struct("*").alias("probe"), blocks.alias("block"))
+    offsets = [F.col(axis) - F.col(f"probe.{axis}") for axis in AXES]
+    return crowded.join(spots, visitors, ["block"]).where(search.within_radius(offsets))
+
+
+def _border_or_noise(outer: DataFrame, core_neighbours: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The `kind` of each outer spot, and the cluster that it has `joined`, if any."""
+    reached = core_neighbours.select("probe.latitude", "probe.longitude", "cell").distinct()
+    borders = reached.join(clusters, "cell").groupBy(_POSITION).agg(F.min("label").alias("joined"))
+    kind = F.when(F.col("joined").isNull(), NOISE).otherwise(BORDER)
+    return outer.join(borders, _POSITION, "left").select("block", *_POSITION, kind.alias("kind"), "joined")

@@ -1,35 +1,39 @@
-"""Square map cells, and the connected groups that links between nearby cells form.
+"""Square map cells.
 
 A cell's row and column are packed into one integer that sorts by row first, so a neighbour is one addition away and the
 enclosing tile one bit mask.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.domain import Box
-from roadmart.sources.scratch import materialize
 
 _ROW_BITS = 32
 _ROW = 2**_ROW_BITS
+
+# Added to rows and columns so that both are positive anywhere on the globe.
 _ORIGIN = 2**30
 
-# Tiles are 2**bits cells wide. The widest holds the whole grid.
-_TILE_BITS = (8, 14, 20)
-_WHOLE_GRID_BITS = 31
+# A tile that is 2**WHOLE_GRID_BITS cells wide holds the whole grid.
+WHOLE_GRID_BITS = 31
 
 
 def cell_of(cells_per_degree: float) -> Column:
     """The cell in which `latitude` and `longitude` lie."""
-    row, column = (F.floor(F.col(name) * cells_per_degree) + _ORIGIN for name in ("latitude", "longitude"))
+    row = F.floor(F.col("latitude") * cells_per_degree) + _ORIGIN
+    column = F.floor(F.col("longitude") * cells_per_degree) + _ORIGIN
     return row * _ROW + column
 
 
-def cell_indices(cell: str) -> tuple[Column, Column]:
-    """A cell's row and column: the floors of latitude and longitude times the cells per degree."""
-    return (F.shiftright(cell, _ROW_BITS) - _ORIGIN).cast("int"), (F.col(cell) % _ROW - _ORIGIN).cast("int")
+def cell_row(cell: str) -> Column:
+    """The floor of the cell's latitudes times the cells per degree."""
+    return (F.shiftright(cell, _ROW_BITS) - _ORIGIN).cast("int")
+
+
+def cell_column(cell: str) -> Column:
+    """The floor of the cell's longitudes times the cells per degree."""
+    return (F.col(cell) % _ROW - _ORIGIN).cast("int")
 
 
 def step(rows: int, columns: int) -> int:
@@ -37,13 +41,6 @@ def step(rows: int, columns: int) -> int:
     return rows * _ROW + columns
 
 
-def later_neighbours(cell: str, reach: int) -> Column:
-    """A generator of the greater cells within `reach` rows and columns, so each pair of cells comes up once."""
-    span = range(-reach, reach + 1)
-    steps = [step(rows, columns) for rows in span for columns in span if step(rows, columns) > 0]
-    return F.explode(F.expr(f"array({', '.join(f'{cell} + {offset}' for offset in steps)})"))
-
-
 def tile_of(cell: Column, bits: int) -> Column:
     """The square of `2**bits` by `2**bits` cells that holds a cell, named by its smallest cell."""
     return cell.bitwiseAND(~step(2**bits - 1, 2**bits - 1))
@@ -54,36 +51,12 @@ def cells_across(box: Box, cells_per_degree: float) -> float:
     return max(box.north - box.south, box.east - box.west) * cells_per_degree
 
 
-def connect_cells(cells: DataFrame, links: DataFrame, extent: float) -> DataFrame:
-    """Replace the unique `label` of each cell by the smallest label that a chain of links leads to.
+def with_later_neighbours(cells: DataFrame, reach: int) -> DataFrame:
+    """Repeat each row for every `other_cell` within `reach` rows and columns that is greater than its `cell`.
 
-    `links` has `cell`, `label`, `other_cell` and `other_label` of nearby cells; `extent` is the grid's width in cells.
-    Links are resolved inside small tiles first, and only those that cross a tile's border go on to the next tile size.
-    So geometry bounds what one task sees, and the number of passes does not depend on how long a chain is.
+    Joining the result to the cells brings up each pair of nearby cells once.
     """
-    for bits in (*(bits for bits in _TILE_BITS if 2**bits < extent), _WHOLE_GRID_BITS):
-        tile = tile_of(F.col("cell"), bits)
-        inside = tile == tile_of(F.col("other_cell"), bits)
-        local = links.where(inside).select(tile.alias("tile"), "label", "other_label").distinct()
-        merges = materialize(local.groupBy("tile").applyInPandas(_merge_labels, "old bigint, new bigint"))
-        cells = _relabel(cells, "label", merges)
-        links = _relabel(_relabel(links.where(~inside), "label", merges), "other_label", merges)
-    return cells
-
-
-def _relabel(rows: DataFrame, label: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.withColumnRenamed("old", label), label, "left")
-    return joined.withColumn(label, F.coalesce("new", label)).drop("new")
-
-
-def _merge_labels(links: pd.DataFrame) -> pd.DataFrame:
-    """The labels in one tile that are linked to a smaller one, each with the smallest it reaches."""
-    labels, ends = np.unique(np.concatenate([links["label"], links["other_label"]]), return_inverse=True)
-    left, right = ends.reshape(2, -1)
-    root = np.arange(len(labels))
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while (root != root[root]).any():
-            root = root[root]
-    moved = labels != labels[root]
-    return pd.DataFrame({"old": labels[moved], "new": labels[root][moved]})
+    span = range(-reach, reach + 1)
+    steps = [step(rows, columns) for rows in span for columns in span if step(rows, columns) > 0]
+    stepped = cells.withColumn("_step", F.explode(F.lit(steps)))
+    return stepped.withColumn("other_cell", F.col("cell") + F.col("_step")).drop("_step")

@@ -1,17 +1,31 @@
-"""Joins that stay balanced when a few keys hold much of the data, and totals attached without a join."""
+"""Joins that stay balanced when a few keys hold much of the data, and totals attached without a join.
+
+Spark's adaptive skew handling splits a partition only if both sides come straight from a shuffle. The lookups here are
+aggregates on the join key, so their hot keys are found and salted explicitly.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadmart.sources import files
+
+# A lookup is broadcast only if its files are no larger than this.
+BROADCAST_LIMIT_BYTES = 4 * 2**20
+
 # A key with fewer rows than this never holds a task up.
 HOT_KEY_ROWS = 20_000
 
-# Only the heaviest keys are salted, which bounds what is collected. Any other key holds at most 1/256 of the rows.
-MAX_HOT_KEYS = 256
+# Only the heaviest keys are salted, which bounds what is collected. The others are joined as usual, and none of them
+# can hold more than a thousandth of the rows.
+MAX_HOT_KEYS = 1_000
+
+# A hot key is cut into one slice per shuffle partition, and at least this many so that they hash evenly.
 MIN_SLICES = 64
 
 
@@ -23,11 +37,11 @@ class HotKeys:
     hashes: tuple[int, ...]
 
     @classmethod
-    def find(cls, rows: DataFrame, on: Sequence[str]) -> "HotKeys":
+    def find(cls, rows: DataFrame, on: Sequence[str]) -> Self:
         """Count the rows per key. Runs one job, which reads only the key columns."""
-        counts = rows.groupBy(F.xxhash64(*on)).count().where(f"count >= {HOT_KEY_ROWS}")
-        heaviest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        return cls(rows.select(*on).schema, tuple(key_hash for key_hash, _ in heaviest))
+        counts = rows.groupBy(F.xxhash64(*on).alias("key_hash")).agg(F.count("*").alias("key_rows"))
+        heaviest = counts.where(F.col("key_rows") >= HOT_KEY_ROWS).orderBy(F.desc("key_rows")).take(MAX_HOT_KEYS)
+        return cls(rows.select(*on).schema, tuple(row.key_hash for row in heaviest))
 
     def join(self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """The result of `rows.join(lookup, on, how)`, for an inner, left, left semi or left anti join.
@@ -36,25 +50,42 @@ class HotKeys:
         """
         if not self.hashes:
             return rows.join(lookup, list(on), how)
-        slices = max(MIN_SLICES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        is_hot = self._is_hot()
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slices = F.when(self._is_hot(), max(MIN_SLICES, partitions)).otherwise(1)
         # The partition separates even identical rows, and unlike a random salt it is the same when a task is retried.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(slices))
-        sliced = rows.withColumn("_slice", F.when(is_hot, salt).otherwise(0))
-        copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))))
+        salt = F.hash(F.spark_partition_id(), *rows.columns)
+        sliced = rows.withColumn("_slice", F.pmod(salt, slices))
+        copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         return sliced.join(copied, [*on, "_slice"], how).drop("_slice")
 
     def _is_hot(self) -> Column:
-        return F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in self.key)).isin(*self.hashes)
+        # A hash depends on the type, which may differ between the two sides of a join.
+        key = [F.col(field.name).try_cast(field.dataType) for field in self.key]
+        return F.xxhash64(*key).isin(*self.hashes)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows to a lookup with few rows per key, spreading the hot keys of `rows` over many tasks."""
+    """Join many rows to a lookup with few rows per key, spreading the hot keys of `rows` over many tasks.
+
+    The salt reads every column of `rows`, so select those that are needed first.
+    """
     return HotKeys.find(rows, on).join(rows, lookup, on, how)
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", limit_bytes: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """Join many rows to a stored lookup: by broadcast if its files are small, and otherwise by `salted_join`.
+
+    `lookup` is a scan of a stored or materialized table, or a filter or aggregate of one, so its files bound its size.
+    """
+    if _files_fit(lookup, limit_bytes):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how)
+
+
 def with_distinct_count(rows: DataFrame, key: str, column: str, name: str) -> DataFrame:
-    """Put on each row the number of distinct values of `column` among all rows with its non-null `key`.
+    """Put on each row, as `name`, the number of distinct values of `column` among all rows with its non-null `key`.
 
     A window would sort a whole key in one task; this aggregates first and joins the counts back.
     """
@@ -65,3 +96,13 @@ def with_distinct_count(rows: DataFrame, key: str, column: str, name: str) -> Da
 def with_total(groups: DataFrame, measure: str, name: str) -> DataFrame:
     """Put the sum of `measure` over all rows on each row. The subquery reuses the shuffle that made the groups."""
     return groups.withColumn(name, groups.agg(F.sum(measure)).scalar())
+
+
+def _files_fit(stored: DataFrame, limit_bytes: int) -> bool:
+    """Whether the rows come from files that together stay within the limit. Without files nothing is known."""
+    total = 0
+    for uri in stored.inputFiles():
+        total += files.size_bytes(stored.sparkSession, unquote(uri))
+        if total > limit_bytes:
+            return False
+    return total > 0

@@ -1,145 +1,94 @@
 """k-means for many groups of map points at once, where one group may hold much of the data.
 
-Starting centres are fitted on a summary of each group whose size is bounded by the map. Lloyd's iterations over all
-points, with every group in the same Spark job, then settle them; that usually takes one or two scans.
+MLlib fits one model per call. Here each of Lloyd's iterations is one aggregation that serves all groups, and a group
+drops out once it has settled. With good starting centres that usually takes one or two scans.
 """
 
-from functools import partial, reduce
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.operators import grid
+from roadmart.operators.joins import lookup_join
+from roadmart.operators.kmeans_start import starting_centres
 from roadmart.operators.ordering import number_rows
-from roadmart.sources.scratch import broadcast_if_small
+from roadmart.operators.unions import union_all
+from roadmart.sources.scratch import materialize
 
-# Fine enough that centres fitted on patches rarely have to move again.
-_PATCHES_PER_DEGREE = 64
-_RANDOM_STARTS = 4
-_MAX_ITERATIONS = 200
+MAX_ITERATIONS = 200
 
 
 def kmeans_by_group(points: DataFrame, group: str, k: int, tolerance: float) -> DataFrame:
     """Cluster the `latitude` and `longitude` of each non-null `group` around `k` centres, or one per position if fewer.
 
     Returns per centre the group, `centre_no` (from 1 by latitude, then longitude), its position, the number of `points`
-    nearest to it, their `squared_distance` to it, and `group_points`. Each centre lies within `tolerance` of the mean
+    nearest to it, `group_points`, and their `squared_distance` to it. Each centre lies within `tolerance` of the mean
     of its points. The fit is never worse than cutting the group into `k` equal bands of latitude.
     """
     numbered = number_rows(points.select(group, "latitude", "longitude"), ["latitude", "longitude"], [group])
-    moving = broadcast_if_small(_starting_centres(numbered, group, k))
+    moving = materialize(starting_centres(numbered, group, k))
     settled = []
-    for _ in range(_MAX_ITERATIONS):
-        fits = broadcast_if_small(_judge(_clusters(numbered.join(moving, group), group, k), group, k, tolerance))
+    for _ in range(MAX_ITERATIONS):
+        clusters = _clusters(lookup_join(numbered, moving, [group]), group, k)
+        fits = materialize(_fits(clusters, group, k, tolerance))
         settled.append(fits.where("settled"))
-        moving = fits.where("NOT settled").select(group, "centres")
+        moving = fits.where(~F.col("settled")).select(group, "centres")
         if moving.isEmpty():
-            return _centre_rows(reduce(DataFrame.union, settled), group)
-    raise RuntimeError(f"centres still move by more than {tolerance} after {_MAX_ITERATIONS} iterations")
-
-
-def _starting_centres(numbered: DataFrame, group: str, k: int) -> DataFrame:
-    """Per group a sorted array of `centres`, fitted on patches: the points of one band in one small map cell."""
-    size, larger = f"(group_total div {k})", f"(group_total % {k})"
-    band = F.expr(f"greatest((row_no - 1) div ({size} + 1), (row_no - 1 - {larger}) div nullif({size}, 0)) AS band")
-    patches = numbered.groupBy(group, band, grid.cell_of(_PATCHES_PER_DEGREE).alias("cell")).agg(
-        F.expr("count(*) AS weight"), F.expr("avg(latitude) AS latitude"), F.expr("avg(longitude) AS longitude")
-    )
-
-    def fit(key: tuple, patches_of_group: pd.DataFrame) -> pd.DataFrame:
-        centres = _fit_patches(patches_of_group.sort_values(["band", "cell"]), k)
-        return pd.DataFrame(centres, columns=["latitude", "longitude"]).assign(**{group: key[0]})
-
-    fitted = patches.groupBy(group).applyInPandas(fit, patches.select(group, "latitude", "longitude").schema)
-    return fitted.groupBy(group).agg(F.expr("sort_array(collect_list(struct(latitude, longitude))) AS centres"))
-
-
-def _fit_patches(patches: pd.DataFrame, k: int) -> np.ndarray:
-    """The best of several weighted fits: one that starts from the bands, and a few from k-means++ draws."""
-    places, weights = patches[["latitude", "longitude"]].to_numpy(), patches["weight"].to_numpy()
-    draw = partial(_draw_clusters, places, weights, k, np.random.default_rng(0))
-    starts = [patches["band"].to_numpy(), *(draw() for _ in range(_RANDOM_STARTS))]
-    fits = (_lloyd(places, weights, start) for start in starts)
-    return min(fits, key=lambda centres: weights @ _squared_distances(places, centres).min(axis=1))
-
-
-def _squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (places[:, :1] - centres[:, 0]) ** 2 + (places[:, 1:] - centres[:, 1]) ** 2
-
-
-def _draw_clusters(places: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    chosen, odds = [], weights
-    while len(chosen) < k and odds.sum() > 0:
-        chosen.append(random.choice(len(places), p=odds / odds.sum()))
-        odds = weights * _squared_distances(places, places[chosen]).min(axis=1)
-    return _squared_distances(places, places[chosen]).argmin(axis=1)
-
-
-def _lloyd(places: np.ndarray, weights: np.ndarray, clusters: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_ITERATIONS):
-        members = (clusters == cluster for cluster in np.unique(clusters))
-        centres = np.array([np.average(places[inside], axis=0, weights=weights[inside]) for inside in members])
-        previous, clusters = clusters, _squared_distances(places, centres).argmin(axis=1)
-        if (previous == clusters).all():
-            break
-    return centres
+            return _centre_rows(union_all(*settled), group)
+    raise RuntimeError(f"centres still move by more than {tolerance} after {MAX_ITERATIONS} iterations")
 
 
 def _clusters(points: DataFrame, group: str, k: int) -> DataFrame:
-    """Send each point to the first of its nearest `centres`, and describe the points that each centre got."""
-    offset = "({0} - get(centres, {1}).{0})"
-    squares = {
-        f"to_{i}": F.expr(" + ".join(f"{offset} * {offset}".format(axis, i) for axis in ("latitude", "longitude")))
-        for i in range(k)
-    }
-    nearest = (F.expr(f"if(to_{i} = distance, get(centres, {i}), NULL)") for i in range(k))
-    return (
-        points.withColumns(squares)
-        .withColumn("distance", F.least(*squares, F.lit(None)))
-        .withColumn("centre", F.coalesce(*nearest))
-        .groupBy(group, F.expr("centre.latitude AS centre_y"), F.expr("centre.longitude AS centre_x"))
-        .agg(
-            F.expr("count(*) AS points"),
-            F.expr("sum(distance) AS squared_distance"),
-            F.expr("avg(latitude) AS mean_y"),
-            F.expr("avg(longitude) AS mean_x"),
-            F.expr("(min(latitude) < max(latitude) OR min(longitude) < max(longitude)) AND max(distance) > 0 AS mixed"),
-            F.expr("max_by(latitude, distance) AS far_y"),
-            F.expr("max_by(longitude, distance) AS far_x"),
-        )
-    )
+    """Send each point to the first of its nearest `centres`, and describe the points that each `centre` got.
 
+    A cluster with several positions offers its `farthest` one as the place of a further centre.
+    """
+    centres = {f"distance_{place}": F.get("centres", place) for place in range(k)}
+    distances = {name: _squared_distance(centre) for name, centre in centres.items()}
+    if_nearest = [F.when(F.col(name) == F.col("distance"), centre) for name, centre in centres.items()]
+    clusters = (
+        points.withColumns(distances)
+        .withColumn("distance", F.array_min(F.array(*distances)))
+        .withColumn("centre", F.coalesce(*if_nearest))
+        .groupBy(group, "centre")
+    )
+    is_spread = (F.min("latitude") < F.max("latitude")) | (F.min("longitude") < F.max("longitude"))
+    farthest = _position(F.max_by("latitude", "distance"), F.max_by("longitude", "distance"))
+    return clusters.agg(
+        F.count("*").alias("points"),
+        F.sum("distance").alias("squared_distance"),
+        _position(F.avg("latitude"), F.avg("longitude")).alias("mean"),
+        F.when(is_spread & (F.max("distance") > 0), farthest).alias("farthest"),
+    )
 
-def _judge(clusters: DataFrame, group: str, k: int, tolerance: float) -> DataFrame:
-    """Per group its `clusters`, whether they are `settled`, and the `centres` to try next.
 
-    A group that is short of centres gains one at the farthest point of each cluster with several positions.
-    """
+def _fits(clusters: DataFrame, group: str, k: int, tolerance: float) -> DataFrame:
+    """Per group its at most `k` `clusters`, whether they are `settled`, and the `centres` to try next."""
+    drift = F.hypot(*(F.col(f"mean.{axis}") - F.col(f"centre.{axis}") for axis in ("latitude", "longitude")))
+    has_all_centres = (F.count("*") == k) | (F.count("farthest") == 0)
+    candidates = F.concat(F.collect_list("mean"), F.sort_array(F.collect_list("farthest")))
     return clusters.groupBy(group).agg(
-        F.expr("sort_array(collect_list(struct(centre_y, centre_x, points, squared_distance))) AS clusters"),
-        F.expr("sum(points) AS group_points"),
-        F.expr(
-            f"""max(hypot(mean_y - centre_y, mean_x - centre_x)) <= {tolerance}
-                AND (count(*) = {k} OR NOT bool_or(mixed)) AS settled"""
-        ),
-        F.expr(
-            f"""sort_array(slice(
-                    collect_list(struct(mean_y AS latitude, mean_x AS longitude))
-                    || sort_array(collect_list(struct(far_y AS latitude, far_x AS longitude)) FILTER (WHERE mixed)),
-                    1, {k})) AS centres"""
-        ),
+        F.sort_array(F.collect_list(F.struct("centre", "points", "squared_distance"))).alias("clusters"),
+        F.sum("points").alias("group_points"),
+        ((F.max(drift) <= tolerance) & has_all_centres).alias("settled"),
+        F.sort_array(F.slice(candidates, 1, k)).alias("centres"),
     )
 
 
 def _centre_rows(fits: DataFrame, group: str) -> DataFrame:
-    return fits.select(group, "group_points", F.posexplode("clusters")).selectExpr(
+    clusters = fits.select(group, "group_points", F.posexplode("clusters").alias("place", "cluster"))
+    return clusters.select(
         group,
-        "pos + 1 AS centre_no",
-        "col.centre_y AS latitude",
-        "col.centre_x AS longitude",
-        "col.points",
+        (F.col("place") + 1).alias("centre_no"),
+        "cluster.centre.*",
+        "cluster.points",
         "group_points",
-        "col.squared_distance",
+        "cluster.squared_distance",
     )
+
+
+def _squared_distance(centre: Column) -> Column:
+    north, east = F.col("latitude") - centre["latitude"], F.col("longitude") - centre["longitude"]
+    return north * north + east * east
+
+
+def _position(latitude: Column, longitude: Column) -> Column:
+    return F.struct(latitude.alias("latitude"), longitude.alias("longitude"))

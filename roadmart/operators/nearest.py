@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmart.operators.joins import salted_join
@@ -18,30 +18,33 @@ def nearest_join(rows: DataFrame, donors: DataFrame, line: Sequence[str], positi
     columns, in order. Both sides are reduced to distinct positions and the line is cut into sections, so a sorted
     group holds a bounded number of rows however busy the line is.
     """
-    length = _SECTION_GAPS * max(max_gap, 1)
     at = F.col(position)
+    section_length = _SECTION_GAPS * max(max_gap, 1)
+    sections_in_reach = F.sequence(F.floor((at - max_gap) / section_length), F.floor((at + max_gap) / section_length))
     payload = [name for name in donors.columns if name not in (*line, position)]
-    sections_in_reach = F.sequence(F.floor((at - max_gap) / length), F.floor((at + max_gap) / length))
-    offers = (
+    offered = (
         donors.groupBy(*line, position)
         .agg(F.min(F.struct(position, *payload)).alias("donor"))
         .withColumn("_section", F.explode(sections_in_reach))
     )
-    asks = rows.select(*line, position).distinct().withColumn("_section", F.floor(at / length))
-    is_ask = F.col("donor").isNull()
+    wanted = rows.select(*line, position).distinct().withColumn("_section", F.floor(at / section_length))
+    marks = offered.unionByName(wanted, allowMissingColumns=True)
+    return salted_join(rows, _nearest_donors(marks, line, position, max_gap), [*line, position], "left")
 
-    def closest(direction: Column) -> Column:
-        passed = Window.partitionBy(*line, "_section").orderBy(direction, is_ask)
-        return F.last("donor", ignorenulls=True).over(passed.rowsBetween(Window.unboundedPreceding, 0))
 
-    gap_below, gap_above = at - F.col("_below")[position], F.col("_above")[position] - at
-    nearest = F.when(gap_below <= F.least(gap_above, F.lit(max_gap)), F.col("_below")).when(
-        gap_above <= max_gap, F.col("_above")
-    )
-    answers = (
-        offers.unionByName(asks, allowMissingColumns=True)
-        .withColumns({"_below": closest(at.asc()), "_above": closest(at.desc())})
-        .where(is_ask)
-        .select(*line, position, nearest.alias("donor"))
+def _nearest_donors(marks: DataFrame, line: Sequence[str], position: str, max_gap: int) -> DataFrame:
+    """Walk each section both ways, and give the marks without a `donor` the nearer of the two passed last."""
+    at = F.col(position)
+    is_wanted = F.col("donor").isNull()
+    passed = Window.partitionBy(*line, "_section").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_donor = F.last("donor", ignorenulls=True)
+    flanked = marks.withColumns(
+        {
+            "below": last_donor.over(passed.orderBy(at.asc(), is_wanted)),
+            "above": last_donor.over(passed.orderBy(at.desc(), is_wanted)),
+        }
     )
-    return salted_join(rows, answers, [*line, position], "left")
+    below, above = F.col("below"), F.col("above")
+    gap_below, gap_above = at - below[position], above[position] - at
+    nearest = F.when(gap_below <= F.least(gap_above, F.lit(max_gap)), below).when(gap_above <= max_gap, above)
+    return flanked.where(is_wanted).select(*line, position, nearest.alias("donor"))

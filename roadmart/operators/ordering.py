@@ -1,18 +1,24 @@
-"""Rankings, row numbers and running totals that never sort a large input in one task."""
+"""Rankings, row numbers and running totals that never sort a large input in one task.
+
+A global order is cut into ranges that are sorted side by side. Each range then adds the size of those before it.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadmart.sources.scratch import broadcast_if_small, materialize
+from roadmart.functions.columns import ColumnOrName
+from roadmart.operators.joins import lookup_join
+from roadmart.sources.scratch import materialize
 
-type Order = Sequence[Column | str]
+type Order = Sequence[ColumnOrName]
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first `k` rows in the given order, led by their `place` from 1. The order should break all ties."""
-    return rows.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    place = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
 
 
 def number_rows(rows: DataFrame, order: Order, groups: Sequence[str] = ()) -> DataFrame:
@@ -20,18 +26,18 @@ def number_rows(rows: DataFrame, order: Order, groups: Sequence[str] = ()) -> Da
 
     With `groups`, whose values must not be null, each group is numbered on its own. Tied rows get consecutive numbers.
     """
-    ranged = materialize(
-        _into_ranges(rows, [*groups, *order])
-        .sortWithinPartitions(*groups, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
-    )
-    sizes = ranged.groupBy("_range", *groups).agg(F.expr("count(*) AS _size"), F.expr("min(_position) AS _first"))
+    in_order = _into_ranges(rows, [*groups, *order]).sortWithinPartitions(*groups, *order)
+    # These ids are consecutive inside a partition, so a row's distance from the first is its place in the range.
+    ranged = materialize(in_order.withColumn("_position", F.monotonically_increasing_id()))
+    sizes = ranged.groupBy("_range", *groups).agg(F.count("*").alias("_size"), F.min("_position").alias("_first"))
     starts = _range_starts(sizes, groups)
-    # Without groups there is exactly one start per shuffle partition.
-    starts = broadcast_if_small(starts) if groups else F.broadcast(starts)
-    return ranged.join(starts, ["_range", *groups]).select(
-        *rows.columns, F.expr("_start + _position - _first + 1 AS row_no"), "group_total"
-    )
+    if groups:
+        with_starts = lookup_join(ranged, materialize(starts), ["_range", *groups])
+    else:
+        # There is at most one start per shuffle partition.
+        with_starts = ranged.join(F.broadcast(starts), "_range")
+    row_no = F.col("_start") + F.col("_position") - F.col("_first") + 1
+    return with_starts.select(*rows.columns, row_no.alias("row_no"), "group_total")
 
 
 def running_total(rows: DataFrame, order: Order, weight: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -39,20 +45,25 @@ def running_total(rows: DataFrame, order: Order, weight: str, groups: Sequence[s
 
     With `groups`, whose values must not be null, each group is summed on its own.
     """
-    ranged = materialize(_into_ranges(rows, [*groups, *order]).withColumn("_range", F.spark_partition_id()))
-    starts = _range_starts(ranged.groupBy("_range", *groups).agg(F.sum(weight).alias("_size")), groups)
-    so_far = Window.partitionBy("_range", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(starts, ["_range", *groups]).select(
-        *rows.columns, (F.col("_start") + F.sum(weight).over(so_far)).alias("running_total"), "group_total"
-    )
+    ranged = materialize(_into_ranges(rows, [*groups, *order]))
+    sizes = ranged.groupBy("_range", *groups).agg(F.sum(weight).alias("_size"))
+    in_range = Window.partitionBy("_range", *groups).orderBy(*order)
+    total = F.col("_start") + F.sum(weight).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    with_starts = ranged.join(_range_starts(sizes, groups), ["_range", *groups])
+    return with_starts.select(*rows.columns, total.alias("running_total"), "group_total")
 
 
 def _into_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """Cut the order into even ranges. The source partition breaks ties, so a run of equal rows is cut as well.
+    """Cut the order into even ranges, numbered as `_range`. The source partition breaks ties between equal rows.
 
-    The cuts come from a sample, so callers store the result before they read it twice.
+    Spark chooses the cuts anew in each execution, so callers store the result before they read it twice.
     """
-    return rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
+    return (
+        rows.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(*order, "_source")
+        .drop("_source")
+        .withColumn("_range", F.spark_partition_id())
+    )
 
 
 def _range_starts(sizes: DataFrame, groups: Sequence[str]) -> DataFrame:

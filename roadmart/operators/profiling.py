@@ -1,29 +1,44 @@
-"""Getting much out of one scan of raw text."""
+"""Answering many questions about raw text from one scan."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadmart.functions.columns import ColumnOrName, as_column
+from roadmart.functions.labels import code_label
 
-def aggregate_rows(rows: DataFrame, findings: Iterable[Mapping[str, Column | str | int]]) -> DataFrame:
-    """One output row per finding, each a mapping from output column to a constant or an aggregate over all `rows`.
+# One row of a report: each output column with its constant or aggregate.
+type Finding = Mapping[str, Column | str | int | None]
+
+
+def aggregate_rows(rows: DataFrame, findings: Sequence[Finding]) -> DataFrame:
+    """One output row per finding, with its aggregates taken over all `rows`.
 
     All aggregates share one scan, and every finding is returned even if there are no rows.
     """
-    findings = list(findings)
     names = list(findings[0])
     columns = [F.array(*(F.lit(finding[name]) for finding in findings)).alias(name) for name in names]
     return rows.agg(*columns).select(F.inline(F.arrays_zip(*names)))
 
 
-def parse_distinct(rows: DataFrame, texts: Sequence[Column | str], parsed: Mapping[str, Column]) -> DataFrame:
+def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per `column_name` of the given text columns each distinct `value`, null included, with its `row_count`."""
+    # A column travels through the shuffle as its number, which is cheaper to hash and compare than its name.
+    values = rows.select(F.posexplode(F.array(*map(as_column, columns))).alias("column_no", "value"))
+    counts = values.groupBy("column_no", "value").agg(F.count("*").alias("row_count"))
+    return counts.select(code_label("column_no", columns).alias("column_name"), "value", "row_count")
+
+
+def parse_distinct(rows: DataFrame, texts: Sequence[ColumnOrName], parsed: Mapping[str, Column]) -> DataFrame:
     """The distinct combinations of `texts` with their `row_count`, and the columns `parsed` computed from them.
 
-    Raw text repeats heavily and grouping is far cheaper than parsing, so each spelling is parsed only once.
+    Raw text repeats heavily and grouping is far cheaper than parsing, so each spelling is parsed only once. A parsed
+    column replaces a text of the same name.
     """
+    row_count = F.count("*")
     # Always true. Depending on the count keeps a later filter, and the parsing inside it, from being pushed below it.
-    after_grouping = F.expr("count(*) > 0")
-    values = (F.when(after_grouping, value).alias(f"_{name}") for name, value in parsed.items())
-    counted = rows.groupBy(*texts).agg(F.expr("count(*) AS row_count"), *values)
+    after_grouping = row_count > 0
+    values = [F.when(after_grouping, value).alias(f"_{name}") for name, value in parsed.items()]
+    counted = rows.groupBy(*texts).agg(row_count.alias("row_count"), *values)
     return counted.drop(*parsed).withColumnsRenamed({f"_{name}": name for name in parsed})

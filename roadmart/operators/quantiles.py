@@ -6,10 +6,12 @@ tasks, and only the values at the wanted ranks are picked.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadmart.functions.columns import sum_if
 from roadmart.operators.ordering import running_total
 
 # A value this close to a fence counts as on it, whatever floating-point error the fence carries.
@@ -19,7 +21,7 @@ SLACK = 1e-9
 def metric_values(rows: DataFrame, metrics: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-null value of the numeric columns `metrics`: the columns `keep`, `metric` and `metric_value`."""
     values = [F.col(name).cast("double").alias(name) for name in metrics]
-    return rows.unpivot(list(keep), values, "metric", "metric_value").where("metric_value IS NOT NULL")
+    return rows.unpivot(list(keep), values, "metric", "metric_value").where(F.col("metric_value").isNotNull())
 
 
 @dataclass(frozen=True)
@@ -34,25 +36,28 @@ class Distribution:
     quartiles: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, metrics: Sequence[str]) -> "Distribution":
+    def of(cls, rows: DataFrame, metrics: Sequence[str]) -> Self:
         """Summarise the columns `metrics` in one pass over `rows`. Nulls are ignored."""
-        counted = metric_values(rows, metrics).groupBy("metric", "metric_value").agg(F.expr("count(*) AS frequency"))
+        counted = metric_values(rows, metrics).groupBy("metric", "metric_value").agg(F.count("*").alias("frequency"))
         ranked = running_total(counted, ["metric_value"], "frequency", groups=["metric"])
         quartiles = ranked.groupBy("metric").agg(
-            F.expr("max(group_total) AS value_count"), *(_quantile(n / 4).alias(f"q{n}") for n in (1, 2, 3))
+            F.max("group_total").alias("value_count"),
+            _quantile(0.25).alias("q1"),
+            _quantile(0.5).alias("q2"),
+            _quantile(0.75).alias("q3"),
         )
         return cls(ranked.select(counted.columns), quartiles)
 
     def fences(self, multiplier: float) -> DataFrame:
         """The quartiles with the upper `fence`, `multiplier` interquartile ranges above `q3`."""
-        return self.quartiles.withColumn("fence", F.col("q3") + multiplier * F.expr("q3 - q1"))
+        return self.quartiles.withColumn("fence", F.col("q3") + multiplier * _interquartile_range())
 
     def outlier_counts(self, multiplier: float) -> DataFrame:
         """Per metric the fence and the number of `outliers` beyond it."""
         return (
             self.histogram.join(F.broadcast(self.fences(multiplier)), "metric")
             .groupBy("metric", "value_count", "q1", "q3", "fence")
-            .agg(F.sum(F.when(_beyond_fence(), F.col("frequency")).otherwise(0)).alias("outliers"))
+            .agg(sum_if(_beyond_fence(), "frequency").alias("outliers"))
         )
 
     def outliers(self, values: DataFrame, multiplier: float) -> DataFrame:
@@ -62,28 +67,35 @@ class Distribution:
 
     def box_plots(self, reach: float) -> DataFrame:
         """Per metric the quartiles, whiskers of at most `reach` interquartile ranges, and the `fliers` beyond them."""
-        length = reach * F.expr("q3 - q1")
         value = F.col("metric_value")
-        inside = value.between(F.col("q1") - length - SLACK, F.col("q3") + length + SLACK)
+        longest_whisker = reach * _interquartile_range() + SLACK
+        inside = value.between(F.col("q1") - longest_whisker, F.col("q3") + longest_whisker)
         return (
             self.histogram.join(F.broadcast(self.quartiles), "metric")
             .groupBy("metric", "q1", "q2", "q3")
             .agg(
                 F.least("q1", F.min(F.when(inside, value))).alias("whisker_lo"),
                 F.greatest("q3", F.max(F.when(inside, value))).alias("whisker_hi"),
-                F.sum(F.when(inside, 0).otherwise(F.col("frequency"))).alias("fliers"),
+                sum_if(~inside, "frequency").alias("fliers"),
             )
             .select("metric", "whisker_lo", "q1", "q2", "q3", "whisker_hi", "fliers")
         )
 
 
+def _interquartile_range() -> Column:
+    return F.col("q3") - F.col("q1")
+
+
 def _beyond_fence() -> Column:
-    return F.expr("metric_value - fence") > SLACK
+    return F.col("metric_value") - F.col("fence") > SLACK
 
 
 def _quantile(level: float) -> Column:
-    """An aggregate over ranked values: the value at position `level * (n - 1)`, counted from 0."""
-    position = f"({level}d * (group_total - 1))"
-    below = f"min(metric_value) FILTER (WHERE running_total > floor({position}))"
-    above = f"min(metric_value) FILTER (WHERE running_total > ceil({position}))"
-    return F.expr(f"{below} + ({above} - {below}) * max({position} - floor({position}))")
+    """An aggregate over one metric's ranked values: the value at position `level * (n - 1)`, counted from 0."""
+    position = level * (F.col("group_total") - 1)
+    below, above = _value_at(F.floor(position)), _value_at(F.ceil(position))
+    return below + (above - below) * F.max(position - F.floor(position))
+
+
+def _value_at(position: Column) -> Column:
+    return F.min(F.when(F.col("running_total") > position, F.col("metric_value")))

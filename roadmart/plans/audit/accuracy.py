@@ -1,4 +1,7 @@
-"""Accuracy: values outside their domain, scattered spellings, and accidents of implausible size or severity."""
+"""Accuracy: values outside their domain, scattered spellings, and accidents of implausible size or severity.
+
+`counts` is the result of `structure.raw_value_counts` for at least the columns that a finding looks at.
+"""
 
 from collections.abc import Sequence
 
@@ -7,11 +10,12 @@ from pyspark.sql import functions as F
 
 from roadmart.domain import STATE_CODES
 from roadmart.functions import parsing
+from roadmart.functions.columns import sum_if
 from roadmart.layouts import RAW_ALIASES
 from roadmart.operators.joins import with_total
-from roadmart.operators.profiling import aggregate_rows, parse_distinct
+from roadmart.operators.profiling import aggregate_rows
 from roadmart.operators.quantiles import Distribution, metric_values
-from roadmart.sources.csv_files import with_raw_columns
+from roadmart.sources.drift import with_raw_columns
 from roadmart.sources.scratch import materialize
 
 # In interquartile ranges: how far above the third quartile a value is extreme, and how far a whisker reaches.
@@ -20,35 +24,40 @@ WHISKER = 1.5
 
 KEY_CATEGORIES = ("causa_acidente", "condicao_metereologica", "fase_dia", "classificacao_acidente")
 
+# The victims of an accident with their raw counters, and the severity ratios with their dividends and divisors.
 _VICTIMS = {"deaths": "mortos", "serious": "feridos_graves", "slight": "feridos_leves"}
-_RATIOS = (("deaths", "slight"), ("deaths", "serious"), ("serious", "slight"))
-METRICS = ("people", "vehicles", *(f"{worse}_per_{milder}" for worse, milder in _RATIOS))
+_RATIOS = {
+    "deaths_per_slight": ("deaths", "slight"),
+    "deaths_per_serious": ("deaths", "serious"),
+    "serious_per_slight": ("serious", "slight"),
+}
+
+METRICS = ("people", "vehicles", *_RATIOS)
 
 
-def domain_violations(raw: DataFrame, column: str = "uf", allowed: Sequence[str] = STATE_CODES) -> DataFrame:
+def domain_violations(counts: DataFrame, column: str = "uf", allowed: Sequence[str] = STATE_CODES) -> DataFrame:
     """Each non-null `raw_value` that is not an allowed code even when trimmed and in another case, with its rows."""
-    spellings = parse_distinct(raw, [column], {"code": F.upper(parsing.trimmed(column))})
-    invalid = spellings.where(~F.col("code").isin([code.upper() for code in allowed]))
-    return with_total(invalid.select(F.col(column).alias("raw_value"), "row_count"), "row_count", "total_rows")
+    is_allowed = F.upper(parsing.trimmed("value")).isin([code.upper() for code in allowed])
+    invalid = counts.where((F.col("column_name") == column) & ~is_allowed)
+    return with_total(invalid.select(F.col("value").alias("raw_value"), "row_count"), "row_count", "total_rows")
 
 
-def category_cardinality(raw: DataFrame, columns: Sequence[str] = KEY_CATEGORIES) -> DataFrame:
+def category_cardinality(counts: DataFrame, columns: Sequence[str] = KEY_CATEGORIES) -> DataFrame:
     """Per category column its distinct raw `spellings`, and the `categories` that cleaning leaves of them."""
+    column = F.col("column_name")
     categories = (
-        with_raw_columns(raw)
-        .unpivot([], list(columns), "source", "value")
-        .distinct()
-        .groupBy("source", parsing.clean_category("value"))
-        .agg(F.expr("count(value) AS spellings"))
+        counts.where(column.isin(*columns))
+        .groupBy(column, parsing.clean_category("value"))
+        .agg(F.count("value").alias("spellings"))
     )
-    findings = (
+    findings = [
         {
             "column_name": RAW_ALIASES.get(name, name),
-            "spellings": F.coalesce(F.sum(F.when(F.col("source") == name, F.col("spellings"))), F.lit(0)),
-            "categories": F.count_if(F.col("source") == name),
+            "spellings": sum_if(column == name, "spellings"),
+            "categories": F.count_if(column == name),
         }
         for name in columns
-    )
+    ]
     return aggregate_rows(categories, findings)
 
 
@@ -57,13 +66,21 @@ def accident_rollup(raw: DataFrame) -> DataFrame:
 
     A ratio is null unless its divisor is positive. A repeated person is summed again, as a naive reader would.
     """
-    accidents = with_raw_columns(raw).groupBy("id").agg(
-        F.expr("count(DISTINCT pesid) AS people"),
-        F.expr("count(DISTINCT id_veiculo) AS vehicles"),
-        *(F.sum(parsing.parse_count(counter)).alias(name) for name, counter in _VICTIMS.items()),
-    )
-    return accidents.selectExpr(
-        "*", *(f"if({milder} > 0, {worse} / {milder}, NULL) AS {worse}_per_{milder}" for worse, milder in _RATIOS)
+    victims = {name: parsing.parse_count(counter) for name, counter in _VICTIMS.items()}
+    ratios = {
+        name: F.when(F.col(divisor) > 0, F.col(dividend) / F.col(divisor))
+        for name, (dividend, divisor) in _RATIOS.items()
+    }
+    return (
+        with_raw_columns(raw)
+        .withColumns(victims)
+        .groupBy("id")
+        .agg(
+            F.count_distinct("pesid").alias("people"),
+            F.count_distinct("id_veiculo").alias("vehicles"),
+            *(F.sum(name).alias(name) for name in victims),
+        )
+        .withColumns(ratios)
     )
 
 

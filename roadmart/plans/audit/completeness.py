@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmart.functions.parsing import is_missing, parse_date
@@ -13,22 +13,20 @@ from roadmart.operators.profiling import aggregate_rows
 
 
 def missing_profile(raw: DataFrame) -> DataFrame:
-    """Every column with its number and share of `missing` values, ranked from most to fewest."""
-    findings = (
-        {"column_name": name, "missing": F.count_if(is_missing(name)), "row_count": F.count("*")}
-        for name in raw.columns
-    )
+    """Every column with its number and share of `missing` values, and its `place` from most to fewest."""
+    all_rows = F.count("*")
+    findings = [
+        {"column_name": name, "missing": F.count_if(is_missing(name)), "row_count": all_rows} for name in raw.columns
+    ]
+    place = F.row_number().over(Window.orderBy(F.desc("missing"), "column_name"))
     return aggregate_rows(raw, findings).select(
-        F.expr("row_number() OVER (ORDER BY missing DESC, column_name) AS place"),
-        "column_name",
-        "missing",
-        percent("missing", "row_count").alias("missing_pct"),
+        place.alias("place"), "column_name", "missing", percent("missing", "row_count").alias("missing_pct")
     )
 
 
 def worst_column(profile: DataFrame, ignored: Sequence[str] = KEY_COLUMNS) -> DataFrame:
     """The row of a missing profile for the business column with most gaps; no row if all of them are complete."""
-    incomplete = profile.where("missing > 0").where(~F.col("column_name").isin(*ignored))
+    incomplete = profile.where((F.col("missing") > 0) & ~F.col("column_name").isin(*ignored))
     return incomplete.orderBy("place").limit(1).drop("place")
 
 
@@ -50,23 +48,28 @@ def missing_by_group(raw: DataFrame, column: str | None, group: str = "uf") -> D
 
 def missing_patterns(raw: DataFrame) -> DataFrame:
     """Each set of columns that go missing together, with its rows, to tell omitted blocks from scattered gaps."""
-    pattern = F.concat_ws(",", *(F.when(is_missing(name), name) for name in sorted(raw.columns)))
-    patterns = raw.groupBy(pattern.alias("missing_columns")).agg(F.expr("count(*) AS row_count"))
-    return with_total(patterns, "row_count", "all_rows").selectExpr(
+    names_if_missing = [F.when(is_missing(name), name) for name in sorted(raw.columns)]
+    patterns = raw.groupBy(F.concat_ws(",", *names_if_missing).alias("missing_columns")).agg(
+        F.count("*").alias("row_count")
+    )
+    return with_total(patterns, "row_count", "all_rows").select(
         "missing_columns",
-        "if(missing_columns = '', 0, size(split(missing_columns, ','))) AS column_count",
+        F.size(F.array_remove(F.split("missing_columns", ","), "")).alias("column_count"),
         "row_count",
-        "row_count / all_rows AS share",
+        (F.col("row_count") / F.col("all_rows")).alias("share"),
     )
 
 
 def _missing_by(raw: DataFrame, column: str | None, source: str, group: Column) -> DataFrame:
     """Count per raw text of `source` first, so that `group` is derived once per spelling and not once per row."""
-    rows, gaps = (raw, F.count_if(is_missing(column))) if column else (raw.limit(0), F.count("*"))
+    if column is None:
+        raw, has_gap = raw.limit(0), F.lit(False)
+    else:
+        has_gap = is_missing(column)
     return (
-        rows.groupBy(source)
-        .agg(F.expr("count(*) AS row_count"), gaps.alias("missing"))
+        raw.groupBy(source)
+        .agg(F.count("*").alias("row_count"), F.count_if(has_gap).alias("missing"))
         .groupBy(F.lit(column).cast("string").alias("column_name"), group)
-        .agg(F.expr("sum(row_count) AS row_count"), F.expr("sum(missing) AS missing"))
+        .agg(F.sum("row_count").alias("row_count"), F.sum("missing").alias("missing"))
         .withColumn("missing_pct", percent("missing", "row_count"))
     )

@@ -1,137 +1,113 @@
-"""Consistency: do the values of a row, and the rows of an accident, agree with each other?"""
+"""Consistency of single rows: do the values of a raw row agree with each other?
+
+1. A counter or the number of people is negative.
+2. There are victims but no vehicle.
+3. Slightly and seriously injured do not add up to the injured.
+4. The five counters do not add up to the people.
+5. The classification claims deaths, and the row has none.
+6. The classification claims no victims, and the row has some.
+7. A coordinate is zero or lies outside the country.
+
+Rules 3 and 4 are skipped if the layout lacks their total.
+"""
+
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.domain import BRAZIL, DEATHS_LABEL, NO_VICTIMS_LABEL, UNKNOWN_ID, Box
 from roadmart.functions import parsing
-from roadmart.layouts import COUNTERS
-from roadmart.operators.joins import HotKeys
+from roadmart.functions.columns import compiled_apart, sum_if
+from roadmart.layouts import COUNTERS, KEY_COLUMNS, TOTALS
 from roadmart.operators.profiling import aggregate_rows, parse_distinct
-from roadmart.sources.csv_files import with_raw_columns
+from roadmart.sources.drift import with_raw_columns
+
+RULE_NUMBERS = range(1, 8)
 
 # Stands in `rule_no` for "at least one rule".
 ANY_RULE = 0
 
-# The accident's stated totals, which an extract may lack, and the rule that needs each.
-_TOTALS = {"feridos": 3, "pessoas": 4}
+_LABEL = "classificacao_acidente"
+
+
+@dataclass(frozen=True)
+class RuleSettings:
+    """Where accidents can lie, and the patterns by which a lower-case classification claims deaths or no victims."""
+
+    box: Box = BRAZIL
+    deaths_label: str = DEATHS_LABEL
+    no_victims_label: str = NO_VICTIMS_LABEL
 
-_ACCIDENT_ATTRIBUTES = ("data_inversa", "uf", "br", "classificacao_acidente", "condicao_meteorologica", "fase_dia")
 
+DEFAULT_SETTINGS = RuleSettings()
 
-def rule_violations(
-    raw: DataFrame, box: Box = BRAZIL, deaths_label: str = DEATHS_LABEL, no_victims_label: str = NO_VICTIMS_LABEL
-) -> DataFrame:
-    """Per `rule_no`, and for `ANY_RULE`, the number of raw rows that are `violations`, all from one scan.
 
-    1. A counter or the number of people is negative.
-    2. There are victims but no vehicle.
-    3. Slightly and seriously injured do not add up to the injured.
-    4. The five counters do not add up to the people.
-    5. The classification claims deaths, and the row has none.
-    6. The classification claims no victims, and the row has some.
-    7. A coordinate is zero or lies outside the box.
+def rule_violations(raw: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per `rule_no`, and for `ANY_RULE`, the number of rows that are `violations`; null for a skipped rule.
 
-    Rules 3 and 4 are skipped, with null violations, if the layout lacks their total.
+    One scan reduces the rows to the few distinct combinations of what the rules look at.
     """
-    has_victims = F.expr("greatest(mortos, feridos_leves, feridos_graves) > 0")
-    label = F.lower("classificacao_acidente")
+    counts = _parsed_counts()
+    flagged = _with_row_flags(raw, settings.box)
+    combinations = parse_distinct(flagged, [*counts, _LABEL, "no_vehicle", "misplaced"], counts)
+    rules = _applicable_rules(raw.columns, settings)
+    rules[ANY_RULE] = F.greatest(*rules.values())
+    findings = [
+        {"rule_no": rule_no, "violations": sum_if(rules[rule_no], "row_count") if rule_no in rules else None}
+        for rule_no in (*RULE_NUMBERS, ANY_RULE)
+    ]
+    return aggregate_rows(combinations, findings)
+
+
+def judged_records(raw: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every raw row as the rules see it, so that a count of violations can be traced to its records.
+
+    Returns the identifiers and classification as stored, the counts and coordinates as numbers, and `broken_rules`:
+    the numbers of the rules that the row breaks, joined by ','.
+    """
+    counts = _parsed_counts()
+    rules = _applicable_rules(raw.columns, settings)
+    broken_rules = F.concat_ws(",", *(F.when(broken, str(rule_no)) for rule_no, broken in rules.items()))
+    parsed = _with_row_flags(raw, settings.box).withColumns(compiled_apart(counts))
+    return parsed.select(*KEY_COLUMNS, _LABEL, *counts, "latitude", "longitude", broken_rules.alias("broken_rules"))
+
+
+def _applicable_rules(layout: Collection[str], settings: RuleSettings) -> dict[int, Column]:
+    """By rule number, the condition that is true for the parsed rows which break the rule."""
+    has_victims = F.greatest("mortos", "feridos_leves", "feridos_graves") > 0
+    label = F.lower(_LABEL)
     rules = {
         1: F.least(*COUNTERS, "pessoas") < 0,
         2: has_victims & F.col("no_vehicle"),
-        3: F.expr("feridos_leves + feridos_graves != feridos"),
-        4: F.expr(f"{' + '.join(COUNTERS)} != pessoas"),
-        5: label.rlike(deaths_label) & F.expr("mortos = 0"),
-        6: label.rlike(no_victims_label) & has_victims,
+        3: F.col("feridos_leves") + F.col("feridos_graves") != F.col("feridos"),
+        4: sum(map(F.col, COUNTERS)) != F.col("pessoas"),
+        5: label.rlike(settings.deaths_label) & (F.col("mortos") == 0),
+        6: label.rlike(settings.no_victims_label) & has_victims,
         7: F.col("misplaced"),
     }
-    skipped = {rule_no for total, rule_no in _TOTALS.items() if total not in raw.columns}
-    rules[ANY_RULE] = F.greatest(*(broken for rule_no, broken in rules.items() if rule_no not in skipped))
+    if "feridos" not in layout:
+        del rules[3]
+    if "pessoas" not in layout:
+        del rules[4]
+    return rules
 
-    def violations(rule_no: int) -> Column:
-        counted = F.coalesce(F.sum(F.when(rules[rule_no], F.col("row_count"))), F.lit(0))
-        return F.lit(None) if rule_no in skipped else counted
 
-    findings = ({"rule_no": rule_no, "violations": violations(rule_no)} for rule_no in rules)
-    return aggregate_rows(_rule_inputs(raw, box), findings)
+def _parsed_counts() -> dict[str, Column]:
+    return {name: parsing.parse_count(name) for name in (*COUNTERS, *TOTALS)}
 
 
-def _rule_inputs(raw: DataFrame, box: Box) -> DataFrame:
-    """The few distinct combinations of what the rules look at, each with its `row_count`."""
-    numbers = (*COUNTERS, *_TOTALS)
+def _with_row_flags(raw: DataFrame, box: Box) -> DataFrame:
+    """Parse the coordinates, and reduce the columns with many values to the flags `no_vehicle` and `misplaced`."""
     coordinates = {name: parsing.parse_number(name) for name in ("latitude", "longitude")}
-    located = with_raw_columns(raw).withColumns(coordinates)
-    misplaced = F.expr(
-        f"""latitude = 0 OR latitude NOT BETWEEN {box.south} AND {box.north}
-            OR longitude = 0 OR longitude NOT BETWEEN {box.west} AND {box.east} AS misplaced"""
-    )
-    no_vehicle = (parsing.is_missing("id_veiculo") | (F.col("id_veiculo") == UNKNOWN_ID)).alias("no_vehicle")
-    texts = [*numbers, "classificacao_acidente", no_vehicle, misplaced]
-    return parse_distinct(located, texts, {name: parsing.parse_count(name) for name in numbers})
-
+    flags = {
+        "no_vehicle": parsing.is_missing("id_veiculo") | (F.col("id_veiculo") == UNKNOWN_ID),
+        "misplaced": _is_impossible("latitude", box.south, box.north) | _is_impossible("longitude", box.west, box.east),
+    }
+    return with_raw_columns(raw).withColumns(coordinates).withColumns(flags)
 
-def contradicted_accidents(raw: DataFrame) -> DataFrame:
-    """Accidents whose stated totals or classification disagree with their identified people, each counted once.
 
-    The row rules compare one person's counters with totals of the whole accident, and so raise many false alarms.
-    """
-    numbers = (*COUNTERS, *_TOTALS)
-    label = F.lower("classificacao_acidente")
-    people = (
-        with_raw_columns(raw)
-        .groupBy(parsing.parse_id("id").alias("id"), parsing.clean_identifier("pesid").alias("pesid"))
-        .agg(
-            *(F.max(parsing.parse_count(name)).alias(name) for name in numbers),
-            F.bool_or(label.rlike(DEATHS_LABEL)).alias("claims_deaths"),
-            F.bool_or(label.rlike(NO_VICTIMS_LABEL)).alias("claims_no_victims"),
-        )
-        .where("id IS NOT NULL")
-    )
-
-    def counted(*counters: str) -> Column:
-        return F.expr(f"sum(if(pesid = '{UNKNOWN_ID}', 0, {' + '.join(counters)}))")
-
-    accidents = people.groupBy("id").agg(
-        F.expr("max(pessoas) AS stated_people"),
-        counted(*COUNTERS).alias("counted_people"),
-        F.expr("max(feridos) AS stated_injured"),
-        counted("feridos_leves", "feridos_graves").alias("counted_injured"),
-        counted("mortos").alias("counted_deaths"),
-        F.expr("bool_or(claims_deaths) IS TRUE AS claims_deaths"),
-        F.expr("bool_or(claims_no_victims) IS TRUE AS claims_no_victims"),
-    )
-    return accidents.selectExpr(
-        "* EXCEPT (claims_deaths, claims_no_victims)",
-        "stated_people != counted_people OR stated_injured != counted_injured AS totals_differ",
-        """(claims_deaths AND counted_deaths = 0)
-           OR (claims_no_victims AND greatest(counted_deaths, counted_injured) > 0) AS label_differs""",
-    ).where("totals_differ OR label_differs")
-
-
-def attribute_conflicts(trusted: DataFrame) -> DataFrame:
-    """Per accident and attribute of the accident itself on which its trusted rows disagree, how much they do.
-
-    `odd_rows` are those without the most frequent value. Such an accident counts twice in groupings by that attribute.
-    """
-    variants = trusted.groupBy("id", *_ACCIDENT_ATTRIBUTES, "latitude", "longitude").agg(F.expr("count(*) AS votes"))
-    divided = (
-        variants.groupBy("id")
-        .agg(F.expr("count(*) AS variants"), F.expr("sum(votes) AS row_count"))
-        .where("variants > 1")
-    )
-    values = [F.expr(f"string({name}) AS {name}") for name in _ACCIDENT_ATTRIBUTES]
-    position = F.expr("format_string('%s %s', latitude, longitude) AS position")
-    return (
-        HotKeys.find(trusted, ["id"])
-        .join(variants, divided, ["id"])
-        .unpivot(["id", "row_count", "votes"], [*values, position], "attribute_name", "value")
-        .groupBy("id", "attribute_name", "row_count", "value")
-        .agg(F.expr("sum(votes) AS votes"))
-        .groupBy("id", "attribute_name")
-        .agg(
-            F.expr("count(*) AS distinct_values"),
-            F.expr("max(row_count) AS row_count"),
-            F.expr("max(row_count) - max(votes) AS odd_rows"),
-        )
-        .where("distinct_values > 1")
-    )
+def _is_impossible(coordinate: str, lowest: float, highest: float) -> Column:
+    degrees = F.col(coordinate)
+    return (degrees == 0) | ~degrees.between(lowest, highest)

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadmart.functions.columns import as_column
 from roadmart.functions.parsing import parse_number
-from roadmart.functions.quoting import quoted
 from roadmart.operators.profiling import aggregate_rows
-from roadmart.plans.audit.accuracy import accident_rollup
-from roadmart.sources.csv_files import with_raw_columns
+from roadmart.sources.drift import with_raw_columns
 
 LEVELS_PCT = (1, 25, 50, 75, 99)
 NUMERIC_COLUMNS = ("idade", "km", "latitude", "longitude")
@@ -25,47 +24,69 @@ _QUANTILE_ACCURACY = 2_000
 def distinct_estimates(raw: DataFrame) -> DataFrame:
     """Per column the exact number of `non_null` values and an estimate of the distinct ones."""
     # Sketches skip empty texts, so they are fed hashes. A projection of its own computes those in generated code.
-    hashes = raw.selectExpr(*(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in map(quoted, raw.columns)))
-
-    def finding(name: str) -> dict:
-        estimate = F.expr(f"hll_sketch_estimate(hll_sketch_agg({quoted(name)}, {_REGISTER_BITS}))")
-        return {"column_name": name, "non_null": F.count(quoted(name)), "distinct_estimate": estimate}
-
-    return aggregate_rows(hashes, map(finding, raw.columns))
+    hashes = {f"hash_{place}": _hash_or_null(name) for place, name in enumerate(raw.columns)}
+    findings = [
+        {
+            "column_name": name,
+            "non_null": F.count(hashed),
+            "distinct_estimate": F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _REGISTER_BITS)),
+        }
+        for name, hashed in zip(raw.columns, hashes, strict=True)
+    ]
+    return aggregate_rows(raw.withColumns(hashes), findings)
 
 
 def quantile_estimates(raw: DataFrame, levels_pct: Sequence[int] = LEVELS_PCT) -> DataFrame:
     """Estimated quantiles of people and vehicles per accident, and of the numeric columns per row."""
-    fractions = [level / 100 for level in levels_pct]
-
-    def finding(name: str) -> dict:
-        estimates = F.percentile_approx(name, fractions, _QUANTILE_ACCURACY)
-        return {"metric": name, "value_count": F.count(name), "estimates": estimates}
-
-    def summarise(rows: DataFrame) -> DataFrame:
-        return aggregate_rows(rows, map(finding, rows.columns))
-
-    sizes = accident_rollup(raw).selectExpr("double(people) AS people", "double(vehicles) AS vehicles")
-    numbers = with_raw_columns(raw).select(*(parse_number(name).alias(name) for name in NUMERIC_COLUMNS))
-    by_level = F.explode(F.map_from_arrays(F.lit(list(levels_pct)), "estimates")).alias("level_pct", "estimate")
-    summaries = summarise(sizes).union(summarise(numbers))
-    return summaries.select("*", by_level).select("metric", "level_pct", "value_count", "estimate")
+    raw = with_raw_columns(raw)
+    accidents = raw.groupBy("id").agg(
+        F.count_distinct("pesid").cast("double").alias("people"),
+        F.count_distinct("id_veiculo").cast("double").alias("vehicles"),
+    )
+    numbers = raw.select(*(parse_number(name).alias(name) for name in NUMERIC_COLUMNS))
+    return _quantiles(accidents.drop("id"), levels_pct).union(_quantiles(numbers, levels_pct))
 
 
 def dominant_values(raw: DataFrame, columns: Sequence[str] = KEY_LIKE_COLUMNS, min_share_pct: int = 1) -> DataFrame:
     """Every non-null `raw_value` that fills at least `min_share_pct` of a column, such as a placeholder id.
 
-    A first scan finds a bounded list of candidates that is sure to hold them all, and a second counts only those.
+    A first scan finds candidates that are sure to include them all, and a second counts only those. There are at most
+    `200 / min_share_pct` candidates per column, each a 64-bit hash, so they are safe to broadcast.
     """
     texts = with_raw_columns(raw).select(*columns)
     hashes = texts.select(*(F.xxhash64(name).alias(name) for name in columns))
-    candidates = {value for found in hashes.freqItems(list(columns), min_share_pct / 200).first() for value in found}
-    is_candidate = F.expr(f"xxhash64(raw_value) IN ({', '.join(f'{value}L' for value in candidates) or 'NULL'})")
+    frequent = hashes.freqItems(list(columns), support=min_share_pct / 200)
+    candidates = frequent.select(F.explode(F.concat(*frequent.columns)).alias("candidate"))
     return (
         texts.unpivot([], list(columns), "column_name", "raw_value")
-        .where(F.col("raw_value").isNotNull() & is_candidate)
+        .where(F.col("raw_value").isNotNull())
+        .join(F.broadcast(candidates), F.xxhash64("raw_value") == F.col("candidate"), "left_semi")
         .groupBy("column_name", "raw_value")
-        .agg(F.expr("count(*) AS rows_estimate"))
+        .agg(F.count("*").alias("rows_estimate"))
         .withColumn("total_rows", texts.agg(F.count("*")).scalar())
-        .where(f"100 * rows_estimate >= {min_share_pct:d} * total_rows")
+        .where(100 * F.col("rows_estimate") >= min_share_pct * F.col("total_rows"))
+    )
+
+
+def _hash_or_null(name: str) -> Column:
+    value = as_column(name)
+    return F.when(F.isnotnull(value), F.xxhash64(value))
+
+
+def _quantiles(numbers: DataFrame, levels_pct: Sequence[int]) -> DataFrame:
+    """Per column, as `metric`, and `level_pct` the `estimate`. A column without a value gives no rows."""
+    fractions = [level / 100 for level in levels_pct]
+    findings = [
+        {
+            "metric": name,
+            "value_count": F.count(name),
+            "estimates": F.percentile_approx(name, fractions, _QUANTILE_ACCURACY),
+        }
+        for name in numbers.columns
+    ]
+    by_level = F.map_from_arrays(F.lit(list(levels_pct)), "estimates")
+    return (
+        aggregate_rows(numbers, findings)
+        .select("metric", "value_count", F.explode(by_level).alias("level_pct", "estimate"))
+        .select("metric", "level_pct", "value_count", "estimate")
     )

@@ -1,44 +1,63 @@
 """The data-quality audit over the input tables of a data folder."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.domain import AUDIT_DAY
-from roadmart.plans.audit import accuracy, completeness, consistency, estimates, report, structure, timeliness
+from roadmart.layouts import KEY_COLUMNS
+from roadmart.plans.audit import (
+    accidents,
+    accuracy,
+    completeness,
+    consistency,
+    estimates,
+    report,
+    structure,
+    timeliness,
+)
+from roadmart.plans.inputs import read_raw
 from roadmart.sources.scratch import scratch_folder
 from roadmart.sources.tables import read_table
 
 
 def quality_audit_report(spark: SparkSession, data_dir: str, audit_day: date = AUDIT_DAY) -> DataFrame:
     """Run the whole audit, store every finding and return the headline figures."""
-    return report.audit(_raw(spark, data_dir), scratch_folder(spark, "audit"), audit_day).read(report.HEADLINE_TABLE)
+    findings = report.audit(read_raw(spark, data_dir), scratch_folder(spark, "audit"), audit_day)
+    return findings.read(report.HEADLINE_TABLE)
 
 
 def infer_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each raw column's values suggest, and how many do not fit it."""
-    return structure.inferred_types(_raw(spark, data_dir))
+    raw = read_raw(spark, data_dir)
+    return structure.inferred_types(raw, structure.raw_value_counts(raw))
+
+
+def typed_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row with each column in the type that its values suggest."""
+    return structure.typed_records(read_raw(spark, data_dir))
 
 
 def key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct accidents and distinct vehicles, which show that a row is not an accident."""
-    return structure.key_cardinality(_raw(spark, data_dir))
+    return structure.key_cardinality(_value_counts(spark, data_dir, ["id", "id_veiculo"]))
 
 
 def key_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often accident, vehicle and person ids repeat."""
-    return structure.key_repetition(_raw(spark, data_dir))
+    return structure.key_repetition(_value_counts(spark, data_dir, KEY_COLUMNS))
 
 
 def placeholder_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person and vehicle ids that turn up in several accidents."""
-    return structure.shared_ids(_raw(spark, data_dir))
+    return structure.shared_ids(read_raw(spark, data_dir))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw columns ranked by their missing values."""
-    return completeness.missing_profile(_raw(spark, data_dir))
+    return completeness.missing_profile(read_raw(spark, data_dir))
 
 
 def worst_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,64 +67,69 @@ def worst_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the gaps of the worst business column change over the years."""
-    raw = _raw(spark, data_dir)
+    raw = read_raw(spark, data_dir)
     return completeness.missing_by_year(raw, completeness.worst_column_name(completeness.missing_profile(raw)))
 
 
 def missing_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which states leave the worst business column empty most."""
-    raw = _raw(spark, data_dir)
+    raw = read_raw(spark, data_dir)
     return completeness.missing_by_group(raw, completeness.worst_column_name(completeness.missing_profile(raw)))
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which raw columns go missing together."""
-    return completeness.missing_patterns(_raw(spark, data_dir))
+    return completeness.missing_patterns(read_raw(spark, data_dir))
 
 
 def consistency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that break each of the seven consistency rules."""
-    return consistency.rule_violations(_raw(spark, data_dir)).where(F.col("rule_no") != consistency.ANY_RULE)
+    return consistency.rule_violations(read_raw(spark, data_dir)).where(F.col("rule_no") != consistency.ANY_RULE)
+
+
+def audit_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row as the consistency rules read it, with the rules that it breaks."""
+    return consistency.judged_records(read_raw(spark, data_dir))
 
 
 def accident_level_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents whose totals or classification contradict their people."""
-    return consistency.contradicted_accidents(_raw(spark, data_dir))
+    return accidents.contradicted_accidents(read_raw(spark, data_dir))
 
 
 def accident_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents whose trusted rows disagree on date, place or conditions."""
-    return consistency.attribute_conflicts(read_table(spark, data_dir, "trusted_persons"))
+    return accidents.attribute_conflicts(read_table(spark, data_dir, "trusted_persons"))
 
 
 def invalid_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw state values that are no state code."""
-    return accuracy.domain_violations(_raw(spark, data_dir))
+    return accuracy.domain_violations(_value_counts(spark, data_dir, ["uf"]))
 
 
 def category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct spellings of the four key categories, before and after cleaning."""
-    return accuracy.category_cardinality(_raw(spark, data_dir))
+    return accuracy.category_cardinality(_value_counts(spark, data_dir, accuracy.KEY_CATEGORIES))
 
 
 def accident_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per raw accident id with its people, vehicles, victims and severity ratios."""
-    return accuracy.accident_rollup(_raw(spark, data_dir))
+    return accuracy.accident_rollup(read_raw(spark, data_dir))
 
 
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and the extreme-outlier fence of accident sizes and ratios, with the accidents beyond it."""
-    return accuracy.accident_distribution(_raw(spark, data_dir)).outlier_counts(accuracy.EXTREME)
+    return accuracy.accident_distribution(read_raw(spark, data_dir)).outlier_counts(accuracy.EXTREME)
 
 
 def outlier_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accidents with extreme sizes or severity ratios, for someone to look at."""
-    return accuracy.extreme_accidents(_raw(spark, data_dir))
+    return accuracy.extreme_accidents(read_raw(spark, data_dir))
 
 
 def box_plot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of accident sizes and severity ratios."""
-    return accuracy.accident_distribution(_raw(spark, data_dir)).box_plots(accuracy.WHISKER)
+    return accuracy.accident_distribution(read_raw(spark, data_dir)).box_plots(accuracy.WHISKER)
 
 
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,22 +154,22 @@ def monthly_raw_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every raw column."""
-    return estimates.distinct_estimates(_raw(spark, data_dir))
+    return estimates.distinct_estimates(read_raw(spark, data_dir))
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and tails of accident sizes, ages, kilometres and coordinates."""
-    return estimates.quantile_estimates(_raw(spark, data_dir))
+    return estimates.quantile_estimates(read_raw(spark, data_dir))
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeholder ids and other values that dominate a raw key column."""
-    return estimates.dominant_values(_raw(spark, data_dir))
+    return estimates.dominant_values(read_raw(spark, data_dir))
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_persons")
+def _value_counts(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    return structure.raw_value_counts(read_raw(spark, data_dir), columns)
 
 
 def _date_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeliness.date_spellings(_raw(spark, data_dir))
+    return timeliness.date_spellings(read_raw(spark, data_dir))

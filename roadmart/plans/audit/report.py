@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadmart.functions.columns import sum_or_zero
+from roadmart.operators.unions import side_by_side
 from roadmart.plans.audit import accuracy, completeness, consistency, structure, timeliness
 from roadmart.session import run_together
 from roadmart.sources.layers import Layer
@@ -13,91 +15,90 @@ from roadmart.sources.snapshots import read_snapshot
 
 HEADLINE_TABLE = "headline"
 
+# Findings by the name of the table that they are stored in.
+type Findings = dict[str, DataFrame]
+
 
 def audit_snapshot(spark: SparkSession, snapshot: str, output_dir: str, audit_day: date) -> Layer:
-    """Audit a CSV snapshot. It is parsed once into Parquet, so that each finding reads only its own columns."""
+    """Audit a CSV snapshot. It is parsed once into Parquet, so that each scan reads only its own columns."""
     return audit(materialize(read_snapshot(spark, snapshot)), output_dir, audit_day)
 
 
 def audit(raw: DataFrame, output_dir: str, audit_day: date) -> Layer:
-    """Audit raw rows and publish all findings together, with a one-row summary as the table 'headline'."""
-    findings = Layer(raw.sparkSession, output_dir)
-    figures = run_together(
+    """Audit raw rows and publish all findings together, with a one-row summary as the table 'headline'.
+
+    Findings are grouped by the summary of the rows that they share, and the groups run side by side.
+    """
+    stored = Layer(raw.sparkSession, output_dir)
+    run_together(
         raw.sparkSession,
-        lambda: _store_structure(raw, findings),
-        lambda: _store_completeness(raw, findings),
-        lambda: _store_consistency(raw, findings),
-        lambda: _store_accuracy(raw, findings),
-        lambda: _store_timeliness(raw, findings, audit_day),
+        lambda: stored.replace_all(_on_values(raw)),
+        lambda: stored.replace_all(_on_gaps(raw)),
+        lambda: stored.replace_all(_on_rules(raw)),
+        lambda: stored.replace_all(_on_accident_sizes(raw)),
+        lambda: stored.replace_all(_on_dates(raw, audit_day)),
     )
-    parts = {f"part_{n}": figure.select(F.struct("*")).scalar() for n, figure in enumerate(figures)}
-    headline = raw.sparkSession.range(1, numPartitions=1).withColumns(parts).select(*(f"{part}.*" for part in parts))
-    findings.replace(HEADLINE_TABLE, headline)
-    findings.publish(audit_day=audit_day.isoformat())
-    return findings
-
+    stored.replace(HEADLINE_TABLE, _headline(stored))
+    stored.publish(audit_day=audit_day.isoformat())
+    return stored
 
-# Each step stores its findings and returns its part of the headline as one row.
 
-
-def _store_structure(raw: DataFrame, findings: Layer) -> DataFrame:
-    findings.replace_all(
-        {
-            "column_types": structure.inferred_types(raw),
-            "key_repetition": structure.key_repetition(raw),
-            "key_cardinality": structure.key_cardinality(raw),
-        }
-    )
-    return findings.read("key_cardinality")
+def _on_values(raw: DataFrame) -> Findings:
+    counts = materialize(structure.raw_value_counts(raw))
+    return {
+        "column_types": structure.inferred_types(raw, counts),
+        "key_cardinality": structure.key_cardinality(counts),
+        "key_repetition": structure.key_repetition(counts),
+        "invalid_states": accuracy.domain_violations(counts),
+        "category_cardinality": accuracy.category_cardinality(counts),
+    }
 
 
-def _store_completeness(raw: DataFrame, findings: Layer) -> DataFrame:
-    findings.replace("missing_profile", completeness.missing_profile(raw))
-    profile = findings.read("missing_profile")
+def _on_gaps(raw: DataFrame) -> Findings:
+    profile = materialize(completeness.missing_profile(raw))
     worst = completeness.worst_column_name(profile)
-    findings.replace_all(
-        {
-            "missing_by_year": completeness.missing_by_year(raw, worst),
-            "missing_by_state": completeness.missing_by_group(raw, worst),
-        }
-    )
-    return completeness.worst_column(profile).selectExpr(
-        "max(column_name) AS worst_column", "coalesce(max(missing), 0) AS worst_missing"
-    )
+    return {
+        "missing_profile": profile,
+        "missing_by_year": completeness.missing_by_year(raw, worst),
+        "missing_by_state": completeness.missing_by_group(raw, worst),
+    }
 
 
-def _store_consistency(raw: DataFrame, findings: Layer) -> DataFrame:
+def _on_rules(raw: DataFrame) -> Findings:
     violations = materialize(consistency.rule_violations(raw))
     is_summary = F.col("rule_no") == consistency.ANY_RULE
-    findings.replace("consistency_rules", violations.where(~is_summary))
-    return violations.where(is_summary).selectExpr("violations AS inconsistent_rows")
+    return {
+        "consistency_rules": violations.where(~is_summary),
+        "inconsistent_rows": violations.where(is_summary).select(F.col("violations").alias("inconsistent_rows")),
+    }
 
 
-def _store_accuracy(raw: DataFrame, findings: Layer) -> DataFrame:
+def _on_accident_sizes(raw: DataFrame) -> Findings:
     sizes = accuracy.accident_distribution(raw)
-    findings.replace_all(
-        {
-            "invalid_states": accuracy.domain_violations(raw),
-            "category_cardinality": accuracy.category_cardinality(raw),
-            "outlier_fences": sizes.outlier_counts(accuracy.EXTREME),
-            "box_plot_summary": sizes.box_plots(accuracy.WHISKER),
-        }
-    )
-    return findings.read("invalid_states").selectExpr("coalesce(sum(row_count), 0) AS invalid_state_rows")
+    return {
+        "outlier_fences": sizes.outlier_counts(accuracy.EXTREME),
+        "box_plot_summary": sizes.box_plots(accuracy.WHISKER),
+    }
 
 
-def _store_timeliness(raw: DataFrame, findings: Layer, audit_day: date) -> DataFrame:
+def _on_dates(raw: DataFrame, audit_day: date) -> Findings:
     spellings = materialize(timeliness.date_spellings(raw))
-    findings.replace_all(
-        {
-            "future_dates": timeliness.future_dates(spellings, audit_day),
-            "date_gaps": timeliness.date_gaps(spellings),
-            "monthly_raw_volume": timeliness.monthly_volume(spellings),
-        }
-    )
-    return timeliness.date_coverage(spellings).withColumns(
-        {
-            "future_rows": findings.read("future_dates").selectExpr("coalesce(sum(row_count), 0)").scalar(),
-            "gap_days": findings.read("date_gaps").selectExpr("count(*)").scalar(),
-        }
+    return {
+        "date_coverage": timeliness.date_coverage(spellings),
+        "future_dates": timeliness.future_dates(spellings, audit_day),
+        "date_gaps": timeliness.date_gaps(spellings),
+        "monthly_raw_volume": timeliness.monthly_volume(spellings),
+    }
+
+
+def _headline(stored: Layer) -> DataFrame:
+    worst = completeness.worst_column(stored.read("missing_profile"))
+    return side_by_side(
+        stored.read("key_cardinality"),
+        worst.agg(F.max("column_name").alias("worst_column"), sum_or_zero("missing").alias("worst_missing")),
+        stored.read("inconsistent_rows"),
+        stored.read("invalid_states").agg(sum_or_zero("row_count").alias("invalid_state_rows")),
+        stored.read("date_coverage"),
+        stored.read("future_dates").agg(sum_or_zero("row_count").alias("future_rows")),
+        stored.read("date_gaps").agg(F.count("*").alias("gap_days")),
     )

@@ -1,15 +1,7 @@
 -- Per raw row a list of seven flags, one for each consistency rule.
 WITH unclean AS (
     SELECT *, id_veiculo AS as_written FROM raw_persons
-), judged AS (
-    SELECT *, mortos > 0 OR feridos_leves > 0 OR feridos_graves > 0 AS has_victims
-    FROM {{cleaned_rows}}
+), parsed AS (
+    SELECT *, as_written AS stored_vehicle FROM {{cleaned_rows}}
 )
-SELECT [least(mortos, feridos_leves, feridos_graves, ilesos, ignorados, pessoas) < 0,
-        has_victims AND coalesce(as_written, '') IN ('', '0', 'NA'),
-        feridos_leves + feridos_graves <> feridos,
-        mortos + feridos_leves + feridos_graves + ilesos + ignorados <> pessoas,
-        contains(classificacao_acidente, 'morta') AND mortos = 0,
-        has_victims AND (contains(classificacao_acidente, 'sem vít') OR contains(classificacao_acidente, 'sem vit')),
-        latitude = 0 OR longitude = 0 OR latitude NOT BETWEEN -34 AND 6 OR longitude NOT BETWEEN -74 AND -34] AS broken
-FROM judged
+SELECT broken FROM {{rule_flags}}

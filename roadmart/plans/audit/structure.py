@@ -1,17 +1,29 @@
-"""What the raw columns are: their types, and how their identifiers repeat."""
+"""What the raw columns are: their types, and how their identifiers repeat.
+
+Most findings take `counts`, the result of `raw_value_counts`, so that a full audit gets them all from one scan.
+"""
 
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.domain import UNKNOWN_ID
 from roadmart.functions import parsing
-from roadmart.functions.quoting import quoted
+from roadmart.functions.columns import as_column, compiled_apart, sum_if
 from roadmart.layouts import KEY_COLUMNS
-from roadmart.operators.profiling import aggregate_rows, parse_distinct
-from roadmart.sources.csv_files import with_raw_columns
+from roadmart.operators.profiling import aggregate_rows, value_counts
+from roadmart.sources.drift import with_raw_columns
+
+# A column has a type if at least this percentage of its present values fit it.
+MIN_FIT_PCT = 99
+
+
+def raw_value_counts(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per `column_name` each `value` with its `row_count`; by default for the raw columns and any others present."""
+    complete = with_raw_columns(raw)
+    return value_counts(complete, columns or complete.columns)
 
 
 def describe_schema(rows: DataFrame) -> DataFrame:
@@ -22,79 +34,103 @@ def describe_schema(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.createDataFrame(columns)
 
 
-def inferred_types(raw: DataFrame, min_fit_pct: int = 99) -> DataFrame:
+def inferred_types(raw: DataFrame, counts: DataFrame, min_fit_pct: int = MIN_FIT_PCT) -> DataFrame:
     """Per text column the first of bigint, double and date that `min_fit_pct` of its `present` values fit, else string.
 
     Unlike Spark's inference, a few `misfits` do not turn a column into text; they are counted.
     """
-    values = raw.select(F.posexplode(F.array(*map(quoted, raw.columns))).alias("index", "value"))
-    fits = {
-        "bigint": parsing.is_whole_number("value"),
-        "double": parsing.parse_number("value").isNotNull(),
-        "date": parsing.parse_date("value").isNotNull(),
-    }
-    misfits = (F.expr(f"sum(if({kind}, 0, row_count)) AS not_{kind}") for kind in fits)
-    counted = (
-        parse_distinct(values.where(~parsing.is_missing("value")), ["index", "value"], fits)
-        .groupBy(F.expr("index + 1 AS position"))
-        .agg(F.expr("sum(row_count) AS present"), *misfits)
+    narrowest = (
+        F.when(parsing.is_missing("value"), "missing")
+        .when(parsing.is_whole_number("value"), "bigint")
+        .when(parsing.parse_number("value").isNotNull(), "double")
+        .when(parsing.parse_date("value").isNotNull(), "date")
+        .otherwise("string")
     )
-    candidates = " ".join(
-        f"WHEN 100 * (present - not_{kind}) >= {min_fit_pct:d} * present THEN ('{kind}' AS kind, not_{kind} AS misfits)"
-        for kind in fits
+    kind = F.col("kind")
+    fits = {"bigint": kind == "bigint", "double": kind.isin("bigint", "double"), "date": kind == "date"}
+    fitting_rows = [sum_if(fit, "row_count").alias(name) for name, fit in fits.items()]
+    tallies = (
+        counts.withColumn("kind", narrowest)
+        .groupBy("column_name")
+        .agg(sum_if(kind != "missing", "row_count").alias("present"), *fitting_rows)
     )
-    return (
-        describe_schema(raw)
-        .join(counted.withColumn("best", F.expr(f"CASE {candidates} END")), "position", "left")
-        .selectExpr(
-            "column_name",
-            "position",
-            "coalesce(present, 0) AS present",
-            "coalesce(best.kind, 'string') AS column_type",
-            "coalesce(best.misfits, 0) AS misfits",
-        )
+    best = F.coalesce(*(_verdict_if_fitting(name, min_fit_pct) for name in fits))
+    columns = describe_schema(raw).join(tallies.withColumn("best", best), "column_name", "left")
+    return columns.select(
+        "column_name",
+        "position",
+        F.zeroifnull("present").alias("present"),
+        F.coalesce("best.column_type", F.lit("string")).alias("column_type"),
+        F.zeroifnull("best.misfits").alias("misfits"),
     )
 
 
-def key_cardinality(raw: DataFrame) -> DataFrame:
+def typed_records(raw: DataFrame, min_fit_pct: int = MIN_FIT_PCT) -> DataFrame:
+    """Every raw row with each column in its inferred type, for exploring an extract whose layout is new.
+
+    Missing values and misfits are null.
+    """
+    verdicts = inferred_types(raw, raw_value_counts(raw, raw.columns), min_fit_pct).collect()
+    typed = {row.column_name: _read_as(row.column_name, row.column_type) for row in verdicts}
+    return raw.withColumns(compiled_apart(typed))
+
+
+def key_cardinality(counts: DataFrame) -> DataFrame:
     """One row: the `row_count`, and the distinct non-null texts of the ids of `accidents` and `vehicles`."""
-    return _key_groups(raw, ["id", "id_veiculo"]).selectExpr(
-        "coalesce(sum(row_count) FILTER (WHERE key_name = 'id'), 0) AS row_count",
-        "count(key_value) FILTER (WHERE key_name = 'id') AS accidents",
-        "count(key_value) FILTER (WHERE key_name = 'id_veiculo') AS vehicles",
+    column, has_value = F.col("column_name"), F.col("value").isNotNull()
+    return counts.agg(
+        sum_if(column == "id", "row_count").alias("row_count"),
+        F.count_if((column == "id") & has_value).alias("accidents"),
+        F.count_if((column == "id_veiculo") & has_value).alias("vehicles"),
     )
 
 
-def key_repetition(raw: DataFrame) -> DataFrame:
+def key_repetition(counts: DataFrame) -> DataFrame:
     """Per identifier its values and the mean and greatest rows per value, which reveal the grain and placeholders.
 
     Rows without a vehicle are left out of the vehicle's figures.
     """
-    no_vehicle = f"key_name = 'id_veiculo' AND (key_value IS NULL OR key_value = '{UNKNOWN_ID}')"
-    measures = {"key_values": "count(*)", "avg_rows": "avg(row_count)", "max_rows": "max(row_count)"}
-
-    def finding(key: str) -> dict:
-        own = f"FILTER (WHERE key_name = '{key}')"
-        return {"key_name": key, **{name: F.expr(f"{measure} {own}") for name, measure in measures.items()}}
-
-    return aggregate_rows(_key_groups(raw, KEY_COLUMNS).where(f"NOT ({no_vehicle})"), map(finding, KEY_COLUMNS))
+    findings = []
+    for key in KEY_COLUMNS:
+        counted = F.col("column_name") == key
+        if key == "id_veiculo":
+            counted &= F.col("value") != UNKNOWN_ID
+        rows = F.when(counted, F.col("row_count"))
+        findings.append(
+            {"key_name": key, "key_values": F.count(rows), "avg_rows": F.avg(rows), "max_rows": F.max(rows)}
+        )
+    return aggregate_rows(counts, findings)
 
 
 def shared_ids(raw: DataFrame) -> DataFrame:
     """Person and vehicle ids that occur in several accidents, and so are placeholders or were reused."""
     keys = ["pesid", "id_veiculo"]
     cleaned = {"id": parsing.parse_id("id"), **{key: parsing.trimmed(key) for key in keys}}
-    used = with_raw_columns(raw).withColumns(cleaned).where("id IS NOT NULL")
+    used = with_raw_columns(raw).withColumns(cleaned).where(F.col("id").isNotNull())
     return (
         used.unpivot("id", keys, "key_name", "key_value")
-        .where("key_value IS NOT NULL")
+        .where(F.col("key_value").isNotNull())
         .groupBy("key_name", "key_value")
-        .agg(F.expr("count(DISTINCT id) AS accidents"), F.expr("count(*) AS row_count"))
-        .where("accidents > 1")
+        .agg(F.count_distinct("id").alias("accidents"), F.count("*").alias("row_count"))
+        .where(F.col("accidents") > 1)
         .withColumn("share", F.col("row_count") / used.agg(F.count("*")).scalar())
     )
 
 
-def _key_groups(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
-    values = with_raw_columns(raw).unpivot([], list(keys), "key_name", "key_value")
-    return values.groupBy("key_name", "key_value").agg(F.expr("count(*) AS row_count"))
+def _verdict_if_fitting(type_name: str, min_fit_pct: int) -> Column:
+    """The `column_type` and its `misfits` if enough `present` values fit it; their number is in the type's column."""
+    present, fitting = F.col("present"), F.col(type_name)
+    verdict = F.struct(F.lit(type_name).alias("column_type"), (present - fitting).alias("misfits"))
+    return F.when((present > 0) & (100 * fitting >= min_fit_pct * present), verdict)
+
+
+def _read_as(name: str, type_name: str) -> Column:
+    match type_name:
+        case "bigint":
+            return F.when(parsing.is_whole_number(name), parsing.parse_id(name))
+        case "double":
+            return parsing.parse_number(name)
+        case "date":
+            return parsing.parse_date(name)
+        case _:
+            return F.when(~parsing.is_missing(name), as_column(name))

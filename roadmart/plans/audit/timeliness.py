@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.functions import dates
+from roadmart.functions.columns import sum_if
 from roadmart.functions.parsing import parse_date
 from roadmart.operators.joins import with_total
 from roadmart.operators.profiling import parse_distinct
@@ -22,10 +23,10 @@ def date_spellings(raw: DataFrame, column: str = "data_inversa") -> DataFrame:
 
 def date_coverage(spellings: DataFrame) -> DataFrame:
     """One row: the rows with `invalid_dates`, and the first and last readable date."""
-    return spellings.selectExpr(
-        "coalesce(sum(row_count) FILTER (WHERE parsed_date IS NULL), 0) AS invalid_dates",
-        "min(parsed_date) AS first_date",
-        "max(parsed_date) AS last_date",
+    return spellings.agg(
+        sum_if(F.col("parsed_date").isNull(), "row_count").alias("invalid_dates"),
+        F.min("parsed_date").alias("first_date"),
+        F.max("parsed_date").alias("last_date"),
     )
 
 
@@ -37,11 +38,12 @@ def future_dates(spellings: DataFrame, audit_day: date) -> DataFrame:
 def date_gaps(spellings: DataFrame) -> DataFrame:
     """Each `missing_date`: a day between the first and last date on which nothing was recorded."""
     covered = date_coverage(spellings).select(dates.each_day("first_date", "last_date").alias("missing_date"))
-    return covered.join(spellings.selectExpr("parsed_date AS missing_date"), "missing_date", "left_anti")
+    recorded = spellings.select(F.col("parsed_date").alias("missing_date"))
+    return covered.join(recorded, "missing_date", "left_anti")
 
 
 def monthly_volume(spellings: DataFrame) -> DataFrame:
     """The rows of each month that has any."""
-    readable = spellings.where("parsed_date IS NOT NULL")
+    readable = spellings.where(F.col("parsed_date").isNotNull())
     month = dates.year_month("parsed_date").alias("year_month")
-    return readable.groupBy(month).agg(F.expr("sum(row_count) AS row_count"))
+    return readable.groupBy(month).agg(F.sum("row_count").alias("row_count"))

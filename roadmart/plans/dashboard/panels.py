@@ -1,23 +1,18 @@
-"""The nine dashboard panels. Each takes the person rows in scope, from the mart or from the trusted layer.
+"""The dashboard's panels. Each takes the person rows in scope, from the mart or from the trusted layer.
 
 `accidents` are distinct accident ids, `involved` are rows, and `fatal_rows` are rows of people who died. Windows
 without a partition run only over the one row per state that an aggregation has left.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadmart.domain import FATAL_SEVERITY, MONTH_NAMES, NON_FATAL_SEVERITY, REGIONS, UNKNOWN_CATEGORY
+from roadmart.domain import FATAL_SEVERITY, MONTH_NAMES, NON_FATAL_SEVERITY, UNKNOWN_CATEGORY
 from roadmart.functions.labels import capitalized, code_label, highway_label, thousands
 from roadmart.functions.predicates import has_coordinates, has_highway, has_role
-from roadmart.functions.ratios import lethality_pct, percent
+from roadmart.functions.ratios import fatal_pct, lethality_pct, percent
 from roadmart.operators.counting import accident_counts, row_counts
 from roadmart.operators.ordering import top_k
-from roadmart.plans.dashboard.scope import Regions, Scope
-from roadmart.plans.mart.star import Mart
-from roadmart.sources.layers import Layer, publish_tables
 
 
 def kpi_summary(persons: DataFrame) -> DataFrame:
@@ -33,9 +28,8 @@ def kpi_summary(persons: DataFrame) -> DataFrame:
 
 def busiest_states(persons: DataFrame, k: int = 10) -> DataFrame:
     """The `k` values of `uf` with most rows, each with its `share_pct` of all rows, not just of the `k`."""
-    states = row_counts(persons, "uf").withColumn("everyone", F.expr("sum(involved) OVER ()"))
-    ranked = top_k(states, [F.desc("involved"), "uf"], k)
-    return ranked.select("place", "uf", "involved", "fatal_rows", percent("involved", "everyone").alias("share_pct"))
+    states = row_counts(persons, "uf").withColumn("share_pct", percent("involved", _over_all_states("involved")))
+    return top_k(states, [F.desc("involved"), "uf"], k)
 
 
 def state_share(persons: DataFrame, k: int = 10) -> DataFrame:
@@ -54,105 +48,75 @@ def top_highways(persons: DataFrame, k: int = 5) -> DataFrame:
     """The `k` known highways with most accidents, and the states where those happened."""
     known = persons.where(has_highway())
     leaders = top_k(accident_counts(known, ["br"]), [F.desc("accidents"), "br"], k)
+    states = F.array_join(F.sort_array(F.collect_set(F.upper("uf"))), ", ")
     return (
-        known.select("br", F.upper("uf").alias("uf"))
+        known.select("br", "uf")
         .distinct()
         .join(F.broadcast(leaders), "br")
         .groupBy("place", "br", "accidents")
-        .agg(F.array_join(F.sort_array(F.collect_list("uf")), ", ").alias("states"))
+        .agg(states.alias("states"))
         .select("place", "br", highway_label().alias("highway"), "states", "accidents")
     )
 
 
 def role_counts(persons: DataFrame) -> DataFrame:
-    """`involved` and `fatal_rows` per capitalised `role_name`."""
+    """`involved` and `fatal_rows` per capitalised `role_name`. Each spelling is capitalised once, not per row."""
     return (
         row_counts(persons, "tipo_envolvido")
         .groupBy(capitalized("tipo_envolvido").alias("role_name"))
-        .agg(F.expr("sum(involved) AS involved"), F.expr("sum(fatal_rows) AS fatal_rows"))
+        .agg(F.sum("involved").alias("involved"), F.sum("fatal_rows").alias("fatal_rows"))
     )
 
 
 def severity_by_role(persons: DataFrame) -> DataFrame:
     """The people of each known role split into fatal and non-fatal, with the shares inside the role."""
-    survivors = F.expr("involved - fatal_rows")
-    split = F.create_map(F.lit(FATAL_SEVERITY), "fatal_rows", F.lit(NON_FATAL_SEVERITY), survivors)
+    roles = role_counts(persons.where(has_role(excluded=[UNKNOWN_CATEGORY]))).withColumnRenamed("involved", "in_role")
+    survivors = F.col("in_role") - F.col("fatal_rows")
+    severities = F.create_map(F.lit(FATAL_SEVERITY), "fatal_rows", F.lit(NON_FATAL_SEVERITY), survivors)
     return (
-        role_counts(persons.where(has_role(excluded=[UNKNOWN_CATEGORY])))
-        .select("role_name", F.expr("involved AS in_role"), F.explode(split).alias("severity", "involved"))
-        .where("involved > 0")
+        roles.select("role_name", "in_role", F.explode(severities).alias("severity", "involved"))
+        .where(F.col("involved") > 0)
         .select("role_name", "severity", "involved", percent("involved", "in_role", digits=1).alias("role_pct"))
     )
 
 
 def fatal_density(persons: DataFrame) -> DataFrame:
     """Fatal rows at each exact point, as weights for a heat map. The result grows with the data."""
-    deaths = persons.where("fatal").where(has_coordinates(drop_zero=False))
-    return deaths.groupBy("latitude", "longitude", "uf").agg(F.expr("count(*) AS fatal_rows"))
+    deaths = persons.where(F.col("fatal") & has_coordinates(drop_zero=False))
+    return deaths.groupBy("latitude", "longitude", "uf").agg(F.count("*").alias("fatal_rows"))
 
 
 def top_fatal_highways(persons: DataFrame, k: int = 5) -> DataFrame:
     """The `k` highways with most fatal rows. The unknown highway '0' takes part."""
-    highways = persons.where("fatal").groupBy("br").agg(F.expr("count(*) AS fatal_rows"))
+    highways = persons.where("fatal").groupBy("br").agg(F.count("*").alias("fatal_rows"))
     return top_k(highways, [F.desc("fatal_rows"), "br"], k)
 
 
 def lethality_by_state(persons: DataFrame) -> DataFrame:
     """States ranked by how likely a person involved is to die, with their mean position and the overall rate."""
     states = persons.groupBy("uf").agg(
-        F.expr("avg(latitude) AS latitude"),
-        F.expr("avg(longitude) AS longitude"),
-        F.expr("count_if(fatal) AS fatal_rows"),
-        F.expr("count(*) AS involved"),
-    )
-    return (
-        states.selectExpr("*", "sum(fatal_rows) OVER () AS all_fatal", "sum(involved) OVER () AS everyone")
-        .withColumn("fatal_pct", percent("fatal_rows", "involved"))
-        .withColumn("overall_fatal_pct", percent("all_fatal", "everyone"))
-        .selectExpr("row_number() OVER (ORDER BY fatal_pct DESC, uf) AS place", "*")
-        .drop("all_fatal", "everyone")
+        F.avg("latitude").alias("latitude"),
+        F.avg("longitude").alias("longitude"),
+        F.count_if("fatal").alias("fatal_rows"),
+        F.count("*").alias("involved"),
     )
+    overall = percent(_over_all_states("fatal_rows"), _over_all_states("involved"))
+    rated = states.withColumns({"fatal_pct": fatal_pct(), "overall_fatal_pct": overall})
+    place = F.row_number().over(Window.orderBy(F.desc("fatal_pct"), "uf"))
+    return rated.select(place.alias("place"), "*")
 
 
 def overall_lethality(persons: DataFrame) -> DataFrame:
     """The share of all people involved who died, always one row; 0 if there are none."""
-    return row_counts(persons).withColumn("fatal_pct", F.coalesce(percent("fatal_rows", "involved"), F.lit(0.0)))
+    return row_counts(persons).withColumn("fatal_pct", F.zeroifnull(fatal_pct()))
 
 
 def monthly_seasonality(persons: DataFrame) -> DataFrame:
     """Accidents per month that has any. The year is text, so that charts draw one curve per year."""
-    name = code_label(F.col("mes"), MONTH_NAMES, first_code=1).alias("nome_mes")
-    return accident_counts(persons, ["ano", "mes"]).select(F.expr("string(ano) AS ano"), "mes", name, "accidents")
-
-
-# Each panel with the column that its chart plots.
-PANELS = {
-    kpi_summary: "accidents",
-    state_share: "involved",
-    accident_points: "accidents",
-    top_highways: "accidents",
-    severity_by_role: "involved",
-    fatal_density: "fatal_rows",
-    top_fatal_highways: "fatal_rows",
-    lethality_by_state: "fatal_rows",
-    monthly_seasonality: "accidents",
-}
-
-
-def refresh_dashboard(
-    spark: SparkSession, mart_dir: str, output_dir: str, scope: Scope, regions: Regions = REGIONS
-) -> Layer:
-    """Answer all panels from one version of the stored mart and publish them together, each under its name."""
-    persons = Mart.load(spark, mart_dir).person_rows().where(scope.predicate(regions))
-    return publish_tables(spark, output_dir, {panel.__name__: panel(persons) for panel in PANELS})
-
-
-def panel_totals(dashboard: Layer) -> DataFrame:
-    """Per stored `panel` its `row_count` and the `total` of its plotted column, as a check on a refresh."""
-    totals = (
-        dashboard.read(panel.__name__).selectExpr(
-            f"'{panel.__name__}' AS panel", "count(*) AS row_count", f"coalesce(sum({plotted}), 0) AS total"
-        )
-        for panel, plotted in PANELS.items()
+    return accident_counts(persons, ["ano", "mes"]).select(
+        F.col("ano").cast("string"), "mes", code_label("mes", MONTH_NAMES, first_code=1).alias("nome_mes"), "accidents"
     )
-    return reduce(DataFrame.union, totals)
+
+
+def _over_all_states(measure: str) -> Column:
+    return F.sum(measure).over(Window.partitionBy())

@@ -4,12 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadmart.plans.dashboard import panels, rollups
+from roadmart.plans.dashboard import cube, panels, refresh, selections
 from roadmart.plans.dashboard import scope as scopes
 from roadmart.plans.dashboard.scope import Scope
-from roadmart.plans.mart.star import Mart
+from roadmart.plans.inputs import read_persons, store_scratch_mart
 from roadmart.plans.mart.tables import calendar
-from roadmart.plans.persons import read_persons
 from roadmart.sources.scratch import scratch_folder
 from roadmart.sources.tables import read_table
 
@@ -68,9 +67,9 @@ def monthly_seasonality(spark: SparkSession, data_dir: str, scope: Scope = DEFAU
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Store the mart, store all nine panels answered from it, and return the size and total of each."""
-    mart_dir, output_dir = scratch_folder(spark, "mart"), scratch_folder(spark, "dashboard")
-    Mart.of(read_table(spark, data_dir, "trusted_persons")).store(mart_dir)
-    return panels.panel_totals(panels.refresh_dashboard(spark, mart_dir, output_dir, scope, _regions(spark, data_dir)))
+    mart_dir, output_dir = store_scratch_mart(spark, data_dir), scratch_folder(spark, "dashboard")
+    stored = refresh.refresh_dashboard(spark, mart_dir, output_dir, scope, _regions(spark, data_dir))
+    return refresh.panel_totals(stored)
 
 
 def filter_options(spark: SparkSession, data_dir: str, chosen_regions: Sequence[str] | None = None) -> DataFrame:
@@ -81,18 +80,18 @@ def filter_options(spark: SparkSession, data_dir: str, chosen_regions: Sequence[
 
 def selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact headline figures of every saved selection."""
-    return rollups.selection_kpis(read_persons(spark, data_dir), _selections(spark, data_dir))
+    return selections.selection_kpis(read_persons(spark, data_dir), _selections(spark, data_dir))
 
 
 def approx_selection_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary per year and state, and estimate every saved selection's accidents from those."""
-    sketches = rollups.store_sketches(read_persons(spark, data_dir), scratch_folder(spark, "sketches"))
-    return rollups.selection_estimates(sketches, _selections(spark, data_dir))
+    sketches = selections.store_sketches(read_persons(spark, data_dir), scratch_folder(spark, "sketches"))
+    return selections.selection_estimates(sketches, _selections(spark, data_dir))
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for every level of place and time."""
-    return rollups.kpi_cube(read_persons(spark, data_dir), read_table(spark, data_dir, "state_regions"))
+    return cube.kpi_cube(read_persons(spark, data_dir), read_table(spark, data_dir, "state_regions"))
 
 
 def _regions(spark: SparkSession, data_dir: str) -> scopes.Regions:
@@ -104,5 +103,5 @@ def _in_scope(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
 
 
 def _selections(spark: SparkSession, data_dir: str) -> DataFrame:
-    selections = read_table(spark, data_dir, "dashboard_selections")
-    return rollups.resolve_selections(selections, read_table(spark, data_dir, "state_regions"))
+    saved = read_table(spark, data_dir, "dashboard_selections")
+    return selections.resolve_selections(saved, read_table(spark, data_dir, "state_regions"))

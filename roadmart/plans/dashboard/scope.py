@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmart.domain import FIRST_YEAR, LAST_YEAR, REGIONS
+from roadmart.functions import dates
 from roadmart.functions.predicates import in_years
+from roadmart.operators.unions import labelled_union
 
 type Regions = Mapping[str, Sequence[str]]
 
@@ -49,7 +51,9 @@ class Scope:
             return sorted(set(self.states))
         chosen = regions if self.regions is None else self.regions
         states = sorted({state for region in chosen for state in regions.get(region, ())})
-        return states if states or self.regions is None else None
+        if not states and self.regions is not None:
+            return None
+        return states
 
     def predicate(self, regions: Regions = REGIONS) -> Column:
         """True for the person rows in scope. Prunes year partitions and is pushed down to Parquet."""
@@ -68,10 +72,10 @@ def filter_options(
     offered = Scope(regions=chosen_regions).resolve_states(regions)
     states = places.where(F.col("uf").isin(offered)) if offered else places
     region_names = F.explode(F.lit(list(regions)).cast("array<string>"))
-    options = (
-        calendar.selectExpr("'ano' AS filter_name", "format_string('%04d', ano) AS option_value")
-        .union(places.sparkSession.sql("SELECT 'regiao'").select("*", region_names))
-        .union(states.selectExpr("'uf'", "uf"))
-        .distinct()
-    )
-    return options.withColumn("place", F.row_number().over(Window.partitionBy("filter_name").orderBy("option_value")))
+    options = {
+        "ano": calendar.select(dates.year_text("ano").alias("option_value")),
+        "regiao": places.sparkSession.range(1, numPartitions=1).select(region_names.alias("option_value")),
+        "uf": states.select(F.col("uf").alias("option_value")),
+    }
+    place = F.row_number().over(Window.partitionBy("filter_name").orderBy("option_value"))
+    return labelled_union(options, "filter_name").distinct().withColumn("place", place)

@@ -1,8 +1,6 @@
 """Accidents by their place along a highway. Kilometres start anew in each state, so a line is a state and highway."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmart.domain import BRAZIL, Box
@@ -10,23 +8,27 @@ from roadmart.functions import parsing
 from roadmart.functions.predicates import has_coordinates, has_highway, in_box
 from roadmart.operators.counting import accident_counts
 from roadmart.operators.nearest import nearest_join
-from roadmart.plans.raw_accidents import accident_facts
+from roadmart.plans.raw_accidents import Cleaner, accident_facts
 from roadmart.sources.scratch import materialize
 
 # No highway is this long; a greater kilometre is a typing error.
 KM_LIMIT = 10_000
 
+_LINE = ("uf", "br")
+
 
 def critical_stretches(raw: DataFrame, length_km: int = 10, per_state: int = 10) -> DataFrame:
     """Each state's `per_state` stretches of `length_km` with most fatal accidents, then most accidents."""
+    whole_km = F.floor("km").cast("int")
     stretches = (
         _on_highways(raw, data_inversa=parsing.parse_date)
-        .where("data_inversa IS NOT NULL")
-        .withColumn("km_from", F.expr(f"int(floor(km) div {length_km:d} * {length_km:d})"))
+        .where(F.col("data_inversa").isNotNull())
+        .withColumn("km_from", whole_km - whole_km % length_km)
     )
+    # Spark applies the limit on the place before the shuffle too, so a state's window sees few stretches.
     danger = Window.partitionBy("uf").orderBy(F.desc("fatal_accidents"), F.desc("accidents"), "br", "km_from")
     return (
-        accident_counts(stretches, ["uf", "br", "km_from"])
+        accident_counts(stretches, [*_LINE, "km_from"])
         .select("uf", F.row_number().over(danger).alias("place"), "br", "km_from", "accidents", "fatal_accidents")
         .where(F.col("place") <= per_state)
     )
@@ -37,26 +39,23 @@ def locate_by_kilometre(raw: DataFrame, max_gap_metres: int = 5_000, box: Box =
 
     The coordinates and `gap_metres` are null if there is none within `max_gap_metres`.
     """
+    # A decimal rounds half a metre up, where the product of two doubles might fall just below it.
+    metre = (F.col("km").try_cast("decimal(8, 3)") * 1000).cast("bigint")
+    is_located = F.coalesce(has_coordinates() & in_box(box), F.lit(False))
+    facts = _on_highways(raw, latitude=parsing.parse_number, longitude=parsing.parse_number)
     marks = materialize(
-        _on_highways(raw, latitude=parsing.parse_number, longitude=parsing.parse_number).select(
-            "id",
-            "uf",
-            "br",
-            F.expr("bigint(try_cast(km AS decimal(8, 3)) * 1000) AS metre"),
-            "latitude",
-            "longitude",
-            F.coalesce(has_coordinates() & in_box(box), F.lit(False)).alias("located"),
-        )
+        facts.select("id", *_LINE, metre.alias("metre"), "latitude", "longitude", is_located.alias("located"))
     )
-    lost = marks.where("NOT located").select("id", "uf", "br", "metre").distinct()
-    donors = marks.where("located").select("uf", "br", "metre", "latitude", "longitude")
-    return nearest_join(lost, donors, ["uf", "br"], "metre", max_gap_metres).selectExpr(
-        *lost.columns, "donor.latitude", "donor.longitude", "abs(metre - donor.metre) AS gap_metres"
+    lost = marks.where(~F.col("located")).select("id", *_LINE, "metre").distinct()
+    donors = marks.where("located").select(*_LINE, "metre", "latitude", "longitude")
+    gap = F.abs(F.col("metre") - F.col("donor.metre"))
+    return nearest_join(lost, donors, _LINE, "metre", max_gap_metres).select(
+        *lost.columns, "donor.latitude", "donor.longitude", gap.alias("gap_metres")
     )
 
 
-def _on_highways(raw: DataFrame, **cleaners: Callable[[str], Column]) -> DataFrame:
+def _on_highways(raw: DataFrame, **cleaners: Cleaner) -> DataFrame:
     """Accident facts with a state, a known highway and a plausible kilometre."""
     place = {"uf": parsing.clean_code, "br": parsing.clean_numeric_code, "km": parsing.parse_number}
-    facts = accident_facts(raw, **place, **cleaners)
-    return facts.where(has_highway()).where(f"uf IS NOT NULL AND km >= 0 AND km < {KM_LIMIT}")
+    plausible_km = (F.col("km") >= 0) & (F.col("km") < KM_LIMIT)
+    return accident_facts(raw, **place, **cleaners).where(F.col("uf").isNotNull() & has_highway() & plausible_km)

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.domain import BRAZIL, Box
+from roadmart.functions.columns import sum_if, whole_quotient
 from roadmart.functions.predicates import in_box
 from roadmart.operators import grid
+from roadmart.operators.components import connect_cells
 from roadmart.operators.counting import accident_counts
 from roadmart.operators.density import density_clusters
+from roadmart.operators.joins import lookup_join
 from roadmart.operators.kmeans import kmeans_by_group
-from roadmart.sources.scratch import broadcast_if_small, materialize
+from roadmart.sources.scratch import materialize
 
 
 def heat_grid(persons: DataFrame, zoom_levels: Sequence[int] = (1, 8, 64), box: Box = BRAZIL) -> DataFrame:
@@ -19,23 +22,26 @@ def heat_grid(persons: DataFrame, zoom_levels: Sequence[int] = (1, 8, 64), box:
 
     Each cell keeps a quarter of its rows and hands an eighth to each edge and a sixteenth to each corner neighbour.
     """
+    zoom = F.col("cells_per_degree")
     cells = (
         persons.where(F.col("fatal") & in_box(box))
         .withColumn("cells_per_degree", F.explode(F.lit(list(zoom_levels))))
         .groupBy(
-            "cells_per_degree",
-            F.expr("int(floor(latitude * cells_per_degree)) AS y"),
-            F.expr("int(floor(longitude * cells_per_degree)) AS x"),
+            zoom,
+            F.floor(F.col("latitude") * zoom).cast("int").alias("y"),
+            F.floor(F.col("longitude") * zoom).cast("int").alias("x"),
         )
-        .agg(F.expr("count(*) AS deaths"))
+        .agg(F.count("*").alias("deaths"))
     )
+    dy, dx = F.col("dy"), F.col("dx")
+    sixteenths = (2 - F.abs(dy)) * (2 - F.abs(dx))
     return (
-        cells.selectExpr("*", "explode(array(-1, 0, 1)) AS dy")
-        .selectExpr("*", "explode(array(-1, 0, 1)) AS dx")
-        .groupBy("cells_per_degree", F.expr("y + dy AS cell_y"), F.expr("x + dx AS cell_x"))
+        cells.withColumn("dy", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("dx", F.explode(F.lit([-1, 0, 1])))
+        .groupBy(zoom, (F.col("y") + dy).alias("cell_y"), (F.col("x") + dx).alias("cell_x"))
         .agg(
-            F.expr("sum(if(dy = 0 AND dx = 0, deaths, 0)) AS fatal_rows"),
-            F.expr("sum(deaths * (2 - abs(dy)) * (2 - abs(dx))) / 16 AS heat"),
+            sum_if((dy == 0) & (dx == 0), "deaths").alias("fatal_rows"),
+            (F.sum(F.col("deaths") * sixteenths) / 16).alias("heat"),
         )
     )
 
@@ -45,22 +51,19 @@ def dense_corridors(persons: DataFrame, cells_per_degree: int = 8, box: Box = BR
 
     A corridor is named by its southernmost cell, and the westernmost of those.
     """
-    located = persons.where(in_box(box)).groupBy(grid.cell_of(cells_per_degree).alias("cell"), "id")
-    visits = materialize(located.agg(F.expr("max(fatal) AS fatal")))
-    occupied = visits.groupBy("cell").count()
-    # A whole number exceeds the mean exactly if it exceeds the mean rounded down.
-    mean = occupied.selectExpr("sum(count) div nullif(count(*), 0)").scalar()
-    dense = materialize(occupied.where(F.col("count") > mean).selectExpr("cell", "cell AS label"))
-    links = dense.withColumn("other_cell", grid.later_neighbours("cell", 1)).join(
-        dense.toDF("other_cell", "other_label"), "other_cell"
-    )
-    corridors = broadcast_if_small(grid.connect_cells(dense, links, grid.cells_across(box, cells_per_degree)))
-    lengths = corridors.groupBy("label").agg(F.expr("count(*) AS cells"))
-    row, column = grid.cell_indices("label")
-    return (
-        accident_counts(visits.join(corridors, "cell"), ["label"])
-        .join(lengths, "label")
-        .select(row.alias("cell_y"), column.alias("cell_x"), "cells", "accidents", "fatal_accidents")
+    located = persons.where(in_box(box)).withColumn("cell", grid.cell_of(cells_per_degree))
+    visits = materialize(located.groupBy("cell", "id").agg(F.bool_or("fatal").alias("fatal")))
+    dense = materialize(_dense_cells(visits).withColumn("label", F.col("cell")))
+    touching = grid.with_later_neighbours(dense, reach=1).join(dense.toDF("other_cell", "other_label"), "other_cell")
+    corridors = materialize(connect_cells(dense, touching, grid.cells_across(box, cells_per_degree)))
+    lengths = corridors.groupBy("label").agg(F.count("*").alias("cells"))
+    tolls = accident_counts(lookup_join(visits, corridors, ["cell"]), ["label"])
+    return tolls.join(lengths, "label").select(
+        grid.cell_row("label").alias("cell_y"),
+        grid.cell_column("label").alias("cell_x"),
+        "cells",
+        "accidents",
+        "fatal_accidents",
     )
 
 
@@ -69,7 +72,8 @@ def hotspots(persons: DataFrame, radius_metres: float = 500, min_accidents: int
 
     An accident whose rows disagree lies at the smallest of their positions.
     """
-    positions = persons.where(in_box(box)).groupBy("id").agg(F.expr("min(struct(latitude, longitude)) AS position"))
+    smallest = F.min(F.struct("latitude", "longitude"))
+    positions = persons.where(in_box(box)).groupBy("id").agg(smallest.alias("position"))
     return density_clusters(positions.select("id", "position.*"), radius_metres, min_accidents, box)
 
 
@@ -82,3 +86,11 @@ def patrol_sites(persons: DataFrame, per_state: int = 5, tolerance: float = 0.00
     return kmeans_by_group(points, "uf", per_state, tolerance).withColumnsRenamed(
         {"centre_no": "site_no", "points": "site_points", "group_points": "state_points"}
     )
+
+
+def _dense_cells(visits: DataFrame) -> DataFrame:
+    """Each `cell` with more accidents than the mean occupied cell; `visits` has one row per cell and accident."""
+    occupied = visits.groupBy("cell").agg(F.count("*").alias("accidents"))
+    # A whole number exceeds the mean exactly if it exceeds the mean rounded down.
+    mean = occupied.agg(whole_quotient(F.sum("accidents"), F.count("*"))).scalar()
+    return occupied.where(F.col("accidents") > mean).select("cell")

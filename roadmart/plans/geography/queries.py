@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadmart.plans.geography import highways, maps
-from roadmart.plans.persons import read_persons
+from roadmart.plans.inputs import read_persons
 from roadmart.sources.tables import read_table
 
 

@@ -3,16 +3,18 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadmart.functions.columns import sum_if, sum_or_zero
 from roadmart.layouts import RAW_COLUMNS
-from roadmart.sources.archives import OK, archive_records, inspect_archives
-from roadmart.sources.scratch import materialize
+from roadmart.sources.archives import OK, archive_headers, archive_records, inspect_archives
 from roadmart.sources.snapshots import write_snapshot
 
 log = logging.getLogger(__name__)
 
+ALL_YEARS = "total"
+
 
 def ingest_archives(archives: DataFrame, raw_dir: str, day: date) -> bool:
     """Stack the records of all usable archives into the snapshot of `day`. Does nothing if a snapshot exists.
@@ -27,19 +29,17 @@ def ingest_archives(archives: DataFrame, raw_dir: str, day: date) -> bool:
 
 def records_per_year(archives: DataFrame) -> DataFrame:
     """Per `period`, each year and 'total': the `archives`, those `skipped` as unusable, and the `records` read."""
-    counted = inspect_archives(archives).selectExpr(
-        "explode(array(string(extract_year), 'total')) AS period", "archive_id", "status", "records"
-    )
-    always_a_total = archives.sparkSession.sql("SELECT 'total' AS period")
-    return (
-        counted.unionByName(always_a_total, allowMissingColumns=True)
-        .groupBy("period")
+    years = (
+        inspect_archives(archives)
+        .groupBy(F.col("extract_year").cast("string").alias("period"))
         .agg(
-            F.count("archive_id").alias("archives"),
+            F.count("*").alias("archives"),
             F.count_if(F.col("status") != OK).alias("skipped"),
-            F.expr("coalesce(sum(records), 0) AS records"),
+            sum_or_zero("records").alias("records"),
         )
     )
+    sums = [sum_or_zero(name).alias(name) for name in ("archives", "skipped", "records")]
+    return years.unionByName(years.agg(F.lit(ALL_YEARS).alias("period"), *sums))
 
 
 def header_drift(archives: DataFrame) -> DataFrame:
@@ -47,27 +47,28 @@ def header_drift(archives: DataFrame) -> DataFrame:
 
     Of two equal names in one header the first counts, as it does when records are read.
     """
-    usable = inspect_archives(archives, count_records=False).where(F.col("status") == OK)
-    headers = materialize(usable.groupBy("extract_year", "header").agg(F.expr("count(*) AS archives")))
-    yearly = headers.groupBy("extract_year").agg(F.sum("archives").alias("usable"))
-    names = F.array_remove(F.array_union("header", F.lit(list(RAW_COLUMNS))), "")
-    return (
-        headers.withColumn("column_name", F.explode(names))
-        .withColumn("position", F.expr("int(nullif(array_position(header, column_name), 0))"))
+    usable = archive_headers(archives).where(F.col("status") == OK)
+    headers = usable.groupBy("extract_year", "header").agg(F.count("*").alias("archives"))
+    own_and_expected_names = F.array_remove(F.array_union("header", F.lit(list(RAW_COLUMNS))), "")
+    position = F.nullifzero(F.array_position("header", F.col("column_name"))).cast("int")
+    columns = (
+        headers.withColumn("column_name", F.explode(own_and_expected_names))
         .groupBy("extract_year", "column_name")
         .agg(
-            F.expr("sum(if(position IS NULL, 0, archives)) AS archives_with"),
-            F.expr("min(position) AS first_position"),
-            F.expr("max(position) AS last_position"),
-        )
-        .join(yearly, "extract_year")
-        .select(
-            "extract_year",
-            "column_name",
-            F.col("column_name").isin(*RAW_COLUMNS).alias("expected"),
-            "archives_with",
-            F.expr("usable - archives_with AS archives_without"),
-            "first_position",
-            "last_position",
+            F.sum("archives").alias("archives_asked"),
+            sum_if(position.isNotNull(), "archives").alias("archives_with"),
+            F.min(position).alias("first_position"),
+            F.max(position).alias("last_position"),
         )
     )
+    # Every archive was asked for the expected names, so their count is that of the year's usable archives.
+    archives_of_year = F.max("archives_asked").over(Window.partitionBy("extract_year"))
+    return columns.select(
+        "extract_year",
+        "column_name",
+        F.col("column_name").isin(*RAW_COLUMNS).alias("expected"),
+        "archives_with",
+        (archives_of_year - F.col("archives_with")).alias("archives_without"),
+        "first_position",
+        "last_position",
+    )

@@ -2,17 +2,18 @@
 
 import logging
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.domain import SNAPSHOT_DAY
+from roadmart.operators.unions import union_all
 from roadmart.plans.folders import Folders
 from roadmart.plans.ingest import extracts
+from roadmart.plans.inputs import read_raw
 from roadmart.sources import snapshots
 from roadmart.sources.archives import archive_records, inspect_archives
-from roadmart.sources.csv_files import decode_csv
+from roadmart.sources.csv_contents import decode_csv
 from roadmart.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -27,7 +28,7 @@ def ingest_raw_snapshot(spark: SparkSession, data_dir: str, day: date = SNAPSHOT
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each download is usable, which member is read and how many records it holds."""
-    return inspect_archives(read_table(spark, data_dir, "extract_archives")).drop("header")
+    return inspect_archives(read_table(spark, data_dir, "extract_archives"))
 
 
 def stack_yearly_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +54,11 @@ def read_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_snapshot_once(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
     """Store the raw rows as the snapshot of `day`, run again a week later, and read back all the folder then holds."""
-    raw, raw_dir = read_table(spark, data_dir, "raw_persons"), Folders.scratch(spark).raw
+    raw, raw_dir = read_raw(spark, data_dir), Folders.scratch(spark).raw
     for run_day in (day, day + timedelta(weeks=1)):
         snapshots.write_snapshot(raw, raw_dir, run_day)
     stored = (
         snapshots.read_snapshot(spark, path).select(F.lit(snapshots.snapshot_day(path)).alias("snapshot_date"), "*")
         for path in snapshots.list_snapshots(spark, raw_dir)
     )
-    return reduce(DataFrame.unionByName, stored)
+    return union_all(*stored)

@@ -1,31 +1,34 @@
 """Split trusted rows, which repeat a person per cause and accident type, into tables that hold each thing once."""
 
-from functools import partial, reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.domain import UNKNOWN_CATEGORY, UNKNOWN_ID
+from roadmart.domain import UNKNOWN_CATEGORY
+from roadmart.functions.columns import sum_if
+from roadmart.functions.predicates import is_identified
+from roadmart.operators.unions import union_all
 from roadmart.sources.layers import Layer
 
-ACCIDENTS, PERSONS, VEHICLES, CAUSES = "accidents", "persons", "vehicles", "causes"
+ACCIDENTS = "accidents"
+PERSONS = "persons"
+VEHICLES = "vehicles"
+CAUSES = "causes"
 
+# Facts of the accident on which its rows may disagree. Each row is one vote.
 _VOTED = ("data_inversa", "uf", "br")
 
 
 def normalize(persons: DataFrame, output_dir: str) -> Layer:
     """Store one row per accident, and per accident and identified person, identified vehicle and known cause."""
-    people = persons.where(F.col("pesid") != UNKNOWN_ID).groupBy("id", "pesid")
-    vehicles = persons.where(F.col("id_veiculo") != UNKNOWN_ID).select("id", "id_veiculo")
-    causes = persons.where(F.col("causa_acidente") != UNKNOWN_CATEGORY).select("id", "causa_acidente")
-    layer = Layer(persons.sparkSession, output_dir)
-    layer.replace_all(
-        {
-            PERSONS: people.agg(F.expr("max(idade) AS idade"), F.expr("max(fatal) AS died")),
-            VEHICLES: vehicles.distinct(),
-            CAUSES: causes.distinct(),
-        }
+    people = (
+        persons.where(is_identified("pesid"))
+        .groupBy("id", "pesid")
+        .agg(F.max("idade").alias("idade"), F.bool_or("fatal").alias("died"))
     )
+    vehicles = persons.where(is_identified("id_veiculo")).select("id", "id_veiculo").distinct()
+    causes = persons.where(F.col("causa_acidente") != UNKNOWN_CATEGORY).select("id", "causa_acidente").distinct()
+    layer = Layer(persons.sparkSession, output_dir)
+    layer.replace_all({PERSONS: people, VEHICLES: vehicles, CAUSES: causes})
     layer.replace(ACCIDENTS, _accidents(persons, layer))
     layer.publish()
     return layer
@@ -36,31 +39,33 @@ def _accidents(persons: DataFrame, parts: Layer) -> DataFrame:
 
     Votes and parts are stacked and reduced in one aggregation, which needs no join and combines on the map side.
     """
-    votes = (
-        persons.groupBy("id", *_VOTED)
-        .count()
-        .groupingSets([("id", name) for name in _VOTED], "id", *_VOTED)
-        .agg(F.sum("count").alias("votes"))
-    )
-    stacked = reduce(
-        partial(DataFrame.unionByName, allowMissingColumns=True),
-        [
-            votes,
-            parts.read(PERSONS).select("id", "died"),
-            parts.read(VEHICLES).selectExpr("id", "true AS vehicle"),
-            parts.read(CAUSES).selectExpr("id", "true AS cause"),
-        ],
+    stacked = union_all(
+        _votes(persons),
+        parts.read(PERSONS).select("id", "died"),
+        parts.read(VEHICLES).select("id", F.lit(True).alias("is_vehicle")),
+        parts.read(CAUSES).select("id", F.lit(True).alias("is_cause")),
     )
     return stacked.groupBy("id").agg(
-        *map(_most_voted, _VOTED),
-        F.expr("count(died) AS people"),
-        F.expr("count(vehicle) AS vehicles"),
-        F.expr("count_if(died) AS deaths"),
-        F.expr("count(cause) AS causes"),
-        F.expr(f"sum(votes) div {len(_VOTED)} AS source_rows"),
+        *(_most_voted(name).alias(name) for name in _VOTED),
+        F.count("died").alias("people"),
+        F.count("is_vehicle").alias("vehicles"),
+        F.count_if("died").alias("deaths"),
+        F.count("is_cause").alias("causes"),
+        sum_if(F.col("uf").isNotNull(), "votes").alias("source_rows"),
+    )
+
+
+def _votes(persons: DataFrame) -> DataFrame:
+    """Per accident the `votes` for each value of one voted column; the other voted columns are null on that row."""
+    return (
+        persons.groupBy("id", *_VOTED)
+        .agg(F.count("*").alias("votes"))
+        .groupingSets([("id", name) for name in _VOTED], "id", *_VOTED)
+        .agg(F.sum("votes").alias("votes"))
     )
 
 
-def _most_voted(column: str) -> Column:
+def _most_voted(name: str) -> Column:
     """An aggregate: the value with most `votes`, and the smallest of those on a tie."""
-    return F.expr(f"min_by({column}, struct(-votes, {column})) FILTER (WHERE {column} IS NOT NULL) AS {column}")
+    value = F.col(name)
+    return F.min_by(value, F.when(value.isNotNull(), F.struct(-F.col("votes"), value)))

@@ -3,56 +3,72 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadmart.domain import SNAPSHOT_DAY
 from roadmart.layouts import KEY_COLUMNS
 from roadmart.plans.folders import Folders
+from roadmart.plans.inputs import read_persons, store_scratch_mart
 from roadmart.plans.mart import normalize, summaries, tables
 from roadmart.plans.mart.end_to_end import run_all_stages
+from roadmart.plans.mart.integrity import key_integrity
 from roadmart.plans.mart.refresh import refresh_mart
 from roadmart.plans.mart.star import Mart, build_mart
-from roadmart.plans.persons import read_persons
-from roadmart.plans.trusted.feed import GatedFeed, current_reports
+from roadmart.plans.trusted.feed import GatedFeed
 from roadmart.plans.trusted.load import ContractViolation
+from roadmart.plans.trusted.revisions import current_reports
 from roadmart.session import run_together
 from roadmart.sources.scratch import scratch_folder
 from roadmart.sources.tables import read_table, table_path
 
-_WIDE_COLUMNS = """
-    id_acidente_original id_veiculo_original id_data ano mes trimestre dia_da_semana br uf latitude longitude
-    tipo_envolvido is_fatal total_veiculos_no_acidente
-""".split()
+_WIDE_COLUMNS = (
+    "id_acidente_original",
+    "id_veiculo_original",
+    "id_data",
+    "ano",
+    "mes",
+    "trimestre",
+    "dia_da_semana",
+    "br",
+    "uf",
+    "latitude",
+    "longitude",
+    "tipo_envolvido",
+    "is_fatal",
+    "total_veiculos_no_acidente",
+)
 
 
 def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension, covering every accident date in whole years."""
-    return tables.calendar(read_table(spark, data_dir, "trusted_persons"), "data_inversa")
+    return tables.calendar(_trusted(spark, data_dir), "data_inversa")
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location dimension: every distinct state and point under a stable key."""
-    return tables.locations(read_table(spark, data_dir, "trusted_persons"))
+    return tables.locations(_trusted(spark, data_dir))
 
 
 def dim_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension of the roles that people have in an accident."""
-    return tables.roles(read_table(spark, data_dir, "trusted_persons"))
+    return tables.roles(_trusted(spark, data_dir))
 
 
 def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact: each trusted row with its dimension keys, a fatal flag and its accident's number of vehicles."""
-    return tables.fact(read_table(spark, data_dir, "trusted_persons")).drop(*tables.SCOPE_COLUMNS)
+    return tables.fact(_trusted(spark, data_dir)).drop(*tables.SCOPE_COLUMNS)
 
 
 def cyclic_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trusted row's repeatable number and the calendar day that it gets in a mart without real dates."""
-    keys = read_table(spark, data_dir, "trusted_persons").select(*KEY_COLUMNS)
-    return tables.with_cyclic_dates(keys).selectExpr("row_no", *KEY_COLUMNS, "data_inversa AS id_data")
+    dated = tables.with_cyclic_dates(_trusted(spark, data_dir).select(*KEY_COLUMNS))
+    return dated.select("row_no", *KEY_COLUMNS, F.col("data_inversa").alias("id_data"))
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact joined to its three dimensions: one wide row per trusted row."""
-    return Mart.of(read_table(spark, data_dir, "trusted_persons")).joined().select(_WIDE_COLUMNS)
+    mart = Mart.of(_trusted(spark, data_dir)).with_materialized_dimensions()
+    return mart.joined().select(*_WIDE_COLUMNS)
 
 
 def kpi_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,22 +81,29 @@ def build_star_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_mart(spark, table_path(data_dir, "trusted_persons"), scratch_folder(spark, "mart")).table_sizes()
 
 
+def mart_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star schema and check that each fact row finds exactly one row in each dimension."""
+    return key_integrity(Mart.load(spark, store_scratch_mart(spark, data_dir)))
+
+
 def archives_to_mart(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
     """Run all stages from the archives and give each state's lethality; no rows if the data contract fails."""
+    archives = read_table(spark, data_dir, "extract_archives")
     try:
-        mart = run_all_stages(read_table(spark, data_dir, "extract_archives"), Folders.scratch(spark), day)
+        persons = run_all_stages(archives, Folders.scratch(spark), day).person_rows()
     except ContractViolation:
-        return summaries.state_lethality(spark.createDataFrame([], "id bigint, uf string, fatal boolean"))
-    return summaries.state_lethality(mart.person_rows())
+        # The load has logged and stored its failures.
+        persons = spark.createDataFrame([], "id bigint, uf string, fatal boolean")
+    return summaries.state_lethality(persons)
 
 
 def refresh_mart_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart, apply the feed's revised accidents to it, and sum up the refreshed fact per year and state."""
-    mart_dir = scratch_folder(spark, "mart")
-    _, revised = run_together(
+    feed = read_table(spark, data_dir, "report_feed")
+    mart_dir, revised = run_together(
         spark,
-        lambda: Mart.of(read_table(spark, data_dir, "trusted_persons")).store(mart_dir),
-        lambda: current_reports(GatedFeed.of(read_table(spark, data_dir, "report_feed")).published_records()),
+        lambda: store_scratch_mart(spark, data_dir),
+        lambda: current_reports(GatedFeed.of(feed).published_records()),
     )
     return summaries.control_totals(refresh_mart(revised, mart_dir).person_rows())
 
@@ -89,3 +112,7 @@ def normalize_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the accident, person, vehicle and cause tables, and return the accident table."""
     stored = normalize.normalize(read_persons(spark, data_dir), scratch_folder(spark, "normalized"))
     return stored.read(normalize.ACCIDENTS)
+
+
+def _trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "trusted_persons")

@@ -1,7 +1,9 @@
 """Bring a stored mart up to date with revised accidents, without rebuilding it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from roadmart.operators.merges import upsert
 from roadmart.plans.mart import tables
 from roadmart.plans.mart.star import CALENDAR, FACT, LOCATIONS, ROLES, Mart
 from roadmart.plans.trusted.storage import YEAR
@@ -20,27 +22,31 @@ def refresh_mart(revised: DataFrame, mart_dir: str) -> Mart:
     """
     spark = revised.sparkSession
     layer = Layer(spark, mart_dir)
-    stored_keys = layer.read(FACT).select(_ACCIDENT, "id_localidade", "id_envolvido").distinct()
-    revised_ids = revised.selectExpr(f"id AS {_ACCIDENT}").distinct()
-    replaced, _ = run_together(
+    old_fact = layer.read(FACT)
+    released, _ = run_together(
         spark,
-        lambda: materialize(stored_keys.join(revised_ids, _ACCIDENT, "left_semi")),
-        lambda: layer.upsert(FACT, materialize(tables.fact(revised)), _ACCIDENT, partition_by=YEAR),
+        lambda: materialize(_keys_of_accidents(old_fact, revised)),
+        lambda: upsert(layer, FACT, materialize(tables.fact(revised)), _ACCIDENT, partition_by=YEAR),
     )
     fact = layer.read(FACT)
-
-    def refreshed(dimension: str, key: str, incoming: DataFrame) -> DataFrame:
-        """The dimension with the incoming rows, and without those that only replaced fact rows used."""
-        in_doubt = replaced.select(key).distinct()
-        outgoing = in_doubt.join(fact.select(key).distinct(), key, "left_anti").union(incoming.select(key))
-        return layer.read(dimension).join(outgoing, key, "left_anti").unionByName(incoming)
-
     layer.replace_all(
         {
             CALENDAR: tables.calendar(fact, "id_data"),
-            LOCATIONS: refreshed(LOCATIONS, "id_localidade", tables.locations(revised)),
-            ROLES: refreshed(ROLES, "id_envolvido", tables.roles(revised)),
+            LOCATIONS: _refreshed(layer.read(LOCATIONS), "id_localidade", tables.locations(revised), released, fact),
+            ROLES: _refreshed(layer.read(ROLES), "id_envolvido", tables.roles(revised), released, fact),
         }
     )
     layer.publish()
     return Mart.load(spark, mart_dir)
+
+
+def _keys_of_accidents(fact: DataFrame, accidents: DataFrame) -> DataFrame:
+    """The location and role keys that the fact uses for the accidents with the given `id`."""
+    ids = accidents.select(F.col("id").alias(_ACCIDENT)).distinct()
+    return fact.select(_ACCIDENT, "id_localidade", "id_envolvido").distinct().join(ids, _ACCIDENT, "left_semi")
+
+
+def _refreshed(dimension: DataFrame, key: str, incoming: DataFrame, released: DataFrame, fact: DataFrame) -> DataFrame:
+    """A dimension with the `incoming` rows, and without the `released` keys that the new `fact` no longer uses."""
+    unused = released.select(key).distinct().join(fact.select(key).distinct(), key, "left_anti")
+    return dimension.join(unused.union(incoming.select(key)), key, "left_anti").unionByName(incoming)

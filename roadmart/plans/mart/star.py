@@ -1,18 +1,19 @@
 """The star schema as a whole: building, storing, loading and joining it."""
 
 from dataclasses import dataclass
-from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.operators.joins import salted_join
+from roadmart.operators.joins import lookup_join
+from roadmart.operators.unions import labelled_union
 from roadmart.plans.mart import tables
 from roadmart.plans.mart.summaries import state_totals
 from roadmart.plans.trusted.storage import YEAR, read_trusted
 from roadmart.session import run_together
 from roadmart.sources.layers import Layer
-from roadmart.sources.scratch import broadcast_if_small
+from roadmart.sources.scratch import materialize
 
 CALENDAR = "dim_calendario"
 LOCATIONS = "dim_localidade"
@@ -20,6 +21,9 @@ ROLES = "dim_envolvido"
 FACT = "fato_acidentes_veiculos"
 STATE_VIEW = "v_kpi_envolvidos_por_uf"
 
+# The key on which the fact joins each dimension.
+DIMENSION_KEYS = {CALENDAR: "id_data", LOCATIONS: "id_localidade", ROLES: "id_envolvido"}
+
 
 @dataclass(frozen=True)
 class Mart:
@@ -31,18 +35,18 @@ class Mart:
     fact: DataFrame
 
     @classmethod
-    def of(cls, trusted: DataFrame) -> "Mart":
+    def of(cls, trusted: DataFrame) -> Self:
         """The mart of trusted rows, not yet stored."""
         calendar = tables.calendar(trusted, "data_inversa")
         return cls(calendar, tables.locations(trusted), tables.roles(trusted), tables.fact(trusted))
 
     @classmethod
-    def load(cls, spark: SparkSession, mart_dir: str) -> "Mart":
+    def load(cls, spark: SparkSession, mart_dir: str) -> Self:
         """The mart last published in a folder. Raises `MissingTableError` naming a table that is absent."""
         layer = Layer(spark, mart_dir)
-        return cls(*map(layer.read, (CALENDAR, LOCATIONS, ROLES, FACT)))
+        return cls(layer.read(CALENDAR), layer.read(LOCATIONS), layer.read(ROLES), layer.read(FACT))
 
-    def store(self, mart_dir: str) -> "Mart":
+    def store(self, mart_dir: str) -> Self:
         """Replace the four stored tables in one step, and return the stored mart."""
         spark = self.fact.sparkSession
         layer = Layer(spark, mart_dir)
@@ -52,7 +56,17 @@ class Mart:
             lambda: layer.replace_all({CALENDAR: self.calendar, LOCATIONS: self.locations, ROLES: self.roles}),
         )
         layer.publish()
-        return Mart.load(spark, mart_dir)
+        return self.load(spark, mart_dir)
+
+    def with_materialized_dimensions(self) -> Self:
+        """A mart that is not stored, with its dimensions computed so that joins to them can go by their real size."""
+        dimensions = run_together(
+            self.fact.sparkSession,
+            lambda: materialize(self.calendar),
+            lambda: materialize(self.locations),
+            lambda: materialize(self.roles),
+        )
+        return type(self)(*dimensions, self.fact)
 
     def by_name(self) -> dict[str, DataFrame]:
         """The tables as analysts see them, the fact without its scope columns."""
@@ -66,39 +80,33 @@ class Mart:
 
     def table_sizes(self) -> DataFrame:
         """The `row_count` of each `table_name`."""
-        sizes = (
-            rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-            for name, rows in self.by_name().items()
-        )
-        return reduce(DataFrame.union, sizes)
+        sizes = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in self.by_name().items()}
+        return labelled_union(sizes, "table_name")
 
     def joined(self) -> DataFrame:
         """The fact with all attributes of its three dimensions."""
-        fact = self.fact.drop(*tables.SCOPE_COLUMNS, "latitude", "longitude")
-        located, calendar, roles = run_together(
-            fact.sparkSession,
-            lambda: salted_join(fact, self.locations, ["id_localidade"]),
-            lambda: broadcast_if_small(self.calendar),
-            lambda: broadcast_if_small(self.roles),
-        )
-        return located.join(calendar, "id_data").join(roles, "id_envolvido")
+        wide = self.fact.drop(*tables.SCOPE_COLUMNS, "latitude", "longitude")
+        # Locations come first: only that join is likely to shuffle, and the rows are still narrow.
+        wide = lookup_join(wide, self.locations, [DIMENSION_KEYS[LOCATIONS]])
+        wide = lookup_join(wide, self.calendar, [DIMENSION_KEYS[CALENDAR]])
+        return lookup_join(wide, self.roles, [DIMENSION_KEYS[ROLES]])
 
     def person_rows(self) -> DataFrame:
         """The fact in the shape that analyses read, with the accident's number of `vehicles`."""
         # Grouping shows Spark that the key is unique, so queries that ignore the role lose this join.
         roles = self.roles.groupBy("id_envolvido").agg(F.min("tipo_envolvido").alias("tipo_envolvido"))
-        return self.fact.join(roles, "id_envolvido", "left").selectExpr(
-            "id_acidente_original AS id",
-            "id_data AS data_inversa",
+        return lookup_join(self.fact, roles, ["id_envolvido"], "left").select(
+            F.col("id_acidente_original").alias("id"),
+            F.col("id_data").alias("data_inversa"),
             "ano",
-            "month(id_data) AS mes",
+            F.month("id_data").alias("mes"),
             "uf",
             "br",
             "latitude",
             "longitude",
             "tipo_envolvido",
-            "is_fatal = 1 AS fatal",
-            "total_veiculos_no_acidente AS vehicles",
+            (F.col("is_fatal") == 1).alias("fatal"),
+            F.col("total_veiculos_no_acidente").alias("vehicles"),
         )
 
 
@@ -108,6 +116,8 @@ def build_mart(spark: SparkSession, trusted_dir: str, mart_dir: str, cyclic_date
     With `cyclic_dates` the rows are dealt out over the calendar instead of keeping their real dates.
     """
     trusted = read_trusted(spark, trusted_dir)
-    mart = Mart.of(tables.with_cyclic_dates(trusted) if cyclic_dates else trusted).store(mart_dir)
+    if cyclic_dates:
+        trusted = tables.with_cyclic_dates(trusted)
+    mart = Mart.of(trusted).store(mart_dir)
     mart.register_views()
     return mart

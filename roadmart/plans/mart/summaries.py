@@ -3,42 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.functions.ratios import percent
+from roadmart.functions.ratios import fatal_pct
 from roadmart.operators.counting import accident_counts
 
 
 def state_totals(persons: DataFrame) -> DataFrame:
     """Accidents and people involved per state. An accident whose rows name two states counts in both."""
-    return accident_counts(persons, ["uf"]).selectExpr(
-        "uf", "accidents AS total_acidentes", "involved AS total_envolvidos_afetados"
+    return accident_counts(persons, ["uf"]).select(
+        "uf", F.col("accidents").alias("total_acidentes"), F.col("involved").alias("total_envolvidos_afetados")
     )
 
 
 def state_lethality(persons: DataFrame) -> DataFrame:
     """Per state the accidents, the people involved, and how many of those died."""
     states = persons.groupBy("uf").agg(
-        F.expr("count(DISTINCT id) AS accidents"),
-        F.expr("count(*) AS involved"),
-        F.expr("count_if(fatal) AS fatal_rows"),
+        F.count_distinct("id").alias("accidents"),
+        F.count("*").alias("involved"),
+        F.count_if("fatal").alias("fatal_rows"),
     )
-    return states.withColumn("fatal_pct", percent("fatal_rows", "involved"))
+    return states.withColumn("fatal_pct", fatal_pct())
 
 
 def control_totals(persons: DataFrame) -> DataFrame:
     """Per year and state a total of every measure of the fact. Two marts of the same rows agree in all of them."""
-    return (
-        persons.groupBy("ano", "uf", "id", "latitude", "longitude")
-        .agg(
-            F.expr("count(*) AS involved"),
-            F.expr("count_if(fatal) AS fatal_rows"),
-            F.expr("sum(vehicles) AS vehicles"),
-        )
-        .groupBy("ano", "uf")
-        .agg(
-            F.expr("count(DISTINCT id) AS accidents"),
-            F.expr("sum(involved) AS involved"),
-            F.expr("sum(fatal_rows) AS fatal_rows"),
-            F.expr("count(DISTINCT struct(latitude, longitude)) AS locations"),
-            F.expr("sum(vehicles) AS vehicle_total"),
-        )
+    # Two distinct counts make Spark copy each input row, so the rows of an accident are merged first.
+    accidents = persons.groupBy("ano", "uf", "id", "latitude", "longitude").agg(
+        F.count("*").alias("involved"),
+        F.count_if("fatal").alias("fatal_rows"),
+        F.sum("vehicles").alias("vehicle_total"),
+    )
+    return accidents.groupBy("ano", "uf").agg(
+        F.count_distinct("id").alias("accidents"),
+        F.sum("involved").alias("involved"),
+        F.sum("fatal_rows").alias("fatal_rows"),
+        F.count_distinct(F.struct("latitude", "longitude")).alias("locations"),
+        F.sum("vehicle_total").alias("vehicle_total"),
     )

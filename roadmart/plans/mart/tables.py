@@ -18,20 +18,22 @@ from roadmart.operators.ordering import number_rows
 # dimension grows with the fact, so looking the state up there would shuffle both tables each time.
 SCOPE_COLUMNS = ("uf", "ano")
 
+_LOCATION = ("uf", "latitude", "longitude")
+
 
 def calendar(days: DataFrame, day: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """One row per day of the given years, widened by whole years until it covers the column `day` of `days`."""
     span = days.agg(
-        F.expr(f"make_date(least(year(min({day})), {first_year:d}), 1, 1) AS first_day"),
-        F.expr(f"make_date(greatest(year(max({day})), {last_year:d}), 12, 31) AS last_day"),
+        dates.year_start(F.least(F.year(F.min(day)), F.lit(first_year))).alias("first_day"),
+        dates.year_end(F.greatest(F.year(F.max(day)), F.lit(last_year))).alias("last_day"),
     )
-    weekday = dates.weekday("id_data")
+    year, month, weekday = F.year("id_data"), F.month("id_data"), dates.weekday("id_data")
     return span.select(dates.each_day("first_day", "last_day").alias("id_data")).withColumns(
         {
             "data_completa": F.to_timestamp_ntz("id_data"),
-            "ano": F.year("id_data"),
-            "mes": F.month("id_data"),
-            "mes_ano": dates.month_year("id_data"),
+            "ano": year,
+            "mes": month,
+            "mes_ano": dates.month_year(month, year),
             "trimestre": F.quarter("id_data"),
             "dia_da_semana": weekday,
             "nome_dia_semana": code_label(weekday, WEEKDAY_NAMES),
@@ -41,12 +43,12 @@ def calendar(days: DataFrame, day: str, first_year: int = FIRST_YEAR, last_year:
 
 def locations(trusted: DataFrame) -> DataFrame:
     """Every distinct state and exact point, null coordinates included, under its key."""
-    return trusted.select("uf", "latitude", "longitude").distinct().select(location_key().alias("id_localidade"), "*")
+    return trusted.select(*_LOCATION).distinct().select(location_key().alias("id_localidade"), *_LOCATION)
 
 
 def roles(trusted: DataFrame) -> DataFrame:
     """Every distinct role that a person has in an accident, under its key."""
-    return trusted.select("tipo_envolvido").distinct().select(role_key().alias("id_envolvido"), "*")
+    return trusted.select("tipo_envolvido").distinct().select(role_key().alias("id_envolvido"), "tipo_envolvido")
 
 
 def fact(trusted: DataFrame) -> DataFrame:
@@ -55,21 +57,24 @@ def fact(trusted: DataFrame) -> DataFrame:
     `qtd_registros_envolvidos` adds up. `total_veiculos_no_acidente` repeats on all rows of an accident and does not;
     it counts the placeholder '0' as one vehicle.
     """
-    return with_distinct_count(trusted, "id", "id_veiculo", "total_veiculos_no_acidente").select(
-        F.expr("id AS id_acidente_original"),
-        F.expr("id_veiculo AS id_veiculo_original"),
+    fatal_flag = is_fatal().cast("int").alias("is_fatal")
+    # The long hashed keys are added only after the join, so they are not shuffled.
+    narrow = trusted.select("id", "id_veiculo", "br", "data_inversa", "tipo_envolvido", *_LOCATION, fatal_flag)
+    return with_distinct_count(narrow, "id", "id_veiculo", "total_veiculos_no_acidente").select(
+        F.col("id").alias("id_acidente_original"),
+        F.col("id_veiculo").alias("id_veiculo_original"),
         "br",
-        F.expr("br AS rodovia_original"),
+        F.col("br").alias("rodovia_original"),
         "latitude",
         "longitude",
-        F.expr("data_inversa AS id_data"),
+        F.col("data_inversa").alias("id_data"),
         location_key().alias("id_localidade"),
         role_key().alias("id_envolvido"),
-        F.expr("1 AS qtd_registros_envolvidos"),
-        is_fatal().cast("int").alias("is_fatal"),
+        F.lit(1).alias("qtd_registros_envolvidos"),
+        "is_fatal",
         "total_veiculos_no_acidente",
         "uf",
-        F.expr("year(data_inversa) AS ano"),
+        F.year("data_inversa").alias("ano"),
     )
 
 

@@ -1,11 +1,13 @@
 """Estimate missing ages from the ages of similar people."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmart.domain import LAST_YEAR
+from roadmart.functions.columns import sum_or_zero
+from roadmart.operators.joins import lookup_join
 from roadmart.plans.models.people import OLDEST, YOUNGEST, people
-from roadmart.sources.scratch import broadcast_if_small, materialize
+from roadmart.sources.scratch import materialize
 
 # From the most to the least telling. Each one narrows the group of similar people.
 PREDICTORS = ("tipo_envolvido", "fase_dia", "sexo")
@@ -21,22 +23,22 @@ def impute_ages(persons: DataFrame, first_held_out_year: int = LAST_YEAR) -> Dat
     few. Ages of `held_out` people are not learnt from, so they show how good the estimates are.
     """
     everyone = people(persons, PREDICTORS, first_held_out_year)
-    groups = materialize(
-        everyone.groupBy(*PREDICTORS).agg(
-            F.expr("count(known_age) FILTER (WHERE NOT held_out) AS known"),
-            F.expr("coalesce(sum(known_age) FILTER (WHERE NOT held_out), 0) AS years"),
-        )
+    training_age = F.when(~F.col("held_out"), F.col("known_age"))
+    groups = everyone.groupBy(*PREDICTORS).agg(
+        F.count(training_age).alias("known_ages"), sum_or_zero(training_age).alias("years")
     )
-    estimated = everyone.join(broadcast_if_small(_group_estimates(groups)), list(PREDICTORS))
-    filled = "coalesce(double(known_age), estimated_age) AS filled_age"
-    return estimated.selectExpr("id", "pesid", "known_age", "held_out", "estimated_age", filled)
+    estimated = lookup_join(everyone, materialize(_group_estimates(groups)), PREDICTORS)
+    filled_age = F.coalesce(F.col("known_age").cast("double"), "estimated_age")
+    return estimated.select("id", "pesid", "known_age", "held_out", "estimated_age", filled_age.alias("filled_age"))
 
 
 def _group_estimates(groups: DataFrame) -> DataFrame:
-    overall = groups.selectExpr(f"coalesce(try_divide(sum(years), sum(known)), {(YOUNGEST + OLDEST) / 2}d)")
-    estimates = groups.withColumn("estimated_age", overall.scalar())
+    """Start each group at the overall mean, and refine its `estimated_age` by one predictor after the other."""
+    overall_mean = F.try_divide(F.sum("years"), F.sum("known_ages"))
+    start = groups.agg(F.coalesce(overall_mean, F.lit((YOUNGEST + OLDEST) / 2)))
+    estimates = groups.withColumn("estimated_age", start.scalar())
     for depth in range(1, len(PREDICTORS) + 1):
-        alike = f"OVER (PARTITION BY {', '.join(PREDICTORS[:depth])})"
-        shrunk = f"(sum(years) {alike} + {_PRIOR_PEOPLE} * estimated_age) / (sum(known) {alike} + {_PRIOR_PEOPLE})"
-        estimates = estimates.withColumn("estimated_age", F.expr(shrunk))
+        alike = Window.partitionBy(*PREDICTORS[:depth])
+        years = F.sum("years").over(alike) + _PRIOR_PEOPLE * F.col("estimated_age")
+        estimates = estimates.withColumn("estimated_age", years / (F.sum("known_ages").over(alike) + _PRIOR_PEOPLE))
     return estimates.select(*PREDICTORS, "estimated_age")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,13 @@ from roadmart.functions.predicates import has_role
 from roadmart.sources.scratch import materialize
 
 FACTORS = ("tipo_envolvido", "sexo", "fase_dia", "condicao_meteorologica", "uf")
-INTERCEPT = "intercept"
+
+# A term of the model is written 'factor=value'.
+_INTERCEPT_TERM = "intercept=intercept"
 
 _SCHEMA = "factor string, factor_value string, row_count bigint, odds_ratio double"
+
+# A vocabulary size that never cuts off a rare value.
 _EVERY_TERM = 2**30
 
 
@@ -28,32 +32,34 @@ def odds_ratios(persons: DataFrame, factors: Sequence[str] = FACTORS, penalty: f
     left out. The result is empty unless there are both deaths and survivals.
     """
     spark = persons.sparkSession
-    combinations = materialize(
-        persons.where(has_role())
-        .groupBy(*factors, "fatal")
-        .count()
-        .select(
-            F.array(*(F.concat(F.lit(f"{name}="), name) for name in factors)).alias("terms"),
-            F.expr("double(fatal) AS label"),
-            "count",
-        )
-    )
+    combinations = materialize(_combinations(persons.where(has_role()), factors))
     if combinations.select("label").distinct().count() < 2:
         return spark.createDataFrame([], _SCHEMA)
-    effects = spark.createDataFrame(pa.Table.from_pandas(_fit(combinations, penalty)))
-    terms = F.explode(F.array_append("terms", f"{INTERCEPT}={INTERCEPT}")).alias("term")
-    sizes = combinations.select(terms, "count").groupBy("term").agg(F.sum("count").alias("row_count"))
-    return sizes.join(effects, "term").select("factor", "factor_value", "row_count", "odds_ratio")
-
-
-def _fit(combinations: DataFrame, penalty: float) -> pd.DataFrame:
-    """The model's coefficients as odds ratios, one row per `term`."""
     encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_EVERY_TERM).fit(combinations)
     regression = LogisticRegression(
-        weightCol="count", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=1000
+        weightCol="row_count", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=1000
     )
     model = regression.fit(encoder.transform(combinations))
-    effects = pd.DataFrame({"term": [*encoder.vocabulary, f"{INTERCEPT}={INTERCEPT}"]})
+    effects = spark.createDataFrame(pa.Table.from_pandas(_effects(model, encoder.vocabulary)))
+    return (
+        combinations.withColumn("term", F.explode(F.array_append("terms", _INTERCEPT_TERM)))
+        .groupBy("term")
+        .agg(F.sum("row_count").alias("row_count"))
+        .join(effects, "term")
+        .select("factor", "factor_value", "row_count", "odds_ratio")
+    )
+
+
+def _combinations(persons: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Each array of `terms` and outcome `label` that occurs, with its `row_count`."""
+    terms = F.array(*(F.concat(F.lit(f"{name}="), name) for name in factors))
+    counted = persons.groupBy(*factors, "fatal").agg(F.count("*").alias("row_count"))
+    return counted.select(terms.alias("terms"), F.col("fatal").cast("double").alias("label"), "row_count")
+
+
+def _effects(model: LogisticRegressionModel, terms: Sequence[str]) -> pd.DataFrame:
+    """The model's coefficients as odds ratios, one row per `term`."""
+    effects = pd.DataFrame({"term": [*terms, _INTERCEPT_TERM]})
     effects[["factor", "factor_value"]] = effects["term"].str.split("=", n=1, expand=True)
     coefficients = pd.Series(model.coefficients.toArray())
     # Moving a factor's mean coefficient into the intercept leaves the loss alone and minimises the penalty. The solver

@@ -3,16 +3,18 @@
 Nothing that describes the outcome (physical state, classification, counters) is a predictor.
 """
 
+import math
 from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadmart.domain import LAST_YEAR
+from roadmart.operators.unions import union_all
 from roadmart.plans.models.people import people
 from roadmart.session import run_together
 from roadmart.sources.layers import Layer, MissingTableError
@@ -28,8 +30,13 @@ _HASHED_FEATURES = 2**14
 
 # The ridge penalty as a belief: before seeing data, a coefficient is expected to lie about this far from zero.
 _PRIOR_SPREAD = 0.3
+
 _MAX_ITERATIONS = 25
+
+# Age enters in decades above this one, which also stands in for an unknown age.
 _TYPICAL_AGE = 35
+
+# Risks stay this far from 0 and 1, so that their log loss is finite.
 _LEAST_RISK = 1e-9
 
 
@@ -40,7 +47,7 @@ def train_and_score(persons: DataFrame, model_dir: str, first_held_out_year: int
     """
     spark = persons.sparkSession
     everyone = people(persons, _CATEGORIES, first_held_out_year)
-    model, death_rate = _fit(everyone.where("NOT held_out"))
+    model, death_rate = _fit(everyone.where(~F.col("held_out")))
     scored = _score(model, everyone.where("held_out"))
     layer, name = Layer(spark, model_dir), f"model-{uuid4().hex[:12]}"
     run_together(
@@ -60,47 +67,58 @@ def score(persons: DataFrame, model_dir: str) -> DataFrame:
 def quality(scored: DataFrame, death_rate: float) -> DataFrame:
     """One row: the area under the ROC curve and the log loss, beside the loss of always predicting `death_rate`.
 
-    For the curve, risks that agree to a thousandth count as tied, which leaves a bounded number of steps.
+    For the curve, risks that agree to a thousandth count as tied. That leaves at most about 20,000 steps to sort.
     """
-    steps = scored.groupBy(F.expr("round(ln(risk), 3) AS step")).agg(
-        F.expr("count_if(died) AS deaths"),
-        F.expr("count_if(NOT died) AS survivors"),
-        F.expr("-sum(ln(if(died, risk, 1 - risk))) AS loss"),
+    died, risk = F.col("died"), F.col("risk")
+    steps = scored.groupBy(F.round(F.ln(risk), 3).alias("step")).agg(
+        F.count_if(died).alias("deaths"),
+        F.count_if(~died).alias("survivors"),
+        F.sum(-F.ln(F.when(died, risk).otherwise(1 - risk))).alias("loss"),
     )
-    baseline = f"-sum(deaths * ln({death_rate}d) + survivors * ln(1 - {death_rate}d))"
-    return steps.selectExpr("*", "sum(survivors) OVER (ORDER BY step) - survivors / 2 AS outranked").selectExpr(
-        "sum(deaths + survivors) AS people",
-        "try_divide(sum(deaths * outranked), double(sum(deaths)) * sum(survivors)) AS area_under_roc",
-        "sum(loss) / sum(deaths + survivors) AS log_loss",
-        f"{baseline} / sum(deaths + survivors) AS baseline_log_loss",
+    # A death outranks the survivors of all lower steps, and half of those on its own.
+    outranked = F.sum("survivors").over(Window.orderBy("step")) - F.col("survivors") / 2
+    deaths, survivors = F.sum("deaths"), F.sum("survivors")
+    baseline_loss = -(deaths * math.log(death_rate) + survivors * math.log(1 - death_rate))
+    return steps.withColumn("right_pairs", F.col("deaths") * outranked).agg(
+        (deaths + survivors).alias("people"),
+        F.try_divide(F.sum("right_pairs"), deaths.cast("double") * survivors).alias("area_under_roc"),
+        (F.sum("loss") / (deaths + survivors)).alias("log_loss"),
+        (baseline_loss / (deaths + survivors)).alias("baseline_log_loss"),
     )
 
 
-def _with_age_band(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("age_band", F.expr(f"coalesce(round((known_age - {_TYPICAL_AGE}) / 10), 0)"))
-
-
 def _fit(training: DataFrame) -> tuple[PipelineModel, float]:
-    """Fit on distinct profiles weighted by their people. Returns the model and the death rate it learnt from."""
-    observed = _with_age_band(training).groupBy(*_PREDICTORS, F.expr("double(died) AS label")).count()
-    # Laplace's rule, one death and one survival without features, keeps the fit finite when an outcome never occurs.
-    prior = training.sparkSession.sql("SELECT * FROM VALUES (0d, 1L), (1d, 1L) AS prior(label, count)")
-    profiles = materialize(observed.unionByName(prior, allowMissingColumns=True))
-    size, deaths = profiles.selectExpr("sum(count)", "sum(count * label)").first()
+    """Returns the model and the death rate that it learnt from."""
+    profiles = materialize(_profiles(training))
+    size, deaths = profiles.agg(F.sum("people"), F.sum(F.col("people") * F.col("label"))).first()
     hasher = FeatureHasher(
         inputCols=_PREDICTORS, categoricalCols=_CATEGORIES, outputCol="features", numFeatures=_HASHED_FEATURES
     )
     regression = LogisticRegression(
-        weightCol="count", regParam=1 / (size * _PRIOR_SPREAD**2), standardization=False, maxIter=_MAX_ITERATIONS
+        weightCol="people", regParam=1 / (size * _PRIOR_SPREAD**2), standardization=False, maxIter=_MAX_ITERATIONS
     )
     return Pipeline(stages=[hasher, regression]).fit(profiles), deaths / size
 
 
+def _profiles(training: DataFrame) -> DataFrame:
+    """The distinct predictors and outcomes (`label`) with their number of `people`, which is all that a fit needs."""
+    label = F.col("died").cast("double").alias("label")
+    observed = _with_age_band(training).groupBy(*_PREDICTORS, label).agg(F.count("*").alias("people"))
+    # Laplace's rule, one death and one survival without features, keeps the fit finite when an outcome never occurs.
+    outcomes = training.sparkSession.range(2, numPartitions=1).toDF("died")
+    return union_all(observed, outcomes.select(label, F.lit(1).alias("people")))
+
+
 def _score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    risk = F.least(F.greatest(vector_to_array(F.col("probability"))[1], F.lit(_LEAST_RISK)), F.lit(1 - _LEAST_RISK))
+    probability = vector_to_array(F.col("probability"))[1]
+    risk = F.least(F.greatest(probability, F.lit(_LEAST_RISK)), F.lit(1 - _LEAST_RISK))
     return model.transform(_with_age_band(rows)).select("id", "pesid", "died", risk.alias("risk"))
 
 
+def _with_age_band(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("age_band", F.zeroifnull(F.round((F.col("known_age") - _TYPICAL_AGE) / 10)))
+
+
 def _load(spark: SparkSession, model_dir: str) -> PipelineModel:
     layer = Layer(spark, model_dir)
     if "model" not in layer.notes:

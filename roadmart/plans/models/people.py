@@ -1,33 +1,43 @@
 """One row per identified person, which is what the models learn from and score."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.domain import LAST_YEAR, UNKNOWN_CATEGORY, UNKNOWN_ID
-from roadmart.functions.quoting import literals
+from roadmart.domain import LAST_YEAR, UNKNOWN_CATEGORY
+from roadmart.functions.predicates import is_identified
 from roadmart.operators.joins import HotKeys
 from roadmart.sources.scratch import materialize
 
 # Ages outside this range are unknown (cleaning stores 0) or are years of birth.
-YOUNGEST, OLDEST = 1, 110
+YOUNGEST = 1
+OLDEST = 110
 
-_UNINFORMATIVE = literals((UNKNOWN_CATEGORY, "na", ""))
+# Cleaned categories that say nothing about a person.
+_UNINFORMATIVE = (UNKNOWN_CATEGORY, "na", "")
 
 
-def people(persons: DataFrame, categories: tuple[str, ...], first_held_out_year: int = LAST_YEAR) -> DataFrame:
+def people(persons: DataFrame, categories: Sequence[str], first_held_out_year: int = LAST_YEAR) -> DataFrame:
     """Per `id` and `pesid`: whether they `died`, their `known_age`, the given categories, and `held_out`; materialized.
 
     People are held out by the earliest date of their accident, so no accident is on both sides. Categories become
-    integer codes, which keeps long texts out of the shuffle; where a person's rows differ, a known value wins.
+    integer codes, which keeps long texts out of the shuffle.
     """
-    identified = persons.where(F.col("pesid") != UNKNOWN_ID).groupBy("id", "pesid").agg(
-        F.expr("max(fatal) AS died"),
-        F.expr(f"max(idade) FILTER (WHERE idade BETWEEN {YOUNGEST} AND {OLDEST}) AS known_age"),
-        *map(_category_code, categories),
+    age = F.col("idade")
+    identified = (
+        persons.where(is_identified())
+        .groupBy("id", "pesid")
+        .agg(
+            F.bool_or("fatal").alias("died"),
+            F.max(F.when(age.between(YOUNGEST, OLDEST), age)).alias("known_age"),
+            *(_category_code(name).alias(name) for name in categories),
+        )
     )
     accidents = persons.groupBy("id").agg((F.min("ano") >= first_held_out_year).alias("held_out"))
     return materialize(HotKeys.find(persons, ["id"]).join(identified, accidents, ["id"]))
 
 
 def _category_code(name: str) -> Column:
-    return F.expr(f"coalesce(min(hash({name})) FILTER (WHERE {name} NOT IN ({_UNINFORMATIVE})), 0) AS {name}")
+    """An aggregate: the hash of one of a person's known values, the same in every run; 0 if none is known."""
+    return F.zeroifnull(F.min(F.when(~F.col(name).isin(*_UNINFORMATIVE), F.hash(name))))

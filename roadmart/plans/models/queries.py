@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadmart.plans.models import age, factor_effects, fatality_risk
-from roadmart.plans.persons import read_persons
+from roadmart.plans.inputs import read_persons
 from roadmart.sources.scratch import scratch_folder
 
 

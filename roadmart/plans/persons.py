@@ -1,17 +1,11 @@
-"""Person rows: the shape in which analyses read the trusted layer. A mart offers the same shape."""
+"""Person rows: the shape in which analyses read the trusted layer. `Mart.person_rows` offers the same shape."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.functions.predicates import is_fatal
-from roadmart.sources.tables import read_table
 
 
 def person_rows(trusted: DataFrame) -> DataFrame:
     """Trusted rows with the accident's year `ano` and month `mes`, and `fatal` if the person died."""
     return trusted.withColumns({"ano": F.year("data_inversa"), "mes": F.month("data_inversa"), "fatal": is_fatal()})
-
-
-def read_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The person rows of the input table `trusted_persons`."""
-    return person_rows(read_table(spark, data_dir, "trusted_persons"))

@@ -3,19 +3,23 @@
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from roadmart.functions import parsing
 from roadmart.functions.predicates import is_fatal
 from roadmart.operators.profiling import parse_distinct
-from roadmart.sources.csv_files import with_raw_columns
+from roadmart.sources.drift import with_raw_columns
 
+# Turns the name of a raw column into its cleaned value.
+type Cleaner = Callable[[str], Column]
 
-def accident_facts(raw: DataFrame, **cleaners: Callable[[str], Column]) -> DataFrame:
+
+def accident_facts(raw: DataFrame, **cleaners: Cleaner) -> DataFrame:
     """Rows of a readable `id`, `fatal`, and each named raw column read by its cleaner.
 
     The rows of an accident repeat such facts, so equal rows are merged before they are parsed.
     """
     cleaners = {"id": parsing.parse_id, **cleaners}
-    outcomes = with_raw_columns(raw).withColumn("estado_fisico", parsing.trimmed("estado_fisico"))
     parsed = {name: cleaner(name) for name, cleaner in cleaners.items()}
-    return parse_distinct(outcomes, [*cleaners, is_fatal().alias("fatal")], parsed).where("id IS NOT NULL")
+    outcomes = with_raw_columns(raw).withColumn("estado_fisico", parsing.trimmed("estado_fisico"))
+    return parse_distinct(outcomes, [*cleaners, is_fatal().alias("fatal")], parsed).where(F.col("id").isNotNull())

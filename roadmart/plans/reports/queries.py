@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadmart.operators.joins import with_distinct_count
 from roadmart.plans.dashboard.panels import state_share
+from roadmart.plans.inputs import read_persons, store_scratch_mart
 from roadmart.plans.mart.star import Mart
-from roadmart.plans.persons import read_persons
 from roadmart.plans.reports import sections
-from roadmart.sources.scratch import scratch_folder
 from roadmart.sources.tables import read_table
 
 
@@ -48,4 +47,4 @@ def fatality_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_mart(spark: SparkSession, data_dir: str) -> Mart:
-    return Mart.of(read_table(spark, data_dir, "trusted_persons")).store(scratch_folder(spark, "mart"))
+    return Mart.load(spark, store_scratch_mart(spark, data_dir))

@@ -1,14 +1,14 @@
 """The questions that the two reports answer. Each takes person rows."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadmart.functions import dates
 from roadmart.functions.predicates import has_role
-from roadmart.functions.ratios import percent, rounded_ratio
+from roadmart.functions.ratios import fatal_pct, rounded_ratio
 from roadmart.operators.counting import accident_counts
 from roadmart.operators.profiling import aggregate_rows
+from roadmart.operators.unions import labelled_union
 from roadmart.plans.dashboard.panels import busiest_states, role_counts
 
 # The state that the executive report compares with the country by default, and the labels of the two.
@@ -19,32 +19,31 @@ NATIONAL_LABEL = "Brasil (média nacional)"
 
 def mean_vehicles_by_role(persons: DataFrame) -> DataFrame:
     """Per role the mean, over its rows, of the `vehicles` in the row's accident."""
-    roles = persons.groupBy("tipo_envolvido").agg(
-        F.expr("count(*) AS involved"), F.expr("sum(CAST(vehicles AS decimal(18, 0))) AS vehicles")
-    )
+    # A reused accident id has many rows times many vehicles, which can exceed 64 bits.
+    vehicle_total = F.sum(F.col("vehicles").cast("decimal(18, 0)"))
+    roles = persons.groupBy("tipo_envolvido").agg(F.count("*").alias("involved"), vehicle_total.alias("vehicles"))
     return roles.select("tipo_envolvido", "involved", rounded_ratio("vehicles", "involved", 2).alias("mean_vehicles"))
 
 
 def monthly_series(persons: DataFrame) -> DataFrame:
     """Accidents per month that has any, labelled MM/yyyy."""
-    return accident_counts(persons, ["ano", "mes"]).selectExpr(
-        "ano", "mes", "format_string('%02d/%04d', mes, ano) AS mes_ano", "accidents"
-    )
+    label = dates.month_year("mes", "ano").alias("mes_ano")
+    return accident_counts(persons, ["ano", "mes"]).select("ano", "mes", label, "accidents")
 
 
 def state_vs_national(persons: DataFrame, state: str = FOCUS_STATE, label: str = FOCUS_LABEL) -> DataFrame:
     """Always two rows: the share of people who died in one state, and in the country including that state."""
-    segments = {label: F.lower("uf") == state.lower(), NATIONAL_LABEL: F.lit(True)}
-    findings = (
-        {"label": name, "involved": F.count_if(inside), "fatal_rows": F.count_if(inside & F.col("fatal"))}
-        for name, inside in segments.items()
-    )
-    return aggregate_rows(persons, findings).withColumn("fatal_pct", percent("fatal_rows", "involved"))
+    in_state = F.lower("uf") == state.lower()
+    segments = [
+        {"label": label, "involved": F.count_if(in_state), "fatal_rows": F.count_if(in_state & F.col("fatal"))},
+        {"label": NATIONAL_LABEL, "involved": F.count("*"), "fatal_rows": F.count_if("fatal")},
+    ]
+    return aggregate_rows(persons, segments).withColumn("fatal_pct", fatal_pct())
 
 
 def fatality_by_role(persons: DataFrame) -> DataFrame:
     """The share of people who died in each role, without witnesses and unknown roles."""
-    return role_counts(persons.where(has_role())).withColumn("fatal_pct", percent("fatal_rows", "involved"))
+    return role_counts(persons.where(has_role())).withColumn("fatal_pct", fatal_pct())
 
 
 def modelling_report(persons: DataFrame) -> DataFrame:
@@ -52,9 +51,9 @@ def modelling_report(persons: DataFrame) -> DataFrame:
     sections = {
         "state_share": busiest_states(persons).select("uf", "involved", "share_pct"),
         "mean_vehicles": mean_vehicles_by_role(persons),
-        "monthly": monthly_series(persons).selectExpr("mes_ano", "accidents", "double(NULL)"),
+        "monthly": monthly_series(persons).select("mes_ano", "accidents", F.lit(None).cast("double")),
     }
-    return _stack(sections, "label", "amount", "measure")
+    return _one_table(sections, "label", "amount", "measure")
 
 
 def executive_report(persons: DataFrame, state: str = FOCUS_STATE, label: str = FOCUS_LABEL) -> DataFrame:
@@ -67,9 +66,8 @@ def executive_report(persons: DataFrame, state: str = FOCUS_STATE, label: str =
         "lethality": state_vs_national(persons, state, label),
         "role": fatality_by_role(persons),
     }
-    return _stack(sections, "label", "involved", "fatal_rows", "pct")
+    return _one_table(sections, "label", "involved", "fatal_rows", "pct")
 
 
-def _stack(sections: dict[str, DataFrame], *columns: str) -> DataFrame:
-    named = (rows.toDF(*columns).select(F.lit(name).alias("section"), "*") for name, rows in sections.items())
-    return reduce(DataFrame.union, named)
+def _one_table(sections: dict[str, DataFrame], *columns: str) -> DataFrame:
+    return labelled_union({name: rows.toDF(*columns) for name, rows in sections.items()}, "section")

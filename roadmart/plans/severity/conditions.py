@@ -9,8 +9,9 @@ from roadmart.domain import UNKNOWN_CATEGORY
 from roadmart.functions import parsing
 from roadmart.functions.ratios import lethality_pct
 from roadmart.operators.counting import accident_counts
-from roadmart.operators.joins import HotKeys
+from roadmart.operators.joins import salted_join
 from roadmart.plans.raw_accidents import accident_facts
+from roadmart.sources.scratch import materialize
 
 FACTORS = ("condicao_meteorologica", "fase_dia", "causa_acidente")
 
@@ -18,31 +19,19 @@ FACTORS = ("condicao_meteorologica", "fase_dia", "causa_acidente")
 def relative_risks(persons: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
     """Per value of each factor, how much likelier accidents with it are to be fatal than those without it.
 
-    An accident has every value that one of its rows has. `chi_square` is Pearson's statistic of the two-by-two table.
+    An accident has every value that one of its rows has, and is fatal if any row is. `chi_square` is Pearson's
+    statistic of the two-by-two table.
     """
-    accidents = persons.groupBy("id").agg(F.expr("max(fatal) AS fatal"))
-    overall = accidents.selectExpr("struct(count(*) AS accidents, count_if(fatal) AS fatal)").scalar()
-    conditions = HotKeys.find(persons, ["id"]).join(persons.select("id", *factors).distinct(), accidents, ["id"])
-    exposed = conditions.unpivot(["id", "fatal"], list(factors), "factor", "factor_value")
-    return (
-        accident_counts(exposed, ["factor", "factor_value"])
-        .withColumn("overall", overall)
-        .selectExpr(
-            "*",
-            "fatal_accidents / accidents AS risk_with",
-            "try_divide(overall.fatal - fatal_accidents, overall.accidents - accidents) AS risk_without",
-            "overall.fatal / overall.accidents AS risk",
-        )
-        .selectExpr(
-            "factor",
-            "factor_value",
-            "accidents",
-            "fatal_accidents",
-            "try_divide(risk_with, risk_without) AS relative_risk",
-            """try_divide(pow(risk_with - risk_without, 2) * accidents * (overall.accidents - accidents),
-                          risk * (overall.accidents - overall.fatal)) AS chi_square""",
-        )
+    variants = materialize(persons.groupBy("id", *factors).agg(F.bool_or("fatal").alias("fatal")))
+    fatal_accidents = variants.where("fatal").select("id", "fatal").distinct()
+    exposures = (
+        salted_join(variants.drop("fatal"), fatal_accidents, ["id"], "left")
+        .fillna({"fatal": False})
+        .unpivot(["id", "fatal"], list(factors), "factor", "factor_value")
     )
+    overall = accident_counts(variants, []).select(F.struct("accidents", "fatal_accidents")).scalar()
+    counts = accident_counts(exposures, ["factor", "factor_value"]).withColumn("overall", overall)
+    return counts.withColumns(_risk_statistics()).drop("involved", "overall")
 
 
 def road_layout_severity(raw: DataFrame) -> DataFrame:
@@ -54,12 +43,29 @@ def road_layout_severity(raw: DataFrame) -> DataFrame:
         tipo_pista=parsing.clean_category,
         tracado_via=_road_features,
     )
-    featured = facts.where("data_inversa IS NOT NULL").withColumn("feature", F.explode_outer("tracado_via"))
-    counts = accident_counts(featured.fillna({"feature": UNKNOWN_CATEGORY}), ["uf", "tipo_pista", "feature"])
+    featured = (
+        facts.where(F.col("data_inversa").isNotNull())
+        .withColumn("feature", F.explode_outer("tracado_via"))
+        .fillna({"feature": UNKNOWN_CATEGORY})
+    )
+    counts = accident_counts(featured, ["uf", "tipo_pista", "feature"])
     return counts.drop("involved").withColumn("lethality_pct", lethality_pct())
 
 
+def _risk_statistics() -> dict[str, Column]:
+    """From a value's counts and the `overall` ones. The table's cells are doubles, since their products are huge."""
+    fatal_with = F.col("fatal_accidents").cast("double")
+    all_with = F.col("accidents").cast("double")
+    fatal, everything = F.col("overall.fatal_accidents"), F.col("overall.accidents")
+    fatal_without, all_without = fatal - fatal_with, everything - all_with
+    determinant = fatal_with * all_without - fatal_without * all_with
+    return {
+        "relative_risk": F.try_divide(fatal_with / all_with, F.try_divide(fatal_without, all_without)),
+        "chi_square": F.try_divide(everything * determinant**2, all_with * all_without * fatal * (everything - fatal)),
+    }
+
+
 def _road_features(column: str) -> Column:
     """The trimmed, lower-case, non-empty entries of a list joined by ';'. Null if the list is missing."""
-    entries = F.transform(F.split(column, ";"), lambda entry: F.lower(F.btrim(entry, F.lit(parsing.PADDING))))
+    entries = F.transform(F.split(column, ";"), parsing.clean_code)
     return F.when(~parsing.is_missing(column), F.array_remove(entries, ""))

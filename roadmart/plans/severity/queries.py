@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadmart.plans.persons import read_persons
+from roadmart.plans.inputs import read_persons
 from roadmart.plans.severity import conditions, victims
 from roadmart.sources.tables import read_table
 

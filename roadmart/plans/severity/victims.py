@@ -1,10 +1,11 @@
 """Deaths by person, state and highway. Each function takes person rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadmart.domain import PEDESTRIAN, UNKNOWN_ID
-from roadmart.functions.predicates import has_highway
+from roadmart.domain import PEDESTRIAN
+from roadmart.functions.columns import sum_if
+from roadmart.functions.predicates import has_highway, is_identified
 from roadmart.layouts import TRUSTED_COLUMNS
 from roadmart.operators.counting import row_counts
 from roadmart.operators.ordering import number_rows
@@ -13,25 +14,21 @@ from roadmart.plans.persons import person_rows
 
 def victim_inflation(persons: DataFrame) -> DataFrame:
     """Per year and state, how far repeated rows inflate the count of deaths, and the death rate of real people."""
-    distinct_rows = person_rows(persons.groupBy(*TRUSTED_COLUMNS).agg(F.expr("count(*) AS copies")))
-    identified = f"pesid != '{UNKNOWN_ID}'"
-    return (
-        distinct_rows.groupBy("ano", "uf", "id", "pesid")
-        .agg(
-            F.expr("sum(copies) AS copies"),
-            F.expr("count(*) AS variants"),
-            F.expr("sum(if(fatal, copies, 0)) AS fatal_copies"),
-        )
-        .groupBy("ano", "uf")
-        .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("sum(variants) AS distinct_rows"),
-            F.expr(f"count_if({identified}) AS persons"),
-            F.expr("sum(fatal_copies) AS fatal_rows"),
-            F.expr(f"count_if({identified} AND fatal_copies > 0) AS deaths"),
-        )
-        .withColumn("inflation", F.try_divide("fatal_rows", "deaths"))
-        .withColumn("person_fatal_rate", F.try_divide("deaths", "persons"))
+    distinct_rows = person_rows(persons.groupBy(*TRUSTED_COLUMNS).agg(F.count("*").alias("copies")))
+    people = distinct_rows.groupBy("ano", "uf", "id", "pesid").agg(
+        F.sum("copies").alias("row_count"),
+        F.count("*").alias("distinct_rows"),
+        sum_if(F.col("fatal"), "copies").alias("fatal_rows"),
+    )
+    groups = people.groupBy("ano", "uf").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("distinct_rows").alias("distinct_rows"),
+        F.count_if(is_identified()).alias("persons"),
+        F.sum("fatal_rows").alias("fatal_rows"),
+        F.count_if(is_identified() & (F.col("fatal_rows") > 0)).alias("deaths"),
+    )
+    return groups.withColumns(
+        {"inflation": F.try_divide("fatal_rows", "deaths"), "person_fatal_rate": F.try_divide("deaths", "persons")}
     )
 
 
@@ -40,14 +37,17 @@ def volume_vs_lethality(persons: DataFrame, top: int = 10) -> DataFrame:
 
     A state is `overlooked` if it is among the `top` by lethality but not by volume.
     """
+    all_states = Window.partitionBy()  # One row per state.
+    national_rate = F.sum("fatal_rows").over(all_states) / F.sum("involved").over(all_states)
     return (
         row_counts(persons, F.upper("uf").alias("uf"))
-        .selectExpr("*", "fatal_rows / involved AS fatal_rate")
-        .selectExpr(
-            "*",
-            "try_divide(fatal_rate, sum(fatal_rows) OVER () / sum(involved) OVER ()) AS national_ratio",
-            "rank() OVER (ORDER BY involved DESC) AS volume_rank",
-            "rank() OVER (ORDER BY fatal_rate DESC) AS lethality_rank",
+        .withColumn("fatal_rate", F.col("fatal_rows") / F.col("involved"))
+        .withColumns(
+            {
+                "national_ratio": F.try_divide("fatal_rate", national_rate),
+                "volume_rank": F.rank().over(all_states.orderBy(F.desc("involved"))),
+                "lethality_rank": F.rank().over(all_states.orderBy(F.desc("fatal_rate"))),
+            }
         )
         .withColumn("overlooked", (F.col("lethality_rank") <= top) & (F.col("volume_rank") > top))
     )
@@ -55,15 +55,16 @@ def volume_vs_lethality(persons: DataFrame, top: int = 10) -> DataFrame:
 
 def deadly_highways_for(persons: DataFrame, role: str = PEDESTRIAN) -> DataFrame:
     """Every known highway on which someone in `role` died, ranked by such accidents and the months that had one."""
+    fatal = F.col("fatal")
     highways = (
         persons.where((F.col("tipo_envolvido") == role) & has_highway())
         .groupBy("br")
         .agg(
-            F.expr("count(DISTINCT id) AS accidents"),
-            F.expr("count(DISTINCT if(fatal, id, NULL)) AS fatal_accidents"),
-            F.expr("count(DISTINCT if(fatal, 12 * ano + mes, NULL)) AS fatal_months"),
+            F.count_distinct("id").alias("accidents"),
+            F.count_distinct(F.when(fatal, F.col("id"))).alias("fatal_accidents"),
+            F.count_distinct(F.when(fatal, F.trunc("data_inversa", "month"))).alias("fatal_months"),
         )
-        .where("fatal_accidents > 0")
+        .where(F.col("fatal_accidents") > 0)
     )
     ranked = number_rows(highways, [F.desc("fatal_accidents"), F.desc("fatal_months"), "br"])
-    return ranked.selectExpr("int(row_no) AS place", *highways.columns)
+    return ranked.select(F.col("row_no").cast("int").alias("place"), *highways.columns)

@@ -1,16 +1,16 @@
 """Forecast each state's monthly accidents a year ahead.
 
+    forecast = the state's level * the country's shape + the state's own part
+
 A state's months are too noisy to stand alone, so its forecast starts from its share of the country's trend and season.
 Its own trend and season are added only as far as they stand out from its noise.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadmart.domain import LAST_YEAR
-
-_STATE = "OVER (PARTITION BY uf)"
-_STATE_MONTH = "OVER (PARTITION BY uf, mes)"
+from roadmart.plans.trends.monthly import a_year_earlier
 
 # A month counts at most this many times what is usual, so a backlog entered under one date does not become a season.
 _SPIKE = 5
@@ -18,6 +18,11 @@ _SPIKE = 5
 # A state's own trend or season counts only as far as it explains more than this many times what noise would.
 _EVIDENCE = 2
 
+# The free parameters of a state's level, season and trend.
+_LEVEL_PARAMETERS = 1
+_SEASON_PARAMETERS = 11
+_TREND_PARAMETERS = 1
+
 
 def forecast(series: DataFrame, year: int = LAST_YEAR) -> DataFrame:
     """Forecast the months of `year` from the earlier years of a monthly series, beside `actual` and `prior_year`.
@@ -25,56 +30,64 @@ def forecast(series: DataFrame, year: int = LAST_YEAR) -> DataFrame:
     States without an accident in those years are left out.
     """
     history = _history(series, year)
-    pooled = history.join(F.broadcast(_national_shape(history)), ["ano", "mes"])
+    pooled = F.col("level") * F.col("shape")
+    # The shape has one row per month of the period.
+    months = history.join(F.broadcast(_national_shape(history)), ["ano", "mes"])
     return (
-        _with_own_part(pooled.selectExpr("*", "known - level * shape AS residual"))
+        _with_own_part(months.withColumn("residual", F.col("known") - pooled))
         .where(F.col("ano") == year)
-        .selectExpr("uf", "mes", "accidents AS actual", "prior_year", "greatest(level * shape + own, 0) AS forecast")
+        .withColumn("forecast", F.greatest(pooled + F.col("own_part"), F.lit(0.0)))
+        .select("uf", "mes", F.col("accidents").alias("actual"), "prior_year", "forecast")
     )
 
 
 def _history(series: DataFrame, year: int) -> DataFrame:
     """The series up to `year` with what may be learnt from as `known`, and each state's mean of that as `level`."""
-    usual = f"greatest(median(earlier) {_STATE}, median(earlier) {_STATE_MONTH}, 1)"
+    state, state_month = Window.partitionBy("uf"), Window.partitionBy("uf", "mes")
+    is_past = F.col("ano") < year
+    past_median = F.median(F.when(is_past, F.col("accidents")))
+    usual = F.greatest(past_median.over(state), past_median.over(state_month), F.lit(1))
     return (
         series.where(F.col("ano") <= year)
-        .selectExpr("*", "lag(accidents, 12) OVER (PARTITION BY uf ORDER BY ano, mes) AS prior_year")
-        .selectExpr("*", f"if(ano < {year:d}, accidents, NULL) AS earlier")
-        .selectExpr("*", f"if(ano < {year:d}, least(earlier, {_SPIKE} * {usual}), NULL) AS known")
-        .selectExpr("*", f"avg(known) {_STATE} AS level")
-        .where("level > 0")
+        .withColumn("prior_year", a_year_earlier())
+        .withColumn("known", F.when(is_past, F.least("accidents", _SPIKE * usual)))
+        .withColumn("level", F.avg("known").over(state))
+        .where(F.col("level") > 0)
     )
 
 
 def _national_shape(history: DataFrame) -> DataFrame:
-    """One row per month: the country's straight yearly trend times its season, relative to its average known month."""
-    return (
-        history.groupBy("ano", "mes")
-        .agg(F.expr("sum(known) AS known"))
-        .selectExpr(
-            "ano",
-            "mes",
-            "avg(known) OVER () AS level",
-            "coalesce(regr_slope(known, ano) OVER (), 0) * (ano - regr_avgx(known, ano) OVER ()) AS growth",
-            "avg(known) OVER (PARTITION BY mes) AS usual",
-        )
-        .selectExpr("ano", "mes", "greatest(1 + growth / level, 0) * usual / level AS shape")
-    )
+    """Per month the country's straight yearly trend times its season, relative to its average known month."""
+    all_months = Window.partitionBy()  # One row per month of the period.
+    level = F.avg("known").over(all_months)
+    trend = F.greatest(1 + _yearly_trend("known", all_months) / level, F.lit(0.0))
+    season = F.avg("known").over(Window.partitionBy("mes")) / level
+    national = history.groupBy("ano", "mes").agg(F.sum("known").alias("known"))
+    return national.select("ano", "mes", (trend * season).alias("shape"))
 
 
 def _with_own_part(months: DataFrame) -> DataFrame:
-    """Add `own`: the season and trend in each state's `residual`, shrunk in the manner of James and Stein."""
+    """Add `own_part`: the season and trend in each state's `residual`, shrunk in the manner of James and Stein."""
+    state = Window.partitionBy("uf")
+    season, trend = F.col("season"), F.col("trend")
 
-    def squares(part: str) -> str:
-        return f"sum(if(known IS NULL, 0, pow({part}, 2))) {_STATE}"
+    def sum_of_squares(part: Column) -> Column:
+        return F.sum(F.when(F.col("known").isNotNull(), part**2)).over(state)
 
-    def shrunk(part: str, parameters: int) -> str:
-        return f"{part} * greatest(1 - try_divide({_EVIDENCE * parameters} * noise, {squares(part)}), 0)"
+    def shrunk(part: Column, parameters: int) -> Column:
+        share_of_noise = F.try_divide(_EVIDENCE * parameters * F.col("noise"), sum_of_squares(part))
+        return part * F.greatest(1 - share_of_noise, F.lit(0.0))
 
-    trend = f"coalesce(regr_slope(residual, ano) {_STATE}, 0) * (ano - regr_avgx(residual, ano) {_STATE})"
-    free_months = f"greatest(count(known) {_STATE} - 13, 1)"
+    free_months = F.count("known").over(state) - (_LEVEL_PARAMETERS + _SEASON_PARAMETERS + _TREND_PARAMETERS)
     return (
-        months.selectExpr("*", f"avg(residual) {_STATE_MONTH} AS season", f"{trend} AS trend")
-        .selectExpr("*", f"{squares('residual - season - trend')} / {free_months} AS noise")
-        .selectExpr("*", f"{shrunk('season', parameters=11)} + {shrunk('trend', parameters=1)} AS own")
+        months.withColumn("season", F.avg("residual").over(Window.partitionBy("uf", "mes")))
+        .withColumn("trend", _yearly_trend("residual", state))
+        .withColumn("noise", sum_of_squares(F.col("residual") - season - trend) / F.greatest(free_months, F.lit(1)))
+        .withColumn("own_part", shrunk(season, _SEASON_PARAMETERS) + shrunk(trend, _TREND_PARAMETERS))
     )
+
+
+def _yearly_trend(measure: str, months: WindowSpec) -> Column:
+    """How far the straight line through the measure's years lies above its mean in a row's year."""
+    slope = F.zeroifnull(F.regr_slope(measure, "ano").over(months))
+    return slope * (F.col("ano") - F.regr_avgx(measure, "ano").over(months))

@@ -3,52 +3,60 @@
 After `monthly_accidents` a state has one row per month of the period, so every window here is of that bounded size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadmart.domain import FIRST_YEAR, LAST_YEAR
 from roadmart.functions.predicates import in_years
 from roadmart.operators.counting import accident_counts
 
-_STATE = "PARTITION BY uf"
-_IN_ORDER = f"{_STATE} ORDER BY ano, mes"
-
 
 def monthly_accidents(persons: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """`uf`, `ano`, `mes` and `accidents` for every month of the period, zeros included, in each state that has any."""
+    month = F.struct("ano", "mes")
     return (
         accident_counts(persons.where(in_years(first_year, last_year)), ["uf", "ano", "mes"])
         .groupBy("uf")
-        .agg(F.expr("map_from_entries(collect_list((12 * ano + mes, accidents))) AS by_month"))
-        .selectExpr("*", f"explode(sequence({first_year:d}, {last_year:d})) AS ano")
-        .selectExpr("*", "explode(sequence(1, 12)) AS mes")
-        .selectExpr("uf", "ano", "mes", "coalesce(try_element_at(by_month, 12 * ano + mes), 0) AS accidents")
+        .agg(F.map_from_entries(F.collect_list(F.struct(month, "accidents"))).alias("by_month"))
+        .withColumn("ano", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
+        .withColumn("mes", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .select("uf", "ano", "mes", F.zeroifnull(F.try_element_at("by_month", month)).alias("accidents"))
     )
 
 
+def a_year_earlier(measure: str = "accidents") -> Column:
+    """In a monthly series, the same state's figure twelve months before; null throughout the first year."""
+    return F.lag(measure, 12).over(_months_of_state())
+
+
 def year_over_year(series: DataFrame) -> DataFrame:
     """Each month beside the same month a year earlier, with the running total of its year."""
-    return series.selectExpr("*", f"lag(accidents, 12) OVER ({_IN_ORDER}) AS prior_accidents").selectExpr(
-        "*",
-        "try_divide(accidents - prior_accidents, prior_accidents) AS change_rate",
-        f"sum(accidents) OVER ({_STATE}, ano ORDER BY mes) AS year_to_date",
+    change = F.col("accidents") - F.col("prior_accidents")
+    return series.withColumn("prior_accidents", a_year_earlier()).withColumns(
+        {
+            "change_rate": F.try_divide(change, "prior_accidents"),
+            "year_to_date": F.sum("accidents").over(Window.partitionBy("uf", "ano").orderBy("mes")),
+        }
     )
 
 
 def decompose(series: DataFrame) -> DataFrame:
-    """Classical multiplicative decomposition: `trend` times `seasonal` times `remainder` gives the accidents.
+    """Classical multiplicative decomposition: `trend` times `seasonal` times `remainder` gives the accidents."""
+    return (
+        series.withColumn("trend", _centred_yearly_mean())
+        .withColumn("ratio", F.try_divide("accidents", "trend"))
+        .withColumn("factor", F.avg("ratio").over(Window.partitionBy("uf", "mes")))
+        .withColumn("seasonal", F.try_divide("factor", F.avg("factor").over(Window.partitionBy("uf"))))
+        .select(*series.columns, "trend", "seasonal", F.try_divide("ratio", "seasonal").alias("remainder"))
+    )
 
-    The trend is the centred mean of a year, so the first and last six months have none.
-    """
 
-    def around(months: int) -> str:
-        return f"OVER ({_IN_ORDER} ROWS BETWEEN {months} PRECEDING AND {months} FOLLOWING)"
+def _centred_yearly_mean() -> Column:
+    """The mean of the 13 months around a month, the outer two counting half; null where some of them are lacking."""
+    eleven, thirteen = _months_of_state().rowsBetween(-5, 5), _months_of_state().rowsBetween(-6, 6)
+    mean = (F.sum("accidents").over(eleven) + F.sum("accidents").over(thirteen)) / 24
+    return F.when(F.count("*").over(thirteen) == 13, mean)
 
-    trend = f"if(count(*) {around(6)} = 13, (sum(accidents) {around(5)} + sum(accidents) {around(6)}) / 24, NULL)"
-    return (
-        series.selectExpr("*", f"{trend} AS trend")
-        .selectExpr("*", "try_divide(accidents, trend) AS ratio")
-        .selectExpr("*", f"avg(ratio) OVER ({_STATE}, mes) AS factor")
-        .selectExpr("*", f"try_divide(factor, avg(factor) OVER ({_STATE})) AS seasonal")
-        .selectExpr(*series.columns, "trend", "seasonal", "try_divide(ratio, seasonal) AS remainder")
-    )
+
+def _months_of_state() -> WindowSpec:
+    return Window.partitionBy("uf").orderBy("ano", "mes")

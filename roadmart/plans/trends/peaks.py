@@ -1,26 +1,31 @@
 """The hours and days on which accidents pile up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.functions import dates, parsing
+from roadmart.functions.columns import sum_or_zero
 from roadmart.functions.ratios import lethality_pct
-from roadmart.operators.counting import accident_counts, overlapping_accident_counts
+from roadmart.operators.counting import accident_counts, accident_footprints, count_footprints
+from roadmart.operators.joins import lookup_join
+from roadmart.operators.unions import union_all
 from roadmart.plans.raw_accidents import accident_facts
 from roadmart.sources.scratch import materialize
 
+_DAY = "data_inversa"
+_HOUR_OF_WEEK = ["dia_da_semana", "hora"]
+
+# A span is either a holiday period or the ordinary days of a year; the other column is null.
+_SPAN = ["holiday_id", "year"]
+
 
 def hour_weekday_profile(raw: DataFrame) -> DataFrame:
     """Accidents and their lethality in each of the 168 hours of the week, in local time, from Sunday as day 0."""
-    timed = (
-        accident_facts(raw, data_inversa=parsing.parse_date, horario=parsing.parse_hour)
-        .withColumn("dia_da_semana", dates.weekday("data_inversa"))
-        .withColumnRenamed("horario", "hora")
-    )
-    hours = raw.sparkSession.range(7 * 24, numPartitions=1)
-    week = hours.selectExpr("int(id div 24) AS dia_da_semana", "int(id % 24) AS hora")
-    counts = accident_counts(timed, week.columns).drop("involved")
-    return week.join(counts, week.columns, "left").fillna(0).withColumn("lethality_pct", lethality_pct())
+    facts = accident_facts(raw, data_inversa=parsing.parse_date, horario=parsing.parse_hour)
+    timed = facts.withColumns({"dia_da_semana": dates.weekday(_DAY), "hora": F.col("horario")})
+    counts = accident_counts(timed, _HOUR_OF_WEEK).drop("involved")
+    week = _hours_of_the_week(raw.sparkSession).join(counts, _HOUR_OF_WEEK, "left").fillna(0)
+    return week.withColumn("lethality_pct", lethality_pct())
 
 
 def holiday_effect(persons: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -28,33 +33,44 @@ def holiday_effect(persons: DataFrame, holidays: DataFrame) -> DataFrame:
 
     Periods may overlap. They are unfolded into days, which turns the range join into an equi-join.
     """
-    day = "data_inversa"
     holidays = holidays.withColumn("year", F.year("first_date"))
-    holiday_days = holidays.select(dates.each_day("first_date", "last_date").alias(day), "holiday_id")
-    ordinary_days = (
-        holidays.select("year")
-        .distinct()
-        .select(dates.each_day(F.expr("make_date(year, 1, 1)"), F.expr("make_date(year, 12, 31)")).alias(day), "year")
-        .join(holiday_days, day, "left_anti")
-    )
-    # A span is either a holiday period or the ordinary days of a year; the other column is null.
-    span = ["holiday_id", "year"]
-    days = materialize(holiday_days.unionByName(ordinary_days, allowMissingColumns=True))
-    counts = overlapping_accident_counts(persons, [day], lambda cells: cells.join(days, day), span)
-    spans = materialize(
-        days.unionByName(counts, allowMissingColumns=True)
-        .groupBy(span)
-        .agg(
-            F.expr(f"int(count({day})) AS day_count"),
-            F.expr("sum(accidents) AS accidents"),
-            F.expr("sum(fatal_accidents) AS fatal_accidents"),
-            F.expr(f"coalesce(sum(accidents), 0) / count({day}) AS per_day"),
-        )
-    )
+    spans = materialize(_span_figures(persons, materialize(_days_of_spans(holidays))))
+    ordinary = spans.select("year", F.col("per_day").alias("ordinary_per_day"))
     return (
-        holidays.select(span)
+        holidays.select(_SPAN)
         .join(spans.drop("year"), "holiday_id", "left")
-        .join(spans.selectExpr("year", "per_day AS ordinary_per_day"), "year", "left")
+        .join(ordinary, "year", "left")
         .fillna(0, ["day_count", "accidents", "fatal_accidents"])
-        .selectExpr("* EXCEPT (year)", "try_divide(per_day, ordinary_per_day) AS uplift")
+        .withColumn("uplift", F.try_divide("per_day", "ordinary_per_day"))
+        .drop("year")
+    )
+
+
+def _hours_of_the_week(spark: SparkSession) -> DataFrame:
+    hour = F.col("id")
+    return spark.range(7 * 24, numPartitions=1).select(
+        F.floor(hour / 24).cast("int").alias("dia_da_semana"), (hour % 24).cast("int").alias("hora")
+    )
+
+
+def _days_of_spans(holidays: DataFrame) -> DataFrame:
+    """One row per span and day."""
+    holiday_days = holidays.select(dates.each_day("first_date", "last_date").alias(_DAY), "holiday_id")
+    whole_year = dates.each_day(dates.year_start("year"), dates.year_end("year"))
+    days_of_years = holidays.select("year").distinct().select(whole_year.alias(_DAY), "year")
+    return union_all(holiday_days, days_of_years.join(holiday_days, _DAY, "left_anti"))
+
+
+def _span_figures(persons: DataFrame, days: DataFrame) -> DataFrame:
+    """Per span with any day its `day_count`, its distinct accidents, and those `per_day`."""
+    counts = count_footprints(lookup_join(accident_footprints(persons, [_DAY]), days, [_DAY]), _SPAN)
+    return (
+        union_all(days, counts)
+        .groupBy(_SPAN)
+        .agg(
+            F.count(_DAY).cast("int").alias("day_count"),
+            sum_or_zero("accidents").alias("accidents"),
+            sum_or_zero("fatal_accidents").alias("fatal_accidents"),
+        )
+        .withColumn("per_day", F.col("accidents") / F.col("day_count"))
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadmart.plans.persons import read_persons
+from roadmart.plans.inputs import read_persons
 from roadmart.plans.trends import monthly, peaks
 from roadmart.plans.trends.forecast import forecast
 from roadmart.sources.scratch import materialize

@@ -1,15 +1,18 @@
 """Row-by-row cleaning and the trusted data contract. Nothing here shuffles, so it serves batches and streams alike."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.domain import QUARANTINE_REASON, STATE_CODES
 from roadmart.functions import parsing
+from roadmart.functions.columns import compiled_apart
 from roadmart.layouts import CATEGORIES, COUNTERS, RAW_ALIASES, TRUSTED_COLUMNS, TRUSTED_TYPES
 from roadmart.operators.checks import DataContract, at_least_zero, in_domain, not_null
-from roadmart.sources.csv_files import with_raw_columns
+from roadmart.sources.drift import with_raw_columns
 
 TRUSTED_CONTRACT = DataContract(
     types=TRUSTED_TYPES,
@@ -20,6 +23,10 @@ TRUSTED_CONTRACT = DataContract(
     ),
 )
 
+# A row in which one of these cannot be read goes to quarantine.
+REQUIRED_COLUMNS = ("id", "data_inversa")
+
+# How each trusted column is read from its raw text.
 _CLEANERS = {
     "id": parsing.parse_id,
     "id_veiculo": parsing.clean_identifier,
@@ -37,21 +44,23 @@ _CLEANERS = {
 _RAW_NAMES = {alias: name for name, alias in RAW_ALIASES.items()}
 
 
-def clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Turn every raw row into the typed, normalised trusted columns, after the untouched columns `keep`.
+def clean(raw: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] = TRUSTED_COLUMNS) -> DataFrame:
+    """Turn every raw row into the typed, normalised trusted `columns`, after the untouched columns `keep`.
 
     An absent column reads as missing. An `id` that is already an integer stays as it is.
     """
     raw = with_raw_columns(raw)
-    cleaned = {name: cleaner(_RAW_NAMES.get(name, name)) for name, cleaner in _CLEANERS.items()}
+    cleaned = {name: _CLEANERS[name](_RAW_NAMES.get(name, name)) for name in columns}
     if dict(raw.dtypes)["id"] == TRUSTED_TYPES["id"]:
-        del cleaned["id"]
-    return raw.withColumns(cleaned).select(*keep, *TRUSTED_COLUMNS)
+        cleaned.pop("id", None)
+    # A filter on `is_accepted` evaluates the required columns anew, and would do so twice if they were compiled apart.
+    others = {name: value for name, value in cleaned.items() if name not in REQUIRED_COLUMNS}
+    return raw.withColumns(cleaned | compiled_apart(others)).select(*keep, *columns)
 
 
 def is_accepted() -> Column:
     """True for a cleaned row whose accident id and date could be read."""
-    return F.expr("id IS NOT NULL AND data_inversa IS NOT NULL")
+    return reduce(operator.and_, map(F.isnotnull, REQUIRED_COLUMNS))
 
 
 def rejects(cleaned: DataFrame) -> DataFrame:

@@ -1,28 +1,33 @@
 """The report feed: uploads from police posts, which may come late, twice, or as corrections of earlier reports."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.operators.joins import salted_join
+from roadmart.operators.joins import lookup_join
+from roadmart.operators.merges import append_new
 from roadmart.plans.folders import Folders
 from roadmart.plans.trusted.cleaning import TRUSTED_CONTRACT, clean, is_accepted, rejects, row_accounting
-from roadmart.plans.trusted.storage import FEED_QUARANTINE_TABLE, FEED_TRUSTED_TABLE, TRUSTED_TABLE, YEAR, with_year
+from roadmart.plans.trusted.storage import FEED_QUARANTINE_TABLE, FEED_TRUSTED_TABLE, YEAR, with_year
 from roadmart.session import run_together
 from roadmart.sources.layers import Layer
 from roadmart.sources.scratch import materialize
 
-# Where a record belongs: its id or date is unreadable, it breaks the data contract, or it is sound.
-UNREADABLE, VIOLATION, TRUSTED = "unreadable", "violation", "trusted"
+# The route of a record: its id or date is unreadable, it breaks the data contract, or it is sound.
+UNREADABLE = "unreadable"
+VIOLATION = "violation"
+TRUSTED = "trusted"
 
 # An accident's reports are ordered by these columns, never by arrival.
 REPORT_ORDER = ("sent_at", "batch_id")
+REPORT_KEY = ("id", *REPORT_ORDER)
 
 
-def drop_redeliveries(feed: DataFrame) -> DataFrame:
+def drop_redeliveries(records: DataFrame) -> DataFrame:
     """Each record once. Rows with the same `record_id` are copies, so no row has to be chosen among them."""
-    return feed.distinct()
+    return records.distinct()
 
 
 def route_records(records: DataFrame) -> DataFrame:
@@ -31,31 +36,48 @@ def route_records(records: DataFrame) -> DataFrame:
     return clean(records, keep=["record_id", *REPORT_ORDER]).withColumn("route", route)
 
 
+def check_feed(feed: DataFrame) -> DataFrame:
+    """Every check of the data contract with the accepted records that fail it, and the `first_record_id` of those."""
+    accepted = drop_redeliveries(clean(feed, keep=["record_id"])).where(is_accepted())
+    return TRUSTED_CONTRACT.evaluate(accepted, row_id="record_id")
+
+
 @dataclass(frozen=True)
 class GatedFeed:
-    """The cleaned `records` of a feed, and per batch the `verdicts` of the all-or-nothing gate."""
+    """A feed under the all-or-nothing gate: a batch is published only if none of its records is a violation.
+
+    `records` holds each record once, cleaned and with its `route`.
+    """
 
     records: DataFrame
-    verdicts: DataFrame
 
     @classmethod
-    def of(cls, feed: DataFrame) -> "GatedFeed":
-        """Clean the feed once and judge each batch: it is `published` if none of its records is a violation."""
-        records = materialize(route_records(drop_redeliveries(feed)))
+    def of(cls, feed: DataFrame) -> Self:
+        """Clean the feed once, for all the readers that follow."""
+        return cls(materialize(drop_redeliveries(route_records(feed))))
+
+    def verdicts(self) -> DataFrame:
+        """Per batch what became of its records, and whether it is `published`."""
         violations = F.count_if(F.col("route") == VIOLATION).alias("violations")
-        verdicts = records.groupBy("batch_id").agg(*row_accounting(), violations)
-        return cls(records, verdicts.withColumn("published", F.expr("violations = 0")))
+        batches = self.records.groupBy("batch_id").agg(*row_accounting(), violations)
+        return batches.withColumn("published", F.col("violations") == 0)
 
     def published_records(self) -> DataFrame:
         """The accepted records of the batches that pass."""
         held_back = self.records.where(F.col("route") == VIOLATION).select("batch_id").distinct()
         sound = self.records.where(F.col("route") == TRUSTED).drop("route")
-        return salted_join(sound, held_back, ["batch_id"], "left_anti").select(sound.columns)
+        return lookup_join(sound, held_back, ["batch_id"], "left_anti").select(sound.columns)
 
-    def quarantine(self, quarantine_dir: str) -> None:
+    def store_published(self, trusted_dir: str) -> None:
+        """Add the published records to the feed's trusted table, unless they are there already."""
+        layer = Layer(self.records.sparkSession, trusted_dir)
+        append_new(layer, FEED_TRUSTED_TABLE, with_year(self.published_records()), "record_id", partition_by=YEAR)
+        layer.publish()
+
+    def store_unreadable(self, quarantine_dir: str) -> None:
         """Add the unreadable records of all batches to the feed's quarantine table, unless they are there already."""
         layer = Layer(self.records.sparkSession, quarantine_dir)
-        layer.append_new(FEED_QUARANTINE_TABLE, rejects(self.records).drop("route"), "record_id")
+        append_new(layer, FEED_QUARANTINE_TABLE, rejects(self.records).drop("route"), "record_id")
         layer.publish()
 
 
@@ -65,43 +87,9 @@ def publish_batches(feed: DataFrame, folders: Folders) -> DataFrame:
     Returns the verdict on each batch.
     """
     gated = GatedFeed.of(feed)
-
-    def store_records() -> None:
-        layer = Layer(feed.sparkSession, folders.trusted)
-        layer.append_new(FEED_TRUSTED_TABLE, with_year(gated.published_records()), "record_id", partition_by=YEAR)
-        layer.publish()
-
-    run_together(feed.sparkSession, store_records, lambda: gated.quarantine(folders.quarantine))
-    return gated.verdicts
-
-
-def current_reports(records: DataFrame, applied: DataFrame | None = None) -> DataFrame:
-    """The records of each accident's latest report, materialized.
-
-    Accidents for which `applied`, with `id`, `sent_at` and `batch_id`, knows a later report are left out.
-    """
-    versions = records.select("id", *REPORT_ORDER)
-    if applied is not None:
-        versions = versions.union(applied.select("id", *REPORT_ORDER))
-    latest = versions.groupBy("id").agg(F.max(F.struct(*REPORT_ORDER)).alias("latest")).select("id", "latest.*")
-    return materialize(salted_join(records, latest, ["id", *REPORT_ORDER], "left_semi").drop("record_id"))
-
-
-def revise_trusted(feed: DataFrame, folders: Folders) -> DataFrame:
-    """Replace each accident of the stored trusted table whole by its latest published report, and insert new ones.
-
-    Revised rows remember their report, so feeds can be applied twice or in any order. Returns the rows written, from
-    which the mart can be refreshed.
-    """
-    layer = Layer(feed.sparkSession, folders.trusted)
-    stored = layer.read(TRUSTED_TABLE)
-    applied = stored.where("batch_id IS NOT NULL") if "batch_id" in stored.columns else None
-    gated = GatedFeed.of(feed)
-    revised, _ = run_together(
+    run_together(
         feed.sparkSession,
-        lambda: current_reports(gated.published_records(), applied),
-        lambda: gated.quarantine(folders.quarantine),
+        lambda: gated.store_published(folders.trusted),
+        lambda: gated.store_unreadable(folders.quarantine),
     )
-    layer.upsert(TRUSTED_TABLE, with_year(revised), "id", partition_by=YEAR)
-    layer.publish()
-    return revised
+    return gated.verdicts()

@@ -8,31 +8,51 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from roadmart.plans.folders import Folders
-from roadmart.plans.trusted.cleaning import TRUSTED_CONTRACT, clean, is_accepted, rejects, row_accounting
-from roadmart.plans.trusted.storage import TRUSTED_TABLE, store_quarantine, store_trusted
+from roadmart.plans.trusted.cleaning import TRUSTED_CONTRACT, clean, is_accepted, rejects
+from roadmart.plans.trusted.storage import TRUSTED_TABLE, YEAR, store_quarantine, with_year
 from roadmart.session import run_together
 from roadmart.sources import files
-from roadmart.sources.scratch import materialize
+from roadmart.sources.layers import Layer
 from roadmart.sources.snapshots import latest_snapshot, read_snapshot
+from roadmart.sources.staging import stage_split
 
 log = logging.getLogger(__name__)
 
 _MEGABYTE = 2**20
 
 
-@dataclass
+@dataclass(frozen=True)
 class LoadReport:
     """What a load did. `failures` has the failing rows of each failed check, under 'column: check'."""
 
     source: str | None
-    rows_read: int
     accepted: int
     quarantined: int
     failures: dict[str, int]
-    published: bool = False
-    csv_mb: float | None = None
-    parquet_mb: float | None = None
-    reduction_pct: float | None = None
+    csv_mb: float | None
+    parquet_mb: float | None
+
+    @property
+    def rows_read(self) -> int:
+        """Every row is either accepted or quarantined."""
+        return self.accepted + self.quarantined
+
+    @property
+    def published(self) -> bool:
+        """Whether the trusted table was replaced."""
+        return not self.failures
+
+    @property
+    def reduction_pct(self) -> float | None:
+        """How much smaller the trusted table is than its snapshot, if both sizes are known."""
+        if not self.csv_mb or self.parquet_mb is None:
+            return None
+        return 100 * (self.csv_mb - self.parquet_mb) / self.csv_mb
+
+    def as_dict(self) -> dict:
+        """All figures, the derived ones too."""
+        derived = {"rows_read": self.rows_read, "published": self.published, "reduction_pct": self.reduction_pct}
+        return asdict(self) | derived
 
 
 class ContractViolation(Exception):
@@ -48,27 +68,30 @@ def load_trusted(
 ) -> LoadReport:
     """Clean raw rows, replace the quarantine table, and replace the trusted table if the data contract holds.
 
-    Raises `ContractViolation` if it does not. Either way the report is stored as JSON in the reports folder. `source`
-    and `csv_bytes` describe the snapshot that the rows come from.
+    The rows are read, cleaned and written once, into a staging folder. They are checked there, and become the trusted
+    table by a rename. Raises `ContractViolation` if the check fails. Either way the report is stored as JSON in the
+    reports folder; `source` and `csv_bytes` describe the snapshot for it.
     """
     spark = raw.sparkSession
-    cleaned = materialize(clean(raw))
-    accepted = cleaned.where(is_accepted())
-    counts, outcomes, _ = run_together(
-        spark,
-        cleaned.agg(*row_accounting()).first,
-        TRUSTED_CONTRACT.evaluate(accepted).collect,
-        lambda: store_quarantine(rejects(cleaned), folders.quarantine),
+    trusted = Layer(spark, folders.trusted)
+    with stage_split(with_year(clean(raw)), is_accepted(), trusted.folder, YEAR) as (accepted, unreadable):
+        failures, accepted_rows, quarantined_rows = run_together(
+            spark,
+            lambda: TRUSTED_CONTRACT.failures(accepted.rows),
+            accepted.rows.count,
+            lambda: store_quarantine(rejects(unreadable), folders.quarantine).count(),
+        )
+        if not failures:
+            trusted.adopt(TRUSTED_TABLE, accepted)
+            trusted.publish()
+    report = LoadReport(
+        source=source,
+        accepted=accepted_rows,
+        quarantined=quarantined_rows,
+        failures=failures,
+        csv_mb=None if csv_bytes is None else csv_bytes / _MEGABYTE,
+        parquet_mb=None if failures else trusted.size_bytes(TRUSTED_TABLE) / _MEGABYTE,
     )
-    failures = {f"{column}: {check}": failing for column, check, failing in outcomes if failing}
-    report = LoadReport(source, **counts.asDict(), failures=failures)
-    if csv_bytes is not None:
-        report.csv_mb = csv_bytes / _MEGABYTE
-    if not failures:
-        report.parquet_mb = store_trusted(accepted, folders.trusted).size_bytes(TRUSTED_TABLE) / _MEGABYTE
-        report.published = True
-        if report.csv_mb:
-            report.reduction_pct = 100 * (report.csv_mb - report.parquet_mb) / report.csv_mb
     _store_report(spark, report, folders.reports)
     if failures:
         raise ContractViolation(report)
@@ -83,5 +106,5 @@ def load_latest_snapshot(spark: SparkSession, folders: Folders) -> LoadReport:
 
 def _store_report(spark: SparkSession, report: LoadReport, reports_dir: str) -> None:
     path = f"{reports_dir}/trusted_load_{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}.json"
-    files.write_new_text(spark, path, json.dumps(asdict(report), indent=2))
-    log.log(logging.INFO if report.published else logging.ERROR, "%s", report)
+    files.write_new_text(spark, path, json.dumps(report.as_dict(), indent=2))
+    log.log(logging.INFO if report.published else logging.ERROR, "trusted load: %s", report.as_dict())

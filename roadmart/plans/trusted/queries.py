@@ -1,7 +1,6 @@
 """Cleaning, quarantine and the data contract over the input tables of a data folder."""
 
 import logging
-from dataclasses import asdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +8,10 @@ from pyspark.sql import functions as F
 
 from roadmart.layouts import TRUSTED_COLUMNS
 from roadmart.plans.folders import Folders
-from roadmart.plans.trusted import cleaning, feed, storage
+from roadmart.plans.inputs import read_raw
+from roadmart.plans.trusted import cleaning, feed, revisions, storage
 from roadmart.plans.trusted.load import ContractViolation, load_trusted
-from roadmart.sources.csv_files import decode_csv
+from roadmart.sources.csv_contents import decode_csv
 from roadmart.sources.layers import Layer
 from roadmart.sources.snapshots import NoSnapshotError, latest_listed_snapshot
 from roadmart.sources.tables import read_table
@@ -21,21 +21,26 @@ log = logging.getLogger(__name__)
 _RUN_REPORT = pa.schema(
     {
         "folder": pa.string(),
-        **dict.fromkeys(("rows_read", "accepted", "quarantined"), pa.int64()),
+        "rows_read": pa.int64(),
+        "accepted": pa.int64(),
+        "quarantined": pa.int64(),
         "published": pa.bool_(),
-        **dict.fromkeys(("csv_mb", "parquet_mb", "reduction_pct"), pa.float64()),
+        "csv_mb": pa.float64(),
+        "parquet_mb": pa.float64(),
+        "reduction_pct": pa.float64(),
     }
 )
 
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row in the typed, normalised trusted layout."""
-    return cleaning.clean(read_table(spark, data_dir, "raw_persons"))
+    return cleaning.clean(read_raw(spark, data_dir))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows a load would read, accept and quarantine, without writing anything."""
-    return clean_records(spark, data_dir).agg(*cleaning.row_accounting())
+    required = cleaning.clean(read_raw(spark, data_dir), columns=cleaning.REQUIRED_COLUMNS)
+    return required.agg(*cleaning.row_accounting())
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +51,11 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_trusted_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw rows and return the published trusted table; no rows if the data contract holds the load back."""
-    raw, folders = read_table(spark, data_dir, "raw_persons"), Folders.scratch(spark)
+    raw, folders = read_raw(spark, data_dir), Folders.scratch(spark)
     try:
         load_trusted(raw, folders)
     except ContractViolation:
+        # The load has logged and stored its failures.
         return cleaning.clean(raw).limit(0)
     return storage.read_trusted(spark, folders.trusted)
 
@@ -71,14 +77,12 @@ def transform_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         report = load_trusted(decode_csv(chosen, ["file_id"]), Folders.scratch(spark), folder, csv_bytes)
     except ContractViolation as violation:
         report = violation.report
-    return spark.createDataFrame(pa.Table.from_pylist([{"folder": folder, **asdict(report)}], _RUN_REPORT))
+    return spark.createDataFrame(pa.Table.from_pylist([{"folder": folder, **report.as_dict()}], _RUN_REPORT))
 
 
 def contract_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check of the data contract with the number of accepted feed records that fail it, and the first of them."""
-    records = feed.drop_redeliveries(read_table(spark, data_dir, "report_feed"))
-    accepted = cleaning.clean(records, keep=["record_id"]).where(cleaning.is_accepted())
-    return cleaning.TRUSTED_CONTRACT.evaluate(accepted, row_id="record_id")
+    return feed.check_feed(read_table(spark, data_dir, "report_feed"))
 
 
 def gate_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +94,5 @@ def upsert_revised_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into a stored copy of the trusted table and return it; `batch_id` is null for untouched rows."""
     folders = Folders.scratch(spark)
     storage.store_trusted(read_table(spark, data_dir, "trusted_persons"), folders.trusted)
-    feed.revise_trusted(read_table(spark, data_dir, "report_feed"), folders)
+    revisions.revise_trusted(read_table(spark, data_dir, "report_feed"), folders)
     return Layer(spark, folders.trusted).read(storage.TRUSTED_TABLE).select(*TRUSTED_COLUMNS, "batch_id")

@@ -11,13 +11,16 @@ from typing import BinaryIO, NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from roadmart.sources.csv_files import csv_records, decode_csv, spread_files
+from roadmart.sources import csv_contents
 
-OK, NO_CSV, UNREADABLE = "ok", "no_csv", "unreadable"
+# The status of an archive: usable, sound but without a CSV member, or damaged.
+OK = "ok"
+NO_CSV = "no_csv"
+UNREADABLE = "unreadable"
 
-_BLOCK_BYTES = 16 * 2**20
+_ARCHIVE_COLUMNS = ["archive_id", "extract_year"]
+_PIECE_FIELDS = pa.schema([("status", pa.string()), ("member", pa.string()), *csv_contents.PIECE_FIELDS])
 
 # What the zipfile module raises on cut, garbled, encrypted or exotically compressed content.
 _DAMAGE = (
@@ -32,17 +35,6 @@ _DAMAGE = (
     ValueError,
 )
 
-_INSPECTION = pa.schema(
-    {
-        "archive_id": pa.int64(),
-        "extract_year": pa.int32(),
-        "status": pa.string(),
-        "member": pa.string(),
-        "header": pa.list_(pa.string()),
-        "records": pa.int64(),
-    }
-)
-
 
 class _Extract(NamedTuple):
     status: str
@@ -64,32 +56,29 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_records(archives: DataFrame) -> DataFrame:
     """One row per CSV record of every usable archive: `archive_id`, `extract_year` and the raw columns."""
-    return decode_csv(archives, ["archive_id", "extract_year"], lambda content: _open_extract(content).stream)
+    return csv_contents.decode_pieces(_pieces(archives), _ARCHIVE_COLUMNS)
+
+
+def archive_headers(archives: DataFrame) -> DataFrame:
+    """One row per archive with its `status` and the `header` of its extract. No record is parsed for this."""
+    return _pieces(archives).where(F.col("piece_no") == 0).select(*_ARCHIVE_COLUMNS, "status", "header")
 
 
-def inspect_archives(archives: DataFrame, count_records: bool = True) -> DataFrame:
-    """One row per archive with its `status` and, if that is 'ok', the `member` read, its `header` and its `records`.
+def inspect_archives(archives: DataFrame) -> DataFrame:
+    """One row per archive with its `status` and, if that is 'ok', the `member` read and its number of `records`."""
+    counted = csv_contents.count_records(_pieces(archives), [*_ARCHIVE_COLUMNS, "status", "member"])
+    return counted.withColumn("records", F.when(F.col("status") == OK, F.col("records")))
 
-    Counting needs every record parsed; without it `records` is null.
-    """
 
-    def describe(content: bytes | None) -> dict:
-        status, member, stream = _open_extract(content)
-        if status != OK:
-            return {"status": status}
-        records = csv_records(stream)
-        header = next(records, [])
-        count = sum(1 for _ in records) if count_records else None
-        return {"status": status, "member": member, "header": header, "records": count}
+def _pieces(archives: DataFrame) -> DataFrame:
+    """Each archive's extract in pieces of whole records. An unusable archive has one empty piece."""
+    return csv_contents.cut_contents(archives.select(*_ARCHIVE_COLUMNS, "content"), _cut_extract, _PIECE_FIELDS)
 
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.drop_columns("content").to_pylist()
-            rows = [key | describe(content.as_py()) for key, content in zip(keys, batch["content"], strict=True)]
-            yield pa.RecordBatch.from_pylist(rows, schema=_INSPECTION)
 
-    contents = spread_files(archives.select("archive_id", "extract_year", "content"), "archive_id")
-    return contents.mapInArrow(inspect, from_arrow_schema(_INSPECTION))
+def _cut_extract(content: bytes | None) -> Iterator[dict]:
+    extract = _open_extract(content)
+    for piece in csv_contents.cut_csv(extract.stream):
+        yield {"status": extract.status, "member": extract.member, **piece}
 
 
 def _open_extract(content: bytes | None) -> _Extract:
@@ -100,7 +89,7 @@ def _open_extract(content: bytes | None) -> _Extract:
         if member is None:
             return _Extract(NO_CSV, None, io.BytesIO())
         with archive.open(member) as stream:
-            while stream.read(_BLOCK_BYTES):
+            while stream.read(csv_contents.PIECE_BYTES):
                 pass
         return _Extract(OK, member.filename, archive.open(member))
     except _DAMAGE:

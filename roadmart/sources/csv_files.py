@@ -1,37 +1,27 @@
 """The CSV dialect of the extracts: Latin-1, ';' between fields, a header, double quotes around awkward fields.
 
-Files that share a header go through Spark's own reader. Spark aligns several files by position, though, so files whose
-headers may differ are handled as binary values and decoded inside tasks, each under its own header.
+This is Spark's own reader and writer. The reader aligns several files by position, so it suits only files that share
+a header; `csv_contents` reads many files, each under its own.
 """
 
-import csv
-import io
-import re
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
-from operator import itemgetter
-from typing import BinaryIO
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from roadmart.layouts import RAW_ALIASES, RAW_COLUMNS
+from roadmart.layouts import RAW_COLUMNS
+from roadmart.operators.unions import labelled_union
+from roadmart.sources.drift import with_raw_columns
 
-DIALECT = {"sep": ";", "header": True, "encoding": "ISO-8859-1", "escape": '"'}
+SEPARATOR = ";"
+ENCODING = "ISO-8859-1"
+
+# A private-use character, which no Latin-1 file can hold.
+NOT_LATIN_1 = chr(0xE000)
 
 # A file with quoted line breaks cannot be split, so each is kept to a size that suits one task.
 RECORDS_PER_FILE = 1_000_000
 
-_BATCH_RECORDS = 5_000
-_BLOCK_BYTES = 2**20
-
-# Only LF and CRLF end a record. A lone CR is hidden from the csv module behind a character that Latin-1 lacks.
-_LONE_CR = re.compile(r"\r(?!\n|\Z)")
-_NOT_LATIN_1 = "\ue000"
+_DIALECT = {"sep": SEPARATOR, "encoding": ENCODING, "header": True, "escape": '"'}
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False, multi_line: bool = True) -> DataFrame:
@@ -39,11 +29,11 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False, multi_li
 
     Pass `multi_line=False` for a large file without quoted line breaks: it can then be split between tasks.
     """
-    # Unless it is given another character for this, the reader swallows NUL inside quotes.
     return spark.read.csv(
         path,
-        **DIALECT,
-        charToEscapeQuoteEscaping=_NOT_LATIN_1,
+        **_DIALECT,
+        # Unless it is given another character for this, the reader swallows NUL inside quotes.
+        charToEscapeQuoteEscaping=NOT_LATIN_1,
         multiLine=multi_line,
         inferSchema=infer_types,
         enforceSchema=False,
@@ -53,91 +43,11 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False, multi_li
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write text columns unchanged into a new folder. Characters outside Latin-1 become '?'."""
     rows.write.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
-        path, **DIALECT, lineSep="\n", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        path, **_DIALECT, lineSep="\n", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
-def resolve_aliases(raw: DataFrame) -> DataFrame:
-    """Give columns that stand in for an absent raw column the name of that column."""
-    present = raw.columns
-    return raw.withColumnsRenamed({alias: name for name, alias in RAW_ALIASES.items() if name not in present})
-
-
-def with_raw_columns(raw: DataFrame) -> DataFrame:
-    """Absorb layout drift: resolve aliases and add the raw columns that are still absent as nulls."""
-    resolved = resolve_aliases(raw)
-    absent = [name for name in RAW_COLUMNS if name not in resolved.columns]
-    return resolved.withColumns(dict.fromkeys(absent, F.lit(None).cast("string"))) if absent else resolved
-
-
 def stack_csv(spark: SparkSession, paths: Sequence[str], multi_line: bool = True) -> DataFrame:
     """Stack a few CSV extracts of any size by column name, with the path of each record's file as `source`."""
-    extracts = (
-        with_raw_columns(read_csv(spark, path, multi_line=multi_line)).select(F.lit(path).alias("source"), *RAW_COLUMNS)
-        for path in paths
-    )
-    return reduce(DataFrame.unionByName, extracts)
-
-
-def csv_records(stream: BinaryIO) -> Iterator[list[str]]:
-    """The records of one file, header first and without blank lines. Holds one block in memory at a time."""
-
-    def lines() -> Iterator[str]:
-        while block := stream.read(_BLOCK_BYTES) + stream.readline():
-            yield from io.StringIO(_LONE_CR.sub(_NOT_LATIN_1, block.decode("latin-1")), newline="\n")
-
-    csv.field_size_limit(2**31 - 1)
-    return filter(None, csv.reader(lines(), delimiter=";"))
-
-
-def spread_files(contents: DataFrame, key: str) -> DataFrame:
-    """Deal files out to all cores when the scan alone has too few splits, since decoding costs far more than moving."""
-    cores = contents.sparkSession.sparkContext.defaultParallelism
-    return contents if contents.rdd.getNumPartitions() > 2 * cores else contents.repartition(cores, key)
-
-
-def decode_csv(
-    contents: DataFrame, keep: Sequence[str], open_csv: Callable[[bytes], BinaryIO] = io.BytesIO
-) -> DataFrame:
-    """One row per record of the files in the binary column `content`: the columns `keep`, then the raw columns.
-
-    The first of `keep` identifies the file. Columns are matched by header name or alias; unknown ones are dropped, and
-    absent columns and empty fields are null. `open_csv` gets the CSV stream out of a value.
-    """
-    contents = spread_files(contents.select(*keep, "content"), keep[0])
-    schema = StructType(contents.schema.fields[:-1] + [StructField(name, StringType()) for name in RAW_COLUMNS])
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = batch.select(keep)
-            owners, fields = [], []
-            for position, content in enumerate(batch["content"]):
-                for record in _in_raw_layout(csv_records(open_csv(content.as_py()))):
-                    owners.append(position)
-                    fields += record
-                    if len(owners) == _BATCH_RECORDS:
-                        yield _to_arrow(kept.take(owners), fields)
-                        owners, fields = [], []
-            if owners:
-                yield _to_arrow(kept.take(owners), fields)
-
-    return contents.mapInArrow(decode, schema)
-
-
-def _in_raw_layout(records: Iterator[list[str]]) -> Iterator[tuple[str, ...]]:
-    """Rearrange the records after the header into the order of the raw columns."""
-    header = next(records, [])
-    places = {name: header.index(name) for name in header}
-    # Records are padded with empty fields, so place -1 reads as empty, like the fields that a short record lacks.
-    pick = itemgetter(*(places.get(name, places.get(RAW_ALIASES.get(name), -1)) for name in RAW_COLUMNS))
-    padding = [""] * len(header)
-    return (pick(record + padding) for record in records)
-
-
-def _to_arrow(kept: pa.RecordBatch, fields: list[str]) -> pa.RecordBatch:
-    """Turn the fields of many records, listed record by record, into columns."""
-    values = pc.replace_substring(pa.array(fields, pa.string()), _NOT_LATIN_1, "\r")
-    values = pc.if_else(pc.equal(values, ""), None, values)
-    width = len(RAW_COLUMNS)
-    columns = [values.take(np.arange(place, len(values), width)) for place in range(width)]
-    return pa.record_batch([*kept.columns, *columns], names=[*kept.schema.names, *RAW_COLUMNS])
+    extracts = {path: with_raw_columns(read_csv(spark, path, multi_line=multi_line)) for path in paths}
+    return labelled_union({path: records.select(*RAW_COLUMNS) for path, records in extracts.items()}, "source")

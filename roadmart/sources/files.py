@@ -1,8 +1,14 @@
-"""Folder listings and small files on any file system that Spark can reach."""
+"""Folder listings and small files on any file system that Spark can reach.
 
+PySpark has no file-system API of its own, so this module, and no other, talks to Hadoop's through the JVM gateway.
+"""
+
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,23 +19,19 @@ class Entry(NamedTuple):
     modified_ms: int
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
-def entries(spark: SparkSession, path: str) -> list[Entry]:
-    """What a folder holds, without the names that Spark hides. A file lists itself, and an absent path nothing."""
+def entries(spark: SparkSession, path: str, with_hidden: bool = False) -> list[Entry]:
+    """What a folder holds, by default without the names that Spark hides. A file lists itself."""
     system, location = _locate(spark, path)
-    statuses = system.listStatus(location) if system.exists(location) else []
-    listing = (Entry(status.getPath().getName(), status.getModificationTime()) for status in statuses)
-    return sorted(entry for entry in listing if not entry.name.startswith(("_", ".")))
+    if not system.exists(location):
+        return []
+    listing = [Entry(found.getPath().getName(), found.getModificationTime()) for found in system.listStatus(location)]
+    return sorted(entry for entry in listing if with_hidden or not entry.name.startswith(("_", ".")))
 
 
 def size_bytes(spark: SparkSession, path: str) -> int:
@@ -38,39 +40,63 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def rename_new(spark: SparkSession, source: str, target: str) -> None:
     """Give something just written its final name, which must not be taken."""
-    system, location = _locate(spark, target)
-    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+    system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
         raise FileExistsError(f"cannot rename {source}: {target} was written by another run")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
     system, location = _locate(spark, draft)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     rename_new(spark, draft, path)
 
 
 def make_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a fresh name in `parent`. That folder, and nothing else, goes when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+    path = _make_fresh_folder(spark, parent, prefix)
     system, location = _locate(spark, path)
-    system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a folder with a fresh name in `parent`. That folder, and nothing else, goes when the block ends."""
+    path = _make_fresh_folder(spark, parent, prefix)
+    system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
+def _make_fresh_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+    make_folder(spark, path)
+    return path
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path as Hadoop knows it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,28 +3,41 @@
     <layer>/<table>/load=<id>/[<partition>=<value>/]part-*.parquet
     <layer>/_published/<version>.json
 
-Writes go to new load folders and never touch existing files. Publishing adds one small file that lists the current
-folders of each table. So readers see all of a run or none of it, a stopped run can simply be started again, and an
-update rewrites only the partitions that it changes.
+Spark's overwrite mode deletes a table before it writes, so a run that stops would lose it. Here writes go to new load
+folders, and publishing adds one small file that lists the current folders of each table. Readers see all of a run or
+none of it, a stopped run can simply be started again, and an update rewrites only the partitions that it changes.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadmart.operators.joins import salted_join
 from roadmart.session import run_together
 from roadmart.sources import files
+from roadmart.sources.staging import STAGING_PREFIX, Staged
+
+_LOAD_PREFIX = "load="
 
 
 class MissingTableError(FileNotFoundError):
     """A job needs a stored table that has not been published."""
 
 
+@dataclass(frozen=True)
+class _Table:
+    """A table's entry in the published listing. Its `folders` are relative to the table's own."""
+
+    schema: dict
+    partition_by: str | None
+    folders: list[str]
+
+
 class Layer:
     """The tables of a folder as last published, plus the changes made through this object.
 
@@ -37,19 +50,19 @@ class Layer:
         versions = files.entries(spark, f"{self.folder}/_published")
         self._version = max((int(entry.name.removesuffix(".json")) for entry in versions), default=0)
         listing = json.loads(files.read_text(spark, self._listing_path())) if self._version else {}
-        self._tables: dict[str, dict] = listing.get("tables", {})
+        self._tables = {name: _Table(**entry) for name, entry in listing.get("tables", {}).items()}
         self.notes: dict = listing.get("notes", {})
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
     def read(self, table: str) -> DataFrame:
-        """Scan a table. The result stays valid when the table is changed later."""
-        return self._scan(table, self._entry(table)["folders"])
+        """Scan a table, or raise `MissingTableError`. The result stays valid when the table is changed later."""
+        return self._scan(table, self._entry(table).folders)
 
     def size_bytes(self, table: str) -> int:
         """The size of a table's current files."""
-        return sum(files.size_bytes(self.spark, path) for path in self._paths(table, self._entry(table)["folders"]))
+        return sum(files.size_bytes(self.spark, self._path(table, folder)) for folder in self._entry(table).folders)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make `rows` the whole table. `partition_by` names a non-null integer column with few values."""
@@ -59,74 +72,82 @@ class Layer:
         """Replace several unpartitioned tables, writing them side by side."""
         run_together(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
+    def replace_partitions(self, table: str, rows: DataFrame, values: Collection[int]) -> None:
+        """Put `rows` in the place of the partitions with the given values."""
+        entry = self._entry(table)
+        replaced = tuple(f"/{entry.partition_by}={value}" for value in values)
+        kept = [folder for folder in entry.folders if not folder.endswith(replaced)]
+        self._write(table, rows, entry.partition_by, kept)
+
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table, and return them as stored."""
-        kept = self._tables[table]["folders"] if table in self else []
-        return self._scan(table, self._write(table, rows, partition_by, kept))
-
-    def append_new(self, table: str, rows: DataFrame, key: str, partition_by: str | None = None) -> None:
-        """Add the rows whose unique `key` the table does not hold yet."""
-        if table in self:
-            rows = rows.join(self.read(table).select(key), key, "left_anti").select(rows.columns)
-        self.append(table, rows, partition_by)
+        return self._scan(table, self._write(table, rows, partition_by, kept=self._current_folders(table)))
 
-    def upsert(self, table: str, rows: DataFrame, key: str, partition_by: str) -> None:
-        """Replace all stored rows of each `key` that occurs in `rows`, wherever they lie, and insert new keys.
+    def adopt(self, table: str, staged: Staged, append: bool = False) -> None:
+        """Make staged files the whole table, or add them to it, without writing their rows again."""
+        load = self._new_load()
+        files.rename_new(self.spark, staged.folder, self._path(table, load))
+        kept = self._current_folders(table) if append else []
+        self._enter(table, load, staged.rows.schema, staged.partition_by, kept)
 
-        `rows` is read several times, so it should be materialized. Columns new to the table are null in older rows.
-        """
-        if table not in self:
-            self.replace(table, rows, partition_by)
-            return
-        keys = rows.select(key).distinct()
-        outgoing = self.read(table).select(key, partition_by).distinct().join(keys, key, "left_semi")
-        changed = outgoing.select(partition_by).union(rows.select(partition_by)).distinct()
-        touched = tuple(f"/{partition_by}={value}" for (value,) in changed.collect())
-        folders = self._tables[table]["folders"]
-        neighbours = self._scan(table, [folder for folder in folders if folder.endswith(touched)])
-        merged = salted_join(neighbours, keys, [key], "left_anti").select(neighbours.columns)
-        kept = [folder for folder in folders if not folder.endswith(touched)]
-        self._write(table, merged.unionByName(rows, allowMissingColumns=True), partition_by, kept)
+    def compact(self, table: str) -> None:
+        """Rewrite a table that has grown by many small appends as one load of well-sized files."""
+        partition_by = self._entry(table).partition_by
+        together = [F.col(partition_by)] if partition_by else []
+        self.replace(table, self.read(table).hint("rebalance", *together), partition_by)
 
     def publish(self, **notes) -> None:
         """Make all changes visible in one step. `notes` are JSON values that later runs find in `Layer.notes`."""
         self.notes.update(notes)
         self._version += 1
-        listing = json.dumps({"tables": self._tables, "notes": self.notes}, indent=1)
-        files.write_new_text(self.spark, self._listing_path(), listing)
+        listing = {"tables": {name: asdict(entry) for name, entry in self._tables.items()}, "notes": self.notes}
+        files.write_new_text(self.spark, self._listing_path(), json.dumps(listing, indent=1))
 
     def unused_loads(self) -> list[str]:
-        """Load folders that were superseded or never published, for the owner's retention policy to deal with."""
-        unused = []
-        for table, entry in self._tables.items():
-            used = {folder.partition("/")[0] for folder in entry["folders"]}
-            present = (found.name for found in files.entries(self.spark, f"{self.folder}/{table}"))
-            unused += self._paths(table, [load for load in present if load.startswith("load=") and load not in used])
+        """Folders that were superseded or never published, for the owner's retention policy to deal with."""
+        hidden = files.entries(self.spark, self.folder, with_hidden=True)
+        unused = [f"{self.folder}/{entry.name}" for entry in hidden if entry.name.startswith(STAGING_PREFIX)]
+        for table in self._tables:
+            used = {folder.partition("/")[0] for folder in self._current_folders(table)}
+            for load in files.entries(self.spark, f"{self.folder}/{table}"):
+                if load.name.startswith(_LOAD_PREFIX) and load.name not in used:
+                    unused.append(self._path(table, load.name))
         return unused
 
-    def _listing_path(self) -> str:
-        return f"{self.folder}/_published/{self._version:08d}.json"
-
-    def _entry(self, table: str) -> dict:
+    def _entry(self, table: str) -> _Table:
         if table not in self:
             raise MissingTableError(f"no table {table} has been published in {self.folder}")
         return self._tables[table]
 
-    def _paths(self, table: str, folders: list[str]) -> list[str]:
-        return [f"{self.folder}/{table}/{folder}" for folder in folders]
+    def _current_folders(self, table: str) -> list[str]:
+        return self._tables[table].folders if table in self else []
+
+    def _listing_path(self) -> str:
+        return f"{self.folder}/_published/{self._version:08d}.json"
+
+    def _path(self, table: str, folder: str) -> str:
+        return f"{self.folder}/{table}/{folder}"
+
+    def _new_load(self) -> str:
+        return f"{_LOAD_PREFIX}v{self._version + 1}-{uuid4().hex[:12]}"
 
-    def _scan(self, table: str, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table]["schema"])
+    def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[table].schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table}")
-        return reader.parquet(*self._paths(table, folders)).select(schema.names)
+        return reader.parquet(*(self._path(table, folder) for folder in folders)).select(schema.names)
 
     def _write(self, table: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> list[str]:
-        load = f"load=v{self._version + 1}-{uuid4().hex[:12]}"
-        path = f"{self.folder}/{table}/{load}"
-        rows.write.parquet(path, partitionBy=partition_by, compression="snappy")
-        written = [f"{load}/{entry.name}" for entry in files.entries(self.spark, path)] if partition_by else [load]
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
-        return written
+        load = self._new_load()
+        rows.write.parquet(self._path(table, load), partitionBy=partition_by, compression="snappy")
+        return self._enter(table, load, rows.schema, partition_by, kept)
+
+    def _enter(self, table: str, load: str, schema: StructType, partition_by: str | None, kept: list[str]) -> list[str]:
+        """List a finished load beside the folders that the table keeps, and return the load's folders."""
+        added = [load]
+        if partition_by:
+            added = [f"{load}/{entry.name}" for entry in files.entries(self.spark, self._path(table, load))]
+        self._tables[table] = _Table(schema.jsonValue(), partition_by, kept + added)
+        return added
 
 
 def publish_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> Layer:

@@ -1,28 +1,17 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadmart.sources import files
 
-BROADCAST_LIMIT_BYTES = 4 * 2**20
-
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder below `spark.checkpoint.dir` that lasts as long as the application.
-
-    Only a local session may leave that setting unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="roadmart-"))
-        root = context.getCheckpointDir()
-    return files.make_session_folder(spark, root, purpose)
+    """A new, empty folder below `spark.checkpoint.dir` that lasts as long as the application."""
+    return files.make_session_folder(spark, _shared_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,16 +19,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and lets later plans prune columns and choose joins by the real size.
     """
-    return _write_scratch(rows)[0]
+    return _write_and_scan(rows, scratch_folder(rows.sparkSession, "step"))
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Materialize one side of a join and mark it for broadcast only if its measured size allows that."""
-    stored, path = _write_scratch(rows)
-    return F.broadcast(stored) if files.size_bytes(rows.sparkSession, path) <= limit_bytes else stored
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize the rows for the length of a block, so that a stream leaves nothing behind per micro-batch."""
+    spark = rows.sparkSession
+    with files.temporary_folder(spark, _shared_folder(spark), "step") as folder:
+        yield _write_and_scan(rows, folder)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset, and gets a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="roadmart-"))
+    return context.getCheckpointDir()
 
 
-def _write_scratch(rows: DataFrame) -> tuple[DataFrame, str]:
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+def _write_and_scan(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), path
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.sources import files
-from roadmart.sources.csv_files import decode_csv, read_csv, write_csv
+from roadmart.sources.csv_contents import decode_csv
+from roadmart.sources.csv_files import read_csv, write_csv
 
 SNAPSHOT_PREFIX = "snapshot_"
 
@@ -65,7 +66,10 @@ def write_snapshot(raw: DataFrame, raw_dir: str, day: date) -> bool:
 
 def read_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
     """All records of a snapshot, a CSV file or a folder of them, with every column as text."""
-    one_header = files.exists(spark, f"{snapshot}/_SUCCESS") or len(files.entries(spark, snapshot)) == 1
-    if one_header:
+    if files.exists(spark, f"{snapshot}/_SUCCESS"):
+        # Spark wrote it, so the files share one header and each suits one task.
         return read_csv(spark, snapshot)
+    if len(files.entries(spark, snapshot)) == 1:
+        # One task has to read a file that may hold quoted line breaks, but many can share the work that follows.
+        return read_csv(spark, snapshot).hint("rebalance")
     return decode_csv(spark.read.format("binaryFile").load(snapshot), ["path"]).drop("path")

@@ -8,10 +8,9 @@ from roadmart.layouts import TRUSTED_COLUMNS
 from roadmart.operators.profiling import parse_distinct
 from roadmart.plans.trusted.feed import TRUSTED, route_records
 from roadmart.plans.trusted.storage import FEED_QUARANTINE_TABLE, FEED_TRUSTED_TABLE, YEAR, with_year
-from roadmart.session import run_together
-from roadmart.sources.archives import archive_records, inspect_archives
+from roadmart.sources.archives import archive_headers, archive_records
 from roadmart.sources.layers import Layer
-from roadmart.sources.scratch import materialize
+from roadmart.sources.staging import stage_split
 from roadmart.streaming.dedup import first_sightings
 from roadmart.streaming.runner import run_stream
 
@@ -21,37 +20,33 @@ LEDGER_TABLE = "archive_ledger"
 
 def ingest_archives(archives: DataFrame, folder: str, every: str | None = None) -> Layer:
     """Append the records of each archive to the raw table, and enter every archive, bad ones too, in the ledger."""
+    return run_stream(archives, folder, _append_archives, every=every)
 
-    def write(batch: DataFrame, layer: Layer) -> None:
-        stored = layer.append(RAW_TABLE, archive_records(batch))
-        contents = (
-            parse_distinct(stored, ["archive_id", "data_inversa"], {"day": parse_date("data_inversa")})
-            .groupBy("archive_id")
-            .agg(F.expr("sum(row_count) AS records"), F.expr("min(day) AS first_date"), F.expr("max(day) AS last_date"))
-        )
-        statuses = inspect_archives(batch, count_records=False).select("archive_id", "status")
-        layer.append(LEDGER_TABLE, statuses.join(contents, "archive_id", "left").fillna({"records": 0}))
 
-    return run_stream(archives, folder, write, every=every)
+def load_feed(feed: DataFrame, folder: str, every: str | None = None) -> Layer:
+    """Clean each record once and append it, with its `route`, to the trusted table or to quarantine."""
+    records = route_records(first_sightings(feed, ["record_id"]))
+    return run_stream(records, folder, _append_records, every=every)
 
 
-def load_feed(feed: DataFrame, folder: str, every: str | None = None) -> Layer:
-    """Clean each record once and append it to the trusted table or, with its `route`, to quarantine."""
+def routed_records(layer: Layer) -> DataFrame:
+    """The records that `load_feed` has stored, trusted and quarantined together."""
+    columns = ["record_id", "route", *TRUSTED_COLUMNS]
+    return layer.read(FEED_TRUSTED_TABLE).select(columns).union(layer.read(FEED_QUARANTINE_TABLE).select(columns))
 
-    def write(batch: DataFrame, layer: Layer) -> None:
-        records = materialize(batch)
-        sound = F.col("route") == TRUSTED
-        run_together(
-            layer.spark,
-            lambda: layer.append(FEED_TRUSTED_TABLE, with_year(records.where(sound).drop("route")), partition_by=YEAR),
-            lambda: layer.append(FEED_QUARANTINE_TABLE, records.where(~sound)),
-        )
 
-    return run_stream(route_records(first_sightings(feed, ["record_id"])), folder, write, every=every)
+def _append_archives(archives: DataFrame, layer: Layer) -> None:
+    """The ledger counts the records as they were stored, so it also vouches for the write."""
+    stored = layer.append(RAW_TABLE, archive_records(archives))
+    days = parse_distinct(stored, ["archive_id", "data_inversa"], {"day": parse_date("data_inversa")})
+    contents = days.groupBy("archive_id").agg(
+        F.sum("row_count").alias("records"), F.min("day").alias("first_date"), F.max("day").alias("last_date")
+    )
+    statuses = archive_headers(archives).select("archive_id", "status")
+    layer.append(LEDGER_TABLE, statuses.join(contents, "archive_id", "left").fillna({"records": 0}))
 
 
-def routed_records(layer: Layer) -> DataFrame:
-    """The records that `load_feed` has stored, trusted and quarantined together, each with its `route`."""
-    columns = ["record_id", "route", *TRUSTED_COLUMNS]
-    trusted = layer.read(FEED_TRUSTED_TABLE).withColumn("route", F.lit(TRUSTED))
-    return trusted.select(columns).union(layer.read(FEED_QUARANTINE_TABLE).select(columns))
+def _append_records(records: DataFrame, layer: Layer) -> None:
+    with stage_split(with_year(records), F.col("route") == TRUSTED, layer.folder, YEAR) as (sound, others):
+        layer.adopt(FEED_TRUSTED_TABLE, sound, append=True)
+        layer.append(FEED_QUARANTINE_TABLE, others)

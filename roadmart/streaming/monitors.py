@@ -1,7 +1,8 @@
 """Streams that keep figures about the report feed current. Nothing is dropped for being late.
 
-Streaming aggregation cannot count distinct values. So each record is unfolded into the things it is evidence of
-(itself, its accident, its report), and only first sightings of those are counted.
+Streaming aggregation cannot count distinct values. So each record is unfolded into the things it is evidence of, such
+as itself and its accident, and only first sightings of those are counted. The results have one row per state and month
+or per week, so each micro-batch stores them whole.
 """
 
 from pyspark.sql import DataFrame
@@ -11,16 +12,14 @@ from roadmart.domain import STATE_CODES
 from roadmart.functions import dates, parsing
 from roadmart.functions.predicates import is_fatal
 from roadmart.functions.ratios import lethality_pct
+from roadmart.operators.unions import union_all
 from roadmart.plans.trusted.cleaning import clean, is_accepted
-from roadmart.plans.trusted.feed import REPORT_ORDER
 from roadmart.sources.layers import Layer
-from roadmart.sources.scratch import materialize
 from roadmart.streaming.dedup import first_sightings
 from roadmart.streaming.runner import run_stream
 
 MONTHLY_TABLE = "monthly_kpis"
 WEEKLY_TABLE = "weekly_quality"
-STATUS_TABLE = "accident_status"
 
 # A record is slow if it is sent more than this many days after its accident.
 SLOW_DAYS = 30
@@ -28,98 +27,51 @@ SLOW_DAYS = 30
 
 def monthly_kpis(feed: DataFrame, folder: str, every: str | None = None) -> Layer:
     """Keep records, accidents and lethality per state and month of the accident. Later reports take nothing back."""
+    month = ["uf", "year_month"]
+    # Each figure with the key whose distinct values it counts.
+    figures = {
+        "records": F.col("record_id"),
+        "accidents": F.col("id"),
+        "fatal_accidents": F.when(is_fatal(), F.col("id")),
+    }
     sightings = (
-        clean(feed, keep=["record_id"])
+        clean(feed, keep=["record_id"], columns=["id", "data_inversa", "uf", "estado_fisico"])
         .where(is_accepted() & F.col("uf").isin(*STATE_CODES))
-        .withColumns({"year_month": dates.year_month("data_inversa"), "fatal": is_fatal()})
-        .selectExpr(
-            "uf",
-            "year_month",
-            "stack(3, 'records', record_id, 'accidents', id, 'fatal_accidents', if(fatal, id, NULL)) AS (kind, key)",
-        )
-        .where("key IS NOT NULL")
+        .withColumns({"year_month": dates.year_month("data_inversa"), **figures})
+        .unpivot(month, list(figures), "figure", "key")
+        .where(F.col("key").isNotNull())
     )
     months = (
         first_sightings(sightings, sightings.columns)
-        .groupBy("uf", "year_month")
-        .agg(*(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in ("records", "accidents", "fatal_accidents")))
+        .groupBy(month)
+        .agg(*(F.count_if(F.col("figure") == name).alias(name) for name in figures))
         .withColumn("lethality_pct", lethality_pct())
     )
-    return run_stream(months, folder, lambda figures, layer: layer.replace(MONTHLY_TABLE, figures), "complete", every)
+    return _keep_current(months, MONTHLY_TABLE, folder, every)
 
 
 def weekly_quality(feed: DataFrame, folder: str, every: str | None = None) -> Layer:
     """Keep, per week of sending, the deliveries and the records that are unreadable, incomplete or badly timed."""
-    flaws = {
+    sent_on, delay = F.to_date("sent_at"), F.col("delay")
+    deliveries = feed.withColumns(
+        {"week_start": dates.week_start(sent_on), "delay": F.datediff(sent_on, parsing.parse_date("data_inversa"))}
+    )
+    # Each figure with the condition under which a record counts in it.
+    figures = {
         "records": F.lit(True),
-        "unreadable": F.expr("id IS NULL OR delay IS NULL"),
-        "bad_states": ~F.coalesce(parsing.clean_code("uf").isin(*STATE_CODES), F.lit(False)),
+        "unreadable": F.col("id").isNull() | delay.isNull(),
+        "bad_states": F.col("uf").isNull() | ~parsing.clean_code("uf").isin(*STATE_CODES),
         "missing_ages": parsing.is_missing("idade"),
-        "slow_records": F.col("delay") > SLOW_DAYS,
-        "future_records": F.col("delay") < 0,
+        "slow_records": delay > SLOW_DAYS,
+        "future_records": delay < 0,
     }
-    sent_on = F.to_date("sent_at")
-    dated = feed.withColumns(
-        {"week_start": dates.week_start(sent_on), "delay": F.datediff(sent_on, parsing.parse_date("data_inversa"))}
+    flagged = deliveries.withColumns(figures).select("record_id", "week_start", *figures)
+    counted = union_all(
+        deliveries.select("week_start", F.lit(True).alias("deliveries")), first_sightings(flagged, ["record_id"])
     )
-    records = first_sightings(dated.withColumns(flaws).select("record_id", "week_start", *flaws), ["record_id"])
-    weeks = (
-        dated.selectExpr("week_start", "true AS deliveries")
-        .unionByName(records, allowMissingColumns=True)
-        .groupBy("week_start")
-        .agg(*(F.count_if(name).alias(name) for name in ("deliveries", *flaws)))
-    )
-    return run_stream(weeks, folder, lambda figures, layer: layer.replace(WEEKLY_TABLE, figures), "complete", every)
-
+    weeks = counted.groupBy("week_start").agg(*(F.count_if(name).alias(name) for name in ("deliveries", *figures)))
+    return _keep_current(weeks, WEEKLY_TABLE, folder, every)
 
-def accident_status(feed: DataFrame, folder: str, every: str | None = None) -> Layer:
-    """Keep each accident's number of reports and the size of its earliest and latest, in whatever order they arrive."""
-    # A sighting without a record id stands for the report itself.
-    sightings = (
-        clean(feed, keep=["record_id", *REPORT_ORDER])
-        .where("id IS NOT NULL")
-        .select("id", *REPORT_ORDER, is_fatal().alias("fatal"), F.expr("explode(array(record_id, NULL)) AS record_id"))
-    )
-    unseen = first_sightings(sightings, ["id", *REPORT_ORDER, "record_id"])
-    return run_stream(unseen, folder, _merge_statuses, every=every)
 
-
-def current_statuses(layer: Layer) -> DataFrame:
-    """Each accident's latest report. It `turned_fatal` if that report has a death and the earliest has none."""
-    return layer.read(STATUS_TABLE).selectExpr(
-        "id",
-        "reports",
-        "latest.batch_id AS last_batch_id",
-        "latest.sent_at AS last_sent_at",
-        "latest.records",
-        "latest.fatal_records",
-        "latest.fatal_records > 0 AND earliest.fatal_records = 0 AS turned_fatal",
-    )
-
-
-def _merge_statuses(sightings: DataFrame, layer: Layer) -> None:
-    """Add new sightings to the stored tallies of their accidents.
-
-    Only the earliest and the latest report are kept, since one in between can never become either.
-    """
-    tallies = materialize(
-        sightings.groupBy("id", *REPORT_ORDER).agg(
-            F.expr("count_if(record_id IS NULL) AS reports"),
-            F.expr("count(record_id) AS records"),
-            F.expr("count(record_id) FILTER (WHERE fatal) AS fatal_records"),
-        )
-    )
-    if STATUS_TABLE in layer:
-        stored = layer.read(STATUS_TABLE).join(tallies.select("id").distinct(), "id", "left_semi")
-        tallies = (
-            tallies.unionByName(stored.selectExpr("id", "reports", "latest.*"))
-            .unionByName(stored.where("reports > 1").selectExpr("id", "0 AS reports", "earliest.*"))
-            .groupBy("id", *REPORT_ORDER)
-            .agg(*(F.sum(name).alias(name) for name in ("reports", "records", "fatal_records")))
-        )
-    report = F.struct(*REPORT_ORDER, "records", "fatal_records")
-    statuses = tallies.groupBy("id").agg(
-        F.sum("reports").alias("reports"), F.min(report).alias("earliest"), F.max(report).alias("latest")
-    )
-    dated = statuses.withColumn("first_year", F.year("earliest.sent_at"))
-    layer.upsert(STATUS_TABLE, materialize(dated), "id", partition_by="first_year")
+def _keep_current(aggregate: DataFrame, table: str, folder: str, every: str | None) -> Layer:
+    return run_stream(aggregate, folder, lambda rows, layer: layer.replace(table, rows), "complete", every)

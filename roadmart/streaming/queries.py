@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadmart.sources.scratch import scratch_folder
 from roadmart.sources.tables import stream_table
-from roadmart.streaming import loads, monitors
+from roadmart.streaming import loads, monitors, status
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_accident_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accident's latest report, and whether a revision made it fatal."""
-    return monitors.current_statuses(monitors.accident_status(_feed(spark, data_dir), scratch_folder(spark, "stream")))
+    return status.current_statuses(status.track_accidents(_feed(spark, data_dir), scratch_folder(spark, "stream")))
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

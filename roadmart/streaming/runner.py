@@ -28,11 +28,11 @@ def run_stream(
 
     By default the stream ends once it has caught up; with an interval `every`, such as '1 minute', it keeps running.
     A micro-batch is published together with its number, so one that is replayed after a stop is not written twice.
-    `write` must read its micro-batch exactly once.
+    If the stream keeps state, `write` must read its micro-batch exactly once.
     """
+    layer = Layer(stream.sparkSession, folder)
 
     def publish(batch: DataFrame, number: int) -> None:
-        layer = Layer(stream.sparkSession, folder)
         if number <= layer.notes.get("micro_batch", -1):
             # Stateful operators record a micro-batch only when it is read to the end.
             batch.write.format("noop").mode("append").save()
@@ -45,7 +45,7 @@ def run_stream(
     with _state_settings(stream.sparkSession):
         query = writer.trigger(**trigger).foreachBatch(publish).start()
     query.awaitTermination()
-    return Layer(stream.sparkSession, folder)
+    return layer
 
 
 @contextmanager

@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = session_builder("roadmart-tests").master("local[*]").config(map=settings).getOrCreate()
+    # Two attempts per task, so that tests can lose a task as a cluster does.
+    session = session_builder("roadmart-tests").master("local[*, 2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,11 +1,19 @@
-"""Comparing results."""
+"""Comparing results, looking at plans and files, and stopping jobs halfway."""
 
 import math
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Settings under which small tables are planned like large ones.
+SHUFFLE_EVERYTHING = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def rows_of(rows) -> list[tuple]:
@@ -47,6 +55,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def files_in(folder) -> dict[str, bytes]:
     """The content of every file below a folder."""
     return {str(path): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadmart.plans.audit import consistency, queries, report, structure
 from roadmart.plans.dashboard import queries as dashboard
-from roadmart.plans.dashboard import rollups
+from roadmart.plans.dashboard import selections
 from roadmart.sources.tables import read_table
 from roadmart.sql_text import sql_for
 from tests.made_up import frame, raw_row
@@ -44,10 +44,42 @@ def test_rules_that_need_an_absent_total_are_skipped(spark):
 
 
 def test_the_other_name_of_the_person_id_is_accepted(spark):
-    raw = frame(spark, "raw_persons", [raw_row(), raw_row(), raw_row(pesid=None)]).withColumnRenamed(
-        "pesid", "id_envolvido"
-    )
-    assert_same_rows(structure.key_repetition(raw).where("key_name = 'pesid'"), [("pesid", 2, 1.5, 2)])
+    raw = frame(spark, "raw_persons", [raw_row(), raw_row(), raw_row(pesid=None)])
+    counts = structure.raw_value_counts(raw.withColumnRenamed("pesid", "id_envolvido"))
+    assert_same_rows(structure.key_repetition(counts).where("key_name = 'pesid'"), [("pesid", 2, 1.5, 2)])
+
+
+def test_each_rule_catches_its_own_kind_of_row(spark):
+    injured = {"ilesos": "0", "feridos_leves": "1", "feridos": "1", "classificacao_acidente": "Com Vítimas Feridas"}
+    rows = {
+        "": raw_row(),
+        "1": raw_row(ilesos="-1", pessoas="-1"),
+        "2": raw_row(**injured, id_veiculo="0"),
+        "3": raw_row(feridos="2"),
+        "4": raw_row(pessoas="2"),
+        "5": raw_row(classificacao_acidente="Com Vítimas MORTAS"),
+        "6": raw_row(**injured | {"classificacao_acidente": "sem vitimas"}),
+        "7": raw_row(latitude="0,0"),
+        "3,4,7": raw_row(feridos="2", pessoas="2", longitude="2,35"),
+    }
+    raw = frame(spark, "raw_persons", [row | {"id": expected} for expected, row in rows.items()])
+    assert_same_rows(consistency.judged_records(raw).select("id", "broken_rules"), zip(rows, rows, strict=True))
+
+
+def test_typed_records_have_the_suggested_types_and_null_for_misfits(spark):
+    usual, odd = ("040", "2,5", "4/3/2023", " Sol", None), ("1.5", "x", "31/02/2023", "NA", "")
+    raw = spark.createDataFrame([usual] * 99 + [odd], "whole string, `km.1` string, day string, sky string, no string")
+    typed = structure.typed_records(raw)
+    assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "date", "string", "string"]
+    assert_same_rows(typed, [(40, 2.5, date(2023, 3, 4), " Sol", None)] * 99 + [(None,) * 5])
+
+
+def test_typed_sample_records_lose_exactly_the_misfits(spark, sample_dir):
+    typed = queries.typed_raw_records(spark, sample_dir)
+    kept = typed.agg(*map(F.count, typed.columns)).first()
+    with duckdb_over(sample_dir) as tables:
+        expected = tables.sql(sql_for("infer_raw_schema")).select("column_name, column_type, present - misfits")
+        assert_same_rows(((*column, n) for column, n in zip(typed.dtypes, kept, strict=True)), expected.fetchall())
 
 
 def test_dates_are_parsed_after_grouping_and_not_per_row(spark, sample_dir, capsys):
@@ -103,12 +135,12 @@ def test_selection_estimates_are_close(spark, data_dir):
 
 def test_sketches_stay_small_and_equal_scopes_get_equal_estimates(spark, tmp_path):
     persons = spark.range(1_200_000).selectExpr("id", "2021 + int(id % 3) AS ano", "'ma' AS uf", "id % 10 = 0 AS fatal")
-    sketches = rollups.store_sketches(persons, str(tmp_path))
+    sketches = selections.store_sketches(persons, str(tmp_path))
     assert sketches.agg(F.max(F.length("accidents"))).first()[0] < 300_000
     resolved = spark.sql(
         """SELECT * FROM VALUES (1, array(2021, 2022, 2023), array('ma')), (2, array(2023, 1999, 2022, 2021), array())
            AS made_up(selection_id, anos, ufs)"""
     )
-    first, second = rollups.selection_estimates(sketches, resolved).drop("selection_id").collect()
+    first, second = selections.selection_estimates(sketches, resolved).drop("selection_id").collect()
     assert first == second
     assert close_enough(first.accidents_estimate, 1_200_000) and close_enough(first.fatal_accidents_estimate, 120_000)

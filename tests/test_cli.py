@@ -23,10 +23,22 @@ def test_each_stage_runs_alone_on_what_the_one_before_stored(spark, tmp_path, ca
     assert "|77|1|1|0|1|false|" in run("gate", feed_dir)
     assert "|fato_acidentes_veiculos|3|" in run("revise", feed_dir)
     assert "|lethality|Amapá|1|1|100.0|" in run("reports", "--state", "ap", "Amapá")
+    assert "|dim_envolvido|1|3|0|0|0|3|true|" in run("integrity")
     run("dashboard", "--years", "2023", "--regions", "Norte")
     assert_same_rows(Layer(spark, f"{root}/reports/dashboard").read("kpi_summary"), [(2, 1, 2, 50.0, "2", "2")])
 
 
+def test_a_streamed_table_can_be_compacted_and_exported(spark, tmp_path, capsys):
+    feed_dir = write_tables(tmp_path / "feed", report_feed=[feed_row(1, 1), feed_row(1, 1), feed_row(2, 1)])
+    layer, copy = str(tmp_path / "layer"), str(tmp_path / "copy")
+    assert main(["stream", "trusted-load", feed_dir, layer]) == 0
+    assert main(["compact", layer, "feed_trusted_persons"]) == 0
+    assert main(["export", layer, "feed_trusted_persons", copy]) == 0
+    assert_same_rows(spark.read.parquet(copy).select("record_id"), [(1,), (2,)])
+    assert main(["unused", layer]) == 0
+    assert capsys.readouterr().out.startswith(f"{layer}/feed_trusted_persons/load=v1-")
+
+
 def test_an_absent_input_gives_exit_code_1(spark, tmp_path, caplog):
     assert main(["transform", "--raw", str(tmp_path)]) == 1
     assert main(["dashboard", "--root", str(tmp_path)]) == 1

@@ -7,9 +7,9 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from roadmart.functions import dates, labels
+from roadmart.functions.columns import as_column, whole_quotient
 from roadmart.functions.keys import location_key
 from roadmart.functions.predicates import in_box, is_fatal
-from roadmart.functions.quoting import literal
 from roadmart.functions.ratios import percent
 
 
@@ -35,8 +35,13 @@ def test_labels(spark):
     assert evaluate(spark, "a", "(0), (2), (3)", labels.code_label(F.col("a"), ["x", "y"], 1)) == [None, "y", None]
 
 
-def test_literals_keep_quotes_and_backslashes(spark):
-    assert spark.sql(f"SELECT {literal("d'água \\n")}").first()[0] == "d'água \\n"
+def test_a_column_is_found_whatever_its_name_holds(spark):
+    name = "d'água.`x` \\n"
+    assert spark.range(1).toDF(name).select(as_column(name) + 1).first()[0] == 1
+
+
+def test_whole_quotients_are_exact_beyond_the_precision_of_a_double(spark):
+    assert evaluate(spark, "a, b", f"({2**62 + 3}, 2), (1, 0)", whole_quotient("a", "b")) == [2**61 + 1, None]
 
 
 def test_calendar_parts(spark):
@@ -44,7 +49,7 @@ def test_calendar_parts(spark):
     assert evaluate(spark, "day", days, dates.weekday("day")) == [0, 1]
     assert evaluate(spark, "day", days, dates.week_start("day")) == [date(2020, 12, 28), date(987, 10, 1)]
     assert evaluate(spark, "day", days, dates.year_month("day")) == ["2021-01", "0987-10"]
-    assert evaluate(spark, "day", days, dates.month_year("day")) == ["01/2021", "10/0987"]
+    assert evaluate(spark, "day", days, dates.month_year(F.month("day"), F.year("day"))) == ["01/2021", "10/0987"]
 
 
 def test_each_day_includes_both_ends_and_skips_reversed_periods(spark):

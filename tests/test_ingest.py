@@ -14,10 +14,10 @@ import pytest
 
 from roadmart.layouts import RAW_ALIASES, RAW_COLUMNS
 from roadmart.plans.ingest import extracts, queries
-from roadmart.sources import csv_files, files, snapshots
+from roadmart.sources import csv_contents, csv_files, files, snapshots
 from roadmart.sources.archives import archive_records, inspect_archives
 from tests.made_up import archive_row, csv_bytes, frame, raw_row, write_tables, zip_bytes
-from tests.support import Stop, assert_same_rows, files_in, stop
+from tests.support import SHUFFLE_EVERYTHING, Stop, assert_same_rows, files_in, largest_task_share, settings, stop
 
 DAY = date(2026, 1, 2)
 
@@ -118,7 +118,7 @@ def test_sample_archives_equal_a_plain_reading(spark, sample_dir):
 
 def test_ragged_files_are_read_by_header_name(spark):
     content = b'\r\nuf;id;x;uf;condicao_meteorologica;id_envolvido\r\n MA ;1;;RS;Sol;7;extra\r\n\r\n"";2\n""\na\rb;3"x'
-    records = csv_files.decode_csv(frame(spark, "snapshot_files", [file_row(1, "", 0, content)]), ["file_id"])
+    records = csv_contents.decode_csv(frame(spark, "snapshot_files", [file_row(1, "", 0, content)]), ["file_id"])
     expected = [("1", " MA ", "Sol", "7"), ("2", None, None, None), (None,) * 4, ('3"x', "a\rb", None, None)]
     assert_same_rows(records.select("id", "uf", "condicao_metereologica", "pesid"), expected)
     assert records.where("sexo IS NOT NULL").isEmpty()
@@ -131,6 +131,32 @@ def test_awkward_text_survives_decoding_across_blocks_and_batches(spark):
     assert_same_rows(records.select(*RAW_COLUMNS), as_stored(rows))
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 7, 40])
+def test_where_files_are_cut_does_not_change_their_records(spark, monkeypatch, piece_bytes):
+    rng = random.Random(4)
+    symbols = [b'"', b'"', b";", b"\n", b"\n", b"\r", b"a", b"b"]
+    garbled = [b'\n\r\nid;"x\n";uf\n' + b"".join(rng.choices(symbols, k=rng.randrange(120))) for _ in range(400)]
+    listing = frame(spark, "snapshot_files", [file_row(n, "", 0, content) for n, content in enumerate(garbled)])
+    uncut = csv_contents.decode_csv(listing, ["file_id"]).collect()
+    monkeypatch.setattr(csv_contents, "PIECE_BYTES", piece_bytes)
+    assert_same_rows(csv_contents.decode_csv(listing, ["file_id"]), uncut)
+
+
+def test_one_large_archive_is_parsed_and_counted_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(csv_contents, "PIECE_BYTES", 4096)
+    content = zip_bytes({"a.csv": csv_bytes(awkward_texts(3000))})
+    archives = frame(spark, "extract_archives", [archive_row(1, content)])
+    with settings(spark, SHUFFLE_EVERYTHING):
+        assert largest_task_share(archive_records(archives)) < 0.3
+        assert_same_rows(inspect_archives(archives), [(1, 2023, "ok", "a.csv", 3000)])
+
+
+def test_nothing_but_bad_archives_give_no_records(spark):
+    archives = frame(spark, "extract_archives", [archive_row(1, None), archive_row(2, b"")])
+    assert archive_records(archives).collect() == []
+    assert extracts.header_drift(archives).collect() == []
+
+
 def test_awkward_text_survives_a_snapshot(spark, tmp_path):
     rows = [*awkward_texts(2000), {}]
     assert snapshots.write_snapshot(frame(spark, "raw_persons", rows), str(tmp_path), DAY)

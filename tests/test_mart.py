@@ -1,17 +1,20 @@
 """Building, refreshing and reading the stored mart. All records are made up."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from roadmart.plans.dashboard import panels
+from roadmart.plans.dashboard.refresh import PANELS, refresh_dashboard
 from roadmart.plans.dashboard.scope import Scope
 from roadmart.plans.folders import Folders
+from roadmart.plans.inputs import read_persons
 from roadmart.plans.mart import normalize, queries
 from roadmart.plans.mart.end_to_end import run_all_stages
+from roadmart.plans.mart.integrity import key_integrity
 from roadmart.plans.mart.refresh import refresh_mart
 from roadmart.plans.mart.star import CALENDAR, FACT, LOCATIONS, ROLES, STATE_VIEW, Mart, build_mart
-from roadmart.plans.persons import read_persons
 from roadmart.sources.layers import Layer, MissingTableError
 from roadmart.sources.tables import table_path
 from roadmart.sql_text import sql_for
@@ -41,10 +44,10 @@ def test_stored_tables_and_the_view_hold_what_their_sql_says(spark, awkward_dir,
 
 def test_panels_from_the_mart_equal_panels_from_the_trusted_rows(spark, awkward_dir, mart_dir, tmp_path):
     scope = Scope(years=[2021, 2024, 2026], regions=["Nordeste", "Norte"])
-    stored = panels.refresh_dashboard(spark, mart_dir, str(tmp_path), scope)
+    stored = refresh_dashboard(spark, mart_dir, str(tmp_path), scope)
     persons = read_persons(spark, awkward_dir).where(scope.predicate())
-    for panel in panels.PANELS:
-        assert_same_rows(stored.read(panel.__name__), panel(persons), panel.__name__)
+    for name, panel in PANELS.items():
+        assert_same_rows(stored.read(name), panel.answer(persons), name)
 
 
 def test_a_scope_prunes_the_fact_and_needs_no_join(spark, mart_dir):
@@ -61,6 +64,13 @@ def test_absent_layers_are_named(spark, tmp_path):
         Mart.load(spark, str(tmp_path / "mart"))
 
 
+def test_integrity_finds_keys_that_would_lose_or_multiply_fact_rows(spark):
+    mart = Mart.of(frame(spark, "trusted_persons", [trusted_row(), trusted_row(), trusted_row(uf="pi")]))
+    broken = replace(mart, locations=mart.locations.where("uf = 'pi'"), roles=mart.roles.union(mart.roles))
+    found = key_integrity(broken).select("dimension", "repeated_keys", "orphan_rows", "unused_keys", "sound")
+    assert_same_rows(found, [(CALENDAR, 0, 0, 1825, True), (LOCATIONS, 0, 2, 0, False), (ROLES, 1, 0, 0, False)])
+
+
 def test_a_refreshed_mart_equals_a_rebuilt_one_even_after_a_stop(spark, tmp_path, monkeypatch):
     lone = {"data_inversa": date(2019, 5, 1), "latitude": -9.0, "tipo_envolvido": "ciclista"}
     kept = [trusted_row(id=2), trusted_row(id=3, data_inversa=date(2022, 1, 1), latitude=None)]

@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from roadmart.plans.inputs import read_persons
 from roadmart.plans.models import age, factor_effects, fatality_risk, queries
-from roadmart.plans.persons import person_rows, read_persons
+from roadmart.plans.persons import person_rows
 from roadmart.plans.trends.forecast import forecast
 from roadmart.plans.trends.monthly import monthly_accidents
 from roadmart.plans.trends.queries import monthly_accident_forecast

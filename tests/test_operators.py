@@ -1,23 +1,19 @@
 """The shared operators against plain versions of themselves, on inputs in which one key dominates."""
 
 import random
-from collections import Counter
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadmart.operators import grid
-from roadmart.operators.joins import HotKeys, salted_join, with_distinct_count
+from roadmart.operators.components import connect_cells
+from roadmart.operators.joins import HotKeys, lookup_join, salted_join, with_distinct_count
 from roadmart.operators.nearest import nearest_join
 from roadmart.operators.ordering import number_rows, running_total
 from roadmart.operators.quantiles import Distribution
-from tests.support import assert_same_rows, settings
-
-SHUFFLE_EVERY_JOIN = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from roadmart.sources.scratch import materialize
+from tests.support import SHUFFLE_EVERYTHING, assert_same_rows, largest_task_share, plan_of, settings
 
 
 @pytest.fixture
@@ -28,11 +24,6 @@ def skewed(spark):
     )
 
 
-def largest_task_share(rows) -> float:
-    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
-    return max(sizes.values()) / sizes.total()
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     lookup = spark.range(0, 1200, 7).selectExpr("int(id % 700) AS key", "id AS label")
@@ -44,14 +35,32 @@ def test_only_heavy_keys_are_hot(spark, skewed):
     assert not HotKeys.find(spark.range(1000), ["id"]).hashes
 
 
+def test_only_a_lookup_measured_as_small_is_broadcast(spark, skewed):
+    unmeasured = spark.range(9).toDF("key")
+    stored = materialize(unmeasured)
+    with settings(spark, SHUFFLE_EVERYTHING):
+        assert "Broadcast" in plan_of(lookup_join(skewed, stored, ["key"]))
+        assert "Broadcast" not in plan_of(lookup_join(skewed, unmeasured, ["key"]))
+        too_large = lookup_join(skewed, stored, ["key"], limit_bytes=10)
+        assert "Broadcast" not in plan_of(too_large)
+        assert_same_rows(too_large, skewed.join(unmeasured, "key"))
+
+
+def test_a_lookup_is_measured_in_a_folder_with_an_odd_name(spark, tmp_path):
+    folder = str(tmp_path / "relatórios 100%")
+    spark.range(9).write.parquet(folder)
+    with settings(spark, SHUFFLE_EVERYTHING):
+        assert "Broadcast" in plan_of(lookup_join(spark.range(9), spark.read.parquet(folder), ["id"]))
+
+
 def test_copies_of_a_hot_key_are_joined_in_many_tasks(spark, skewed):
-    with settings(spark, SHUFFLE_EVERY_JOIN):
+    with settings(spark, SHUFFLE_EVERYTHING):
         assert largest_task_share(skewed.join(skewed.groupBy("key").count(), "key")) > 0.5
         assert largest_task_share(with_distinct_count(skewed, "key", "value", "values")) < 0.3
 
 
 def test_copies_of_a_hot_key_are_numbered_in_many_tasks(spark, skewed):
-    with settings(spark, SHUFFLE_EVERY_JOIN):
+    with settings(spark, SHUFFLE_EVERYTHING):
         numbered = number_rows(skewed, [F.desc("key"), "value"])
         assert largest_task_share(numbered) < 0.3
     assert_same_rows(numbered, skewed.selectExpr("*", "row_number() OVER (ORDER BY key DESC, value)", "8000"))
@@ -60,7 +69,7 @@ def test_copies_of_a_hot_key_are_numbered_in_many_tasks(spark, skewed):
 def test_groups_are_numbered_and_summed_on_their_own(spark):
     rows = spark.range(500).selectExpr("id", "least(id % 7, 2) AS team", "id % 5 AS weight")
     teams = [[n for n in range(500) if min(n % 7, 2) == team] for team in range(3)]
-    with settings(spark, SHUFFLE_EVERY_JOIN):
+    with settings(spark, SHUFFLE_EVERYTHING):
         numbered = number_rows(rows, ["id"], ["team"]).select("id", "row_no", "group_total")
         summed = running_total(rows, ["id"], "weight", ["team"]).select("id", "running_total")
     assert_same_rows(numbered, [(n, place, len(team)) for team in teams for place, n in enumerate(team, start=1)])
@@ -75,11 +84,8 @@ def test_quartiles_are_interpolated_and_a_value_on_the_fence_is_no_outlier(spark
            FROM VALUES (1, 0, 5), (2, 1, NULL), (4, 1, NULL), (10, 2, NULL), (NULL, 5, NULL) AS made_up(a, b, single)"""
     )
     spread = Distribution.of(rows, rows.columns)
-    assert_same_rows(
-        spread.outlier_counts(3), [
-            ("a", 4, 1.75, 5.5, 16.75, 0), ("b", 5, 1.0, 2.0, 5.0, 0), ("single", 1, 5.0, 5.0, 5.0, 0)
-        ]
-    )
+    expected = [("a", 4, 1.75, 5.5, 16.75, 0), ("b", 5, 1.0, 2.0, 5.0, 0), ("single", 1, 5.0, 5.0, 5.0, 0)]
+    assert_same_rows(spread.outlier_counts(3), expected)
     assert_same_rows(spread.box_plots(1.5).where("metric = 'b'"), [("b", 0.0, 1.0, 1.0, 2.0, 2.0, 1)])
 
 
@@ -107,6 +113,6 @@ def test_a_chain_of_cells_is_connected_across_all_tile_sizes(spark):
     diagonal = spark.range(length).selectExpr("id", "id - 300 AS latitude", "300 - id AS longitude")
     cells = diagonal.select("id", grid.cell_of(1).alias("cell"), F.expr(f"(id + 1) * 7919 % {length} AS label"))
     following = cells.selectExpr("id - 1 AS id", "cell AS other_cell", "label AS other_label")
-    connected = grid.connect_cells(cells, cells.join(following, "id").where(f"id != {cut - 1}"), extent=length)
+    connected = connect_cells(cells, cells.join(following, "id").where(f"id != {cut - 1}"), extent=length)
     expected = [(min((n + 1) * 7919 % length for n in part), len(part)) for part in (range(cut), range(cut, length))]
     assert_same_rows(connected.groupBy("label").count(), expected)

@@ -3,10 +3,14 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from roadmart.operators.merges import upsert
+from roadmart.sources import files
 from roadmart.sources.layers import Layer, MissingTableError, publish_tables
-from roadmart.sources.scratch import broadcast_if_small, materialize, scratch_folder
-from tests.support import assert_same_rows, files_in, plan_of, settings
+from roadmart.sources.scratch import materialize, scratch_folder, temporary_table
+from roadmart.sources.staging import stage_split
+from tests.support import Stop, assert_same_rows, files_in
 
 
 def numbers(spark, values: str):
@@ -45,7 +49,7 @@ def test_upsert_moves_keys_between_partitions_and_rewrites_only_those(spark, tmp
     layer = Layer(spark, str(tmp_path))
     layer.replace("t", numbers(spark, "(1, 1), (1, 2), (2, 2), (3, 11)"), partition_by="year")
     (untouched,) = [path for path in layer.read("t").inputFiles() if "year=11" in path]
-    layer.upsert("t", numbers(spark, "(1, 4), (1, 4), (9, 4)"), "id", partition_by="year")
+    upsert(layer, "t", numbers(spark, "(1, 4), (1, 4), (9, 4)"), "id", partition_by="year")
     assert_same_rows(layer.read("t"), [(1, 4), (1, 4), (9, 4), (2, 2), (3, 11)])
     assert untouched in layer.read("t").inputFiles()
 
@@ -56,6 +60,42 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
     assert (layer.read("t").columns, layer.read("t").count(), layer.size_bytes("t")) == (["id", "year"], 0, 0)
 
 
+def test_staged_rows_that_pass_are_adopted_and_a_null_verdict_fails(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path))
+    rows = numbers(spark, "(1, 5), (2, 6), (-3, 5), (NULL, NULL)")
+    for append in (False, False, True):
+        with stage_split(rows, F.col("id") > 0, layer.folder, "year") as (passed, failed):
+            assert_same_rows(failed, [(-3,), (None,)])
+            layer.adopt("t", passed, append)
+    assert_same_rows(layer.read("t"), [(1, 5), (2, 6)] * 2)
+    assert [path.name for path in tmp_path.iterdir()] == ["t"]
+
+
+def test_staging_removes_only_its_own_folder_when_a_job_fails(spark, tmp_path):
+    (tmp_path / "_staging-of-a-killed-run").mkdir()
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(Stop), stage_split(numbers(spark, "(1, 5)"), F.lit(True), str(tmp_path), "year"):
+        raise Stop
+    assert list(files_in(tmp_path).values()) == [b"kept"]
+    assert Layer(spark, str(tmp_path)).unused_loads() == [f"{tmp_path}/_staging-of-a-killed-run"]
+
+
+def test_compaction_keeps_the_rows_in_one_file_per_small_partition(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path))
+    for _ in range(3):
+        layer.append("t", numbers(spark, "(1, 5), (2, 6)"), partition_by="year")
+    layer.compact("t")
+    assert_same_rows(layer.read("t"), [(1, 5), (2, 6)] * 3)
+    assert len(layer.read("t").inputFiles()) == 2
+
+
+def test_a_temporary_table_lasts_for_its_block(spark):
+    with temporary_table(spark.range(3)) as stored:
+        assert stored.count() == 3
+        paths = stored.inputFiles()
+    assert not any(files.exists(spark, path) for path in paths)
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
@@ -65,9 +105,3 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
-
-
-def test_only_a_side_measured_as_small_is_broadcast(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "Broadcast" in plan_of(spark.range(9).join(broadcast_if_small(spark.range(9)), "id"))
-        assert "Broadcast" not in plan_of(spark.range(9).join(broadcast_if_small(spark.range(9), limit_bytes=10), "id"))

@@ -12,14 +12,14 @@ from roadmart.plans.ingest.queries import archive_inventory, stack_yearly_extrac
 from roadmart.sources.layers import Layer
 from roadmart.sources.tables import stream_table
 from roadmart.sql_text import sql_for
-from roadmart.streaming import loads, monitors, queries
+from roadmart.streaming import loads, monitors, queries, status
 from tests.support import Stop, assert_same_rows, duckdb_over
 
 FEED_JOBS = {
     "stream_trusted_load": (loads.load_feed, loads.routed_records),
     "stream_monthly_kpis": (monitors.monthly_kpis, lambda layer: layer.read(monitors.MONTHLY_TABLE)),
     "stream_quality_monitor": (monitors.weekly_quality, lambda layer: layer.read(monitors.WEEKLY_TABLE)),
-    "stream_accident_status": (monitors.accident_status, monitors.current_statuses),
+    "stream_accident_status": (status.track_accidents, status.current_statuses),
 }
 
 

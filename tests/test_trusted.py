@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from roadmart.catalog import QUERIES
 from roadmart.layouts import TRUSTED_COLUMNS
 from roadmart.operators.checks import LayoutError
 from roadmart.plans.folders import Folders
-from roadmart.plans.trusted import feed, queries
+from roadmart.plans.trusted import feed, queries, revisions
 from roadmart.plans.trusted.cleaning import TRUSTED_CONTRACT, clean
 from roadmart.plans.trusted.load import ContractViolation, load_latest_snapshot, load_trusted
 from roadmart.plans.trusted.storage import QUARANTINE_TABLE, read_trusted, store_trusted
@@ -34,8 +35,9 @@ def test_cleaning_absorbs_layout_drift(spark):
     assert clean(renamed.drop("idade", "ilesos")).first().asDict() == trusted_row(idade=0, ilesos=0)
 
 
-def test_cleaning_is_one_stage_of_code_small_enough_for_the_jvm_to_compile(spark, sample_dir, capsys):
-    queries.clean_records(spark, sample_dir).explain("codegen")
+@pytest.mark.parametrize("name", ["clean_records", "audit_projection", "typed_raw_records"])
+def test_parsing_is_one_stage_of_code_small_enough_for_the_jvm_to_compile(spark, sample_dir, capsys, name):
+    QUERIES[name](spark, sample_dir).explain("codegen")
     [method_bytes] = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert int(method_bytes) <= 8000
 
@@ -112,19 +114,19 @@ def test_an_older_report_that_arrives_later_does_not_win(spark, folders):
     newer = [feed_row(1, 9, pesid="new", data_inversa="2024-01-01")]
     older = [feed_row(2, 3, pesid="old"), feed_row(3, 3, id=3)]
     for deliveries in (newer, older, newer):
-        feed.revise_trusted(frame(spark, "report_feed", deliveries), folders)
+        revisions.revise_trusted(frame(spark, "report_feed", deliveries), folders)
     assert_same_rows(read_trusted(spark, folders.trusted).select("id", "pesid"), [(1, "new"), (2, "11"), (3, "11")])
 
 
 def test_a_stopped_revision_leaves_the_table_as_it_was(spark, folders, monkeypatch):
     store_trusted(frame(spark, "trusted_persons", [trusted_row()]), folders.trusted)
-    upsert = Layer.upsert
+    upsert = revisions.upsert
 
     def upsert_then_stop(*args, **kwargs):
         upsert(*args, **kwargs)
         raise Stop
 
-    monkeypatch.setattr(Layer, "upsert", upsert_then_stop)
+    monkeypatch.setattr(revisions, "upsert", upsert_then_stop)
     with pytest.raises(Stop):
-        feed.revise_trusted(frame(spark, "report_feed", [feed_row(1, 1, pesid="new")]), folders)
+        revisions.revise_trusted(frame(spark, "report_feed", [feed_row(1, 1, pesid="new")]), folders)
     assert_same_rows(read_trusted(spark, folders.trusted), [trusted_row().values()])
