@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,9 +18,20 @@ from roadmart.plans.trends import queries as trends
 from roadmart.plans.trusted import queries as trusted
 from roadmart.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for area in (ingest, trusted, mart, dashboard, reports, audit, severity, geography, trends, models, streaming)
-    for name, function in vars(area).items()
-    if inspect.isfunction(function) and function.__module__ == area.__name__ and not name.startswith("_")
-}
+type Query = Callable[..., DataFrame]
+
+_AREAS = (ingest, trusted, mart, dashboard, reports, audit, severity, geography, trends, models, streaming)
+
+
+def _queries_in(area: ModuleType) -> dict[str, Query]:
+    """Every public function that a `queries` module defines is a query."""
+    own = (value for value in vars(area).values() if inspect.isfunction(value) and value.__module__ == area.__name__)
+    return {function.__name__: function for function in own if not function.__name__.startswith("_")}
+
+
+QUERIES = {name: query for area in _AREAS for name, query in _queries_in(area).items()}
+
+
+def summary_of(name: str) -> str:
+    """The first line of a query's docstring."""
+    return inspect.getdoc(QUERIES[name]).splitlines()[0]

@@ -1,13 +1,12 @@
 """Run the accident-data jobs. Paths may lie on any file system that Spark can reach."""
 
-import inspect
 import logging
 from argparse import ArgumentParser, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from roadmart import commands
-from roadmart.catalog import QUERIES
+from roadmart.catalog import QUERIES, summary_of
 from roadmart.domain import LAST_YEAR
 from roadmart.operators.checks import LayoutError
 from roadmart.plans.dashboard.scope import Scope
@@ -112,7 +111,7 @@ def _add_models(add: AddCommand) -> None:
 
 
 def _add_tools(add: AddCommand) -> None:
-    listing = "\n".join(f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in QUERIES.items())
+    listing = "\n".join(f"  {name}: {summary_of(name)}" for name in QUERIES)
     query = add(commands.query, epilog=f"queries:\n{listing}", formatter_class=RawTextHelpFormatter)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir", help="folder of input tables")

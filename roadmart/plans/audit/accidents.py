@@ -8,8 +8,9 @@ from roadmart.functions import parsing
 from roadmart.functions.columns import compiled_apart, sum_if
 from roadmart.functions.predicates import is_identified
 from roadmart.layouts import COUNTERS, TOTALS
-from roadmart.operators.joins import HotKeys
+from roadmart.operators.joins import salted_join
 from roadmart.sources.drift import with_raw_columns
+from roadmart.sources.scratch import materialize
 
 # Facts of the accident itself, besides its position, which all of its rows should share.
 _ATTRIBUTES = ("data_inversa", "uf", "br", "classificacao_acidente", "condicao_meteorologica", "fase_dia")
@@ -49,7 +50,8 @@ def attribute_conflicts(trusted: DataFrame) -> DataFrame:
 
     `odd_rows` are those without the most frequent value. Such an accident counts twice in groupings by that attribute.
     """
-    variants = trusted.groupBy("id", *_ATTRIBUTES, "latitude", "longitude").agg(F.count("*").alias("votes"))
+    same_facts = trusted.groupBy("id", *_ATTRIBUTES, "latitude", "longitude")
+    variants = materialize(same_facts.agg(F.count("*").alias("votes")))
     # Nearly all accidents have a single variant, so only the others are examined attribute by attribute.
     divided = (
         variants.groupBy("id")
@@ -59,8 +61,7 @@ def attribute_conflicts(trusted: DataFrame) -> DataFrame:
     position = F.format_string("%s %s", "latitude", "longitude").alias("position")
     values = [*(F.col(name).cast("string").alias(name) for name in _ATTRIBUTES), position]
     return (
-        HotKeys.find(trusted, ["id"])
-        .join(variants, divided, ["id"])
+        salted_join(variants, divided, ["id"])
         .unpivot(["id", "row_count", "votes"], values, "attribute_name", "value")
         .groupBy("id", "row_count", "attribute_name", "value")
         .agg(F.sum("votes").alias("votes"))

@@ -10,6 +10,7 @@ from roadmart.functions.ratios import percent
 from roadmart.layouts import KEY_COLUMNS
 from roadmart.operators.joins import with_total
 from roadmart.operators.profiling import aggregate_rows
+from roadmart.sources.drift import with_raw_columns
 
 
 def missing_profile(raw: DataFrame) -> DataFrame:
@@ -67,7 +68,8 @@ def _missing_by(raw: DataFrame, column: str | None, source: str, group: Column)
     else:
         has_gap = is_missing(column)
     return (
-        raw.groupBy(source)
+        with_raw_columns(raw)
+        .groupBy(source)
         .agg(F.count("*").alias("row_count"), F.count_if(has_gap).alias("missing"))
         .groupBy(F.lit(column).cast("string").alias("column_name"), group)
         .agg(F.sum("row_count").alias("row_count"), F.sum("missing").alias("missing"))

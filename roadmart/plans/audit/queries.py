@@ -24,19 +24,28 @@ from roadmart.sources.tables import read_table
 
 
 def quality_audit_report(spark: SparkSession, data_dir: str, audit_day: date = AUDIT_DAY) -> DataFrame:
-    """Run the whole audit, store every finding and return the headline figures."""
+    """Audit the raw rows for completeness, consistency, accuracy and timeliness.
+
+    Every finding is stored as a table. Returns one row of headline figures, by which two snapshots can be compared.
+    """
     findings = report.audit(read_raw(spark, data_dir), scratch_folder(spark, "audit"), audit_day)
     return findings.read(report.HEADLINE_TABLE)
 
 
 def infer_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each raw column's values suggest, and how many do not fit it."""
+    """The type that each raw column's values suggest, and how many do not fit it.
+
+    A column is bigint, double or date if 99 % of its present values read as such, and otherwise string.
+    """
     raw = read_raw(spark, data_dir)
     return structure.inferred_types(raw, structure.raw_value_counts(raw))
 
 
 def typed_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row with each column in the type that its values suggest."""
+    """Every raw row with each column in the type that its values suggest, for a first look at an extract.
+
+    Missing values and misfits are null. The types are those of `infer_raw_schema`, and so depend on the data.
+    """
     return structure.typed_records(read_raw(spark, data_dir))
 
 
@@ -46,89 +55,130 @@ def key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often accident, vehicle and person ids repeat."""
+    """How often accident, vehicle and person ids repeat.
+
+    One row per identifier. `avg_rows` reveals the grain of the data, and a large `max_rows` a placeholder.
+    """
     return structure.key_repetition(_value_counts(spark, data_dir, KEY_COLUMNS))
 
 
 def placeholder_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Person and vehicle ids that turn up in several accidents."""
+    """Person and vehicle ids that turn up in several accidents, and so identify no one.
+
+    One row per identifier and trimmed value, with its `share` of the rows that have a readable accident id.
+    """
     return structure.shared_ids(read_raw(spark, data_dir))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All raw columns ranked by their missing values."""
+    """All raw columns ranked by their missing values: null, '' or exactly 'NA'."""
     return completeness.missing_profile(read_raw(spark, data_dir))
 
 
 def worst_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business column with most missing values."""
+    """The column with most missing values, identifiers aside. No row if all are complete."""
     return completeness.worst_column(missing_profile(spark, data_dir))
 
 
 def missing_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the gaps of the worst business column change over the years."""
+    """Whether the gaps of the least complete column grow or shrink over the years.
+
+    One row per year of the accident; rows with an unreadable date form the year null.
+    """
     raw = read_raw(spark, data_dir)
     return completeness.missing_by_year(raw, completeness.worst_column_name(completeness.missing_profile(raw)))
 
 
 def missing_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which states leave the worst business column empty most."""
+    """Which states leave the least complete column empty most often.
+
+    One row per spelling of the state, exactly as stored.
+    """
     raw = read_raw(spark, data_dir)
     return completeness.missing_by_group(raw, completeness.worst_column_name(completeness.missing_profile(raw)))
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which raw columns go missing together."""
+    """Which raw columns go missing together, to tell a skipped form from scattered gaps.
+
+    One row per set of missing columns that occurs; complete rows have the empty set.
+    """
     return completeness.missing_patterns(read_raw(spark, data_dir))
 
 
 def consistency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows that break each of the seven consistency rules."""
+    """How many raw rows contradict themselves, for each of seven rules.
+
+    The module `consistency` lists the rules. A row can break several.
+    """
     return consistency.rule_violations(read_raw(spark, data_dir)).where(F.col("rule_no") != consistency.ANY_RULE)
 
 
 def audit_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row as the consistency rules read it, with the rules that it breaks."""
+    """Every raw row as the consistency rules read it, to trace a count of violations to its records.
+
+    `broken_rules` holds the numbers of the rules that the row breaks, joined by ','.
+    """
     return consistency.judged_records(read_raw(spark, data_dir))
 
 
 def accident_level_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accidents whose totals or classification contradict their people."""
+    """Accidents whose stated totals or classification contradict their people, each counted once.
+
+    One row per such accident, with the stated and counted figures and the flags `totals_differ` and `label_differs`.
+    """
     return accidents.contradicted_accidents(read_raw(spark, data_dir))
 
 
 def accident_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accidents whose trusted rows disagree on date, place or conditions."""
+    """Accidents whose trusted rows disagree on date, place or conditions, and so count twice in the mart.
+
+    One row per accident and attribute in dispute; `odd_rows` are those outside the majority.
+    """
     return accidents.attribute_conflicts(read_table(spark, data_dir, "trusted_persons"))
 
 
 def invalid_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw state values that are no state code."""
+    """The raw state values that are no state code even when trimmed and in another case, with their rows."""
     return accuracy.domain_violations(_value_counts(spark, data_dir, ["uf"]))
 
 
 def category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct spellings of the four key categories, before and after cleaning."""
+    """How many spellings of cause, weather, daylight and classification there are, and how many cleaning leaves."""
     return accuracy.category_cardinality(_value_counts(spark, data_dir, accuracy.KEY_CATEGORIES))
 
 
 def accident_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per raw accident id with its people, vehicles, victims and severity ratios."""
+    """One row per raw accident id with its people, vehicles, victims and severity ratios.
+
+    Ids are taken as stored and repeated rows are summed again, so it shows the data as a naive reader sees it. A ratio
+    is null unless its divisor is positive.
+    """
     return accuracy.accident_rollup(read_raw(spark, data_dir))
 
 
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles and the extreme-outlier fence of accident sizes and ratios, with the accidents beyond it."""
+    """From which size or severity ratio on an accident is extreme, and how many are.
+
+    One row per metric of `accident_rollup`. The `fence` lies three interquartile ranges above the exact third quartile.
+    """
     return accuracy.accident_distribution(read_raw(spark, data_dir)).outlier_counts(accuracy.EXTREME)
 
 
 def outlier_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accidents with extreme sizes or severity ratios, for someone to look at."""
+    """The accidents beyond the fences of `outlier_fences`, for someone to look at.
+
+    One row per accident and metric in which it is extreme.
+    """
     return accuracy.extreme_accidents(read_raw(spark, data_dir))
 
 
 def box_plot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box-plot statistics of accident sizes and severity ratios."""
+    """What a box plot of accident sizes and severity ratios draws.
+
+    One row per metric with its exact quartiles, whiskers of up to 1.5 interquartile ranges, and the number of `fliers`
+    beyond them.
+    """
     return accuracy.accident_distribution(read_raw(spark, data_dir)).box_plots(accuracy.WHISKER)
 
 
@@ -138,12 +188,15 @@ def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def future_dates(spark: SparkSession, data_dir: str, audit_day: date = AUDIT_DAY) -> DataFrame:
-    """The raw dates that lie after the day of the audit."""
+    """The raw dates that lie after the day of the audit, and so must be typing errors.
+
+    One row per spelling. The audit day is an argument, so the result does not depend on the clock.
+    """
     return timeliness.future_dates(_date_spellings(spark, data_dir), audit_day)
 
 
 def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days inside the covered period without any row."""
+    """The days between the first and last date without any row, which point to lost deliveries."""
     return timeliness.date_gaps(_date_spellings(spark, data_dir))
 
 
@@ -153,17 +206,26 @@ def monthly_raw_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct values of every raw column."""
+    """Estimated distinct values of every raw column, from one scan and no shuffle of values.
+
+    `non_null` is exact; `distinct_estimate` has a standard error below 1 %.
+    """
     return estimates.distinct_estimates(read_raw(spark, data_dir))
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quartiles and tails of accident sizes, ages, kilometres and coordinates."""
+    """Estimated quartiles and tails of accident sizes, ages, kilometres and coordinates, to screen for outliers.
+
+    Five rows per metric. Each `estimate` is a value that occurs, within 0.05 % of the wanted rank.
+    """
     return estimates.quantile_estimates(read_raw(spark, data_dir))
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Placeholder ids and other values that dominate a raw key column."""
+    """Placeholder ids and other values that fill at least 1 % of a raw key column.
+
+    A sketch picks the candidates and a second scan counts them, so `rows_estimate` is in fact exact.
+    """
     return estimates.dominant_values(read_raw(spark, data_dir))
 
 

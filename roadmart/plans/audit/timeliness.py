@@ -13,11 +13,12 @@ from roadmart.functions.columns import sum_if
 from roadmart.functions.parsing import parse_date
 from roadmart.operators.joins import with_total
 from roadmart.operators.profiling import parse_distinct
+from roadmart.sources.drift import with_raw_columns
 
 
 def date_spellings(raw: DataFrame, column: str = "data_inversa") -> DataFrame:
     """Each `raw_value` of the date column with its `parsed_date`, null if unreadable, and its `row_count`."""
-    spellings = parse_distinct(raw, [column], {"parsed_date": parse_date(column)})
+    spellings = parse_distinct(with_raw_columns(raw), [column], {"parsed_date": parse_date(column)})
     return spellings.select(F.col(column).alias("raw_value"), "parsed_date", "row_count")
 
 

@@ -16,81 +16,118 @@ DEFAULT_SCOPE = Scope()
 
 
 def kpi_summary(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """The headline cards: accidents, fatal accidents, people involved and lethality."""
+    """The headline cards: accidents, fatal accidents, people involved and lethality.
+
+    Always one row. `lethality_pct` is the share of accidents with a death; the labels are the counts in Brazilian
+    notation.
+    """
     return panels.kpi_summary(_in_scope(spark, data_dir, scope))
 
 
 def state_share(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """The ten states with most people involved, and their shares."""
+    """The ten states with most people involved.
+
+    `share_pct` is a state's share of the whole scope, so the ten need not add up to 100.
+    """
     return panels.state_share(_in_scope(spark, data_dir, scope))
 
 
 def accident_points(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Accidents per exact point and highway, for the point map."""
+    """Accidents per exact point and highway, for the point map.
+
+    Null and zero coordinates are left out. Every other point is returned, so the result grows with the data.
+    """
     return panels.accident_points(_in_scope(spark, data_dir, scope))
 
 
 def top_highways(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """The five highways with most accidents, and their states."""
+    """The five known highways with most accidents, each with the list of `states` in which those happened."""
     return panels.top_highways(_in_scope(spark, data_dir, scope))
 
 
 def severity_by_role(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Fatal and non-fatal people per role."""
+    """How many people of each known role died and how many did not.
+
+    One row per role and severity that occurs; `role_pct` is its share of the role.
+    """
     return panels.severity_by_role(_in_scope(spark, data_dir, scope))
 
 
 def fatal_density(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Fatal rows per point, for the heat map."""
+    """Fatal rows per exact point, as weights for the heat map.
+
+    Only null coordinates are left out. Every other point is returned, so the result grows with the data.
+    """
     return panels.fatal_density(_in_scope(spark, data_dir, scope))
 
 
 def top_fatal_highways(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """The five highways with most fatal rows."""
+    """The five highways with most fatal rows. The unknown highway '0' can be among them."""
     return panels.top_fatal_highways(_in_scope(spark, data_dir, scope))
 
 
 def lethality_by_state(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """In which state a person involved in an accident is most likely to die."""
+    """In which state a person involved in an accident is most likely to die.
+
+    One row per state, ranked by `fatal_pct`, with the mean position of its rows for the map and the rate of the whole
+    scope as `overall_fatal_pct`.
+    """
     return panels.lethality_by_state(_in_scope(spark, data_dir, scope))
 
 
 def overall_lethality(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """The share of all people in scope who died."""
+    """The share of all people in scope who died. Always one row."""
     return panels.overall_lethality(_in_scope(spark, data_dir, scope))
 
 
 def monthly_seasonality(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Accidents per month, for the yearly curves."""
+    """Accidents per month, for one curve per year. Months without an accident have no row."""
     return panels.monthly_seasonality(_in_scope(spark, data_dir, scope))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Store the mart, store all nine panels answered from it, and return the size and total of each."""
+    """Store the mart, then answer and store all nine panels from it for one scope.
+
+    Returns each panel's number of rows and the total of the column that it plots.
+    """
     mart_dir, output_dir = store_scratch_mart(spark, data_dir), scratch_folder(spark, "dashboard")
     stored = refresh.refresh_dashboard(spark, mart_dir, output_dir, scope, _regions(spark, data_dir))
     return refresh.panel_totals(stored)
 
 
 def filter_options(spark: SparkSession, data_dir: str, chosen_regions: Sequence[str] | None = None) -> DataFrame:
-    """The years, regions and states that a user can choose from."""
+    """The years, regions and states that a dashboard user can choose from, each with its `place` in the list.
+
+    A state is offered if it has rows and lies in one of `chosen_regions`, by default in any region.
+    """
     trusted = read_table(spark, data_dir, "trusted_persons")
     return scopes.filter_options(calendar(trusted, "data_inversa"), trusted, _regions(spark, data_dir), chosen_regions)
 
 
 def selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact headline figures of every saved selection."""
+    """The exact headline figures of every saved selection, from one scan of the data.
+
+    A selection without a year is skipped, and one that matches nothing gets zeros.
+    """
     return selections.selection_kpis(read_persons(spark, data_dir), _selections(spark, data_dir))
 
 
 def approx_selection_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small summary per year and state, and estimate every saved selection's accidents from those."""
+    """Estimate the accidents of every saved selection from small stored sketches.
+
+    There is one sketch per year and state, so a new selection needs no scan of the data. `involved` is exact; the
+    estimates have a standard error below 1 %.
+    """
     sketches = selections.store_sketches(read_persons(spark, data_dir), scratch_folder(spark, "sketches"))
     return selections.selection_estimates(sketches, _selections(spark, data_dir))
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures for every level of place and time."""
+    """The exact headline figures for every level of place and time.
+
+    One row per period (all, year, quarter) and area (country, region, state) that has rows. Distinct accidents cannot
+    be added up from finer levels, which is why each level is counted.
+    """
     return cube.kpi_cube(read_persons(spark, data_dir), read_table(spark, data_dir, "state_regions"))
 
 

@@ -8,30 +8,50 @@ from roadmart.sources.tables import read_table
 
 
 def critical_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's ten most dangerous 10 km stretches of highway."""
+    """Each state's ten most dangerous 10 km stretches of highway.
+
+    Ranked by fatal accidents, then by all accidents. Only the raw layer has the kilometre, so that is what is read.
+    """
     return highways.critical_stretches(read_table(spark, data_dir, "raw_persons"))
 
 
 def locate_by_kilometre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coordinates for accidents that lack usable ones, from the nearest located kilometre of the same highway."""
+    """Coordinates for accidents that lack usable ones, so that they can be mapped.
+
+    They are borrowed from the nearest well-located row on the same state's stretch of the highway, if one lies within 5
+    km; `gap_metres` says how far away.
+    """
     return highways.locate_by_kilometre(read_table(spark, data_dir, "raw_persons"))
 
 
 def fatal_heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smoothed heat-map cells of deaths at three zoom levels."""
+    """Smoothed heat-map cells of deaths at three zoom levels, few enough for a map to draw.
+
+    Smoothing moves heat to neighbouring cells and loses none, so at each level `heat` adds up to the fatal rows.
+    """
     return maps.heat_grid(read_persons(spark, data_dir))
 
 
 def dense_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuous corridors of map cells with many accidents, and the toll of each."""
+    """Continuous corridors of map cells with more accidents than usual, and the toll of each.
+
+    One row per corridor, named by its first cell in a grid of eighths of a degree.
+    """
     return maps.dense_corridors(read_persons(spark, data_dir))
 
 
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accident hotspots of any shape: the cluster, if any, that each accident belongs to."""
+    """Accident hotspots of any shape, by exact density-based clustering.
+
+    One row per located accident. It is 'core' with five accidents within 500 m, 'border' next to a core one, and
+    otherwise 'noise' without a `cluster_id`.
+    """
     return maps.hotspots(read_persons(spark, data_dir))
 
 
 def enforcement_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five patrol sites per state, placed so that accidents lie close to one."""
+    """Five patrol sites per state, placed by k-means so that accidents lie close to one.
+
+    One row per site with the accidents nearest to it. A state with fewer than five positions gets one site for each.
+    """
     return maps.patrol_sites(read_persons(spark, data_dir))

@@ -20,29 +20,47 @@ log = logging.getLogger(__name__)
 
 
 def ingest_raw_snapshot(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
-    """Store all archives as a dated snapshot, and report archives, skipped archives and records per year and in all."""
+    """Store all downloads as one dated raw snapshot, and account for what was read.
+
+    The snapshot is the unchanging source of every later load. Returns a row for each year and one called 'total', with
+    the `archives` seen, those `skipped` as unusable, and the `records` stored.
+    """
     archives = read_table(spark, data_dir, "extract_archives")
     extracts.ingest_archives(archives, Folders.scratch(spark).raw, day)
     return extracts.records_per_year(archives)
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each download is usable, which member is read and how many records it holds."""
-    return inspect_archives(read_table(spark, data_dir, "extract_archives"))
+    """Which downloads can be used, so that broken ones can be fetched again.
+
+    One row per archive. `status` is 'ok', 'no_csv' or 'unreadable'; only an 'ok' archive has a `member`, its first CSV
+    file, and a number of `records`.
+    """
+    return inspect_archives(read_table(spark, data_dir, "extract_archives")).drop("header")
 
 
 def stack_yearly_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of every usable archive under one layout, whatever its header looks like."""
+    """The records of every usable archive in one layout, with their text untouched.
+
+    Each file is read by its own header, so moved, renamed, absent and new columns cannot shift values into the wrong
+    place. One row per record, led by `archive_id` and `extract_year`.
+    """
     return archive_records(read_table(spark, data_dir, "extract_archives"))
 
 
 def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which columns the extracts of each year lack, add or move."""
+    """Which columns the extracts of each year lack, add or move: an early warning that the source has changed.
+
+    One row per year and column name, for all `expected` raw columns and any others found in that year's headers.
+    """
     return extracts.header_drift(read_table(spark, data_dir, "extract_archives"))
 
 
 def read_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all files in the snapshot modified last, as text. Logs an error and is empty without one."""
+    """The records of all files in the snapshot modified last, as text.
+
+    One row per record, led by its `file_id`. If there is no snapshot, an error is logged and the result is empty.
+    """
     listing = read_table(spark, data_dir, "snapshot_files")
     try:
         chosen = listing.where(F.col("folder") == snapshots.latest_listed_snapshot(listing))
@@ -53,7 +71,11 @@ def read_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_snapshot_once(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
-    """Store the raw rows as the snapshot of `day`, run again a week later, and read back all the folder then holds."""
+    """Store the raw rows as a snapshot, run again a week later, and read back all that the folder then holds.
+
+    This shows the raw layer's two guarantees: a later run replaces nothing, and text survives. Only '' comes back as
+    null, and characters outside Latin-1 as '?'.
+    """
     raw, raw_dir = read_raw(spark, data_dir), Folders.scratch(spark).raw
     for run_day in (day, day + timedelta(weeks=1)):
         snapshots.write_snapshot(raw, raw_dir, run_day)

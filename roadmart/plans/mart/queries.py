@@ -40,54 +40,84 @@ _WIDE_COLUMNS = (
 
 
 def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar dimension, covering every accident date in whole years."""
+    """The calendar dimension: each day with its year, month, quarter and weekday.
+
+    It spans the years under study, and further whole years if an accident is dated in them, so that joining it loses no
+    row. Sunday is weekday 0.
+    """
     return tables.calendar(_trusted(spark, data_dir), "data_inversa")
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location dimension: every distinct state and point under a stable key."""
+    """The location dimension: every distinct state and exact point.
+
+    The key is a hash of the three values, and so the same in every load. Rows without coordinates get a location too.
+    """
     return tables.locations(_trusted(spark, data_dir))
 
 
 def dim_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension of the roles that people have in an accident."""
+    """The dimension of the roles that people have in an accident.
+
+    One row per role as stored, under the MD5 of its text.
+    """
     return tables.roles(_trusted(spark, data_dir))
 
 
 def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact: each trusted row with its dimension keys, a fatal flag and its accident's number of vehicles."""
+    """The fact: each trusted row with its dimension keys, a fatal flag and its accident's number of vehicles.
+
+    Sum `qtd_registros_envolvidos` for the people involved. `total_veiculos_no_acidente` repeats on all rows of an
+    accident and must not be summed.
+    """
     return tables.fact(_trusted(spark, data_dir)).drop(*tables.SCOPE_COLUMNS)
 
 
 def cyclic_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trusted row's repeatable number and the calendar day that it gets in a mart without real dates."""
+    """A stand-in date for each trusted row, for a mart in which the real dates must not be used.
+
+    Rows are numbered from 1 by accident, vehicle and person, and dealt out in turn over 1825 days from 2021-01-01. The
+    result does not depend on how the input is split.
+    """
     dated = tables.with_cyclic_dates(_trusted(spark, data_dir).select(*KEY_COLUMNS))
     return dated.select("row_no", *KEY_COLUMNS, F.col("data_inversa").alias("id_data"))
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact joined to its three dimensions: one wide row per trusted row."""
+    """The fact joined to its three dimensions, for analysts who want one wide table.
+
+    Exactly one row per trusted row, also for those without coordinates or with an unusual date.
+    """
     mart = Mart.of(_trusted(spark, data_dir)).with_materialized_dimensions()
     return mart.joined().select(*_WIDE_COLUMNS)
 
 
 def kpi_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart's standing view: accidents and people involved per state."""
+    """The mart's standing view: accidents and people involved per state, over all dates."""
     return summaries.state_totals(read_persons(spark, data_dir))
 
 
 def build_star_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the star schema, register its views and report the rows of each stored table."""
+    """Store the star schema, register its tables and view for SQL, and report the rows of each table.
+
+    The four tables are published in one step, so a reader never meets a new fact beside old dimensions.
+    """
     return build_mart(spark, table_path(data_dir, "trusted_persons"), scratch_folder(spark, "mart")).table_sizes()
 
 
 def mart_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the star schema and check that each fact row finds exactly one row in each dimension."""
+    """Store the star schema and check that each fact row finds exactly one row in each dimension.
+
+    One row per dimension. It is `sound` if it has no `repeated_keys` and the fact no `orphan_rows`.
+    """
     return key_integrity(Mart.load(spark, store_scratch_mart(spark, data_dir)))
 
 
 def archives_to_mart(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
-    """Run all stages from the archives and give each state's lethality; no rows if the data contract fails."""
+    """Run ingestion, cleaning and modelling in order, and give each state's lethality from the finished mart.
+
+    Each stage reads what the one before stored. If the data contract fails, no mart is built and the result is empty.
+    """
     archives = read_table(spark, data_dir, "extract_archives")
     try:
         persons = run_all_stages(archives, Folders.scratch(spark), day).person_rows()
@@ -98,7 +128,10 @@ def archives_to_mart(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DA
 
 
 def refresh_mart_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the mart, apply the feed's revised accidents to it, and sum up the refreshed fact per year and state."""
+    """Store the mart, then apply the feed's revised accidents to it without a rebuild.
+
+    Returns control totals of the refreshed fact per year and state, which equal those of a full rebuild.
+    """
     feed = read_table(spark, data_dir, "report_feed")
     mart_dir, revised = run_together(
         spark,
@@ -109,7 +142,10 @@ def refresh_mart_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the accident, person, vehicle and cause tables, and return the accident table."""
+    """Store accidents, people, vehicles and causes once each, so that sums over them count nothing twice.
+
+    Returns the accident table. Where an accident's rows disagree on date, state or highway, the majority wins.
+    """
     stored = normalize.normalize(read_persons(spark, data_dir), scratch_folder(spark, "normalized"))
     return stored.read(normalize.ACCIDENTS)
 

@@ -84,7 +84,7 @@ class Mart:
         return labelled_union(sizes, "table_name")
 
     def joined(self) -> DataFrame:
-        """The fact with all attributes of its three dimensions."""
+        """The fact with all attributes of its three dimensions, which should be stored or materialized."""
         wide = self.fact.drop(*tables.SCOPE_COLUMNS, "latitude", "longitude")
         # Locations come first: only that join is likely to shuffle, and the rows are still narrow.
         wide = lookup_join(wide, self.locations, [DIMENSION_KEYS[LOCATIONS]])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadmart.domain import LAST_YEAR, UNKNOWN_CATEGORY
 from roadmart.functions.predicates import is_identified
-from roadmart.operators.joins import HotKeys
+from roadmart.operators.joins import lookup_join
 from roadmart.sources.scratch import materialize
 
 # Ages outside this range are unknown (cleaning stores 0) or are years of birth.
@@ -19,23 +19,29 @@ _UNINFORMATIVE = (UNKNOWN_CATEGORY, "na", "")
 
 
 def people(persons: DataFrame, categories: Sequence[str], first_held_out_year: int = LAST_YEAR) -> DataFrame:
-    """Per `id` and `pesid`: whether they `died`, their `known_age`, the given categories, and `held_out`; materialized.
+    """Per `id` and `pesid`: whether they `died`, their `known_age`, the given categories, and `held_out`.
 
     People are held out by the earliest date of their accident, so no accident is on both sides. Categories become
-    integer codes, which keeps long texts out of the shuffle.
+    integer codes, which keeps long texts out of the shuffle. The person rows are scanned once, here; the result can be
+    read many times.
     """
     age = F.col("idade")
-    identified = (
-        persons.where(is_identified())
-        .groupBy("id", "pesid")
-        .agg(
+    everyone = materialize(
+        persons.groupBy("id", "pesid").agg(
             F.bool_or("fatal").alias("died"),
             F.max(F.when(age.between(YOUNGEST, OLDEST), age)).alias("known_age"),
             *(_category_code(name).alias(name) for name in categories),
+            (F.min("ano") >= first_held_out_year).alias("is_late"),
         )
     )
-    accidents = persons.groupBy("id").agg((F.min("ano") >= first_held_out_year).alias("held_out"))
-    return materialize(HotKeys.find(persons, ["id"]).join(identified, accidents, ["id"]))
+    # Only the few accidents with people on both sides of the cut need to be looked up.
+    straddles = F.bool_or("is_late") & ~F.bool_and("is_late")
+    straddling = materialize(everyone.groupBy("id").agg(straddles.alias("straddles")).where("straddles"))
+    return (
+        lookup_join(everyone.where(is_identified()), straddling, ["id"], "left")
+        .withColumn("held_out", F.col("is_late") & F.col("straddles").isNull())
+        .drop("is_late", "straddles")
+    )
 
 
 def _category_code(name: str) -> Column:

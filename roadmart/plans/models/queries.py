@@ -2,21 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadmart.plans.models import age, factor_effects, fatality_risk
 from roadmart.plans.inputs import read_persons
+from roadmart.plans.models import age, factor_effects, fatality_risk
 from roadmart.sources.scratch import scratch_folder
 
 
 def fatality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from earlier years how likely a person is to die, store the model, and score the people of the last."""
+    """Learn from earlier years how likely a person is to die, and score the people of the last.
+
+    One row per identified person who was not learnt from. The model is stored with its quality on those people.
+    """
     return fatality_risk.train_and_score(read_persons(spark, data_dir), scratch_folder(spark, "model"))
 
 
 def fatality_factor_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How role, sex, daylight, weather and state each change the odds of dying."""
+    """How role, sex, daylight, weather and state each change the odds of dying, the others held equal.
+
+    One row per value of each factor, and one for the intercept. An `odds_ratio` compares a value with its factor's
+    typical one.
+    """
     return factor_effects.odds_ratios(read_persons(spark, data_dir))
 
 
 def impute_missing_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An age for every identified person, estimated where cleaning left 0."""
+    """An age for every identified person, estimated from similar people where none is known.
+
+    Use `filled_age`. People who are `held_out` were not learnt from, so their `known_age` tests the `estimated_age`.
+    """
     return age.impute_ages(read_persons(spark, data_dir))

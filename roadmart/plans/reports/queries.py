@@ -11,12 +11,20 @@ from roadmart.sources.tables import read_table
 
 
 def modelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the mart and answer from it: state shares, vehicles per accident by role, and the monthly series."""
+    """Store the mart and answer the analysts' three questions from it.
+
+    `section` 'state_share' has the ten busiest states, 'mean_vehicles' the vehicles per accident of each role, and
+    'monthly' the accidents of each month.
+    """
     return sections.modelling_report(_stored_mart(spark, data_dir).person_rows())
 
 
 def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the mart and answer from it: the busiest states, one state against the country, and deaths by role."""
+    """Store the mart and answer the decision makers' questions from it.
+
+    `section` 'volume' has the ten busiest states, 'lethality' one state beside the country, and 'role' the share of
+    deaths in each role.
+    """
     return sections.executive_report(_stored_mart(spark, data_dir).person_rows())
 
 
@@ -26,7 +34,7 @@ def national_state_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_vehicles_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many vehicles the accidents of each role involve on average."""
+    """How many vehicles the accidents of each role involve, on average over the role's rows."""
     roles = read_table(spark, data_dir, "trusted_persons").select("id", "id_veiculo", "tipo_envolvido")
     return sections.mean_vehicles_by_role(with_distinct_count(roles, "id", "id_veiculo", "vehicles"))
 
@@ -37,12 +45,12 @@ def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_vs_national(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One state's lethality beside the country's."""
+    """The share of people who died in Maranhão, beside that in the whole country."""
     return sections.state_vs_national(read_persons(spark, data_dir))
 
 
 def fatality_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which roles are most likely to die."""
+    """Which roles are most likely to die. Witnesses and unknown roles are left out."""
     return sections.fatality_by_role(read_persons(spark, data_dir))
 
 

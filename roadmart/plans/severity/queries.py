@@ -8,25 +8,41 @@ from roadmart.sources.tables import read_table
 
 
 def victim_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How repeated person rows inflate victim counts per year and state, and the lethality per real person."""
+    """How far repeated person rows inflate victim counts, and the lethality per real person.
+
+    One row per year and state. `inflation` is fatal rows per death of an identified person.
+    """
     return victims.victim_inflation(read_persons(spark, data_dir))
 
 
 def volume_vs_lethality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """States ranked by volume and by lethality, to find dangerous ones that volume alone hides."""
+    """States ranked by volume and by lethality, to find dangerous ones that volume alone hides.
+
+    A state is `overlooked` if it is among the ten most lethal but not among the ten busiest.
+    """
     return victims.volume_vs_lethality(read_persons(spark, data_dir))
 
 
 def pedestrian_highways(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Highways ranked by recurring pedestrian deaths, to direct spending on crossings and lighting."""
+    """Highways ranked by recurring pedestrian deaths, to direct spending on crossings and lighting.
+
+    One row per known highway with such a death. `fatal_months` tells a lasting danger from one bad month.
+    """
     return victims.deadly_highways_for(read_persons(spark, data_dir))
 
 
 def factor_relative_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How weather, daylight and cause relate to an accident being fatal."""
+    """How weather, daylight and cause relate to an accident being fatal.
+
+    One row per value of each factor. A `relative_risk` above 1 means that accidents with it kill more often than those
+    without, and `chi_square` says how clear that is.
+    """
     return conditions.relative_risks(read_persons(spark, data_dir))
 
 
 def road_layout_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How carriageway and road features relate to fatal accidents in each state."""
+    """How carriageway and road features relate to fatal accidents in each state.
+
+    One row per state, carriageway and feature. An accident on a bend of a bridge counts under both features.
+    """
     return conditions.road_layout_severity(read_table(spark, data_dir, "raw_persons"))

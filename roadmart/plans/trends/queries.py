@@ -10,27 +10,42 @@ from roadmart.sources.tables import read_table
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's monthly accidents against a year earlier, with a running yearly total."""
+    """Each state's monthly accidents against a year earlier, with a running yearly total.
+
+    One row per state and month of the period under study, months without an accident included.
+    """
     return monthly.year_over_year(_series(spark, data_dir))
 
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's monthly accidents split into trend, season and remainder."""
+    """Each state's monthly accidents split into trend, season and remainder.
+
+    The three multiply to the month's accidents, so a `remainder` far from 1 marks an unusual month.
+    """
     return monthly.decompose(_series(spark, data_dir))
 
 
 def monthly_accident_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's last year forecast from the years before it, next to what happened."""
+    """Each state's last year forecast from the years before it, next to what happened.
+
+    Twelve rows per state. `prior_year` is the naive forecast that the model has to beat.
+    """
     return forecast(materialize(_series(spark, data_dir)))
 
 
 def hour_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The peak hours of the week for accidents and for fatal accidents."""
+    """The peak hours of the week for accidents and for fatal accidents, to plan shifts.
+
+    Always 168 rows, in local time, with Sunday as day 0.
+    """
     return peaks.hour_weekday_profile(read_table(spark, data_dir, "raw_persons"))
 
 
 def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accidents per day in each holiday period against ordinary days, to plan holiday operations."""
+    """Accidents per day in each holiday period against ordinary days, to plan holiday operations.
+
+    One row per period. `uplift` compares it with the days of its first year that lie in no period.
+    """
     return peaks.holiday_effect(read_persons(spark, data_dir), read_table(spark, data_dir, "holiday_periods"))
 
 

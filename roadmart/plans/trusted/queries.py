@@ -33,24 +33,39 @@ _RUN_REPORT = pa.schema(
 
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row in the typed, normalised trusted layout."""
+    """Every raw row in the typed, normalised trusted layout.
+
+    No row is dropped and no value can stop the job. An unreadable id, date or coordinate becomes null, an unreadable
+    count 0, a missing identifier '0' and a missing category 'nao_informado'.
+    """
     return cleaning.clean(read_raw(spark, data_dir))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many raw rows a load would read, accept and quarantine, without writing anything."""
+    """How many raw rows a load would read, accept and quarantine.
+
+    A dry run: it reads only the id and the date, and writes nothing.
+    """
     required = cleaning.clean(read_raw(spark, data_dir), columns=cleaning.REQUIRED_COLUMNS)
     return required.agg(*cleaning.row_accounting())
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the rows whose accident id or date cannot be read, and return the stored table."""
+    """Set aside the rows that cannot be placed in an accident or in time, and return them as stored.
+
+    These are the cleaned rows without a readable id or date, with the reason in `motivo_quarentena`. Other flaws are
+    the business of the data contract.
+    """
     rejected = cleaning.rejects(clean_records(spark, data_dir))
     return storage.store_quarantine(rejected, Folders.scratch(spark).quarantine)
 
 
 def build_trusted_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw rows and return the published trusted table; no rows if the data contract holds the load back."""
+    """Load the raw rows into the trusted layer, and return the published table.
+
+    Unreadable rows go to quarantine. If any other row breaks the data contract, the failures are logged and stored,
+    nothing is published, and the result is empty.
+    """
     raw, folders = read_raw(spark, data_dir), Folders.scratch(spark)
     try:
         load_trusted(raw, folders)
@@ -61,9 +76,10 @@ def build_trusted_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the snapshot modified last and return the run report: rows, outcome and storage saved.
+    """Load the snapshot modified last into the trusted layer, and report rows, outcome and storage saved.
 
-    Logs an error, writes nothing and returns no row if there is no snapshot.
+    One row; `parquet_mb` and `reduction_pct` are null unless the load was `published`. If there is no snapshot, an
+    error is logged, nothing is written and there is no row.
     """
     listing = read_table(spark, data_dir, "snapshot_files")
     try:
@@ -81,17 +97,29 @@ def transform_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every check of the data contract with the number of accepted feed records that fail it, and the first of them."""
+    """Which checks of the data contract the feed fails, and where to start looking.
+
+    One row per check, passed or not, over the feed's distinct readable records. `first_record_id` is the smallest of
+    those that fail it.
+    """
     return feed.check_feed(read_table(spark, data_dir, "report_feed"))
 
 
 def gate_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the feed's sound batches and account for every record of every batch."""
+    """Publish the feed's sound batches, so that one bad upload does not hold back the others.
+
+    One row per batch, in which `rows_read` is `accepted` plus `quarantined`. A batch is `published`, whole, if none of
+    its accepted records is among the `violations`.
+    """
     return feed.publish_batches(read_table(spark, data_dir, "report_feed"), Folders.scratch(spark))
 
 
 def upsert_revised_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into a stored copy of the trusted table and return it; `batch_id` is null for untouched rows."""
+    """Merge late and corrected reports into a stored copy of the trusted table, and return that table.
+
+    An accident's latest published report replaces all of its rows, so people whom a correction leaves out disappear.
+    `batch_id` names that report and is null for untouched rows.
+    """
     folders = Folders.scratch(spark)
     storage.store_trusted(read_table(spark, data_dir, "trusted_persons"), folders.trusted)
     revisions.revise_trusted(read_table(spark, data_dir, "report_feed"), folders)

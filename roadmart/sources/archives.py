@@ -5,14 +5,14 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from itertools import chain
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.sources import csv_contents
+from roadmart.sources.csv_contents import PIECE_BYTES, cut_csv, decode_csv, map_contents, piece_records
 
 # The status of an archive: usable, sound but without a CSV member, or damaged.
 OK = "ok"
@@ -20,7 +20,9 @@ NO_CSV = "no_csv"
 UNREADABLE = "unreadable"
 
 _ARCHIVE_COLUMNS = ["archive_id", "extract_year"]
-_PIECE_FIELDS = pa.schema([("status", pa.string()), ("member", pa.string()), *csv_contents.PIECE_FIELDS])
+_INSPECTION = pa.schema(
+    {"status": pa.string(), "member": pa.string(), "header": pa.list_(pa.string()), "records": pa.int64()}
+)
 
 # What the zipfile module raises on cut, garbled, encrypted or exotically compressed content.
 _DAMAGE = (
@@ -56,29 +58,27 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_records(archives: DataFrame) -> DataFrame:
     """One row per CSV record of every usable archive: `archive_id`, `extract_year` and the raw columns."""
-    return csv_contents.decode_pieces(_pieces(archives), _ARCHIVE_COLUMNS)
-
-
-def archive_headers(archives: DataFrame) -> DataFrame:
-    """One row per archive with its `status` and the `header` of its extract. No record is parsed for this."""
-    return _pieces(archives).where(F.col("piece_no") == 0).select(*_ARCHIVE_COLUMNS, "status", "header")
-
+    return decode_csv(archives, _ARCHIVE_COLUMNS, lambda content: _open_extract(content).stream)
 
-def inspect_archives(archives: DataFrame) -> DataFrame:
-    """One row per archive with its `status` and, if that is 'ok', the `member` read and its number of `records`."""
-    counted = csv_contents.count_records(_pieces(archives), [*_ARCHIVE_COLUMNS, "status", "member"])
-    return counted.withColumn("records", F.when(F.col("status") == OK, F.col("records")))
 
+def inspect_archives(archives: DataFrame, count_records: bool = True) -> DataFrame:
+    """One row per archive with its `status` and, if that is 'ok', the `member` read, its `header` and its `records`.
 
-def _pieces(archives: DataFrame) -> DataFrame:
-    """Each archive's extract in pieces of whole records. An unusable archive has one empty piece."""
-    return csv_contents.cut_contents(archives.select(*_ARCHIVE_COLUMNS, "content"), _cut_extract, _PIECE_FIELDS)
+    Counting costs about as much as unpacking, so it is done on the spot and nothing is shuffled. Without it `records`
+    is null.
+    """
+    contents = archives.select(*_ARCHIVE_COLUMNS, "content")
+    return map_contents(contents, lambda content: [_inspect(content, count_records)], _INSPECTION)
 
 
-def _cut_extract(content: bytes | None) -> Iterator[dict]:
-    extract = _open_extract(content)
-    for piece in csv_contents.cut_csv(extract.stream):
-        yield {"status": extract.status, "member": extract.member, **piece}
+def _inspect(content: bytes | None, count_records: bool) -> dict:
+    status, member, stream = _open_extract(content)
+    if status != OK:
+        return {"status": status}
+    pieces = cut_csv(stream)
+    first = next(pieces)
+    records = sum(1 for piece in chain([first], pieces) for _ in piece_records(piece)) if count_records else None
+    return {"status": status, "member": member, "header": first["header"], "records": records}
 
 
 def _open_extract(content: bytes | None) -> _Extract:
@@ -89,7 +89,7 @@ def _open_extract(content: bytes | None) -> _Extract:
         if member is None:
             return _Extract(NO_CSV, None, io.BytesIO())
         with archive.open(member) as stream:
-            while stream.read(csv_contents.PIECE_BYTES):
+            while stream.read(PIECE_BYTES):
                 pass
         return _Extract(OK, member.filename, archive.open(member))
     except _DAMAGE:

@@ -28,7 +28,7 @@ from roadmart.sources.drift import source_name
 PIECE_BYTES = 2**20
 
 # A piece is the `text` of some whole records. That of piece 0 starts with the header record.
-PIECE_FIELDS = pa.schema({"header": pa.list_(pa.string()), "piece_no": pa.int32(), "text": pa.binary()})
+_PIECE_FIELDS = pa.schema({"header": pa.list_(pa.string()), "piece_no": pa.int32(), "text": pa.binary()})
 
 _RAW_FIELDS = pa.schema(dict.fromkeys(RAW_COLUMNS, pa.string()))
 
@@ -49,28 +49,34 @@ _CLOSED_TEXT = re.compile(
 _LONE_CR = re.compile(r"\r(?!\n|\Z)")
 
 
-def decode_csv(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record of the files in the column `content`: the identifying columns `keep`, then the raw columns."""
-    pieces = cut_contents(files.select(*keep, "content"), lambda content: cut_csv(io.BytesIO(content)), PIECE_FIELDS)
-    return decode_pieces(pieces, keep)
+def decode_csv(
+    files: DataFrame, keep: Sequence[str], open_csv: Callable[[bytes | None], BinaryIO] = io.BytesIO
+) -> DataFrame:
+    """One row per record of the files in the column `content`: the identifying columns `keep`, then the raw columns.
 
+    Columns are matched by header name or alias. Unknown ones are dropped; absent columns and empty fields are null.
+    `open_csv` gets the CSV stream out of a content.
+    """
+    pieces = map_contents(files.select(*keep, "content"), lambda content: cut_csv(open_csv(content)), _PIECE_FIELDS)
+    return _decode_pieces(pieces, keep)
 
-def cut_contents(files: DataFrame, cut: Callable[[bytes | None], Iterable[dict]], fields: pa.Schema) -> DataFrame:
-    """Replace the column `content` by `fields`, with one row for each piece that `cut` makes of it."""
 
-    def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def map_contents(files: DataFrame, read: Callable[[bytes | None], Iterable[dict]], fields: pa.Schema) -> DataFrame:
+    """Replace the column `content` by `fields`, with one row for each of those that `read` makes of it."""
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = ((row, piece) for row, content in enumerate(batch["content"]) for piece in cut(content.as_py()))
-            for chunk in batched(pieces, _PIECES_PER_BATCH):
+            results = ((row, found) for row, content in enumerate(batch["content"]) for found in read(content.as_py()))
+            for chunk in batched(results, _PIECES_PER_BATCH):
                 rows, values = zip(*chunk, strict=True)
                 added = pa.RecordBatch.from_pylist(list(values), fields)
                 yield _side_by_side(batch.drop_columns("content").take(list(rows)), added)
 
-    return files.mapInArrow(cut_batches, _extended(files.drop("content").schema, fields))
+    return files.mapInArrow(read_batches, _extended(files.drop("content").schema, fields))
 
 
 def cut_csv(stream: BinaryIO) -> Iterator[dict]:
-    """The pieces of one file, at least one, as rows of `PIECE_FIELDS`. Holds one piece in memory at a time."""
+    """The pieces of one file, at least one, each with `header`, `piece_no` and `text`. Only one is held at a time."""
     header, text = [], b""
     while not header and (text := _read_whole_records(stream)):
         header = next(_parse(text), [])
@@ -79,39 +85,26 @@ def cut_csv(stream: BinaryIO) -> Iterator[dict]:
         yield {"header": header, "piece_no": piece_no, "text": text}
 
 
-def decode_pieces(pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record of the pieces: the columns `keep`, which identify the file, then the raw columns.
+def piece_records(piece: dict) -> Iterator[list[str]]:
+    """The fields of each record of a piece, without the header."""
+    return islice(_parse(piece["text"]), 1 if piece["piece_no"] == 0 else 0, None)
+
 
-    Columns are matched by header name or alias. Unknown ones are dropped; absent columns and empty fields are null.
-    """
+def _decode_pieces(pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Deal the pieces out evenly, whichever file they come from, and parse them."""
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            listed = enumerate(batch.select(PIECE_FIELDS.names).to_pylist())
+            listed = enumerate(batch.select(_PIECE_FIELDS.names).to_pylist())
             records = ((row, record) for row, piece in listed for record in _in_raw_layout(piece))
             for chunk in batched(records, _RECORDS_PER_BATCH):
                 rows, values = zip(*chunk, strict=True)
                 yield _side_by_side(batch.select(keep).take(list(rows)), _raw_columns(values))
 
-    spread = _spread(pieces.select(*keep, *PIECE_FIELDS.names), keep)
+    spread = pieces.hint("rebalance", *map(F.col, [*keep, "piece_no"]))
     return spread.mapInArrow(decode_batches, _extended(pieces.select(*keep).schema, _RAW_FIELDS))
 
 
-def count_records(pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per file: the columns `keep`, which identify it, and its number of `records`."""
-
-    @F.arrow_udf("bigint")
-    def records_in(listed: pa.Array) -> pa.Array:
-        return pa.array([sum(1 for _ in _records(piece)) for piece in listed.to_pylist()], pa.int64())
-
-    counted = _spread(pieces, keep).withColumn("records", records_in(F.struct("piece_no", "text")))
-    return counted.groupBy(*keep).agg(F.sum("records").alias("records"))
-
-
-def _spread(pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return pieces.hint("rebalance", *map(F.col, [*keep, "piece_no"]))
-
-
 def _read_whole_records(stream: BinaryIO) -> bytes:
     """About `PIECE_BYTES` of a file, up to a line end that is not inside quotes. Empty at the end of the file."""
     text = stream.read(PIECE_BYTES) + stream.readline()
@@ -132,11 +125,6 @@ def _parse(text: bytes) -> Iterator[list[str]]:
     return filter(None, csv.reader(lines, delimiter=SEPARATOR))
 
 
-def _records(piece: dict) -> Iterator[list[str]]:
-    """The records of a piece without the header."""
-    return islice(_parse(piece["text"]), 1 if piece["piece_no"] == 0 else 0, None)
-
-
 def _in_raw_layout(piece: dict) -> Iterator[tuple[str, ...]]:
     """The records of a piece with their fields in the order of the raw columns."""
     header = piece["header"]
@@ -144,7 +132,7 @@ def _in_raw_layout(piece: dict) -> Iterator[tuple[str, ...]]:
     # Records are padded with empty fields, so place -1 reads as empty, like the fields that a short record lacks.
     pick = itemgetter(*(header.index(source) if source else -1 for source in sources))
     padding = [""] * len(header)
-    return (pick(record + padding) for record in _records(piece))
+    return (pick(record + padding) for record in piece_records(piece))
 
 
 def _raw_columns(records: Sequence[tuple[str, ...]]) -> pa.RecordBatch:

@@ -11,6 +11,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Asking for the class by its full name takes one call to the JVM instead of one per package.
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
@@ -98,5 +101,5 @@ def _make_fresh_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path as Hadoop knows it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,7 +8,7 @@ from roadmart.layouts import TRUSTED_COLUMNS
 from roadmart.operators.profiling import parse_distinct
 from roadmart.plans.trusted.feed import TRUSTED, route_records
 from roadmart.plans.trusted.storage import FEED_QUARANTINE_TABLE, FEED_TRUSTED_TABLE, YEAR, with_year
-from roadmart.sources.archives import archive_headers, archive_records
+from roadmart.sources.archives import archive_records, inspect_archives
 from roadmart.sources.layers import Layer
 from roadmart.sources.staging import stage_split
 from roadmart.streaming.dedup import first_sightings
@@ -42,7 +42,7 @@ def _append_archives(archives: DataFrame, layer: Layer) -> None:
     contents = days.groupBy("archive_id").agg(
         F.sum("row_count").alias("records"), F.min("day").alias("first_date"), F.max("day").alias("last_date")
     )
-    statuses = archive_headers(archives).select("archive_id", "status")
+    statuses = inspect_archives(archives, count_records=False).select("archive_id", "status")
     layer.append(LEDGER_TABLE, statuses.join(contents, "archive_id", "left").fillna({"records": 0}))
 
 

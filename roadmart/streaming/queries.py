@@ -8,28 +8,44 @@ from roadmart.streaming import loads, monitors, status
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack archives into the raw table as they land; returns the ledger with one row per archive."""
+    """Unpack archives into the raw table as they land, each exactly once.
+
+    Returns the ledger: one row per archive with its status, the records stored and the dates that they span.
+    """
     archives = stream_table(spark, data_dir, "extract_archives")
     return loads.ingest_archives(archives, scratch_folder(spark, "stream")).read(loads.LEDGER_TABLE)
 
 
 def stream_trusted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and route the feed's records; returns the trusted and the quarantined ones together."""
+    """Clean the feed's records as they arrive, and store each once in the trusted table or in quarantine.
+
+    Returns both tables together; `route` is 'trusted', 'violation' or 'unreadable'. Records are judged singly, not by
+    batch.
+    """
     return loads.routed_records(loads.load_feed(_feed(spark, data_dir), scratch_folder(spark, "stream")))
 
 
 def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accident and lethality figures per state and month, kept current as reports arrive."""
+    """Accident and lethality figures per state and month, kept current as reports arrive.
+
+    Records count in the month of their accident however late they come, and distinct accidents are exact.
+    """
     return monitors.monthly_kpis(_feed(spark, data_dir), scratch_folder(spark, "stream")).read(monitors.MONTHLY_TABLE)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's quality week by week."""
+    """The feed's quality per week of sending, to notice when a post starts to deliver badly.
+
+    `deliveries` counts rows, redeliveries included; every other figure counts a record once.
+    """
     return monitors.weekly_quality(_feed(spark, data_dir), scratch_folder(spark, "stream")).read(monitors.WEEKLY_TABLE)
 
 
 def stream_accident_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each accident's latest report, and whether a revision made it fatal."""
+    """Each accident's latest report, and whether a revision made it fatal.
+
+    One row per accident. Reports are ordered by when they were sent, not by when they arrived.
+    """
     return status.current_statuses(status.track_accidents(_feed(spark, data_dir), scratch_folder(spark, "stream")))
 
 

@@ -8,9 +8,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from roadmart.domain import REGIONS, STATE_CODES
 from roadmart.layouts import COUNTERS, RAW_COLUMNS
+from roadmart.plans.persons import person_rows
 from roadmart.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -35,10 +37,16 @@ def table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema({column: _ARROW_TYPES[kind] for column, kind in fields}))
 
 
-def frame(spark, name: str, rows: list[dict]):
+def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """The same as a DataFrame."""
     return spark.createDataFrame(table(name, rows))
 
 
+def persons(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """Trusted rows in the shape that analyses read."""
+    return person_rows(frame(spark, "trusted_persons", rows))
+
+
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Write a folder of all input tables, empty where no rows are given."""
     folder.mkdir(exist_ok=True)
@@ -49,18 +57,63 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
 
 def raw_row(**changes) -> dict:
     """A raw row that breaks no rule, with some changes."""
-    accident = "1;11;2023-03-04;08:30:00;MA;135;12,5;Sono;Batida;Sem Vítimas;Dia;Chuva;Simples;Reta"
-    person = "21;Condutor;Ileso;40;Feminino;1;0;0;0;0;0;1;-2,53;-44,3"
-    return dict(zip(RAW_COLUMNS, f"{accident};{person}".split(";"), strict=True)) | changes
+    return {
+        "id": "1",
+        "pesid": "11",
+        "data_inversa": "2023-03-04",
+        "horario": "08:30:00",
+        "uf": "MA",
+        "br": "135",
+        "km": "12,5",
+        "causa_acidente": "Sono",
+        "tipo_acidente": "Batida",
+        "classificacao_acidente": "Sem Vítimas",
+        "fase_dia": "Dia",
+        "condicao_metereologica": "Chuva",
+        "tipo_pista": "Simples",
+        "tracado_via": "Reta",
+        "id_veiculo": "21",
+        "tipo_envolvido": "Condutor",
+        "estado_fisico": "Ileso",
+        "idade": "40",
+        "sexo": "Feminino",
+        "ilesos": "1",
+        "feridos_leves": "0",
+        "feridos_graves": "0",
+        "mortos": "0",
+        "ignorados": "0",
+        "feridos": "0",
+        "pessoas": "1",
+        "latitude": "-2,53",
+        "longitude": "-44,3",
+        **changes,
+    }
 
 
 def trusted_row(**changes) -> dict:
     """What cleaning makes of `raw_row()`, with some changes."""
     return {
-        **{"id": 1, "id_veiculo": "21", "pesid": "11", "data_inversa": date(2023, 3, 4), "uf": "ma", "br": "135"},
-        **{"latitude": -2.53, "longitude": -44.3, "causa_acidente": "sono", "classificacao_acidente": "sem vítimas"},
-        **{"condicao_meteorologica": "chuva", "fase_dia": "dia", "sexo": "feminino", "estado_fisico": "ileso"},
-        **{"tipo_envolvido": "condutor", "idade": 40, **dict.fromkeys(COUNTERS, 0), "ilesos": 1},
+        "id": 1,
+        "id_veiculo": "21",
+        "pesid": "11",
+        "data_inversa": date(2023, 3, 4),
+        "uf": "ma",
+        "br": "135",
+        "latitude": -2.53,
+        "longitude": -44.3,
+        "causa_acidente": "sono",
+        "classificacao_acidente": "sem vítimas",
+        "condicao_meteorologica": "chuva",
+        "fase_dia": "dia",
+        "sexo": "feminino",
+        "estado_fisico": "ileso",
+        "tipo_envolvido": "condutor",
+        "idade": 40,
+        "mortos": 0,
+        "feridos_leves": 0,
+        "feridos_graves": 0,
+        "ilesos": 1,
+        "ignorados": 0,
         **changes,
     }
 
@@ -169,9 +222,8 @@ def _awkward_trusted(rng: random.Random) -> dict:
 def _awkward_raw(rng: random.Random) -> dict:
     accident, facts = _accident(rng)
     day = date(2025, 9, 1) + timedelta(days=facts.randrange(150))
-    spellings = [f"{day}"] * 12 + [
-        f"{day:%d/%m/%Y}", f"\xa0{day.day}/{day.month}/{day.year} ", f"{day:%Y/%m/%d}", f"{day} 7:5:9"
-    ]
+    unusual = [f"{day:%d/%m/%Y}", f"\xa0{day.day}/{day.month}/{day.year} ", f"{day:%Y/%m/%d}", f"{day} 7:5:9"]
+    spellings = [f"{day}"] * 12 + unusual
     counts = ["0"] * 12 + ["1"] * 6 + ["2.5", " 1 ", "1e1", "x", "1,0", "99999999999", *_GAPS]
     accident_text = rng.choice([str(accident)] * 30 + [f" {accident}.0", f"{accident}e0", "x1", "1e30", "1.5", *_GAPS])
     garbled = accident_text in ("x1", *_GAPS)

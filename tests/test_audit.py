@@ -12,7 +12,7 @@ from roadmart.plans.dashboard import selections
 from roadmart.sources.tables import read_table
 from roadmart.sql_text import sql_for
 from tests.made_up import frame, raw_row
-from tests.support import assert_same_rows, duckdb_over, plan_of
+from tests.support import assert_same_rows, duckdb_over
 
 FINDINGS = """
     key_cardinality key_repetition missing_profile missing_by_year missing_by_state consistency_rules invalid_states
@@ -37,6 +37,13 @@ def test_every_stored_finding_equals_its_sql(spark, awkward_dir, tmp_path):
             assert_same_rows(stored.read(finding), tables.sql(sql_for(statement)).fetchall(), finding)
 
 
+def test_a_csv_extract_with_few_and_unknown_columns_can_be_audited(spark, tmp_path):
+    (tmp_path / "extract.csv").write_bytes("id;nº.posto\n1;NA\n1;7\n".encode("latin-1"))
+    stored = report.audit_snapshot(spark, str(tmp_path / "extract.csv"), str(tmp_path / "audit"), date(2026, 1, 1))
+    assert_same_rows(stored.read(report.HEADLINE_TABLE), [(2, 1, 0, "nº.posto", 1, 0, 0, 2, None, None, 0, 0)])
+    assert_same_rows(stored.read("column_types"), [("id", 1, 2, "bigint", 0), ("nº.posto", 2, 1, "bigint", 0)])
+
+
 def test_rules_that_need_an_absent_total_are_skipped(spark):
     raw = frame(spark, "raw_persons", [raw_row(), raw_row(latitude=None, longitude="-80")]).drop("pessoas", "feridos")
     violations = dict(consistency.rule_violations(raw).collect())

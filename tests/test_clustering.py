@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from roadmart.operators import kmeans_start
 from roadmart.plans.geography import maps, queries
 from tests.made_up import trusted_row, write_tables
 from tests.support import assert_same_rows
@@ -78,7 +79,15 @@ def test_a_black_spot_too_large_for_all_pairs_is_one_cluster(spark):
 
 @pytest.mark.parametrize("folder", ["few_places_dir", "sample_dir", "awkward_dir", "empty_dir"])
 def test_patrol_sites_sit_amid_their_accidents_and_beat_bands_of_latitude(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+    assert_sound_sites(spark, request.getfixturevalue(folder))
+
+
+def test_patrol_sites_are_as_sound_when_a_state_is_too_scattered_for_the_fine_grid(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(kmeans_start, "MAX_FINE_CELLS", 10)
+    assert_sound_sites(spark, sample_dir)
+
+
+def assert_sound_sites(spark, data_dir: str) -> None:
     points, sites = located_points(data_dir), queries.enforcement_sites(spark, data_dir).toPandas()
     assert set(sites.uf) == set(points.uf)
     for uf, own in sites.sort_values(["latitude", "longitude"]).groupby("uf"):

@@ -5,15 +5,10 @@ import pytest
 from roadmart.domain import STATE_CODES
 from roadmart.plans.dashboard import panels, queries
 from roadmart.plans.dashboard.scope import Scope
-from roadmart.plans.persons import person_rows
-from tests.made_up import frame, trusted_row, write_tables
+from tests.made_up import persons, trusted_row, write_tables
 from tests.support import assert_same_rows, plan_of, settings
 
 
-def persons(spark, rows):
-    return person_rows(frame(spark, "trusted_persons", rows))
-
-
 def test_states_win_over_regions_and_no_state_at_all_means_every_state():
     assert Scope(regions=["Sul"], states=["ma", "ma"]).resolve_states() == ["ma"]
     assert Scope(regions=["Sul", "Atlântida"]).resolve_states() == ["pr", "rs", "sc"]

@@ -75,7 +75,8 @@ def test_a_refreshed_mart_equals_a_rebuilt_one_even_after_a_stop(spark, tmp_path
     lone = {"data_inversa": date(2019, 5, 1), "latitude": -9.0, "tipo_envolvido": "ciclista"}
     kept = [trusted_row(id=2), trusted_row(id=3, data_inversa=date(2022, 1, 1), latitude=None)]
     revised = [
-        trusted_row(data_inversa=date(2026, 1, 1), uf="pi"), trusted_row(id=4, tipo_envolvido="pedestre", latitude=None)
+        trusted_row(data_inversa=date(2026, 1, 1), uf="pi"),
+        trusted_row(id=4, tipo_envolvido="pedestre", latitude=None),
     ]
     original = [trusted_row(**lone), trusted_row(id_veiculo="22"), *kept]
     Mart.of(frame(spark, "trusted_persons", original)).store(str(tmp_path))
@@ -109,9 +110,8 @@ def test_all_stages_can_be_started_again_after_a_stop(spark, tmp_path, monkeypat
 @pytest.mark.parametrize(("state", "expected"), [(" Ma", [("ma", 2, 6, 2, 33.33)]), ("XX", [])])
 def test_lethality_from_archives_needs_the_gate_to_pass(spark, tmp_path, state, expected):
     rows = [raw_row(), raw_row(id="1.0", estado_fisico="Óbito"), raw_row(id="2", uf=state), raw_row(id="?")]
-    assert_same_rows(
-        queries.archives_to_mart(spark, write_tables(tmp_path, extract_archives=downloads(*rows))), expected
-    )
+    data_dir = write_tables(tmp_path, extract_archives=downloads(*rows))
+    assert_same_rows(queries.archives_to_mart(spark, data_dir), expected)
 
 
 def test_no_archives_give_an_empty_mart(spark, empty_dir):
@@ -121,6 +121,5 @@ def test_no_archives_give_an_empty_mart(spark, empty_dir):
 def test_normalized_tables_hold_exactly_what_the_accidents_count(spark, awkward_dir, tmp_path):
     stored = normalize.normalize(read_persons(spark, awkward_dir), str(tmp_path))
     counted = stored.read(normalize.ACCIDENTS).selectExpr("sum(people)", "sum(vehicles)", "sum(causes)").first()
-    assert tuple(counted) == tuple(
-        stored.read(name).count() for name in (normalize.PERSONS, normalize.VEHICLES, normalize.CAUSES)
-    )
+    parts = (normalize.PERSONS, normalize.VEHICLES, normalize.CAUSES)
+    assert list(counted) == [stored.read(name).count() for name in parts]

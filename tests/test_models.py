@@ -51,16 +51,14 @@ def test_fatality_risk_ranks_and_calibrates_held_out_people(spark, large_dir, tm
 
 
 def test_outcomes_of_scored_people_do_not_change_their_risk(spark, awkward_dir, tmp_path):
-    tampered = tamper_with_held_out(
-        read_persons(spark, awkward_dir), fatal="true", mortos="9", classificacao_acidente="'x'"
-    )
-    risks = [
-        scored.orderBy("id", "pesid").toPandas().risk.to_numpy()
-        for scored in (
-            queries.fatality_risk_model(spark, awkward_dir), fatality_risk.train_and_score(tampered, str(tmp_path))
-        )
-    ]
-    assert len(risks[0]) and risks[0] == pytest.approx(risks[1], rel=1e-7)
+    def risks(scored) -> dict:
+        return {(row.id, row.pesid): row.risk for row in scored.collect()}
+
+    persons = read_persons(spark, awkward_dir)
+    tampered = tamper_with_held_out(persons, fatal="true", mortos="9", classificacao_acidente="'x'")
+    honest = risks(queries.fatality_risk_model(spark, awkward_dir))
+    assert honest
+    assert risks(fatality_risk.train_and_score(tampered, str(tmp_path))) == pytest.approx(honest, rel=1e-7)
 
 
 def test_risk_is_a_probability_even_with_nothing_to_learn_from(spark, tmp_path):

@@ -55,7 +55,12 @@ CASES = {
     parsing.clean_identifier: {" 7 ": "7", " NA ": "0", "  ": "0", None: "0", "na": "na", "\t7": "\t7"},
     parsing.clean_code: {"AP\xa0": "ap", "NA": "na", "": "", None: None},
     parsing.clean_numeric_code: {
-        "040": "40", "116.0": "116", "7.6": "8", "6.5": "6", "-0.4": "0", "3e9": "0", "4,0": "0"
+        "040": "40",
+        "116.0": "116",
+        "7.6": "8",
+        "6.5": "6",
+        "2147483647": "2147483647",
+        **dict.fromkeys(["-0.4", "3e9", "2147483648", "1e400", "4,0", None], "0"),
     },
     parsing.clean_category: {" ÓBITO ": "óbito", "NA": "nao_informado", None: "nao_informado", " NA ": "na", "  ": ""},
     parsing.is_missing: {None: True, "": True, "NA": True, " NA": False, "na": False, " ": False},
