@@ -1,7 +1,6 @@
 """Merging rows into a table of a layer by key. Doing so twice has the effect of doing it once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadmart.operators.joins import lookup_join
 from roadmart.operators.unions import union_all
@@ -18,15 +17,15 @@ def append_new(layer: Layer, table: str, rows: DataFrame, key: str, partition_by
 def upsert(layer: Layer, table: str, rows: DataFrame, key: str, partition_by: str) -> None:
     """Replace all stored rows of each `key` that occurs in `rows`, wherever they lie, and insert new keys.
 
-    Only the partitions that a key leaves or enters are rewritten. `rows` is read several times, so it must be
-    materialized. Columns that are new to the table are null in its older rows.
+    Only the folders that hold a replaced key are rewritten, so new keys cost no more than an append. `rows` is read
+    several times and must be materialized. Columns that are new to the table are null in its older rows.
     """
     if table not in layer:
         layer.replace(table, rows, partition_by)
         return
-    stored, keys = layer.read(table), rows.select(key).distinct()
-    outgoing = stored.select(key, partition_by).distinct().join(keys, key, "left_semi")
-    partitions = union_all(outgoing, rows).select(partition_by).distinct()
-    touched = [row[partition_by] for row in partitions.collect()]
-    staying = lookup_join(stored.where(F.col(partition_by).isin(touched)), keys, [key], "left_anti")
-    layer.replace_partitions(table, union_all(staying.select(stored.columns), rows), touched)
+    keys = rows.select(key).distinct()
+    outgoing = layer.read_with_folder(table).select(key, "folder").distinct().join(keys, key, "left_semi")
+    touched = [row.folder for row in outgoing.select("folder").distinct().collect()]
+    neighbours = layer.read(table, touched)
+    staying = lookup_join(neighbours, keys, [key], "left_anti").select(neighbours.columns)
+    layer.replace_folders(table, touched, union_all(staying, rows))

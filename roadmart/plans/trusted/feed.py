@@ -64,7 +64,7 @@ class GatedFeed:
 
     def published_records(self) -> DataFrame:
         """The accepted records of the batches that pass."""
-        held_back = self.records.where(F.col("route") == VIOLATION).select("batch_id").distinct()
+        held_back = materialize(self.records.where(F.col("route") == VIOLATION).select("batch_id").distinct())
         sound = self.records.where(F.col("route") == TRUSTED).drop("route")
         return lookup_join(sound, held_back, ["batch_id"], "left_anti").select(sound.columns)
 

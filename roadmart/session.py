@@ -8,9 +8,12 @@ from pyspark.sql import SparkSession
 
 # Tuning only: every job gives the same results in a session without these settings.
 TUNING = {
+    # Split a skewed join even if the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods; a stage that would need one is better run operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Pieces of CSV text fill Arrow's default batches of 64 MB, which take 200 MB of direct memory per task.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # A task writes to a handful of year partitions; keeping their files open spares it a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the call site of every column expression costs more than planning the wide projections.

@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, chain, islice
 from operator import itemgetter
-from typing import BinaryIO
+from typing import BinaryIO, TypedDict
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +27,7 @@ from roadmart.sources.drift import source_name
 
 PIECE_BYTES = 2**20
 
-# A piece is the `text` of some whole records. That of piece 0 starts with the header record.
 _PIECE_FIELDS = pa.schema({"header": pa.list_(pa.string()), "piece_no": pa.int32(), "text": pa.binary()})
-
 _RAW_FIELDS = pa.schema(dict.fromkeys(RAW_COLUMNS, pa.string()))
 
 # Rows per Arrow batch, which bounds the memory of a task.
@@ -49,6 +47,14 @@ _CLOSED_TEXT = re.compile(
 _LONE_CR = re.compile(r"\r(?!\n|\Z)")
 
 
+class Piece(TypedDict):
+    """The `text` of some whole records of a file. That of piece 0 starts with the header record."""
+
+    header: list[str]
+    piece_no: int
+    text: bytes
+
+
 def decode_csv(
     files: DataFrame, keep: Sequence[str], open_csv: Callable[[bytes | None], BinaryIO] = io.BytesIO
 ) -> DataFrame:
@@ -75,17 +81,17 @@ def map_contents(files: DataFrame, read: Callable[[bytes | None], Iterable[dict]
     return files.mapInArrow(read_batches, _extended(files.drop("content").schema, fields))
 
 
-def cut_csv(stream: BinaryIO) -> Iterator[dict]:
-    """The pieces of one file, at least one, each with `header`, `piece_no` and `text`. Only one is held at a time."""
+def cut_csv(stream: BinaryIO) -> Iterator[Piece]:
+    """The pieces of one file, at least one. Only one is held in memory at a time."""
     header, text = [], b""
     while not header and (text := _read_whole_records(stream)):
         header = next(_parse(text), [])
-    yield {"header": header, "piece_no": 0, "text": text}
+    yield Piece(header=header, piece_no=0, text=text)
     for piece_no, text in enumerate(iter(lambda: _read_whole_records(stream), b""), start=1):
-        yield {"header": header, "piece_no": piece_no, "text": text}
+        yield Piece(header=header, piece_no=piece_no, text=text)
 
 
-def piece_records(piece: dict) -> Iterator[list[str]]:
+def piece_records(piece: Piece) -> Iterator[list[str]]:
     """The fields of each record of a piece, without the header."""
     return islice(_parse(piece["text"]), 1 if piece["piece_no"] == 0 else 0, None)
 
@@ -125,7 +131,7 @@ def _parse(text: bytes) -> Iterator[list[str]]:
     return filter(None, csv.reader(lines, delimiter=SEPARATOR))
 
 
-def _in_raw_layout(piece: dict) -> Iterator[tuple[str, ...]]:
+def _in_raw_layout(piece: Piece) -> Iterator[tuple[str, ...]]:
     """The records of a piece with their fields in the order of the raw columns."""
     header = piece["header"]
     sources = [source_name(column, header) for column in RAW_COLUMNS]

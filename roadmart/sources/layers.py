@@ -5,7 +5,7 @@
 
 Spark's overwrite mode deletes a table before it writes, so a run that stops would lose it. Here writes go to new load
 folders, and publishing adds one small file that lists the current folders of each table. Readers see all of a run or
-none of it, a stopped run can simply be started again, and an update rewrites only the partitions that it changes.
+none of it, a stopped run can simply be started again, and an update rewrites only the folders that it changes.
 """
 
 import json
@@ -22,7 +22,8 @@ from roadmart.session import run_together
 from roadmart.sources import files
 from roadmart.sources.staging import STAGING_PREFIX, Staged
 
-_LOAD_PREFIX = "load="
+# Load folders are named like partitions, so that one scan can read many of them.
+_LOAD = "load"
 
 
 class MissingTableError(FileNotFoundError):
@@ -56,9 +57,18 @@ class Layer:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
-    def read(self, table: str) -> DataFrame:
-        """Scan a table, or raise `MissingTableError`. The result stays valid when the table is changed later."""
-        return self._scan(table, self._entry(table).folders)
+    def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """Scan a table, or only some of its folders. Raises `MissingTableError` if it is absent.
+
+        The result stays valid when the table is changed later.
+        """
+        return self._scan(table, folders).drop(_LOAD)
+
+    def read_with_folder(self, table: str) -> DataFrame:
+        """Scan a partitioned table with the `folder` in which each row lies."""
+        partition_by = self._entry(table).partition_by
+        folder = F.concat(F.lit(f"{_LOAD}="), _LOAD, F.lit(f"/{partition_by}="), F.col(partition_by).cast("string"))
+        return self._scan(table).withColumn("folder", folder).drop(_LOAD)
 
     def size_bytes(self, table: str) -> int:
         """The size of a table's current files."""
@@ -72,16 +82,14 @@ class Layer:
         """Replace several unpartitioned tables, writing them side by side."""
         run_together(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
-    def replace_partitions(self, table: str, rows: DataFrame, values: Collection[int]) -> None:
-        """Put `rows` in the place of the partitions with the given values."""
+    def replace_folders(self, table: str, folders: Collection[str], rows: DataFrame) -> None:
+        """Put `rows` in the place of what some of the table's folders hold."""
         entry = self._entry(table)
-        replaced = tuple(f"/{entry.partition_by}={value}" for value in values)
-        kept = [folder for folder in entry.folders if not folder.endswith(replaced)]
-        self._write(table, rows, entry.partition_by, kept)
+        self._write(table, rows, entry.partition_by, kept=[folder for folder in entry.folders if folder not in folders])
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table, and return them as stored."""
-        return self._scan(table, self._write(table, rows, partition_by, kept=self._current_folders(table)))
+        return self.read(table, self._write(table, rows, partition_by, kept=self._current_folders(table)))
 
     def adopt(self, table: str, staged: Staged, append: bool = False) -> None:
         """Make staged files the whole table, or add them to it, without writing their rows again."""
@@ -110,7 +118,7 @@ class Layer:
         for table in self._tables:
             used = {folder.partition("/")[0] for folder in self._current_folders(table)}
             for load in files.entries(self.spark, f"{self.folder}/{table}"):
-                if load.name.startswith(_LOAD_PREFIX) and load.name not in used:
+                if load.name.startswith(f"{_LOAD}=") and load.name not in used:
                     unused.append(self._path(table, load.name))
         return unused
 
@@ -129,12 +137,14 @@ class Layer:
         return f"{self.folder}/{table}/{folder}"
 
     def _new_load(self) -> str:
-        return f"{_LOAD_PREFIX}v{self._version + 1}-{uuid4().hex[:12]}"
+        return f"{_LOAD}=v{self._version + 1}-{uuid4().hex[:12]}"
 
-    def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table].schema)
+    def _scan(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
+        entry = self._entry(table)
+        schema = StructType.fromJson(entry.schema).add(_LOAD, "string")
+        paths = [self._path(table, folder) for folder in (entry.folders if folders is None else folders)]
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table}")
-        return reader.parquet(*(self._path(table, folder) for folder in folders)).select(schema.names)
+        return reader.parquet(*paths).select(schema.names)
 
     def _write(self, table: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> list[str]:
         load = self._new_load()

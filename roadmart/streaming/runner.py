@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SETTINGS_LOCK = Lock()
+
 
 def run_stream(
     stream: DataFrame,
@@ -33,7 +36,10 @@ def run_stream(
     layer = Layer(stream.sparkSession, folder)
 
     def publish(batch: DataFrame, number: int) -> None:
-        if number <= layer.notes.get("micro_batch", -1):
+        published = layer.notes.get("micro_batch", -1)
+        if number < published:
+            raise RuntimeError(f"{folder} holds micro-batch {published}, but its checkpoint is back at {number}")
+        if number == published:
             # Stateful operators record a micro-batch only when it is read to the end.
             batch.write.format("noop").mode("append").save()
             return
@@ -42,7 +48,7 @@ def run_stream(
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_settings(stream.sparkSession):
+    with _SETTINGS_LOCK, _state_settings(stream.sparkSession):
         query = writer.trigger(**trigger).foreachBatch(publish).start()
     query.awaitTermination()
     return layer

@@ -54,6 +54,16 @@ def test_upsert_moves_keys_between_partitions_and_rewrites_only_those(spark, tmp
     assert untouched in layer.read("t").inputFiles()
 
 
+def test_new_keys_and_their_revisions_leave_the_bulk_of_a_partition_alone(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path))
+    layer.replace("t", numbers(spark, "(1, 5), (2, 5)"), partition_by="year")
+    bulk = set(layer.read("t").inputFiles())
+    for report in ("(3, 5)", "(3, 5), (3, 5)"):
+        upsert(layer, "t", numbers(spark, report), "id", partition_by="year")
+    assert_same_rows(layer.read("t"), [(1, 5), (2, 5), (3, 5), (3, 5)])
+    assert bulk < set(layer.read("t").inputFiles())
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
     layer = Layer(spark, str(tmp_path))
     layer.replace("t", numbers(spark, "(1, 1)").limit(0), partition_by="year")

@@ -69,5 +69,11 @@ def test_archives_are_loaded_exactly_once(spark, monkeypatch, sample_dir, tmp_pa
     assert_same_rows(layer.read(loads.LEDGER_TABLE), ledger)
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_data(spark, sample_dir, tmp_path):
+    Layer(spark, str(tmp_path)).publish(micro_batch=3)
+    with pytest.raises(StreamingQueryException, match="checkpoint is back at 0"):
+        loads.ingest_archives(stream_table(spark, sample_dir, "extract_archives"), str(tmp_path))
+
+
 def test_no_archives_give_an_empty_ledger(spark, empty_dir):
     assert queries.stream_archive_ingest(spark, empty_dir).isEmpty()
