@@ -60,7 +60,7 @@ def _parser() -> ArgumentParser:
 
 def _add_stages(add: AddCommand) -> None:
     run = add(commands.run, "raw", "trusted", "quarantine", "mart", "reports")
-    ingest = add(commands.ingest, "raw")
+    ingest = add(commands.ingest, "raw", "reports")
     for command in (run, ingest):
         command.add_argument("archives", help="folder of ZIP files with the year in their names")
         command.add_argument("--date", type=date.fromisoformat, default=date.today(), help="date of the snapshot")

@@ -20,7 +20,7 @@ from roadmart.plans.mart.star import Mart, build_mart
 from roadmart.plans.models import fatality_risk
 from roadmart.plans.persons import person_rows
 from roadmart.plans.reports import sections
-from roadmart.plans.trusted.feed import publish_batches
+from roadmart.plans.trusted.feed import GatedFeed, publish_batches
 from roadmart.plans.trusted.load import load_latest_snapshot
 from roadmart.plans.trusted.revisions import revise_trusted
 from roadmart.plans.trusted.storage import read_trusted
@@ -42,10 +42,8 @@ STREAMS = {
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Stack the downloaded archives into a dated raw snapshot, unless one exists."""
-    archives = read_archive_folder(spark, args.archives)
-    if ingest_archives(archives, _folders(args).raw, args.date):
-        return records_per_year(archives).orderBy("period")
-    return None
+    inventory = ingest_archives(read_archive_folder(spark, args.archives), _folders(args), args.date)
+    return None if inventory is None else records_per_year(inventory).orderBy("period")
 
 
 def transform(spark: SparkSession, args: Namespace) -> None:
@@ -105,7 +103,7 @@ def gate(spark: SparkSession, args: Namespace) -> DataFrame:
 def revise(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the report feed into the trusted table, then bring the mart up to date."""
     folders = _folders(args)
-    revised = revise_trusted(read_table(spark, args.data_dir, "report_feed"), folders)
+    revised = revise_trusted(GatedFeed.of(read_table(spark, args.data_dir, "report_feed")), folders)
     return refresh_mart(revised, folders.mart).table_sizes()
 
 

@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roadmart.functions.columns import as_column
 from roadmart.operators.profiling import aggregate_rows
+from roadmart.operators.unions import union_all
 
 # For a required type, the types that can be widened to it without loss.
 _NARROWER_TYPES = {"bigint": ("int", "smallint", "tinyint"), "double": ("float", "int", "smallint", "tinyint")}
@@ -80,14 +81,25 @@ class DataContract:
         outcomes = []
         for check in self.checks:
             fails = check.fails()
-            outcome = {"column_name": check.column, "check_name": check.name, "failures": F.count_if(fails)}
+            # Not `count_if`: it aliases its condition, and above a filter on the same conditions each alias doubles
+            # the constraints that the optimizer derives.
+            failures = F.count(F.when(fails, True))
+            outcome = {"column_name": check.column, "check_name": check.name, "failures": failures}
             if row_id:
                 outcome[f"first_{row_id}"] = F.min(F.when(fails, as_column(row_id)))
             outcomes.append(outcome)
         return aggregate_rows(self.conform(rows), outcomes)
 
-    def failures(self, rows: DataFrame) -> dict[str, int]:
-        """The number of failing rows of each failed check, under 'column: check'. Empty if the contract holds."""
-        # Filtering first lets Parquet skip every row group whose statistics rule out a failure.
-        outcomes = self.evaluate(self.conform(rows).where(self.is_violated())).collect()
-        return {f"{row.column_name}: {row.check_name}": row.failures for row in outcomes if row.failures}
+    def failures(self, stored: DataFrame) -> dict[str, int]:
+        """The number of failing rows of each failed check, under 'column: check'. Empty if the contract holds.
+
+        Each kind of check is a filter on a scan of its own. Parquet's statistics then rule out nulls and negative
+        numbers without any row being read, and a domain check reads only its column.
+        """
+        conformed = self.conform(stored)
+        outcomes = []
+        for kind in dict.fromkeys(check.name for check in self.checks):
+            part = replace(self, checks=[check for check in self.checks if check.name == kind])
+            outcomes.append(part.evaluate(conformed.where(part.is_violated())))
+        checked = union_all(*outcomes).collect()
+        return {f"{row.column_name}: {row.check_name}": row.failures for row in checked if row.failures}

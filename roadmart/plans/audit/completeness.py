@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadmart.functions.columns import sum_if
 from roadmart.functions.parsing import is_missing, parse_date
 from roadmart.functions.ratios import percent
 from roadmart.layouts import KEY_COLUMNS
 from roadmart.operators.joins import with_total
 from roadmart.operators.profiling import aggregate_rows
+from roadmart.plans.audit.structure import describe_schema
 from roadmart.sources.drift import with_raw_columns
 
 
@@ -19,10 +21,15 @@ def missing_profile(raw: DataFrame) -> DataFrame:
     findings = [
         {"column_name": name, "missing": F.count_if(is_missing(name)), "row_count": all_rows} for name in raw.columns
     ]
-    place = F.row_number().over(Window.orderBy(F.desc("missing"), "column_name"))
-    return aggregate_rows(raw, findings).select(
-        place.alias("place"), "column_name", "missing", percent("missing", "row_count").alias("missing_pct")
+    return _ranked(aggregate_rows(raw, findings))
+
+
+def missing_profile_from_counts(raw: DataFrame, counts: DataFrame) -> DataFrame:
+    """The same profile without a scan of the rows, for a caller who already has their `raw_value_counts`."""
+    tallies = counts.groupBy("column_name").agg(
+        sum_if(is_missing("value"), "row_count").alias("missing"), F.sum("row_count").alias("row_count")
     )
+    return _ranked(describe_schema(raw).join(tallies, "column_name", "left").fillna(0))
 
 
 def worst_column(profile: DataFrame, ignored: Sequence[str] = KEY_COLUMNS) -> DataFrame:
@@ -61,6 +68,13 @@ def missing_patterns(raw: DataFrame) -> DataFrame:
     )
 
 
+def _ranked(tallies: DataFrame) -> DataFrame:
+    """A profile from one row per `column_name` with its `missing` values and its `row_count`."""
+    place = F.row_number().over(Window.orderBy(F.desc("missing"), "column_name"))
+    share = percent("missing", "row_count")
+    return tallies.select(place.alias("place"), "column_name", "missing", share.alias("missing_pct"))
+
+
 def _missing_by(raw: DataFrame, column: str | None, source: str, group: Column) -> DataFrame:
     """Count per raw text of `source` first, so that `group` is derived once per spelling and not once per row."""
     if column is None:

@@ -33,7 +33,6 @@ def audit(raw: DataFrame, output_dir: str, audit_day: date) -> Layer:
     run_together(
         raw.sparkSession,
         lambda: stored.replace_all(_on_values(raw)),
-        lambda: stored.replace_all(_on_gaps(raw)),
         lambda: stored.replace_all(_on_rules(raw)),
         lambda: stored.replace_all(_on_accident_sizes(raw)),
         lambda: stored.replace_all(_on_dates(raw, audit_day)),
@@ -45,22 +44,17 @@ def audit(raw: DataFrame, output_dir: str, audit_day: date) -> Layer:
 
 def _on_values(raw: DataFrame) -> Findings:
     counts = materialize(structure.raw_value_counts(raw))
+    profile = materialize(completeness.missing_profile_from_counts(raw, counts))
+    worst = completeness.worst_column_name(profile)
     return {
         "column_types": structure.inferred_types(raw, counts),
         "key_cardinality": structure.key_cardinality(counts),
         "key_repetition": structure.key_repetition(counts),
-        "invalid_states": accuracy.domain_violations(counts),
-        "category_cardinality": accuracy.category_cardinality(counts),
-    }
-
-
-def _on_gaps(raw: DataFrame) -> Findings:
-    profile = materialize(completeness.missing_profile(raw))
-    worst = completeness.worst_column_name(profile)
-    return {
         "missing_profile": profile,
         "missing_by_year": completeness.missing_by_year(raw, worst),
         "missing_by_state": completeness.missing_by_group(raw, worst),
+        "invalid_states": accuracy.domain_violations(counts),
+        "category_cardinality": accuracy.category_cardinality(counts),
     }
 
 

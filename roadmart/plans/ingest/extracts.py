@@ -8,35 +8,42 @@ from pyspark.sql import functions as F
 
 from roadmart.functions.columns import sum_if, sum_or_zero
 from roadmart.layouts import RAW_COLUMNS
+from roadmart.plans.folders import Folders
 from roadmart.sources.archives import OK, archive_records, inspect_archives
-from roadmart.sources.snapshots import write_snapshot
+from roadmart.sources.layers import publish_tables
+from roadmart.sources.snapshots import list_snapshots, write_snapshot
 
 log = logging.getLogger(__name__)
 
+INVENTORY_TABLE = "archive_inventory"
 ALL_YEARS = "total"
 
 
-def ingest_archives(archives: DataFrame, raw_dir: str, day: date) -> bool:
-    """Stack the records of all usable archives into the snapshot of `day`. Does nothing if a snapshot exists.
+def ingest_archives(archives: DataFrame, folders: Folders, day: date) -> DataFrame | None:
+    """Stack the records of all usable archives into the snapshot of `day`.
 
-    Returns whether a snapshot was written.
+    Returns the inventory, which says what became of each archive and is stored in <reports>/ingest. If a snapshot of
+    any date exists, nothing is written and None is returned.
     """
-    written = write_snapshot(archive_records(archives).select(*RAW_COLUMNS), raw_dir, day)
-    if not written:
-        log.info("%s already holds a snapshot; nothing was written", raw_dir)
-    return written
+    spark = archives.sparkSession
+    if list_snapshots(spark, folders.raw):
+        log.info("%s already holds a snapshot; nothing was written", folders.raw)
+        return None
+    # The inventory comes first, so that no finished snapshot is ever without one.
+    reports = publish_tables(spark, f"{folders.reports}/ingest", {INVENTORY_TABLE: inspect_archives(archives)})
+    inventory = reports.read(INVENTORY_TABLE)
+    if skipped := inventory.where(F.col("status") != OK).count():
+        log.warning("unusable archives skipped: %d; see the table %s in %s", skipped, INVENTORY_TABLE, reports.folder)
+    write_snapshot(archive_records(archives).select(*RAW_COLUMNS), folders.raw, day)
+    return inventory
 
 
-def records_per_year(archives: DataFrame) -> DataFrame:
+def records_per_year(inventory: DataFrame) -> DataFrame:
     """Per `period`, each year and 'total': the `archives`, those `skipped` as unusable, and the `records` read."""
-    years = (
-        inspect_archives(archives)
-        .groupBy(F.col("extract_year").cast("string").alias("period"))
-        .agg(
-            F.count("*").alias("archives"),
-            F.count_if(F.col("status") != OK).alias("skipped"),
-            sum_or_zero("records").alias("records"),
-        )
+    years = inventory.groupBy(F.col("extract_year").cast("string").alias("period")).agg(
+        F.count("*").alias("archives"),
+        F.count_if(F.col("status") != OK).alias("skipped"),
+        sum_or_zero("records").alias("records"),
     )
     sums = [sum_or_zero(name).alias(name) for name in ("archives", "skipped", "records")]
     return years.unionByName(years.agg(F.lit(ALL_YEARS).alias("period"), *sums))

@@ -26,8 +26,7 @@ def ingest_raw_snapshot(spark: SparkSession, data_dir: str, day: date = SNAPSHOT
     the `archives` seen, those `skipped` as unusable, and the `records` stored.
     """
     archives = read_table(spark, data_dir, "extract_archives")
-    extracts.ingest_archives(archives, Folders.scratch(spark).raw, day)
-    return extracts.records_per_year(archives)
+    return extracts.records_per_year(extracts.ingest_archives(archives, Folders.scratch(spark), day))
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,6 @@ def run_all_stages(archives: DataFrame, folders: Folders, day: date) -> Mart:
     later layers are replaced. Raises `ContractViolation`, and builds no mart, if the data contract fails.
     """
     spark = archives.sparkSession
-    ingest_archives(archives, folders.raw, day)
+    ingest_archives(archives, folders, day)
     load_latest_snapshot(spark, folders)
     return build_mart(spark, folders.trusted, folders.mart)

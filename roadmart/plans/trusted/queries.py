@@ -11,6 +11,7 @@ from roadmart.plans.folders import Folders
 from roadmart.plans.inputs import read_raw
 from roadmart.plans.trusted import cleaning, feed, revisions, storage
 from roadmart.plans.trusted.load import ContractViolation, load_trusted
+from roadmart.session import run_together
 from roadmart.sources.csv_contents import decode_csv
 from roadmart.sources.layers import Layer
 from roadmart.sources.snapshots import NoSnapshotError, latest_listed_snapshot
@@ -121,6 +122,10 @@ def upsert_revised_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     `batch_id` names that report and is null for untouched rows.
     """
     folders = Folders.scratch(spark)
-    storage.store_trusted(read_table(spark, data_dir, "trusted_persons"), folders.trusted)
-    revisions.revise_trusted(read_table(spark, data_dir, "report_feed"), folders)
+    gated, _ = run_together(
+        spark,
+        lambda: feed.GatedFeed.of(read_table(spark, data_dir, "report_feed")),
+        lambda: storage.store_trusted(read_table(spark, data_dir, "trusted_persons"), folders.trusted),
+    )
+    revisions.revise_trusted(gated, folders)
     return Layer(spark, folders.trusted).read(storage.TRUSTED_TABLE).select(*TRUSTED_COLUMNS, "batch_id")

@@ -25,20 +25,20 @@ def current_reports(records: DataFrame, applied: DataFrame | None = None) -> Dat
     return materialize(salted_join(records.drop("record_id"), latest, REPORT_KEY, "left_semi"))
 
 
-def revise_trusted(feed: DataFrame, folders: Folders) -> DataFrame:
+def revise_trusted(feed: GatedFeed, folders: Folders) -> DataFrame:
     """Replace each accident of the stored trusted table by its latest published report, and insert new ones.
 
     Revised rows remember their report, so feeds can be applied twice or in any order. Returns the rows written, from
     which the mart can be refreshed.
     """
-    layer = Layer(feed.sparkSession, folders.trusted)
+    spark = feed.records.sparkSession
+    layer = Layer(spark, folders.trusted)
     stored = layer.read(TRUSTED_TABLE)
     applied = stored.where(F.col("batch_id").isNotNull()) if "batch_id" in stored.columns else None
-    gated = GatedFeed.of(feed)
     revised, _ = run_together(
-        feed.sparkSession,
-        lambda: current_reports(gated.published_records(), applied),
-        lambda: gated.store_unreadable(folders.quarantine),
+        spark,
+        lambda: current_reports(feed.published_records(), applied),
+        lambda: feed.store_unreadable(folders.quarantine),
     )
     upsert(layer, TRUSTED_TABLE, with_year(revised), "id", partition_by=YEAR)
     layer.publish()

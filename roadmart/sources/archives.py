@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadmart.sources import files
 from roadmart.sources.csv_contents import PIECE_BYTES, cut_csv, decode_csv, map_contents, piece_records
 
 # The status of an archive: usable, sound but without a CSV member, or damaged.
@@ -19,7 +20,6 @@ OK = "ok"
 NO_CSV = "no_csv"
 UNREADABLE = "unreadable"
 
-_ARCHIVE_COLUMNS = ["archive_id", "extract_year"]
 _INSPECTION = pa.schema(
     {"status": pa.string(), "member": pa.string(), "header": pa.list_(pa.string()), "records": pa.int64()}
 )
@@ -45,20 +45,26 @@ class _Extract(NamedTuple):
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ZIP files of a landing folder as a table of archives. The year comes from the file name."""
+    """The ZIP files of a landing folder as a table of archives with their `path`. The year comes from the file name.
+
+    Raises `FileNotFoundError` if there is none, since an empty snapshot would keep later runs from writing one.
+    """
+    if not any(entry.name.lower().endswith(".zip") for entry in files.entries(spark, folder)):
+        raise FileNotFoundError(f"no ZIP file in {folder}")
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(folder)
     year = F.regexp_extract(F.substring_index("path", "/", -1), "(?:19|20)[0-9]{2}", 0)
     return found.select(
         F.xxhash64("path").alias("archive_id"),
         year.try_cast("int").alias("extract_year"),
         F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
+        "path",
         "content",
     )
 
 
 def archive_records(archives: DataFrame) -> DataFrame:
     """One row per CSV record of every usable archive: `archive_id`, `extract_year` and the raw columns."""
-    return decode_csv(archives, _ARCHIVE_COLUMNS, lambda content: _open_extract(content).stream)
+    return decode_csv(archives, ["archive_id", "extract_year"], lambda content: _open_extract(content).stream)
 
 
 def inspect_archives(archives: DataFrame, count_records: bool = True) -> DataFrame:
@@ -67,8 +73,7 @@ def inspect_archives(archives: DataFrame, count_records: bool = True) -> DataFra
     Counting costs about as much as unpacking, so it is done on the spot and nothing is shuffled. Without it `records`
     is null.
     """
-    contents = archives.select(*_ARCHIVE_COLUMNS, "content")
-    return map_contents(contents, lambda content: [_inspect(content, count_records)], _INSPECTION)
+    return map_contents(archives.drop("fetched_at"), lambda content: [_inspect(content, count_records)], _INSPECTION)
 
 
 def _inspect(content: bytes | None, count_records: bool) -> dict:

@@ -39,7 +39,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_dir():
-    """Enough rows to judge the accuracy of models and sketches."""
+    """Enough rows to measure the accuracy of models and sketches."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

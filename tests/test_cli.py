@@ -3,7 +3,7 @@
 from roadmart.cli import main
 from roadmart.sources.layers import Layer
 from tests.made_up import csv_bytes, feed_row, raw_row, write_tables, zip_bytes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, files_in
 
 
 def test_each_stage_runs_alone_on_what_the_one_before_stored(spark, tmp_path, capsys):
@@ -28,6 +28,24 @@ def test_each_stage_runs_alone_on_what_the_one_before_stored(spark, tmp_path, ca
     assert_same_rows(Layer(spark, f"{root}/reports/dashboard").read("kpi_summary"), [(2, 1, 2, 50.0, "2", "2")])
 
 
+def test_a_broken_download_is_named_and_the_others_reach_the_mart_and_the_model(spark, tmp_path, caplog):
+    rows = [raw_row(), raw_row(id="2", data_inversa="2025-01-01")]
+    (tmp_path / "acidentes2023.zip").write_bytes(zip_bytes({"a.csv": csv_bytes(rows)}))
+    (tmp_path / "acidentes2024.ZIP").write_bytes(b"<html>made-up error page</html>")
+    root, model = str(tmp_path / "data"), str(tmp_path / "model")
+    for command in (["run", str(tmp_path)], ["train", model], ["score", model]):
+        assert main([*command, "--root", root]) == 0
+    assert "unusable archives skipped: 1" in caplog.text
+    [broken] = Layer(spark, f"{root}/reports/ingest").read("archive_inventory").where("status != 'ok'").collect()
+    assert broken.path.endswith("acidentes2024.ZIP")
+    assert Layer(spark, f"{root}/reports/risk").read("fatality_risk").count() == 2
+
+
+def test_a_folder_without_downloads_leaves_no_empty_snapshot_behind(spark, tmp_path):
+    assert main(["ingest", str(tmp_path), "--root", str(tmp_path / "data")]) == 1
+    assert not files_in(tmp_path)
+
+
 def test_a_streamed_table_can_be_compacted_and_exported(spark, tmp_path, capsys):
     feed_dir = write_tables(tmp_path / "feed", report_feed=[feed_row(1, 1), feed_row(1, 1), feed_row(2, 1)])
     layer, copy = str(tmp_path / "layer"), str(tmp_path / "copy")

@@ -91,8 +91,9 @@ def test_a_member_that_fails_its_checksum_gives_no_records_at_all(archives):
 
 
 def test_yearly_report_always_has_a_total(archives):
-    assert_same_rows(extracts.records_per_year(archives), [("2021", 4, 1, 2), ("2022", 4, 4, 0), ("total", 8, 5, 2)])
-    assert_same_rows(extracts.records_per_year(archives.limit(0)), [("total", 0, 0, 0)])
+    inventory = inspect_archives(archives)
+    assert_same_rows(extracts.records_per_year(inventory), [("2021", 4, 1, 2), ("2022", 4, 4, 0), ("total", 8, 5, 2)])
+    assert_same_rows(extracts.records_per_year(inspect_archives(archives.limit(0))), [("total", 0, 0, 0)])
 
 
 def test_header_drift_counts_archives_and_positions(archives):

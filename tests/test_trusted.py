@@ -28,6 +28,10 @@ def folders(tmp_path):
     return Folders.under(str(tmp_path))
 
 
+def revise(spark, deliveries: list[dict], folders: Folders) -> None:
+    revisions.revise_trusted(feed.GatedFeed.of(frame(spark, "report_feed", deliveries)), folders)
+
+
 def test_cleaning_absorbs_layout_drift(spark):
     raw = frame(spark, "raw_persons", [raw_row()])
     assert clean(raw.withColumn("condicao_meteorologica", F.lit("Sol"))).first().asDict() == trusted_row()
@@ -102,19 +106,17 @@ def test_only_sound_batches_are_stored_and_a_second_run_doubles_nothing(spark, f
         feed.publish_batches(frame(spark, "report_feed", deliveries), folders)
     stored = Layer(spark, folders.trusted).read(feed.FEED_TRUSTED_TABLE).select("record_id", *TRUSTED_COLUMNS)
     assert_same_rows(stored, [(record_id, *trusted_row().values()) for record_id in (1, 6)])
-    assert_same_rows(
-        Layer(spark, folders.quarantine).read(feed.FEED_QUARANTINE_TABLE).select("record_id"), [(2,), (5,)]
-    )
+    quarantined = Layer(spark, folders.quarantine).read(feed.FEED_QUARANTINE_TABLE)
+    assert_same_rows(quarantined.select("record_id"), [(2,), (5,)])
 
 
 def test_an_older_report_that_arrives_later_does_not_win(spark, folders):
-    store_trusted(
-        frame(spark, "trusted_persons", [trusted_row(), trusted_row(pesid="12"), trusted_row(id=2)]), folders.trusted
-    )
+    stored = [trusted_row(), trusted_row(pesid="12"), trusted_row(id=2)]
+    store_trusted(frame(spark, "trusted_persons", stored), folders.trusted)
     newer = [feed_row(1, 9, pesid="new", data_inversa="2024-01-01")]
     older = [feed_row(2, 3, pesid="old"), feed_row(3, 3, id=3)]
     for deliveries in (newer, older, newer):
-        revisions.revise_trusted(frame(spark, "report_feed", deliveries), folders)
+        revise(spark, deliveries, folders)
     assert_same_rows(read_trusted(spark, folders.trusted).select("id", "pesid"), [(1, "new"), (2, "11"), (3, "11")])
 
 
@@ -128,5 +130,5 @@ def test_a_stopped_revision_leaves_the_table_as_it_was(spark, folders, monkeypat
 
     monkeypatch.setattr(revisions, "upsert", upsert_then_stop)
     with pytest.raises(Stop):
-        revisions.revise_trusted(frame(spark, "report_feed", [feed_row(1, 1, pesid="new")]), folders)
+        revise(spark, [feed_row(1, 1, pesid="new")], folders)
     assert_same_rows(read_trusted(spark, folders.trusted), [trusted_row().values()])
