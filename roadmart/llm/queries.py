@@ -1,14 +1,24 @@
 """Each operator applied to its table in a data folder, with production parameters."""
 
 import os
-import zlib
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.llm import contamination, pieces, repeats, simhash, token_files
-from roadmart.llm.batches import computed
+from roadmart.llm import (
+    chat,
+    contamination,
+    digests,
+    licenses,
+    main_text,
+    pieces,
+    quality,
+    repeats,
+    simhash,
+    token_files,
+    toxicity,
+    toxicity_training,
+)
 from roadmart.llm.documents import or_empty
 from roadmart.sources.scratch import scratch_folder
 from roadmart.sources.tables import read_table
@@ -23,6 +33,12 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def sampled_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """A sampled SentencePiece segmentation of every document, and whether it decodes to the text."""
     encoded = pieces.sample_pieces(_documents(spark, data_dir), tokenizer_path(PIECE_MODEL, tokenizer_dir))
@@ -43,15 +59,45 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write every document's token ids as ORC, and read back where they lie and their checksum."""
-
-    def checksums(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists], pa.int64())
-
     folder = scratch_folder(spark, "tokens")
     token_files.write_tokens(_documents(spark, data_dir), folder, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), END_ID)
-    stored = token_files.read_tokens(spark, folder)
-    checksum = computed(stored, checksums, "bigint", F.col("ids"))
-    return stored.select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+    return digests.token_digests(token_files.read_tokens(spark, folder))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model learnt from the folder's labels, without the fifth of them that is held out to judge it."""
+    return toxicity_training.fit(_documents(spark, data_dir), read_table(spark, data_dir, "labels").where(~_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict, and whether its label was held out from learning."""
+    scored = toxicity.score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in the default chat template, with the span of each turn and the loss mask."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and where the bare phrases among them stand."""
+    phrases = F.filter("notices", lambda notice: notice["is_phrase"])
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(notices["label"])), ",")
+
+    return licenses.scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("bigint").alias("n_base"),
+        F.array_min(phrases["start"]).alias("first_word"),
+        F.array_max(phrases["start"]).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
+    )
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,5 +112,17 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the quality rules, the rules that it breaks, and its main counts."""
+    base_failed = F.arrays_overlap("failed", F.lit(["too_short", "repeated_phrases"])).alias("base_failed")
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return quality.apply_rules(_documents(spark, data_dir)).select("doc_id", *counts, base_failed, "kept", "failed")
+
+
+def _held_out() -> Column:
+    """A document without an id has no label, so it counts as held out."""
+    return F.crc32(or_empty("doc_id")) % 5 == 0
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")

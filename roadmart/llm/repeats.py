@@ -61,17 +61,19 @@ def mark_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     return with_results(docs, _spans(docs, min_bytes), columns)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, length_column: str | None = None) -> DataFrame:
     """Cut the spans of `mark_repeats` out of `text`, and drop the documents of which nothing is left.
 
-    A character that a span covers in part goes whole, so texts stay valid UTF-8. Documents without repeats, which
-    includes those with a null or empty text, stay as they are.
+    A character that a span covers in part goes whole, so texts stay valid UTF-8, and `length_column` gets the new
+    number of characters. Documents without repeats, which includes those with a null or empty text, are unchanged.
     """
     emptied = spare_name(docs) + "emptied"
 
     def columns(found: Column) -> dict[str, Column]:
         rest = let(_text_bytes(), lambda data: _outside(data, _whole_characters(data, found["spans"])))
-        return {"text": F.when(found.isNull(), F.col("text")).otherwise(rest), emptied: found.isNotNull() & (rest == "")}
+        changes = {"text": rest} | ({length_column: F.length(rest)} if length_column else {})
+        changed = {name: F.when(found.isNull(), F.col(name)).otherwise(value) for name, value in changes.items()}
+        return changed | {emptied: found.isNotNull() & (rest == "")}
 
     return with_results(docs, _spans(docs, min_bytes), columns).where(~F.col(emptied)).drop(emptied)
 
