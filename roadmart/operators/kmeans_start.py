@@ -12,12 +12,8 @@ from pyspark.sql import functions as F
 from roadmart.functions.columns import whole_quotient
 from roadmart.operators import grid
 
-# In cells per degree. Centres fitted on the fine grid rarely have to move again, and points along roads occupy few of
-# its cells. If a group occupies more than MAX_FINE_CELLS, the coarse grid is used, which has about that many in a
-# country 40 degrees across; the scans of all points then have more to settle.
-_FINE_GRID = 64
-_COARSE_GRID = 8
-MAX_FINE_CELLS = 100_000
+# Centres fitted on cells this small rarely have to move again, and points along roads occupy few of them.
+_CELLS_PER_DEGREE = 64
 
 _RANDOM_STARTS = 4
 _MAX_ITERATIONS = 200
@@ -25,7 +21,7 @@ _MAX_ITERATIONS = 200
 
 def starting_centres(numbered: DataFrame, group: str, k: int) -> DataFrame:
     """Per group a sorted array of at most `k` `centres`. The points are numbered by latitude with `number_rows`."""
-    cell = grid.cell_of(_FINE_GRID if _fits_fine_grid(numbered, group) else _COARSE_GRID)
+    cell = grid.cell_of(_CELLS_PER_DEGREE)
     patches = numbered.groupBy(group, _band(k).alias("band"), cell.alias("cell")).agg(
         F.count("*").alias("weight"), F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude")
     )
@@ -38,11 +34,6 @@ def starting_centres(numbered: DataFrame, group: str, k: int) -> DataFrame:
     return fitted.groupBy(group).agg(F.sort_array(F.collect_list(F.struct("latitude", "longitude"))).alias("centres"))
 
 
-def _fits_fine_grid(points: DataFrame, group: str) -> bool:
-    occupied = points.groupBy(group).agg(F.approx_count_distinct(grid.cell_of(_FINE_GRID)).alias("cells"))
-    return occupied.where(F.col("cells") > MAX_FINE_CELLS).isEmpty()
-
-
 def _band(k: int) -> Column:
     """Which of `k` runs of near-equal length, the longer ones first, a numbered point lies in."""
     before = F.col("row_no") - 1

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.functions.predicates import has_role
+from roadmart.plans.models.fitting import fit_ridge
 from roadmart.sources.scratch import materialize
 
 FACTORS = ("tipo_envolvido", "sexo", "fase_dia", "condicao_meteorologica", "uf")
@@ -20,8 +21,8 @@ _INTERCEPT_TERM = "intercept=intercept"
 
 _SCHEMA = "factor string, factor_value string, row_count bigint, odds_ratio double"
 
-# A vocabulary size that never cuts off a rare value.
-_EVERY_TERM = 2**30
+# Each term has a coefficient in the application's memory. More than these mean that a factor is free text.
+MAX_TERMS = 100_000
 
 
 def odds_ratios(persons: DataFrame, factors: Sequence[str] = FACTORS, penalty: float = 0.00005) -> DataFrame:
@@ -29,17 +30,16 @@ def odds_ratios(persons: DataFrame, factors: Sequence[str] = FACTORS, penalty: f
 
     The fit minimises the mean log loss plus `penalty` times the squared coefficients. It runs on the distinct
     combinations of the factors, weighted by their rows, so the data is scanned once. Witnesses and unknown roles are
-    left out. The result is empty unless there are both deaths and survivals.
+    left out. The result is empty unless there are both deaths and survivals. Raises `ValueError` beyond `MAX_TERMS`.
     """
     spark = persons.sparkSession
     combinations = materialize(_combinations(persons.where(has_role()), factors))
     if combinations.select("label").distinct().count() < 2:
         return spark.createDataFrame([], _SCHEMA)
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_EVERY_TERM).fit(combinations)
-    regression = LogisticRegression(
-        weightCol="row_count", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=1000
-    )
-    model = regression.fit(encoder.transform(combinations))
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS + 1).fit(combinations)
+    if len(encoder.vocabulary) > MAX_TERMS:
+        raise ValueError(f"the factors have more than {MAX_TERMS} values")
+    model = fit_ridge(encoder.transform(combinations), "row_count", penalty, tolerance=1e-9)
     effects = spark.createDataFrame(pa.Table.from_pandas(_effects(model, encoder.vocabulary)))
     return (
         combinations.withColumn("term", F.explode(F.array_append("terms", _INTERCEPT_TERM)))

@@ -6,8 +6,7 @@ Nothing that describes the outcome (physical state, classification, counters) is
 import math
 from uuid import uuid4
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadmart.domain import LAST_YEAR
 from roadmart.operators.unions import union_all
+from roadmart.plans.models.fitting import fit_ridge
 from roadmart.plans.models.people import people
 from roadmart.session import run_together
 from roadmart.sources.layers import Layer, MissingTableError
@@ -31,7 +31,7 @@ _HASHED_FEATURES = 2**14
 # The ridge penalty as a belief: before seeing data, a coefficient is expected to lie about this far from zero.
 _PRIOR_SPREAD = 0.3
 
-_MAX_ITERATIONS = 25
+_TOLERANCE = 1e-6
 
 # Age enters in decades above this one, which also stands in for an unknown age.
 _TYPICAL_AGE = 35
@@ -94,10 +94,8 @@ def _fit(training: DataFrame) -> tuple[PipelineModel, float]:
     hasher = FeatureHasher(
         inputCols=_PREDICTORS, categoricalCols=_CATEGORIES, outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    regression = LogisticRegression(
-        weightCol="people", regParam=1 / (size * _PRIOR_SPREAD**2), standardization=False, maxIter=_MAX_ITERATIONS
-    )
-    return Pipeline(stages=[hasher, regression]).fit(profiles), deaths / size
+    regression = fit_ridge(hasher.transform(profiles), "people", 1 / (2 * size * _PRIOR_SPREAD**2), _TOLERANCE)
+    return PipelineModel([hasher, regression]), deaths / size
 
 
 def _profiles(training: DataFrame) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from roadmart.domain import LAST_YEAR
 from roadmart.plans.trends.monthly import a_year_earlier
 
-# A month counts at most this many times what is usual, so a backlog entered under one date does not become a season.
-_SPIKE = 5
+SPIKE_LIMIT = 5.0
 
 # A state's own trend or season counts only as far as it explains more than this many times what noise would.
 _EVIDENCE = 2
@@ -24,12 +23,13 @@ _SEASON_PARAMETERS = 11
 _TREND_PARAMETERS = 1
 
 
-def forecast(series: DataFrame, year: int = LAST_YEAR) -> DataFrame:
+def forecast(series: DataFrame, year: int = LAST_YEAR, spike_limit: float = SPIKE_LIMIT) -> DataFrame:
     """Forecast the months of `year` from the earlier years of a monthly series, beside `actual` and `prior_year`.
 
-    States without an accident in those years are left out.
+    States without an accident in those years are left out. A past month is learnt from as at most `spike_limit` times
+    the state's median, so that a backlog entered under one date does not become a season; `math.inf` lifts the limit.
     """
-    history = _history(series, year)
+    history = _history(series, year, spike_limit)
     pooled = F.col("level") * F.col("shape")
     # The shape has one row per month of the period.
     months = history.join(F.broadcast(_national_shape(history)), ["ano", "mes"])
@@ -41,7 +41,7 @@ def forecast(series: DataFrame, year: int = LAST_YEAR) -> DataFrame:
     )
 
 
-def _history(series: DataFrame, year: int) -> DataFrame:
+def _history(series: DataFrame, year: int, spike_limit: float) -> DataFrame:
     """The series up to `year` with what may be learnt from as `known`, and each state's mean of that as `level`."""
     state, state_month = Window.partitionBy("uf"), Window.partitionBy("uf", "mes")
     is_past = F.col("ano") < year
@@ -50,7 +50,7 @@ def _history(series: DataFrame, year: int) -> DataFrame:
     return (
         series.where(F.col("ano") <= year)
         .withColumn("prior_year", a_year_earlier())
-        .withColumn("known", F.when(is_past, F.least("accidents", _SPIKE * usual)))
+        .withColumn("known", F.when(is_past, F.least("accidents", spike_limit * usual)))
         .withColumn("level", F.avg("known").over(state))
         .where(F.col("level") > 0)
     )

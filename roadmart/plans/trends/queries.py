@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadmart.plans.inputs import read_persons
 from roadmart.plans.trends import monthly, peaks
-from roadmart.plans.trends.forecast import forecast
+from roadmart.plans.trends.forecast import SPIKE_LIMIT, forecast
 from roadmart.sources.scratch import materialize
 from roadmart.sources.tables import read_table
 
@@ -25,12 +25,13 @@ def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.decompose(_series(spark, data_dir))
 
 
-def monthly_accident_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_accident_forecast(spark: SparkSession, data_dir: str, spike_limit: float = SPIKE_LIMIT) -> DataFrame:
     """Each state's last year forecast from the years before it, next to what happened.
 
-    Twelve rows per state. `prior_year` is the naive forecast that the model has to beat.
+    Twelve rows per state. `prior_year` is the naive forecast that the model has to beat. A past month is learnt from
+    as at most `spike_limit` times what is usual in its state.
     """
-    return forecast(materialize(_series(spark, data_dir)))
+    return forecast(materialize(_series(spark, data_dir)), spike_limit=spike_limit)
 
 
 def hour_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:

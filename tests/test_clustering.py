@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from roadmart.operators import kmeans_start
+from roadmart.operators.kmeans import kmeans_by_group
 from roadmart.plans.geography import maps, queries
 from tests.made_up import trusted_row, write_tables
 from tests.support import assert_same_rows
@@ -82,9 +82,13 @@ def test_patrol_sites_sit_amid_their_accidents_and_beat_bands_of_latitude(spark,
     assert_sound_sites(spark, request.getfixturevalue(folder))
 
 
-def test_patrol_sites_are_as_sound_when_a_state_is_too_scattered_for_the_fine_grid(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(kmeans_start, "MAX_FINE_CELLS", 10)
-    assert_sound_sites(spark, sample_dir)
+def test_a_large_and_scattered_state_moves_no_site_of_another(spark, sample_dir):
+    points = spark.createDataFrame(located_points(sample_dir)[["uf", "latitude", "longitude"]])
+    # Five squares far apart, which occupy 125,000 map cells.
+    scattered = spark.range(125_000).selectExpr("'zz'", "id div 5 % 125 / 60 - 20", "id % 5 * 8 + id div 625 / 60 - 73")
+    alone, beside = (kmeans_by_group(rows, "uf", 5, 0.005) for rows in (points, points.union(scattered)))
+    assert_same_rows(beside.where("uf != 'zz'"), alone)
+    assert_same_rows(beside.where("uf = 'zz'").select("points"), [(25_000,)] * 5)
 
 
 def assert_sound_sites(spark, data_dir: str) -> None:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadmart.plans.inputs import read_persons
-from roadmart.plans.models import age, factor_effects, fatality_risk, queries
+from roadmart.plans.models import age, factor_effects, fatality_risk, fitting, queries
 from roadmart.plans.persons import person_rows
 from roadmart.plans.trends.forecast import forecast
 from roadmart.plans.trends.monthly import monthly_accidents
@@ -116,6 +116,19 @@ def test_an_age_is_estimated_even_if_none_is_known(spark):
     assert 1 <= age.impute_ages(persons).first().filled_age <= 110
 
 
+@pytest.mark.parametrize("query", [queries.fatality_risk_model, queries.fatality_factor_effects])
+def test_a_fit_that_has_not_converged_is_an_error(spark, sample_dir, monkeypatch, query):
+    monkeypatch.setattr(fitting, "MAX_ITERATIONS", 2)
+    with pytest.raises(fitting.NotConvergedError):
+        query(spark, sample_dir)
+
+
+def test_too_many_factor_values_are_refused_and_not_cut(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(factor_effects, "MAX_TERMS", 5)
+    with pytest.raises(ValueError, match="more than 5 values"):
+        queries.fatality_factor_effects(spark, sample_dir)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
 def test_the_forecast_beats_repeating_last_year(spark, request, folder):
     months = monthly_accident_forecast(spark, request.getfixturevalue(folder)).toPandas()
