@@ -3,7 +3,7 @@
 import logging
 from argparse import ArgumentParser, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from roadmart import commands
 from roadmart.catalog import QUERIES, summary_of
@@ -60,8 +60,9 @@ def _parser() -> ArgumentParser:
 
 def _add_stages(add: AddCommand) -> None:
     run = add(commands.run, "raw", "trusted", "quarantine", "mart", "reports")
+    reload = add(commands.reload, "raw", "trusted", "quarantine", "mart", "reports")
     ingest = add(commands.ingest, "raw", "reports")
-    for command in (run, ingest):
+    for command in (run, reload, ingest):
         command.add_argument("archives", help="folder of ZIP files with the year in their names")
         command.add_argument("--date", type=date.fromisoformat, default=date.today(), help="date of the snapshot")
 
@@ -81,7 +82,7 @@ def _add_reports(add: AddCommand) -> None:
     dashboard = add(commands.dashboard, "mart", "reports")
     dashboard.add_argument("--years", type=int, nargs="+", default=Scope.years)
     dashboard.add_argument("--regions", nargs="*")
-    dashboard.add_argument("--states", nargs="*", default=(), help="lower-case codes; they win over --regions")
+    dashboard.add_argument("--states", nargs="*", help="lower-case codes; they win over --regions")
     dashboard.add_argument("--region-table", help="Parquet table of uf and regiao (default: the official regions)")
 
     reports = add(commands.reports, "mart", "reports")
@@ -91,8 +92,15 @@ def _add_reports(add: AddCommand) -> None:
 def _add_feed_jobs(add: AddCommand) -> None:
     gate = add(commands.gate, "trusted", "quarantine")
     revise = add(commands.revise, "trusted", "quarantine", "mart")
-    for command in (gate, revise):
+    history = add(commands.history, "trusted")
+    for command in (gate, revise, history):
         command.add_argument("data_dir", help="folder that holds report_feed.parquet")
+    history.add_argument("output", help="folder for the history")
+
+    recall = add(commands.recall)
+    recall.add_argument("history", help="folder of the history")
+    recall.add_argument("time", type=datetime.fromisoformat, help="in UTC, such as 2024-05-01T12:00")
+    recall.add_argument("output", help="new folder for the rows")
 
     stream = add(commands.stream)
     stream.add_argument("job", choices=commands.STREAMS)
@@ -117,9 +125,7 @@ def _add_tools(add: AddCommand) -> None:
     query.add_argument("data_dir", help="folder of input tables")
     query.add_argument("--output", help="new folder for the result as Parquet (default: show the first rows)")
 
-    export, compact, unused = add(commands.export), add(commands.compact), add(commands.unused)
-    for command in (export, compact, unused):
+    compact, unused = add(commands.compact), add(commands.unused)
+    for command in (compact, unused):
         command.add_argument("layer", help="folder of the layer")
-    for command in (export, compact):
-        command.add_argument("table", help="name of the table")
-    export.add_argument("output", help="new folder for the copy")
+    compact.add_argument("table", help="name of the table")

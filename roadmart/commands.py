@@ -16,14 +16,17 @@ from roadmart.plans.ingest.extracts import ingest_archives, records_per_year
 from roadmart.plans.mart.end_to_end import run_all_stages
 from roadmart.plans.mart.integrity import key_integrity
 from roadmart.plans.mart.refresh import refresh_mart
+from roadmart.plans.mart.reload import reload_archives
 from roadmart.plans.mart.star import Mart, build_mart
 from roadmart.plans.models import fatality_risk
 from roadmart.plans.persons import person_rows
 from roadmart.plans.reports import sections
 from roadmart.plans.trusted.feed import GatedFeed, publish_batches
+from roadmart.plans.trusted.history import rows_as_of, store_history
 from roadmart.plans.trusted.load import load_latest_snapshot
 from roadmart.plans.trusted.revisions import revise_trusted
 from roadmart.plans.trusted.storage import read_trusted
+from roadmart.sources import files
 from roadmart.sources.archives import read_archive_folder
 from roadmart.sources.layers import Layer, publish_tables
 from roadmart.sources.snapshots import latest_snapshot
@@ -62,6 +65,11 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_all_stages(read_archive_folder(spark, args.archives), _folders(args), args.date).table_sizes()
 
 
+def reload(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load new archives, through a new raw folder, over existing tables, and show what changed in each."""
+    return reload_archives(read_archive_folder(spark, args.archives), _folders(args), args.date)
+
+
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Audit a raw snapshot and store the findings in <reports>/audit."""
     folders = _folders(args)
@@ -107,6 +115,18 @@ def revise(spark: SparkSession, args: Namespace) -> DataFrame:
     return refresh_mart(revised, folders.mart).table_sizes()
 
 
+def history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store every version of each accident, from the unrevised trusted layer and the report feed."""
+    feed = GatedFeed.of(read_table(spark, args.data_dir, "report_feed"))
+    versions = store_history(read_trusted(spark, _folders(args).trusted), feed, args.output)
+    return versions.groupBy("version_no").agg(F.count("*").alias("accidents")).orderBy("version_no")
+
+
+def recall(spark: SparkSession, args: Namespace) -> None:
+    """Write the trusted rows that were current at a given time, from a stored history."""
+    rows_as_of(spark, args.history, args.time).write.parquet(args.output)
+
+
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and store the fatality risk model on the trusted layer, and show its held-out quality."""
     persons = person_rows(read_trusted(spark, _folders(args).trusted))
@@ -136,21 +156,17 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return None
 
 
-def export(spark: SparkSession, args: Namespace) -> None:
-    """Copy a layer's current table to a plain Parquet folder, for tools that do not know about layers."""
-    Layer(spark, args.layer).read(args.table).write.parquet(args.output)
-
-
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table that has grown by many small appends into few large files."""
     layer = Layer(spark, args.layer)
-    layer.compact(args.table)
+    partitions = {name.partition("=")[0] for name in files.names_in(spark, layer.path(args.table)) if "=" in name}
+    layer.replace(args.table, layer.read(args.table).hint("rebalance", *map(F.col, partitions)), *partitions)
     layer.publish()
 
 
 def unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of a layer that its current tables do not use."""
-    for folder in Layer(spark, args.layer).unused_loads():
+    """List the folders of a layer that hold superseded or unpublished files, and that can be removed."""
+    for folder in Layer(spark, args.layer).unused_folders():
         print(folder)
 
 

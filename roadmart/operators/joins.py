@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadmart.sources import files
+from roadmart.sources.scratch import materialize
 
 # A lookup is broadcast only if its files are no larger than this.
 BROADCAST_LIMIT_BYTES = 4 * 2**20
@@ -21,9 +22,9 @@ BROADCAST_LIMIT_BYTES = 4 * 2**20
 # A key with fewer rows than this never holds a task up.
 HOT_KEY_ROWS = 20_000
 
-# Only the heaviest keys are salted, which bounds what is collected. The others are joined as usual, and none of them
-# can hold more than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# The heaviest keys are salted, one per shuffle partition and at least this many, which bounds what is collected. No
+# other key can then hold more rows than an average task.
+MIN_HOT_KEYS = 1_000
 
 # A hot key is cut into one slice per shuffle partition, and at least this many so that they hash evenly.
 MIN_SLICES = 64
@@ -40,8 +41,13 @@ class HotKeys:
     def find(cls, rows: DataFrame, on: Sequence[str]) -> Self:
         """Count the rows per key. Runs one job, which reads only the key columns."""
         counts = rows.groupBy(F.xxhash64(*on).alias("key_hash")).agg(F.count("*").alias("key_rows"))
-        heaviest = counts.where(F.col("key_rows") >= HOT_KEY_ROWS).orderBy(F.desc("key_rows")).take(MAX_HOT_KEYS)
-        return cls(rows.select(*on).schema, tuple(row.key_hash for row in heaviest))
+        return cls.from_counts(counts, rows.select(*on).schema)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, key: StructType) -> Self:
+        """Pick them from a table of each `key_hash` with its `key_rows`."""
+        hot = counts.where(F.col("key_rows") >= HOT_KEY_ROWS).orderBy(F.desc("key_rows"))
+        return cls(key, tuple(row.key_hash for row in hot.take(max(MIN_HOT_KEYS, shuffle_partitions(counts)))))
 
     def join(self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """The result of `rows.join(lookup, on, how)`, for an inner, left, left semi or left anti join.
@@ -50,12 +56,12 @@ class HotKeys:
         """
         if not self.hashes:
             return rows.join(lookup, list(on), how)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = F.when(self._is_hot(), max(MIN_SLICES, partitions)).otherwise(1)
+        slices = max(MIN_SLICES, shuffle_partitions(rows))
         # The partition separates even identical rows, and unlike a random salt it is the same when a task is retried.
         salt = F.hash(F.spark_partition_id(), *rows.columns)
-        sliced = rows.withColumn("_slice", F.pmod(salt, slices))
-        copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        sliced = rows.withColumn("_slice", F.when(self._is_hot(), F.pmod(salt, slices)).otherwise(0))
+        last_slice = F.when(self._is_hot(), slices - 1).otherwise(0)
+        copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), last_slice)))
         return sliced.join(copied, [*on, "_slice"], how).drop("_slice")
 
     def _is_hot(self) -> Column:
@@ -64,6 +70,11 @@ class HotKeys:
         return F.xxhash64(*key).isin(*self.hashes)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session of these rows shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a lookup with few rows per key, spreading the hot keys of `rows` over many tasks.
 
@@ -84,13 +95,25 @@ def lookup_join(
     return salted_join(rows, lookup, on, how)
 
 
+def stored_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many rows to the plain scan of a stored table, by broadcast if its files are small.
+
+    Otherwise both sides come straight from a shuffle, so Spark itself splits a hot key and no job has to look for one.
+    """
+    return rows.join(F.broadcast(table) if _files_fit(table, BROADCAST_LIMIT_BYTES) else table, list(on), how)
+
+
 def with_distinct_count(rows: DataFrame, key: str, column: str, name: str) -> DataFrame:
     """Put on each row, as `name`, the number of distinct values of `column` among all rows with its non-null `key`.
 
-    A window would sort a whole key in one task; this aggregates first and joins the counts back.
+    A window would sort a whole key in one task; this aggregates first and joins the counts back. The same aggregate
+    shows the hot keys, so the rows are read twice in all.
     """
-    counts = rows.groupBy(key).agg(F.count_distinct(column).alias(name))
-    return salted_join(rows, counts, [key], "left")
+    counts = materialize(rows.groupBy(key).agg(F.count_distinct(column).alias(name), F.count("*").alias("key_rows")))
+    if _files_fit(counts, BROADCAST_LIMIT_BYTES):
+        return rows.join(F.broadcast(counts.drop("key_rows")), key, "left")
+    hot = HotKeys.from_counts(counts.withColumn("key_hash", F.xxhash64(key)), rows.select(key).schema)
+    return hot.join(rows, counts.drop("key_rows"), [key], "left")
 
 
 def with_total(groups: DataFrame, measure: str, name: str) -> DataFrame:

@@ -1,31 +1,69 @@
 """Merging rows into a table of a layer by key. Doing so twice has the effect of doing it once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roadmart.operators.joins import lookup_join
-from roadmart.operators.unions import union_all
+from roadmart.operators.joins import stored_join
+from roadmart.sources import files
 from roadmart.sources.layers import Layer
 
+# Up to so many keys are looked up in the files' statistics, dictionaries and Bloom filters.
+MAX_LISTED_KEYS = 200
+
+
+def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored table whose non-null `key` occurs in the materialized rows `wanted`.
+
+    A few keys reach the scan as a list, and many as a range, so it skips what cannot hold them.
+    """
+    listed = [row[0] for row in wanted.select(key).distinct().take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return stored.where(F.col(key).isin(listed))
+    in_range = stored.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
+    return _filter_by_keys(in_range, wanted, key, "left_semi")
+
+
+def rows_without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` does not occur in the stored or materialized rows `unwanted`."""
+    return _filter_by_keys(rows, unwanted, key, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
+    # The hint parts the aggregate from the join, so that Spark can still split a hot key of `rows`.
+    return stored_join(rows, others.select(key).distinct().hint("rebalance"), [key], how).select(rows.columns)
+
 
 def append_new(layer: Layer, table: str, rows: DataFrame, key: str, partition_by: str | None = None) -> None:
     """Add the rows whose unique `key` the table does not hold yet."""
     if table in layer:
-        rows = rows.join(layer.read(table).select(key), key, "left_anti").select(rows.columns)
-    layer.append(table, rows, partition_by)
+        known = rows_with_keys(layer.read(table, rows.schema).select(key), rows, key)
+        rows = rows.join(known, key, "left_anti").select(rows.columns)
+    layer.append(table, rows, partition_by, [key])
 
 
-def upsert(layer: Layer, table: str, rows: DataFrame, key: str, partition_by: str) -> None:
-    """Replace all stored rows of each `key` that occurs in `rows`, wherever they lie, and insert new keys.
+def upsert(
+    layer: Layer,
+    table: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    partition_by: str | None = None,
+    dropped: DataFrame | None = None,
+) -> None:
+    """Replace all stored rows of each key in `rows`, wherever they lie, insert new keys, and remove those `dropped`.
 
-    Only the folders that hold a replaced key are rewritten, so new keys cost no more than an append. `rows` is read
-    several times and must be materialized. Columns that are new to the table are null in its older rows.
+    The key is the first of `keys`; the others serve later lookups. Only the files that hold a changed key are
+    rewritten, so new keys cost no more than an append. `rows` has the table's columns and must be materialized.
     """
-    if table not in layer:
-        layer.replace(table, rows, partition_by)
-        return
-    keys = rows.select(key).distinct()
-    outgoing = layer.read_with_folder(table).select(key, "folder").distinct().join(keys, key, "left_semi")
-    touched = [row.folder for row in outgoing.select("folder").distinct().collect()]
-    neighbours = layer.read(table, touched)
-    staying = lookup_join(neighbours, keys, [key], "left_anti").select(neighbours.columns)
-    layer.replace_folders(table, touched, union_all(staying, rows))
+    key, touched = keys[0], []
+    changed = rows.select(key) if dropped is None else rows.select(key).union(dropped.select(key))
+    if table in layer:
+        stored = layer.read(table, rows.schema).select(key, "_metadata.file_path")
+        found = rows_with_keys(stored, changed, key).select("file_path").distinct().collect()
+        touched = files.relative_paths(layer.spark, layer.path(table), [row.file_path for row in found])
+    if touched:
+        reader = layer.spark.read.schema(rows.schema).option("basePath", layer.path(table))
+        neighbours = reader.parquet(*(f"{layer.path(table)}/{name}" for name in touched))
+        rows = rows.unionByName(rows_without_keys(neighbours, changed, key))
+    layer.replace_files(table, touched, rows, partition_by, keys)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from roadmart.functions.columns import sum_if, sum_or_zero
 from roadmart.layouts import RAW_COLUMNS
 from roadmart.plans.folders import Folders
-from roadmart.sources.archives import OK, archive_records, inspect_archives
+from roadmart.sources.archives import OK, inspect_archives, inventory_of, records_of, unpack_archives
 from roadmart.sources.layers import publish_tables
+from roadmart.sources.scratch import temporary_table
 from roadmart.sources.snapshots import list_snapshots, write_snapshot
 
 log = logging.getLogger(__name__)
@@ -19,22 +20,35 @@ INVENTORY_TABLE = "archive_inventory"
 ALL_YEARS = "total"
 
 
+class NoUsableArchiveError(FileNotFoundError):
+    """No download can be read. The `inventory` says what is wrong with each."""
+
+    def __init__(self, inventory: DataFrame, folder: str):
+        super().__init__(f"no usable archive, so no snapshot was written; see {folder}")
+        self.inventory = inventory
+
+
 def ingest_archives(archives: DataFrame, folders: Folders, day: date) -> DataFrame | None:
-    """Stack the records of all usable archives into the snapshot of `day`.
+    """Stack the records of all usable archives into the snapshot of `day`, unpacking and parsing each archive once.
 
     Returns the inventory, which says what became of each archive and is stored in <reports>/ingest. If a snapshot of
-    any date exists, nothing is written and None is returned.
+    any date exists, nothing is written and None is returned. Raises `NoUsableArchiveError` rather than store an empty
+    snapshot, which would keep later runs from writing one.
     """
     spark = archives.sparkSession
     if list_snapshots(spark, folders.raw):
         log.info("%s already holds a snapshot; nothing was written", folders.raw)
         return None
-    # The inventory comes first, so that no finished snapshot is ever without one.
-    reports = publish_tables(spark, f"{folders.reports}/ingest", {INVENTORY_TABLE: inspect_archives(archives)})
-    inventory = reports.read(INVENTORY_TABLE)
-    if skipped := inventory.where(F.col("status") != OK).count():
-        log.warning("unusable archives skipped: %d; see the table %s in %s", skipped, INVENTORY_TABLE, reports.folder)
-    write_snapshot(archive_records(archives).select(*RAW_COLUMNS), folders.raw, day)
+    with temporary_table(unpack_archives(archives)) as unpacked:
+        # The inventory comes first, so that no finished snapshot is ever without one.
+        reports = publish_tables(spark, f"{folders.reports}/ingest", {INVENTORY_TABLE: inventory_of(unpacked)})
+        inventory = reports.read(INVENTORY_TABLE)
+        usable, skipped = inventory.agg(F.count_if(F.col("status") == OK), F.count_if(F.col("status") != OK)).first()
+        if not usable:
+            raise NoUsableArchiveError(inventory, reports.path(INVENTORY_TABLE))
+        if skipped:
+            log.warning("unusable archives skipped: %d; see %s", skipped, reports.path(INVENTORY_TABLE))
+        write_snapshot(records_of(unpacked).select(*RAW_COLUMNS), folders.raw, day)
     return inventory
 
 

@@ -23,10 +23,16 @@ def ingest_raw_snapshot(spark: SparkSession, data_dir: str, day: date = SNAPSHOT
     """Store all downloads as one dated raw snapshot, and account for what was read.
 
     The snapshot is the unchanging source of every later load. Returns a row for each year and one called 'total', with
-    the `archives` seen, those `skipped` as unusable, and the `records` stored.
+    the `archives` seen, those `skipped` as unusable, and the `records` stored. If all are skipped, an error is logged
+    and no snapshot is stored.
     """
     archives = read_table(spark, data_dir, "extract_archives")
-    return extracts.records_per_year(extracts.ingest_archives(archives, Folders.scratch(spark), day))
+    try:
+        inventory = extracts.ingest_archives(archives, Folders.scratch(spark), day)
+    except extracts.NoUsableArchiveError as error:
+        log.error("%s", error)
+        inventory = error.inventory
+    return extracts.records_per_year(inventory)
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ from roadmart.plans.trusted.load import load_latest_snapshot
 def run_all_stages(archives: DataFrame, folders: Folders, day: date) -> Mart:
     """Ingest, clean and model, each stage reading what the one before stored.
 
-    Every stage publishes in one step, so after a stop the whole can be run again: a finished snapshot is kept and the
-    later layers are replaced. Raises `ContractViolation`, and builds no mart, if the data contract fails.
+    The tables of an earlier load are replaced in their folders. After a stop the whole can be run again, and keeps a
+    finished snapshot. Raises `ContractViolation` if the data contract fails, when only the quarantine is replaced, and
+    `NoUsableArchiveError`, with no table changed, if there is nothing to load.
     """
     spark = archives.sparkSession
     ingest_archives(archives, folders, day)

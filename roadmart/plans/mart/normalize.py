@@ -28,22 +28,22 @@ def normalize(persons: DataFrame, output_dir: str) -> Layer:
     vehicles = persons.where(is_identified("id_veiculo")).select("id", "id_veiculo").distinct()
     causes = persons.where(F.col("causa_acidente") != UNKNOWN_CATEGORY).select("id", "causa_acidente").distinct()
     layer = Layer(persons.sparkSession, output_dir)
-    layer.replace_all({PERSONS: people, VEHICLES: vehicles, CAUSES: causes})
-    layer.replace(ACCIDENTS, _accidents(persons, layer))
+    parts = layer.replace_all({PERSONS: people, VEHICLES: vehicles, CAUSES: causes})
+    layer.replace(ACCIDENTS, _accidents(persons, parts))
     layer.publish()
     return layer
 
 
-def _accidents(persons: DataFrame, parts: Layer) -> DataFrame:
+def _accidents(persons: DataFrame, parts: dict[str, DataFrame]) -> DataFrame:
     """Per accident the date, state and highway found on most of its rows, and the counts of its stored parts.
 
     Votes and parts are stacked and reduced in one aggregation, which needs no join and combines on the map side.
     """
     stacked = union_all(
         _votes(persons),
-        parts.read(PERSONS).select("id", "died"),
-        parts.read(VEHICLES).select("id", F.lit(True).alias("is_vehicle")),
-        parts.read(CAUSES).select("id", F.lit(True).alias("is_cause")),
+        parts[PERSONS].select("id", "died"),
+        parts[VEHICLES].select("id", F.lit(True).alias("is_vehicle")),
+        parts[CAUSES].select("id", F.lit(True).alias("is_cause")),
     )
     return stacked.groupBy("id").agg(
         *(_most_voted(name).alias(name) for name in _VOTED),

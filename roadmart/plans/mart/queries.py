@@ -1,5 +1,7 @@
 """Dimensional modelling over the input tables of a data folder."""
 
+import logging
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,19 +10,23 @@ from pyspark.sql import functions as F
 from roadmart.domain import SNAPSHOT_DAY
 from roadmart.layouts import KEY_COLUMNS
 from roadmart.plans.folders import Folders
-from roadmart.plans.inputs import read_persons, store_scratch_mart
+from roadmart.plans.ingest.extracts import NoUsableArchiveError
+from roadmart.plans.inputs import read_persons, read_raw, store_scratch_mart
 from roadmart.plans.mart import normalize, summaries, tables
 from roadmart.plans.mart.end_to_end import run_all_stages
 from roadmart.plans.mart.integrity import key_integrity
 from roadmart.plans.mart.refresh import refresh_mart
+from roadmart.plans.mart.reload import reload_archives
 from roadmart.plans.mart.star import Mart, build_mart
 from roadmart.plans.trusted.feed import GatedFeed
-from roadmart.plans.trusted.load import ContractViolation
+from roadmart.plans.trusted.load import ContractViolation, load_trusted
 from roadmart.plans.trusted.revisions import current_reports
 from roadmart.session import run_together
 from roadmart.sources.scratch import scratch_folder
 from roadmart.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 _WIDE_COLUMNS = (
     "id_acidente_original",
     "id_veiculo_original",
@@ -100,7 +106,7 @@ def kpi_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_star_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star schema, register its tables and view for SQL, and report the rows of each table.
 
-    The four tables are published in one step, so a reader never meets a new fact beside old dimensions.
+    The four tables are plain Parquet folders. They are replaced together, and only once all four have been written.
     """
     return build_mart(spark, table_path(data_dir, "trusted_persons"), scratch_folder(spark, "mart")).table_sizes()
 
@@ -116,17 +122,32 @@ def mart_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def archives_to_mart(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
     """Run ingestion, cleaning and modelling in order, and give each state's lethality from the finished mart.
 
-    Each stage reads what the one before stored. If the data contract fails, no mart is built and the result is empty.
+    Each stage reads what the one before stored. If no archive is usable or the data contract fails, no mart is built
+    and the result is empty.
     """
     archives = read_table(spark, data_dir, "extract_archives")
     try:
         persons = run_all_stages(archives, Folders.scratch(spark), day).person_rows()
-    except ContractViolation:
-        # The load has logged and stored its failures.
+    except (NoUsableArchiveError, ContractViolation) as error:
+        log.error("no mart was built: %s", error)
         persons = spark.createDataFrame([], "id bigint, uf string, fatal boolean")
     return summaries.state_lethality(persons)
 
 
+def reload_layers(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
+    """Publish the raw rows, load the archives over the same tables, and report what changed in each.
+
+    Six rows: trusted, quarantine and the four mart tables. `rows_after` is `rows_before` plus `rows_added` less
+    `rows_removed`, all as a plain Parquet reader of the table's folder finds them.
+    """
+    folders = Folders.scratch(spark)
+    # A failed load has logged and stored its failures.
+    with suppress(ContractViolation):
+        load_trusted(read_raw(spark, data_dir), folders)
+        build_mart(spark, folders.trusted, folders.mart)
+    return reload_archives(read_table(spark, data_dir, "extract_archives"), folders, day)
+
+
 def refresh_mart_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart, then apply the feed's revised accidents to it without a rebuild.
 

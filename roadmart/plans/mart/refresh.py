@@ -1,11 +1,11 @@
 """Bring a stored mart up to date with revised accidents, without rebuilding it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from roadmart.operators.merges import upsert
+from roadmart.functions import dates
+from roadmart.operators.merges import rows_with_keys, rows_without_keys, upsert
 from roadmart.plans.mart import tables
-from roadmart.plans.mart.star import CALENDAR, FACT, LOCATIONS, ROLES, Mart
+from roadmart.plans.mart.star import CALENDAR, FACT, FACT_KEYS, LOCATIONS, ROLES, Mart
 from roadmart.plans.trusted.storage import YEAR
 from roadmart.session import run_together
 from roadmart.sources.layers import Layer
@@ -17,36 +17,34 @@ _ACCIDENT = "id_acidente_original"
 def refresh_mart(revised: DataFrame, mart_dir: str) -> Mart:
     """Replace or add the accidents in `revised`, trusted rows of whole accidents, so the mart equals a full rebuild.
 
-    Only the years that revised accidents leave or enter are rewritten. All four tables are published in one step, so a
-    stopped refresh changes nothing, and a repeated one gives the same mart.
+    The stored tables are only ever searched for keys of the revised accidents, and only the files that hold a changed
+    row are rewritten. All four tables are published together, and a repeated refresh gives the same mart.
     """
     spark = revised.sparkSession
-    layer = Layer(spark, mart_dir)
-    old_fact = layer.read(FACT)
-    released, _ = run_together(
-        spark,
-        lambda: materialize(_keys_of_accidents(old_fact, revised)),
-        lambda: upsert(layer, FACT, materialize(tables.fact(revised)), _ACCIDENT, partition_by=YEAR),
-    )
-    fact = layer.read(FACT)
-    layer.replace_all(
-        {
-            CALENDAR: tables.calendar(fact, "id_data"),
-            LOCATIONS: _refreshed(layer.read(LOCATIONS), "id_localidade", tables.locations(revised), released, fact),
-            ROLES: _refreshed(layer.read(ROLES), "id_envolvido", tables.roles(revised), released, fact),
-        }
-    )
-    layer.publish()
-    return Mart.load(spark, mart_dir)
+    layer, old = Layer(spark, mart_dir), Mart.load(spark, mart_dir)
+    incoming = materialize(tables.fact(revised))
+    outgoing = materialize(rows_with_keys(old.fact, incoming, _ACCIDENT))
 
+    def unused(key: str) -> DataFrame:
+        """The values of a fact column that leave with the replaced rows."""
+        released = materialize(outgoing.select(key).subtract(incoming.select(key)))
+        users = rows_with_keys(old.fact.select(key, _ACCIDENT), released, key)
+        return released.subtract(rows_without_keys(users, incoming, _ACCIDENT).select(key).distinct())
 
-def _keys_of_accidents(fact: DataFrame, accidents: DataFrame) -> DataFrame:
-    """The location and role keys that the fact uses for the accidents with the given `id`."""
-    ids = accidents.select(F.col("id").alias(_ACCIDENT)).distinct()
-    return fact.select(_ACCIDENT, "id_localidade", "id_envolvido").distinct().join(ids, _ACCIDENT, "left_semi")
+    def refresh_dimension(table: str, stored: DataFrame, needed: DataFrame, key: str) -> None:
+        new = needed.join(rows_with_keys(stored, incoming, key), key, "left_anti")
+        upsert(layer, table, materialize(new), [key], dropped=materialize(unused(key)))
 
+    def refresh_calendar() -> None:
+        years = old.fact.select(YEAR).union(incoming.select(YEAR)).distinct().subtract(unused(YEAR))
+        layer.replace(CALENDAR, tables.calendar(years.select(dates.year_start(YEAR).alias("day")), "day"))
 
-def _refreshed(dimension: DataFrame, key: str, incoming: DataFrame, released: DataFrame, fact: DataFrame) -> DataFrame:
-    """A dimension with the `incoming` rows, and without the `released` keys that the new `fact` no longer uses."""
-    unused = released.select(key).distinct().join(fact.select(key).distinct(), key, "left_anti")
-    return dimension.join(unused.union(incoming.select(key)), key, "left_anti").unionByName(incoming)
+    run_together(
+        spark,
+        lambda: upsert(layer, FACT, incoming, FACT_KEYS, partition_by=YEAR),
+        lambda: refresh_dimension(LOCATIONS, old.locations, tables.locations(revised), "id_localidade"),
+        lambda: refresh_dimension(ROLES, old.roles, tables.roles(revised), "id_envolvido"),
+        refresh_calendar,
+    )
+    layer.publish()
+    return Mart.load(spark, mart_dir)

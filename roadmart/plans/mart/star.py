@@ -1,12 +1,13 @@
 """The star schema as a whole: building, storing, loading and joining it."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.operators.joins import lookup_join
+from roadmart.operators.joins import lookup_join, stored_join
 from roadmart.operators.unions import labelled_union
 from roadmart.plans.mart import tables
 from roadmart.plans.mart.summaries import state_totals
@@ -24,6 +25,9 @@ STATE_VIEW = "v_kpi_envolvidos_por_uf"
 # The key on which the fact joins each dimension.
 DIMENSION_KEYS = {CALENDAR: "id_data", LOCATIONS: "id_localidade", ROLES: "id_envolvido"}
 
+# A refresh looks fact rows up by accident and by place.
+FACT_KEYS = ("id_acidente_original", "id_localidade")
+
 
 @dataclass(frozen=True)
 class Mart:
@@ -36,27 +40,29 @@ class Mart:
 
     @classmethod
     def of(cls, trusted: DataFrame) -> Self:
-        """The mart of trusted rows, not yet stored."""
-        calendar = tables.calendar(trusted, "data_inversa")
-        return cls(calendar, tables.locations(trusted), tables.roles(trusted), tables.fact(trusted))
+        """The mart of trusted rows, not yet stored. It takes one scan for the dimensions and two for the fact."""
+        values, fact = run_together(
+            trusted.sparkSession, lambda: tables.dimension_values(trusted), lambda: tables.fact(trusted)
+        )
+        return cls(tables.calendar(values, "data_inversa"), tables.locations(values), tables.roles(values), fact)
 
     @classmethod
     def load(cls, spark: SparkSession, mart_dir: str) -> Self:
         """The mart last published in a folder. Raises `MissingTableError` naming a table that is absent."""
         layer = Layer(spark, mart_dir)
-        return cls(layer.read(CALENDAR), layer.read(LOCATIONS), layer.read(ROLES), layer.read(FACT))
+        return cls(*run_together(spark, *(partial(layer.read, name) for name in (*DIMENSION_KEYS, FACT))))
 
     def store(self, mart_dir: str) -> Self:
-        """Replace the four stored tables in one step, and return the stored mart."""
+        """Replace the four stored tables together, and return the stored mart."""
         spark = self.fact.sparkSession
         layer = Layer(spark, mart_dir)
         run_together(
             spark,
-            lambda: layer.replace(FACT, self.fact, partition_by=YEAR),
+            lambda: layer.replace(FACT, self.fact, partition_by=YEAR, keys=FACT_KEYS),
             lambda: layer.replace_all({CALENDAR: self.calendar, LOCATIONS: self.locations, ROLES: self.roles}),
         )
         layer.publish()
-        return self.load(spark, mart_dir)
+        return type(self)(*map(layer.read, (*DIMENSION_KEYS, FACT)))
 
     def with_materialized_dimensions(self) -> Self:
         """A mart that is not stored, with its dimensions computed so that joins to them can go by their real size."""
@@ -87,9 +93,9 @@ class Mart:
         """The fact with all attributes of its three dimensions, which should be stored or materialized."""
         wide = self.fact.drop(*tables.SCOPE_COLUMNS, "latitude", "longitude")
         # Locations come first: only that join is likely to shuffle, and the rows are still narrow.
-        wide = lookup_join(wide, self.locations, [DIMENSION_KEYS[LOCATIONS]])
-        wide = lookup_join(wide, self.calendar, [DIMENSION_KEYS[CALENDAR]])
-        return lookup_join(wide, self.roles, [DIMENSION_KEYS[ROLES]])
+        wide = stored_join(wide, self.locations, [DIMENSION_KEYS[LOCATIONS]])
+        wide = stored_join(wide, self.calendar, [DIMENSION_KEYS[CALENDAR]])
+        return stored_join(wide, self.roles, [DIMENSION_KEYS[ROLES]])
 
     def person_rows(self) -> DataFrame:
         """The fact in the shape that analyses read, with the accident's number of `vehicles`."""

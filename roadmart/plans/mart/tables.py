@@ -13,6 +13,7 @@ from roadmart.functions.predicates import is_fatal
 from roadmart.layouts import KEY_COLUMNS
 from roadmart.operators.joins import with_distinct_count
 from roadmart.operators.ordering import number_rows
+from roadmart.sources.scratch import materialize
 
 # Copies of dimension attributes that are stored with the fact. Every dashboard query filters on them, and the location
 # dimension grows with the fact, so looking the state up there would shuffle both tables each time.
@@ -41,6 +42,12 @@ def calendar(days: DataFrame, day: str, first_year: int = FIRST_YEAR, last_year:
     )
 
 
+def dimension_values(trusted: DataFrame) -> DataFrame:
+    """All that the three dimensions need of trusted rows, from one scan: each place, role and year that go together."""
+    new_year = dates.year_start(F.year("data_inversa")).alias("data_inversa")
+    return materialize(trusted.select(*_LOCATION, "tipo_envolvido", new_year).distinct())
+
+
 def locations(trusted: DataFrame) -> DataFrame:
     """Every distinct state and exact point, null coordinates included, under its key."""
     return trusted.select(*_LOCATION).distinct().select(location_key().alias("id_localidade"), *_LOCATION)

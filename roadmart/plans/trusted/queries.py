@@ -6,14 +6,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.layouts import TRUSTED_COLUMNS
 from roadmart.plans.folders import Folders
 from roadmart.plans.inputs import read_raw
-from roadmart.plans.trusted import cleaning, feed, revisions, storage
+from roadmart.plans.trusted import cleaning, feed, history, revisions, storage
 from roadmart.plans.trusted.load import ContractViolation, load_trusted
 from roadmart.session import run_together
 from roadmart.sources.csv_contents import decode_csv
-from roadmart.sources.layers import Layer
+from roadmart.sources.scratch import scratch_folder
 from roadmart.sources.snapshots import NoSnapshotError, latest_listed_snapshot
 from roadmart.sources.tables import read_table
 
@@ -128,4 +127,15 @@ def upsert_revised_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: storage.store_trusted(read_table(spark, data_dir, "trusted_persons"), folders.trusted),
     )
     revisions.revise_trusted(gated, folders)
-    return Layer(spark, folders.trusted).read(storage.TRUSTED_TABLE).select(*TRUSTED_COLUMNS, "batch_id")
+    return revisions.read_revised(spark, folders.trusted)
+
+
+def accident_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each accident, so that figures from before a revision can be reproduced.
+
+    One row per version. It holds from `valid_from`, which is null for rows of the trusted table, until just before
+    `valid_to`, which is null for the current one. A report that changes nothing starts no version.
+    """
+    gated = feed.GatedFeed.of(read_table(spark, data_dir, "report_feed"))
+    trusted = read_table(spark, data_dir, "trusted_persons")
+    return history.store_history(trusted, gated, scratch_folder(spark, "history"))

@@ -1,15 +1,16 @@
 """Late and corrected reports. A report is all records of one accident in one batch, and replaces the accident whole."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.operators.joins import salted_join
-from roadmart.operators.merges import upsert
+from roadmart.layouts import TRUSTED_COLUMNS
+from roadmart.operators.joins import salted_join, stored_join
+from roadmart.operators.merges import rows_with_keys, upsert
 from roadmart.plans.folders import Folders
 from roadmart.plans.trusted.feed import REPORT_KEY, REPORT_ORDER, GatedFeed
-from roadmart.plans.trusted.storage import TRUSTED_TABLE, YEAR, with_year
+from roadmart.plans.trusted.storage import APPLIED_SCHEMA, APPLIED_TABLE, TRUSTED_TABLE, YEAR, read_trusted, with_year
 from roadmart.session import run_together
-from roadmart.sources.layers import Layer
+from roadmart.sources.layers import Layer, MissingTableError
 from roadmart.sources.scratch import materialize
 
 
@@ -28,18 +29,28 @@ def current_reports(records: DataFrame, applied: DataFrame | None = None) -> Dat
 def revise_trusted(feed: GatedFeed, folders: Folders) -> DataFrame:
     """Replace each accident of the stored trusted table by its latest published report, and insert new ones.
 
-    Revised rows remember their report, so feeds can be applied twice or in any order. Returns the rows written, from
-    which the mart can be refreshed.
+    The layer remembers which report it applied, so feeds can come twice or in any order. Only the files that hold a
+    revised accident are rewritten. Returns the rows written, from which the mart can be refreshed.
     """
     spark = feed.records.sparkSession
-    layer = Layer(spark, folders.trusted)
-    stored = layer.read(TRUSTED_TABLE)
-    applied = stored.where(F.col("batch_id").isNotNull()) if "batch_id" in stored.columns else None
-    revised, _ = run_together(
+    layer, records = Layer(spark, folders.trusted), feed.published_records()
+    if TRUSTED_TABLE not in layer:
+        raise MissingTableError(f"no table {TRUSTED_TABLE} to revise in {layer.folder}")
+    applied = None
+    if APPLIED_TABLE in layer:
+        applied = rows_with_keys(layer.read(APPLIED_TABLE, APPLIED_SCHEMA), records, "id")
+    revised = current_reports(records, applied)
+    run_together(
         spark,
-        lambda: current_reports(feed.published_records(), applied),
+        lambda: upsert(layer, TRUSTED_TABLE, with_year(revised.select(*TRUSTED_COLUMNS)), ["id"], partition_by=YEAR),
+        lambda: upsert(layer, APPLIED_TABLE, revised.select(*REPORT_KEY).distinct(), ["id"]),
         lambda: feed.store_unreadable(folders.quarantine),
     )
-    upsert(layer, TRUSTED_TABLE, with_year(revised), "id", partition_by=YEAR)
     layer.publish()
     return revised
+
+
+def read_revised(spark: SparkSession, trusted_dir: str) -> DataFrame:
+    """A revised trusted table with the `batch_id` of each row's report, which is null for untouched accidents."""
+    applied = Layer(spark, trusted_dir).read(APPLIED_TABLE, APPLIED_SCHEMA)
+    return stored_join(read_trusted(spark, trusted_dir), applied.drop("sent_at"), ["id"], "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.layouts import TRUSTED_COLUMNS
+from roadmart.layouts import TRUSTED_COLUMNS, TRUSTED_SCHEMA
 from roadmart.plans.trusted.cleaning import TRUSTED_CONTRACT
 from roadmart.sources import files
 from roadmart.sources.layers import Layer, publish_tables
@@ -11,6 +11,10 @@ from roadmart.sources.layers import Layer, publish_tables
 TRUSTED_TABLE = "trusted_persons"
 QUARANTINE_TABLE = "quarantine"
 
+# The report that each revised accident of the trusted table comes from.
+APPLIED_TABLE = "applied_reports"
+APPLIED_SCHEMA = "id bigint, sent_at timestamp_ntz, batch_id bigint"
+
 # Records from the feed are kept apart from the tables that a full load replaces.
 FEED_TRUSTED_TABLE = f"feed_{TRUSTED_TABLE}"
 FEED_QUARANTINE_TABLE = f"feed_{QUARANTINE_TABLE}"
@@ -27,24 +31,31 @@ def with_year(trusted: DataFrame) -> DataFrame:
 def store_trusted(trusted: DataFrame, trusted_dir: str) -> Layer:
     """Replace the trusted table."""
     layer = Layer(trusted.sparkSession, trusted_dir)
-    layer.replace(TRUSTED_TABLE, with_year(trusted), partition_by=YEAR)
-    layer.publish()
+    layer.replace(TRUSTED_TABLE, with_year(trusted), partition_by=YEAR, keys=["id"])
+    publish_full_load(layer)
     return layer
 
 
+def publish_full_load(layer: Layer) -> None:
+    """Publish a staged trusted table, to which no report has been applied yet."""
+    if APPLIED_TABLE in layer:
+        layer.replace(APPLIED_TABLE, layer.read(APPLIED_TABLE, APPLIED_SCHEMA).limit(0))
+    layer.publish()
+
+
 def store_quarantine(rejected: DataFrame, quarantine_dir: str) -> DataFrame:
     """Replace the quarantine table, also by an empty one, and return it as stored."""
     return publish_tables(rejected.sparkSession, quarantine_dir, {QUARANTINE_TABLE: rejected}).read(QUARANTINE_TABLE)
 
 
 def read_trusted(spark: SparkSession, trusted_dir: str) -> DataFrame:
-    """The trusted columns of a published layer, or of plain Parquet files that another tool wrote.
+    """The trusted columns of a published layer, or of a folder of Parquet files such as its table.
 
     Raises `MissingTableError` if there is neither.
     """
-    names = {entry.name for entry in files.entries(spark, trusted_dir)}
+    names = set(files.names_in(spark, trusted_dir))
     if names and names.isdisjoint({TRUSTED_TABLE, FEED_TRUSTED_TABLE}):
         stored = spark.read.parquet(trusted_dir).withColumn("data_inversa", F.to_date("data_inversa"))
     else:
-        stored = Layer(spark, trusted_dir).read(TRUSTED_TABLE)
+        stored = Layer(spark, trusted_dir).read(TRUSTED_TABLE, TRUSTED_SCHEMA)
     return TRUSTED_CONTRACT.conform(stored).select(*TRUSTED_COLUMNS)

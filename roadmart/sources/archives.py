@@ -5,24 +5,29 @@ import lzma
 import struct
 import zipfile
 import zlib
-from itertools import chain
+from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.sources import files
-from roadmart.sources.csv_contents import PIECE_BYTES, cut_csv, decode_csv, map_contents, piece_records
+from roadmart.layouts import RAW_COLUMNS
+from roadmart.sources import csv_contents, files
+from roadmart.sources.csv_contents import PIECE_FIELDS, decode_pieces, map_contents
+from roadmart.sources.csv_text import Records, cut_csv, read_header
 
 # The status of an archive: usable, sound but without a CSV member, or damaged.
 OK = "ok"
 NO_CSV = "no_csv"
 UNREADABLE = "unreadable"
 
-_INSPECTION = pa.schema(
-    {"status": pa.string(), "member": pa.string(), "header": pa.list_(pa.string()), "records": pa.int64()}
-)
+# A member up to this size is inflated once, into memory. A larger one is inflated first to verify its checksum.
+IN_MEMORY_BYTES = 64 * 2**20
+
+_KEY = ("archive_id", "extract_year")
+_VERDICT = pa.schema({"status": pa.string(), "member": pa.string()})
+_INSPECTION = pa.schema([*_VERDICT, PIECE_FIELDS.field("header"), ("records", pa.int64())])
 
 # What the zipfile module raises on cut, garbled, encrypted or exotically compressed content.
 _DAMAGE = (
@@ -49,7 +54,7 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Raises `FileNotFoundError` if there is none, since an empty snapshot would keep later runs from writing one.
     """
-    if not any(entry.name.lower().endswith(".zip") for entry in files.entries(spark, folder)):
+    if not any(name.lower().endswith(".zip") for name in files.names_in(spark, folder)):
         raise FileNotFoundError(f"no ZIP file in {folder}")
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(folder)
     year = F.regexp_extract(F.substring_index("path", "/", -1), "(?:19|20)[0-9]{2}", 0)
@@ -64,7 +69,29 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_records(archives: DataFrame) -> DataFrame:
     """One row per CSV record of every usable archive: `archive_id`, `extract_year` and the raw columns."""
-    return decode_csv(archives, ["archive_id", "extract_year"], lambda content: _open_extract(content).stream)
+    return decode_pieces(_pieces(archives.select(*_KEY, "content")), _KEY)
+
+
+def unpack_archives(archives: DataFrame) -> DataFrame:
+    """The rows of `archive_records` and of `inspect_archives`, without its counts, from one pass over the archives.
+
+    Records have no `status`. Store the result before taking it apart with `records_of` and `inventory_of`.
+    """
+    pieces = _pieces(archives.drop("fetched_at"))
+    return decode_pieces(pieces, _KEY, pieces.drop(*_KEY, "piece_no", "text").columns)
+
+
+def records_of(unpacked: DataFrame) -> DataFrame:
+    """What `archive_records` gives."""
+    return unpacked.where(F.col("status").isNull()).select(*_KEY, *RAW_COLUMNS)
+
+
+def inventory_of(unpacked: DataFrame) -> DataFrame:
+    """What `inspect_archives` gives."""
+    counts = records_of(unpacked).groupBy("archive_id").agg(F.count("*").alias("records"))
+    listed = unpacked.where(F.col("status").isNotNull()).drop(*RAW_COLUMNS).join(counts, "archive_id", "left")
+    if_usable = {"header": F.col("header"), "records": F.zeroifnull("records")}
+    return listed.withColumns({name: F.when(F.col("status") == OK, value) for name, value in if_usable.items()})
 
 
 def inspect_archives(archives: DataFrame, count_records: bool = True) -> DataFrame:
@@ -73,17 +100,30 @@ def inspect_archives(archives: DataFrame, count_records: bool = True) -> DataFra
     Counting costs about as much as unpacking, so it is done on the spot and nothing is shuffled. Without it `records`
     is null.
     """
-    return map_contents(archives.drop("fetched_at"), lambda content: [_inspect(content, count_records)], _INSPECTION)
+    piece_bytes = csv_contents.PIECE_BYTES
+
+    def inspect(content: bytes | None) -> Iterator[dict]:
+        status, member, stream = _open_extract(content)
+        found = {"status": status, "member": member}
+        if status == OK and count_records:
+            for piece in cut_csv(stream, piece_bytes):
+                found |= {"header": piece["header"], "records": found.get("records", 0) + len(Records(piece["text"]))}
+        elif status == OK:
+            found["header"], _ = read_header(stream)
+        yield found
+
+    return map_contents(archives.drop("fetched_at"), inspect, _INSPECTION)
+
+
+def _pieces(archives: DataFrame) -> DataFrame:
+    """The pieces of each archive's extract, with its `status` and `member`. An unusable one has one empty piece."""
+    piece_bytes = csv_contents.PIECE_BYTES
 
+    def cut(content: bytes | None) -> Iterator[dict]:
+        status, member, stream = _open_extract(content)
+        return ({"status": status, "member": member, **piece} for piece in cut_csv(stream, piece_bytes))
 
-def _inspect(content: bytes | None, count_records: bool) -> dict:
-    status, member, stream = _open_extract(content)
-    if status != OK:
-        return {"status": status}
-    pieces = cut_csv(stream)
-    first = next(pieces)
-    records = sum(1 for piece in chain([first], pieces) for _ in piece_records(piece)) if count_records else None
-    return {"status": status, "member": member, "header": first["header"], "records": records}
+    return map_contents(archives, cut, pa.schema([*_VERDICT, *PIECE_FIELDS]))
 
 
 def _open_extract(content: bytes | None) -> _Extract:
@@ -93,8 +133,10 @@ def _open_extract(content: bytes | None) -> _Extract:
         member = next((info for info in archive.infolist() if info.filename.lower().endswith(".csv")), None)
         if member is None:
             return _Extract(NO_CSV, None, io.BytesIO())
+        if member.file_size <= IN_MEMORY_BYTES:
+            return _Extract(OK, member.filename, io.BytesIO(archive.read(member)))
         with archive.open(member) as stream:
-            while stream.read(PIECE_BYTES):
+            while stream.read(IN_MEMORY_BYTES):
                 pass
         return _Extract(OK, member.filename, archive.open(member))
     except _DAMAGE:

@@ -5,66 +5,39 @@ reading its bytes. Spark then deals the pieces out over the cluster, and the sec
 holds much of the data is still parsed, cleaned and stored by many tasks.
 """
 
-import csv
 import io
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, chain, islice
-from operator import itemgetter
-from typing import BinaryIO, TypedDict
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadmart.layouts import RAW_COLUMNS
-from roadmart.sources.csv_files import ENCODING, NOT_LATIN_1, SEPARATOR
+from roadmart.sources.csv_text import Piece, Records, cut_csv
 from roadmart.sources.drift import source_name
 
 PIECE_BYTES = 2**20
 
-_PIECE_FIELDS = pa.schema({"header": pa.list_(pa.string()), "piece_no": pa.int32(), "text": pa.binary()})
-_RAW_FIELDS = pa.schema(dict.fromkeys(RAW_COLUMNS, pa.string()))
-
-# Rows per Arrow batch, which bounds the memory of a task.
-_PIECES_PER_BATCH = 32
-_RECORDS_PER_BATCH = 2_000
-
-# Text up to the first quoted field that is not closed. A quote opens a field only at its start.
-_CLOSED_TEXT = re.compile(
-    rb"""(?: [^"]++                               # no quote at all
-           | (?<![^;\n]) (?:"[^"]*+")++ (?!")     # a quoted field, in which quotes are doubled
-           | (?<=[^;\n]) "                        # a quote in the middle of a field
-         )*+""",
-    re.VERBOSE,
-)
-
-# Only LF and CRLF end a record, so a lone CR is hidden from the csv module.
-_LONE_CR = re.compile(r"\r(?!\n|\Z)")
+PIECE_FIELDS = pa.schema({"header": pa.list_(pa.string()), "piece_no": pa.int32(), "text": pa.binary()})
 
+_RAW_FIELDS = pa.schema(dict.fromkeys(RAW_COLUMNS, pa.string()))
 
-class Piece(TypedDict):
-    """The `text` of some whole records of a file. That of piece 0 starts with the header record."""
-
-    header: list[str]
-    piece_no: int
-    text: bytes
+# This bounds the memory of a task.
+_PIECES_PER_BATCH = 16
 
 
-def decode_csv(
-    files: DataFrame, keep: Sequence[str], open_csv: Callable[[bytes | None], BinaryIO] = io.BytesIO
-) -> DataFrame:
+def decode_csv(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per record of the files in the column `content`: the identifying columns `keep`, then the raw columns.
 
     Columns are matched by header name or alias. Unknown ones are dropped; absent columns and empty fields are null.
-    `open_csv` gets the CSV stream out of a content.
     """
-    pieces = map_contents(files.select(*keep, "content"), lambda content: cut_csv(open_csv(content)), _PIECE_FIELDS)
-    return _decode_pieces(pieces, keep)
+    contents = files.select(*keep, "content")
+    pieces = map_contents(contents, lambda content: cut_csv(io.BytesIO(content), PIECE_BYTES), PIECE_FIELDS)
+    return decode_pieces(pieces, keep)
 
 
 def map_contents(files: DataFrame, read: Callable[[bytes | None], Iterable[dict]], fields: pa.Schema) -> DataFrame:
@@ -81,77 +54,39 @@ def map_contents(files: DataFrame, read: Callable[[bytes | None], Iterable[dict]
     return files.mapInArrow(read_batches, _extended(files.drop("content").schema, fields))
 
 
-def cut_csv(stream: BinaryIO) -> Iterator[Piece]:
-    """The pieces of one file, at least one. Only one is held in memory at a time."""
-    header, text = [], b""
-    while not header and (text := _read_whole_records(stream)):
-        header = next(_parse(text), [])
-    yield Piece(header=header, piece_no=0, text=text)
-    for piece_no, text in enumerate(iter(lambda: _read_whole_records(stream), b""), start=1):
-        yield Piece(header=header, piece_no=piece_no, text=text)
-
-
-def piece_records(piece: Piece) -> Iterator[list[str]]:
-    """The fields of each record of a piece, without the header."""
-    return islice(_parse(piece["text"]), 1 if piece["piece_no"] == 0 else 0, None)
+def decode_pieces(pieces: DataFrame, keep: Sequence[str], described: Sequence[str] = ()) -> DataFrame:
+    """Deal the pieces out evenly, whichever file they come from, and parse them into `keep` and the raw columns.
 
-
-def _decode_pieces(pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Deal the pieces out evenly, whichever file they come from, and parse them."""
+    With `described`, each file also gets one row without a record. Only that row has values in those columns.
+    """
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            listed = enumerate(batch.select(_PIECE_FIELDS.names).to_pylist())
-            records = ((row, record) for row, piece in listed for record in _in_raw_layout(piece))
-            for chunk in batched(records, _RECORDS_PER_BATCH):
-                rows, values = zip(*chunk, strict=True)
-                yield _side_by_side(batch.select(keep).take(list(rows)), _raw_columns(values))
+            for start in range(0, len(batch), _PIECES_PER_BATCH):
+                yield _decode(batch[start : start + _PIECES_PER_BATCH], keep, described)
 
     spread = pieces.hint("rebalance", *map(F.col, [*keep, "piece_no"]))
-    return spread.mapInArrow(decode_batches, _extended(pieces.select(*keep).schema, _RAW_FIELDS))
-
-
-def _read_whole_records(stream: BinaryIO) -> bytes:
-    """About `PIECE_BYTES` of a file, up to a line end that is not inside quotes. Empty at the end of the file."""
-    text = stream.read(PIECE_BYTES) + stream.readline()
-    closed = 0
-    while (closed := _CLOSED_TEXT.match(text, closed).end()) < len(text):
-        # Doubling the open field keeps the work linear even if it is never closed.
-        more = stream.read(len(text) - closed) + stream.readline()
-        if not more:
-            break
-        text += more
-    return text
-
-
-def _parse(text: bytes) -> Iterator[list[str]]:
-    """The fields of each record in a text, without blank lines."""
-    csv.field_size_limit(2**31 - 1)
-    lines = io.StringIO(_LONE_CR.sub(NOT_LATIN_1, text.decode(ENCODING)), newline="\n")
-    return filter(None, csv.reader(lines, delimiter=SEPARATOR))
+    return spread.mapInArrow(decode_batches, _extended(pieces.select(*keep, *described).schema, _RAW_FIELDS))
 
 
-def _in_raw_layout(piece: Piece) -> Iterator[tuple[str, ...]]:
-    """The records of a piece with their fields in the order of the raw columns."""
-    header = piece["header"]
-    sources = [source_name(column, header) for column in RAW_COLUMNS]
-    # Records are padded with empty fields, so place -1 reads as empty, like the fields that a short record lacks.
-    pick = itemgetter(*(header.index(source) if source else -1 for source in sources))
-    padding = [""] * len(header)
-    return (pick(record + padding) for record in piece_records(piece))
+def _decode(pieces: pa.RecordBatch, keep: Sequence[str], described: Sequence[str]) -> pa.RecordBatch:
+    parsed = [_in_raw_layout(piece) for piece in pieces.select(PIECE_FIELDS.names).to_pylist()]
+    heads = np.flatnonzero((pieces["piece_no"].to_numpy() == 0) & bool(described))
+    no_records = pa.record_batch([pa.nulls(len(heads), pa.string())] * len(RAW_COLUMNS), schema=_RAW_FIELDS)
+    origins = np.concatenate([heads, np.repeat(np.arange(len(parsed)), list(map(len, parsed)))])
+    only_heads = pa.array(origins, mask=np.arange(len(origins)) >= len(heads))
+    labels = {name: pieces[name].take(origins if name in keep else only_heads) for name in (*keep, *described)}
+    return _side_by_side(pa.record_batch(labels), pa.concat_batches([no_records, *parsed]))
 
 
-def _raw_columns(records: Sequence[tuple[str, ...]]) -> pa.RecordBatch:
-    """Turn records into columns. Arrow does that faster than Python, so it gets all fields as one list."""
-    fields = pa.array(list(chain.from_iterable(records)), pa.string())
-    fields = pc.if_else(pc.equal(fields, ""), None, pc.replace_substring(fields, NOT_LATIN_1, "\r"))
-    width = len(RAW_COLUMNS)
-    columns = [fields.take(np.arange(place, len(fields), width)) for place in range(width)]
-    return pa.record_batch(columns, schema=_RAW_FIELDS)
+def _in_raw_layout(piece: Piece) -> pa.RecordBatch:
+    sources = (source_name(column, piece["header"]) for column in RAW_COLUMNS)
+    places = [piece["header"].index(source) if source else None for source in sources]
+    return pa.record_batch(Records(piece["text"]).columns(places), schema=_RAW_FIELDS)
 
 
 def _extended(schema: StructType, added: pa.Schema) -> StructType:
-    return StructType([*schema, *from_arrow_schema(added)])
+    return StructType([*schema.toNullable(), *from_arrow_schema(added)])
 
 
 def _side_by_side(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:

@@ -1,43 +1,82 @@
 """The CSV dialect of the extracts: Latin-1, ';' between fields, a header, double quotes around awkward fields.
 
-This is Spark's own reader and writer. The reader aligns several files by position, so it suits only files that share
-a header; `csv_contents` reads many files, each under its own.
+This is Spark's own reader and writer, for files of any size. `csv_contents` reads files that lie in a binary column.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadmart.layouts import RAW_COLUMNS
-from roadmart.operators.unions import labelled_union
-from roadmart.sources.drift import with_raw_columns
-
-SEPARATOR = ";"
-ENCODING = "ISO-8859-1"
-
-# A private-use character, which no Latin-1 file can hold.
-NOT_LATIN_1 = chr(0xE000)
+from roadmart.layouts import RAW_ALIASES, RAW_COLUMNS
+from roadmart.operators.unions import labelled_union, union_all
+from roadmart.sources import files
+from roadmart.sources.csv_text import ENCODING, NOT_LATIN_1, SEPARATOR, read_header
+from roadmart.sources.drift import source_name, with_raw_columns
 
 # A file with quoted line breaks cannot be split, so each is kept to a size that suits one task.
 RECORDS_PER_FILE = 1_000_000
 
 _DIALECT = {"sep": SEPARATOR, "encoding": ENCODING, "header": True, "escape": '"'}
 
+# Unless it is given another character for this, the reader swallows NUL inside quotes.
+_READING = _DIALECT | {"charToEscapeQuoteEscaping": NOT_LATIN_1}
+
+_HEADERS_AT_ONCE = 32
+
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False, multi_line: bool = True) -> DataFrame:
     """Scan a file, or files with one common header, as text columns or with the types that Spark infers.
 
     Pass `multi_line=False` for a large file without quoted line breaks: it can then be split between tasks.
     """
-    return spark.read.csv(
-        path,
-        **_DIALECT,
-        # Unless it is given another character for this, the reader swallows NUL inside quotes.
-        charToEscapeQuoteEscaping=NOT_LATIN_1,
-        multiLine=multi_line,
-        inferSchema=infer_types,
-        enforceSchema=False,
-    )
+    return spark.read.csv(path, **_READING, multiLine=multi_line, inferSchema=infer_types, enforceSchema=False)
+
+
+def read_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a file, or a folder of files with any headers, as text, with exactly the columns that some header names.
+
+    Of two equal names in a header the first counts, and an alias fills its raw column if another file has that. The
+    files of each header are one scan. All lines of a file must end as its header does.
+    """
+    layouts = _layouts(spark, sorted(map(unquote, files.listing(spark, path).inputFiles())))
+    columns = _stacked_columns([header for header, _ in layouts]) or RAW_COLUMNS
+
+    def scan(header: Sequence[str], line_end: str, paths: list[str]) -> DataFrame:
+        schema = ", ".join(f"_{place} string" for place in range(max(1, len(header))))
+        sources = (source_name(name, header) for name in columns)
+        fields = (F.col(f"_{header.index(source)}") if source else F.lit(None).cast("string") for source in sources)
+        records = spark.read.csv(paths, schema, **_READING, multiLine=True, lineSep=line_end)
+        return records.select(*fields).toDF(*columns)
+
+    return union_all(*(scan(*layout, paths) for layout, paths in (layouts or {((), "\n"): []}).items()))
+
+
+def _stacked_columns(headers: list[tuple[str, ...]]) -> list[str]:
+    """The names in the headers, without an alias that only ever stands in for another of them."""
+    names = dict.fromkeys(name for header in headers for name in header if name)
+    for name, alias in RAW_ALIASES.items():
+        if name in names and not any(name in header and alias in header for header in headers):
+            names.pop(alias, None)
+    return list(names)
+
+
+def _layouts(spark: SparkSession, paths: list[str]) -> dict[tuple[tuple[str, ...], str], list[str]]:
+    """The files by their header and line end."""
+
+    def layout_of(path: str) -> tuple[tuple[str, ...], str]:
+        with files.open_file(spark, path) as stream:
+            names, line_end = read_header(stream)
+        return tuple(names), line_end
+
+    layouts = defaultdict(list)
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        for path, layout in zip(paths, pool.map(layout_of, paths), strict=True):
+            layouts[layout].append(path)
+    return layouts
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -3,38 +3,48 @@
 PySpark has no file-system API of its own, so this module, and no other, talks to Hadoop's through the JVM gateway.
 """
 
-from collections.abc import Iterator
+import io
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
-from typing import NamedTuple
+from typing import BinaryIO
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Asking for the class by its full name takes one call to the JVM instead of one per package.
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
-class Entry(NamedTuple):
-    """A file or folder in a listing."""
-
-    name: str
-    modified_ms: int
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
-def entries(spark: SparkSession, path: str, with_hidden: bool = False) -> list[Entry]:
-    """What a folder holds, by default without the names that Spark hides. A file lists itself."""
+def names_in(spark: SparkSession, path: str, with_hidden: bool = False) -> list[str]:
+    """What a folder holds, sorted, by default without the names that Spark hides. A file lists itself."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return []
-    listing = [Entry(found.getPath().getName(), found.getModificationTime()) for found in system.listStatus(location)]
-    return sorted(entry for entry in listing if with_hidden or not entry.name.startswith(("_", ".")))
+    names = [found.getPath().getName() for found in system.listStatus(location)] if system.exists(location) else []
+    return sorted(name for name in names if with_hidden or not name.startswith(("_", ".")))
+
+
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """The `path`, `modificationTime` and `length` of the visible files at or below the paths, as Spark lists them."""
+    return spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The visible files below a folder, which may be absent, by their sorted paths from there."""
+    return relative_paths(spark, folder, listing(spark, folder).inputFiles()) if exists(spark, folder) else []
+
+
+def relative_paths(spark: SparkSession, folder: str, uris: Iterable[str]) -> list[str]:
+    """The sorted paths that lead from a folder to files below it."""
+    system, location = _locate(spark, folder)
+    root = system.makeQualified(location).toUri().getPath()
+    return sorted(unquote(urlsplit(uri).path).removeprefix(root).lstrip("/") for uri in uris)
 
 
 def size_bytes(spark: SparkSession, path: str) -> int:
@@ -58,19 +68,44 @@ def rename_new(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot rename {source}: {target} was written by another run")
 
 
+class _Stream(io.RawIOBase):
+    def __init__(self, source: JavaObject):
+        self._source = source
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = self._source.readNBytes(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+
+@contextmanager
+def open_file(spark: SparkSession, path: str) -> Iterator[BinaryIO]:
+    """Read a small file, or the start of any."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as source:
+        yield io.BufferedReader(_Stream(source))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
+    with open_file(spark, path) as stream:
+        return stream.read().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small UTF-8 file this content."""
     system, location = _locate(spark, path)
-    with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
 
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
-    system, location = _locate(spark, draft)
-    with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
+    write_text(spark, draft, text)
     rename_new(spark, draft, path)
 
 

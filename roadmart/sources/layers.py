@@ -1,163 +1,151 @@
-"""A layer: a folder of Parquet tables that are published together.
+"""A layer: a folder of plain Parquet tables that are changed together.
 
-    <layer>/<table>/load=<id>/[<partition>=<value>/]part-*.parquet
-    <layer>/_published/<version>.json
+    <layer>/<table>/[<partition>=<value>/]part-roadmart-*.parquet
 
-Spark's overwrite mode deletes a table before it writes, so a run that stops would lose it. Here writes go to new load
-folders, and publishing adds one small file that lists the current folders of each table. Readers see all of a run or
-none of it, a stopped run can simply be started again, and an update rewrites only the folders that it changes.
+Spark's overwrite mode deletes a table before it writes, so a run that stops would lose it. Here new files are written
+to a staging folder. Publishing renames that folder to `_pending`, moves the superseded files out of their tables and
+the new ones in, and leaves the former below `_retired`. If a run stops among those moves, the next one to open the
+layer completes them. Nothing is deleted, and files with other names are never moved.
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Mapping
+from datetime import UTC, datetime
 from functools import partial
+from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadmart.session import run_together
 from roadmart.sources import files
-from roadmart.sources.staging import STAGING_PREFIX, Staged
+from roadmart.sources.staging import FILE_PREFIX, STAGING_PREFIX, Staged, write_table
 
-# Load folders are named like partitions, so that one scan can read many of them.
-_LOAD = "load"
+_PENDING = "_pending"
+_RETIRED = "_retired"
+_NOTES = "_notes.json"
 
 
 class MissingTableError(FileNotFoundError):
     """A job needs a stored table that has not been published."""
 
 
-@dataclass(frozen=True)
-class _Table:
-    """A table's entry in the published listing. Its `folders` are relative to the table's own."""
-
-    schema: dict
-    partition_by: str | None
-    folders: list[str]
-
-
 class Layer:
-    """The tables of a folder as last published, plus the changes made through this object.
-
-    Others see the changes only after `publish`. A layer takes one writer at a time.
-    """
+    """The tables of a folder, and changes to them that take effect at `publish`. It takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        versions = files.entries(spark, f"{self.folder}/_published")
-        self._version = max((int(entry.name.removesuffix(".json")) for entry in versions), default=0)
-        listing = json.loads(files.read_text(spark, self._listing_path())) if self._version else {}
-        self._tables = {name: _Table(**entry) for name, entry in listing.get("tables", {}).items()}
-        self.notes: dict = listing.get("notes", {})
+        self._schemas: dict[str, StructType] = {}
+        self._complete_pending()
+        self._start_afresh()
 
     def __contains__(self, table: str) -> bool:
-        return table in self._tables
+        return files.exists(self.spark, self.path(table))
 
-    def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
-        """Scan a table, or only some of its folders. Raises `MissingTableError` if it is absent.
+    def path(self, table: str) -> str:
+        """The table's folder, which any Parquet reader can use."""
+        return f"{self.folder}/{table}"
 
-        The result stays valid when the table is changed later.
-        """
-        return self._scan(table, folders).drop(_LOAD)
-
-    def read_with_folder(self, table: str) -> DataFrame:
-        """Scan a partitioned table with the `folder` in which each row lies."""
-        partition_by = self._entry(table).partition_by
-        folder = F.concat(F.lit(f"{_LOAD}="), _LOAD, F.lit(f"/{partition_by}="), F.col(partition_by).cast("string"))
-        return self._scan(table).withColumn("folder", folder).drop(_LOAD)
+    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
+        """Scan a published table; a `schema` saves looking it up. Raises `MissingTableError` if the table is absent."""
+        if table not in self:
+            raise MissingTableError(f"no table {table} has been published in {self.folder}")
+        schema = schema or self._schemas.get(table)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(table))
 
     def size_bytes(self, table: str) -> int:
-        """The size of a table's current files."""
-        return sum(files.size_bytes(self.spark, self._path(table, folder)) for folder in self._entry(table).folders)
-
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make `rows` the whole table. `partition_by` names a non-null integer column with few values."""
-        self._write(table, rows, partition_by, kept=[])
+        """The size of a published table."""
+        return files.size_bytes(self.spark, self.path(table))
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several unpartitioned tables, writing them side by side."""
-        run_together(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
+    def replace(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, keys: Collection[str] = ()
+    ) -> DataFrame:
+        """Stage `rows` as the whole table. Returns a scan of them that is valid until `publish`.
 
-    def replace_folders(self, table: str, folders: Collection[str], rows: DataFrame) -> None:
-        """Put `rows` in the place of what some of the table's folders hold."""
-        entry = self._entry(table)
-        self._write(table, rows, entry.partition_by, kept=[folder for folder in entry.folders if folder not in folders])
+        `partition_by` names a non-null integer column with few values, and `keys` the columns that lookups go by.
+        """
+        return self.replace_files(table, self._own_files(self.path(table)), rows, partition_by, keys)
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add rows to a table, and return them as stored."""
-        return self.read(table, self._write(table, rows, partition_by, kept=self._current_folders(table)))
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several unpartitioned tables, writing them side by side."""
+        staged = run_together(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
+        return dict(zip(tables, staged, strict=True))
+
+    def append(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, keys: Collection[str] = ()
+    ) -> DataFrame:
+        """Stage `rows` as an addition to the table."""
+        return self.replace_files(table, [], rows, partition_by, keys)
+
+    def replace_files(
+        self, table: str, outgoing: list[str], rows: DataFrame, partition_by: str | None, keys: Collection[str]
+    ) -> DataFrame:
+        """Stage `rows` in the place of the table's `outgoing` files, whose paths are relative to its folder."""
+        write_table(rows, self._staged_path(table), [partition_by] if partition_by else [], keys)
+        return self._enter(table, outgoing, rows, partition_by)
 
     def adopt(self, table: str, staged: Staged, append: bool = False) -> None:
-        """Make staged files the whole table, or add them to it, without writing their rows again."""
-        load = self._new_load()
-        files.rename_new(self.spark, staged.folder, self._path(table, load))
-        kept = self._current_folders(table) if append else []
-        self._enter(table, load, staged.rows.schema, staged.partition_by, kept)
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table that has grown by many small appends as one load of well-sized files."""
-        partition_by = self._entry(table).partition_by
-        together = [F.col(partition_by)] if partition_by else []
-        self.replace(table, self.read(table).hint("rebalance", *together), partition_by)
+        """Let staged files become the whole table, or an addition to it, without writing their rows again."""
+        files.rename_new(self.spark, staged.folder, self._staged_path(table))
+        self._enter(table, [] if append else self._own_files(self.path(table)), staged.rows, staged.partition_by)
 
     def publish(self, **notes) -> None:
-        """Make all changes visible in one step. `notes` are JSON values that later runs find in `Layer.notes`."""
-        self.notes.update(notes)
-        self._version += 1
-        listing = {"tables": {name: asdict(entry) for name, entry in self._tables.items()}, "notes": self.notes}
-        files.write_new_text(self.spark, self._listing_path(), json.dumps(listing, indent=1))
-
-    def unused_loads(self) -> list[str]:
-        """Folders that were superseded or never published, for the owner's retention policy to deal with."""
-        hidden = files.entries(self.spark, self.folder, with_hidden=True)
-        unused = [f"{self.folder}/{entry.name}" for entry in hidden if entry.name.startswith(STAGING_PREFIX)]
-        for table in self._tables:
-            used = {folder.partition("/")[0] for folder in self._current_folders(table)}
-            for load in files.entries(self.spark, f"{self.folder}/{table}"):
-                if load.name.startswith(f"{_LOAD}=") and load.name not in used:
-                    unused.append(self._path(table, load.name))
-        return unused
-
-    def _entry(self, table: str) -> _Table:
-        if table not in self:
-            raise MissingTableError(f"no table {table} has been published in {self.folder}")
-        return self._tables[table]
-
-    def _current_folders(self, table: str) -> list[str]:
-        return self._tables[table].folders if table in self else []
-
-    def _listing_path(self) -> str:
-        return f"{self.folder}/_published/{self._version:08d}.json"
-
-    def _path(self, table: str, folder: str) -> str:
-        return f"{self.folder}/{table}/{folder}"
-
-    def _new_load(self) -> str:
-        return f"{_LOAD}=v{self._version + 1}-{uuid4().hex[:12]}"
-
-    def _scan(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
-        entry = self._entry(table)
-        schema = StructType.fromJson(entry.schema).add(_LOAD, "string")
-        paths = [self._path(table, folder) for folder in (entry.folders if folders is None else folders)]
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table}")
-        return reader.parquet(*paths).select(schema.names)
-
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> list[str]:
-        load = self._new_load()
-        rows.write.parquet(self._path(table, load), partitionBy=partition_by, compression="snappy")
-        return self._enter(table, load, rows.schema, partition_by, kept)
-
-    def _enter(self, table: str, load: str, schema: StructType, partition_by: str | None, kept: list[str]) -> list[str]:
-        """List a finished load beside the folders that the table keeps, and return the load's folders."""
-        added = [load]
-        if partition_by:
-            added = [f"{load}/{entry.name}" for entry in files.entries(self.spark, self._path(table, load))]
-        self._tables[table] = _Table(schema.jsonValue(), partition_by, kept + added)
-        return added
+        """Carry out all staged changes. `notes` are JSON values that later runs find in `Layer.notes`."""
+        if self._stored_notes() != self.notes:
+            raise FileExistsError(f"another run has published in {self.folder} since this one began")
+        moves = []
+        for table, outgoing in self._outgoing.items():
+            moves += [(f"{table}/{name}", f"{_PENDING}/old/{table}/{name}") for name in outgoing]
+            names = [table]
+            if table in self:
+                names = [f"{table}/{name}" for name in self._own_files(self._staged_path(table))]
+            moves += [(f"{_PENDING}/new/{name}", name) for name in names]
+        plan = json.dumps({"moves": moves, "notes": self.notes | notes})
+        files.write_text(self.spark, f"{self._staging}/plan.json", plan)
+        files.rename_new(self.spark, self._staging, self.path(_PENDING))
+        self._complete_pending()
+        self._start_afresh()
+
+    def unused_folders(self) -> list[str]:
+        """What was superseded or never published, for the owner's retention policy to deal with."""
+        hidden = files.names_in(self.spark, self.folder, with_hidden=True)
+        return [self.path(name) for name in hidden if name == _RETIRED or name.startswith(STAGING_PREFIX)]
+
+    def _start_afresh(self) -> None:
+        self.notes = self._stored_notes()
+        self._staging = self.path(f"{STAGING_PREFIX}-{uuid4().hex}")
+        self._outgoing: dict[str, list[str]] = {}
+
+    def _stored_notes(self) -> dict:
+        return json.loads(files.read_text(self.spark, self.path(_NOTES))) if _NOTES in self else {}
+
+    def _staged_path(self, table: str) -> str:
+        return f"{self._staging}/new/{table}"
+
+    def _own_files(self, folder: str) -> list[str]:
+        return [path for path in files.data_files(self.spark, folder) if basename(path).startswith(FILE_PREFIX)]
+
+    def _enter(self, table: str, outgoing: list[str], rows: DataFrame, partition_by: str | None) -> DataFrame:
+        staged = self._staged_path(table)
+        if not files.names_in(self.spark, staged) and (outgoing or table not in self):
+            # Without rows Spark writes no partition, and a reader would find no columns.
+            nothing = self.spark.createDataFrame([], rows.schema).drop(partition_by or "").limit(0)
+            write_table(nothing, f"{staged}/{partition_by}=0" if partition_by else staged)
+        self._outgoing[table], self._schemas[table] = outgoing, rows.schema
+        return self.spark.read.schema(rows.schema).parquet(staged)
+
+    def _complete_pending(self) -> None:
+        if _PENDING not in self:
+            return
+        plan = json.loads(files.read_text(self.spark, self.path(f"{_PENDING}/plan.json")))
+        for source, target in plan["moves"]:
+            if source in self:
+                files.rename_new(self.spark, self.path(source), self.path(target))
+        if plan["notes"]:
+            files.write_text(self.spark, self.path(_NOTES), json.dumps(plan["notes"]))
+        files.rename_new(self.spark, self.path(_PENDING), self.path(f"{_RETIRED}/{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}"))
 
 
 def publish_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> Layer:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.sources import files
-from roadmart.sources.csv_contents import decode_csv
-from roadmart.sources.csv_files import read_csv, write_csv
+from roadmart.sources.csv_files import read_by_header, write_csv
 
 SNAPSHOT_PREFIX = "snapshot_"
 
@@ -19,7 +18,7 @@ class NoSnapshotError(FileNotFoundError):
 
 def list_snapshots(spark: SparkSession, raw_dir: str) -> list[str]:
     """The paths of the finished snapshots in a raw folder."""
-    names = (entry.name for entry in files.entries(spark, raw_dir))
+    names = files.names_in(spark, raw_dir)
     return [f"{raw_dir.rstrip('/')}/{name}" for name in names if name.startswith(SNAPSHOT_PREFIX)]
 
 
@@ -35,7 +34,7 @@ def latest_snapshot(spark: SparkSession, raw_dir: str) -> str:
         raise NoSnapshotError(f"no {SNAPSHOT_PREFIX}* in {raw_dir}")
 
     def modified(snapshot: str) -> int:
-        return max((entry.modified_ms for entry in files.entries(spark, snapshot)), default=0)
+        return files.listing(spark, snapshot).agg(F.max(F.unix_millis("modificationTime"))).first()[0] or 0
 
     return snapshots[0] if len(snapshots) == 1 else max(snapshots, key=lambda path: (modified(path), path))
 
@@ -65,11 +64,8 @@ def write_snapshot(raw: DataFrame, raw_dir: str, day: date) -> bool:
 
 
 def read_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
-    """All records of a snapshot, a CSV file or a folder of them, with every column as text."""
-    if files.exists(spark, f"{snapshot}/_SUCCESS"):
-        # Spark wrote it, so the files share one header and each suits one task.
-        return read_csv(spark, snapshot)
-    if len(files.entries(spark, snapshot)) == 1:
-        # One task has to read a file that may hold quoted line breaks, but many can share the work that follows.
-        return read_csv(spark, snapshot).hint("rebalance")
-    return decode_csv(spark.read.format("binaryFile").load(snapshot), ["path"]).drop("path")
+    """All records of a snapshot as text. They and their columns are the same however they are divided among files."""
+    records = read_by_header(spark, snapshot)
+    # One task has to read a file that may hold quoted line breaks, but many can share the work that follows.
+    leaves_cores_idle = len(records.inputFiles()) < spark.sparkContext.defaultParallelism
+    return records.hint("rebalance") if leaves_cores_idle else records

@@ -1,6 +1,6 @@
 """Write, check, then publish: rows are written once, and their files move into a layer only if they pass."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,6 +11,12 @@ from roadmart.sources import files
 
 STAGING_PREFIX = "_staging"
 
+# By this a layer tells its own files from any others in a table's folder.
+FILE_PREFIX = "part-roadmart"
+
+# A revision rewrites whole files, so this bounds what one revised accident costs.
+ROWS_PER_FILE = 2_000_000
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -18,26 +24,38 @@ class Staged:
 
     folder: str
     rows: DataFrame
-    partition_by: str
+    partition_by: str | None
+
+
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), keys: Collection[str] = ()) -> None:
+    """Write Snappy Parquet for a layer. Bloom filters on the `keys` let a lookup of a few values skip most files."""
+    options = {
+        "mapreduce.output.basename": FILE_PREFIX,
+        "maxRecordsPerFile": ROWS_PER_FILE,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        **{f"parquet.bloom.filter.enabled#{key}": True for key in keys},
+    }
+    rows.write.options(**options).parquet(folder, mode="append", partitionBy=list(partition_by), compression="snappy")
 
 
 @contextmanager
-def stage_split(rows: DataFrame, passes: Column, parent: str, partition_by: str) -> Iterator[tuple[Staged, DataFrame]]:
+def stage_split(
+    rows: DataFrame, passes: Column, parent: str, partition_by: str | None = None, keys: Collection[str] = ()
+) -> Iterator[tuple[Staged, DataFrame]]:
     """Split rows in a single write, so that the work of producing them is not repeated for each side.
 
     Yields the rows for which `passes` is true, staged for a layer to adopt, and the others without the partition
     column. `parent` must be on the layer's file system. Whatever has not been adopted goes when the block ends.
     """
     spark = rows.sparkSession
-    marked = rows.withColumns(
-        {"passes": F.coalesce(passes, F.lit(False)), partition_by: F.when(passes, F.col(partition_by))}
-    )
+    partition = {partition_by: F.when(passes, F.col(partition_by))} if partition_by else {}
+    marked = rows.withColumns({"passes": F.coalesce(passes, F.lit(False)), **partition})
 
     def scan(side: str) -> DataFrame:
         files.make_folder(spark, side)
         return spark.read.schema(rows.schema).parquet(side).select(rows.columns)
 
     with files.temporary_folder(spark, parent, STAGING_PREFIX) as folder:
-        marked.write.parquet(f"{folder}/rows", partitionBy=["passes", partition_by], compression="snappy")
+        write_table(marked, f"{folder}/rows", ["passes", *partition], keys)
         passed, failed = f"{folder}/rows/passes=true", f"{folder}/rows/passes=false"
-        yield Staged(passed, scan(passed), partition_by), scan(failed).drop(partition_by)
+        yield Staged(passed, scan(passed), partition_by), scan(failed).drop(*partition)

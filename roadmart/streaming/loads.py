@@ -8,10 +8,10 @@ from roadmart.layouts import TRUSTED_COLUMNS
 from roadmart.operators.profiling import parse_distinct
 from roadmart.plans.trusted.feed import TRUSTED, route_records
 from roadmart.plans.trusted.storage import FEED_QUARANTINE_TABLE, FEED_TRUSTED_TABLE, YEAR, with_year
-from roadmart.sources.archives import archive_records, inspect_archives
+from roadmart.sources.archives import records_of, unpack_archives
 from roadmart.sources.layers import Layer
+from roadmart.sources.scratch import temporary_table
 from roadmart.sources.staging import stage_split
-from roadmart.streaming.dedup import first_sightings
 from roadmart.streaming.runner import run_stream
 
 RAW_TABLE = "raw_persons"
@@ -25,7 +25,7 @@ def ingest_archives(archives: DataFrame, folder: str, every: str | None = None)
 
 def load_feed(feed: DataFrame, folder: str, every: str | None = None) -> Layer:
     """Clean each record once and append it, with its `route`, to the trusted table or to quarantine."""
-    records = route_records(first_sightings(feed, ["record_id"]))
+    records = route_records(feed.dropDuplicates(["record_id"]))
     return run_stream(records, folder, _append_records, every=every)
 
 
@@ -37,13 +37,14 @@ def routed_records(layer: Layer) -> DataFrame:
 
 def _append_archives(archives: DataFrame, layer: Layer) -> None:
     """The ledger counts the records as they were stored, so it also vouches for the write."""
-    stored = layer.append(RAW_TABLE, archive_records(archives))
-    days = parse_distinct(stored, ["archive_id", "data_inversa"], {"day": parse_date("data_inversa")})
-    contents = days.groupBy("archive_id").agg(
-        F.sum("row_count").alias("records"), F.min("day").alias("first_date"), F.max("day").alias("last_date")
-    )
-    statuses = inspect_archives(archives, count_records=False).select("archive_id", "status")
-    layer.append(LEDGER_TABLE, statuses.join(contents, "archive_id", "left").fillna({"records": 0}))
+    with temporary_table(unpack_archives(archives)) as unpacked:
+        stored = layer.append(RAW_TABLE, records_of(unpacked))
+        days = parse_distinct(stored, ["archive_id", "data_inversa"], {"day": parse_date("data_inversa")})
+        contents = days.groupBy("archive_id").agg(
+            F.sum("row_count").alias("records"), F.min("day").alias("first_date"), F.max("day").alias("last_date")
+        )
+        statuses = unpacked.select("archive_id", "status").dropna()
+        layer.append(LEDGER_TABLE, statuses.join(contents, "archive_id", "left").fillna({"records": 0}))
 
 
 def _append_records(records: DataFrame, layer: Layer) -> None:

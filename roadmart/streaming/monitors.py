@@ -67,7 +67,7 @@ def weekly_quality(feed: DataFrame, folder: str, every: str | None = None) -> La
     }
     flagged = deliveries.withColumns(figures).select("record_id", "week_start", *figures)
     counted = union_all(
-        deliveries.select("week_start", F.lit(True).alias("deliveries")), first_sightings(flagged, ["record_id"])
+        deliveries.select("week_start", F.lit(True).alias("deliveries")), flagged.dropDuplicates(["record_id"])
     )
     weeks = counted.groupBy("week_start").agg(*(F.count_if(name).alias(name) for name in ("deliveries", *figures)))
     return _keep_current(weeks, WEEKLY_TABLE, folder, every)

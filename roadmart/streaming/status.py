@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.functions.predicates import is_fatal
-from roadmart.operators.merges import upsert
+from roadmart.operators.merges import rows_with_keys, upsert
 from roadmart.operators.unions import union_all
 from roadmart.plans.trusted.cleaning import clean
 from roadmart.plans.trusted.feed import REPORT_KEY, REPORT_ORDER
@@ -55,12 +55,12 @@ def _merge_sightings(sightings: DataFrame, layer: Layer) -> None:
     with temporary_table(per_report) as arrived:
         tallies = _plus_stored(arrived, layer.read(STATUS_TABLE)) if STATUS_TABLE in layer else arrived
         with temporary_table(_statuses(tallies)) as changed:
-            upsert(layer, STATUS_TABLE, changed, "id", partition_by="first_year")
+            upsert(layer, STATUS_TABLE, changed, ["id"], partition_by="first_year")
 
 
 def _plus_stored(arrived: DataFrame, statuses: DataFrame) -> DataFrame:
     """The tallies per report that have arrived, added to what is stored about the same accidents."""
-    known = statuses.join(arrived.select("id").distinct(), "id", "left_semi")
+    known = rows_with_keys(statuses, arrived, "id")
     latest = known.select("id", "reports", "latest.*")
     earliest = known.where(F.col("reports") > 1).select("id", F.lit(0).alias("reports"), "earliest.*")
     sums = [F.sum(name).alias(name) for name in _TALLIES]

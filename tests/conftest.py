@@ -34,13 +34,13 @@ def small_hot_keys(monkeypatch):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Enough rows to measure the accuracy of models and sketches."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +54,9 @@ def empty_dir(tmp_path_factory):
     tables = made_up.awkward_tables()
     lookups = {name: tables[name] for name in ("state_regions", "holiday_periods", "dashboard_selections")}
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), **lookups)
+
+
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -55,6 +55,26 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def counted_scans(spark, location: str):
+    """Yields a list that holds, after the block, the rows of each scan of files whose path contains `location`."""
+    store, java = spark._jsparkSession.sharedState().statusStore(), spark._jvm.scala.jdk.javaapi.CollectionConverters
+
+    def executions() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return {each.executionId() for each in java.asJava(store.executionsList())}
+
+    scans, earlier = [], executions()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield scans
+    for execution in executions() - earlier:
+        values = {entry._1(): entry._2() for entry in java.asJava(store.executionMetrics(execution).toSeq())}
+        for node in java.asJava(store.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan") and location in node.desc():
+                rows = next(each for each in java.asJava(node.metrics()) if each.name() == "number of output rows")
+                scans.append(int(values.get(rows.accumulatorId(), "0").replace(",", "")))
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
@@ -66,6 +86,12 @@ def files_in(folder) -> dict[str, bytes]:
     return {str(path): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def share_untouched(before: dict[str, bytes], folder) -> float:
+    """The share of the Parquet files of `files_in(folder)` that are still there as they were."""
+    parts = {path: content for path, content in before.items() if path.endswith(".parquet")}
+    return len(parts.items() & files_in(folder).items()) / len(parts)
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for a block."""

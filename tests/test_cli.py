@@ -2,6 +2,7 @@
 
 from roadmart.cli import main
 from roadmart.sources.layers import Layer
+from roadmart.sources.snapshots import latest_snapshot, read_snapshot
 from tests.made_up import csv_bytes, feed_row, raw_row, write_tables, zip_bytes
 from tests.support import assert_same_rows, files_in
 
@@ -46,15 +47,23 @@ def test_a_folder_without_downloads_leaves_no_empty_snapshot_behind(spark, tmp_p
     assert not files_in(tmp_path)
 
 
-def test_a_streamed_table_can_be_compacted_and_exported(spark, tmp_path, capsys):
+def test_failed_downloads_store_no_snapshot_so_that_a_later_run_still_loads(spark, tmp_path, capsys):
+    download, command = tmp_path / "acidentes2023.zip", ["ingest", str(tmp_path), "--root", str(tmp_path / "data")]
+    download.write_bytes(b"<html>made-up error page</html>")
+    assert main(command) == 1 and not files_in(tmp_path / "data" / "raw")
+    download.write_bytes(zip_bytes({"a.csv": csv_bytes([raw_row()])}))
+    assert main(command) == 0 and "|2023|1|0|1|" in capsys.readouterr().out.replace(" ", "")
+    assert read_snapshot(spark, latest_snapshot(spark, str(tmp_path / "data" / "raw"))).count() == 1
+
+
+def test_a_streamed_table_can_be_compacted_and_read_in_place(spark, tmp_path, capsys):
     feed_dir = write_tables(tmp_path / "feed", report_feed=[feed_row(1, 1), feed_row(1, 1), feed_row(2, 1)])
-    layer, copy = str(tmp_path / "layer"), str(tmp_path / "copy")
+    layer = str(tmp_path / "layer")
     assert main(["stream", "trusted-load", feed_dir, layer]) == 0
     assert main(["compact", layer, "feed_trusted_persons"]) == 0
-    assert main(["export", layer, "feed_trusted_persons", copy]) == 0
-    assert_same_rows(spark.read.parquet(copy).select("record_id"), [(1,), (2,)])
+    assert_same_rows(spark.read.parquet(f"{layer}/feed_trusted_persons").select("record_id"), [(1,), (2,)])
     assert main(["unused", layer]) == 0
-    assert capsys.readouterr().out.startswith(f"{layer}/feed_trusted_persons/load=v1-")
+    assert capsys.readouterr().out == f"{layer}/_retired\n"
 
 
 def test_an_absent_input_gives_exit_code_1(spark, tmp_path, caplog):

@@ -8,16 +8,33 @@ import zipfile
 import zlib
 from collections import Counter
 from datetime import date, datetime
+from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from roadmart.layouts import RAW_ALIASES, RAW_COLUMNS
+from roadmart.plans.audit.report import audit_snapshot
+from roadmart.plans.folders import Folders
 from roadmart.plans.ingest import extracts, queries
-from roadmart.sources import csv_contents, csv_files, files, snapshots
-from roadmart.sources.archives import archive_records, inspect_archives
+from roadmart.plans.trusted.load import load_latest_snapshot
+from roadmart.plans.trusted.storage import read_trusted
+from roadmart.session import run_together
+from roadmart.sources import csv_contents, csv_files, csv_text, files, snapshots
+from roadmart.sources.archives import archive_records, inspect_archives, inventory_of, unpack_archives
 from tests.made_up import archive_row, csv_bytes, frame, raw_row, write_tables, zip_bytes
-from tests.support import SHUFFLE_EVERYTHING, Stop, assert_same_rows, files_in, largest_task_share, settings, stop
+from tests.support import (
+    SHUFFLE_EVERYTHING,
+    Stop,
+    assert_same_rows,
+    counted_scans,
+    files_in,
+    largest_task_share,
+    rows_of,
+    settings,
+    stop,
+)
 
 DAY = date(2026, 1, 2)
 
@@ -144,6 +161,35 @@ def test_where_files_are_cut_does_not_change_their_records(spark, monkeypatch, p
     assert_same_rows(csv_contents.decode_csv(listing, ["file_id"]), uncut)
 
 
+def test_array_parsing_equals_the_csv_module_on_garbled_text():
+    rng = random.Random(6)
+    symbols = [b'"', b'""', b'"a;\n"', b";", b";", b"\n", b"\r\n", b"\r", b"a", b"\xe9"]
+    for _ in range(5_000):
+        text = b"".join(rng.choices(symbols, k=rng.randrange(12)))
+        records = csv_text._parse_leniently(text)
+        expected = [tuple(field or None for field in [*fields, "", ""][:3]) for fields in records]
+        columns = csv_text.Records(text).columns(range(3))
+        assert list(zip(*(column.to_pylist() for column in columns), strict=True)) == expected, text
+
+
+def test_well_formed_text_takes_no_loop_over_its_records(monkeypatch):
+    monkeypatch.setattr(csv_text, "_parse_leniently", stop)
+    assert len(csv_text.Records(csv_bytes(awkward_texts(500)) + b"short\r\n\nlone\rreturn;" * 2)) == 504
+
+
+def test_ingestion_reads_the_archives_once_for_inventory_and_records(spark, sample_dir):
+    with counted_scans(spark, "extract_archives") as scans:
+        queries.ingest_raw_snapshot(spark, sample_dir).collect()
+    assert len(scans) == 1
+
+
+def test_a_member_too_large_for_memory_is_verified_and_read_alike(archives, monkeypatch):
+    expected = unpack_archives(archives).collect()
+    monkeypatch.setattr("roadmart.sources.archives.IN_MEMORY_BYTES", 8)
+    assert_same_rows(unpack_archives(archives), expected)
+    assert_same_rows(inventory_of(unpack_archives(archives)), inspect_archives(archives))
+
+
 def test_one_large_archive_is_parsed_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(csv_contents, "PIECE_BYTES", 4096)
     content = zip_bytes({"a.csv": csv_bytes(awkward_texts(3000))})
@@ -195,6 +241,41 @@ def test_the_folder_modified_last_is_read_under_each_file_s_header(spark, tmp_pa
     assert_same_rows(records.select("id", "uf"), [("1", "MA"), ("2", "RS")])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_snapshot_means_the_same_as_one_file_as_several_and_with_a_success_marker(spark, tmp_path, line_end):
+    header = ["id", "data_inversa", "uf", "municipio", "idade", "uf"]
+    lines = [";".join(header), "1;2023-03-04;MA;Codó;NA;XX", '2;5/3/2023;PI;"a;\r\nb"']
+    reordered = ["uf;municipio;id;data_inversa", 'PI;"a;\r\nb";2;5/3/2023']
+    layouts = {
+        "one": {"a.csv": lines},
+        "several": {"a.csv": lines[:2], "b.csv": lines[::2], "empty.csv": []},
+        "marked": {"a.csv": lines[:2], "b.csv": reordered, "_SUCCESS": []},
+    }
+
+    def read_audit_and_load(name: str) -> list:
+        folders = Folders.under(str(tmp_path / name))
+        snapshot = Path(folders.raw, "snapshot_2026-01-02")
+        snapshot.mkdir(parents=True)
+        for part, content in layouts[name].items():
+            (snapshot / part).write_bytes("".join(line + line_end for line in content).encode("latin-1"))
+        records = snapshots.read_snapshot(spark, str(snapshot))
+        assert records.columns == header[:-1]
+        findings = audit_snapshot(spark, str(snapshot), folders.reports, DAY)
+        load_latest_snapshot(spark, folders)
+        stored = [findings.read(table) for table in ("headline", "consistency_rules", "column_types")]
+        return list(map(rows_of, [records, read_trusted(spark, folders.trusted), *stored]))
+
+    one, several, marked = run_together(spark, *(partial(read_audit_and_load, name) for name in layouts))
+    assert one == several == marked
+    assert one[0] == [("1", "2023-03-04", "MA", "Codó", "NA"), ("2", "5/3/2023", "PI", "a;\r\nb", None)]
+
+
+def test_an_alias_in_one_file_fills_the_column_of_another(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"id;pesid\n1;11\n")
+    (tmp_path / "b.csv").write_bytes(b"id_envolvido;id\n22;2\n")
+    assert_same_rows(snapshots.read_snapshot(spark, str(tmp_path)), [("1", "11"), ("2", "22")])
+
+
 def test_latest_listed_snapshot_breaks_ties_by_name_and_reads_all_its_files(spark, tmp_path):
     listed = [
         ("snapshot_a", 5),

@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from roadmart.operators import grid
+from roadmart.operators import grid, joins
 from roadmart.operators.components import connect_cells
 from roadmart.operators.joins import HotKeys, lookup_join, salted_join, with_distinct_count
 from roadmart.operators.nearest import nearest_join
@@ -53,7 +53,8 @@ def test_a_lookup_is_measured_in_a_folder_with_an_odd_name(spark, tmp_path):
         assert "Broadcast" in plan_of(lookup_join(spark.range(9), spark.read.parquet(folder), ["id"]))
 
 
-def test_copies_of_a_hot_key_are_joined_in_many_tasks(spark, skewed):
+def test_copies_of_a_hot_key_are_joined_in_many_tasks(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     with settings(spark, SHUFFLE_EVERYTHING):
         assert largest_task_share(skewed.join(skewed.groupBy("key").count(), "key")) > 0.5
         assert largest_task_share(with_distinct_count(skewed, "key", "value", "values")) < 0.3

@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from roadmart.layouts import KEY_COLUMNS
+from roadmart.operators import joins
 from roadmart.plans.folders import Folders
 from roadmart.plans.mart import tables
 from roadmart.plans.trusted.load import load_trusted
@@ -40,7 +41,8 @@ def test_a_trusted_load_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp_p
     assert_equals_sql(read_trusted(spark, folders.trusted), "build_trusted_layer", awkward_dir)
 
 
-def test_the_salted_fact_is_unchanged(spark, awkward_dir):
+def test_the_salted_fact_is_unchanged(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     trusted = with_lost_tasks(read_table(spark, awkward_dir, "trusted_persons"))
     with settings(spark, SHUFFLE_EVERYTHING):
         assert_equals_sql(tables.fact(trusted).drop(*tables.SCOPE_COLUMNS), "fact_table", awkward_dir)

@@ -1,34 +1,59 @@
 """Layers and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from roadmart.operators.merges import upsert
+from roadmart.cli import main
+from roadmart.operators.merges import rows_with_keys, upsert
 from roadmart.sources import files
 from roadmart.sources.layers import Layer, MissingTableError, publish_tables
 from roadmart.sources.scratch import materialize, scratch_folder, temporary_table
 from roadmart.sources.staging import stage_split
-from tests.support import Stop, assert_same_rows, files_in
+from tests.support import Stop, assert_same_rows, counted_scans, files_in, stop
 
 
 def numbers(spark, values: str):
     return spark.sql(f"SELECT * FROM VALUES {values} AS made_up(id, year)")
 
 
-def test_changes_are_invisible_until_published_and_no_file_is_touched(spark, tmp_path):
-    first = publish_tables(spark, str(tmp_path), {"a": spark.range(1), "b": spark.range(2)})
-    before = files_in(tmp_path)
-    second = Layer(spark, str(tmp_path))
+def test_changes_are_invisible_until_published_and_then_any_reader_sees_only_them(spark, tmp_path):
+    folder = tmp_path / "relatórios 100%"
+    publish_tables(spark, str(folder), {"a": spark.range(1), "b": spark.range(2)})
+    before = files_in(folder)
+    second = Layer(spark, str(folder))
     second.replace("a", spark.range(5))
-    assert Layer(spark, str(tmp_path)).read("a").count() == 1
+    assert spark.read.parquet(str(folder / "a")).count() == 1
     second.publish()
-    current = Layer(spark, str(tmp_path))
-    assert (first.read("a").count(), current.read("a").count(), current.read("b").count()) == (1, 5, 2)
-    assert before.items() <= files_in(tmp_path).items()
-    (superseded,) = current.unused_loads()
-    assert superseded.startswith(f"{tmp_path}/a/load=v1-")
+    assert (spark.read.parquet(str(folder / "a")).count(), len(pq.read_table(folder / "b"))) == (5, 2)
+    assert set(before.values()) <= set(files_in(folder).values())
+    assert second.unused_folders() == [f"{folder}/_retired"]
+
+
+def test_files_that_the_layer_did_not_write_stay_where_they_are(spark, tmp_path):
+    foreign = {str(tmp_path / name): b"kept" for name in ("notes.txt", "a/_README", "a/part-00000-other.parquet")}
+    publish_tables(spark, str(tmp_path), {"a": spark.range(1)})
+    for path, content in foreign.items():
+        Path(path).write_bytes(content)
+    publish_tables(spark, str(tmp_path), {"a": spark.range(2)})
+    assert foreign.items() <= files_in(tmp_path).items()
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_a_publication_that_stops_after_any_rename_takes_effect_whole_or_not_at_all(spark, tmp_path, renames):
+    publish_tables(spark, str(tmp_path), dict.fromkeys("ab", spark.range(0, 1, numPartitions=1)))
+    layer = Layer(spark, str(tmp_path))
+    layer.replace_all(dict.fromkeys("ab", spark.range(5, 7, numPartitions=1)))
+    steps = iter([files.rename_new] * renames + [stop])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(files, "rename_new", lambda *paths: next(steps)(*paths))
+        layer.publish(second=True)
+    assert Layer(spark, str(tmp_path)).notes == ({"second": True} if renames else {})
+    for table in "ab":
+        assert pq.read_table(tmp_path / table)["id"].to_pylist() == ([5, 6] if renames else [0])
 
 
 def test_an_unpublished_table_is_reported_by_name(spark, tmp_path):
@@ -46,10 +71,12 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
 
 
 def test_upsert_moves_keys_between_partitions_and_rewrites_only_those(spark, tmp_path):
-    layer = Layer(spark, str(tmp_path))
-    layer.replace("t", numbers(spark, "(1, 1), (1, 2), (2, 2), (3, 11)"), partition_by="year")
+    layer = Layer(spark, str(tmp_path / "relatórios 100%"))
+    layer.replace("t", numbers(spark, "(1, 1), (1, 2), (2, 2), (3, 11)").coalesce(1), partition_by="year")
+    layer.publish()
     (untouched,) = [path for path in layer.read("t").inputFiles() if "year=11" in path]
-    upsert(layer, "t", numbers(spark, "(1, 4), (1, 4), (9, 4)"), "id", partition_by="year")
+    upsert(layer, "t", numbers(spark, "(1, 4), (1, 4), (9, 4)"), ["id"], partition_by="year")
+    layer.publish()
     assert_same_rows(layer.read("t"), [(1, 4), (1, 4), (9, 4), (2, 2), (3, 11)])
     assert untouched in layer.read("t").inputFiles()
 
@@ -57,17 +84,33 @@ def test_upsert_moves_keys_between_partitions_and_rewrites_only_those(spark, tmp
 def test_new_keys_and_their_revisions_leave_the_bulk_of_a_partition_alone(spark, tmp_path):
     layer = Layer(spark, str(tmp_path))
     layer.replace("t", numbers(spark, "(1, 5), (2, 5)"), partition_by="year")
+    layer.publish()
     bulk = set(layer.read("t").inputFiles())
     for report in ("(3, 5)", "(3, 5), (3, 5)"):
-        upsert(layer, "t", numbers(spark, report), "id", partition_by="year")
+        upsert(layer, "t", numbers(spark, report), ["id"], partition_by="year")
+        layer.publish()
     assert_same_rows(layer.read("t"), [(1, 5), (2, 5), (3, 5), (3, 5)])
     assert bulk < set(layer.read("t").inputFiles())
 
 
-def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
+def test_a_lookup_of_a_few_scattered_keys_skips_the_files_without_them(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path))
+    layer.replace("t", spark.range(0, 20_000, numPartitions=20).select(F.xxhash64("id").alias("id")), keys=["id"])
+    layer.publish()
+    for count, most_rows in ((15, 5_000), (500, 20_000)):
+        with counted_scans(spark, layer.path("t")) as scans:
+            found = rows_with_keys(layer.read("t"), spark.range(count).select(F.xxhash64("id").alias("id")), "id")
+            assert found.count() == count
+        assert 0 < sum(scans) <= most_rows
+
+
+def test_an_empty_partitioned_table_keeps_its_columns_and_can_be_added_to(spark, tmp_path):
     layer = Layer(spark, str(tmp_path))
-    layer.replace("t", numbers(spark, "(1, 1)").limit(0), partition_by="year")
-    assert (layer.read("t").columns, layer.read("t").count(), layer.size_bytes("t")) == (["id", "year"], 0, 0)
+    for size in (0, 0, 1):
+        layer.append("t", numbers(spark, "(1, 1)").limit(size), partition_by="year")
+        layer.publish()
+        plain = spark.read.parquet(layer.path("t"))
+        assert (plain.columns, plain.count()) == (["id", "year"], size)
 
 
 def test_staged_rows_that_pass_are_adopted_and_a_null_verdict_fails(spark, tmp_path):
@@ -77,8 +120,9 @@ def test_staged_rows_that_pass_are_adopted_and_a_null_verdict_fails(spark, tmp_p
         with stage_split(rows, F.col("id") > 0, layer.folder, "year") as (passed, failed):
             assert_same_rows(failed, [(-3,), (None,)])
             layer.adopt("t", passed, append)
+        layer.publish()
     assert_same_rows(layer.read("t"), [(1, 5), (2, 6)] * 2)
-    assert [path.name for path in tmp_path.iterdir()] == ["t"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_retired", "t"]
 
 
 def test_staging_removes_only_its_own_folder_when_a_job_fails(spark, tmp_path):
@@ -87,14 +131,15 @@ def test_staging_removes_only_its_own_folder_when_a_job_fails(spark, tmp_path):
     with pytest.raises(Stop), stage_split(numbers(spark, "(1, 5)"), F.lit(True), str(tmp_path), "year"):
         raise Stop
     assert list(files_in(tmp_path).values()) == [b"kept"]
-    assert Layer(spark, str(tmp_path)).unused_loads() == [f"{tmp_path}/_staging-of-a-killed-run"]
+    assert Layer(spark, str(tmp_path)).unused_folders() == [f"{tmp_path}/_staging-of-a-killed-run"]
 
 
 def test_compaction_keeps_the_rows_in_one_file_per_small_partition(spark, tmp_path):
     layer = Layer(spark, str(tmp_path))
     for _ in range(3):
         layer.append("t", numbers(spark, "(1, 5), (2, 6)"), partition_by="year")
-    layer.compact("t")
+        layer.publish()
+    assert main(["compact", layer.folder, "t"]) == 0
     assert_same_rows(layer.read("t"), [(1, 5), (2, 6)] * 3)
     assert len(layer.read("t").inputFiles()) == 2
 

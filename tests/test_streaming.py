@@ -1,5 +1,6 @@
 """Streams that are split, stopped and resumed end with the same tables as one pass over all rows."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from roadmart.functions.parsing import parse_date
 from roadmart.plans.ingest.queries import archive_inventory, stack_yearly_extracts
+from roadmart.sources import staging
 from roadmart.sources.layers import Layer
 from roadmart.sources.tables import stream_table
 from roadmart.sql_text import sql_for
 from roadmart.streaming import loads, monitors, queries, status
-from tests.support import Stop, assert_same_rows, duckdb_over
+from tests.made_up import feed_row, table
+from tests.support import Stop, assert_same_rows, duckdb_over, files_in, share_untouched
 
 FEED_JOBS = {
     "stream_trusted_load": (loads.load_feed, loads.routed_records),
@@ -58,6 +61,22 @@ def test_feed_jobs_survive_splits_and_stops(spark, monkeypatch, awkward_dir, tmp
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_new_reports_on_one_accident_per_year_leave_most_status_files_untouched(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(staging, "ROWS_PER_FILE", 10)
+    (landing := tmp_path / "report_feed.parquet").mkdir()
+
+    def deliver(name: str, rows: list[dict]) -> Layer:
+        pq.write_table(table("report_feed", rows), landing / name)
+        return status.track_accidents(stream_table(spark, str(tmp_path), "report_feed"), str(tmp_path / "output"))
+
+    layer = deliver("first", [feed_row(n, 1, id=n, sent_at=datetime(2020 + n % 3, 1, 1)) for n in range(300)])
+    before = files_in(layer.path(status.STATUS_TABLE))
+    layer = deliver("second", [feed_row(300 + n, 2, id=n, estado_fisico="Óbito") for n in range(3)])
+    assert share_untouched(before, layer.path(status.STATUS_TABLE)) >= 0.9
+    statuses = status.current_statuses(layer).select("id", "reports", "turned_fatal")
+    assert_same_rows(statuses, [(n, 1 + (n < 3), n < 3) for n in range(300)])
+
+
 def test_archives_are_loaded_exactly_once(spark, monkeypatch, sample_dir, tmp_path):
     records, day = stack_yearly_extracts(spark, sample_dir), parse_date("data_inversa")
     contents = records.groupBy("archive_id").agg(F.count("*"), F.min(day).alias("first"), F.max(day).alias("last"))

@@ -13,14 +13,15 @@ from roadmart.catalog import QUERIES
 from roadmart.layouts import TRUSTED_COLUMNS
 from roadmart.operators.checks import LayoutError
 from roadmart.plans.folders import Folders
-from roadmart.plans.trusted import feed, queries, revisions
+from roadmart.plans.trusted import feed, history, queries, revisions
 from roadmart.plans.trusted.cleaning import TRUSTED_CONTRACT, clean
 from roadmart.plans.trusted.load import ContractViolation, load_latest_snapshot, load_trusted
-from roadmart.plans.trusted.storage import QUARANTINE_TABLE, read_trusted, store_trusted
+from roadmart.plans.trusted.storage import QUARANTINE_TABLE, TRUSTED_TABLE, read_trusted, store_trusted
+from roadmart.sources import staging
 from roadmart.sources.layers import Layer
 from roadmart.sources.snapshots import NoSnapshotError
 from tests.made_up import csv_bytes, feed_row, frame, raw_row, trusted_row, write_tables
-from tests.support import Stop, assert_same_rows, files_in
+from tests.support import Stop, assert_same_rows, files_in, share_untouched
 
 
 @pytest.fixture
@@ -58,14 +59,14 @@ def test_loads_replace_both_tables_and_a_failed_gate_replaces_only_quarantine(sp
         return load_trusted(frame(spark, "raw_persons", list(rows)), folders)
 
     def quarantined():
-        return Layer(spark, folders.quarantine).read(QUARANTINE_TABLE).count()
+        return spark.read.parquet(f"{folders.quarantine}/{QUARANTINE_TABLE}").count()
 
     rows = [raw_row(data_inversa="0001-01-01"), raw_row(data_inversa="31/12/9999"), raw_row(id="x", uf="XX")]
     for _ in range(2):
         report = load(*rows)
         assert (report.rows_read, report.accepted, report.quarantined, report.published) == (3, 2, 1, True)
         assert_same_rows(read_trusted(spark, folders.trusted).select("data_inversa"), [(date.min,), (date.max,)])
-        assert quarantined() == 1
+        assert quarantined() == 1 and read_trusted(spark, f"{folders.trusted}/{TRUSTED_TABLE}").count() == 2
     part = next(Path(folders.trusted).rglob("*.parquet"))
     assert pq.read_metadata(part).row_group(0).column(0).compression == "SNAPPY"
 
@@ -120,6 +121,36 @@ def test_an_older_report_that_arrives_later_does_not_win(spark, folders):
     assert_same_rows(read_trusted(spark, folders.trusted).select("id", "pesid"), [(1, "new"), (2, "11"), (3, "11")])
 
 
+def test_revising_one_accident_per_year_leaves_most_files_untouched(spark, folders, monkeypatch):
+    monkeypatch.setattr(staging, "ROWS_PER_FILE", 10)
+    stored = [trusted_row(id=n, data_inversa=date(2021 + n % 3, 3, 4)) for n in range(300)]
+    store_trusted(frame(spark, "trusted_persons", stored), folders.trusted)
+    before = files_in(table := f"{folders.trusted}/{TRUSTED_TABLE}")
+    revise(spark, [feed_row(n, 1, id=n, pesid="new", data_inversa=f"{2021 + n}-03-04") for n in range(3)], folders)
+    assert share_untouched(before, table) >= 0.9
+    expected = [row | {"pesid": "new"} for row in stored[:3]] + stored[3:]
+    assert_same_rows(spark.read.parquet(table).drop("ano"), [row.values() for row in expected])
+
+
+def test_a_full_load_forgets_which_reports_were_applied(spark, folders):
+    for report in (feed_row(1, 9, pesid="new"), feed_row(2, 3, pesid="old")):
+        load_trusted(frame(spark, "raw_persons", [raw_row(), raw_row(id="2")]), folders)
+        revise(spark, [report], folders)
+    revised = revisions.read_revised(spark, folders.trusted)
+    assert_same_rows(revised.select("pesid", "batch_id"), [("old", 3), ("11", None)])
+
+
+def test_the_history_gives_the_rows_of_any_moment_and_a_second_run_doubles_nothing(spark, tmp_path):
+    reports = [feed_row(1, 1), feed_row(2, 2, latitude=None), feed_row(3, 3, latitude="-44,3", longitude=None)]
+    gated = feed.GatedFeed.of(frame(spark, "report_feed", reports))
+    for _ in range(2):
+        versions = history.store_history(frame(spark, "trusted_persons", [trusted_row()]), gated, str(tmp_path))
+    assert_same_rows(versions.select("version_no", "batch_id"), [(1, None), (2, 2), (3, 3)])
+    for hour, latitude in ((1, -2.53), (2, None), (9, -44.3)):
+        then = history.rows_as_of(spark, str(tmp_path), datetime(2023, 3, 5, hour))
+        assert_same_rows(then.select("latitude"), [(latitude,)])
+
+
 def test_a_stopped_revision_leaves_the_table_as_it_was(spark, folders, monkeypatch):
     store_trusted(frame(spark, "trusted_persons", [trusted_row()]), folders.trusted)
     upsert = revisions.upsert
