@@ -23,6 +23,16 @@ def thousands(count: ColumnOrName) -> Column:
     return F.translate(F.format_number(count, 0), ",", ".")
 
 
+def percent_label(percentage: ColumnOrName) -> Column:
+    """A percentage with two decimals: 18.5 reads '18.50%'."""
+    return F.concat(as_column(percentage).cast("decimal(20, 2)"), F.lit("%"))
+
+
+def day_label(day: ColumnOrName) -> Column:
+    """A day as 'dd/MM/yyyy'."""
+    return F.regexp_replace(as_column(day).cast("string"), "(.+)-(..)-(..)", "$3/$2/$1")
+
+
 def code_label(code: ColumnOrName, labels: Sequence[str], first_code: int = 0) -> Column:
     """The label of a consecutive integer code; null for a code without one."""
     return F.get(F.lit(list(labels)), as_column(code) - first_code)

@@ -1,20 +1,33 @@
 """Exact counts of distinct accidents.
 
-The input has one row per person record, with the accident's `id` and a boolean `fatal`. The output has, per group,
-`accidents` (distinct ids), `fatal_accidents` (those with a fatal row in the group) and `involved` (rows).
+The input has one row per person record, with the accident's `id` and a boolean `fatal`, or is the result of
+`condense`. The output has, per group, `accidents` (distinct ids), `fatal_accidents` (those with a fatal row in the
+group) and `involved` (records).
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.functions.columns import ColumnOrName, sum_if, sum_or_zero
 
 
+def condense(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Merge the records that agree in `columns` into one row with their number of `copies`."""
+    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+
+
+def copies_in(rows: DataFrame) -> Column:
+    """How many records each of these rows stands for."""
+    return F.col("copies") if "copies" in rows.columns else F.lit(1)
+
+
 def row_counts(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Count rows per group: all of them as `involved` and the fatal ones as `fatal_rows`."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("involved"), F.count_if("fatal").alias("fatal_rows"))
+    copies = copies_in(rows)
+    totals = sum_or_zero(copies).alias("involved"), sum_if(F.col("fatal"), copies).alias("fatal_rows")
+    return rows.groupBy(*keys).agg(*totals)
 
 
 def accident_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,4 +74,4 @@ def count_footprints(footprints: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _per_accident(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys, "id").agg(F.bool_or("fatal").alias("fatal"), F.count("*").alias("involved"))
+    return rows.groupBy(*keys, "id").agg(F.bool_or("fatal").alias("fatal"), F.sum(copies_in(rows)).alias("involved"))

@@ -22,12 +22,17 @@ def aggregate_rows(rows: DataFrame, findings: Sequence[Finding]) -> DataFrame:
     return rows.agg(*columns).select(F.inline(F.arrays_zip(*names)))
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per `column_name` of the given text columns each distinct `value`, null included, with its `row_count`."""
+def value_counts(rows: DataFrame, columns: Sequence[str], **conditions: Column) -> DataFrame:
+    """Per `column_name` of the given text columns each distinct `value`, null included, with its `row_count`.
+
+    Each of the `conditions` adds a count of the value's rows that meet it.
+    """
     # A column travels through the shuffle as its number, which is cheaper to hash and compare than its name.
-    values = rows.select(F.posexplode(F.array(*map(as_column, columns))).alias("column_no", "value"))
-    counts = values.groupBy("column_no", "value").agg(F.count("*").alias("row_count"))
-    return counts.select(code_label("column_no", columns).alias("column_name"), "value", "row_count")
+    flags = [condition.alias(name) for name, condition in conditions.items()]
+    values = rows.select(F.posexplode(F.array(*map(as_column, columns))).alias("column_no", "value"), *flags)
+    tallies = [F.count("*").alias("row_count"), *(F.count_if(name).alias(name) for name in conditions)]
+    counts = values.groupBy("column_no", "value").agg(*tallies)
+    return counts.select(code_label("column_no", columns).alias("column_name"), "value", "row_count", *conditions)
 
 
 def parse_distinct(rows: DataFrame, texts: Sequence[ColumnOrName], parsed: Mapping[str, Column]) -> DataFrame:

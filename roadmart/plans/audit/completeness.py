@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadmart.functions.columns import sum_if
+from roadmart.functions.labels import percent_label
 from roadmart.functions.parsing import is_missing, parse_date
 from roadmart.functions.ratios import percent
 from roadmart.layouts import KEY_COLUMNS
 from roadmart.operators.joins import with_total
 from roadmart.operators.profiling import aggregate_rows
-from roadmart.plans.audit.structure import describe_schema
-from roadmart.sources.drift import with_raw_columns
+from roadmart.plans.audit.structure import raw_value_counts
 
 
 def missing_profile(raw: DataFrame) -> DataFrame:
@@ -24,18 +23,15 @@ def missing_profile(raw: DataFrame) -> DataFrame:
     return _ranked(aggregate_rows(raw, findings))
 
 
-def missing_profile_from_counts(raw: DataFrame, counts: DataFrame) -> DataFrame:
-    """The same profile without a scan of the rows, for a caller who already has their `raw_value_counts`."""
-    tallies = counts.groupBy("column_name").agg(
-        sum_if(is_missing("value"), "row_count").alias("missing"), F.sum("row_count").alias("row_count")
-    )
-    return _ranked(describe_schema(raw).join(tallies, "column_name", "left").fillna(0))
+def missing_profile_from_kinds(kinds: DataFrame) -> DataFrame:
+    """The same profile without a scan of the rows, for a caller who already has their `value_kinds`."""
+    return _ranked(kinds.withColumn("row_count", F.col("missing") + F.col("present")))
 
 
 def worst_column(profile: DataFrame, ignored: Sequence[str] = KEY_COLUMNS) -> DataFrame:
     """The row of a missing profile for the business column with most gaps; no row if all of them are complete."""
     incomplete = profile.where((F.col("missing") > 0) & ~F.col("column_name").isin(*ignored))
-    return incomplete.orderBy("place").limit(1).drop("place")
+    return incomplete.orderBy("place").limit(1).drop("place").withColumn("label", percent_label("missing_pct"))
 
 
 def worst_column_name(profile: DataFrame) -> str | None:
@@ -44,14 +40,19 @@ def worst_column_name(profile: DataFrame) -> str | None:
     return worst.column_name if worst else None
 
 
-def missing_by_year(raw: DataFrame, column: str | None) -> DataFrame:
-    """The gaps of a column per year of the accident; unreadable dates form the year null. Empty without a column."""
-    return _missing_by(raw, column, "data_inversa", F.year(parse_date("data_inversa")).alias("ano"))
+def gap_counts(raw: DataFrame, column: str | None, groups: Sequence[str]) -> DataFrame:
+    """The `raw_value_counts` of the `groups`, each with the rows in which `column` is `missing`."""
+    return raw_value_counts(raw, groups, missing=is_missing(column) if column else F.lit(False))
+
+
+def missing_by_year(gaps: DataFrame, column: str | None) -> DataFrame:
+    """The `gap_counts` per year of the accident; unreadable dates form the year null. Empty without a column."""
+    return _missing_by(gaps, column, "data_inversa", F.year(parse_date("value")).alias("ano"))
 
 
-def missing_by_group(raw: DataFrame, column: str | None, group: str = "uf") -> DataFrame:
-    """The gaps of a column per value of `group`, exactly as it is stored. Empty without a column."""
-    return _missing_by(raw, column, group, F.col(group))
+def missing_by_group(gaps: DataFrame, column: str | None, group: str = "uf") -> DataFrame:
+    """The `gap_counts` per value of `group`, exactly as it is stored. Empty without a column."""
+    return _missing_by(gaps, column, group, F.col("value").alias(group))
 
 
 def missing_patterns(raw: DataFrame) -> DataFrame:
@@ -75,16 +76,9 @@ def _ranked(tallies: DataFrame) -> DataFrame:
     return tallies.select(place.alias("place"), "column_name", "missing", share.alias("missing_pct"))
 
 
-def _missing_by(raw: DataFrame, column: str | None, source: str, group: Column) -> DataFrame:
-    """Count per raw text of `source` first, so that `group` is derived once per spelling and not once per row."""
-    if column is None:
-        raw, has_gap = raw.limit(0), F.lit(False)
-    else:
-        has_gap = is_missing(column)
+def _missing_by(gaps: DataFrame, column: str | None, source: str, group: Column) -> DataFrame:
     return (
-        with_raw_columns(raw)
-        .groupBy(source)
-        .agg(F.count("*").alias("row_count"), F.count_if(has_gap).alias("missing"))
+        gaps.where((F.col("column_name") == source) & F.lit(column is not None))
         .groupBy(F.lit(column).cast("string").alias("column_name"), group)
         .agg(F.sum("row_count").alias("row_count"), F.sum("missing").alias("missing"))
         .withColumn("missing_pct", percent("missing", "row_count"))

@@ -13,12 +13,14 @@ from roadmart.plans.audit import (
     accuracy,
     completeness,
     consistency,
+    drift,
     estimates,
     report,
     structure,
     timeliness,
 )
 from roadmart.plans.inputs import read_raw
+from roadmart.plans.trusted.cleaning import clean, is_accepted
 from roadmart.sources.scratch import scratch_folder
 from roadmart.sources.tables import read_table
 
@@ -37,8 +39,7 @@ def infer_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A column is bigint, double or date if 99 % of its present values read as such, and otherwise string.
     """
-    raw = read_raw(spark, data_dir)
-    return structure.inferred_types(raw, structure.raw_value_counts(raw))
+    return structure.inferred_types(structure.value_kinds(read_raw(spark, data_dir)))
 
 
 def typed_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ def key_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per identifier. `avg_rows` reveals the grain of the data, and a large `max_rows` a placeholder.
     """
-    return structure.key_repetition(_value_counts(spark, data_dir, KEY_COLUMNS))
+    raw = read_raw(spark, data_dir)
+    return structure.key_repetition(structure.raw_value_counts(raw, KEY_COLUMNS), raw.columns)
 
 
 def placeholder_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +87,7 @@ def missing_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per year of the accident; rows with an unreadable date form the year null.
     """
-    raw = read_raw(spark, data_dir)
-    return completeness.missing_by_year(raw, completeness.worst_column_name(completeness.missing_profile(raw)))
+    return completeness.missing_by_year(*_worst_gaps(spark, data_dir, "data_inversa"))
 
 
 def missing_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +95,7 @@ def missing_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per spelling of the state, exactly as stored.
     """
-    raw = read_raw(spark, data_dir)
-    return completeness.missing_by_group(raw, completeness.worst_column_name(completeness.missing_profile(raw)))
+    return completeness.missing_by_group(*_worst_gaps(spark, data_dir, "uf"))
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,6 +205,15 @@ def monthly_raw_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.monthly_volume(_date_spellings(spark, data_dir))
 
 
+def load_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of a new load has moved from the trusted table, to catch shifts that break no rule.
+
+    One row per cleaned column that is no identifier. `distance` runs from 0, for equal shares, to 1.
+    """
+    accepted = clean(read_raw(spark, data_dir)).where(is_accepted())
+    return drift.value_drift(read_table(spark, data_dir, "trusted_persons"), accepted)
+
+
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every raw column, from one scan and no shuffle of values.
 
@@ -233,5 +242,11 @@ def _value_counts(spark: SparkSession, data_dir: str, columns: Sequence[str]) ->
     return structure.raw_value_counts(read_raw(spark, data_dir), columns)
 
 
+def _worst_gaps(spark: SparkSession, data_dir: str, group: str) -> tuple[DataFrame, str | None]:
+    raw = read_raw(spark, data_dir)
+    worst = completeness.worst_column_name(completeness.missing_profile(raw))
+    return completeness.gap_counts(raw, worst, [group]), worst
+
+
 def _date_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.date_spellings(read_raw(spark, data_dir))

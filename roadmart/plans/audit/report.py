@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.functions.columns import sum_or_zero
+from roadmart.layouts import KEY_COLUMNS
 from roadmart.operators.unions import side_by_side
 from roadmart.plans.audit import accuracy, completeness, consistency, structure, timeliness
 from roadmart.session import run_together
@@ -15,6 +16,8 @@ from roadmart.sources.snapshots import read_snapshot
 
 HEADLINE_TABLE = "headline"
 
+_COUNTED_COLUMNS = (*KEY_COLUMNS, "data_inversa", "uf", *accuracy.KEY_CATEGORIES)
+
 # Findings by the name of the table that they are stored in.
 type Findings = dict[str, DataFrame]
 
@@ -27,34 +30,40 @@ def audit_snapshot(spark: SparkSession, snapshot: str, output_dir: str, audit_da
 def audit(raw: DataFrame, output_dir: str, audit_day: date) -> Layer:
     """Audit raw rows and publish all findings together, with a one-row summary as the table 'headline'.
 
-    Findings are grouped by the summary of the rows that they share, and the groups run side by side.
+    The rows are scanned four times: for the kinds of all values, for the values of a few columns, for the rules and
+    for the sizes of accidents.
     """
-    stored = Layer(raw.sparkSession, output_dir)
-    run_together(
+    layer = Layer(raw.sparkSession, output_dir)
+    on_values, on_rules, _ = run_together(
         raw.sparkSession,
-        lambda: stored.replace_all(_on_values(raw)),
-        lambda: stored.replace_all(_on_rules(raw)),
-        lambda: stored.replace_all(_on_accident_sizes(raw)),
-        lambda: stored.replace_all(_on_dates(raw, audit_day)),
+        lambda: layer.replace_all(_on_values(raw, audit_day)),
+        lambda: layer.replace_all(_on_rules(raw)),
+        lambda: layer.replace_all(_on_accident_sizes(raw)),
     )
-    stored.replace(HEADLINE_TABLE, _headline(stored))
-    stored.publish(audit_day=audit_day.isoformat())
-    return stored
+    layer.replace(HEADLINE_TABLE, _headline(on_values | on_rules))
+    layer.publish(audit_day=audit_day.isoformat())
+    return layer
 
 
-def _on_values(raw: DataFrame) -> Findings:
-    counts = materialize(structure.raw_value_counts(raw))
-    profile = materialize(completeness.missing_profile_from_counts(raw, counts))
+def _on_values(raw: DataFrame, audit_day: date) -> Findings:
+    kinds = materialize(structure.value_kinds(raw))
+    profile = completeness.missing_profile_from_kinds(kinds)
     worst = completeness.worst_column_name(profile)
+    counts = materialize(completeness.gap_counts(raw, worst, _COUNTED_COLUMNS))
+    spellings = timeliness.date_spellings_from_counts(counts)
     return {
-        "column_types": structure.inferred_types(raw, counts),
+        "column_types": structure.inferred_types(kinds),
         "key_cardinality": structure.key_cardinality(counts),
-        "key_repetition": structure.key_repetition(counts),
+        "key_repetition": structure.key_repetition(counts, raw.columns),
         "missing_profile": profile,
-        "missing_by_year": completeness.missing_by_year(raw, worst),
-        "missing_by_state": completeness.missing_by_group(raw, worst),
+        "missing_by_year": completeness.missing_by_year(counts, worst),
+        "missing_by_state": completeness.missing_by_group(counts, worst),
         "invalid_states": accuracy.domain_violations(counts),
         "category_cardinality": accuracy.category_cardinality(counts),
+        "date_coverage": timeliness.date_coverage(spellings),
+        "future_dates": timeliness.future_dates(spellings, audit_day),
+        "date_gaps": timeliness.date_gaps(spellings),
+        "monthly_raw_volume": timeliness.monthly_volume(spellings),
     }
 
 
@@ -75,24 +84,14 @@ def _on_accident_sizes(raw: DataFrame) -> Findings:
     }
 
 
-def _on_dates(raw: DataFrame, audit_day: date) -> Findings:
-    spellings = materialize(timeliness.date_spellings(raw))
-    return {
-        "date_coverage": timeliness.date_coverage(spellings),
-        "future_dates": timeliness.future_dates(spellings, audit_day),
-        "date_gaps": timeliness.date_gaps(spellings),
-        "monthly_raw_volume": timeliness.monthly_volume(spellings),
-    }
-
-
-def _headline(stored: Layer) -> DataFrame:
-    worst = completeness.worst_column(stored.read("missing_profile"))
+def _headline(stored: Findings) -> DataFrame:
+    worst = completeness.worst_column(stored["missing_profile"])
     return side_by_side(
-        stored.read("key_cardinality"),
+        stored["key_cardinality"],
         worst.agg(F.max("column_name").alias("worst_column"), sum_or_zero("missing").alias("worst_missing")),
-        stored.read("inconsistent_rows"),
-        stored.read("invalid_states").agg(sum_or_zero("row_count").alias("invalid_state_rows")),
-        stored.read("date_coverage"),
-        stored.read("future_dates").agg(sum_or_zero("row_count").alias("future_rows")),
-        stored.read("date_gaps").agg(F.count("*").alias("gap_days")),
+        stored["inconsistent_rows"],
+        stored["invalid_states"].agg(sum_or_zero("row_count").alias("invalid_state_rows")),
+        stored["date_coverage"],
+        stored["future_dates"].agg(sum_or_zero("row_count").alias("future_rows")),
+        stored["date_gaps"].agg(F.count("*").alias("gap_days")),
     )

@@ -1,9 +1,10 @@
 """What the raw columns are: their types, and how their identifiers repeat.
 
-Most findings take `counts`, the result of `raw_value_counts`, so that a full audit gets them all from one scan.
+Types come from `value_kinds`, which shuffles no value. The findings on identifiers take `counts`, the result of
+`raw_value_counts`, so that a full audit gets them all from one scan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,18 +13,19 @@ from pyspark.sql import functions as F
 from roadmart.domain import UNKNOWN_ID
 from roadmart.functions import parsing
 from roadmart.functions.columns import as_column, compiled_apart, sum_if
-from roadmart.layouts import KEY_COLUMNS
+from roadmart.layouts import KEY_COLUMNS, RAW_COLUMNS
 from roadmart.operators.profiling import aggregate_rows, value_counts
-from roadmart.sources.drift import with_raw_columns
+from roadmart.sources.drift import source_name, with_raw_columns
 
 # A column has a type if at least this percentage of its present values fit it.
 MIN_FIT_PCT = 99
 
+_MISSING, _WHOLE, _FRACTION, _DATE, _TEXT = range(5)
 
-def raw_value_counts(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Per `column_name` each `value` with its `row_count`; by default for the raw columns and any others present."""
-    complete = with_raw_columns(raw)
-    return value_counts(complete, columns or complete.columns)
+
+def raw_value_counts(raw: DataFrame, columns: Sequence[str], **conditions: Column) -> DataFrame:
+    """`value_counts` of raw columns, under their usual names whatever the layout calls them."""
+    return value_counts(with_raw_columns(raw), columns, **conditions)
 
 
 def describe_schema(rows: DataFrame) -> DataFrame:
@@ -34,34 +36,45 @@ def describe_schema(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.createDataFrame(columns)
 
 
-def inferred_types(raw: DataFrame, counts: DataFrame, min_fit_pct: int = MIN_FIT_PCT) -> DataFrame:
+def value_kinds(raw: DataFrame) -> DataFrame:
+    """Per `column_name` its `position`, its `missing` and `present` values, and how many fit each type."""
+    values = raw.select(F.posexplode(F.array(*map(as_column, raw.columns))).alias("column_no", "value"))
+    # Most values are a single digit or start with a letter, and need no pattern.
+    first = F.ascii("value")
+    narrowest = (
+        F.when(parsing.is_missing("value"), _MISSING)
+        .when(first.between(ord("0"), ord("9")) & (F.octet_length("value") == 1), _WHOLE)
+        .when(first.between(ord("A"), ord("z")), _TEXT)
+        .when(parsing.is_whole_number("value"), _WHOLE)
+        .when(parsing.parse_number("value").isNotNull(), _FRACTION)
+        .when(parsing.parse_date("value").isNotNull(), _DATE)
+        .otherwise(_TEXT)
+    )
+    kinds = values.groupBy((F.col("column_no") + 1).alias("position"), narrowest.alias("kind")).count()
+    kind = F.col("kind")
+    tallies = {
+        "missing": kind == _MISSING,
+        "present": kind != _MISSING,
+        "bigint": kind == _WHOLE,
+        "double": kind.isin(_WHOLE, _FRACTION),
+        "date": kind == _DATE,
+    }
+    counted = kinds.groupBy("position").agg(*(sum_if(fits, "count").alias(name) for name, fits in tallies.items()))
+    return describe_schema(raw).drop("column_type").join(counted, "position", "left").fillna(0)
+
+
+def inferred_types(kinds: DataFrame, min_fit_pct: int = MIN_FIT_PCT) -> DataFrame:
     """Per text column the first of bigint, double and date that `min_fit_pct` of its `present` values fit, else string.
 
     Unlike Spark's inference, a few `misfits` do not turn a column into text; they are counted.
     """
-    narrowest = (
-        F.when(parsing.is_missing("value"), "missing")
-        .when(parsing.is_whole_number("value"), "bigint")
-        .when(parsing.parse_number("value").isNotNull(), "double")
-        .when(parsing.parse_date("value").isNotNull(), "date")
-        .otherwise("string")
-    )
-    kind = F.col("kind")
-    fits = {"bigint": kind == "bigint", "double": kind.isin("bigint", "double"), "date": kind == "date"}
-    fitting_rows = [sum_if(fit, "row_count").alias(name) for name, fit in fits.items()]
-    tallies = (
-        counts.withColumn("kind", narrowest)
-        .groupBy("column_name")
-        .agg(sum_if(kind != "missing", "row_count").alias("present"), *fitting_rows)
-    )
-    best = F.coalesce(*(_verdict_if_fitting(name, min_fit_pct) for name in fits))
-    columns = describe_schema(raw).join(tallies.withColumn("best", best), "column_name", "left")
-    return columns.select(
+    best = F.coalesce(*(_verdict_if_fitting(name, min_fit_pct) for name in ("bigint", "double", "date")))
+    return kinds.select(
         "column_name",
         "position",
-        F.zeroifnull("present").alias("present"),
-        F.coalesce("best.column_type", F.lit("string")).alias("column_type"),
-        F.zeroifnull("best.misfits").alias("misfits"),
+        "present",
+        F.coalesce(best["column_type"], F.lit("string")).alias("column_type"),
+        F.zeroifnull(best["misfits"]).alias("misfits"),
     )
 
 
@@ -70,7 +83,7 @@ def typed_records(raw: DataFrame, min_fit_pct: int = MIN_FIT_PCT) -> DataFrame:
 
     Missing values and misfits are null.
     """
-    verdicts = inferred_types(raw, raw_value_counts(raw, raw.columns), min_fit_pct).collect()
+    verdicts = inferred_types(value_kinds(raw), min_fit_pct).collect()
     typed = {row.column_name: _read_as(row.column_name, row.column_type) for row in verdicts}
     return raw.withColumns(compiled_apart(typed))
 
@@ -85,10 +98,11 @@ def key_cardinality(counts: DataFrame) -> DataFrame:
     )
 
 
-def key_repetition(counts: DataFrame) -> DataFrame:
+def key_repetition(counts: DataFrame, layout: Collection[str] = RAW_COLUMNS) -> DataFrame:
     """Per identifier its values and the mean and greatest rows per value, which reveal the grain and placeholders.
 
-    Rows without a vehicle are left out of the vehicle's figures.
+    Rows without a vehicle are left out of the vehicle's figures. If the `layout` has no person id, each row is a
+    person of its own.
     """
     findings = []
     for key in KEY_COLUMNS:
@@ -96,9 +110,10 @@ def key_repetition(counts: DataFrame) -> DataFrame:
         if key == "id_veiculo":
             counted &= F.col("value") != UNKNOWN_ID
         rows = F.when(counted, F.col("row_count"))
-        findings.append(
-            {"key_name": key, "key_values": F.count(rows), "avg_rows": F.avg(rows), "max_rows": F.max(rows)}
-        )
+        values = F.count(rows)
+        if key == "pesid" and not source_name(key, layout):
+            values, rows = sum_if(counted, "row_count"), F.when(counted, F.lit(1).cast("bigint"))
+        findings.append({"key_name": key, "key_values": values, "avg_rows": F.avg(rows), "max_rows": F.max(rows)})
     return aggregate_rows(counts, findings)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roadmart.functions import dates
 from roadmart.functions.columns import sum_if
+from roadmart.functions.labels import day_label
 from roadmart.functions.parsing import parse_date
 from roadmart.operators.joins import with_total
 from roadmart.operators.profiling import parse_distinct
@@ -22,12 +23,20 @@ def date_spellings(raw: DataFrame, column: str = "data_inversa") -> DataFrame:
     return spellings.select(F.col(column).alias("raw_value"), "parsed_date", "row_count")
 
 
+def date_spellings_from_counts(counts: DataFrame, column: str = "data_inversa") -> DataFrame:
+    """The same without a scan of the rows, for a caller who has stored their `raw_value_counts`."""
+    spellings = counts.where(F.col("column_name") == column)
+    return spellings.select(F.col("value").alias("raw_value"), parse_date("value").alias("parsed_date"), "row_count")
+
+
 def date_coverage(spellings: DataFrame) -> DataFrame:
-    """One row: the rows with `invalid_dates`, and the first and last readable date."""
+    """One row: the rows with `invalid_dates`, and the first and last readable date, also as labels."""
     return spellings.agg(
         sum_if(F.col("parsed_date").isNull(), "row_count").alias("invalid_dates"),
         F.min("parsed_date").alias("first_date"),
         F.max("parsed_date").alias("last_date"),
+        day_label(F.min("parsed_date")).alias("first_label"),
+        day_label(F.max("parsed_date")).alias("last_label"),
     )
 
 

@@ -1,4 +1,4 @@
-"""The dashboard's panels. Each takes the person rows in scope, from the mart or from the trusted layer.
+"""The dashboard's panels. Each takes the person rows in scope, condensed to `PANEL_COLUMNS` or not.
 
 `accidents` are distinct accident ids, `involved` are rows, and `fatal_rows` are rows of people who died. Windows
 without a partition run only over the one row per state that an aggregation has left.
@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmart.domain import FATAL_SEVERITY, MONTH_NAMES, NON_FATAL_SEVERITY, UNKNOWN_CATEGORY
+from roadmart.functions.columns import sum_if
 from roadmart.functions.labels import capitalized, code_label, highway_label, thousands
 from roadmart.functions.predicates import has_coordinates, has_highway, has_role
 from roadmart.functions.ratios import fatal_pct, lethality_pct, percent
-from roadmart.operators.counting import accident_counts, row_counts
+from roadmart.operators.counting import accident_counts, copies_in, row_counts
 from roadmart.operators.ordering import top_k
 
+PANEL_COLUMNS = ("id", "ano", "mes", "uf", "br", "latitude", "longitude", "tipo_envolvido", "fatal")
+
 
 def kpi_summary(persons: DataFrame) -> DataFrame:
     """The headline cards, always one row. Lethality here is per accident, not per person."""
@@ -46,17 +49,12 @@ def accident_points(persons: DataFrame, drop_zero: bool = True) -> DataFrame:
 
 def top_highways(persons: DataFrame, k: int = 5) -> DataFrame:
     """The `k` known highways with most accidents, and the states where those happened."""
-    known = persons.where(has_highway())
-    leaders = top_k(accident_counts(known, ["br"]), [F.desc("accidents"), "br"], k)
+    # Each of these rows has either one of a highway's accidents or one of its states.
+    known = persons.where(has_highway()).groupingSets([("br", "id"), ("br", "uf")], "br", "id", "uf").count()
     states = F.array_join(F.sort_array(F.collect_set(F.upper("uf"))), ", ")
-    return (
-        known.select("br", "uf")
-        .distinct()
-        .join(F.broadcast(leaders), "br")
-        .groupBy("place", "br", "accidents")
-        .agg(states.alias("states"))
-        .select("place", "br", highway_label().alias("highway"), "states", "accidents")
-    )
+    highways = known.groupBy("br").agg(states.alias("states"), F.count("id").alias("accidents"))
+    labelled = highways.select("br", highway_label().alias("highway"), "states", "accidents")
+    return top_k(labelled, [F.desc("accidents"), "br"], k)
 
 
 def role_counts(persons: DataFrame) -> DataFrame:
@@ -83,22 +81,27 @@ def severity_by_role(persons: DataFrame) -> DataFrame:
 def fatal_density(persons: DataFrame) -> DataFrame:
     """Fatal rows at each exact point, as weights for a heat map. The result grows with the data."""
     deaths = persons.where(F.col("fatal") & has_coordinates(drop_zero=False))
-    return deaths.groupBy("latitude", "longitude", "uf").agg(F.count("*").alias("fatal_rows"))
+    return row_counts(deaths, "latitude", "longitude", "uf").drop("involved")
 
 
 def top_fatal_highways(persons: DataFrame, k: int = 5) -> DataFrame:
     """The `k` highways with most fatal rows. The unknown highway '0' takes part."""
-    highways = persons.where("fatal").groupBy("br").agg(F.count("*").alias("fatal_rows"))
+    highways = row_counts(persons.where("fatal"), "br").drop("involved")
     return top_k(highways, [F.desc("fatal_rows"), "br"], k)
 
 
 def lethality_by_state(persons: DataFrame) -> DataFrame:
     """States ranked by how likely a person involved is to die, with their mean position and the overall rate."""
+    copies = copies_in(persons)
+
+    def mean(name: str) -> Column:
+        return (F.sum(F.col(name) * copies) / F.sum(F.when(F.col(name).isNotNull(), copies))).alias(name)
+
     states = persons.groupBy("uf").agg(
-        F.avg("latitude").alias("latitude"),
-        F.avg("longitude").alias("longitude"),
-        F.count_if("fatal").alias("fatal_rows"),
-        F.count("*").alias("involved"),
+        mean("latitude"),
+        mean("longitude"),
+        sum_if(F.col("fatal"), copies).alias("fatal_rows"),
+        F.sum(copies).alias("involved"),
     )
     overall = percent(_over_all_states("fatal_rows"), _over_all_states("involved"))
     rated = states.withColumns({"fatal_pct": fatal_pct(), "overall_fatal_pct": overall})

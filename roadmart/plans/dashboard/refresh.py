@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from roadmart.domain import REGIONS
 from roadmart.functions.columns import sum_or_zero
+from roadmart.operators.counting import condense
 from roadmart.operators.unions import labelled_union
 from roadmart.plans.dashboard import panels
 from roadmart.plans.dashboard.scope import Regions, Scope
 from roadmart.plans.mart.star import Mart
 from roadmart.sources.layers import Layer, publish_tables
+from roadmart.sources.scratch import temporary_table
 
 
 class Panel(NamedTuple):
@@ -38,9 +40,10 @@ PANELS = {
 def refresh_dashboard(
     spark: SparkSession, mart_dir: str, output_dir: str, scope: Scope, regions: Regions = REGIONS
 ) -> Layer:
-    """Answer all panels from one version of the stored mart and publish them together, each under its name."""
+    """Answer all panels from one scan of the stored fact and publish them together, each under its name."""
     persons = Mart.load(spark, mart_dir).person_rows().where(scope.predicate(regions))
-    return publish_tables(spark, output_dir, {name: panel.answer(persons) for name, panel in PANELS.items()})
+    with temporary_table(condense(persons, panels.PANEL_COLUMNS)) as condensed:
+        return publish_tables(spark, output_dir, {name: panel.answer(condensed) for name, panel in PANELS.items()})
 
 
 def panel_totals(dashboard: Layer) -> DataFrame:

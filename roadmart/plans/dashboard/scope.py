@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ type Regions = Mapping[str, Sequence[str]]
 # The region table has one row per state. Anything much longer is the wrong table and must not be collected.
 MAX_LISTED_STATES = 10_000
 
+_NO_CHOICE = range(FIRST_YEAR, LAST_YEAR + 1)
+
 
 def region_states(state_regions: DataFrame) -> Regions:
     """The states of each region, from a table of `uf` and `regiao`. As literals they can be pushed down to a scan."""
@@ -34,26 +36,29 @@ class Scope:
     """A choice of years, regions and states.
 
     Chosen states win over regions. Without them the states of the chosen regions count, and if those hold none, all
-    states do. By default no choice of regions is made, and the states that belong to some region count.
+    states do. None is an empty choice, and is ignored inside one. Only if no choice at all is made, in `Scope()`, do
+    the years under study count with just the states that belong to some region.
     """
 
-    years: Sequence[int] = tuple(range(FIRST_YEAR, LAST_YEAR + 1))
+    years: Sequence[int] | None = _NO_CHOICE
     regions: Sequence[str] | None = None
-    states: Sequence[str] = ()
+    states: Sequence[str] | None = None
+    is_default: bool = field(init=False)
 
     def __post_init__(self):
+        object.__setattr__(self, "is_default", self.years is _NO_CHOICE and self.regions is self.states is None)
+        for name in ("years", "regions", "states"):
+            object.__setattr__(self, name, tuple(sorted(set(getattr(self, name) or ()) - {None})))
         if not self.years:
             raise ValueError("choose at least one year")
 
     def resolve_states(self, regions: Regions = REGIONS) -> list[str] | None:
         """The states in scope, or None for all."""
         if self.states:
-            return sorted(set(self.states))
-        chosen = regions if self.regions is None else self.regions
+            return list(self.states)
+        chosen = regions if self.is_default else self.regions
         states = sorted({state for region in chosen for state in regions.get(region, ())})
-        if not states and self.regions is not None:
-            return None
-        return states
+        return states if states or self.is_default else None
 
     def predicate(self, regions: Regions = REGIONS) -> Column:
         """True for the person rows in scope. Prunes year partitions and is pushed down to Parquet."""

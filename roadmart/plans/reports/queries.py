@@ -19,13 +19,15 @@ def modelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sections.modelling_report(_stored_mart(spark, data_dir).person_rows())
 
 
-def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_report(
+    spark: SparkSession, data_dir: str, state: str = sections.FOCUS_STATE, label: str = sections.FOCUS_LABEL
+) -> DataFrame:
     """Store the mart and answer the decision makers' questions from it.
 
     `section` 'volume' has the ten busiest states, 'lethality' one state beside the country, and 'role' the share of
     deaths in each role.
     """
-    return sections.executive_report(_stored_mart(spark, data_dir).person_rows())
+    return sections.executive_report(_stored_mart(spark, data_dir).person_rows(), state, label)
 
 
 def national_state_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +46,11 @@ def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return sections.monthly_series(read_persons(spark, data_dir))
 
 
-def state_vs_national(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of people who died in Maranhão, beside that in the whole country."""
-    return sections.state_vs_national(read_persons(spark, data_dir))
+def state_vs_national(
+    spark: SparkSession, data_dir: str, state: str = sections.FOCUS_STATE, label: str = sections.FOCUS_LABEL
+) -> DataFrame:
+    """The share of people who died in one state, by default Maranhão, beside that in the whole country."""
+    return sections.state_vs_national(read_persons(spark, data_dir), state, label)
 
 
 def fatality_by_role(spark: SparkSession, data_dir: str) -> DataFrame:

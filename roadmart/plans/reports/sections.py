@@ -1,6 +1,6 @@
 """The questions that the two reports answer. Each takes person rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmart.functions import dates
@@ -18,11 +18,12 @@ NATIONAL_LABEL = "Brasil (média nacional)"
 
 
 def mean_vehicles_by_role(persons: DataFrame) -> DataFrame:
-    """Per role the mean, over its rows, of the `vehicles` in the row's accident."""
+    """Per role the mean, over its rows, of the `vehicles` in the row's accident; `place` 1 has the highest."""
     # A reused accident id has many rows times many vehicles, which can exceed 64 bits.
     vehicle_total = F.sum(F.col("vehicles").cast("decimal(18, 0)"))
     roles = persons.groupBy("tipo_envolvido").agg(F.count("*").alias("involved"), vehicle_total.alias("vehicles"))
-    return roles.select("tipo_envolvido", "involved", rounded_ratio("vehicles", "involved", 2).alias("mean_vehicles"))
+    means = roles.select("tipo_envolvido", "involved", rounded_ratio("vehicles", "involved", 2).alias("mean_vehicles"))
+    return _placed(means, F.desc("mean_vehicles"), F.col("tipo_envolvido"))
 
 
 def monthly_series(persons: DataFrame) -> DataFrame:
@@ -42,15 +43,16 @@ def state_vs_national(persons: DataFrame, state: str = FOCUS_STATE, label: str =
 
 
 def fatality_by_role(persons: DataFrame) -> DataFrame:
-    """The share of people who died in each role, without witnesses and unknown roles."""
-    return role_counts(persons.where(has_role())).withColumn("fatal_pct", fatal_pct())
+    """The share of people who died in each role, without witnesses and unknown roles; `place` 1 has the lowest."""
+    roles = role_counts(persons.where(has_role())).withColumn("fatal_pct", fatal_pct())
+    return _placed(roles, F.col("fatal_pct"), F.col("role_name"))
 
 
 def modelling_report(persons: DataFrame) -> DataFrame:
     """The sections 'state_share', 'mean_vehicles' and 'monthly' as rows of `label`, `amount` and `measure`."""
     sections = {
         "state_share": busiest_states(persons).select("uf", "involved", "share_pct"),
-        "mean_vehicles": mean_vehicles_by_role(persons),
+        "mean_vehicles": mean_vehicles_by_role(persons).drop("place"),
         "monthly": monthly_series(persons).select("mes_ano", "accidents", F.lit(None).cast("double")),
     }
     return _one_table(sections, "label", "amount", "measure")
@@ -64,10 +66,14 @@ def executive_report(persons: DataFrame, state: str = FOCUS_STATE, label: str =
     sections = {
         "volume": busiest_states(persons.withColumn("uf", F.upper("uf"))).drop("place"),
         "lethality": state_vs_national(persons, state, label),
-        "role": fatality_by_role(persons),
+        "role": fatality_by_role(persons).drop("place"),
     }
     return _one_table(sections, "label", "involved", "fatal_rows", "pct")
 
 
+def _placed(roles: DataFrame, *order: Column) -> DataFrame:
+    return roles.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+
+
 def _one_table(sections: dict[str, DataFrame], *columns: str) -> DataFrame:
     return labelled_union({name: rows.toDF(*columns) for name, rows in sections.items()}, "section")

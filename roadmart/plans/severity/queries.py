@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadmart.plans.inputs import read_persons
-from roadmart.plans.severity import conditions, victims
+from roadmart.plans.inputs import read_persons, read_raw
+from roadmart.plans.severity import combinations, conditions, victims
 from roadmart.sources.tables import read_table
 
 
@@ -46,3 +46,12 @@ def road_layout_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per state, carriageway and feature. An accident on a bend of a bridge counts under both features.
     """
     return conditions.road_layout_severity(read_table(spark, data_dir, "raw_persons"))
+
+
+def risk_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of cause, accident type, weather, daylight and carriageway that recur, and how deadly they are.
+
+    One row per set of conditions that ten accidents, and one in a thousand, share. A `lift` of 2 means that such
+    accidents are fatal twice as often as accidents in general.
+    """
+    return combinations.frequent_combinations(read_raw(spark, data_dir))

@@ -12,7 +12,7 @@ from roadmart.plans.dashboard import selections
 from roadmart.sources.tables import read_table
 from roadmart.sql_text import sql_for
 from tests.made_up import frame, raw_row
-from tests.support import assert_same_rows, duckdb_over
+from tests.support import assert_same_rows, counted_scans, duckdb_over, plan_of
 
 FINDINGS = """
     key_cardinality key_repetition missing_profile missing_by_year missing_by_state consistency_rules invalid_states
@@ -29,8 +29,10 @@ def close_enough(estimate: int, exact: int) -> bool:
     return abs(estimate - exact) <= max(0.05 * exact, 2) and (estimate == 0) == (exact == 0)
 
 
-def test_every_stored_finding_equals_its_sql(spark, awkward_dir, tmp_path):
-    stored = report.audit(read_table(spark, awkward_dir, "raw_persons"), str(tmp_path), date(2026, 1, 1))
+def test_four_scans_give_findings_that_equal_their_sql(spark, awkward_dir, tmp_path):
+    with counted_scans(spark, "raw_persons") as scans:
+        stored = report.audit(read_table(spark, awkward_dir, "raw_persons"), str(tmp_path), date(2026, 1, 1))
+    assert len(scans) == 4
     statements = {finding: finding for finding in FINDINGS} | {"column_types": "infer_raw_schema"}
     with duckdb_over(awkward_dir) as tables:
         for finding, statement in statements.items():
@@ -52,10 +54,22 @@ def test_rules_that_need_an_absent_total_are_skipped(spark):
 
 def test_the_other_name_of_the_person_id_is_accepted(spark):
     raw = frame(spark, "raw_persons", [raw_row(), raw_row(), raw_row(pesid=None)])
-    counts = structure.raw_value_counts(raw.withColumnRenamed("pesid", "id_envolvido"))
+    counts = structure.raw_value_counts(raw.withColumnRenamed("pesid", "id_envolvido"), ["pesid"])
     assert_same_rows(structure.key_repetition(counts).where("key_name = 'pesid'"), [("pesid", 2, 1.5, 2)])
 
 
+def test_without_a_person_column_each_row_is_a_person(spark):
+    raw = frame(spark, "raw_persons", [raw_row()] * 3).drop("pesid")
+    repetition = structure.key_repetition(structure.raw_value_counts(raw, ["pesid"]), raw.columns)
+    assert_same_rows(repetition.where("key_name = 'pesid'"), [("pesid", 3, 1.0, 1)])
+
+
+def test_inferring_types_shuffles_no_values(spark, sample_dir):
+    plan = plan_of(queries.infer_raw_schema(spark, sample_dir))
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line]
+    assert shuffles and not any("value" in line for line in shuffles)
+
+
 def test_each_rule_catches_its_own_kind_of_row(spark):
     injured = {"ilesos": "0", "feridos_leves": "1", "feridos": "1", "classificacao_acidente": "Com Vítimas Feridas"}
     rows = {

@@ -1,10 +1,14 @@
 """Scopes, and the definitions behind the panels. All records are made up."""
 
+from functools import partial
+
 import pytest
 
 from roadmart.domain import STATE_CODES
 from roadmart.plans.dashboard import panels, queries
 from roadmart.plans.dashboard.scope import Scope
+from roadmart.session import run_together
+from roadmart.sources.tables import read_table
 from tests.made_up import persons, trusted_row, write_tables
 from tests.support import assert_same_rows, plan_of, settings
 
@@ -17,9 +21,21 @@ def test_states_win_over_regions_and_no_state_at_all_means_every_state():
     assert Scope().resolve_states() == list(STATE_CODES)
 
 
-def test_a_scope_needs_a_year():
+@pytest.mark.parametrize("years", [[], [None], None])
+def test_a_scope_needs_a_year(years):
     with pytest.raises(ValueError, match="year"):
-        Scope(years=[])
+        Scope(years=years)
+
+
+def test_every_saved_selection_means_the_same_as_a_scope(spark, sample_dir, awkward_dir):
+    def compare(data_dir: str, saved) -> None:
+        cards = queries.kpi_summary(spark, data_dir, Scope(saved.anos, saved.regioes, saved.ufs)).first()
+        assert cards[:4] == saved[1:5], saved
+
+    for data_dir in (sample_dir, awkward_dir):
+        selections = read_table(spark, data_dir, "dashboard_selections")
+        figures = queries.selection_kpis(spark, data_dir).join(selections, "selection_id").collect()
+        run_together(spark, *(partial(compare, data_dir, saved) for saved in figures))
 
 
 def test_a_scope_reaches_the_parquet_scan(spark, sample_dir):

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from roadmart.operators import joins
 from roadmart.plans.dashboard import panels
 from roadmart.plans.dashboard.refresh import PANELS, refresh_dashboard
 from roadmart.plans.dashboard.scope import Scope
@@ -15,11 +16,12 @@ from roadmart.plans.mart.end_to_end import run_all_stages
 from roadmart.plans.mart.integrity import key_integrity
 from roadmart.plans.mart.refresh import refresh_mart
 from roadmart.plans.mart.star import CALENDAR, FACT, LOCATIONS, ROLES, STATE_VIEW, Mart, build_mart
+from roadmart.sources import staging
 from roadmart.sources.layers import Layer, MissingTableError
 from roadmart.sources.tables import table_path
 from roadmart.sql_text import sql_for
 from tests.made_up import archive_row, csv_bytes, frame, raw_row, trusted_row, write_tables, zip_bytes
-from tests.support import Stop, assert_same_rows, duckdb_over, files_in, plan_of, stop
+from tests.support import Stop, assert_same_rows, counted_scans, duckdb_over, files_in, plan_of, share_untouched, stop
 
 
 @pytest.fixture(scope="module")
@@ -42,9 +44,11 @@ def test_stored_tables_and_the_view_hold_what_their_sql_says(spark, awkward_dir,
             assert_same_rows(spark.table(view), tables.sql(sql_for(statement)).fetchall(), view)
 
 
-def test_panels_from_the_mart_equal_panels_from_the_trusted_rows(spark, awkward_dir, mart_dir, tmp_path):
+def test_panels_from_one_scan_of_the_fact_equal_panels_from_the_trusted_rows(spark, awkward_dir, mart_dir, tmp_path):
     scope = Scope(years=[2021, 2024, 2026], regions=["Nordeste", "Norte"])
-    stored = refresh_dashboard(spark, mart_dir, str(tmp_path), scope)
+    with counted_scans(spark, FACT) as scans:
+        stored = refresh_dashboard(spark, mart_dir, str(tmp_path), scope)
+    assert len(scans) == 1
     persons = read_persons(spark, awkward_dir).where(scope.predicate())
     for name, panel in PANELS.items():
         assert_same_rows(stored.read(name), panel.answer(persons), name)
@@ -95,6 +99,36 @@ def test_a_refreshed_mart_equals_a_rebuilt_one_even_after_a_stop(spark, tmp_path
             assert_same_rows(rows, rebuilt[name], name)
 
 
+def test_refreshing_one_accident_per_year_leaves_most_fact_files_untouched(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(staging, "ROWS_PER_FILE", 10)
+    stored = [trusted_row(id=n, data_inversa=date(2021 + n % 3, 3, 4), latitude=-n / 99) for n in range(300)]
+    revised = [row | {"uf": "pi"} for row in stored[:3]]
+    Mart.of(frame(spark, "trusted_persons", stored)).store(str(tmp_path))
+    before = files_in(tmp_path / FACT)
+    refreshed = refresh_mart(frame(spark, "trusted_persons", revised), str(tmp_path)).by_name()
+    assert share_untouched(before, tmp_path / FACT) >= 0.9
+    for name, rows in Mart.of(frame(spark, "trusted_persons", revised + stored[3:])).by_name().items():
+        assert_same_rows(refreshed[name], rows, name)
+
+
+def test_a_second_build_leaves_plain_readers_the_same_rows_as_the_first(spark, awkward_dir, mart_dir, tmp_path):
+    for _ in range(2):
+        build_mart(spark, table_path(awkward_dir, "trusted_persons"), str(tmp_path))
+    for name in (CALENDAR, LOCATIONS, ROLES, FACT):
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)), spark.read.parquet(f"{mart_dir}/{name}"), name)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_LIMIT_BYTES])
+@pytest.mark.parametrize(("name", "expected"), [("fact_table", 2), ("build_star_mart", 3), ("star_join", 3)])
+def test_the_mart_takes_few_scans_at_any_size(spark, awkward_dir, monkeypatch, name, expected, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
+    with counted_scans(spark, "trusted_persons") as scans:
+        rows = getattr(queries, name)(spark, awkward_dir).collect()
+    assert len(scans) == expected
+    with duckdb_over(awkward_dir) as tables:
+        assert_same_rows(rows, tables.sql(sql_for(name)).fetchall())
+
+
 def test_all_stages_can_be_started_again_after_a_stop(spark, tmp_path, monkeypatch):
     archives = frame(spark, "extract_archives", downloads(raw_row(), raw_row(id="2", uf="PI"), raw_row(id="")))
     folders = Folders.under(str(tmp_path))
@@ -114,6 +148,28 @@ def test_lethality_from_archives_needs_the_gate_to_pass(spark, tmp_path, state,
     assert_same_rows(queries.archives_to_mart(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize(
+    ("archives", "rows", "rejects", "places"),
+    [
+        (downloads(raw_row(), raw_row(id="3", uf="PI")), (2, 4, 3, 1), (1, 0, 0, 1), (1, 2, 1, 0)),
+        (downloads(raw_row(uf="XX"), raw_row(id="")), (2, 2, 0, 0), (1, 2, 1, 0), (1, 1, 0, 0)),
+        ([archive_row(1, None)], (2, 2, 0, 0), (1, 1, 0, 0), (1, 1, 0, 0)),
+    ],
+    ids=["sound", "failed gate", "no usable archive"],
+)
+def test_a_reload_reports_what_plain_readers_find(spark, tmp_path, archives, rows, rejects, places):
+    raw = [raw_row(), raw_row(id="2"), raw_row(id="x")]
+    changes = queries.reload_layers(spark, write_tables(tmp_path, raw_persons=raw, extract_archives=archives))
+    unchanged = {CALENDAR: (1826, 1826, 0, 0), ROLES: (1, 1, 0, 0)}
+    expected = {"trusted": rows, "quarantine": rejects, FACT: rows, LOCATIONS: places, **unchanged}
+    assert {row.table_name: row[1:] for row in changes.collect()} == expected
+
+
+def test_a_reload_counts_absent_tables_as_empty(spark, tmp_path):
+    changes = queries.reload_layers(spark, write_tables(tmp_path, raw_persons=[raw_row(uf="XX")]))
+    assert_same_rows(changes.drop("table_name"), [(0, 0, 0, 0)] * 6)
+
+
 def test_no_archives_give_an_empty_mart(spark, empty_dir):
     assert queries.archives_to_mart(spark, empty_dir).isEmpty()
 
