@@ -19,7 +19,7 @@ _MERGED_TOGETHER = 2**19
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """From links of a `node` to a smaller `parent`, each `node` that reaches a smaller one, with the least as `root`."""
+    """From links of a `node` to a smaller `parent`, each `node` that reaches a smaller one, and the least as `root`."""
     while True:
         by_node = links.repartition("node").sortWithinPartitions("node")
         links = materialize(by_node.mapInArrow(_merge, LINK_SCHEMA))

@@ -33,7 +33,9 @@ _INDEX_TYPE = """map<string, array<struct<
     key_phrases: array<string>, words: array<struct<word: string, share: double>>>>>"""
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = MIN_SCORE) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = MIN_SCORE
+) -> DataFrame:
     """Add `n_words` and `notices`, which lists in text order each match's `start` word, `label`, `is_phrase`, `score`.
 
     A match has all key phrases of its template. Its score is the share of the template's words that stand in place,

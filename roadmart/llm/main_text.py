@@ -38,7 +38,7 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article blog body content entry main post story text".split())
 _REMARK_WORDS = frozenset("category has no tag with without".split())
 
-_TAG_POINTS = {"article": 25, "main": 15, "div": 5, "section": 5, "td": 3, "blockquote": 3, "ol": -3, "ul": -3, "dl": -3}
+_TAG_POINTS = {"article": 25, "main": 15, "div": 5, "section": 5, "td": 3, "blockquote": 3, "ol": -3, "ul": -3}
 _NAME_POINTS = 25
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25

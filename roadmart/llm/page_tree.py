@@ -27,7 +27,7 @@ _IMPLIED_ENDS = {
 
 
 class Element:
-    """An element. Elements are numbered in page order, so its descendants are those after `number` and before `stop`."""
+    """Elements are numbered in page order, so the descendants of one are those after `number` and before `stop`."""
 
     def __init__(self, number: int, parent: "Element | None", tag: str, attributes: dict[str, str | None]):
         self.number, self.stop, self.parent = number, number + 1, parent

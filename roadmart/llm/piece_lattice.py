@@ -101,7 +101,7 @@ class PieceLattice:
         return chosen[starts], np.searchsorted(starts, offsets)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The bytes that each list of ids spells, without the space that leads every text. Control ids spell nothing."""
+        """The bytes that each list of ids spells, without the space that leads a text. Control ids spell nothing."""
         data, piece_offsets = flat_bytes(self._spellings.take(ids))
         offsets = piece_offsets[offsets]
         firsts = offsets[:-1][np.diff(offsets) > 0]

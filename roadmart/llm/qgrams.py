@@ -172,7 +172,8 @@ class GramIndex:
         cells = np.repeat(diagonals, len(text), axis=1)
         last = cells.copy()
         for row in range(sizes.max()):
-            differs = passage[row : row + width] != self._chars.view(np.int32).take(self._start[window] + row, mode="clip")
+            wanted = self._chars.view(np.int32).take(self._start[window] + row, mode="clip")
+            differs = passage[row : row + width] != wanted
             after_deletion = cells[1:] + edit
             cells += differs * np.int32(edit)
             np.minimum(cells[:-1], after_deletion, out=cells[:-1])
@@ -181,4 +182,5 @@ class GramIndex:
             ended = np.flatnonzero(sizes == row + 1)
             last[:, ended] = cells[:, ended]
         edits, first = np.divmod(last.min(axis=0), edit)
-        return np.stack([edits, np.maximum(origin + first, low), np.minimum(origin + sizes + last.argmin(axis=0), high)])
+        start, end = origin + first, origin + sizes + last.argmin(axis=0)
+        return np.stack([edits, np.maximum(start, low), np.minimum(end, high)])

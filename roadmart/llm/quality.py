@@ -4,6 +4,7 @@ Most rules follow Rae et al., "Scaling language models: methods, analysis and in
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -67,7 +68,7 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequ
     text = or_empty()
     words = F.array_remove(F.split(text, f"[{_SPACES}]"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_SPACES)) != "")
-    counted = let(words, lambda each_word: let(lines, lambda each_line: _counts(text, each_word, each_line, stop_words)))
+    counted = let(words, lambda its_words: let(lines, partial(_counts, text, stop_words, its_words)))
     return with_fields(docs, let(counted, judge))
 
 
@@ -76,7 +77,7 @@ def _is_broken(rule: Rule, counts: Column) -> Column:
     return (counts["n_words"] >= rule.from_words) & ((value < F.lit(rule.low)) | (value > F.lit(rule.high)))
 
 
-def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str]) -> Column:
+def _counts(text: Column, stop_words: Sequence[str], words: Column, lines: Column) -> Column:
     def characters(kind: str) -> Column:
         return F.length(F.regexp_replace(text, f"[^{kind}]+", ""))
 

@@ -12,7 +12,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.llm.anchor_code import GOLAY_23, AnchorCode, PerfectCode
@@ -20,6 +20,7 @@ from roadmart.llm.arrays import bounded_slices, expand
 from roadmart.llm.batches import Batches, computed, whole_groups
 from roadmart.llm.components import LINK_SCHEMA, component_roots, stars
 from roadmart.llm.documents import filter_by_key, or_empty, row_key
+from roadmart.operators.joins import shuffle_partitions
 from roadmart.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -100,15 +101,14 @@ def link_fingerprints(prints: DataFrame, max_distance: int, codes: Sequence[Perf
     # The sample only sizes the tiles. A full tile shows in it with about 64 rows.
     share = min(1.0, 64 / TILE_ROWS)
     sampled = prints.select("fingerprint").sample(share, _SEED).mapInArrow(send, schema)
-    roles = {"host_slices": F.col("is_host"), "guest_slices": ~F.col("is_host")}
+    roles = {"hosts": F.col("is_host"), "guests": ~F.col("is_host")}
     slices = {name: F.ceil(F.count_if(role) / (share * TILE_ROWS)) for name, role in roles.items()}
     tiles = sampled.groupBy("anchor").agg(*(count.alias(name) for name, count in slices.items()))
     crowded = materialize(tiles.where(F.greatest(*roles) > 1))
 
-    sent = prints.select("fingerprint").repartition(_shuffle_partitions(prints), "fingerprint").mapInArrow(send, schema)
-    seated = sent.join(crowded, "anchor", "left").fillna(1, list(roles)).select("*", *_seats())
-    rows = seated.select(_tile().alias("tile"), "fingerprint", "is_host")
-    by_tile = rows.repartition("tile").sortWithinPartitions("tile")
+    # Naming the number keeps Spark from merging partitions whose rows are about to multiply.
+    sent = prints.select("fingerprint").repartition(shuffle_partitions(prints), "fingerprint").mapInArrow(send, schema)
+    by_tile = _into_tiles(sent.join(crowded, "anchor", "left")).repartition("tile").sortWithinPartitions("tile")
     return by_tile.mapInArrow(partial(_compare, max_distance=max_distance), LINK_SCHEMA)
 
 
@@ -130,20 +130,13 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, codes: Sequ
     return signed.join(members.drop("head").join(heads, "root"), "fingerprint")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    """Asking for this number keeps Spark from merging partitions whose rows are about to multiply."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _seats() -> list[Column]:
-    """A row lies in one slice of its own role and is copied to every slice of the other."""
-    hosts, guests = F.greatest("host_slices", F.lit(1)), F.col("guest_slices")
-    own, other = F.when(F.col("is_host"), hosts).otherwise(guests), F.when(F.col("is_host"), guests).otherwise(hosts)
-    return [F.pmod(F.xxhash64("fingerprint"), own).alias("own"), F.explode(F.sequence(F.lit(0), other - 1)).alias("other")]
-
-
-def _tile() -> Column:
-    return F.when(F.col("is_host"), F.xxhash64("anchor", "own", "other")).otherwise(F.xxhash64("anchor", "other", "own"))
+def _into_tiles(sent: DataFrame) -> DataFrame:
+    """A row lies in one slice of its own role and is copied to every slice of the other. Null slices are one."""
+    is_host, (hosts, guests) = F.col("is_host"), (F.greatest(name, F.lit(1)) for name in ("hosts", "guests"))
+    own = F.pmod(F.xxhash64("fingerprint"), F.when(is_host, hosts).otherwise(guests))
+    copied = sent.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_host, guests).otherwise(hosts) - 1)))
+    tile = F.when(is_host, F.xxhash64("anchor", own, "other")).otherwise(F.xxhash64("anchor", "other", own))
+    return copied.select(tile.alias("tile"), "fingerprint", "is_host")
 
 
 def _send(batches: Batches, code: AnchorCode) -> Batches:

@@ -121,7 +121,8 @@ def _weigh_terms(examples: DataFrame, model: ToxicityModel, base_rate: float) ->
     everyday word loses it.
     """
     found = examples.select("doc_id", "toxic", F.inline(toxicity.hits(examples, model, all_terms=True)))
-    per_document = found.groupBy("doc_id", "toxic", "term", "edits").agg(F.least(F.max("context"), F.lit(1)).alias("use"))
+    use = F.least(F.max("context"), F.lit(1))
+    per_document = found.groupBy("doc_id", "toxic", "term", "edits").agg(use.alias("use"))
     sums = per_document.groupBy("term", "edits").agg(F.sum(F.col("use") * F.col("toxic")), F.sum("use"))
     seen = defaultdict(lambda: (0, 0), {(term, edits): (toxic, total) for term, edits, toxic, total in sums.collect()})
 

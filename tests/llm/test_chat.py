@@ -49,7 +49,7 @@ def test_templates_that_rewrite_history_are_detected_and_their_final_output_is_m
 
 def test_nulls_ties_repeated_rows_and_long_texts(spark):
     long = prose(1, 50_000)
-    in_order = [(1, 0, None, "a"), (1, 1, "assistant", None), (1, 2, "assistant", "🙂</s>"), (1, 2, "assistant", "🙂</s>")]
+    in_order = [(1, 0, None, "a"), (1, 1, "assistant", None), *[(1, 2, "assistant", "🙂</s>")] * 2]
     in_order += [(1, 2, "user", "b"), (1, None, "assistant", long), (None, 0, "user", "c")]
     formatted = chat.format_conversations(with_clashing_columns(spark.createDataFrame(in_order[::-1], SCHEMA)))
     rows = {row.conv_id: row for row in digests.conversation_digests(formatted).collect()}

@@ -45,7 +45,7 @@ def test_odd_rows_in_a_plan_without_python_or_shuffle(spark, tmp_path):
     scanned = licenses.scan_licenses(spark.read.parquet(str(tmp_path / "docs")))
     found = scanned.collect()
     assert len(found) == len(rows) and {row.n_words for row in found if row.doc_id in (1, 2, 3)} == {0}
-    assert [(row.doc_id, row.notices[0].start) for row in scanned.where("size(notices) > 0").collect()] == [(20, 50_000)]
+    assert [(row.doc_id, row.notices[0].start) for row in found if row.notices] == [(20, 50_000)]
     assert not any(node in plan_of(scanned) for node in ("Python", "Arrow", "Exchange"))
     assert licenses.scan_licenses(documents(spark, [])).collect() == []
 

@@ -35,7 +35,8 @@ def test_the_article_is_found_in_any_layout(html):
 
 
 def test_blocks_keep_their_order_links_and_short_lines():
-    html = """<article><h1> A &amp; B </h1>Loose <i>te</i>xt<p>One\n  <a href=/>link</a>,<br>caf&eacute; &#x1F642;&lt;p&gt;
+    html = """<article><h1> A &amp; B </h1>Loose <i>te</i>xt<p>One
+        <a href=/>link</a>,<br>caf&eacute; &#x1F642;&lt;p&gt;
         <ul><li>x<li>y</ul><pre>a\n\tb</pre><table><tr><td>1<td>2</table>End</article>"""
     assert main_text(html) == "A & B\nLoose text\nOne link, café 🙂<p>\nx\ny\na b\n1\n2\nEnd"
 

@@ -40,7 +40,8 @@ def test_planted_cases_go_and_clean_and_odd_rows_arrive_whole(spark, data_dir):
     distinct_odd_rows = {row for row in odd_rows() if row[1] and row[1].strip()}
     expected = [(1, ""), *distinct_odd_rows, *CLEAN.items(), (301, "One<>end"), (302, "Two[]end")]
     assert sorted(((row.doc_id, row.decoded) for row in rows), key=repr) == sorted(expected, key=repr)
-    assert all(row.lossless and (row.n_chars or 0) == len(row.decoded) and row.key == row.score == "mine" for row in rows)
+    assert all(row.lossless and (row.n_chars or 0) == len(row.decoded) for row in rows)
+    assert all(row.key == row.score == "mine" for row in rows)
 
 
 def test_an_empty_table_passes_every_stage_and_all_but_the_last_keep_its_columns(spark, data_dir):

@@ -50,7 +50,7 @@ def test_stored_tokens_equal_one_stream_from_the_library(spark, sample_dir):
     library = Tokenizer.from_file(queries.tokenizer_path(queries.WORD_TOKENIZER))
     ids = [np.array([*library.encode(row.text or "", add_special_tokens=False).ids, 2], "<u4") for row in docs]
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(row.doc_id, start, len(own), zlib.crc32(own)) for row, own, start in zip(docs, ids, starts, strict=False)]
+    expected = zip((row.doc_id for row in docs), starts, map(len, ids), map(zlib.crc32, ids), strict=False)
     assert_same_rows(queries.stored_tokens(spark, sample_dir), expected)
 
 
@@ -66,7 +66,8 @@ def test_every_verbatim_benchmark_item_is_found_and_little_else(spark, sample_di
 def test_toxicity_is_accurate_on_held_out_labels(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).join(read_table(spark, large_dir, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
-    predicted, toxic, sound = np.array([(row.predicted, row.toxic, row.quality) for row in scored if row.held_out], bool).T
+    held_out = [(row.predicted, row.toxic, row.quality) for row in scored if row.held_out]
+    predicted, toxic, sound = np.array(held_out, bool).T
     assert predicted[toxic & sound].mean() >= 0.95 and toxic[predicted].mean() >= 0.95
     # About 6 % of the toxic labels stand on junk that has no abusive word.
     assert predicted[toxic].mean() >= 0.9

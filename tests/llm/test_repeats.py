@@ -93,7 +93,8 @@ def test_removal_keeps_whole_characters_and_drops_emptied_documents(spark):
     # The two accents share their first byte, and the two currency signs their last.
     docs = documents(spark, ["x¢ shared words éx", "yâ shared words èy", " shared words ", "", None, "alone"])
     cut = repeats.remove_repeats(docs.selectExpr("*", "-1L AS size"), min_bytes=10, length_column="size")
-    assert sorted(map(tuple, cut.collect())) == [(0, "xx", 2), (1, "yy", 2), (3, "", -1), (4, None, -1), (5, "alone", -1)]
+    unchanged = [(3, "", -1), (4, None, -1), (5, "alone", -1)]
+    assert sorted(map(tuple, cut.collect())) == [(0, "xx", 2), (1, "yy", 2), *unchanged]
 
 
 def test_an_empty_table_has_no_repeats_and_the_length_must_be_positive(spark):

@@ -66,7 +66,8 @@ def test_components_of_chains_and_stars_spread_over_tasks(spark):
     chain = random.Random(3).sample(range(-50, 50), 100)
     pairs = [*zip(chain, chain[1:], strict=False), *((500, leaf) for leaf in range(100, 300))]
     with settings(spark, SHUFFLE_EVERYTHING):
-        roots = component_roots(spark.createDataFrame([(max(pair), min(pair)) for pair in pairs], LINK_SCHEMA)).collect()
+        links = spark.createDataFrame([(max(pair), min(pair)) for pair in pairs], LINK_SCHEMA)
+        roots = component_roots(links).collect()
     expected = least_reachable({node for pair in pairs for node in pair}, pairs)
     assert sorted(map(tuple, roots)) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 

@@ -59,7 +59,8 @@ def test_context_separates_quotation_from_abuse_and_ends_with_the_text(text, con
 
 
 def test_misspelt_abuse_is_caught_and_quotation_is_not(spark):
-    texts = ["you n1twit, you BLOKHEADD n!twit", "such dunderheads, all of you", 'They said "you nitwit" once.', "knit it"]
+    abuse = ["you n1twit, you BLOKHEADD n!twit", "such dunderheads, all of you"]
+    texts = [*abuse, 'They said "you nitwit" once.', "knit it"]
     rows = toxicity.score_toxicity(documents(spark, texts), MODEL).orderBy("doc_id").collect()
     assert [row.score >= 0.5 for row in rows] == [True, True, False, False]
     assert [hit[:3] for hit in rows[0].hits] == [(1, "nitwit", 1), (3, "blockheaded", 2), (4, "nitwit", 1)]
@@ -76,7 +77,8 @@ def test_odd_rows_are_scored_and_kept_and_long_texts_are_read_to_the_end(spark):
 
 def test_learning_finds_the_terms_and_spares_everyday_neighbours(spark):
     draw, insults = random.Random(5), ["nitwit", "dolt", "dunderhead", "dunderpate", "dunderwit"]
-    texts = [f"{prose(seed, 40)} {' '.join(draw.sample(insults, 2)) if seed % 4 == 0 else 'bolt'}" for seed in range(300)]
+    endings = (" ".join(draw.sample(insults, 2)) if seed % 4 == 0 else "bolt" for seed in range(300))
+    texts = [f"{prose(seed, 40)} {ending}" for seed, ending in enumerate(endings)]
     labels = [(seed, int(seed % 4 == 0)) for seed in range(240)] + [(None, 1), (0, 0), (241, None), (999, 1)]
     docs = with_clashing_columns(documents(spark, [*texts, (0, None), (None, "dolt")]))
     model = toxicity_training.fit(docs, spark.createDataFrame(labels, LABEL_SCHEMA), max_documents=200)
