@@ -1,11 +1,11 @@
 """Run a stream into a layer exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from roadmart.session import default_settings
 from roadmart.sources.layers import Layer
 
 # A record may be redelivered at any time, so no watermark can expire the keys seen. RocksDB keeps them off the heap
@@ -48,20 +48,8 @@ def run_stream(
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _SETTINGS_LOCK, _state_settings(stream.sparkSession):
+    # A query copies the session's settings when it starts, so they are needed only for that moment.
+    with _SETTINGS_LOCK, default_settings(stream.sparkSession, _STATE_SETTINGS):
         query = writer.trigger(**trigger).foreachBatch(publish).start()
     query.awaitTermination()
     return layer
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are needed only for that moment."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
