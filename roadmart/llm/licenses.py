@@ -2,15 +2,17 @@
 
 One pass counts in how many documents each template word stands. The index then maps the words of highest inverse
 document frequency to their postings: a template, and the word's place in it. Where a document has such a word, each
-posting implies where its template would start. There the template's other words are looked for at their relative
-places, and its key phrases are verified. The scan is a projection: no text is shuffled.
+posting implies where its template would start. Only at the starts on which all of a template's rare words agree are
+its key phrases verified and its wording scored. The scan is a projection: no text is shuffled.
 """
 
 import json
 import math
 import re
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import cycle
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -28,9 +30,12 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # In a notice a word may stand so many places from where the template has it.
 _SLACK = 2
 
-_INDEX_TYPE = """map<string, array<struct<
-    label: string, is_phrase: boolean, place: int, size: int, slack: int,
-    key_phrases: array<string>, words: array<struct<word: string, share: double>>>>>"""
+# So many words of each template are indexed.
+_RARE_WORDS = 3
+
+_TEMPLATES_TYPE = """array<struct<
+    label: string, is_phrase: boolean, slack: int,
+    key_phrases: array<string>, words: array<struct<word: string, share: double>>>>"""
 
 
 def scan_licenses(
@@ -43,14 +48,24 @@ def scan_licenses(
     matches are all listed. A null or empty text has no words, texts of any length are read whole, and repeated rows
     each get their result.
     """
-    vocabulary = sorted({word for template in templates for word in _words_of(template.text)})
-    index = _build_index(templates, _inverse_frequencies(docs, vocabulary))
-    postings = F.from_json(F.lit(json.dumps(index)), _INDEX_TYPE)
+    idf = _inverse_frequencies(docs, sorted({word for template in templates for word in _words_of(template.text)}))
+    indexes = _build_indexes(templates, idf)
+    described = _constant([_describe(template, idf) for template in templates], _TEMPLATES_TYPE)
 
     def scan(words: Column) -> Column:
-        places = F.filter(F.sequence(F.lit(0), F.size(words)), lambda at: F.get(words, at).isin(*index))
-        matches = F.transform(places, lambda at: F.transform(postings[words[at]], lambda each: _match(words, at, each)))
-        notices = F.filter(F.flatten(matches), lambda match: match["score"] >= min_score)
+        def implied_starts(places: Column, index: Mapping[str, list[int]]) -> Column:
+            def at_place(at: Column) -> Column:
+                postings = F.coalesce(_constant(index, "map<string, array<bigint>>")[words[at]], F.array())
+                return F.transform(postings, lambda posting: posting + at.cast("bigint") * len(templates))
+
+            return F.flatten(F.transform(places, at_place))
+
+        def verify(agreed: Column) -> Column:
+            return _match(words, F.floor(agreed / len(templates)), described[F.pmod(agreed, len(templates))])
+
+        rare = F.filter(F.sequence(F.lit(0), F.size(words)), lambda at: F.get(words, at).isin(*ChainMap(*indexes)))
+        starts = let(rare, lambda places: reduce(F.array_intersect, (implied_starts(places, each) for each in indexes)))
+        notices = F.filter(F.transform(starts, verify), lambda match: match["score"] >= min_score)
         return F.struct(F.size(words).cast("bigint").alias("n_words"), F.sort_array(notices).alias("notices"))
 
     return with_fields(docs, let(_words(), scan))
@@ -71,27 +86,44 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: list[str]) -> dict[str, fl
     return {word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
 
 
-def _build_index(templates: Sequence[Template], idf: Mapping[str, float]) -> dict[str, list[dict]]:
-    """Post each template under the rarest word of its key phrases. No match lacks that word, so none is missed."""
-    index = defaultdict(list)
-    for template in templates:
+def _constant(value: list | Mapping, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def _key_phrases(template: Template) -> list[list[str]]:
+    return [_words_of(phrase) for phrase in template.key_phrases or [template.text]]
+
+
+def _slack(template: Template) -> int:
+    return _SLACK if template.key_phrases else 0
+
+
+def _build_indexes(templates: Sequence[Template], idf: Mapping[str, float]) -> list[dict[str, list[int]]]:
+    """The postings of each template's rarest word, those of its second rarest, and so on.
+
+    Only words of key phrases are indexed, so no match lacks one. A posting is the template's number less the word's
+    place times the number of templates, which makes a start and its template one integer that can be intersected.
+    """
+    indexes = [defaultdict(list) for _ in range(_RARE_WORDS)]
+    for number, template in enumerate(templates):
         words = _words_of(template.text)
-        phrases = [_words_of(phrase) for phrase in template.key_phrases] or [words]
-        mandatory = [place for phrase in phrases for place in _places_of(phrase, words)]
-        rarest = max(mandatory, key=[idf[word] for word in words].__getitem__)
-        weight = sum(idf[word] for word in words)
-        index[words[rarest]].append(
-            {
-                "label": template.label,
-                "is_phrase": not template.key_phrases,
-                "place": rarest,
-                "size": len(words),
-                "slack": _SLACK if template.key_phrases else 0,
-                "key_phrases": [f" {' '.join(phrase)} " for phrase in phrases],
-                "words": [{"word": word, "share": idf[word] / weight} for word in words],
-            }
-        )
-    return index
+        mandatory = (place for phrase in _key_phrases(template) for place in _places_of(phrase, words))
+        rarest_first = sorted((-idf[words[place]], place) for place in mandatory)
+        for index, (_, place) in zip(indexes, cycle(rarest_first)):
+            slack = 0 if index is indexes[0] else _slack(template)
+            index[words[place]] += (number - near * len(templates) for near in range(place - slack, place + slack + 1))
+    return indexes
+
+
+def _describe(template: Template, idf: Mapping[str, float]) -> dict:
+    words = _words_of(template.text)
+    return {
+        "label": template.label,
+        "is_phrase": not template.key_phrases,
+        "slack": _slack(template),
+        "key_phrases": [f" {' '.join(phrase)} " for phrase in _key_phrases(template)],
+        "words": [{"word": word, "share": idf[word] / sum(map(idf.get, words))} for word in words],
+    }
 
 
 def _places_of(phrase: list[str], words: list[str]) -> range:
@@ -101,9 +133,9 @@ def _places_of(phrase: list[str], words: list[str]) -> range:
     raise ValueError(f"the template {' '.join(words)!r} lacks its key phrase {' '.join(phrase)!r}")
 
 
-def _match(words: Column, at: Column, posting: Column) -> Column:
-    """Lay a template over the words so that its indexed word lies `at` its place. No key phrase, no score."""
-    start, slack = at - posting["place"], posting["slack"]
+def _match(words: Column, start: Column, template: Column) -> Column:
+    """Lay a template over the words from `start` on. The score is null unless all its key phrases are there."""
+    slack = template["slack"]
 
     def around(first: Column, size: Column | int) -> Column:
         low = F.greatest(first - slack, F.lit(0))
@@ -112,9 +144,9 @@ def _match(words: Column, at: Column, posting: Column) -> Column:
     def share(expected: Column, place: Column) -> Column:
         return F.when(F.array_contains(around(start + place, 1), expected["word"]), expected["share"]).otherwise(0.0)
 
-    passage = F.concat_ws(" ", F.lit(""), around(start, posting["size"]), F.lit(""))
-    coverage = F.aggregate(F.transform(posting["words"], share), F.lit(0.0), lambda total, part: total + part)
-    score = F.when(F.forall(posting["key_phrases"], lambda phrase: passage.contains(phrase)), F.round(coverage, 6))
-    first = F.greatest(start, F.lit(0)).cast("bigint")
-    fields = {"start": first, "label": posting["label"], "is_phrase": posting["is_phrase"], "score": score}
+    passage = F.concat_ws(" ", F.lit(""), around(start, F.size(template["words"])), F.lit(""))
+    coverage = F.aggregate(F.transform(template["words"], share), F.lit(0.0), lambda total, part: total + part)
+    score = F.when(F.forall(template["key_phrases"], lambda phrase: passage.contains(phrase)), F.round(coverage, 6))
+    first = F.greatest(start, F.lit(0))
+    fields = {"start": first, "label": template["label"], "is_phrase": template["is_phrase"], "score": score}
     return F.struct(*(value.alias(name) for name, value in fields.items()))
