@@ -6,9 +6,9 @@ siblings that score well or read like prose. Pages are independent, so nothing i
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import accumulate, groupby
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from itertools import accumulate, groupby, takewhile
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -42,8 +42,11 @@ _TAG_POINTS = {"article": 25, "main": 15, "div": 5, "section": 5, "td": 3, "bloc
 _NAME_POINTS = 25
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
+_TITLE_POINTS = 10
+_THREAD_SHARE = 0.25
+_BYLINE_CHARS = 60
 _SIBLING_SHARE = 0.2
-_SIBLING_POINTS = 10
+_SIBLING_POINTS = 8
 _PROSE_CHARS = 80
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -98,16 +101,32 @@ class _Page:
         return [each.text for each in self._paragraphs if each.holder in kept and each.holder not in lists]
 
     def _score_containers(self) -> dict[Element, float]:
-        points = defaultdict(float)
+        points, in_posts = defaultdict(float), _with_descendants(self._elements, self._posts().__contains__)
         for holder, text, _ in self._paragraphs:
             worth = 1 + sum(map(text.count, ",،、，")) + min(len(text) // 100, 3)
-            worth *= min(1, len(text) / _FULL_PARAGRAPH_CHARS)
-            is_container = holder.holds_blocks or holder.tag in ("article", "body", "main", "td")
-            is_container = is_container or (holder.tag in ("div", "section") and _is_named(holder, _ARTICLE_WORDS))
-            for share, ancestor in zip(_ANCESTOR_SHARES, _upwards(holder if is_container else holder.parent)):
+            worth *= min(1, len(text) / _FULL_PARAGRAPH_CHARS) * (_THREAD_SHARE if holder in in_posts else 1)
+            if holder.tag == "h1" and self._chars[holder.parent] > len(text) + _PROSE_CHARS:
+                worth += _TITLE_POINTS
+            ancestors = _upwards(holder if _is_container(holder) else holder.parent)
+            for share, ancestor in zip(_ANCESTOR_SHARES, ancestors, strict=False):
                 points[ancestor] += share * worth
         return {each: (own + _first_impression(each)) * (1 - self._link_density(each)) for each, own in points.items()}
 
+    def _posts(self) -> set[Element]:
+        """Comments by any name: siblings of one kind that each open with a short line, such as a name, and go on."""
+        opening = {}
+        for paragraph in self._paragraphs:
+            for element in takewhile(lambda each: each not in opening, _upwards(paragraph.holder)):
+                opening[element] = paragraph
+        kinds = {
+            element: (element.parent, element.tag, element.attributes.get("class"))
+            for element, (holder, text, _) in opening.items()
+            if element.tag in ("article", "div", "li") and holder.tag not in ("h1", "h2", "h3")
+            if len(text) < min(_BYLINE_CHARS, self._chars[element]) and not text.endswith((".", "!", "?"))
+        }
+        counts = Counter(kinds.values())
+        return {element for element, kind in kinds.items() if counts[kind] > 1}
+
     def _best_container(self) -> Element:
         """The container with the highest score, or the `article` of which it is a part."""
         best = max(self._scores, key=lambda each: (self._scores[each], -each.number))
@@ -116,14 +135,16 @@ class _Page:
         return whole
 
     def _belongs_beside(self, sibling: Element, top: Element, top_score: float) -> bool:
+        """An `article` says itself where it ends, so only its title and further parts of its kind can join it."""
         density, name = self._link_density(sibling), sibling.attributes.get("class")
-        if sibling.tag == "h1" or (sibling.tag in HEADINGS and top.tag != "article"):
-            return density == 0
-        if sibling.tag in ("p", "pre", "blockquote"):
-            return density < 0.25 and (self._chars[sibling] > _PROSE_CHARS or top.tag != "article")
         if sibling.tag == top.tag and name == top.attributes.get("class") and (name or top.tag == "section"):
             return density < 0.25
-        return self._scores.get(sibling, 0) >= max(_SIBLING_POINTS, _SIBLING_SHARE * top_score)
+        if top.tag == "article" or sibling.tag in HEADINGS:
+            return density == 0 and (sibling.tag == "h1" or top.tag != "article")
+        if sibling.tag in ("p", "pre", "blockquote"):
+            return density < 0.25 and (self._chars[sibling] > _PROSE_CHARS or top.parent.tag != "body")
+        from_paragraphs = self._scores.get(sibling, 0) - _TAG_POINTS.get(sibling.tag, 0)
+        return from_paragraphs >= max(_SIBLING_POINTS, _SIBLING_SHARE * top_score)
 
     def _is_link_list(self, element: Element, best: Element) -> bool:
         """Whether an element is mostly links. Around the best container it must be nothing else."""
@@ -195,6 +216,13 @@ def _is_named(element: Element, vocabulary: frozenset[str]) -> bool:
     return any(words & vocabulary and not words & _REMARK_WORDS for words in spelt)
 
 
+def _is_container(element: Element) -> bool:
+    """Whether text that stands directly in the element is one of its paragraphs, rather than the element itself one."""
+    if element.holds_blocks or element.tag in ("article", "body", "main", "td"):
+        return True
+    return element.tag in ("div", "section") and _is_named(element, _ARTICLE_WORDS)
+
+
 def _first_impression(element: Element) -> int:
     is_article = element.attributes.get("role") in ("main", "article") or _is_named(element, _ARTICLE_WORDS)
     return max(_TAG_POINTS.get(element.tag, 0), _NAME_POINTS) if is_article else _TAG_POINTS.get(element.tag, 0)
@@ -207,7 +235,7 @@ def _upwards(element: Element | None) -> Iterator[Element]:
         element = element.block.parent
 
 
-def _with_descendants(elements: list[Element], is_chosen) -> set[Element]:
+def _with_descendants(elements: list[Element], is_chosen: Callable[[Element], bool]) -> set[Element]:
     chosen = set()
     for element in elements:
         if element.parent in chosen or is_chosen(element):

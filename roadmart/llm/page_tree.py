@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -101,7 +102,7 @@ class _TreeBuilder(HTMLParser):
             self._depths[element.tag].pop()
             self._line += element.block is element
 
-    def _close_innermost(self, tags, scopes) -> None:
+    def _close_innermost(self, tags: Iterable[str], scopes: Iterable[str]) -> None:
         depths = [self._depths[tag][-1] for tag in tags if self._depths[tag]]
         if depths and not any(self._depths[scope] and self._depths[scope][-1] > max(depths) for scope in scopes):
             self.close_from(max(depths))

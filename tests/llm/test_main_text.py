@@ -10,6 +10,7 @@ from tests.llm.made_up import prose, with_clashing_columns
 FIRST, SECOND, THIRD, NOISE = (f"{prose(seed, 15)}, {prose(seed + 9, 15)}." for seed in range(4))
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
 LINKS = "".join(f'<li><a href="/{seed}">{prose(seed, 25)}, more</a>' for seed in range(12))
+POST = f'<div class="c3"><b>Reader</b> 3 May<p>{NOISE}</p></div>'
 FURNITURE = f"""<header><h1>Site</h1></header><nav>{NOISE}</nav><div id="cookieNotice"><p>{NOISE}</p></div>
     <aside><p>{NOISE}</aside><form><label>{NOISE}</label></form><div role="banner">{NOISE}</div><p hidden>{NOISE}</p>
     <section class="post-comments">{f"<article><p>{NOISE}</p></article>" * 9}</section><footer>{NOISE}</footer>"""
@@ -27,8 +28,10 @@ FURNITURE = f"""<header><h1>Site</h1></header><nav>{NOISE}</nav><div id="cookieN
         f"<article><section><p>{FIRST}<p>{SECOND}</section><div><p><b>{THIRD}</div><ul>{LINKS[:99]}</ul></article>",
         f'<body class="sidebar"><form><div class="has-sidebar"><main>{BODY}</main></div></form>',
         f'<article>{BODY}<script>write("</p>{NOISE}")</script><style>p {{}}</style><!-- {NOISE} --></article>',
+        f'<p>A short notice.</p><div class="c1">{BODY}</div><div class="c2">{POST * 12}</div>',
+        f"<p>{NOISE}</p><article>{BODY}</article><div><p>{NOISE * 4}<p>{NOISE * 4}</div>",
     ],
-    ids="semantic nameless table divs split siblings sections wrapped scripts".split(),
+    ids="semantic nameless table divs split siblings sections wrapped scripts thread enclosed".split(),
 )
 def test_the_article_is_found_in_any_layout(html):
     assert main_text(html).split("\n") == [FIRST, SECOND, THIRD]
