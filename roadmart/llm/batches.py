@@ -12,22 +12,18 @@ from roadmart.llm.arrays import bounded_slices, run_offsets
 
 type Batches = Iterator[pa.RecordBatch]
 
-# Tuning only: results are the same without these settings.
-TUNING = {
-    # Texts fill Arrow's default batches of 64 MB, which both the JVM and Python hold several times over.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-    # Steps hand their results on as stored tables, so their shuffle files can go as soon as they end.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
-
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PIECE_SIZE = 2**21
 
 
-def tune(spark: SparkSession) -> None:
-    """Apply each of the `TUNING` settings for which the session has no value of its own."""
-    for name, value in TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def limit_batches(spark: SparkSession) -> None:
+    """Let the session send Python 4 MB at a time, unless it has a limit of its own. This changes no result.
+
+    Texts fill the default of 64 MB, which both sides hold several times over. Spark reads the setting only when a
+    plan runs, so it has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def computed(rows: DataFrame, compute: Callable[..., pa.Array], returns: str, *inputs: Column) -> Column:
@@ -41,7 +37,7 @@ def computed(rows: DataFrame, compute: Callable[..., pa.Array], returns: str, *i
         pieces = bounded_slices(measure(arrays[0]).to_numpy(), _PIECE_SIZE)
         return pa.concat_arrays([compute(*(array[piece] for array in arrays)) for piece in pieces])
 
-    tune(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     return F.arrow_udf(in_pieces, returns)(*inputs)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadmart.llm import chat_template
-from roadmart.llm.batches import Batches, tune
+from roadmart.llm.batches import Batches, limit_batches
 from roadmart.llm.chat_template import Turn
 from roadmart.llm.documents import or_empty
 from roadmart.operators.ordering import number_rows
@@ -71,7 +71,7 @@ def format_conversations(
     """
     if part_turns < _LEAD_TURNS or part_turns % 2:
         raise ValueError("part_turns must be even and positive, so that every part starts with the same speaker")
-    tune(turns.sparkSession)
+    limit_batches(turns.sparkSession)
     said = [or_empty(name).alias(name) for name in ("role", "text")]
     parts = _into_parts(turns.select(F.col("conv_id").cast("bigint"), F.col("turn").cast("bigint"), *said), part_turns)
     ordered = parts.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *_turn_order())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.llm.batches import Batches, whole_groups
+from roadmart.llm.steps import stored_steps
 from roadmart.sources.scratch import materialize
 
 LINK_SCHEMA = "node bigint, parent bigint"
@@ -20,18 +21,23 @@ _MERGED_TOGETHER = 2**19
 
 def component_roots(links: DataFrame) -> DataFrame:
     """From links of a `node` to a smaller `parent`, each `node` that reaches a smaller one, and the least as `root`."""
-    while True:
-        by_node = links.repartition("node").sortWithinPartitions("node")
-        links = materialize(by_node.mapInArrow(_merge, LINK_SCHEMA))
-        as_parents = links.select(F.col("parent").alias("node"), F.lit(None).alias("parent"))
-        roles = links.union(as_parents).groupBy("node")
-        unsettled = (F.min("parent") != F.max("parent")) | F.bool_or(F.col("parent").isNull())
-        nodes = materialize(roles.agg(F.min("parent").alias("root"), unsettled.alias("unsettled")).dropna())
-        roots = nodes.drop("unsettled")
-        if nodes.where("unsettled").isEmpty():
-            return roots
-        onward = links.join(roots.withColumnRenamed("node", "parent"), "parent", "left")
-        links = onward.select("node", F.coalesce("root", "parent").alias("parent"))
+    with stored_steps(links.sparkSession) as store:
+        while True:
+            links = store(links.repartition("node").sortWithinPartitions("node").mapInArrow(_merge, LINK_SCHEMA))
+            nodes = store(_least_parents(links))
+            roots = nodes.drop("unsettled")
+            if nodes.where("unsettled").isEmpty():
+                return materialize(roots)
+            onward = links.join(roots.withColumnRenamed("node", "parent"), "parent", "left")
+            links = onward.select("node", F.coalesce("root", "parent").alias("parent"))
+
+
+def _least_parents(links: DataFrame) -> DataFrame:
+    """Each `node` with its least parent as `root`. It is `unsettled` if it has several, or is a parent itself."""
+    as_parents = links.select(F.col("parent").alias("node"), F.lit(None).alias("parent"))
+    unsettled = (F.min("parent") != F.max("parent")) | F.bool_or(F.col("parent").isNull())
+    nodes = links.union(as_parents).groupBy("node")
+    return nodes.agg(F.min("parent").alias("root"), unsettled.alias("unsettled")).dropna()
 
 
 def stars(nodes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

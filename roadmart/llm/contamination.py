@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.llm.arrays import bounded_slices, flat_bytes
-from roadmart.llm.batches import Batches, tune
+from roadmart.llm.batches import Batches, limit_batches
 from roadmart.llm.documents import filter_by_key, or_empty, row_key, with_results
 from roadmart.llm.qgrams import GramIndex, MatchRule
 from roadmart.sources.scratch import materialize
@@ -50,7 +50,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = D
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     """One row per document `key` and `item_id` that occurs in it."""
-    tune(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     texts = docs.select(row_key().alias("key"), or_empty().alias("text"))
     searches = (partial(_search, items=items, rule=rule) for items in _blocks(benchmark))
     found = reduce(DataFrame.union, (materialize(texts.mapInArrow(search, _MATCH_SCHEMA)) for search in searches))

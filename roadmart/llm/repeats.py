@@ -20,9 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.llm.arrays import flat_bytes
-from roadmart.llm.batches import Batches, tune, whole_groups
+from roadmart.llm.batches import Batches, limit_batches, whole_groups
 from roadmart.llm.documents import let, or_empty, row_key, spare_name, with_results
 from roadmart.llm.minimizers import cut_segments
+from roadmart.llm.repeat_extension import extend_repeats
+from roadmart.llm.steps import Store, stored_steps
 from roadmart.llm.suffix_array import find_repeats
 from roadmart.sources.scratch import materialize
 
@@ -35,13 +37,15 @@ _SORTED_TOGETHER = 100
 
 
 def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """All occurrences of each maximal repeat of `min_bytes` or more: `group_id`, `length`, `doc_id` and `start`.
+    """Maximal repeats of `min_bytes` or more with all their occurrences: `group_id`, `length`, `doc_id` and `start`.
 
-    Places count UTF-8 bytes from 0, and `group_id` is a hash of the repeated bytes. A repeat is maximal within its
-    bucket, so a passage that runs through several buckets appears as a chain of overlapping groups. Null and empty
-    texts have no repeats, and each of several equal rows has its own occurrences.
+    Places count UTF-8 bytes from 0, and `group_id` is a hash of the repeated bytes. The groups cover every repeated
+    byte. Left out is only a repeat that merely strings together others, each of which occurs more often. Null and
+    empty texts have no repeats, and each of several equal rows has its own occurrences.
     """
-    found = materialize(_occurrences(_as_texts(docs), min_bytes, _grams(min_bytes), nested=True).distinct())
+    with stored_steps(docs.sparkSession) as store:
+        pieces = store(_occurrences(_as_texts(docs), min_bytes, _grams(min_bytes), store, nested=True).distinct())
+        found = materialize(extend_repeats(pieces, _as_texts(docs), store))
     keys = docs.select(row_key().alias("key"), "doc_id")
     return keys.join(found, "key").select("group_id", "length", "doc_id", "start")
 
@@ -83,7 +87,7 @@ def _text_bytes() -> Column:
 
 
 def _as_texts(docs: DataFrame) -> DataFrame:
-    tune(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     return docs.select(row_key().alias("key"), _text_bytes().alias("bytes"), F.lit(1).cast("bigint").alias("copies"))
 
 
@@ -96,13 +100,14 @@ def _grams(window: int) -> list[int]:
 
 def _spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     """The stored `spans` of each `key` that has any."""
-    found = _occurrences(_as_texts(docs), min_bytes, _grams(min_bytes), nested=False)
-    places = F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))
-    ordered = found.groupBy("key").agg(*(F.sort_array(places[edge]).alias(edge) for edge in ("start", "end")))
+    places = F.collect_set(_span(F.col("start"), F.col("start") + F.col("length")))
     # With starts and ends sorted apart, a gap lies wherever a start exceeds the end before it.
     starts = F.filter("start", lambda start, i: (i == 0) | (start > F.get("end", i - 1)))
     ends = F.filter("end", lambda end, i: (i == F.size("end") - 1) | (F.get("start", i + 1) > end))
-    return materialize(ordered.select("key", F.zip_with(starts, ends, _span).alias("spans")))
+    with stored_steps(docs.sparkSession) as store:
+        found = _occurrences(_as_texts(docs), min_bytes, _grams(min_bytes), store, nested=False)
+        ordered = found.groupBy("key").agg(*(F.sort_array(places[edge]).alias(edge) for edge in ("start", "end")))
+        return materialize(ordered.select("key", F.zip_with(starts, ends, _span).alias("spans")))
 
 
 def _span(start: Column, end: Column) -> Column:
@@ -126,33 +131,38 @@ def _whole_characters(data: Column, spans: Column) -> Column:
     return F.transform(spans, lambda span: _span(boundary(span["start"], -1), boundary(span["end"], 1)))
 
 
-def _occurrences(texts: DataFrame, window: int, grams: Sequence[int], nested: bool) -> DataFrame:
+def _occurrences(texts: DataFrame, window: int, grams: Sequence[int], store: Store, nested: bool) -> DataFrame:
     """From texts with a `key`, `bytes` and `copies` to their repeats: `key`, `start`, `length` and `group_id`."""
     gram, *longer_grams = grams
-    places = materialize(_shared_segments(texts.where(F.length("bytes") >= window), window, gram))
+    owned = texts.where(F.length("bytes") >= window).withColumn("owner", F.xxhash64("key"))
+    places = store(_cut_out(owned, _shared_cuts(owned, window, gram, store)))
     sizes = places.groupBy("bucket").agg(F.count_distinct("segment").alias("segments"))
-    crowded = materialize(sizes.where(F.col("segments") > BUCKET_SEGMENTS)) if longer_grams else None
+    crowded = store(sizes.where(F.col("segments") > BUCKET_SEGMENTS)) if longer_grams else None
     if crowded is None or crowded.isEmpty():
         found = _scan_buckets(_collapse(places), window, nested)
     else:
         small, large = (_collapse(places.join(crowded, "bucket", how)) for how in ("left_anti", "left_semi"))
-        found = _scan_buckets(small, window, nested).unionByName(_occurrences(large, window, longer_grams, nested))
-    joined = places.join(materialize(found).withColumnsRenamed({"key": "segment", "start": "offset"}), "segment")
+        found = _scan_buckets(small, window, nested).union(_occurrences(large, window, longer_grams, store, nested))
+    joined = places.join(store(found).withColumnsRenamed({"key": "segment", "start": "offset"}), "segment")
     return joined.select("key", (F.col("start") + F.col("offset")).alias("start"), "length", "group_id")
 
 
-def _shared_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
-    """The segments that may hold a repeat, with their place, `bucket`, `bytes`, and `segment` as a name for those."""
-    owned = texts.select(F.xxhash64("key").alias("owner"), "key", "bytes", "copies")
+def _shared_cuts(texts: DataFrame, window: int, gram: int, store: Store) -> DataFrame:
+    """Per `owner` the `cuts` of the segments that may hold a repeat. One entry per segment of all texts is shuffled."""
     schema = "owner bigint, start int, length int, bucket bigint, copies bigint"
-    cuts = materialize(owned.drop("key").mapInArrow(partial(_cut, window=window, gram=gram), schema))
-    shared = materialize(cuts.groupBy("bucket").agg(F.sum("copies").alias("copies")).where("copies > 1").drop("copies"))
-    wanted = cuts.join(shared, "bucket", "left_semi").groupBy("owner")
-    lists = materialize(wanted.agg(F.sort_array(F.collect_set(F.struct("start", "length", "bucket"))).alias("cuts")))
-    cut_out = F.substring("bytes", F.col("start") + 1, F.col("length"))
-    name = F.concat_ws(":", "bucket", F.xxhash64(cut_out))
-    listed = owned.join(lists, "owner").select("key", "bytes", "copies", F.inline("cuts"))
-    return listed.select("key", "start", "bucket", "copies", cut_out.alias("bytes"), name.alias("segment"))
+    with stored_steps(texts.sparkSession) as briefly:
+        cuts = briefly(texts.drop("key").mapInArrow(partial(_cut, window=window, gram=gram), schema))
+        shared = briefly(cuts.groupBy("bucket").agg(F.sum("copies").alias("copies")).where("copies > 1").drop("copies"))
+        wanted = cuts.join(shared, "bucket", "left_semi").groupBy("owner")
+        return store(wanted.agg(F.sort_array(F.collect_set(F.struct("start", "length", "bucket"))).alias("cuts")))
+
+
+def _cut_out(texts: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The listed segments with their place, `bucket`, `bytes`, and `segment` as a name for those two."""
+    content = F.substring("bytes", F.col("start") + 1, F.col("length"))
+    name = F.concat_ws(":", "bucket", F.xxhash64(content))
+    listed = texts.join(cuts, "owner").select("key", "bytes", "copies", F.inline("cuts"))
+    return listed.select("key", "start", "bucket", "copies", content.alias("bytes"), name.alias("segment"))
 
 
 def _collapse(places: DataFrame) -> DataFrame:

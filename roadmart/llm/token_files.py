@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadmart.llm.arrays import offsets_of
-from roadmart.llm.batches import Batches, list_array, tune
+from roadmart.llm.batches import Batches, limit_batches, list_array
 from roadmart.llm.documents import or_empty
 from roadmart.llm.word_encoder import WordEncoder
 
@@ -40,7 +40,7 @@ def write_tokens(
     corpus is never overwritten. `tokenizer_file` is read where the application starts.
     """
     spark = docs.sparkSession
-    tune(spark)
+    limit_batches(spark)
     encoder = spark.sparkContext.broadcast(WordEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     texts = docs.select(
         F.col("doc_id").cast("bigint"),

@@ -1,5 +1,6 @@
 """Repeated passages equal those that comparing every window finds."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -82,11 +83,20 @@ def test_crowded_buckets_are_cut_again_without_changing_the_result(spark, monkey
     assert_marks_as_brute_force(documents(spark, texts + texts[:3]))
 
 
-def test_groups_list_every_occurrence_and_not_only_neighbours(spark):
-    docs = documents(spark, ["1 abcdefgh.", "22_abcdefgh,", "abcdefgh", "nothing in common"])
-    found = repeats.repeat_groups(docs, min_bytes=8).collect()
-    assert len({row.group_id for row in found}) == 1
-    assert sorted((row.doc_id, row.start, row.length) for row in found) == [(0, 2, 8), (1, 3, 8), (2, 0, 8)]
+def test_groups_are_maximal_across_buckets_and_list_every_occurrence(spark):
+    # The inner passage also stands in the middle of the outer one, and the last document comes twice.
+    inner, copied = prose(1, 90), prose(4, 50)
+    outer = f"{prose(2, 200)}({inner}){prose(3, 200)}"
+    rows = [(1, f"<{outer}>"), (2, outer), (3, f"[{inner}]{inner}"), (4, prose(5, 99)), (5, copied), (5, copied)]
+    groups = defaultdict(list)
+    for row in repeats.repeat_groups(documents(spark, rows)).collect():
+        groups[row.group_id].append((row.length, row.doc_id, row.start))
+
+    def occurrences(passage: bytes) -> list[tuple]:
+        found = ((doc_id, each) for doc_id, text in rows for each in re.finditer(re.escape(passage), text.encode()))
+        return [(len(passage), doc_id, each.start()) for doc_id, each in found]
+
+    assert sorted(map(sorted, groups.values())) == sorted(occurrences(text.encode()) for text in (inner, outer, copied))
 
 
 def test_removal_keeps_whole_characters_and_drops_emptied_documents(spark):
