@@ -15,6 +15,9 @@ from roadmart.llm.lexicon import ContextRule, Trie, find_hits
 
 THRESHOLD = 0.5
 
+# Added to every length, so that a faint hit in a tiny text does not count as dense.
+_PADDING_CHARS = 500
+
 _HITS_TYPE = "array<struct<word: bigint, term: string, edits: bigint, context: double, weight: double>>"
 
 
@@ -24,11 +27,12 @@ class ToxicityModel:
 
     `terms` maps each lower-case word, or stem ending in `*`, to the weights of a hit with no, one and two edits. A
     document's evidence is the sum of its words' weights, each multiplied by its context score. `coefficients` apply
-    to 1, to log(1 + evidence) and to log(1 + characters), so a long text needs more evidence than a short one.
+    to 1, to log(1 + evidence) and to log(1 + evidence per thousand characters). So a long text needs more evidence
+    than a short one, and all texts without any score the same.
     """
 
     terms: Mapping[str, tuple[float, float, float]]
-    coefficients: tuple[float, float, float] = (-3.0, 6.0, -0.4)
+    coefficients: tuple[float, float, float] = (-4.0, 2.0, 3.0)
     context: ContextRule = ContextRule()
 
 
@@ -70,7 +74,7 @@ def hits(docs: DataFrame, model: ToxicityModel, all_terms: bool = False) -> Colu
 def features(found: Column, characters: Column) -> list[Column]:
     """What the coefficients of a model apply to."""
     evidence = F.aggregate(found, F.lit(0.0), lambda total, hit: total + hit["weight"] * hit["context"])
-    return [F.lit(1.0), F.log1p(evidence), F.log1p(characters)]
+    return [F.lit(1.0), F.log1p(evidence), F.log1p(1_000 * evidence / (characters + _PADDING_CHARS))]
 
 
 def _score(found: Column, model: ToxicityModel) -> Column:

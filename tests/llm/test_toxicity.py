@@ -83,8 +83,8 @@ def test_learning_finds_the_terms_and_spares_everyday_neighbours(spark):
     docs = with_clashing_columns(documents(spark, [*texts, (0, None), (None, "dolt")]))
     model = toxicity_training.fit(docs, spark.createDataFrame(labels, LABEL_SCHEMA), max_documents=200)
     assert model.terms["dolt"][:2] == (1.0, 0.0) and model.terms["nitwit"][1] > 0.7
-    unseen = toxicity.drop_toxic(documents(spark, [*texts[240:], "nitwitt and nytwit", "a colt"]), model)
-    assert {row.doc_id for row in unseen.collect()} == {number for number in range(60) if number % 4} | {61}
+    unseen = toxicity.drop_toxic(documents(spark, [*texts[240:], "nitwitt and nytwit", "a colt", "", None]), model)
+    assert {row.doc_id for row in unseen.collect()} == {number for number in range(60) if number % 4} | {61, 62, 63}
 
 
 def test_without_labels_the_model_has_only_its_seed_terms(spark):
