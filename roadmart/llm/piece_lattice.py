@@ -14,8 +14,20 @@ import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from roadmart.llm.arrays import binary_array, distinct_sequences, flat_bytes, run_offsets, scramble
-
+from roadmart.llm.arrays import (
+    binary_array,
+    bounded_slices,
+    distinct_sequences,
+    expand,
+    flat_bytes,
+    run_offsets,
+    scramble,
+)
+
+# A run of more bytes than this without a natural cut, such as one letter repeated, is given a piece boundary.
+LONGEST_WORD = 1_024
+
+_SAMPLED_TOGETHER = 3 * 2**20
 _SPACE = ord(" ")
 
 
@@ -77,26 +89,15 @@ class PieceLattice:
         filled = np.diff(offsets) > 0
         data = np.insert(data, offsets[:-1][filled], _SPACE)
         offsets = offsets + np.concatenate([[0], np.cumsum(filled)])
-
-        # Every path passes between two bytes that no piece joins, so the words between such cuts are sampled apart,
-        # and the forward pass runs once per distinct word.
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self._joins.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words, word_offsets, word = distinct_sequences(data, cuts)
-        arcs = self._filter_forward(words, word_offsets)
+        cuts = self._word_cuts(data, offsets)
 
         # A draw is a hash of the text's seed and the node's place in the text.
         salts = np.repeat(seeds - offsets[:-1], np.diff(np.searchsorted(cuts, offsets)))
-        chosen = np.full(len(data), -1, np.int32)
-        node, at = word_offsets[word + 1], cuts[1:]
-        while len(at):
-            arc = _draw(arcs, node, (scramble(salts + at) >> 11) * 2.0**-53)
-            node, at = node - arcs.length[arc], at - arcs.length[arc]
-            chosen[at] = arcs.piece[arc]
-            going_on = np.flatnonzero(~is_cut[at])
-            node, at, salts = node[going_on], at[going_on], salts[going_on]
+        chosen = np.empty(len(data), np.int32)
+        for words in bounded_slices(np.diff(cuts), _SAMPLED_TOGETHER):
+            start, stop = cuts[words.start], cuts[words.stop]
+            own_cuts = cuts[words.start : words.stop + 1] - start
+            chosen[start:stop] = self._sample_words(data[start:stop], own_cuts, salts[words] + start)
         starts = np.flatnonzero(chosen >= 0)
         return chosen[starts], np.searchsorted(starts, offsets)
 
@@ -108,6 +109,32 @@ class PieceLattice:
         leading = firsts[data[firsts] == _SPACE]
         return binary_array(np.delete(data, leading), offsets - np.searchsorted(leading, offsets))
 
+    def _word_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Every path passes between two bytes that no piece joins, so the words between can be sampled apart."""
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._joins.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        word, part = expand(1, (np.diff(cuts) - 1) // LONGEST_WORD)
+        forced = cuts[word] + part * LONGEST_WORD
+        for _ in range(3):
+            forced -= data[forced] & 0xC0 == 0x80
+        return np.insert(cuts, word + 1, forced)
+
+    def _sample_words(self, data: np.ndarray, cuts: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        """The piece that starts at each byte, or -1. The forward pass runs once per distinct word."""
+        words, word_offsets, word = distinct_sequences(data, cuts)
+        arcs = self._filter_forward(words, word_offsets)
+        chosen = np.full(len(data), -1, np.int32)
+        node, first, at = word_offsets[word + 1], cuts[:-1], cuts[1:]
+        while len(at):
+            arc = _draw(arcs, node, (scramble(salts + at) >> 11) * 2.0**-53)
+            node, at = node - arcs.length[arc], at - arcs.length[arc]
+            chosen[at] = arcs.piece[arc]
+            going_on = np.flatnonzero(at > first)
+            node, first, at, salts = node[going_on], first[going_on], at[going_on], salts[going_on]
+        return chosen
+
     def _find_arcs(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """The end, length and piece of all arcs, longest first. A character that is no piece gets one per byte."""
         is_edge, is_boundary = np.zeros(len(data) + 1, bool), np.append(data & 0xC0 != 0x80, True)

@@ -43,7 +43,7 @@ def test_each_segmentation_is_drawn_with_its_share_of_the_weight(model_file, alp
 
 
 def test_odd_rows_decode_to_their_text_here_and_in_the_library(spark, model_file):
-    rows = odd_rows() + [(20, "  two  spaces  "), (21, "<s> </s> <0x41>"), (22, "a" * 3_000), (23, " ")]
+    rows = [*odd_rows(), "  two  spaces  ", "<s> </s> <0x41>", " ", "a" * 4_000_000, "ло" * 900]
     encoded = pieces.sample_pieces(with_clashing_columns(documents(spark, rows)), model_file)
     decoded = pieces.decode_pieces(encoded, model_file).collect()
     library = SentencePieceProcessor(model_file=model_file)
