@@ -5,7 +5,6 @@ reach (`anchor_code`). An anchor compares its hosts with its guests and hands on
 A crowded anchor is cut into tiles of hosts by guests, so no task holds an unbounded group.
 """
 
-from collections.abc import Sequence
 from functools import partial
 from itertools import repeat
 
@@ -15,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.llm.anchor_code import GOLAY_23, AnchorCode, PerfectCode
+from roadmart.llm.anchor_code import GOLAY_23, HAMMING_7, HAMMING_15, AnchorCode
 from roadmart.llm.arrays import bounded_slices, expand
 from roadmart.llm.batches import Batches, computed, whole_groups
 from roadmart.llm.components import LINK_SCHEMA, component_roots, stars
@@ -26,9 +25,13 @@ from roadmart.sources.scratch import materialize
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 
-# 2**24 anchors, of which a fingerprint visits about 150 at distance 3. Adding HAMMING_7 or HAMMING_15 trades more
-# visits for fewer comparisons, which pays from some billions of documents on. Results do not depend on the codes.
-ANCHOR_CODES = (GOLAY_23, GOLAY_23)
+# Codes with 2**24, 2**28 and 2**35 anchors. More anchors take more visits and fewer comparisons, so each code serves
+# from some number of distinct fingerprints on. All of them find the same links.
+ANCHOR_CODES = {
+    0: (GOLAY_23, GOLAY_23),
+    2**30: (GOLAY_23, GOLAY_23, HAMMING_7),
+    2**34: (GOLAY_23, GOLAY_23, HAMMING_15),
+}
 
 # About so many hosts and guests at most make one tile.
 TILE_ROWS = 4_096
@@ -40,10 +43,7 @@ _COMPARED_TOGETHER = 2**18
 
 
 def near_duplicate_classes(
-    docs: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    max_distance: int = MAX_DISTANCE,
-    codes: Sequence[PerfectCode] = ANCHOR_CODES,
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row per document: `doc_id`, its 64-bit `fingerprint`, and `component_id`, the least id that it reaches.
 
@@ -51,25 +51,22 @@ def near_duplicate_classes(
     and links like any other. Equal rows each get their row. A document with a null id links too but names no
     component, so `component_id` is null only if all its ids are. Texts of any length are read whole.
     """
-    classes = _classes(docs, shingle_words, max_distance, codes)
+    classes = _classes(docs, shingle_words, max_distance)
     return classes.select("doc_id", "fingerprint", F.col("head.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
-    docs: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    max_distance: int = MAX_DISTANCE,
-    codes: Sequence[PerfectCode] = ANCHOR_CODES,
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Keep exactly one row of each component of `near_duplicate_classes`, with all its columns.
 
     The least `doc_id` stays, and a null one only if there is no other. Ties go by a hash of the text, and then by the
     other columns.
     """
-    heads = _classes(docs, shingle_words, max_distance, codes).where(F.col("key") == F.col("head.key"))
-    keys = materialize(heads.groupBy("key").count())
-    single, repeated = keys.where(F.col("count") == 1), keys.where(F.col("count") > 1)
-    kept = filter_by_key(docs, single, "left_semi")
+    is_head = (F.col("key") == F.col("head.key")).alias("is_head")
+    keys = _classes(docs, shingle_words, max_distance).groupBy("key", is_head).count()
+    surplus = materialize(keys.where(~F.col("is_head") | (F.col("count") > 1)))
+    kept, repeated = filter_by_key(docs, surplus, "left_anti"), surplus.where("is_head")
     if repeated.isEmpty():
         return kept
     rows = filter_by_key(docs, repeated, "left_semi").select(row_key().alias("key"), F.struct("*").alias("row"))
@@ -93,8 +90,10 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * votes > shingles), "little", signed=True)
 
 
-def link_fingerprints(prints: DataFrame, max_distance: int, codes: Sequence[PerfectCode] = ANCHOR_CODES) -> DataFrame:
+def link_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     """Links that connect all distinct values of `fingerprint` within `max_distance` bits, without listing all pairs."""
+    size = prints.count()
+    codes = ANCHOR_CODES[max(least for least in ANCHOR_CODES if least <= size)]
     send = partial(_send, code=AnchorCode(codes, max_distance))
     schema = "anchor bigint, fingerprint bigint, is_host boolean"
 
@@ -112,7 +111,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int, codes: Sequence[Perf
     return by_tile.mapInArrow(partial(_compare, max_distance=max_distance), LINK_SCHEMA)
 
 
-def _classes(docs: DataFrame, shingle_words: int, max_distance: int, codes: Sequence[PerfectCode]) -> DataFrame:
+def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each document's `key`, `doc_id` and `fingerprint`, and as `head` the `key` and `doc_id` of its class's first."""
 
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -123,7 +122,7 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, codes: Sequ
     rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key")
     prints = materialize(signed.groupBy("fingerprint").agg(F.min(rank).alias("head")))
 
-    roots = component_roots(link_fingerprints(prints, max_distance, codes)).withColumnRenamed("node", "fingerprint")
+    roots = component_roots(link_fingerprints(prints, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = prints.join(roots, "fingerprint", "left")
     members = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     heads = materialize(members.groupBy("root").agg(F.min("head").alias("head")))
