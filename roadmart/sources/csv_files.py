@@ -3,7 +3,7 @@
 This is Spark's own reader and writer, for files of any size. `csv_contents` reads files that lie in a binary column.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
@@ -44,13 +44,17 @@ def read_by_header(spark: SparkSession, path: str) -> DataFrame:
     """
     layouts = _layouts(spark, sorted(map(unquote, files.listing(spark, path).inputFiles())))
     columns = _stacked_columns([header for header, _ in layouts]) or RAW_COLUMNS
+    # Spark cannot hold names that differ only in case, so all but the lower-case one get their place added.
+    spellings = Counter(map(str.lower, columns))
+    clashing = {name for name in columns if spellings[name.lower()] > 1 and not name.islower()}
+    labels = [f"{name}{place}" if name in clashing else name for place, name in enumerate(columns)]
 
     def scan(header: Sequence[str], line_end: str, paths: list[str]) -> DataFrame:
         schema = ", ".join(f"_{place} string" for place in range(max(1, len(header))))
         sources = (source_name(name, header) for name in columns)
         fields = (F.col(f"_{header.index(source)}") if source else F.lit(None).cast("string") for source in sources)
         records = spark.read.csv(paths, schema, **_READING, multiLine=True, lineSep=line_end)
-        return records.select(*fields).toDF(*columns)
+        return records.select(*fields).toDF(*labels)
 
     return union_all(*(scan(*layout, paths) for layout, paths in (layouts or {((), "\n"): []}).items()))
 

@@ -270,10 +270,11 @@ def test_a_snapshot_means_the_same_as_one_file_as_several_and_with_a_success_mar
     assert one[0] == [("1", "2023-03-04", "MA", "Codó", "NA"), ("2", "5/3/2023", "PI", "a;\r\nb", None)]
 
 
-def test_an_alias_in_one_file_fills_the_column_of_another(spark, tmp_path):
+def test_an_alias_in_one_file_fills_the_column_of_another_but_another_case_does_not(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"id;pesid\n1;11\n")
-    (tmp_path / "b.csv").write_bytes(b"id_envolvido;id\n22;2\n")
-    assert_same_rows(snapshots.read_snapshot(spark, str(tmp_path)), [("1", "11"), ("2", "22")])
+    (tmp_path / "b.csv").write_bytes(b"id_envolvido;id;ID\n22;2;x\n")
+    records = snapshots.read_snapshot(spark, str(tmp_path)).select("id", "pesid", "ID2")
+    assert_same_rows(records, [("1", "11", None), ("2", "22", "x")])
 
 
 def test_latest_listed_snapshot_breaks_ties_by_name_and_reads_all_its_files(spark, tmp_path):
