@@ -16,7 +16,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadmart.llm.arrays import offsets_of
 from roadmart.llm.batches import Batches, limit_batches, list_array
 from roadmart.llm.documents import or_empty
 from roadmart.llm.word_encoder import WordEncoder
@@ -44,7 +43,7 @@ def write_tokens(
     encoder = spark.sparkContext.broadcast(WordEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     texts = docs.select(
         F.col("doc_id").cast("bigint"),
-        or_empty().cast("binary").alias("text"),
+        or_empty().alias("text"),
         F.xxhash64(or_empty()).alias("tie"),
         # This lets even a mass of identical rows spread over several shards.
         F.spark_partition_id().alias("origin"),
@@ -97,17 +96,17 @@ def _describe_shards(documents: DataFrame) -> DataFrame:
 
 
 def _encode_shard(batches: Batches, encoder: Broadcast, end_id: int) -> Batches:
-    end, written = np.int32(end_id).tobytes(), 0
+    written = 0
     for texts in batches:
-        encoded = [encoder.value.encode(text) + end for text in texts["text"].to_pylist()]
-        offsets = offsets_of([len(ids) // len(end) for ids in encoded])
+        ids, offsets = encoder.value.encode(texts["text"])
+        ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         yield pa.record_batch(
             {
                 "doc_id": texts["doc_id"],
                 "shard": texts["shard"],
                 "offset": written + offsets[:-1],
                 "n_tokens": np.diff(offsets),
-                "ids": list_array(np.frombuffer(b"".join(encoded), np.int32), offsets),
+                "ids": list_array(ids, offsets),
             }
         )
         written += offsets[-1]

@@ -2,12 +2,16 @@
 
 import re
 from array import array
-from collections.abc import Callable
 from functools import cached_property
 from string import ascii_letters
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from roadmart.llm.arrays import flat_bytes
+
 # The letters of ASCII and Latin-1.
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([!#$%&*,.:;?]*)")
@@ -17,7 +21,7 @@ _PROBE = f" {_LETTERS}  It's\tof the\nThe\r\nend. End,\x0bso?!\x0c#$%&* a#$%&*:;
 
 # These bound the memory of one Python worker.
 _REMEMBERED_WORDS = 600_000
-_REMEMBERED_BYTES = 40
+_LONGEST_REMEMBERED = 40
 
 
 class WordEncoder:
@@ -29,46 +33,57 @@ class WordEncoder:
     def __init__(self, definition: str):
         self._definition = definition
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and offsets of strings without nulls. A tokenizer that reads across words gets each text whole."""
+        if self._words.are_separable:
+            words = pc.ascii_split_whitespace(texts)
+            distinct = words.flatten().dictionary_encode()
+            spelt = list(map(self._words.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False)))
+            data, offsets = flat_bytes(pa.array(spelt, pa.large_binary()).take(distinct.indices))
+            offsets = offsets[words.offsets.to_numpy()]
+        else:
+            data, offsets = flat_bytes(pa.array(map(self._words.from_library, texts.to_pylist()), pa.large_binary()))
+        return data.view(np.int32), offsets // 4
+
     @cached_property
-    def encode(self) -> Callable[[bytes], bytes]:
-        """From a UTF-8 text to its ids as 32-bit integers. A tokenizer that reads across words gets texts whole."""
+    def _words(self) -> "_Words":
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        words = _Words(tokenizer)
-        marks_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
-        separable = marks_word_ends and tokenizer.normalizer and tokenizer.pre_tokenizer
-        if separable and words.one_by_one(_PROBE.encode()) == words.at_once(_PROBE.encode()):
-            return words.one_by_one
-        return words.at_once
+        return _Words(tokenizer)
 
 
 class _Words(dict):
-    """The ids of each word, found when it is first asked for."""
+    """The ids of each word as 32-bit integers, found when it is first asked for."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self._tokenizer, self._model = tokenizer, tokenizer.model
 
-    def at_once(self, text: bytes) -> bytes:
-        return array("i", self._tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+    @cached_property
+    def are_separable(self) -> bool:
+        """Whether the ids of a text are those of its words."""
+        marks_word_ends = getattr(self._model, "end_of_word_suffix", None)
+        steps = marks_word_ends, self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        return all(steps) and b"".join(self[word] for word in _PROBE.split()) == self.from_library(_PROBE)
 
-    def one_by_one(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def from_library(self, text: str) -> bytes:
+        return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def __missing__(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode())
+    def __missing__(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
         if not plain:
-            ids = self.at_once(word)
-        elif plain[2] or not plain[1].islower():
-            ids = self[plain[1].lower().encode()] + self[plain[2].encode()]
+            ids = self.from_library(word)
+        elif plain[2] or not word.islower():
+            ids = self[plain[1].lower()] + self[plain[2]]
         else:
-            ids = array("i", [token.id for token in self._model.tokenize(plain[1].translate(self._spelling))]).tobytes()
+            tokens = self._model.tokenize(word if word.isascii() else word.translate(self._spelling))
+            ids = array("i", [token.id for token in tokens]).tobytes()
         if len(self) >= _REMEMBERED_WORDS:
             # Frequent words turn up early, so the latest are the ones to forget.
             for _ in range(_REMEMBERED_WORDS // 8):
                 self.popitem()
-        if len(word) <= _REMEMBERED_BYTES:
+        if len(word) <= _LONGEST_REMEMBERED:
             self[word] = ids
         return ids
 

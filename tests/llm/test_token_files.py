@@ -4,7 +4,7 @@ import os
 from itertools import accumulate
 from pathlib import Path
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,14 +33,14 @@ def encoders(request):
 def test_encoding_word_by_word_equals_the_library(encoders, text):
     ours, library = encoders
     expected = library.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(ours.encode(text.encode()), np.int32).tolist() == expected
+    assert ours.encode(pa.array([text]))[0].tolist() == expected
 
 
 def test_forgetting_words_changes_no_id(encoders, monkeypatch):
     monkeypatch.setattr(word_encoder, "_REMEMBERED_WORDS", 16)
     ours, library = encoders
     text = prose(1, 2_000).title()
-    assert np.frombuffer(ours.encode(text.encode()), np.int32).tolist() == library.encode(text).ids
+    assert ours.encode(pa.array([text]))[0].tolist() == library.encode(text).ids
 
 
 def test_odd_rows_come_back_in_order_across_shards(spark, tokenizer_file, tmp_path):
