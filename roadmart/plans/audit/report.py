@@ -10,7 +10,7 @@ from roadmart.layouts import KEY_COLUMNS
 from roadmart.operators.unions import side_by_side
 from roadmart.plans.audit import accuracy, completeness, consistency, structure, timeliness
 from roadmart.session import run_together
-from roadmart.sources.layers import Layer
+from roadmart.sources.layers import Layer, Tables
 from roadmart.sources.scratch import materialize
 from roadmart.sources.snapshots import read_snapshot
 
@@ -18,9 +18,6 @@ HEADLINE_TABLE = "headline"
 
 _COUNTED_COLUMNS = (*KEY_COLUMNS, "data_inversa", "uf", *accuracy.KEY_CATEGORIES)
 
-# Findings by the name of the table that they are stored in.
-type Findings = dict[str, DataFrame]
-
 
 def audit_snapshot(spark: SparkSession, snapshot: str, output_dir: str, audit_day: date) -> Layer:
     """Audit a CSV snapshot. It is parsed once into Parquet, so that each scan reads only its own columns."""
@@ -45,29 +42,29 @@ def audit(raw: DataFrame, output_dir: str, audit_day: date) -> Layer:
     return layer
 
 
-def _on_values(raw: DataFrame, audit_day: date) -> Findings:
+def _on_values(raw: DataFrame, audit_day: date) -> Tables:
     kinds = materialize(structure.value_kinds(raw))
     profile = completeness.missing_profile_from_kinds(kinds)
     worst = completeness.worst_column_name(profile)
     counts = materialize(completeness.gap_counts(raw, worst, _COUNTED_COLUMNS))
     spellings = timeliness.date_spellings_from_counts(counts)
     return {
-        "column_types": structure.inferred_types(kinds),
-        "key_cardinality": structure.key_cardinality(counts),
-        "key_repetition": structure.key_repetition(counts, raw.columns),
+        "column_types": lambda: structure.inferred_types(kinds),
+        "key_cardinality": lambda: structure.key_cardinality(counts),
+        "key_repetition": lambda: structure.key_repetition(counts, raw.columns),
         "missing_profile": profile,
-        "missing_by_year": completeness.missing_by_year(counts, worst),
-        "missing_by_state": completeness.missing_by_group(counts, worst),
-        "invalid_states": accuracy.domain_violations(counts),
-        "category_cardinality": accuracy.category_cardinality(counts),
-        "date_coverage": timeliness.date_coverage(spellings),
-        "future_dates": timeliness.future_dates(spellings, audit_day),
-        "date_gaps": timeliness.date_gaps(spellings),
-        "monthly_raw_volume": timeliness.monthly_volume(spellings),
+        "missing_by_year": lambda: completeness.missing_by_year(counts, worst),
+        "missing_by_state": lambda: completeness.missing_by_group(counts, worst),
+        "invalid_states": lambda: accuracy.domain_violations(counts),
+        "category_cardinality": lambda: accuracy.category_cardinality(counts),
+        "date_coverage": lambda: timeliness.date_coverage(spellings),
+        "future_dates": lambda: timeliness.future_dates(spellings, audit_day),
+        "date_gaps": lambda: timeliness.date_gaps(spellings),
+        "monthly_raw_volume": lambda: timeliness.monthly_volume(spellings),
     }
 
 
-def _on_rules(raw: DataFrame) -> Findings:
+def _on_rules(raw: DataFrame) -> Tables:
     violations = materialize(consistency.rule_violations(raw))
     is_summary = F.col("rule_no") == consistency.ANY_RULE
     return {
@@ -76,15 +73,15 @@ def _on_rules(raw: DataFrame) -> Findings:
     }
 
 
-def _on_accident_sizes(raw: DataFrame) -> Findings:
+def _on_accident_sizes(raw: DataFrame) -> Tables:
     sizes = accuracy.accident_distribution(raw)
     return {
-        "outlier_fences": sizes.outlier_counts(accuracy.EXTREME),
-        "box_plot_summary": sizes.box_plots(accuracy.WHISKER),
+        "outlier_fences": lambda: sizes.outlier_counts(accuracy.EXTREME),
+        "box_plot_summary": lambda: sizes.box_plots(accuracy.WHISKER),
     }
 
 
-def _headline(stored: Findings) -> DataFrame:
+def _headline(stored: dict[str, DataFrame]) -> DataFrame:
     worst = completeness.worst_column(stored["missing_profile"])
     return side_by_side(
         stored["key_cardinality"],

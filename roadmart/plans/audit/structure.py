@@ -39,16 +39,19 @@ def describe_schema(rows: DataFrame) -> DataFrame:
 def value_kinds(raw: DataFrame) -> DataFrame:
     """Per `column_name` its `position`, its `missing` and `present` values, and how many fit each type."""
     values = raw.select(F.posexplode(F.array(*map(as_column, raw.columns))).alias("column_no", "value"))
-    # Most values are a single digit or start with a letter, and need no pattern.
-    first = F.ascii("value")
+    # The first character or a separator leaves one possible type for most values, which spares them the other patterns.
+    value, first = F.col("value"), F.ascii("value")
+    has_two_dashes = (F.substring(value, 5, 1) == "-") & (F.substring(value, 8, 1) == "-")
+    date_or_text = F.when(parsing.parse_date(value).isNotNull(), _DATE).otherwise(_TEXT)
     narrowest = (
         F.when(parsing.is_missing("value"), _MISSING)
         .when(first.between(ord("0"), ord("9")) & (F.octet_length("value") == 1), _WHOLE)
         .when(first.between(ord("A"), ord("z")), _TEXT)
+        .when(value.contains(":") | value.contains("/") | has_two_dashes, date_or_text)
+        .when(value.contains(",") & value.rlike(r"^-?[0-9]{1,18}+,[0-9]++\z"), _FRACTION)
         .when(parsing.is_whole_number("value"), _WHOLE)
         .when(parsing.parse_number("value").isNotNull(), _FRACTION)
-        .when(parsing.parse_date("value").isNotNull(), _DATE)
-        .otherwise(_TEXT)
+        .otherwise(date_or_text)
     )
     kinds = values.groupBy((F.col("column_no") + 1).alias("position"), narrowest.alias("kind")).count()
     kind = F.col("kind")

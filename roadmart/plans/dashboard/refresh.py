@@ -1,6 +1,7 @@
 """Store all panels of the dashboard for one scope, so that the charts read small, ready tables."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from roadmart.domain import REGIONS
 from roadmart.functions.columns import sum_or_zero
 from roadmart.operators.counting import condense
-from roadmart.operators.unions import labelled_union
+from roadmart.operators.unions import labelled_union, union_all
 from roadmart.plans.dashboard import panels
 from roadmart.plans.dashboard.scope import Regions, Scope
 from roadmart.plans.mart.star import Mart
@@ -43,13 +44,14 @@ def refresh_dashboard(
     """Answer all panels from one scan of the stored fact and publish them together, each under its name."""
     persons = Mart.load(spark, mart_dir).person_rows().where(scope.predicate(regions))
     with temporary_table(condense(persons, panels.PANEL_COLUMNS)) as condensed:
-        return publish_tables(spark, output_dir, {name: panel.answer(condensed) for name, panel in PANELS.items()})
+        answers = {name: partial(panel.answer, condensed) for name, panel in PANELS.items()}
+        return publish_tables(spark, output_dir, answers)
 
 
 def panel_totals(dashboard: Layer) -> DataFrame:
     """Per stored `panel` its `row_count` and the `total` of its plotted column, as a check on a refresh."""
-    totals = {
-        name: dashboard.read(name).agg(F.count("*").alias("row_count"), sum_or_zero(panel.plotted).alias("total"))
-        for name, panel in PANELS.items()
-    }
-    return labelled_union(totals, "panel")
+    plotted = {name: dashboard.read(name).selectExpr(f"{panel.plotted} AS value") for name, panel in PANELS.items()}
+    # A row without a value keeps an empty panel in the result.
+    names = dashboard.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(PANELS))).alias("panel"))
+    values = union_all(labelled_union(plotted, "panel"), names).groupBy("panel")
+    return values.agg(F.count("value").alias("row_count"), sum_or_zero("value").alias("total"))

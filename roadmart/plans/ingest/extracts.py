@@ -10,7 +10,7 @@ from roadmart.functions.columns import sum_if, sum_or_zero
 from roadmart.layouts import RAW_COLUMNS
 from roadmart.plans.folders import Folders
 from roadmart.sources.archives import OK, inspect_archives, inventory_of, records_of, unpack_archives
-from roadmart.sources.layers import publish_tables
+from roadmart.sources.layers import Layer
 from roadmart.sources.scratch import temporary_table
 from roadmart.sources.snapshots import list_snapshots, write_snapshot
 
@@ -39,17 +39,21 @@ def ingest_archives(archives: DataFrame, folders: Folders, day: date) -> DataFra
     if list_snapshots(spark, folders.raw):
         log.info("%s already holds a snapshot; nothing was written", folders.raw)
         return None
+    reports = Layer(spark, f"{folders.reports}/ingest")
     with temporary_table(unpack_archives(archives)) as unpacked:
-        # The inventory comes first, so that no finished snapshot is ever without one.
-        reports = publish_tables(spark, f"{folders.reports}/ingest", {INVENTORY_TABLE: inventory_of(unpacked)})
-        inventory = reports.read(INVENTORY_TABLE)
-        usable, skipped = inventory.agg(F.count_if(F.col("status") == OK), F.count_if(F.col("status") != OK)).first()
+
+        def store_inventory() -> None:
+            reports.replace(INVENTORY_TABLE, inventory_of(unpacked))
+            reports.publish()
+
+        usable, skipped = unpacked.agg(F.count_if(F.col("status") == OK), F.count_if(F.col("status") != OK)).first()
         if not usable:
-            raise NoUsableArchiveError(inventory, reports.path(INVENTORY_TABLE))
-        if skipped:
-            log.warning("unusable archives skipped: %d; see %s", skipped, reports.path(INVENTORY_TABLE))
-        write_snapshot(records_of(unpacked).select(*RAW_COLUMNS), folders.raw, day)
-    return inventory
+            store_inventory()
+            raise NoUsableArchiveError(reports.read(INVENTORY_TABLE), reports.path(INVENTORY_TABLE))
+        write_snapshot(records_of(unpacked).select(*RAW_COLUMNS), folders.raw, day, store_inventory)
+    if skipped:
+        log.warning("unusable archives skipped: %d; see %s", skipped, reports.path(INVENTORY_TABLE))
+    return reports.read(INVENTORY_TABLE)
 
 
 def records_per_year(inventory: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadmart.layouts import RAW_COLUMNS
-from roadmart.sources.csv_text import Piece, Records, cut_csv
+from roadmart.sources.csv_text import Records, cut_csv
 from roadmart.sources.drift import source_name
 
 PIECE_BYTES = 2**20
@@ -70,7 +70,8 @@ def decode_pieces(pieces: DataFrame, keep: Sequence[str], described: Sequence[st
 
 
 def _decode(pieces: pa.RecordBatch, keep: Sequence[str], described: Sequence[str]) -> pa.RecordBatch:
-    parsed = [_in_raw_layout(piece) for piece in pieces.select(PIECE_FIELDS.names).to_pylist()]
+    headers, texts = (pieces[name].to_numpy(zero_copy_only=False) for name in ("header", "text"))
+    parsed = [_in_raw_layout(header.tolist(), text) for header, text in zip(headers, texts, strict=True)]
     heads = np.flatnonzero((pieces["piece_no"].to_numpy() == 0) & bool(described))
     no_records = pa.record_batch([pa.nulls(len(heads), pa.string())] * len(RAW_COLUMNS), schema=_RAW_FIELDS)
     origins = np.concatenate([heads, np.repeat(np.arange(len(parsed)), list(map(len, parsed)))])
@@ -79,10 +80,10 @@ def _decode(pieces: pa.RecordBatch, keep: Sequence[str], described: Sequence[str
     return _side_by_side(pa.record_batch(labels), pa.concat_batches([no_records, *parsed]))
 
 
-def _in_raw_layout(piece: Piece) -> pa.RecordBatch:
-    sources = (source_name(column, piece["header"]) for column in RAW_COLUMNS)
-    places = [piece["header"].index(source) if source else None for source in sources]
-    return pa.record_batch(Records(piece["text"]).columns(places), schema=_RAW_FIELDS)
+def _in_raw_layout(header: list[str], text: bytes) -> pa.RecordBatch:
+    sources = (source_name(column, header) for column in RAW_COLUMNS)
+    places = [header.index(source) if source else None for source in sources]
+    return pa.record_batch(Records(text).columns(places), schema=_RAW_FIELDS)
 
 
 def _extended(schema: StructType, added: pa.Schema) -> StructType:

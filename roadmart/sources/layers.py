@@ -9,7 +9,7 @@ layer completes them. Nothing is deleted, and files with other names are never m
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import UTC, datetime
 from functools import partial
 from posixpath import basename
@@ -22,6 +22,8 @@ from roadmart.session import run_together
 from roadmart.sources import files
 from roadmart.sources.staging import FILE_PREFIX, STAGING_PREFIX, Staged, write_table
 
+type Tables = Mapping[str, DataFrame | Callable[[], DataFrame]]
+
 _PENDING = "_pending"
 _RETIRED = "_retired"
 _NOTES = "_notes.json"
@@ -68,10 +70,14 @@ class Layer:
         """
         return self.replace_files(table, self._own_files(self.path(table)), rows, partition_by, keys)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several unpartitioned tables, writing them side by side."""
-        staged = run_together(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
-        return dict(zip(tables, staged, strict=True))
+    def replace_all(self, tables: Tables) -> dict[str, DataFrame]:
+        """Replace several unpartitioned tables side by side. Those given as functions are also planned side by side."""
+
+        def stage(table: str) -> DataFrame:
+            rows = tables[table]
+            return self.replace(table, rows() if callable(rows) else rows)
+
+        return dict(zip(tables, run_together(self.spark, *(partial(stage, table) for table in tables)), strict=True))
 
     def append(
         self, table: str, rows: DataFrame, partition_by: str | None = None, keys: Collection[str] = ()
@@ -148,7 +154,7 @@ class Layer:
         files.rename_new(self.spark, self.path(_PENDING), self.path(f"{_RETIRED}/{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}"))
 
 
-def publish_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> Layer:
+def publish_tables(spark: SparkSession, folder: str, tables: Tables) -> Layer:
     """Replace unpartitioned tables in a layer and publish them together."""
     layer = Layer(spark, folder)
     layer.replace_all(tables)

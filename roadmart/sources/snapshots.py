@@ -1,11 +1,13 @@
 """The raw layer: dated CSV snapshots, called `snapshot_<date>`, that never change once written."""
 
+from collections.abc import Callable
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadmart.session import run_together
 from roadmart.sources import files
 from roadmart.sources.csv_files import read_by_header, write_csv
 
@@ -48,17 +50,18 @@ def latest_listed_snapshot(listing: DataFrame) -> str:
     return newest.folder
 
 
-def write_snapshot(raw: DataFrame, raw_dir: str, day: date) -> bool:
+def write_snapshot(raw: DataFrame, raw_dir: str, day: date, *alongside: Callable[[], object]) -> bool:
     """Store the rows as the snapshot of `day`, unless a snapshot of any date exists. Returns whether it wrote.
 
-    The folder gets its name only when it is complete, so a stopped write leaves nothing that counts as a snapshot.
+    The folder gets its name only when it is complete, and the actions that run `alongside` have succeeded too. So a
+    stopped write leaves nothing that counts as a snapshot.
     """
     spark = raw.sparkSession
     if list_snapshots(spark, raw_dir):
         return False
     name = f"{SNAPSHOT_PREFIX}{day.isoformat()}"
     unfinished = f"{raw_dir}/temp_{name}_{uuid4().hex[:12]}"
-    write_csv(raw, unfinished)
+    run_together(spark, lambda: write_csv(raw, unfinished), *alongside)
     files.rename_new(spark, unfinished, f"{raw_dir}/{name}")
     return True
 
