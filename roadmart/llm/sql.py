@@ -6,7 +6,8 @@ WITH texts AS (SELECT doc_id, hex(encode(coalesce(text, ''))) AS digits FROM doc
 places AS (SELECT doc_id, digits, unnest(range(strlen(digits) // 2)) AS place FROM texts),
 windows AS (SELECT doc_id, place, substring(digits, 2 * place + 1, 400) AS run FROM places),
 counted AS (
-    SELECT doc_id, place, left(run, 2) AS byte, strlen(run) = 400 AND count(*) OVER (PARTITION BY md5(run)) > 1 AS repeats
+    SELECT doc_id, place, left(run, 2) AS byte,
+        strlen(run) = 400 AND count(*) OVER (PARTITION BY md5(run)) > 1 AS repeats
     FROM windows
 ),
 covered AS (
