@@ -88,7 +88,7 @@ def _headline(stored: dict[str, DataFrame]) -> DataFrame:
         worst.agg(F.max("column_name").alias("worst_column"), sum_or_zero("missing").alias("worst_missing")),
         stored["inconsistent_rows"],
         stored["invalid_states"].agg(sum_or_zero("row_count").alias("invalid_state_rows")),
-        stored["date_coverage"],
+        stored["date_coverage"].select("invalid_dates", "first_date", "last_date"),
         stored["future_dates"].agg(sum_or_zero("row_count").alias("future_rows")),
         stored["date_gaps"].agg(F.count("*").alias("gap_days")),
     )

@@ -1,9 +1,11 @@
 """Comparing results, looking at plans and files, and stopping jobs halfway."""
 
+import json
 import math
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -58,21 +60,38 @@ def plan_of(rows: DataFrame) -> str:
 @contextmanager
 def counted_scans(spark, location: str):
     """Yields a list that holds, after the block, the rows of each scan of files whose path contains `location`."""
-    store, java = spark._jsparkSession.sharedState().statusStore(), spark._jvm.scala.jdk.javaapi.CollectionConverters
 
-    def executions() -> set[int]:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return {each.executionId() for each in java.asJava(store.executionsList())}
+    def row_counters(node: dict) -> set[int]:
+        own = node["metrics"] if location in node["metadata"].get("Location", "") else []
+        counters = {metric["accumulatorId"] for metric in own if metric["name"] == "number of output rows"}
+        return counters.union(*map(row_counters, node["children"]))
 
-    scans, earlier = [], executions()
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    scans = []
+    with _event_log(spark) as events, settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         yield scans
-    for execution in executions() - earlier:
-        values = {entry._1(): entry._2() for entry in java.asJava(store.executionMetrics(execution).toSeq())}
-        for node in java.asJava(store.planGraph(execution).allNodes()):
-            if node.name().startswith("Scan") and location in node.desc():
-                rows = next(each for each in java.asJava(node.metrics()) if each.name() == "number of output rows")
-                scans.append(int(values.get(rows.accumulatorId(), "0").replace(",", "")))
+    counters = set().union(*(row_counters(event["sparkPlanInfo"]) for event in events if "sparkPlanInfo" in event))
+    stages = (event["Stage Info"] for event in events if event["Event"] == "SparkListenerStageCompleted")
+    scans += (int(each["Value"]) for stage in stages for each in stage["Accumulables"] if each["ID"] in counters)
+
+
+@contextmanager
+def _event_log(spark):
+    """Yields a list that holds, after the block, what Spark's event log records of it."""
+    jvm, context, events = spark._jvm, spark._jsc.sc(), []
+    plain = jvm.SparkConf(False).set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield events
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events += map(json.loads, Path(folder, "log").read_bytes().splitlines())
 
 
 def largest_task_share(rows: DataFrame) -> float:
