@@ -31,7 +31,7 @@ from roadmart.sources.scratch import materialize
 MIN_BYTES = 200
 
 # A bucket with more different segments than this is cut again. It bounds a task's memory and changes no removed byte.
-BUCKET_SEGMENTS = 1_000
+BUCKET_SEGMENTS = 200
 
 _SORTED_TOGETHER = 100
 
@@ -100,14 +100,18 @@ def _grams(window: int) -> list[int]:
 
 def _spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     """The stored `spans` of each `key` that has any."""
+    with stored_steps(docs.sparkSession) as store:
+        return materialize(_merged(_occurrences(_as_texts(docs), min_bytes, _grams(min_bytes), store, nested=False)))
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    """Per `key` the `spans` that its occurrences cover."""
     places = F.collect_set(_span(F.col("start"), F.col("start") + F.col("length")))
+    ordered = found.groupBy("key").agg(*(F.sort_array(places[edge]).alias(edge) for edge in ("start", "end")))
     # With starts and ends sorted apart, a gap lies wherever a start exceeds the end before it.
     starts = F.filter("start", lambda start, i: (i == 0) | (start > F.get("end", i - 1)))
     ends = F.filter("end", lambda end, i: (i == F.size("end") - 1) | (F.get("start", i + 1) > end))
-    with stored_steps(docs.sparkSession) as store:
-        found = _occurrences(_as_texts(docs), min_bytes, _grams(min_bytes), store, nested=False)
-        ordered = found.groupBy("key").agg(*(F.sort_array(places[edge]).alias(edge) for edge in ("start", "end")))
-        return materialize(ordered.select("key", F.zip_with(starts, ends, _span).alias("spans")))
+    return ordered.select("key", F.zip_with(starts, ends, _span).alias("spans"))
 
 
 def _span(start: Column, end: Column) -> Column:
@@ -142,7 +146,11 @@ def _occurrences(texts: DataFrame, window: int, grams: Sequence[int], store: Sto
         found = _scan_buckets(_collapse(places), window, nested)
     else:
         small, large = (_collapse(places.join(crowded, "bucket", how)) for how in ("left_anti", "left_semi"))
-        found = _scan_buckets(small, window, nested).union(_occurrences(large, window, longer_grams, store, nested))
+        finer = _occurrences(large, window, longer_grams, store, nested)
+        if not nested:
+            # Otherwise every copy of a segment would get each of its many short pieces.
+            finer = _merged(finer).select("key", F.inline("spans")).selectExpr("key", "start", "end - start", "NULL")
+        found = _scan_buckets(small, window, nested).union(finer)
     joined = places.join(store(found).withColumnsRenamed({"key": "segment", "start": "offset"}), "segment")
     return joined.select("key", (F.col("start") + F.col("offset")).alias("start"), "length", "group_id")
 
