@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from roadmart.llm.arrays import bounded_slices, run_offsets
 
-type Batches = Iterator[pa.RecordBatch]
+# A `type` statement would travel to the executors by name, and they need not have this package.
+Batches = Iterator[pa.RecordBatch]
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PIECE_SIZE = 2**21

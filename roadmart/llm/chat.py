@@ -24,7 +24,7 @@ from roadmart.llm.documents import or_empty
 from roadmart.operators.ordering import number_rows
 from roadmart.sources.scratch import materialize
 
-type Template = Callable[[Sequence[Turn]], str]
+Template = Callable[[Sequence[Turn]], str]
 
 PART_TURNS = 128
 

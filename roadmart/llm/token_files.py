@@ -40,7 +40,7 @@ def write_tokens(
     """
     spark = docs.sparkSession
     limit_batches(spark)
-    encoder = spark.sparkContext.broadcast(WordEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
     texts = docs.select(
         F.col("doc_id").cast("bigint"),
         or_empty().alias("text"),
@@ -58,7 +58,7 @@ def write_tokens(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    encoded = sharded.mapInArrow(partial(_encode_shard, encoder=encoder, end_id=end_id), _DOCUMENT_SCHEMA)
+    encoded = sharded.mapInArrow(partial(_encode_shard, shared=shared, end_id=end_id), _DOCUMENT_SCHEMA)
     encoded.write.options(**layout).orc(f"{folder}/documents")
     _describe_shards(_scan_documents(spark, folder)).write.orc(f"{folder}/shards")
 
@@ -95,10 +95,12 @@ def _describe_shards(documents: DataFrame) -> DataFrame:
     return shards.withColumn("start", F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens"))
 
 
-def _encode_shard(batches: Batches, encoder: Broadcast, end_id: int) -> Batches:
+def _encode_shard(batches: Batches, shared: Broadcast, end_id: int) -> Batches:
+    # A worker keeps a broadcast value from task to task, and with it the words that its encoder has seen.
+    encoder = shared.value.setdefault("encoder", WordEncoder(shared.value["definition"]))
     written = 0
     for texts in batches:
-        ids, offsets = encoder.value.encode(texts["text"])
+        ids, offsets = encoder.encode(texts["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         yield pa.record_batch(
             {

@@ -25,10 +25,7 @@ _LONGEST_REMEMBERED = 40
 
 
 class WordEncoder:
-    """Gives the same ids as the library's `encode(text, add_special_tokens=False)`, several times faster.
-
-    Share it as a broadcast variable, so that what it remembers outlasts a task.
-    """
+    """Gives the same ids as the library's `encode(text, add_special_tokens=False)`, several times faster."""
 
     def __init__(self, definition: str):
         self._definition = definition
