@@ -12,6 +12,7 @@ from roadmart.sources.layers import Layer
 from roadmart.sources.scratch import materialize
 
 _ACCIDENT = "id_acidente_original"
+_FIRST_USES = 100
 
 
 def refresh_mart(revised: DataFrame, mart_dir: str) -> Mart:
@@ -26,18 +27,28 @@ def refresh_mart(revised: DataFrame, mart_dir: str) -> Mart:
     outgoing = materialize(rows_with_keys(old.fact, incoming, _ACCIDENT))
 
     def unused(key: str) -> DataFrame:
-        """The values of a fact column that leave with the replaced rows."""
+        """The values of a fact column that leave with the replaced rows, materialized."""
+
+        def other_uses(values: DataFrame) -> DataFrame:
+            users = rows_with_keys(old.fact.select(key, _ACCIDENT), values, key)
+            return rows_without_keys(users, incoming, _ACCIDENT).select(key)
+
         released = materialize(outgoing.select(key).subtract(incoming.select(key)))
-        users = rows_with_keys(old.fact.select(key, _ACCIDENT), released, key)
-        return released.subtract(rows_without_keys(users, incoming, _ACCIDENT).select(key).distinct())
+        # A common year or role shows in the first rows found, and need not be looked for in all.
+        for narrowed in (lambda uses: uses.limit(_FIRST_USES), DataFrame.distinct):
+            if not released.isEmpty():
+                released = materialize(released.subtract(narrowed(other_uses(released))))
+        return released
 
     def refresh_dimension(table: str, stored: DataFrame, needed: DataFrame, key: str) -> None:
         new = needed.join(rows_with_keys(stored, incoming, key), key, "left_anti")
-        upsert(layer, table, materialize(new), [key], dropped=materialize(unused(key)))
+        upsert(layer, table, materialize(new), [key], dropped=unused(key))
 
     def refresh_calendar() -> None:
-        years = old.fact.select(YEAR).union(incoming.select(YEAR)).distinct().subtract(unused(YEAR))
-        layer.replace(CALENDAR, tables.calendar(years.select(dates.year_start(YEAR).alias("day")), "day"))
+        vacated = unused(YEAR)
+        kept = old.calendar.select(YEAR) if vacated.isEmpty() else old.fact.select(YEAR).distinct().subtract(vacated)
+        days = kept.union(incoming.select(YEAR)).select(dates.year_start(YEAR).alias("day"))
+        layer.replace(CALENDAR, tables.calendar(days, "day"))
 
     run_together(
         spark,
