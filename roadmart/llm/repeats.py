@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.llm.arrays import flat_bytes
-from roadmart.llm.batches import Batches, limit_batches, whole_groups
+from roadmart.llm.batches import Batches, computed, list_array, struct_array, whole_groups
 from roadmart.llm.documents import let, or_empty, row_key, spare_name, with_results
 from roadmart.llm.minimizers import cut_segments
 from roadmart.llm.repeat_extension import extend_repeats
@@ -30,10 +30,11 @@ from roadmart.sources.scratch import materialize
 
 MIN_BYTES = 200
 
-# A bucket with more different segments than this is cut again. It bounds a task's memory and changes no removed byte.
+# A bucket of about this many different segments is cut again. That bounds a task's memory and changes no removed byte.
 BUCKET_SEGMENTS = 200
 
 _SORTED_TOGETHER = 100
+_CUTS_TYPE = "array<struct<start: int, length: int, bucket: bigint, periodic: boolean>>"
 
 
 def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -44,7 +45,7 @@ def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     empty texts have no repeats, and each of several equal rows has its own occurrences.
     """
     with stored_steps(docs.sparkSession) as store:
-        pieces = store(_occurrences(_as_texts(docs), min_bytes, _grams(min_bytes), store, nested=True).distinct())
+        pieces = store(_occurrences(docs, min_bytes, store, nested=True).distinct())
         found = materialize(extend_repeats(pieces, _as_texts(docs), store))
     keys = docs.select(row_key().alias("key"), "doc_id")
     return keys.join(found, "key").select("group_id", "length", "doc_id", "start")
@@ -87,7 +88,6 @@ def _text_bytes() -> Column:
 
 
 def _as_texts(docs: DataFrame) -> DataFrame:
-    limit_batches(docs.sparkSession)
     return docs.select(row_key().alias("key"), _text_bytes().alias("bytes"), F.lit(1).cast("bigint").alias("copies"))
 
 
@@ -101,7 +101,7 @@ def _grams(window: int) -> list[int]:
 def _spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     """The stored `spans` of each `key` that has any."""
     with stored_steps(docs.sparkSession) as store:
-        return materialize(_merged(_occurrences(_as_texts(docs), min_bytes, _grams(min_bytes), store, nested=False)))
+        return materialize(_merged(_occurrences(docs, min_bytes, store, nested=False)))
 
 
 def _merged(found: DataFrame) -> DataFrame:
@@ -135,18 +135,44 @@ def _whole_characters(data: Column, spans: Column) -> Column:
     return F.transform(spans, lambda span: _span(boundary(span["start"], -1), boundary(span["end"], 1)))
 
 
-def _occurrences(texts: DataFrame, window: int, grams: Sequence[int], store: Store, nested: bool) -> DataFrame:
-    """From texts with a `key`, `bytes` and `copies` to their repeats: `key`, `start`, `length` and `group_id`."""
-    gram, *longer_grams = grams
-    owned = texts.where(F.length("bytes") >= window).withColumn("owner", F.xxhash64("key"))
-    places = store(_cut_out(owned, _shared_cuts(owned, window, gram, store)))
-    sizes = places.groupBy("bucket").agg(F.count_distinct("segment").alias("segments"))
+def _occurrences(docs: DataFrame, window: int, store: Store, nested: bool) -> DataFrame:
+    """The repeats that are maximal in their bucket: each occurrence's `key`, `start`, `length` and `group_id`."""
+    gram, *longer_grams = _grams(window)
+    texts = _as_texts(docs).where(F.length("bytes") >= window).withColumn("owner", F.xxhash64("key"))
+    shared = texts.join(_shared_cuts(texts, window, gram, store), "owner")
+    return _search_cuts(shared, window, longer_grams, store, nested)
+
+
+def _with_cuts(texts: DataFrame, window: int, gram: int) -> DataFrame:
+    """Add all `cuts` of each text's `bytes` into segments."""
+
+    def cut(values: pa.Array) -> pa.Array:
+        text, start, length, bucket, periodic = cut_segments(*flat_bytes(values), window, gram)
+        fields = {"start": start.astype(np.int32), "length": length.astype(np.int32), "bucket": bucket}
+        return list_array(struct_array(**fields, periodic=periodic), np.searchsorted(text, np.arange(len(values) + 1)))
+
+    return texts.withColumn("cuts", computed(texts, cut, _CUTS_TYPE, F.col("bytes")))
+
+
+def _shared_cuts(texts: DataFrame, window: int, gram: int, store: Store) -> DataFrame:
+    """Per `owner` the `cuts` of the segments that may hold a repeat. One entry per segment of all texts is shuffled."""
+    with stored_steps(texts.sparkSession) as briefly:
+        cuts = briefly(_with_cuts(texts, window, gram).select("owner", "copies", F.inline_outer("cuts")))
+        buckets = cuts.groupBy("bucket").agg(((F.sum("copies") > 1) | F.bool_or("periodic")).alias("is_shared"))
+        wanted = cuts.join(briefly(buckets.where("is_shared")), "bucket", "left_semi").groupBy("owner")
+        return store(wanted.agg(F.sort_array(F.collect_set(F.struct("start", "length", "bucket"))).alias("cuts")))
+
+
+def _search_cuts(texts: DataFrame, window: int, longer_grams: Sequence[int], store: Store, nested: bool) -> DataFrame:
+    """The occurrences within the `cuts` of texts that also have a `key`, `bytes` and a number of `copies`."""
+    places = store(_cut_out(texts))
+    sizes = places.groupBy("bucket").agg(F.approx_count_distinct("segment", rsd=0.2).alias("segments"))
     crowded = store(sizes.where(F.col("segments") > BUCKET_SEGMENTS)) if longer_grams else None
     if crowded is None or crowded.isEmpty():
         found = _scan_buckets(_collapse(places), window, nested)
     else:
         small, large = (_collapse(places.join(crowded, "bucket", how)) for how in ("left_anti", "left_semi"))
-        finer = _occurrences(large, window, longer_grams, store, nested)
+        finer = _search_cuts(_with_cuts(large, window, longer_grams[0]), window, longer_grams[1:], store, nested)
         if not nested:
             # Otherwise every copy of a segment would get each of its many short pieces.
             finer = _merged(finer).select("key", F.inline("spans")).selectExpr("key", "start", "end - start", "NULL")
@@ -155,21 +181,12 @@ def _occurrences(texts: DataFrame, window: int, grams: Sequence[int], store: Sto
     return joined.select("key", (F.col("start") + F.col("offset")).alias("start"), "length", "group_id")
 
 
-def _shared_cuts(texts: DataFrame, window: int, gram: int, store: Store) -> DataFrame:
-    """Per `owner` the `cuts` of the segments that may hold a repeat. One entry per segment of all texts is shuffled."""
-    schema = "owner bigint, start int, length int, bucket bigint, copies bigint"
-    with stored_steps(texts.sparkSession) as briefly:
-        cuts = briefly(texts.drop("key").mapInArrow(partial(_cut, window=window, gram=gram), schema))
-        shared = briefly(cuts.groupBy("bucket").agg(F.sum("copies").alias("copies")).where("copies > 1").drop("copies"))
-        wanted = cuts.join(shared, "bucket", "left_semi").groupBy("owner")
-        return store(wanted.agg(F.sort_array(F.collect_set(F.struct("start", "length", "bucket"))).alias("cuts")))
-
-
-def _cut_out(texts: DataFrame, cuts: DataFrame) -> DataFrame:
+def _cut_out(texts: DataFrame) -> DataFrame:
     """The listed segments with their place, `bucket`, `bytes`, and `segment` as a name for those two."""
     content = F.substring("bytes", F.col("start") + 1, F.col("length"))
     name = F.concat_ws(":", "bucket", F.xxhash64(content))
-    listed = texts.join(cuts, "owner").select("key", "bytes", "copies", F.inline("cuts"))
+    # No list is empty. For a plain `inline`, Spark would compute each a second time to make sure.
+    listed = texts.select("key", "bytes", "copies", F.inline_outer("cuts"))
     return listed.select("key", "start", "bucket", "copies", content.alias("bytes"), name.alias("segment"))
 
 
@@ -184,20 +201,6 @@ def _scan_buckets(segments: DataFrame, window: int, nested: bool) -> DataFrame:
     return by_bucket.mapInArrow(partial(_scan, window=window, nested=nested), schema)
 
 
-def _cut(batches: Batches, window: int, gram: int) -> Batches:
-    for texts in batches:
-        segments = cut_segments(*flat_bytes(texts["bytes"]), window, gram)
-        yield pa.record_batch(
-            {
-                "owner": texts["owner"].take(segments.text),
-                "start": segments.start.astype(np.int32),
-                "length": segments.length.astype(np.int32),
-                "bucket": segments.bucket,
-                "copies": texts["copies"].to_numpy()[segments.text] + segments.periodic,
-            }
-        )
-
-
 def _scan(batches: Batches, window: int, nested: bool) -> Batches:
     for segments in whole_groups(batches, "bucket", _SORTED_TOGETHER):
         data, offsets = flat_bytes(segments["bytes"])
