@@ -46,7 +46,8 @@ class Scope:
     is_default: bool = field(init=False)
 
     def __post_init__(self):
-        object.__setattr__(self, "is_default", self.years is _NO_CHOICE and self.regions is self.states is None)
+        is_default = self.years is _NO_CHOICE and self.regions is None and self.states is None
+        object.__setattr__(self, "is_default", is_default)
         for name in ("years", "regions", "states"):
             object.__setattr__(self, name, tuple(sorted(set(getattr(self, name) or ()) - {None})))
         if not self.years:
