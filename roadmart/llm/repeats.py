@@ -41,8 +41,9 @@ def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Maximal repeats of `min_bytes` or more with all their occurrences: `group_id`, `length`, `doc_id` and `start`.
 
     Places count UTF-8 bytes from 0, and `group_id` is a hash of the repeated bytes. The groups cover every repeated
-    byte. Left out is only a repeat that merely strings together others, each of which occurs more often. Null and
-    empty texts have no repeats, and each of several equal rows has its own occurrences.
+    byte. A repeat that merely strings together others, each of which occurs more often, may be left out, and so may
+    overlapping occurrences inside periodic text. Null and empty texts have no repeats, and each of several equal rows
+    has its own occurrences.
     """
     with stored_steps(docs.sparkSession) as store:
         pieces = store(_occurrences(docs, min_bytes, store, nested=True).distinct())

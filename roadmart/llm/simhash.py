@@ -113,6 +113,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each document's `key`, `doc_id` and `fingerprint`, and as `head` the `key` and `doc_id` of its class's first."""
+    if shingle_words < 1:
+        raise ValueError("a shingle needs at least one word")
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text, shingle_words) for text in texts.to_pylist()], pa.int64())
