@@ -96,7 +96,7 @@ def _grams(window: int) -> list[int]:
     """The gram of each level. A third of the window is rarely shared by chance, and still gives long segments."""
     if window < 1:
         raise ValueError("min_bytes must be positive")
-    return sorted({max(1, window // 3), window - window // 16, window})
+    return sorted({max(1, window // 3), window - window // 10, window})
 
 
 def _spans(docs: DataFrame, min_bytes: int) -> DataFrame:
