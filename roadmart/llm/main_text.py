@@ -38,6 +38,9 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article blog body content entry main post story text".split())
 _REMARK_WORDS = frozenset("category has no tag with without".split())
 
+# Furniture after which a whole layout is often named, as in content-sidebar-wrap.
+_LAYOUT_WORDS = frozenset(["sidebar"])
+
 _TAG_POINTS = {"article": 25, "main": 15, "div": 5, "section": 5, "td": 3, "blockquote": 3, "ol": -3, "ul": -3}
 _NAME_POINTS = 25
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -174,19 +177,37 @@ def _without_furniture(elements: list[Element], runs: list[Run]) -> list[Run]:
     unread = _with_descendants(elements, _is_unread)
     runs = [run for run in runs if run.element not in unread]
     prose = _Totals(elements, ((run.element, len(run.text)) for run in runs if run.element.block.tag == "p"))
-    mains = _Totals(elements, ((each, 1) for each in elements if each.tag == "main"))
+    mains = _Totals(elements, ((each, 1) for each in elements if "main" in (each.tag, each.attributes.get("role"))))
     titles = _Totals(elements, ((each, 1) for each in elements if each.tag == "h1"))
+    # Inside a listing, names such as `comment` tell the kinds of tokens.
+    listed = _with_descendants(elements, lambda each: bool(each.parent) and each.parent.tag in ("code", "pre"))
 
     def is_dropped(element: Element) -> bool:
-        if not _is_furniture(element):
+        if element in listed or not _is_furniture(element):
             return False
-        holds_article = element.tag in ("div", "form") and titles[element] and 2 * prose[element] > prose[elements[0]]
-        return not (mains[element] or holds_article)
+        has_title = element.tag in ("article", "div", "form") and titles[element]
+        return not (mains[element] or (has_title and 2 * prose[element] > prose[elements[0]]))
 
     furniture = _with_descendants(elements, is_dropped)
+    if all(run.element in furniture or run.is_link or run.text.isspace() for run in runs):
+        wrappers = _article_wrappers(elements, furniture, prose)
+        furniture = _with_descendants(elements, lambda each: each not in wrappers and is_dropped(each))
     return [run for run in runs if run.element not in furniture]
 
 
+def _article_wrappers(elements: list[Element], furniture: set[Element], prose: _Totals) -> set[Element]:
+    """On a page that seems all furniture, the forms and layouts around the longest part that is marked as an article.
+
+    There are none if such a part lies outside the furniture: then the page has an article, and it is empty.
+    """
+    marked = [each for each in elements if each.tag == "article" or _is_named(each, _ARTICLE_WORDS)]
+    longest = max(reversed(marked), key=prose.__getitem__, default=None)
+    around = set(_upwards(longest))
+    if not all(each in furniture or each in around for each in marked):
+        return set()
+    return {each for each in around - {longest} if each.tag == "form" or _is_named(each, _LAYOUT_WORDS)}
+
+
 def _paragraphs(runs: list[Run]) -> Iterator[_Paragraph]:
     for _, line in groupby(runs, attrgetter("line")):
         parts = list(line)
@@ -205,6 +226,8 @@ def _is_unread(element: Element) -> bool:
 def _is_furniture(element: Element) -> bool:
     if element.tag in _FURNITURE_TAGS:
         return not (element.tag == "header" and element.parent.tag == "article")
+    if element.tag == "th" or (element.tag == "tr" and element.parent.tag == "thead"):
+        return False
     return element.attributes.get("role") in _FURNITURE_ROLES or _is_named(element, _FURNITURE_WORDS)
 
 

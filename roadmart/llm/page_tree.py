@@ -13,6 +13,7 @@ _BLOCKS = HEADINGS | frozenset(
     form header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FORMATTING = frozenset("b big em font i s small span strike strong tt u".split())
 _FRAME = frozenset("html head body".split())
 
 # Which open elements a start tag ends, and the elements beyond which it does not look for them.
@@ -84,12 +85,15 @@ class _TreeBuilder(HTMLParser):
             self._open.append(self.elements[-1])
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in _FRAME:
+        if tag == "p" and not self._depths["p"]:
+            # A stray end tag stands for an empty paragraph.
+            self._line += 1
+        elif tag not in _FRAME and not self._crosses_block(tag):
             self._close_innermost(HEADINGS if tag in HEADINGS else (tag,), ())
 
     def handle_data(self, data: str) -> None:
         self._after_break = self._after_break and data.isspace()
-        self.runs.append(Run(self._line, self._open[-1], data, bool(self._depths["a"])))
+        self.runs.append(Run(self._line, self._open[-1], data, self._in_link()))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip `<![...]>` as browsers do; some versions of the base class raise on keywords that they do not know."""
@@ -102,6 +106,19 @@ class _TreeBuilder(HTMLParser):
             self._depths[element.tag].pop()
             self._line += element.block is element
 
+    def _in_link(self) -> bool:
+        """Whether an `a` element is open, other than one that only names a place for links to lead to."""
+        if not self._depths["a"]:
+            return False
+        attributes = self._open[self._depths["a"][-1]].attributes
+        return "href" in attributes or not ("name" in attributes or "id" in attributes)
+
+    def _crosses_block(self, tag: str) -> bool:
+        """Whether this would end formatting that began before the current block, which it must not cut short."""
+        if tag not in _FORMATTING or not self._depths[tag]:
+            return False
+        return self._open[self._depths[tag][-1]].block is not self._open[-1].block
+
     def _close_innermost(self, tags: Iterable[str], scopes: Iterable[str]) -> None:
         depths = [self._depths[tag][-1] for tag in tags if self._depths[tag]]
         if depths and not any(self._depths[scope] and self._depths[scope][-1] > max(depths) for scope in scopes):

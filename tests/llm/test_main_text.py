@@ -37,6 +37,37 @@ def test_the_article_is_found_in_any_layout(html):
     assert main_text(html).split("\n") == [FIRST, SECOND, THIRD]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f'<div class="layout sidebar-right"><article>{BODY}</article><aside>{NOISE}</aside></div>',
+        f'<div class="content-sidebar-wrap"><div class="entry">{BODY}</div><div class="sidebar">{NOISE}</div></div>',
+        f'<a href="#content">Skip</a><form><nav>{NOISE}</nav><div id="content">{BODY}</div></form>',
+        f'<div class="menu-layout"><div role="main">{BODY}</div></div>',
+        f'<a name="top"><div>{BODY}</div>',
+        f"<article><b><p>{FIRST[:20]}</b>{FIRST[20:]}<p>{SECOND}<p>{THIRD}</article>",
+        f'<span><div class="comments"><p>First!</span>{f"<p>{NOISE}" * 5}</div><div>{BODY}</div>',
+        f"<div>{FIRST}</p>{SECOND}</p>{THIRD}</div>",
+    ],
+    ids="layout wrap form role anchor misnested misnested_comments stray_ends".split(),
+)
+def test_misleading_wrappers_and_sloppy_markup_lose_nothing(html):
+    assert main_text(html).split("\n") == [FIRST, SECOND, THIRD]
+
+
+def test_names_of_tokens_table_heads_and_titled_articles_are_no_furniture():
+    html = f"""<article class="post comments-open"><h1>Title</h1><p>{FIRST}</p>
+        <pre><code>x = 1 <span class="comment"># why</span></code></pre>
+        <table><thead><tr class="header"><th>key</tr></thead><tr><td>1</table></article>"""
+    assert main_text(html).split("\n") == ["Title", FIRST, "x = 1 # why", "key", "1"]
+
+
+def test_furniture_does_not_stand_in_for_an_absent_article():
+    assert main_text(f'<article></article><div class="sidebar"><div class="text">{BODY}</div></div>') == ""
+    assert main_text(f'<div id="content"><div class="sidebar">{BODY}</div></div>') == ""
+    assert main_text(f'<div class="sidebar-content">{BODY}</div>') == main_text(FURNITURE) == ""
+
+
 def test_blocks_keep_their_order_links_and_short_lines():
     html = """<article><h1> A &amp; B </h1>Loose <i>te</i>xt<p>One
         <a href=/>link</a>,<br>caf&eacute; &#x1F642;&lt;p&gt;
