@@ -92,6 +92,11 @@ def _as_texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("key"), _text_bytes().alias("bytes"), F.lit(1).cast("bigint").alias("copies"))
 
 
+def _owner() -> Column:
+    """A short name for a text. Among billions of texts a few share theirs, and then get each other's cuts too."""
+    return F.xxhash64("key")
+
+
 def _grams(window: int) -> list[int]:
     """The gram of each level. A third of the window is rarely shared by chance, and still gives long segments."""
     if window < 1:
@@ -139,7 +144,7 @@ def _whole_characters(data: Column, spans: Column) -> Column:
 def _occurrences(docs: DataFrame, window: int, store: Store, nested: bool) -> DataFrame:
     """The repeats that are maximal in their bucket: each occurrence's `key`, `start`, `length` and `group_id`."""
     gram, *longer_grams = _grams(window)
-    texts = _as_texts(docs).where(F.length("bytes") >= window).withColumn("owner", F.xxhash64("key"))
+    texts = _as_texts(docs).where(F.length("bytes") >= window).withColumn("owner", _owner())
     shared = texts.join(_shared_cuts(texts, window, gram, store), "owner")
     return _search_cuts(shared, window, longer_grams, store, nested)
 
@@ -188,7 +193,9 @@ def _cut_out(texts: DataFrame) -> DataFrame:
     name = F.concat_ws(":", "bucket", F.xxhash64(content))
     # No list is empty. For a plain `inline`, Spark would compute each a second time to make sure.
     listed = texts.select("key", "bytes", "copies", F.inline_outer("cuts"))
-    return listed.select("key", "start", "bucket", "copies", content.alias("bytes"), name.alias("segment"))
+    # The cut of another text with the same owner may reach beyond this one.
+    inside = listed.where(F.col("start") + F.col("length") <= F.length("bytes"))
+    return inside.select("key", "start", "bucket", "copies", content.alias("bytes"), name.alias("segment"))
 
 
 def _collapse(places: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from roadmart.llm import repeats
 from roadmart.llm.arrays import flat_bytes
@@ -69,6 +70,11 @@ def test_segments_hold_each_window_once_and_equal_windows_share_a_bucket(texts,
     assert all(len(own) == 1 for own in buckets.values())
 
 
+def test_texts_of_different_lengths_may_share_their_owner_hash(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_owner", lambda: F.pmod(F.xxhash64("key"), F.lit(1)))
+    assert_marks_as_brute_force(documents(spark, [f"{prose(30, 90)} and {prose(30, 90)}", prose(31, 60)]))
+
+
 def test_odd_rows_borderline_lengths_and_self_overlaps(spark):
     exact, short, halves = ("".join(filter(str.isascii, prose(seed, 99)))[:200] for seed in (20, 21, 22))
     texts = [f"<{exact}>", f"[{exact}]", f"<{short[1:]}>", f"[{short[1:]}]", halves, halves[:100], halves[100:]]
