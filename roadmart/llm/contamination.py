@@ -1,20 +1,24 @@
 """Finding the documents that hold a passage of a benchmark, even a reformatted or lightly edited one.
 
 The benchmark goes to the executors in blocks of bounded size, and every task searches its own documents (`qgrams`).
-Only the matches are shuffled.
+With one block that is a projection, which reads the documents once and shuffles none. The matches of several blocks
+are stored, merged and joined back, with the same result.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, reduce
+from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.llm.arrays import bounded_slices, flat_bytes
-from roadmart.llm.batches import Batches, limit_batches
-from roadmart.llm.documents import filter_by_key, or_empty, row_key, with_results
+from roadmart.llm.arrays import run_offsets
+from roadmart.llm.batches import computed, list_array, struct_array
+from roadmart.llm.documents import or_empty, row_key, spare_name, with_results
 from roadmart.llm.qgrams import GramIndex, MatchRule
+from roadmart.llm.steps import stored_steps
 from roadmart.sources.scratch import materialize
 
 DEFAULT_RULE = MatchRule()
@@ -22,8 +26,9 @@ DEFAULT_RULE = MatchRule()
 # A block of the benchmark closes at so many characters. Each block takes one scan of the documents.
 BLOCK_CHARS = 2**20
 
-_SEARCHED_TOGETHER = 2**20
-_MATCH_SCHEMA = "key string, item_id bigint, start bigint, end bigint, edits bigint"
+_LEAKS_TYPE = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"
+
+_Items = list[tuple[int | None, str]]
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
@@ -34,31 +39,39 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
     and null ids are like any other. Repeated items count once, and repeated documents each get their row. Texts of
     any length are read whole. With an empty benchmark every document is clean.
     """
-    leaks = F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "edits")))
-    by_document = materialize(_matches(docs, benchmark, rule).groupBy("key").agg(leaks.alias("leaks")))
-
-    def columns(found: Column) -> dict[str, Column]:
-        return {"contaminated": found.isNotNull(), "leaks": F.coalesce(found["leaks"], F.array())}
-
-    return with_results(docs, by_document, columns)
+    return _with_leaks(docs, benchmark, rule, lambda leaks: {"contaminated": F.size(leaks) > 0, "leaks": leaks})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """The rows that `mark_contamination` finds clean, unchanged."""
-    return filter_by_key(docs, materialize(_matches(docs, benchmark, rule).select("key").distinct()), "left_anti")
-
-
-def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """One row per document `key` and `item_id` that occurs in it."""
-    limit_batches(docs.sparkSession)
-    texts = docs.select(row_key().alias("key"), or_empty().alias("text"))
-    searches = (partial(_search, items=items, rule=rule) for items in _blocks(benchmark))
-    found = reduce(DataFrame.union, (materialize(texts.mapInArrow(search, _MATCH_SCHEMA)) for search in searches))
-    extremes = {"start": F.min, "end": F.max, "edits": F.min}
-    return found.groupBy("key", "item_id").agg(*(extreme(name).alias(name) for name, extreme in extremes.items()))
-
-
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    is_clean = spare_name(docs) + "is_clean"
+    marked = _with_leaks(docs, benchmark, rule, lambda leaks: {is_clean: F.size(leaks) == 0})
+    return marked.where(F.col(is_clean)).drop(is_clean)
+
+
+def _with_leaks(
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule, columns: Callable[[Column], dict[str, Column]]
+) -> DataFrame:
+    """Add the `columns` that derive from each document's list of leaks."""
+    searches = (computed(docs, _Block(items, rule).search, _LEAKS_TYPE, or_empty()) for items in _blocks(benchmark))
+    leading = list(islice(searches, 2))
+    if len(leading) == 1:
+        return docs.withColumns(columns(leading[0]))
+    merged = _merged_leaks(docs, chain(leading, searches))
+    return with_results(docs, merged, lambda found: columns(F.coalesce(found["leaks"], F.array())))
+
+
+def _merged_leaks(docs: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """The stored `leaks` of each `key` that has any. The searches run in turn, so a task holds one block at a time."""
+    with stored_steps(docs.sparkSession) as store:
+        matches = (store(docs.select(row_key().alias("key"), F.inline(search))) for search in searches)
+        by_item = reduce(DataFrame.union, matches).groupBy("key", "item_id")
+        merged = by_item.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits"))
+        leaks = F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "edits")))
+        return materialize(merged.groupBy("key").agg(leaks.alias("leaks")))
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[_Items]:
     """The distinct items, fetched a partition at a time and handed out in one or more blocks."""
     block, chars = [], 0
     for item_id, text in benchmark.select("item_id", or_empty()).distinct().toLocalIterator():
@@ -70,12 +83,27 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     yield block
 
 
-def _search(batches: Batches, items: list[tuple[int, str]], rule: MatchRule) -> Batches:
-    item_ids = pa.array([item_id for item_id, _ in items], pa.int64())
-    index = GramIndex(pa.array([text for _, text in items], pa.string()), rule)
-    for batch in batches:
-        offsets = flat_bytes(batch["text"])[1]
-        for piece in bounded_slices(offsets[1:] - offsets[:-1], _SEARCHED_TOGETHER):
-            found = index.search(batch["text"][piece])
-            names = {"key": batch["key"][piece].take(found.pop("text")), "item_id": item_ids.take(found.pop("item"))}
-            yield pa.record_batch(names | found)
+class _Block:
+    """Some benchmark items. Their index is many times their size, so each task builds its own."""
+
+    def __init__(self, items: _Items, rule: MatchRule):
+        self._rule, self._texts = rule, [text for _, text in items]
+        ids = sorted({item_id for item_id, _ in items}, key=lambda item_id: (item_id is not None, item_id))
+        ranks = {item_id: rank for rank, item_id in enumerate(ids)}
+        self._ids, self._ranks = pa.array(ids, pa.int64()), np.array([ranks[each] for each, _ in items], np.int64)
+
+    @cached_property
+    def _index(self) -> GramIndex:
+        return GramIndex(pa.array(self._texts, pa.string()), self._rule)
+
+    def search(self, texts: pa.Array) -> pa.Array:
+        """The leaks of each text, in order of `item_id` with a null first."""
+        found = self._index.search(texts)
+        text, rank = found["text"], self._ranks[found["item"]]
+        pairs = text * len(self._ids) + rank
+        order = np.argsort(pairs)
+        firsts = run_offsets(pairs[order])[:-1]
+        extremes = {"start": np.minimum, "end": np.maximum, "edits": np.minimum}
+        fields = {name: extreme.reduceat(found[name][order], firsts) for name, extreme in extremes.items()}
+        leaks = struct_array(item_id=self._ids.take(rank[order[firsts]]), **fields)
+        return list_array(leaks, np.searchsorted(text[order[firsts]], np.arange(len(texts) + 1)))

@@ -9,6 +9,7 @@ import pytest
 
 from roadmart.llm import contamination, qgrams
 from roadmart.llm.qgrams import GramIndex, MatchRule
+from tests import support
 from tests.llm.made_up import documents, odd_rows, prose, with_clashing_columns
 
 
@@ -73,8 +74,24 @@ def test_leaks_are_located_in_reformatted_text_but_never_across_documents(spark)
     assert list(map(tuple, marked[0].leaks)) == [(5, 6, 6 + len(shouted), 0)]
 
 
-def test_odd_rows_against_a_benchmark_in_several_blocks(spark, monkeypatch):
-    monkeypatch.setattr(contamination, "BLOCK_CHARS", 200)
+def test_one_block_needs_no_join_and_gives_the_leaks_of_several(spark, monkeypatch):
+    one, two, three = (prose(seed, 12) for seed in (50, 51, 52))
+    items = benchmark_of(spark, [(7, one), (7, two), (None, three), (-1, one)])
+    docs = documents(spark, [f"{two} {three} {one}", prose(53, 80), f"{one[:30]}k{one[30:]}"])
+    with support.settings(spark, support.SHUFFLE_EVERYTHING):
+        in_place = contamination.mark_contamination(docs, items)
+        for plan in map(support.plan_of, (in_place, contamination.drop_contaminated(docs, items))):
+            assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+    rows = sorted(in_place.collect())
+    assert [[leak.item_id for leak in row.leaks] for row in rows] == [[None, -1, 7], [], [-1, 7]]
+    assert tuple(rows[0].leaks[2]) == (7, 0, len(rows[0].text), 0)
+    monkeypatch.setattr(contamination, "BLOCK_CHARS", 1)
+    assert sorted(contamination.mark_contamination(docs, items).collect()) == rows
+
+
+@pytest.mark.parametrize("block_chars", [200, contamination.BLOCK_CHARS])
+def test_odd_rows_against_a_benchmark_in_one_or_several_blocks(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(contamination, "BLOCK_CHARS", block_chars)
     last_words = (2, prose(9, 50_000)[-150:])
     items = benchmark_of(spark, [(None, prose(4, 30)), (1, prose(7, 30)), last_words, last_words, (3, None), (4, "ba")])
     docs = with_clashing_columns(documents(spark, odd_rows()))
