@@ -64,7 +64,8 @@ def format_conversations(
 
     `turns` gives each turn's `role` and `Span` in code points; the loss mask is the texts of those with `loss`. A
     conversation of more than `part_turns` turns, an even number, is formatted in parts by several tasks. In order of
-    `part` they make up the whole output of any template that looks back two turns at most.
+    `part` they make up the whole output of any template that looks back two turns at most. A last column, `is_whole`,
+    marks the rows that hold a conversation in one piece; a filter on it spares the work for the others.
 
     Null roles and texts are empty. A null `turn` comes last, ties go by role and text, and repeated rows are all kept.
     Rows with a null `conv_id` are one conversation. Other columns are ignored, and texts are never cut.
@@ -73,11 +74,17 @@ def format_conversations(
         raise ValueError("part_turns must be even and positive, so that every part starts with the same speaker")
     limit_batches(turns.sparkSession)
     said = [or_empty(name).alias(name) for name in ("role", "text")]
-    parts = _into_parts(turns.select(F.col("conv_id").cast("bigint"), F.col("turn").cast("bigint"), *said), part_turns)
-    ordered = parts.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *_turn_order())
+    turns = turns.select(F.col("conv_id").cast("bigint"), F.col("turn").cast("bigint"), *said)
     schema = StructType.fromDDL(_SCHEMA)
     format_parts = partial(_format_parts, template=template, loss_roles=loss_roles, schema=to_arrow_schema(schema))
-    return ordered.mapInArrow(format_parts, schema)
+
+    def formatted(parts: DataFrame, is_whole: bool) -> DataFrame:
+        ordered = parts.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *_turn_order())
+        return ordered.mapInArrow(format_parts, schema).withColumn("is_whole", F.lit(is_whole))
+
+    short, long = _by_length(turns, part_turns)
+    whole = formatted(short.withColumns({"part": F.lit(0).cast("bigint"), "is_lead": F.lit(False)}), is_whole=True)
+    return whole if long is None else whole.union(formatted(_into_parts(long, part_turns), is_whole=False))
 
 
 def locate_turns(turns: Sequence[Turn], template: Template) -> Rendering:
@@ -126,21 +133,23 @@ def _turn_order() -> list:
     return [F.asc_nulls_last("turn"), "role", "text"]
 
 
-def _into_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Give each turn its `part`, and copy the last turns of a part into the next, marked `is_lead`."""
+def _by_length(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame | None]:
+    """The turns of the conversations that fit one part, and those of the others if there are any."""
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
     long = materialize(sizes.where(F.col("count") > part_turns))
-    as_one_part = {"part": F.lit(0).cast("bigint"), "is_lead": F.lit(False)}
     if long.isEmpty():
-        return turns.withColumns(as_one_part)
+        return turns, None
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    keyed = turns.join(long, is_long, "left_semi").withColumn("conversation", or_empty("conv_id"))
-    numbered = number_rows(keyed, _turn_order(), ["conversation"])
+    return turns.join(long, is_long, "left_anti"), turns.join(long, is_long, "left_semi")
+
+
+def _into_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Give each turn its `part`, and copy the last turns of a part into the next, marked `is_lead`."""
+    numbered = number_rows(turns.withColumn("conversation", or_empty("conv_id")), _turn_order(), ["conversation"])
     own = F.floor((F.col("row_no") - 1) / part_turns)
     led = F.floor((F.least(F.col("row_no") + _LEAD_TURNS, "group_total") - 1) / part_turns)
     copied = numbered.withColumn("part", F.explode(F.sequence(own, led))).withColumn("is_lead", F.col("part") > own)
-    cut = copied.select("conv_id", F.col("row_no").alias("turn"), "role", "text", "part", "is_lead")
-    return turns.join(long, is_long, "left_anti").withColumns(as_one_part).unionByName(cut)
+    return copied.select("conv_id", F.col("row_no").alias("turn"), "role", "text", "part", "is_lead")
 
 
 def _format_parts(batches: Batches, template: Template, loss_roles: Collection[str], schema: pa.Schema) -> Batches:

@@ -40,10 +40,12 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
     """Per conversation in the default template, counts and SHA-256 digests of its turns and of its masked text.
 
     The turns are parsed from `formatted` and hashed as role, line feed, text, line feed. The loss is the unescaped
-    text under the mask. A digest cannot be merged, so a conversation's parts stream through one task, one at a time.
+    text under the mask. A conversation in one piece is read where it lies. A digest cannot be merged, so the parts of
+    a longer one stream through one task, one at a time.
     """
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(_digest_conversations, from_arrow_schema(_CONVERSATION_DIGEST))
+    in_order = parts.where(~F.col("is_whole")).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    together = parts.where("is_whole").union(in_order)
+    return together.mapInArrow(_digest_conversations, from_arrow_schema(_CONVERSATION_DIGEST))
 
 
 def _digest_conversations(batches: Batches) -> Batches:

@@ -74,5 +74,14 @@ def test_a_huge_conversation_is_formatted_by_many_tasks_to_the_same_output(spark
     assert len(found) == 2 * 41 + 1
 
 
+def test_digests_format_each_conversation_once_and_shuffle_only_the_long_ones_again(spark):
+    rows = [(conv_id, turn, "assistant", f"turn {turn}") for conv_id in (1, 4, 5, 23) for turn in range(conv_id)]
+    turns = spark.createDataFrame(rows, SCHEMA)
+    whole, cut = (digests.conversation_digests(chat.format_conversations(turns, part_turns=size)) for size in (128, 4))
+    assert support.plan_of(whole).count("Exchange") == 1 and support.plan_of(cut).count("MapInArrow") == 3
+    assert [row[:2] for row in sorted(whole.collect())] == [(1, 1), (4, 4), (5, 5), (23, 23)]
+    support.assert_same_rows(cut, whole)
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert digests.conversation_digests(chat.format_conversations(spark.createDataFrame([], SCHEMA))).collect() == []
