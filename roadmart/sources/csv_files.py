@@ -20,6 +20,13 @@ from roadmart.sources.drift import source_name, with_raw_columns
 # A file with quoted line breaks cannot be split, so each is kept to a size that suits one task.
 RECORDS_PER_FILE = 1_000_000
 
+# A larger file than those is worth a scan to learn whether it can be split. The records are the same either way.
+SPLIT_FROM_BYTES = 2**29
+
+# A line that is a record by itself, or empty. A line of blanks is not, since only the multi-line reader keeps it.
+_FIELD = rf'(?:(?:"[^"\r\n]*+")++|(?!")[^{SEPARATOR}\r\n]*+)'
+_WHOLE_RECORD = rf"\A(?![\x00-\x20]++\z){_FIELD}(?:{SEPARATOR}{_FIELD})*+\z"
+
 _DIALECT = {"sep": SEPARATOR, "encoding": ENCODING, "header": True, "escape": '"'}
 
 # Unless it is given another character for this, the reader swallows NUL inside quotes.
@@ -40,23 +47,45 @@ def read_by_header(spark: SparkSession, path: str) -> DataFrame:
     """Scan a file, or a folder of files with any headers, as text, with exactly the columns that some header names.
 
     Of two equal names in a header the first counts, and an alias fills its raw column if another file has that. The
-    files of each header are one scan. All lines of a file must end as its header does.
+    files of each header are scanned together. All lines of a file must end as its header does. A file of
+    `SPLIT_FROM_BYTES` or more is split between tasks, unless one of its records spans several lines.
     """
-    layouts = _layouts(spark, sorted(map(unquote, files.listing(spark, path).inputFiles())))
+    listing = files.listing(spark, path)
+    layouts = _layouts(spark, sorted(map(unquote, listing.inputFiles())))
+    large = _file_names(listing.where(F.col("length") >= SPLIT_FROM_BYTES).select(F.input_file_name()))
     columns = _stacked_columns([header for header, _ in layouts]) or RAW_COLUMNS
     # Spark cannot hold names that differ only in case, so all but the lower-case one get their place added.
     spellings = Counter(map(str.lower, columns))
     clashing = {name for name in columns if spellings[name.lower()] > 1 and not name.islower()}
     labels = [f"{name}{place}" if name in clashing else name for place, name in enumerate(columns)]
 
-    def scan(header: Sequence[str], line_end: str, paths: list[str]) -> DataFrame:
+    def scan(header: Sequence[str], line_end: str, paths: set[str], multi_line: bool) -> DataFrame:
         schema = ", ".join(f"_{place} string" for place in range(max(1, len(header))))
         sources = (source_name(name, header) for name in columns)
         fields = (F.col(f"_{header.index(source)}") if source else F.lit(None).cast("string") for source in sources)
-        records = spark.read.csv(paths, schema, **_READING, multiLine=True, lineSep=line_end)
+        records = spark.read.csv(sorted(paths), schema, **_READING, multiLine=multi_line, lineSep=line_end)
         return records.select(*fields).toDF(*labels)
 
-    return union_all(*(scan(*layout, paths) for layout, paths in (layouts or {((), "\n"): []}).items()))
+    scans = []
+    for (header, line_end), paths in layouts.items():
+        by_line = _splittable(spark, large.intersection(paths), line_end)
+        kinds = {False: by_line, True: set(paths) - by_line}
+        scans += (scan(header, line_end, some, multi_line) for multi_line, some in kinds.items() if some)
+    return union_all(*scans) if scans else scan((), "\n", set(), multi_line=True)
+
+
+def _splittable(spark: SparkSession, paths: set[str], line_end: str) -> set[str]:
+    """Those of the files in which every line is a whole record. This scan itself is split between tasks."""
+    if not paths:
+        return set()
+    lines = spark.read.text(sorted(paths), lineSep=line_end)
+    judged = lines.select(F.input_file_name().alias("file"), F.col("value").rlike(_WHOLE_RECORD).alias("is_whole"))
+    return _file_names(judged.groupBy("file").agg(F.bool_and("is_whole").alias("is_whole")).where("is_whole"))
+
+
+def _file_names(uris: DataFrame) -> set[str]:
+    """The first column of a table with one row per file."""
+    return {unquote(row[0]) for row in uris.collect()}
 
 
 def _stacked_columns(headers: list[tuple[str, ...]]) -> list[str]:

@@ -69,6 +69,7 @@ def write_snapshot(raw: DataFrame, raw_dir: str, day: date, *alongside: Callable
 def read_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
     """All records of a snapshot as text. They and their columns are the same however they are divided among files."""
     records = read_by_header(spark, snapshot)
-    # One task has to read a file that may hold quoted line breaks, but many can share the work that follows.
-    leaves_cores_idle = len(records.inputFiles()) < spark.sparkContext.defaultParallelism
+    # One task has to read a file that is not split, but many can share the work that follows.
+    cores = spark.sparkContext.defaultParallelism
+    leaves_cores_idle = len(records.inputFiles()) < cores and records.rdd.getNumPartitions() < cores
     return records.hint("rebalance") if leaves_cores_idle else records

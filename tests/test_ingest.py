@@ -316,3 +316,23 @@ def test_plain_extracts_are_stacked_by_name_and_can_have_types_inferred(spark, t
     stacked = csv_files.stack_csv(spark, [first, second]).select("source", "id", "condicao_metereologica")
     assert_same_rows(stacked, [(first, "1", "Névoa"), (second, "2", 'a;"b"')])
     assert csv_files.read_csv(spark, first, infer_types=True).dtypes[0] == ("id", "int")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_files_are_split_between_tasks_only_where_that_changes_no_record(spark, tmp_path, monkeypatch, line_end):
+    ordinary = ['1;"a;""b""";é', "", '2;5" pipe; "x', "3", "4;;;surplus", '"";#;\0', ";;", '#5;ã"ç;\x85']
+    awkward = {"plain": [], "break": [f'6;"two{line_end}lines";x'], "blank": [" "], "return": ["7;a\rb;c"]}
+    folder = tmp_path / "a snapshot"
+    folder.mkdir()
+    for name, lines in awkward.items():
+        text = line_end.join(["", "id;uf;br", *ordinary * 40, *lines, *ordinary * 40])
+        (folder / f"{name}.csv").write_bytes(text.encode("latin-1"))
+    unsplit = csv_files.read_by_header(spark, str(folder)).collect()
+
+    monkeypatch.setattr(csv_files, "SPLIT_FROM_BYTES", 1_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        records = snapshots.read_snapshot(spark, str(folder))
+        readers = records.selectExpr("input_file_name()", "spark_partition_id()").distinct()
+        tasks = Counter(name for name, _ in readers.collect())
+        assert_same_rows(records, unsplit)
+    assert {Path(name).stem for name, count in tasks.items() if count > 1} == {"plain"}
