@@ -4,6 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmart.llm.steps import Store
+from roadmart.operators.unions import union_all
+
+# So many bytes beside each occurrence are compared first, and this many times more for the groups that agree on all.
+_FIRST_REACH = 2**10
+_REACH_FACTOR = 2**5
 
 
 def extend_repeats(pieces: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
@@ -12,21 +17,34 @@ def extend_repeats(pieces: DataFrame, texts: DataFrame, store: Store) -> DataFra
     Groups that become the same are listed once. `texts` has the `bytes` of each `key`.
     """
     runs = store(_chained(pieces, store))
-    placed = runs.join(texts, "key")
+    margins = _margins(runs, texts, store)
+    start, length = F.col("start") - F.col("left"), F.col("left") + F.col("length") + F.col("right")
+    widened = runs.join(margins, "group_id").select("key", start.alias("start"), length.alias("length"))
+    name = F.xxhash64(F.substring("bytes", F.col("start") + 1, F.col("length")))
+    return widened.join(texts, "key").select(*widened.columns, name.alias("group_id")).distinct()
+
+
+def _margins(runs: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """Per `group_id` on how many bytes to the `left` and to the `right` all its occurrences agree."""
+    settled, reach = [], _FIRST_REACH
+    while True:
+        margins = store(_margins_within(runs.join(texts, "key"), reach))
+        may_go_on = F.greatest("left", "right") == reach
+        settled.append(margins.where(~may_go_on))
+        if margins.where(may_go_on).isEmpty():
+            return union_all(*settled)
+        runs, reach = runs.join(margins.where(may_go_on), "group_id", "left_semi"), reach * _REACH_FACTOR
 
-    # What all strings of a set begin with is what its least and its greatest have in common.
-    digits = F.hex("bytes")
+
+def _margins_within(placed: DataFrame, reach: int) -> DataFrame:
+    """What all strings of a set begin with is what its least and its greatest have in common."""
+    start, before = F.col("start"), F.least("start", F.lit(reach))
     sides = {
-        "left": F.reverse(F.left(digits, 2 * F.col("start"))),
-        "right": F.substr(digits, 2 * (F.col("start") + F.col("length")) + 1),
+        "left": F.reverse(F.hex(F.substring("bytes", start - before + 1, before))),
+        "right": F.hex(F.substring("bytes", start + F.col("length") + 1, reach)),
     }
     extremes = (F.array(F.min(side), F.max(side)).alias(name) for name, side in sides.items())
-    margins = placed.groupBy("group_id").agg(*extremes).withColumns({name: _common_bytes(name) for name in sides})
-
-    start, length = F.col("start") - F.col("left"), F.col("left") + F.col("length") + F.col("right")
-    widened = runs.join(store(margins), "group_id").select("key", start.alias("start"), length.alias("length"))
-    name = F.xxhash64(F.substring("bytes", F.col("start") + 1, F.col("length")))
-    return widened.join(texts, "key").select(*widened.columns, name.alias("group_id")).distinct()
+    return placed.groupBy("group_id").agg(*extremes).withColumns({name: _common_bytes(name) for name in sides})
 
 
 def _chained(pieces: DataFrame, store: Store) -> DataFrame:

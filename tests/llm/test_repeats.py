@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from roadmart.llm import repeats
 from roadmart.llm.arrays import flat_bytes
 from roadmart.llm.minimizers import cut_segments
+from roadmart.llm.repeat_extension import extend_repeats
 from roadmart.llm.suffix_array import find_repeats
+from roadmart.sources.scratch import materialize
 from tests.llm.made_up import documents, odd_rows, prose, with_clashing_columns
 
 few_letters = st.lists(st.text("ab\0", min_size=6, max_size=30).map(str.encode), min_size=1, max_size=5)
@@ -117,3 +119,17 @@ def test_an_empty_table_has_no_repeats_and_the_length_must_be_positive(spark):
     assert repeats.mark_repeats(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
         repeats.mark_repeats(documents(spark, []), min_bytes=0)
+
+
+def test_groups_are_widened_however_far_their_occurrences_agree(spark):
+    margins = [(0, 0), (3, 1_023), (1_024, 0), (5, 40_000)]
+    texts, pieces, expected = [], [], set()
+    for group, (left, right) in enumerate(margins):
+        shared = prose(group, 9_000).encode()[: left + 200 + right]
+        for key, before, after in ((f"{group}a", b"", b"!"), (f"{group}b", b"<<", b"")):
+            texts.append((key, before + shared + after))
+            pieces.append((key, len(before) + left, 200, group))
+            expected.add((key, len(before), len(shared)))
+    pieces = spark.createDataFrame(pieces, "key string, start int, length int, group_id bigint")
+    widened = extend_repeats(pieces, spark.createDataFrame(texts, "key string, bytes binary"), materialize)
+    assert {row[:3] for row in widened.collect()} == expected
