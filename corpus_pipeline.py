@@ -9,13 +9,14 @@ passes through them all.
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.llm import contamination, pieces, queries, repeats, simhash, toxicity
 from roadmart.session import session_builder
-from roadmart.sources.scratch import materialize
+from roadmart.sources.scratch import materialize, temporary_table
 from roadmart.sources.tables import read_table
 
 
@@ -58,11 +59,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+    """Apply all stages to the folder's documents. A stage's table is given back as soon as the next one is stored."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as stored:
+        for stage in earlier:
+            with stored.pop_all():
+                docs = stored.enter_context(temporary_table(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
 
 
 def main() -> None:

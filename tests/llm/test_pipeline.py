@@ -1,5 +1,8 @@
 """Each stage of the corpus pipeline takes effect. The documents and their insults are made up for the tests."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,7 +37,13 @@ def data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+def stored_corpus_files(spark) -> set[Path]:
+    parts = Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet")
+    return {part for part in parts if part.is_file() and {"text", "n_chars"} <= set(pq.read_schema(part).names)}
+
+
 def test_planted_cases_go_and_clean_and_odd_rows_arrive_whole(spark, data_dir):
+    stored_before = stored_corpus_files(spark)
     result = pieces.decode_pieces(corpus_pipeline.run(spark, data_dir), queries.tokenizer_path(queries.PIECE_MODEL))
     rows = result.collect()
     distinct_odd_rows = {row for row in odd_rows() if row[1] and row[1].strip()}
@@ -42,6 +51,7 @@ def test_planted_cases_go_and_clean_and_odd_rows_arrive_whole(spark, data_dir):
     assert sorted(((row.doc_id, row.decoded) for row in rows), key=repr) == sorted(expected, key=repr)
     assert all(row.lossless and (row.n_chars or 0) == len(row.decoded) for row in rows)
     assert all(row.key == row.score == "mine" for row in rows)
+    assert stored_corpus_files(spark) == stored_before
 
 
 def test_an_empty_table_passes_every_stage_and_all_but_the_last_keep_its_columns(spark, data_dir):
