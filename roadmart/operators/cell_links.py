@@ -15,7 +15,7 @@ from roadmart.operators import grid
 from roadmart.operators.joins import HotKeys
 from roadmart.operators.sphere import AXES, CUTS, RadiusSearch
 from roadmart.operators.unions import union_all
-from roadmart.sources.scratch import materialize
+from roadmart.sources.scratch import materialize, temporary_tables
 
 
 def linked_cells(spots: DataFrame, search: RadiusSearch, crowded: HotKeys) -> tuple[DataFrame, DataFrame]:
@@ -32,16 +32,17 @@ def linked_cells(spots: DataFrame, search: RadiusSearch, crowded: HotKeys) -> tu
         .withColumn("link", F.struct("cell", "label", "other_cell", "other_label"))
     )
     proofs = []
-    for depth in count(2):
-        judged = materialize(_compare(pairs, search))
-        proven = judged.where("touches").select("link")
-        proofs.append(proven)
-        in_doubt = judged.where(~F.col("touches")).join(proven, "link", "left_anti")
-        if in_doubt.isEmpty():
-            break
-        members = materialize(_zoom_in(members, in_doubt, search.part_at(depth), crowded))
-        pairs = _pairs_of_boxes(in_doubt, _boxes(members))
-    return cells.drop("parts"), union_all(*proofs).select("link.*")
+    with temporary_tables() as store:
+        for depth in count(2):
+            judged = store(_compare(pairs, search))
+            proven = judged.where("touches").select("link")
+            proofs.append(proven)
+            in_doubt = judged.where(~F.col("touches")).join(proven, "link", "left_anti")
+            if in_doubt.isEmpty():
+                break
+            members = store(_zoom_in(members, in_doubt, search.part_at(depth), crowded))
+            pairs = _pairs_of_boxes(in_doubt, _boxes(members))
+        return cells.drop("parts"), materialize(union_all(*proofs).select("link.*"))
 
 
 def _boxes(members: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from roadmart.operators.joins import lookup_join
 from roadmart.operators.kmeans_start import starting_centres
 from roadmart.operators.ordering import number_rows
 from roadmart.operators.unions import union_all
-from roadmart.sources.scratch import materialize
+from roadmart.sources.scratch import materialize, temporary_tables
 
 MAX_ITERATIONS = 200
 
@@ -24,15 +24,16 @@ def kmeans_by_group(points: DataFrame, group: str, k: int, tolerance: float) ->
     of its points. The fit is never worse than cutting the group into `k` equal bands of latitude.
     """
     numbered = number_rows(points.select(group, "latitude", "longitude"), ["latitude", "longitude"], [group])
-    moving = materialize(starting_centres(numbered, group, k))
-    settled = []
-    for _ in range(MAX_ITERATIONS):
-        clusters = _clusters(lookup_join(numbered, moving, [group]), group, k)
-        fits = materialize(_fits(clusters, group, k, tolerance))
-        settled.append(fits.where("settled"))
-        moving = fits.where(~F.col("settled")).select(group, "centres")
-        if moving.isEmpty():
-            return _centre_rows(union_all(*settled), group)
+    with temporary_tables() as store:
+        moving = store(starting_centres(numbered, group, k))
+        settled = []
+        for _ in range(MAX_ITERATIONS):
+            clusters = _clusters(lookup_join(numbered, moving, [group]), group, k)
+            fits = store(_fits(clusters, group, k, tolerance))
+            settled.append(fits.where("settled"))
+            moving = fits.where(~F.col("settled")).select(group, "centres")
+            if moving.isEmpty():
+                return _centre_rows(materialize(union_all(*settled)), group)
     raise RuntimeError(f"centres still move by more than {tolerance} after {MAX_ITERATIONS} iterations")
 
 

@@ -1,8 +1,8 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +30,13 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_scan(rows, folder)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yields a function that materializes rows until the block ends, so that the passes of a loop leave nothing."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(temporary_table(rows))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset, and gets a temporary one."""
     context = spark.sparkContext

@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from roadmart.operators.joins import HotKeys, lookup_join, salted_join, with_dis
 from roadmart.operators.nearest import nearest_join
 from roadmart.operators.ordering import number_rows, running_total
 from roadmart.operators.quantiles import Distribution
-from roadmart.sources.scratch import materialize
-from tests.support import SHUFFLE_EVERYTHING, assert_same_rows, largest_task_share, plan_of, settings
+from roadmart.sources.scratch import materialize, temporary_tables
+from tests.support import SHUFFLE_EVERYTHING, Stop, assert_same_rows, largest_task_share, plan_of, settings, stop
 
 
 @pytest.fixture
@@ -117,3 +118,13 @@ def test_a_chain_of_cells_is_connected_across_all_tile_sizes(spark):
     connected = connect_cells(cells, cells.join(following, "id").where(f"id != {cut - 1}"), extent=length)
     expected = [(min((n + 1) * 7919 % length for n in part), len(part)) for part in (range(cut), range(cut, length))]
     assert_same_rows(connected.groupBy("label").count(), expected)
+
+
+def test_the_tables_of_a_loop_go_even_if_it_fails_and_others_stay(spark):
+    shared, lasting = Path(spark.conf.get("spark.checkpoint.dir")), materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with pytest.raises(Stop), temporary_tables() as store:
+        assert store(store(lasting).where("id > 0")).count() == 2
+        assert len(set(shared.iterdir()) - before) == 2
+        stop()
+    assert set(shared.iterdir()) == before and lasting.count() == 3
