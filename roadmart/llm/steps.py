@@ -1,12 +1,12 @@
 """Jobs of many steps that survive lost executors and give their disk back as they go."""
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadmart.session import default_settings
-from roadmart.sources.scratch import temporary_table
+from roadmart.sources.scratch import temporary_tables
 
 type Store = Callable[[DataFrame], DataFrame]
 
@@ -19,5 +19,5 @@ def stored_steps(spark: SparkSession) -> Iterator[Store]:
 
     No later step needs the shuffle files of a stored one, so inside the block Spark removes them at once.
     """
-    with default_settings(spark, _PROMPT_CLEANUP), ExitStack() as tables:
-        yield lambda rows: tables.enter_context(temporary_table(rows))
+    with default_settings(spark, _PROMPT_CLEANUP), temporary_tables() as store:
+        yield store
