@@ -107,13 +107,14 @@ def with_distinct_count(rows: DataFrame, key: str, column: str, name: str) -> Da
     """Put on each row, as `name`, the number of distinct values of `column` among all rows with its non-null `key`.
 
     A window would sort a whole key in one task; this aggregates first and joins the counts back. The same aggregate
-    shows the hot keys, so the rows are read twice in all.
+    shows the hot keys, so the rows are read twice in all. A task holds only the counts of its own keys, and the rows
+    pass by them unsorted.
     """
     counts = materialize(rows.groupBy(key).agg(F.count_distinct(column).alias(name), F.count("*").alias("key_rows")))
     if _files_fit(counts, BROADCAST_LIMIT_BYTES):
         return rows.join(F.broadcast(counts.drop("key_rows")), key, "left")
     hot = HotKeys.from_counts(counts.withColumn("key_hash", F.xxhash64(key)), rows.select(key).schema)
-    return hot.join(rows, counts.drop("key_rows"), [key], "left")
+    return hot.join(rows, counts.drop("key_rows").hint("shuffle_hash"), [key], "left")
 
 
 def with_total(groups: DataFrame, measure: str, name: str) -> DataFrame:

@@ -1,12 +1,17 @@
 """Spark sessions, and running independent actions side by side in one."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# A task keeps a file open for each year that it writes. Otherwise it would hold all its rows to sort them by year.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 # Tuning only: every job gives the same results in a session without these settings.
 TUNING = {
     # Split a skewed join even if the step after it then needs a shuffle of its own.
@@ -15,13 +20,16 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Pieces of CSV text fill Arrow's default batches of 64 MB, which take 200 MB of direct memory per task.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-    # A task writes to a handful of year partitions; keeping their files open spares it a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    **OPEN_FILES,
     # Recording the call site of every column expression costs more than planning the wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# How many running blocks rely on each default setting of each session.
+_HOLDERS = Counter()
+_HOLDERS_LOCK = Lock()
+
 
 def session_builder(app_name: str = "roadmart") -> SparkSession.Builder:
     """A builder with the recommended settings; master and resources are left to the caller or spark-submit."""
@@ -30,15 +38,27 @@ def session_builder(app_name: str = "roadmart") -> SparkSession.Builder:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those of the settings for which the session has no value of its own."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """For the length of a block, apply those of the settings for which the session has no value of its own.
+
+    Blocks of several threads may overlap; a setting then lasts until the last of them ends.
+    """
+    # Several Python objects can stand for one session.
+    session = spark._jsparkSession
+    with _HOLDERS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        held = [key for key in settings if key in unset or _HOLDERS[session, key]]
+        _HOLDERS.update((session, key) for key in held)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _HOLDERS_LOCK:
+            for key in held:
+                _HOLDERS[session, key] -= 1
+                if not _HOLDERS[session, key]:
+                    del _HOLDERS[session, key]
+                    spark.conf.unset(key)
 
 
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

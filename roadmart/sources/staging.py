@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadmart.session import OPEN_FILES, default_settings
 from roadmart.sources import files
 
 STAGING_PREFIX = "_staging"
@@ -17,6 +18,9 @@ FILE_PREFIX = "part-roadmart"
 # A revision rewrites whole files, so this bounds what one revised accident costs.
 ROWS_PER_FILE = 2_000_000
 
+# An open file buffers one row group, so this bounds what a task holds for each partition that it writes.
+ROW_GROUP_BYTES = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -28,14 +32,21 @@ class Staged:
 
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), keys: Collection[str] = ()) -> None:
-    """Write Snappy Parquet for a layer. Bloom filters on the `keys` let a lookup of a few values skip most files."""
+    """Write Snappy Parquet for a layer. Bloom filters on the `keys` let a lookup of a few values skip most files.
+
+    Rows pass straight into one open file per partition, without a shuffle or a sort. Only a task that runs out of
+    `OPEN_FILES` sorts its remaining rows, on disk if need be.
+    """
     options = {
         "mapreduce.output.basename": FILE_PREFIX,
         "maxRecordsPerFile": ROWS_PER_FILE,
+        "parquet.block.size": ROW_GROUP_BYTES,
         "parquet.bloom.filter.adaptive.enabled": True,
         **{f"parquet.bloom.filter.enabled#{key}": True for key in keys},
     }
-    rows.write.options(**options).parquet(folder, mode="append", partitionBy=list(partition_by), compression="snappy")
+    writer = rows.write.options(**options)
+    with default_settings(rows.sparkSession, OPEN_FILES if partition_by else {}):
+        writer.parquet(folder, mode="append", partitionBy=list(partition_by), compression="snappy")
 
 
 @contextmanager

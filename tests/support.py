@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -74,6 +75,29 @@ def counted_scans(spark, location: str):
     scans += (int(each["Value"]) for stage in stages for each in stage["Accumulables"] if each["ID"] in counters)
 
 
+@contextmanager
+def sorted_columns(spark):
+    """Yields a set that holds, after the block, the name of every column by which one of its plans sorted."""
+
+    def sort_keys(node: dict) -> set[str]:
+        own = re.findall(r"(\w+)#\d+", node["simpleString"]) if node["nodeName"] == "Sort" else []
+        return set(own).union(*map(sort_keys, node["children"]))
+
+    columns = set()
+    with _event_log(spark) as events:
+        yield columns
+    columns.update(*(sort_keys(event["sparkPlanInfo"]) for event in events if "sparkPlanInfo" in event))
+
+
+@contextmanager
+def task_memory(spark):
+    """Yields a list that holds, after the block, the most bytes that each task took to sort, join and aggregate."""
+    peaks = []
+    with _event_log(spark) as events:
+        yield peaks
+    peaks += (event["Task Metrics"]["Peak Execution Memory"] for event in events if "Task Metrics" in event)
+
+
 @contextmanager
 def _event_log(spark):
     """Yields a list that holds, after the block, what Spark's event log records of it."""
