@@ -18,6 +18,7 @@ WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 STORING_QUERIES = [
     "build_star_mart",
+    "dashboard_refresh",
 ]
 
 
