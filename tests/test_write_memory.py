@@ -19,6 +19,7 @@ WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 STORING_QUERIES = [
     "build_star_mart",
     "dashboard_refresh",
+    "executive_report",
 ]
 
 
