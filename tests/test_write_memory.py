@@ -22,6 +22,7 @@ STORING_QUERIES = [
     "executive_report",
     "mart_integrity",
     "modelling_report",
+    "build_trusted_layer",
 ]
 
 
