@@ -58,7 +58,7 @@ class Mart:
         layer = Layer(spark, mart_dir)
         run_together(
             spark,
-            lambda: layer.replace(FACT, self.fact, partition_by=YEAR, keys=FACT_KEYS),
+            lambda: layer.replace_by_year(FACT, self.fact, YEAR, "id_data", FACT_KEYS),
             lambda: layer.replace_all({CALENDAR: self.calendar, LOCATIONS: self.locations, ROLES: self.roles}),
         )
         layer.publish()

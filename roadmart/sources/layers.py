@@ -16,11 +16,12 @@ from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadmart.session import run_together
 from roadmart.sources import files
-from roadmart.sources.staging import FILE_PREFIX, STAGING_PREFIX, Staged, write_table
+from roadmart.sources.staging import FILE_PREFIX, STAGING_PREFIX, Staged, stage_split, write_table
 
 type Tables = Mapping[str, DataFrame | Callable[[], DataFrame]]
 
@@ -70,6 +71,11 @@ class Layer:
         """
         return self.replace_files(table, self._own_files(self.path(table)), rows, partition_by, keys)
 
+    def replace_by_year(self, table: str, rows: DataFrame, year: str, day: str, keys: Collection[str] = ()) -> None:
+        """Stage `rows` as the whole table, partitioned by the `year` of their `day`, however many years there are."""
+        with stage_split(rows, F.lit(True), self.folder, year, keys, day) as (staged, _):
+            self.adopt(table, staged)
+
     def replace_all(self, tables: Tables) -> dict[str, DataFrame]:
         """Replace several unpartitioned tables side by side. Those given as functions are also planned side by side."""
 

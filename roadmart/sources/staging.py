@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadmart.domain import LAST_YEAR
 from roadmart.session import OPEN_FILES, default_settings
 from roadmart.sources import files
 
@@ -21,6 +22,12 @@ ROWS_PER_FILE = 2_000_000
 # An open file buffers one row group, so this bounds what a task holds for each partition that it writes.
 ROW_GROUP_BYTES = 16 * 2**20
 
+# With one file for all other years and one for failed rows, a task that writes these years stays below `OPEN_FILES`.
+USUAL_YEARS = range(LAST_YEAR - 24, LAST_YEAR + 5)
+
+# A task that writes the other years may have to sort its rows, so it gets about this many.
+STRAY_ROWS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -51,22 +58,41 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = (),
 
 @contextmanager
 def stage_split(
-    rows: DataFrame, passes: Column, parent: str, partition_by: str | None = None, keys: Collection[str] = ()
+    rows: DataFrame,
+    passes: Column,
+    parent: str,
+    partition_by: str | None = None,
+    keys: Collection[str] = (),
+    day: str | None = None,
 ) -> Iterator[tuple[Staged, DataFrame]]:
     """Split rows in a single write, so that the work of producing them is not repeated for each side.
 
     Yields the rows for which `passes` is true, staged for a layer to adopt, and the others without the partition
     column. `parent` must be on the layer's file system. Whatever has not been adopted goes when the block ends.
+
+    `day` names the date column whose year `partition_by` holds. A few mistyped dates would use up a task's open files
+    and make it sort all its rows, so rows outside `USUAL_YEARS` then share one file and are dealt out afterwards.
     """
     spark = rows.sparkSession
-    partition = {partition_by: F.when(passes, F.col(partition_by))} if partition_by else {}
-    marked = rows.withColumns({"passes": F.coalesce(passes, F.lit(False)), **partition})
+    direct = passes & F.col(partition_by).between(USUAL_YEARS[0], USUAL_YEARS[-1]) if day else passes
+    partition = {partition_by: F.when(direct, F.col(partition_by))} if partition_by else {}
+    verdict = F.when(direct, "passed").when(passes, "stray").otherwise("failed")
+    marked = rows.withColumns({"verdict": verdict, **partition})
 
     def scan(side: str) -> DataFrame:
         files.make_folder(spark, side)
         return spark.read.schema(rows.schema).parquet(side).select(rows.columns)
 
     with files.temporary_folder(spark, parent, STAGING_PREFIX) as folder:
-        write_table(marked, f"{folder}/rows", ["passes", *partition], keys)
-        passed, failed = f"{folder}/rows/passes=true", f"{folder}/rows/passes=false"
+        write_table(marked, f"{folder}/rows", ["verdict", *partition], keys)
+        passed, stray, failed = (f"{folder}/rows/verdict={side}" for side in ("passed", "stray", "failed"))
+        if files.exists(spark, stray):
+            write_table(_in_small_tasks(scan(stray), partition_by, day), passed, [partition_by], keys)
         yield Staged(passed, scan(passed), partition_by), scan(failed).drop(*partition)
+
+
+def _in_small_tasks(stored: DataFrame, year: str, day: str) -> DataFrame:
+    """Stored rows with their `year`, in ranges of it. A row's place in its file splits a large year, even of copies."""
+    tasks = stored.count() // STRAY_ROWS_PER_TASK + 1
+    dated = stored.withColumns({year: F.year(day), "_place": F.col("_metadata.row_index")})
+    return dated.repartitionByRange(tasks, year, "_place").drop("_place")

@@ -98,6 +98,20 @@ def task_memory(spark):
     peaks += (event["Task Metrics"]["Peak Execution Memory"] for event in events if "Task Metrics" in event)
 
 
+@contextmanager
+def writing_tasks(spark):
+    """Yields a list that holds, after the block, the rows that each writing task stored and the most bytes it took.
+
+    Unlike `task_memory`, this sees the sort of a task that has run out of open files.
+    """
+    tasks = []
+    with _event_log(spark) as events:
+        yield tasks
+    for metrics in (event["Task Metrics"] for event in events if "Task Metrics" in event):
+        if rows := metrics["Output Metrics"]["Records Written"]:
+            tasks.append((rows, metrics["Peak On Heap Execution Memory"]))
+
+
 @contextmanager
 def _event_log(spark):
     """Yields a list that holds, after the block, what Spark's event log records of it."""
