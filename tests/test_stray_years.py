@@ -16,6 +16,7 @@ DAYS = [date(year, 3, 4) for year in [*range(1960, 2040), *[2023] * 500]]
 STORING_QUERIES = [
     "build_star_mart",
     "dashboard_refresh",
+    "executive_report",
 ]
 
 
