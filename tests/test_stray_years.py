@@ -17,6 +17,7 @@ STORING_QUERIES = [
     "build_star_mart",
     "dashboard_refresh",
     "executive_report",
+    "mart_integrity",
 ]
 
 
