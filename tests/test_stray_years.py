@@ -18,6 +18,7 @@ STORING_QUERIES = [
     "dashboard_refresh",
     "executive_report",
     "mart_integrity",
+    "modelling_report",
 ]
 
 
