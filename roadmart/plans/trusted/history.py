@@ -10,7 +10,7 @@ from roadmart.layouts import TRUSTED_COLUMNS
 from roadmart.operators.joins import stored_join
 from roadmart.operators.unions import union_all
 from roadmart.plans.trusted.feed import REPORT_ORDER, GatedFeed
-from roadmart.plans.trusted.storage import YEAR, with_year
+from roadmart.plans.trusted.storage import DAY, YEAR, with_year
 from roadmart.sources.layers import Layer
 from roadmart.sources.scratch import materialize
 
@@ -30,7 +30,7 @@ def store_history(trusted: DataFrame, feed: GatedFeed, history_dir: str) -> Data
     versions = materialize(_versions(rows))
     dated = stored_join(rows, versions.select("id", "report", *_PERIOD), ["id", "report"]).drop("report")
     layer = Layer(trusted.sparkSession, history_dir)
-    layer.replace(HISTORY_TABLE, with_year(dated), partition_by=YEAR, keys=["id"])
+    layer.replace_by_year(HISTORY_TABLE, with_year(dated), YEAR, DAY, ["id"])
     layer.publish()
     return versions.select("id", *_PERIOD, "involved", "fatal_rows")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadmart.plans.folders import Folders
 from roadmart.plans.trusted.cleaning import TRUSTED_CONTRACT, clean, is_accepted, rejects
-from roadmart.plans.trusted.storage import TRUSTED_TABLE, YEAR, publish_full_load, store_quarantine, with_year
+from roadmart.plans.trusted.storage import DAY, TRUSTED_TABLE, YEAR, publish_full_load, store_quarantine, with_year
 from roadmart.session import run_together
 from roadmart.sources import files
 from roadmart.sources.layers import Layer
@@ -74,7 +74,8 @@ def load_trusted(
     """
     spark = raw.sparkSession
     trusted = Layer(spark, folders.trusted)
-    with stage_split(with_year(clean(raw)), is_accepted(), trusted.folder, YEAR, ["id"]) as (accepted, unreadable):
+    cleaned = with_year(clean(raw))
+    with stage_split(cleaned, is_accepted(), trusted.folder, YEAR, ["id"], DAY) as (accepted, unreadable):
         failures, accepted_rows, quarantined_rows = run_together(
             spark,
             lambda: TRUSTED_CONTRACT.failures(accepted.rows),

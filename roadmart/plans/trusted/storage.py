@@ -21,17 +21,18 @@ FEED_QUARANTINE_TABLE = f"feed_{QUARANTINE_TABLE}"
 
 # Large tables are partitioned by the year of the accident, which is what readers filter on and revisions cluster in.
 YEAR = "ano"
+DAY = "data_inversa"
 
 
 def with_year(trusted: DataFrame) -> DataFrame:
     """Trusted rows with their partition column."""
-    return trusted.withColumn(YEAR, F.year("data_inversa"))
+    return trusted.withColumn(YEAR, F.year(DAY))
 
 
 def store_trusted(trusted: DataFrame, trusted_dir: str) -> Layer:
     """Replace the trusted table."""
     layer = Layer(trusted.sparkSession, trusted_dir)
-    layer.replace(TRUSTED_TABLE, with_year(trusted), partition_by=YEAR, keys=["id"])
+    layer.replace_by_year(TRUSTED_TABLE, with_year(trusted), YEAR, DAY, ["id"])
     publish_full_load(layer)
     return layer
 

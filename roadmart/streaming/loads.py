@@ -7,7 +7,7 @@ from roadmart.functions.parsing import parse_date
 from roadmart.layouts import TRUSTED_COLUMNS
 from roadmart.operators.profiling import parse_distinct
 from roadmart.plans.trusted.feed import TRUSTED, route_records
-from roadmart.plans.trusted.storage import FEED_QUARANTINE_TABLE, FEED_TRUSTED_TABLE, YEAR, with_year
+from roadmart.plans.trusted.storage import DAY, FEED_QUARANTINE_TABLE, FEED_TRUSTED_TABLE, YEAR, with_year
 from roadmart.sources.archives import records_of, unpack_archives
 from roadmart.sources.layers import Layer
 from roadmart.sources.scratch import temporary_table
@@ -48,6 +48,6 @@ def _append_archives(archives: DataFrame, layer: Layer) -> None:
 
 
 def _append_records(records: DataFrame, layer: Layer) -> None:
-    with stage_split(with_year(records), F.col("route") == TRUSTED, layer.folder, YEAR) as (sound, others):
+    with stage_split(with_year(records), F.col("route") == TRUSTED, layer.folder, YEAR, day=DAY) as (sound, others):
         layer.adopt(FEED_TRUSTED_TABLE, sound, append=True)
         layer.append(FEED_QUARANTINE_TABLE, others)
