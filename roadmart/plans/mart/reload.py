@@ -17,6 +17,7 @@ from roadmart.plans.trusted.load import ContractViolation
 from roadmart.plans.trusted.storage import QUARANTINE_TABLE, TRUSTED_TABLE
 from roadmart.session import run_together
 from roadmart.sources import files
+from roadmart.sources.layers import earlier_rows
 from roadmart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -35,14 +36,15 @@ def reload_archives(archives: DataFrame, folders: Folders, day: date) -> DataFra
         "quarantine": f"{folders.quarantine}/{QUARANTINE_TABLE}",
         **{table: f"{folders.mart}/{table}" for table in (*DIMENSION_KEYS, FACT)},
     }
-    earlier = run_together(spark, *(partial(materialize, _plain_rows(spark, path)) for path in paths.values()))
+    earlier = run_together(spark, *(partial(_plain_rows, spark, path) for path in paths.values()))
     try:
         run_all_stages(archives, folders, day)
     except (NoUsableArchiveError, ContractViolation) as error:
         log.error("the trusted and mart tables stay as they were: %s", error)
     tables = zip(paths.items(), earlier, strict=True)
-    changes = {name: _changes(rows, _plain_rows(spark, path)) for (name, path), rows in tables}
-    return labelled_union(changes, "table_name")
+    changes = {name: _changes(earlier_rows(scan, path), _plain_rows(spark, path)) for (name, path), scan in tables}
+    # The report has to outlast the retired files, which their owner may remove once the reload is over.
+    return materialize(labelled_union(changes, "table_name"))
 
 
 def _plain_rows(spark: SparkSession, path: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadmart.operators.unions import union_all
 from roadmart.session import run_together
 from roadmart.sources import files
 from roadmart.sources.staging import FILE_PREFIX, STAGING_PREFIX, Staged, stage_split, write_table
@@ -166,3 +167,36 @@ def publish_tables(spark: SparkSession, folder: str, tables: Tables) -> Layer:
     layer.replace_all(tables)
     layer.publish()
     return layer
+
+
+def earlier_rows(scan: DataFrame, path: str) -> DataFrame:
+    """The rows that the table at `path` had when `scan`, a plain reading of that folder, listed its files.
+
+    Publishing only moves files, so no copy is needed: those superseded since then are read below `_retired`. Raises
+    `FileNotFoundError` if one has been removed.
+    """
+    spark = scan.sparkSession
+    layer, _, table = path.rpartition("/")
+
+    def names(rows: DataFrame) -> set[str]:
+        return {uri.rpartition(f"/{table}/")[2] for uri in rows.inputFiles()}
+
+    def only(rows: DataFrame, wanted: set[str]) -> DataFrame:
+        # Spark applies this filter to its list of files, and does not open the others.
+        name = F.substring_index("_metadata.file_path", f"/{table}/", -1)
+        return rows if names(rows) == wanted else rows.where(name.isin(*wanted))
+
+    listed = names(scan)
+    stayed = listed & names(files.listing(spark, path)) if listed else set()
+    parts, sought = [only(scan, stayed)] if stayed else [], listed - stayed
+    changes = files.names_in(spark, f"{layer}/{_RETIRED}")
+    while sought and changes:
+        folder = f"{layer}/{_RETIRED}/{changes.pop()}/old/{table}"
+        if files.exists(spark, folder):
+            retired = spark.read.schema(scan.schema).parquet(folder)
+            if found := sought & names(retired):
+                parts.append(only(retired, found))
+                sought -= found
+    if sought:
+        raise FileNotFoundError(f"{min(sought)} is neither in {path} nor among its retired files")
+    return union_all(*parts) if parts else scan

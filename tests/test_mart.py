@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
+from shutil import copyfile
 
 import pytest
 
@@ -15,8 +17,11 @@ from roadmart.plans.mart import normalize, queries
 from roadmart.plans.mart.end_to_end import run_all_stages
 from roadmart.plans.mart.integrity import key_integrity
 from roadmart.plans.mart.refresh import refresh_mart
+from roadmart.plans.mart.reload import reload_archives
 from roadmart.plans.mart.star import CALENDAR, FACT, LOCATIONS, ROLES, STATE_VIEW, Mart, build_mart
-from roadmart.sources import staging
+from roadmart.plans.trusted.load import load_trusted
+from roadmart.plans.trusted.storage import TRUSTED_TABLE
+from roadmart.sources import files, staging
 from roadmart.sources.layers import Layer, MissingTableError
 from roadmart.sources.tables import table_path
 from roadmart.sql_text import sql_for
@@ -170,6 +175,50 @@ def test_a_reload_counts_absent_tables_as_empty(spark, tmp_path):
     assert_same_rows(changes.drop("table_name"), [(0, 0, 0, 0)] * 6)
 
 
+def published_layers(spark, root, raw: list[dict]) -> Folders:
+    folders = Folders.under(str(root))
+    load_trusted(frame(spark, "raw_persons", raw).coalesce(1), folders)
+    build_mart(spark, folders.trusted, folders.mart)
+    return folders
+
+
+def reloaded(spark, folders: Folders, *raw: dict) -> dict[str, tuple]:
+    changes = reload_archives(frame(spark, "extract_archives", downloads(*raw)), folders, date(2026, 1, 2))
+    return {row.table_name: row[1:] for row in changes.collect()}
+
+
+def test_a_reload_reads_the_earlier_rows_once_and_pairs_repeats_and_nulls(spark, tmp_path):
+    unlocated, rejected = raw_row(latitude=None, longitude=None), raw_row(id=None, uf=None)
+    folders = published_layers(spark, tmp_path, [unlocated] * 20_000 + [rejected] * 3)
+    with counted_scans(spark, "file:") as scans:
+        changes = reloaded(spark, folders, unlocated, rejected, raw_row(id="2"))
+    assert changes["trusted"] == changes[FACT] == (20_000, 4, 2, 19_998)
+    assert changes["quarantine"] == (3, 2, 0, 1)
+    assert [rows for rows in scans if rows > 10_000] == [20_000, 20_000]
+
+
+def test_a_reload_counts_files_of_other_writers_as_a_plain_reader_does(spark, tmp_path):
+    folders = published_layers(spark, tmp_path / "my layers", [raw_row(), raw_row(id="2")])
+    table = Path(folders.trusted, TRUSTED_TABLE)
+    part = next(table.rglob("*.parquet"))
+    copyfile(part, part.with_name("cópia [1] 5%.parquet"))
+    (table / "notes.txt").write_text("Beside the partitions, where no reader looks.")
+    assert reloaded(spark, folders, raw_row())["trusted"] == (4, 4, 1, 1)
+
+
+def test_a_reload_after_a_stop_among_the_moves_starts_from_what_readers_found(spark, tmp_path, monkeypatch):
+    rows = [raw_row(data_inversa=f"{year}-03-04") for year in (2021, 2022, 2023)]
+    folders, rename_new = published_layers(spark, tmp_path, rows), files.rename_new
+
+    def stop_at_the_second_year(spark, source, target):
+        (stop if f"old/{TRUSTED_TABLE}/ano=2022" in target else rename_new)(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(files, "rename_new", stop_at_the_second_year)
+        load_trusted(frame(spark, "raw_persons", [raw_row(id="9")]), folders)
+    assert reloaded(spark, folders, rows[0], rows[2])["trusted"] == (2, 4, 3, 1)
+
+
 def test_no_archives_give_an_empty_mart(spark, empty_dir):
     assert queries.archives_to_mart(spark, empty_dir).isEmpty()
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadmart.cli import main
 from roadmart.operators.merges import rows_with_keys, upsert
 from roadmart.sources import files
-from roadmart.sources.layers import Layer, MissingTableError, publish_tables
+from roadmart.sources.layers import Layer, MissingTableError, earlier_rows, publish_tables
 from roadmart.sources.scratch import materialize, scratch_folder, temporary_table
 from roadmart.sources.staging import stage_split
 from tests.support import Stop, assert_same_rows, counted_scans, files_in, stop
@@ -33,6 +33,15 @@ def test_changes_are_invisible_until_published_and_then_any_reader_sees_only_the
     assert second.unused_folders() == [f"{folder}/_retired"]
 
 
+def test_the_earlier_rows_of_a_table_last_as_long_as_its_retired_files(spark, tmp_path):
+    folder = tmp_path / "relatórios 100%"
+    scans = [publish_tables(spark, str(folder), {"a": spark.range(size)}).read("a") for size in (1, 2, 0, 3)]
+    assert [earlier_rows(scan, f"{folder}/a").count() for scan in scans] == [1, 2, 0, 3]
+    (folder / "_retired").rename(tmp_path / "archived")
+    with pytest.raises(FileNotFoundError, match="retired files"):
+        earlier_rows(scans[0], f"{folder}/a")
+
+
 def test_files_that_the_layer_did_not_write_stay_where_they_are(spark, tmp_path):
     foreign = {str(tmp_path / name): b"kept" for name in ("notes.txt", "a/_README", "a/part-00000-other.parquet")}
     publish_tables(spark, str(tmp_path), {"a": spark.range(1)})
