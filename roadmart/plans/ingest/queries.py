@@ -84,8 +84,11 @@ def write_snapshot_once(spark: SparkSession, data_dir: str, day: date = SNAPSHOT
     raw, raw_dir = read_raw(spark, data_dir), Folders.scratch(spark).raw
     for run_day in (day, day + timedelta(weeks=1)):
         snapshots.write_snapshot(raw, raw_dir, run_day)
+    # The files were written in sizes that suit one task each, and their records need no further work.
     stored = (
-        snapshots.read_snapshot(spark, path).select(F.lit(snapshots.snapshot_day(path)).alias("snapshot_date"), "*")
+        snapshots.read_snapshot(spark, path, spread=False).select(
+            F.lit(snapshots.snapshot_day(path)).alias("snapshot_date"), "*"
+        )
         for path in snapshots.list_snapshots(spark, raw_dir)
     )
     return union_all(*stored)

@@ -66,10 +66,15 @@ def write_snapshot(raw: DataFrame, raw_dir: str, day: date, *alongside: Callable
     return True
 
 
-def read_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
-    """All records of a snapshot as text. They and their columns are the same however they are divided among files."""
+def read_snapshot(spark: SparkSession, snapshot: str, spread: bool = True) -> DataFrame:
+    """All records of a snapshot as text. They and their columns are the same however they are divided among files.
+
+    One task has to read a file that is not split. If that leaves cores idle, `spread` shuffles the records so that many
+    share the work that follows. Turn it off where they are only passed on.
+    """
     records = read_by_header(spark, snapshot)
-    # One task has to read a file that is not split, but many can share the work that follows.
+    if not spread:
+        return records
     cores = spark.sparkContext.defaultParallelism
     leaves_cores_idle = len(records.inputFiles()) < cores and records.rdd.getNumPartitions() < cores
     return records.hint("rebalance") if leaves_cores_idle else records

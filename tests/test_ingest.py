@@ -31,6 +31,7 @@ from tests.support import (
     counted_scans,
     files_in,
     largest_task_share,
+    plan_of,
     rows_of,
     settings,
     stop,
@@ -213,6 +214,16 @@ def test_awkward_text_survives_a_snapshot(spark, tmp_path):
     assert_same_rows(written, as_stored(rows))
 
 
+def test_a_snapshot_is_read_back_without_a_shuffle_and_keeps_repeats_and_nulls(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1_000)
+    rows = [*awkward_texts(20), {}] * 2
+    with counted_scans(spark, "raw_persons") as scans:
+        stored = queries.write_snapshot_once(spark, write_tables(tmp_path, raw_persons=rows))
+        assert_same_rows(stored.drop("snapshot_date"), as_stored(rows))
+    assert scans == [len(rows)]
+    assert "Exchange" not in plan_of(stored)
+
+
 def test_a_later_run_leaves_the_snapshot_alone(spark, tmp_path):
     snapshots.write_snapshot(frame(spark, "raw_persons", [raw_row()]), str(tmp_path), DAY)
     before = files_in(tmp_path)
