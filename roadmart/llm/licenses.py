license_notices: split texts into words more cheaply

Symptom: The licence scan took 428 CPU seconds a GB, about half in the word count and half in the search for notices.
Evidence: Both passes spent most of that cutting texts into words: a regex of negated ranges extracted each word, after translate had lower-cased the text one character at a time.
Fix: Split on a listed set of separators and use the built-in lower, pinned to no locale. translate stays where lower could change a match: texts with a Kelvin sign and templates beyond ASCII.
Effect: at 0.6 GB of input CPU 705 -> 322 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5853 -> 1577 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 67 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 318 -> 231 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -27,6 +27,9 @@ MIN_SCORE = 0.4
 # Once A to Z are lower-cased, a word is a run of ASCII letters and digits and of any other than ASCII characters.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# What stands between words. Java looks listed characters up in a table, several times faster than it tests ranges.
+_SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
+
 # In a notice a word may stand so many places from where the template has it.
 _SLACK = 2
 
@@ -48,7 +51,8 @@ def scan_licenses(
     matches are all listed. A null or empty text has no words, texts of any length are read whole, and repeated rows
     each get their result.
     """
-    idf = _inverse_frequencies(docs, sorted({word for template in templates for word in _words_of(template.text)}))
+    vocabulary = sorted({word for template in templates for word in _words_of(template.text)})
+    idf = _inverse_frequencies(docs, vocabulary)
     indexes = _build_indexes(templates, idf)
     described = _constant([_describe(template, idf) for template in templates], _TEMPLATES_TYPE)
 
@@ -68,11 +72,19 @@ def scan_licenses(
         notices = F.filter(F.transform(starts, verify), lambda match: match["score"] >= min_score)
         return F.struct(F.size(words).cast("bigint").alias("n_words"), F.sort_array(notices).alias("notices"))
 
-    return with_fields(docs, let(_words(), scan))
+    return with_fields(docs, let(_words(vocabulary), scan))
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.translate(or_empty(), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+def _words(vocabulary: Sequence[str]) -> Column:
+    """The words of a text. One equals a word of the `vocabulary` if they differ at most in the case of A to Z."""
+    text = or_empty()
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    if all(map(str.isascii, vocabulary)):
+        # `lower` is several times cheaper. It changes other letters too, but only the Kelvin sign becomes plain ASCII.
+        # Without the collation it would follow the JVM's locale, and a Turkish one takes the dot off the i.
+        all_lowered = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+        lowered = F.when(text.contains("\N{KELVIN SIGN}"), lowered).otherwise(all_lowered)
+    return F.array_remove(F.split(lowered, _SEPARATORS), "")
 
 
 def _words_of(text: str) -> list[str]:
@@ -81,7 +93,7 @@ def _words_of(text: str) -> list[str]:
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     """The smoothed IDF of each word. The empty string, which is no word, carries the count of all documents."""
-    present = F.array_distinct(F.filter(_words(), lambda word: word.isin(vocabulary)))
+    present = F.array_distinct(F.filter(_words(vocabulary), lambda word: word.isin(vocabulary)))
     counts = dict(docs.select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word").count().collect())
     return {word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
 

@@ -5,7 +5,7 @@ import pytest
 from roadmart.llm import licenses
 from roadmart.llm.license_templates import NOTICES, Template
 from tests.llm.made_up import documents, odd_rows, prose, with_clashing_columns
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 
 
 def notices_in(spark, texts) -> list[list]:
@@ -50,6 +50,40 @@ def test_odd_rows_in_a_plan_without_python_or_shuffle(spark, tmp_path):
     assert licenses.scan_licenses(documents(spark, [])).collect() == []
 
 
+def test_words_are_split_off_rather_than_extracted_one_by_one(spark):
+    plan = plan_of(licenses.scan_licenses(documents(spark, ["cc by"])))
+    assert "regexp_extract_all" not in plan and plan.count("split(") == plan.count("lower(") == 1
+
+
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    marks = [*map(chr, range(256)), "\N{LINE SEPARATOR}", "\N{KELVIN SIGN}", "İ", "🙂"]
+    rows = [*odd_rows(), *((ord(mark), f"{mark}CC{mark}{mark}By{mark}") for mark in marks)]
+    scanned = licenses.scan_licenses(documents(spark, rows)).select("doc_id", "text", "n_words", "notices.start")
+    words = {text: licenses._words_of(text or "") for _, text in rows}
+    expected = [(doc_id, text, len(words[text]), [0] if words[text] == ["cc", "by"] else []) for doc_id, text in rows]
+    assert_same_rows(scanned, expected)
+
+
+@pytest.mark.parametrize("language", ["en", "tr"])
+def test_no_other_letter_passes_for_an_ascii_one_in_any_locale(spark, language):
+    texts = ["é MIT LICENSE", "\N{KELVIN SIGN} MIT LICENSE", "MİT LICENSE", "é KEEP OUT", "\N{KELVIN SIGN}EEP OUT"]
+    templates = [Template("mit", "mit license"), Template("own", "keep out")]
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag(language))
+    try:
+        found = licenses.scan_licenses(documents(spark, texts), templates).collect()
+    finally:
+        locales.setDefault(usual)
+    assert {row.doc_id for row in found if row.notices} == {0, 1, 3}
+
+
+def test_letters_beyond_ascii_in_a_template_keep_their_case(spark):
+    texts = documents(spark, ["LICENCE ÉTALAB", "licence étalab", "licence Étalab"])
+    found = licenses.scan_licenses(texts, [Template("own", "Licence Étalab")]).collect()
+    assert {row.doc_id for row in found if row.notices} == {0, 2}
+
+
 def test_a_key_phrase_must_stand_in_its_template(spark):
     with pytest.raises(ValueError, match="lacks its key phrase"):
         licenses.scan_licenses(documents(spark, []), [Template("own", "some terms", ("other words",))])
