@@ -4,8 +4,9 @@ This is Spark's own reader and writer, for files of any size. `csv_contents` rea
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ _DIALECT = {"sep": SEPARATOR, "encoding": ENCODING, "header": True, "escape": '"
 # Unless it is given another character for this, the reader swallows NUL inside quotes.
 _READING = _DIALECT | {"charToEscapeQuoteEscaping": NOT_LATIN_1}
 
-_HEADERS_AT_ONCE = 32
+_FILES_AT_ONCE = 32
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False, multi_line: bool = True) -> DataFrame:
@@ -50,9 +51,8 @@ def read_by_header(spark: SparkSession, path: str) -> DataFrame:
     files of each header are scanned together. All lines of a file must end as its header does. A file of
     `SPLIT_FROM_BYTES` or more is split between tasks, unless one of its records spans several lines.
     """
-    listing = files.listing(spark, path)
-    layouts = _layouts(spark, sorted(map(unquote, listing.inputFiles())))
-    large = _file_names(listing.where(F.col("length") >= SPLIT_FROM_BYTES).select(F.input_file_name()))
+    listed = sorted(_file_names(files.listing(spark, path).inputFiles()))
+    layouts, large = _layouts(spark, listed), _large(spark, listed)
     columns = _stacked_columns([header for header, _ in layouts]) or RAW_COLUMNS
     # Spark cannot hold names that differ only in case, so all but the lower-case one get their place added.
     spellings = Counter(map(str.lower, columns))
@@ -74,18 +74,26 @@ def read_by_header(spark: SparkSession, path: str) -> DataFrame:
     return union_all(*scans) if scans else scan((), "\n", set(), multi_line=True)
 
 
+def _large(spark: SparkSession, paths: list[str]) -> set[str]:
+    """Those of the files that have `SPLIT_FROM_BYTES` or more. The file system knows, so this takes no Spark job."""
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        sizes = pool.map(partial(files.size_bytes, spark), paths)
+    return {path for path, size in zip(paths, sizes, strict=True) if size >= SPLIT_FROM_BYTES}
+
+
 def _splittable(spark: SparkSession, paths: set[str], line_end: str) -> set[str]:
     """Those of the files in which every line is a whole record. This scan itself is split between tasks."""
     if not paths:
         return set()
     lines = spark.read.text(sorted(paths), lineSep=line_end)
     judged = lines.select(F.input_file_name().alias("file"), F.col("value").rlike(_WHOLE_RECORD).alias("is_whole"))
-    return _file_names(judged.groupBy("file").agg(F.bool_and("is_whole").alias("is_whole")).where("is_whole"))
+    whole = judged.groupBy("file").agg(F.bool_and("is_whole").alias("is_whole")).where("is_whole")
+    return _file_names(row.file for row in whole.collect())
 
 
-def _file_names(uris: DataFrame) -> set[str]:
-    """The first column of a table with one row per file."""
-    return {unquote(row[0]) for row in uris.collect()}
+def _file_names(uris: Iterable[str]) -> set[str]:
+    """The paths of files that Spark has named by their URIs."""
+    return set(map(unquote, uris))
 
 
 def _stacked_columns(headers: list[tuple[str, ...]]) -> list[str]:
@@ -106,7 +114,7 @@ def _layouts(spark: SparkSession, paths: list[str]) -> dict[tuple[tuple[str, ...
         return tuple(names), line_end
 
     layouts = defaultdict(list)
-    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
         for path, layout in zip(paths, pool.map(layout_of, paths), strict=True):
             layouts[layout].append(path)
     return layouts

@@ -35,6 +35,7 @@ from tests.support import (
     rows_of,
     settings,
     stop,
+    task_memory,
 )
 
 DAY = date(2026, 1, 2)
@@ -224,6 +225,15 @@ def test_a_snapshot_is_read_back_without_a_shuffle_and_keeps_repeats_and_nulls(s
     assert "Exchange" not in plan_of(stored)
 
 
+def test_opening_a_snapshot_of_ordinary_files_runs_no_task(spark, tmp_path):
+    for name, content in {"a 5%.csv": b"id;uf\n1;MA\n1;MA\n;\n", "header.csv": b"id;uf\n", "empty.csv": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    with task_memory(spark) as tasks:
+        records = snapshots.read_snapshot(spark, str(tmp_path))
+    assert tasks == []
+    assert_same_rows(records, [("1", "MA"), ("1", "MA"), (None, None)])
+
+
 def test_a_later_run_leaves_the_snapshot_alone(spark, tmp_path):
     snapshots.write_snapshot(frame(spark, "raw_persons", [raw_row()]), str(tmp_path), DAY)
     before = files_in(tmp_path)
