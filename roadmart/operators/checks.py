@@ -4,6 +4,7 @@ import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,20 +23,35 @@ class LayoutError(ValueError):
 
 @dataclass(frozen=True)
 class Check:
-    """A named condition on one column. `rejects` maps the column to a predicate that is true for failing values."""
+    """A named condition on one column. `rejects` maps the column to a predicate that is true for failing values.
+
+    `by_statistics` says that Parquet's statistics can rule that predicate out. It changes the cost, not the result.
+    """
 
     column: str
     name: str
     rejects: Callable[[Column], Column]
+    by_statistics: bool = False
 
     def fails(self) -> Column:
         """True for the rows that fail this check."""
         return self.rejects(as_column(self.column))
 
 
+# No row passes this check, so its failures count the rows.
+_EVERY_ROW = Check("*", "every_row", lambda _: F.lit(True))
+
+
+class Failures(NamedTuple):
+    """The number of failing rows of each failed check, under 'column: check', and the number of all rows."""
+
+    by_check: dict[str, int]
+    rows_checked: int
+
+
 def not_null(column: str) -> Check:
     """The column always has a value."""
-    return Check(column, "not_null", F.isnull)
+    return Check(column, "not_null", F.isnull, by_statistics=True)
 
 
 def in_domain(column: str, allowed: Sequence[str]) -> Check:
@@ -45,7 +61,7 @@ def in_domain(column: str, allowed: Sequence[str]) -> Check:
 
 def at_least_zero(column: str) -> Check:
     """The column is never negative."""
-    return Check(column, "at_least_zero", lambda value: value < 0)
+    return Check(column, "at_least_zero", lambda value: value < 0, by_statistics=True)
 
 
 @dataclass(frozen=True)
@@ -90,16 +106,17 @@ class DataContract:
             outcomes.append(outcome)
         return aggregate_rows(self.conform(rows), outcomes)
 
-    def failures(self, stored: DataFrame) -> dict[str, int]:
-        """The number of failing rows of each failed check, under 'column: check'. Empty if the contract holds.
+    def failures(self, stored: DataFrame) -> Failures:
+        """Check and count stored rows in two scans. `by_check` is empty if the contract holds.
 
-        Each kind of check is a filter on a scan of its own. Parquet's statistics then rule out nulls and negative
-        numbers without any row being read, and a domain check reads only its column.
+        One scan is filtered, so that Parquet's statistics rule out nulls and negative numbers without any row being
+        read. The other reads only the columns of the remaining checks, and counts the rows on its way.
         """
         conformed = self.conform(stored)
-        outcomes = []
-        for kind in dict.fromkeys(check.name for check in self.checks):
-            part = replace(self, checks=[check for check in self.checks if check.name == kind])
-            outcomes.append(part.evaluate(conformed.where(part.is_violated())))
-        checked = union_all(*outcomes).collect()
-        return {f"{row.column_name}: {row.check_name}": row.failures for row in checked if row.failures}
+        read = replace(self, checks=[_EVERY_ROW, *(check for check in self.checks if not check.by_statistics)])
+        screened = replace(self, checks=[check for check in self.checks if check.by_statistics])
+        outcomes = [screened.evaluate(conformed.where(screened.is_violated()))] if screened.checks else []
+        checked = union_all(*outcomes, read.evaluate(conformed)).collect()
+        counts = {(row.column_name, row.check_name): row.failures for row in checked}
+        rows = counts.pop((_EVERY_ROW.column, _EVERY_ROW.name))
+        return Failures({f"{column}: {name}": count for (column, name), count in counts.items() if count}, rows)

@@ -76,10 +76,9 @@ def load_trusted(
     trusted = Layer(spark, folders.trusted)
     cleaned = with_year(clean(raw))
     with stage_split(cleaned, is_accepted(), trusted.folder, YEAR, ["id"], DAY) as (accepted, unreadable):
-        failures, accepted_rows, quarantined_rows = run_together(
+        (failures, accepted_rows), quarantined_rows = run_together(
             spark,
             lambda: TRUSTED_CONTRACT.failures(accepted.rows),
-            accepted.rows.count,
             lambda: store_quarantine(rejects(unreadable), folders.quarantine).count(),
         )
         if not failures:

@@ -2,6 +2,7 @@
 
 import json
 import re
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -21,7 +22,7 @@ from roadmart.sources import staging
 from roadmart.sources.layers import Layer
 from roadmart.sources.snapshots import NoSnapshotError
 from tests.made_up import csv_bytes, feed_row, frame, raw_row, trusted_row, write_tables
-from tests.support import Stop, assert_same_rows, files_in, share_untouched
+from tests.support import Stop, assert_same_rows, counted_scans, files_in, share_untouched
 
 
 @pytest.fixture
@@ -80,6 +81,29 @@ def test_loads_replace_both_tables_and_a_failed_gate_replaces_only_quarantine(sp
     assert [report["published"] for report in reports] == [True, True, False]
 
 
+@pytest.mark.parametrize("copies", [0, 50])
+def test_a_sound_load_reads_its_staged_rows_once_to_check_and_count_them(spark, folders, copies):
+    rows = [raw_row(latitude=None), raw_row(id=None, uf=None)] * copies
+    with counted_scans(spark, "verdict=passed") as scans:
+        report = load_trusted(frame(spark, "raw_persons", rows), folders)
+    assert (report.accepted, report.quarantined, report.failures) == (copies, copies, {})
+    assert sum(scans) == copies
+
+
+@pytest.mark.parametrize(
+    ("kinds", "expected"),
+    [
+        ((), {}),
+        (("in_domain",), {"uf: in_domain": 2}),
+        (("not_null", "at_least_zero"), {"uf: not_null": 2, "idade: not_null": 2, "idade: at_least_zero": 2}),
+    ],
+)
+def test_failing_and_repeated_rows_are_counted_under_any_mix_of_checks(spark, kinds, expected):
+    rows = [trusted_row(), trusted_row(uf=None, idade=-1), trusted_row(uf="xx", idade=None)] * 2
+    contract = replace(TRUSTED_CONTRACT, checks=[check for check in TRUSTED_CONTRACT.checks if check.name in kinds])
+    assert contract.failures(frame(spark, "trusted_persons", rows)) == (expected, 6)
+
+
 def test_without_a_snapshot_nothing_is_written(spark, folders, tmp_path, empty_dir):
     with pytest.raises(NoSnapshotError):
         load_latest_snapshot(spark, folders)
